@@ -1,0 +1,75 @@
+"""A stored table with one row per key that takes its changes in batches."""
+
+import json
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+from stratokeep.operators.keyed import last_per_key
+from stratokeep.sinks.runs import Run, finished_runs
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """Upserts on plain Parquet, at a cost that follows the batch and not the table.
+
+    Each batch is published as a run that holds only its own rows, and a read picks each key's
+    winner: the row with the greatest ``order`` columns, then the one from the latest batch. Once
+    a read would span ``runs_per_read`` runs, the next batch is written as a full copy, after
+    which the rows of earlier runs are no longer needed.
+    """
+
+    spark: SparkSession
+    location: str
+    schema: str
+    keys: list[str]
+    order: list[str] = field(default_factory=list)
+    runs_per_read: int = 16
+
+    def last_notes(self) -> dict:
+        """The notes of the last batch applied, with its number as 'batch'; empty before the first."""
+        runs = finished_runs(self.spark, self.location)
+        return runs[-1].summary(self.spark) if runs else {}
+
+    def history(self, schema: StructType) -> DataFrame:
+        """One row per applied batch, with those of its notes that ``schema`` names."""
+        notes = [run.summary(self.spark) for run in finished_runs(self.spark, self.location)]
+        return self.spark.tvf.inline(F.from_json(F.lit(json.dumps(notes)), ArrayType(schema)))
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The present rows; with ``matching``, only those whose key occurs there."""
+        rows = self._scan(self._live_folders())
+        if matching is not None:
+            rows = rows.join(matching.select(self.keys).distinct(), self.keys, "left_semi")
+        return self._winners(rows).drop("batch")
+
+    def upsert(self, changes: DataFrame, batch: int, **notes) -> None:
+        """Apply ``changes``, one row per key, all or nothing, and record ``notes`` with them.
+
+        Batch numbers must rise. A batch that was applied already is ignored, so a job that
+        stopped may safely send it again.
+        """
+        last = self.last_notes().get("batch")
+        if last is not None and batch <= last:
+            return
+        rows = changes.withColumn("batch", F.lit(batch).cast("bigint"))
+        live = self._live_folders()
+        full_copy = len(live) >= self.runs_per_read
+        if full_copy:
+            rows = self._winners(self._scan(live).unionByName(rows))
+        with Run(self.spark, self.location) as run:
+            rows.write.parquet(run.path("rows"))
+            run.summary.update(notes, batch=batch, runs_to_read=1 if full_copy else len(live) + 1)
+
+    def _live_folders(self) -> list[str]:
+        runs = finished_runs(self.spark, self.location)
+        needed = runs[-runs[-1].summary(self.spark)["runs_to_read"] :] if runs else []
+        return [f"{run.folder}/rows" for run in needed]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, batch bigint").parquet(*folders)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self.keys, [*self.order, "batch"])

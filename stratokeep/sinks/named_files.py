@@ -1,0 +1,84 @@
+"""Write rows to files whose names come from the data, such as one manifest per bucket."""
+
+import math
+import posixpath
+import uuid
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stratokeep.functions.text import percent_encode
+from stratokeep.sources.csv_format import WRITE_OPTIONS
+from stratokeep.storage import Folder, materialize
+
+ROWS_PER_FILE = 2_000_000
+
+
+def safe_name(text: Column) -> Column:
+    """Escape text so that it is one path segment that readers do not take for a hidden file."""
+    escaped = F.regexp_replace(percent_encode(text), r"\A\.", "%2E")
+    return F.regexp_replace(escaped, r"\A_", "%5F")
+
+
+def write_named_files(
+    rows: DataFrame,
+    location: str,
+    file_format: str,
+    *,
+    line_number: str | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
+) -> None:
+    """Write each row to the file under ``location`` that its ``file`` column names.
+
+    The other columns are the content, in format 'csv' or 'text'. ``line_number`` may name a
+    column that orders each file's rows, from 1. ``rows`` is read more than once, so it should
+    come from a stored table.
+
+    No task writes much more than ``rows_per_file`` rows of one name: a larger file becomes a
+    folder of that name, with numbered parts.
+    """
+    spark = rows.sparkSession
+    order = [line_number] if line_number else []
+    content = [name for name in rows.columns if name not in ["file", *order]]
+    total = rows.count()
+    if total > rows_per_file:
+        rows = _split_large_files(rows, content, line_number, rows_per_file)
+
+    staging = f"_staging-{uuid.uuid4().hex}"
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total / rows_per_file))
+    (
+        rows.repartition(tasks, "file")
+        .sortWithinPartitions("file", *order)
+        .select("file", *content)
+        .write.options(**WRITE_OPTIONS)
+        .save(f"{location}/{staging}", file_format, partitionBy="file")
+    )
+
+    # Spark chose the names of the files, one per partition folder; give them their own.
+    folder = Folder(spark, location)
+    names = {
+        written: unquote(written.split("/")[1].removeprefix("file="))
+        for written in folder.find(f"{staging}/file=*/part-*")
+    }
+    for parent in {posixpath.dirname(name) for name in names.values()} - {""}:
+        folder.make(parent)
+    for written, name in names.items():
+        folder.rename(written, name)
+    folder.system.delete(folder.path(staging), True)
+
+
+def _split_large_files(
+    rows: DataFrame, content: list[str], line_number: str | None, rows_per_file: int
+) -> DataFrame:
+    parts = F.col("_parts")
+    sizes = rows.groupBy("file").agg(F.ceil(F.count("*") / rows_per_file).alias("_parts"))
+    large = materialize(sizes.where(parts > 1), "large-files")
+    if line_number:
+        part = F.floor((F.col(line_number) - 1) / rows_per_file)
+    else:
+        part = F.pmod(F.xxhash64(*content), parts)
+    extension = F.substring_index("file", ".", -1)
+    part_file = F.format_string("%s/part-%06d.%s", "file", part, extension)
+    name = F.when(parts.isNull(), F.col("file")).otherwise(part_file)
+    return rows.join(large, "file", "left").withColumn("file", name).drop("_parts")
