@@ -11,7 +11,11 @@ Names = str | Sequence[str]
 
 def name_list(names: Names) -> list[str]:
     """Accept a list or comma-separated text; empty text is the empty list."""
-    return [name for name in (names.split(",") if isinstance(names, str) else names) if name]
+    if isinstance(names, str):
+        names = names.split(",")
+    if not isinstance(names, Sequence):
+        raise ValueError(f"expected text or a list of names; got {names!r}")
+    return [name for name in names if name]
 
 
 def check_choice(what: str, value: str, choices: Collection[str]) -> str:

@@ -120,7 +120,8 @@ def hot_objects(events: DataFrame, one_in: int = 1000) -> DataFrame:
             F.count("*").alias("total_rows"),
         )
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row for an empty log, where there is nothing to combine.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("total_rows").alias("total_rows"),
     )

@@ -161,11 +161,16 @@ def restorable_indices(pages: DataFrame, *, keep_hidden: bool = False) -> DataFr
     )
 
 
-def latest_index_snapshots(pages: DataFrame) -> DataFrame:
-    """Per search repository, the snapshot that ended last; of several, the one listed first."""
+def latest_index_snapshots(pages: DataFrame, name: str | None = None) -> DataFrame:
+    """Per search repository, the snapshot that ended last; of several, the one listed first.
+
+    With a ``name``, only snapshots of that name compete.
+    """
     # Bitwise complement reverses the order of integers and cannot overflow.
     earliness = F.struct(*[F.bitwise_not(name) for name in LISTING_ORDER])
     entries = page_entries(pages).withColumn("earliness", earliness)
+    if name is not None:
+        entries = entries.where(F.col("snapshot") == name)
     return last_per_key(entries, ["scope_id"], ["end_time_in_millis", "earliness"]).select(
         F.col("scope_id").alias("repository"), "snapshot", "state", "end_time_in_millis", "indices"
     )

@@ -39,9 +39,9 @@ def is_notified() -> Column:
     return F.coalesce("notifications_on", F.lit(False))
 
 
-def buckets_by_tag(buckets: DataFrame, key: str, value: str) -> DataFrame:
+def buckets_by_tag(buckets: DataFrame, tag_key: str, tag_value: str) -> DataFrame:
     """The buckets that carry exactly this tag."""
-    return buckets.where(matches_tags(F.col("tags"), {key: value}))
+    return buckets.where(matches_tags(F.col("tags"), {tag_key: tag_value}))
 
 
 def versioned_data_buckets(buckets: DataFrame, exclude: Names = NON_DATA_NAMES) -> DataFrame:

@@ -29,7 +29,7 @@ def _private_origins(distributions: DataFrame) -> DataFrame:
     position = F.when(default.target_origin_id == origin_id, 0).when(cached_pos > 0, cached_pos)
 
     def summary(behavior: Column) -> Column:
-        restricted = F.coalesce(behavior.trusted_signers | behavior.trusted_key_groups, F.lit(False))
+        restricted = (behavior.trusted_signers | behavior.trusted_key_groups).eqNullSafe(True)
         return F.struct(behavior.allowed_methods.alias("methods"), restricted.alias("restricted"))
 
     behavior_pos = F.col("behavior_pos")

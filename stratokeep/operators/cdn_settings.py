@@ -62,8 +62,9 @@ def firewall_changes(
 
 def with_firewalls(distributions: DataFrame, changes: DataFrame) -> DataFrame:
     """All distributions after ``firewall_changes``."""
+    new_firewalls = changes.select("distribution_id", "new_acl_id")
     return (
-        distributions.join(changes.select("distribution_id", "new_acl_id"), "distribution_id", "left")
+        distributions.join(new_firewalls, "distribution_id", "left")
         .withColumn("web_acl_id", F.coalesce("new_acl_id", "web_acl_id"))
         .select(distributions.columns)
     )

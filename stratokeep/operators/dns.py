@@ -30,7 +30,8 @@ def zone_lines(pages: DataFrame, export_time: str) -> DataFrame:
     headers = first_pages.select(
         "scope_id", F.lit(0).alias("lines_before"), F.array(*header).alias("lines")
     )
-    records = with_preceding_total(readable, "scope_id", "page_no", "size", "records_before").select(
+    counted = with_preceding_total(readable, "scope_id", "page_no", "size", "records_before")
+    records = counted.select(
         "scope_id", (F.col("records_before") + len(header)).alias("lines_before"), "lines"
     )
     return (

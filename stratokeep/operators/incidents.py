@@ -68,7 +68,7 @@ def score_hours(hours: DataFrame, baseline: DataFrame) -> DataFrame:
 
 
 def find_incidents(hours: DataFrame, factor: float = 5.0) -> DataFrame:
-    """One row per run of consecutive hours in which a bucket changed far more than it normally does.
+    """One row per run of consecutive hours in which a bucket changed far more than is normal.
 
     Normal is the upper quartile of the bucket's own active hours, which a short incident does not
     move, so no clean training period is needed. An incident hour exceeds it ``factor`` times. The

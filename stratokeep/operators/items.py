@@ -70,7 +70,7 @@ def attribute_rows(items: DataFrame) -> DataFrame:
 
 
 def item_drift(source: DataFrame, destination: DataFrame) -> DataFrame:
-    """The items that differ between two tables, with a ``status`` and how many attributes differ."""
+    """The items that differ between two tables, with a ``status`` and a count of differences."""
     attributes = F.coalesce(_typed_attributes(), F.array())
     sides = source.select("item_id", attributes.alias("ours")).unionByName(
         destination.select("item_id", attributes.alias("theirs")), allowMissingColumns=True

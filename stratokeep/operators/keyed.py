@@ -42,6 +42,14 @@ def _pick_per_key(
     return picked.select([name if name in keys else f"_row.{name}" for name in rows.columns])
 
 
+def keep_matching(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose ``keys`` occur in ``wanted``: a semi join with a hash to sort on first."""
+    key_hash = F.xxhash64(*keys)
+    hashed = rows.withColumn("_hash", key_hash)
+    matching = hashed.join(wanted.withColumn("_hash", key_hash), ["_hash", *keys], "left_semi")
+    return matching.select(rows.columns)
+
+
 def with_found_flag(rows: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: whether the one-column table ``ids`` holds the row's ``column``.
 

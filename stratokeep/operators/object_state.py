@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratokeep.arguments import check_time
-from stratokeep.functions.events import CREATED, DELETED, OBJECT, newly_created, ranked_event
-from stratokeep.operators.keyed import aggregate_by, window_by
+from stratokeep.functions.events import CREATED, DELETED, EVENT, OBJECT, newly_created, ranked_event
+from stratokeep.operators.keyed import aggregate_by, keep_matching, window_by
 
 
 def object_events(events: DataFrame) -> DataFrame:
@@ -58,50 +58,66 @@ def last_event_times(events: DataFrame, snapshot_time: str) -> DataFrame:
     )
 
 
-def event_seconds(events: DataFrame) -> DataFrame:
-    """Per object and eventtime, a ``second``: ``struct<eventtime, events>`` of its distinct events.
+def event_details() -> Column:
+    """What a log row says about its object, as a struct."""
+    return F.struct("eventtime", "sequencer", "version", "eventname")
 
-    Log times are whole seconds, so several events may tie. Repeats collapse before the shuffle,
-    and what remains is bounded by how often one key can be written in one second.
-    """
-    event = F.struct("sequencer", "version", "eventname")
-    second = F.struct("eventtime", F.collect_set(event).alias("events"))
-    return aggregate_by(object_events(events), [*OBJECT, "eventtime"], second.alias("second"))
 
+def deciding_seconds(
+    events: DataFrame, snapshot_time: str, *, changed_only: bool = False
+) -> DataFrame:
+    """Per object, the events of its last second ``before`` (or at) the snapshot and ``after`` it.
 
-def deciding_seconds(events: DataFrame, snapshot_time: str) -> DataFrame:
-    """Per object its last second ``before`` (or at) the snapshot and its last one ``after`` it.
+    Log times are whole seconds, so several events may tie; these two lists, either of which may
+    be empty, are all that a recovery needs to know. ``changed_only`` leaves out the objects with
+    no event after the snapshot.
 
-    Either may be null. These two seconds are all that a recovery needs to know of an object.
+    The seconds are found on three narrow columns. Joining on object and second then spreads a hot
+    object's rows over all tasks, and repeats collapse as the lists are built, so a list is bounded
+    by how often one key can be written in one second.
     """
-    before, second = up_to(snapshot_time), F.col("second")
+    events = object_events(events)
+    time, before = F.col("eventtime"), up_to(snapshot_time)
+    last_times = aggregate_by(
+        events,
+        OBJECT,
+        F.max(F.when(before, time)).alias("before"),
+        F.max(F.when(~before, time)).alias("after"),
+    )
+    if changed_only:
+        last_times = last_times.where("after IS NOT NULL")
+    seconds = last_times.select(*OBJECT, F.explode(F.array("before", "after")).alias("eventtime"))
+    event = event_details()
     return aggregate_by(
-        event_seconds(events),
+        keep_matching(events, seconds, [*OBJECT, "eventtime"]),
         OBJECT,
-        F.max(F.when(before, second)).alias("before"),
-        F.max(F.when(~before, second)).alias("after"),
+        F.collect_set(F.when(before, event)).alias("before"),
+        F.collect_set(F.when(~before, event)).alias("after"),
     )
 
 
-def events_of_seconds(objects: DataFrame, **seconds: Column) -> DataFrame:
-    """Turn seconds back into log rows; ``as_of`` tells which keyword each row came from."""
-    labelled = [
-        F.struct(F.lit(label).alias("as_of"), second.alias("second"))
-        for label, second in seconds.items()
-    ]
-    return (
-        objects.select(*OBJECT, F.inline(F.array(*labelled)))
-        .select("as_of", *OBJECT, "second.eventtime", F.inline("second.events"))
-        .select("as_of", *OBJECT, "version", "eventname", "eventtime", "sequencer")
+def merge_deciding_seconds(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``deciding_seconds`` of the objects in ``arrived``, once ``known`` ones count too."""
+
+    def later_second(side: str) -> Column:
+        both = F.array_union(side, F.coalesce(f"known_{side}", F.array()))
+        last_time = F.greatest(F.get(side, 0).eventtime, F.get(f"known_{side}", 0).eventtime)
+        return F.filter(both, lambda event: event.eventtime == last_time).alias(side)
+
+    known = known.selectExpr(*OBJECT, "before AS known_before", "after AS known_after")
+    return arrived.join(known, OBJECT, "left").select(
+        *OBJECT, later_second("before"), later_second("after")
     )
 
 
 def latest_rows_with_ties(events: DataFrame, snapshot_time: str) -> DataFrame:
     """All distinct events of each object's last second, ``as_of`` 'snapshot' and 'now'."""
-    return events_of_seconds(
-        deciding_seconds(events, snapshot_time),
-        snapshot=F.col("before"),
-        now=F.coalesce("after", "before"),
+    views = "stack(2, 'snapshot', before, 'now', if(size(after) > 0, after, before))"
+    return (
+        deciding_seconds(events, snapshot_time)
+        .selectExpr(*OBJECT, f"{views} AS (as_of, events)")
+        .select("as_of", *OBJECT, F.inline("events"))
+        .select("as_of", *EVENT)
     )
 
 

@@ -20,8 +20,8 @@ from stratokeep.functions.events import (
     sequencer_text,
 )
 from stratokeep.functions.text import no_text
-from stratokeep.operators.keyed import aggregate_by, window_by
-from stratokeep.operators.object_state import deciding_seconds, event_seconds, up_to
+from stratokeep.operators.keyed import aggregate_by, keep_matching, window_by
+from stratokeep.operators.object_state import deciding_seconds, event_details, object_events, up_to
 from stratokeep.sinks.manifests import MANIFEST_FOLDER, manifest_name
 from stratokeep.storage import materialize, measured
 
@@ -50,11 +50,11 @@ def decide(seconds: DataFrame) -> DataFrame:
     candidates, ``versions`` the distinct versions under their ``top_sequencer``, and ``delete``
     says whether the object must go. An object without an ``after`` needs neither.
     """
-    before, after = F.col("before.events"), F.col("after.events")
-    candidates = F.col("candidates")
+    before, after = F.col("before"), F.col("after")
+    candidates, changed = F.col("candidates"), F.size(after) > 0
 
     def is_candidate(event: Column) -> Column:
-        no_longer_current = F.array_position(after["version"], event.version) == 0
+        no_longer_current = changed & (F.array_position(after["version"], event.version) == 0)
         return (event.eventname != DELETED) & event.version.isNotNull() & no_longer_current
 
     def has_top_sequencer(event: Column) -> Column:
@@ -88,7 +88,7 @@ def _top_event(events: Column) -> Column:
 
 def recovery_decisions(events: DataFrame, snapshot_time: str) -> DataFrame:
     """One row of ``decide`` per object that has events after the snapshot."""
-    return decide(deciding_seconds(events, snapshot_time).where(F.col("after").isNotNull()))
+    return decide(deciding_seconds(events, snapshot_time, changed_only=True))
 
 
 def findings_list() -> Column:
@@ -111,9 +111,14 @@ def findings_list() -> Column:
     )
 
 
-def recovery_findings(events: DataFrame, snapshot_time: str) -> DataFrame:
+def findings_of(decisions: DataFrame) -> DataFrame:
     """One row per 'copy', per 'delete' and per version in 'conflict', named in ``action``."""
-    return recovery_decisions(events, snapshot_time).select(*OBJECT, F.inline(findings_list()))
+    return decisions.select(*OBJECT, F.inline(findings_list()))
+
+
+def recovery_findings(events: DataFrame, snapshot_time: str) -> DataFrame:
+    """The ``findings_of`` a recovery of the logged objects to ``snapshot_time``."""
+    return findings_of(recovery_decisions(events, snapshot_time))
 
 
 def planned_actions(findings: DataFrame) -> DataFrame:
@@ -150,7 +155,7 @@ def files_to_restore_by_version(events: DataFrame, snapshot_time: str) -> DataFr
     other objects' restores, and a single null among the current versions hides them all. Spark
     would broadcast the whole list for that, so it is a null count and an anti join here.
     """
-    current = F.coalesce("after", "before").events["version"]
+    current = F.expr("if(size(after) > 0, after.version, before.version)")
     seconds, nulls = measured(
         deciding_seconds(events, snapshot_time),
         objects=F.count_if(F.exists(current, lambda version: version.isNull())),
@@ -177,10 +182,12 @@ def recovery_sweep(events: DataFrame, snapshot_times: Sequence[str]) -> DataFram
     slot = F.when(up_to(times[0]), 0)
     for index, time in enumerate(times[1:], start=1):
         slot = slot.when(up_to(time), index)
+    events = object_events(events).withColumn("slot", slot.otherwise(len(times)))
+    last_times = aggregate_by(events, [*OBJECT, "slot"], F.max("eventtime").alias("eventtime"))
     slots = aggregate_by(
-        event_seconds(events).withColumn("slot", slot.otherwise(len(times))),
+        keep_matching(events, last_times, [*OBJECT, "eventtime"]),
         [*OBJECT, "slot"],
-        F.max("second").alias("second"),
+        F.collect_set(event_details()).alias("second"),
     )
     history = window_by(*OBJECT).orderBy("slot")
     whole_history = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

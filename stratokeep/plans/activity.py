@@ -12,7 +12,7 @@ from stratokeep.sources.lake import Lake
 
 
 def flag_unusual_hours(lake: Lake, output_dir: str, *, first_day: str, last_day: str) -> DataFrame:
-    """Learn each bucket's hourly change volume from a span of days, and score the hours after it."""
+    """Learn each bucket's hourly change volume from a span of days, and score later hours."""
     start, end = day_start(first_day), day_start(last_day) + timedelta(days=1)
     with Run(lake.spark, output_dir) as run:
         hours = run.table("hours", incidents.hourly_volume(lake.table("object_events")))

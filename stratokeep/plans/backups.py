@@ -22,7 +22,7 @@ def restore_backups(lake: Lake, output_dir: str, *, vault: str) -> DataFrame:
         unsupported = jobs.where(~F.col("supported")).select("source_resource", "resource_type")
         run.report("unsupported_services", unsupported)
         requests = jobs.where("supported").select("recovery_point_arn", "iam_role_arn", "metadata")
-        run.table("restore_requests", requests)
+        run.parquet("restore_requests", requests)
     return jobs.drop("metadata")
 
 
@@ -39,11 +39,16 @@ def select_database_dumps(lake: Lake, output_dir: str, *, bucket: str) -> DataFr
         return run.table("selection", backups.select_dumps(archives, databases))
 
 
-def restore_latest_indices(
-    lake: Lake, output_dir: str, *, repositories: Names = "", keep_hidden: bool = False
+def restore_indices(
+    lake: Lake,
+    output_dir: str,
+    *,
+    repositories: Names = "",
+    snapshot: str | None = None,
+    keep_hidden: bool = False,
 ) -> DataFrame:
-    """Write the request that restores the latest snapshot of the named search repositories, or all."""
-    latest = backups.latest_index_snapshots(lake.pages("index_snapshots", repositories))
+    """Write the request that restores each search repository's latest snapshot, or a named one."""
+    chosen = backups.latest_index_snapshots(lake.pages("index_snapshots", repositories), snapshot)
+    requests = backups.index_restore_requests(chosen, keep_hidden=keep_hidden)
     with Run(lake.spark, output_dir) as run:
-        requests = backups.index_restore_requests(latest, keep_hidden=keep_hidden)
         return run.table("restore_requests", requests)

@@ -1,23 +1,27 @@
-"""Jobs on buckets: settings chosen by tag, undeletes, and stale batch jobs."""
-
-import logging
+"""Jobs on buckets: settings chosen by tag, and undeletes."""
 
 from pyspark.sql import DataFrame
 
 from stratokeep.arguments import Names
-from stratokeep.operators import buckets, resources, versions
+from stratokeep.operators import buckets, versions
 from stratokeep.operators.recovery import select_buckets
 from stratokeep.sinks.runs import Run
 from stratokeep.sources.lake import Lake
-from stratokeep.sources.listings import unreadable_pages
-
-logger = logging.getLogger(__name__)
 
 
 def _tagged(lake: Lake, tag_key: str, tag_value: str) -> DataFrame:
     return buckets.buckets_by_tag(lake.table("storage_buckets"), tag_key, tag_value)
 
 
+def list_versioned_buckets(
+    lake: Lake, output_dir: str, *, exclude: Names = buckets.NON_DATA_NAMES
+) -> DataFrame:
+    """List the versioned buckets whose names contain none of ``exclude``."""
+    names = buckets.versioned_data_buckets(lake.table("storage_buckets"), exclude)
+    with Run(lake.spark, output_dir) as run:
+        return run.table("buckets", names)
+
+
 def set_versioning(
     lake: Lake, output_dir: str, *, command: str, tag_key: str, tag_value: str
 ) -> DataFrame:
@@ -51,7 +55,7 @@ def add_inventory(
     tagged = _tagged(lake, tag_key, tag_value)
     plan = buckets.add_inventory_plan(tagged, inventory_id, destination, prefix, mode)
     with Run(lake.spark, output_dir) as run:
-        run.table("destination_grants", buckets.inventory_delivery_grants(tagged, destination))
+        run.parquet("destination_grants", buckets.inventory_delivery_grants(tagged, destination))
         return run.table("plan", plan)
 
 
@@ -77,20 +81,3 @@ def undelete(
     with Run(lake.spark, output_dir) as run:
         run.report("refused_buckets", buckets.unversioned_buckets(chosen))
         return run.table("plan", find_markers(listing, chosen))
-
-
-def cancel_stale_batch_jobs(
-    lake: Lake, output_dir: str, *, cutoff_date: str, dry_run: bool = False
-) -> DataFrame:
-    """Plan cancelling the pending batch jobs created before a yyyy-MM-dd date.
-
-    A ``dry_run`` returns the plan and writes nothing.
-    """
-    pages = lake.pages("batch_jobs")
-    plan = resources.stale_batch_jobs(pages, cutoff_date)
-    if dry_run:
-        logger.warning("dry run; unreadable_pages: %d", unreadable_pages(pages).count())
-        return plan
-    with Run(lake.spark, output_dir) as run:
-        run.report("unreadable_pages", unreadable_pages(pages))
-        return run.table("plan", plan)

@@ -1,10 +1,10 @@
-"""Jobs on distributions. Each publishes the whole table, as ``distributions``, with its changes."""
+"""Jobs on distributions. Those that change them publish the whole table as ``distributions``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratokeep.arguments import Names
-from stratokeep.operators import cdn_origins, cdn_settings
+from stratokeep.operators import cdn_audit, cdn_origins, cdn_settings
 from stratokeep.operators.cdn_origins import STORAGE_MARKS, Move
 from stratokeep.sinks.runs import Run
 from stratokeep.sources.csv_lists import field_at, list_records
@@ -55,7 +55,7 @@ def _publish_move(distributions: DataFrame, origins: DataFrame, output_dir: str)
     with Run(distributions.sparkSession, output_dir) as run:
         origins = run.table("origins", origins)
         run.report("origins_without_bucket", origins.where(F.col("outcome") == "no_match"))
-        run.table("distributions", cdn_origins.with_new_domains(distributions, origins))
+        run.parquet("distributions", cdn_origins.with_new_domains(distributions, origins))
     return origins
 
 
@@ -67,7 +67,7 @@ def apply_overrides(lake: Lake, output_dir: str) -> DataFrame:
         run.report("unusable_files", unusable_files)
         run.report("entries_without_id", entries.where(F.col("distribution_id").isNull()))
         origins = run.table("origins", cdn_origins.apply_overrides(distributions, entries))
-        run.table("distributions", cdn_origins.with_new_domains(distributions, origins))
+        run.parquet("distributions", cdn_origins.with_new_domains(distributions, origins))
     return origins
 
 
@@ -78,7 +78,7 @@ def set_tls_version(lake: Lake, output_dir: str, *, version: str) -> DataFrame:
     unversioned = distributions.where(F.col("tls_version").isNull()).select("distribution_id")
     with Run(lake.spark, output_dir) as run:
         run.report("distributions_without_version", unversioned)
-        run.table("distributions", cdn_settings.with_tls_version(distributions, version))
+        run.parquet("distributions", cdn_settings.with_tls_version(distributions, version))
     return changes
 
 
@@ -116,5 +116,20 @@ def assign_firewall(
             listed = run.table("listed_ids", ids)
             run.report("unknown_ids", listed.join(distributions, "distribution_id", "left_anti"))
         changes = cdn_settings.firewall_changes(distributions, acl_id, force=force, only=listed)
-        run.table("distributions", cdn_settings.with_firewalls(distributions, changes))
+        run.parquet("distributions", cdn_settings.with_firewalls(distributions, changes))
     return changes
+
+
+def check_overrides(lake: Lake, output_dir: str) -> DataFrame:
+    """List everything in the override files that could not be applied."""
+    entries, unusable_files = parse_override_files(lake.lines("origin_overrides"))
+    rejects = cdn_origins.override_rejects(lake.table("cdn_distributions"), entries, unusable_files)
+    with Run(lake.spark, output_dir) as run:
+        return run.table("rejects", rejects)
+
+
+def audit_origins(lake: Lake, output_dir: str) -> DataFrame:
+    """List the private origins with a wildcard policy, write methods or unrestricted viewers."""
+    distributions, buckets = lake.table("cdn_distributions"), lake.table("storage_buckets")
+    with Run(lake.spark, output_dir) as run:
+        return run.table("issues", cdn_audit.origin_security_issues(distributions, buckets))

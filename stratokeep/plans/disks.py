@@ -30,7 +30,7 @@ def clean_up_volumes(lake: Lake, output_dir: str) -> DataFrame:
     volumes = disks.unattached_volumes(lake.table("disk_volumes"), lake.table("disk_snapshots"))
     with Run(lake.spark, output_dir) as run:
         volumes = run.table("unattached_volumes", volumes)
-        run.table("plan", volumes.where("deletable"))
+        run.parquet("plan", volumes.where("deletable"))
     return volumes
 
 

@@ -41,7 +41,8 @@ def load_event_files(lake: Lake, output_dir: str) -> DataFrame:
     log = lake.table("object_events").unionByName(loaded_events(spark, output_dir))
     lines = parse_event_lines(lake.lines("event_json"))
     lines = lines.withColumn("defect", log_upkeep.event_defect())
-    lines = materialize(lines.withColumn("line", F.when(defect.isNotNull(), F.col("line"))), "lines")
+    lines = lines.withColumn("line", F.when(defect.isNotNull(), F.col("line")))
+    lines = materialize(lines, "event-lines")
 
     new_events = log_upkeep.unseen_events(lines.where(defect.isNull()), log)
     new_events = new_events.withColumn("received_at", F.current_timestamp())

@@ -37,7 +37,7 @@ def import_group_memberships(
     name_column: int = 0,
     delimiter: str = ",",
 ) -> DataFrame:
-    """List the import address and id of listed users' memberships in the named groups, or in all."""
+    """List the import address and id of listed users' memberships, in some groups or all."""
     memberships = imports.membership_import_ids(
         _names(lake, name_column, delimiter),
         lake.pages("identity_users"),

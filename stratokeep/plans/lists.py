@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame
 
+from stratokeep.arguments import Names, check_choice, name_list
 from stratokeep.sinks.runs import Run
 from stratokeep.sources import csv_lists
 from stratokeep.sources.lake import Lake
 
 
-def validate_lists(lake: Lake, output_dir: str) -> DataFrame:
+def validate_lists(lake: Lake, output_dir: str, *, kinds: Names = "") -> DataFrame:
     """Count each CSV list's usable records, and quarantine rejected files and broken lines."""
-    lines = csv_lists.classify_lines(lake.lines(*csv_lists.REQUIRED_NAMES))
+    known = csv_lists.REQUIRED_NAMES
+    kinds = [check_choice("a kind of list", kind, known) for kind in name_list(kinds) or known]
+    lines = csv_lists.classify_lines(lake.lines(*kinds))
     with Run(lake.spark, output_dir) as run:
         run.report("quarantine", csv_lists.unusable_lines(lines))
         return run.table("files", csv_lists.list_file_summary(lines))

@@ -6,14 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratokeep.arguments import Names, check_time
+from stratokeep.arguments import Names, check_time, name_list
 from stratokeep.functions.events import OBJECT
 from stratokeep.operators import buckets, recovery, recovery_checks
 from stratokeep.sinks.manifests import MANIFEST_FOLDER, read_manifests, write_manifests
 from stratokeep.sinks.runs import Run
 from stratokeep.sources.event_log import read_event_log
 from stratokeep.sources.lake import Lake
-from stratokeep.storage import Folder, measured
+from stratokeep.storage import Folder, materialize, measured
 
 logger = logging.getLogger(__name__)
 
@@ -131,7 +131,7 @@ def _write_recovery(
     skip_conflicts: bool,
     encode_keys: bool,
 ) -> tuple[DataFrame, list[str]]:
-    """Store the findings of one pass over the log; return them and the actions that were written."""
+    """Store the findings of one pass over the log; return them and the actions being written."""
     action = F.col("action")
     findings, counts = measured(
         recovery.recovery_findings(events, snapshot_time).where(action.isin(*actions, "conflict")),
@@ -149,7 +149,7 @@ def _write_recovery(
         actions = [name for name in actions if name != "copy"]
     Folder(run.spark, run.folder).make(MANIFEST_FOLDER)
     for name in actions:
-        write_manifests(findings, name, run.folder, encode_keys=encode_keys)
+        run.in_background(write_manifests, findings, name, run.folder, encode_keys=encode_keys)
     return findings, actions
 
 
@@ -166,6 +166,33 @@ def repair_conflicts(
         copies = repairs.where(chosen.isNotNull()).select(
             F.lit("copy").alias("action"), *OBJECT, chosen.alias("version")
         )
-        write_manifests(copies, "copy", run.folder, encode_keys=encode_keys)
         run.csv("unsettled.csv", repairs.where(chosen.isNull()).drop(chosen), header=True)
+        write_manifests(copies, "copy", run.folder, encode_keys=encode_keys)
     return repairs
+
+
+def check_readiness(lake: Lake, output_dir: str) -> DataFrame:
+    """Report per bucket whether a recovery can work, and where log and listing disagree."""
+    events, versions = lake.table("object_events"), lake.table("object_versions")
+    readiness = recovery_checks.recovery_readiness(lake.table("storage_buckets"), versions, events)
+    with Run(lake.spark, output_dir) as run:
+        run.report("disagreements", recovery_checks.log_listing_differences(events, versions))
+        return run.table("readiness", readiness)
+
+
+def compare_snapshot_times(lake: Lake, output_dir: str, *, snapshot_times: Names) -> DataFrame:
+    """Count per bucket the copies, conflicts and deletes of a recovery to each of several times."""
+    counts = recovery.recovery_sweep(lake.table("object_events"), name_list(snapshot_times))
+    with Run(lake.spark, output_dir) as run:
+        return run.table("counts", counts)
+
+
+def check_recovery(lake: Lake, snapshot_time: str, output_dir: str) -> DataFrame:
+    """Report what a recovery would miss: versions that are gone, and objects left wrong."""
+    decisions = recovery.recovery_decisions(lake.table("object_events"), snapshot_time)
+    decisions = materialize(decisions.drop("before", "after", "candidates"), "decisions")
+    copies = recovery.planned_copies(recovery.findings_of(decisions))
+    feasibility = recovery_checks.copy_feasibility(copies, lake.table("object_versions"))
+    with Run(lake.spark, output_dir) as run:
+        run.report("residuals", recovery_checks.recovery_residuals(decisions))
+        return run.table("feasibility", feasibility)

@@ -7,7 +7,8 @@ holdings AS (
   SELECT user_name, 'access_key' AS kind, unnest(access_keys).credential_id AS target FROM iam_users
   UNION SELECT user_name, 'ssh_key', unnest(ssh_keys).credential_id FROM iam_users
   UNION SELECT user_name, 'codecommit',
-    unnest([c.credential_id FOR c IN service_credentials IF c.service = 'codecommit']) FROM iam_users
+    unnest([c.credential_id FOR c IN service_credentials IF c.service = 'codecommit'])
+    FROM iam_users
   UNION SELECT user_name, 'console', NULL FROM iam_users WHERE has_login_profile
   UNION SELECT user_name, 'mfa', unnest(mfa_serials) FROM iam_users
   UNION SELECT user_name, 'attached', unnest(attached_policies) FROM iam_users
@@ -29,7 +30,8 @@ steps(step, action, kind) AS (VALUES {steps})
 SELECT user_name, step, action, target
 FROM listed JOIN holdings USING (user_name) JOIN steps USING (kind)
 WHERE action <> 'delete_virtual_mfa' OR contains(target, 'mfa/')
-UNION ALL SELECT user_name, 0, 'unknown_user', NULL FROM listed ANTI JOIN iam_users USING (user_name)
+UNION ALL
+SELECT user_name, 0, 'unknown_user', NULL FROM listed ANTI JOIN iam_users USING (user_name)
 """
 
 
@@ -42,7 +44,8 @@ DELETE_LISTED_USERS = _offboarding("""
   (1, 'deactivate_access_key', 'access_key'), (2, 'delete_access_key', 'access_key'),
   (3, 'delete_login_profile', 'console'),
   (4, 'deactivate_ssh_key', 'ssh_key'), (5, 'delete_ssh_key', 'ssh_key'),
-  (6, 'deactivate_service_credential', 'codecommit'), (7, 'delete_service_credential', 'codecommit'),
+  (6, 'deactivate_service_credential', 'codecommit'),
+  (7, 'delete_service_credential', 'codecommit'),
   (8, 'deactivate_mfa', 'mfa'), (9, 'delete_virtual_mfa', 'mfa'),
   (10, 'detach_policy', 'attached'), (11, 'delete_inline_policy', 'inline'),
   (12, 'leave_group', 'group'), (13, 'delete_user', 'user')""")

@@ -16,6 +16,12 @@ def _targets(lake: Lake) -> DataFrame:
     return backups.restore_targets(list_records(lake.lines("resource_map")))
 
 
+def select_recovery_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every backed-up resource, the recovery point that a restore would use, and its age."""
+    points = backups.first_recovery_points(Lake(spark, data_dir).table("recovery_points"), VAULT)
+    return points.select("resource_name", "resource_type", "recovery_point_arn", "created_at")
+
+
 def backup_restore_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restore job for each listed resource, from its first completed recovery point."""
     return jobs.restore_backups(Lake(spark, data_dir), new_folder(spark, "restores"), vault=VAULT)
@@ -45,6 +51,12 @@ def restorable_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     return backups.restorable_indices(Lake(spark, data_dir).pages("index_snapshots"))
 
 
+def latest_index_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each search repository's latest snapshot, with the state that tells whether it is whole."""
+    pages = Lake(spark, data_dir).pages("index_snapshots")
+    return backups.latest_index_snapshots(pages).drop("indices")
+
+
 def restore_latest_index_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request that restores each search repository's latest snapshot, less hidden indices."""
-    return jobs.restore_latest_indices(Lake(spark, data_dir), new_folder(spark, "index-restores"))
+    return jobs.restore_indices(Lake(spark, data_dir), new_folder(spark, "index-restores"))

@@ -15,13 +15,21 @@ _JOBS = f"""{CSV_LINES},
 targets AS ({_mapping("resource_map", "source_resource", "dst_resource")}),
 jobs AS (
   SELECT *, if(is_encrypted AND encryption_key_arn <> '', encryption_key_arn, NULL) AS key_arn,
-         key_arn IS NOT NULL AS keyed, coalesce(keyed AND key_manager = 'CUSTOMER', false) AS own_key
+         key_arn IS NOT NULL AS keyed,
+         coalesce(keyed AND key_manager = 'CUSTOMER', false) AS own_key
   FROM targets JOIN recovery_points ON resource_name = source_resource
   WHERE vault_name = 'vault-main' AND status = 'COMPLETED'
   QUALIFY row_number() OVER (
     PARTITION BY source_resource ORDER BY listing_pos, recovery_point_arn) = 1
 )"""
 
+SELECT_RECOVERY_POINT = """
+SELECT resource_name, resource_type, recovery_point_arn, created_at
+FROM recovery_points
+WHERE vault_name = 'vault-main' AND status = 'COMPLETED' AND resource_name IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY resource_name ORDER BY listing_pos, recovery_point_arn) = 1
+"""
+
 BACKUP_RESTORE_JOBS = f"""
 WITH {_JOBS}
 SELECT source_resource, dst_resource, recovery_point_arn, resource_type, iam_role_arn, key_arn,
@@ -86,9 +94,13 @@ _SNAPSHOTS = f"""{listing("index_snapshots", "snapshots")},
 snapshots AS (
   SELECT scope_id AS repository, page_no, pos, entry ->> '$.snapshot' AS snapshot,
          (entry ->> '$.end_time_in_millis')::BIGINT AS end_time_in_millis,
-         entry ->> '$.indices[*]' AS names,
+         entry ->> '$.state' AS state, entry ->> '$.indices[*]' AS names,
          {joined("[n FOR n IN names IF NOT starts_with(n, '.')]")} AS indices
   FROM index_snapshots
+),
+newest AS (
+  SELECT * FROM snapshots QUALIFY row_number() OVER (
+    PARTITION BY repository ORDER BY end_time_in_millis DESC NULLS LAST, page_no, pos) = 1
 )"""
 
 RESTORABLE_INDICES = f"""
@@ -99,9 +111,12 @@ FROM snapshots WHERE snapshot IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY repository, snapshot ORDER BY page_no, pos) = 1
 """
 
+LATEST_INDEX_SNAPSHOT = f"""
+WITH {_SNAPSHOTS}
+SELECT repository, snapshot, state, end_time_in_millis FROM newest
+"""
+
 RESTORE_LATEST_INDEX_SNAPSHOT = f"""
 WITH {_SNAPSHOTS}
-SELECT repository, snapshot, end_time_in_millis, indices, false AS include_global_state
-FROM snapshots QUALIFY row_number() OVER (
-  PARTITION BY repository ORDER BY end_time_in_millis DESC NULLS LAST, page_no, pos) = 1
+SELECT repository, snapshot, end_time_in_millis, indices, false AS include_global_state FROM newest
 """

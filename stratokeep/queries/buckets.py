@@ -17,8 +17,14 @@ def versioned_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return buckets.versioned_data_buckets(Lake(spark, data_dir).table("storage_buckets"))
 
 
+def buckets_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buckets that opted in to recovery, with their account and region."""
+    tagged = buckets.buckets_by_tag(Lake(spark, data_dir).table("storage_buckets"), **RECOVERY_ON)
+    return tagged.select("bucketname", "account_id", "region_name")
+
+
 def bucket_versioning_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enable versioning on the buckets that opted in to recovery, suspend it where they opted out."""
+    """Enable versioning where buckets opted in to recovery, suspend it where they opted out."""
     lake, output = Lake(spark, data_dir), new_folder(spark, "versioning")
     enable = jobs.set_versioning(lake, f"{output}/enable", command="enable", **RECOVERY_ON)
     disable = jobs.set_versioning(lake, f"{output}/disable", command="disable", **RECOVERY_OFF)
@@ -26,7 +32,7 @@ def bucket_versioning_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucket_notification_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Switch notifications on for the buckets that opted in to recovery, off where they opted out."""
+    """Switch notifications on where buckets opted in to recovery, off where they opted out."""
     lake, output = Lake(spark, data_dir), new_folder(spark, "notifications")
     enable = jobs.set_notifications(lake, f"{output}/enable", command="enable", **RECOVERY_ON)
     disable = jobs.set_notifications(lake, f"{output}/disable", command="disable", **RECOVERY_OFF)
@@ -44,6 +50,12 @@ def bucket_inventory_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return add.unionByName(remove)
 
 
+def inventory_delivery_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that the inventory bucket's policy must let deliver reports."""
+    tagged = buckets.buckets_by_tag(Lake(spark, data_dir).table("storage_buckets"), **RECOVERY_ON)
+    return buckets.inventory_delivery_grants(tagged, INVENTORY_BUCKET)
+
+
 def latest_object_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each object's latest version in the listing."""
     return versions.latest_versions(Lake(spark, data_dir).table("object_versions"))

@@ -13,6 +13,11 @@ SELECT bucketname FROM storage_buckets
 WHERE versioning_status = 'Enabled' AND NOT regexp_matches(lower(bucketname), 'website|src|source')
 """
 
+BUCKETS_BY_TAG = f"""
+WITH {_TAGGED}
+SELECT bucketname, account_id, region_name FROM tagged WHERE opted_in
+"""
+
 BUCKET_VERSIONING_PLAN = f"""
 WITH {_TAGGED}
 SELECT bucketname, coalesce(versioning_status, 'NotEnabled') AS current_status,
@@ -40,6 +45,13 @@ UNION ALL BY NAME
 SELECT bucketname, 'remove' AS action, NOT has AS skipped FROM checked WHERE NOT opted_in
 """
 
+INVENTORY_DELIVERY_GRANTS = f"""
+SELECT destination, account_id AS source_account, 's3:PutObject' AS allowed_action,
+       count(*) AS source_buckets
+FROM ({BUCKET_INVENTORY_PLAN}) JOIN storage_buckets USING (bucketname)
+WHERE action = 'add' GROUP BY destination, account_id
+"""
+
 LATEST_OBJECT_VERSION = f"""
 WITH {LISTING}
 SELECT bucketname, key, version_id, is_delete_marker, last_modified, size_bytes FROM latest

@@ -79,7 +79,7 @@ def cdn_maintenance_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdn_firewall_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the public firewall: by force to the listed distributions, and to those without one."""
+    """Attach the public firewall: by force to listed distributions, and to those without one."""
     lake, output = Lake(spark, data_dir), new_folder(spark, "firewall")
 
     def assign(run: str, **choice: bool) -> DataFrame:

@@ -58,9 +58,11 @@ SELECT distribution_id, origin_pos, away.old_domain, away.new_domain AS standby_
 FROM away JOIN back USING (distribution_id, origin_pos) WHERE back.new_domain <> away.old_domain
 """
 
-_OVERRIDES = f"""{_ORIGINS},
+# DuckDB's parser accepts trailing commas, which JSON does not.
+_OVERRIDES = rf"""{_ORIGINS},
 files AS (
-  SELECT file_name, TRY_CAST(string_agg(line, chr(10) ORDER BY line_no) AS JSON) AS doc
+  SELECT file_name, TRY_CAST(string_agg(line, chr(10) ORDER BY line_no) AS JSON) AS doc,
+         regexp_matches(regexp_replace(doc, '"([^"\\]|\\.)*"', 's', 'g'), ',\s*[]}}]') AS dangling
   FROM input_lines WHERE kind = 'origin_overrides' GROUP BY file_name
 ),
 elements AS (
@@ -72,7 +74,7 @@ all_members AS (
   FROM elements, json_each(element) m
 ),
 unreadable AS (
-  SELECT file_name FROM files WHERE json_type(doc) IS DISTINCT FROM 'ARRAY'
+  SELECT file_name FROM files WHERE json_type(doc) IS DISTINCT FROM 'ARRAY' OR dangling
   UNION SELECT file_name FROM elements WHERE type <> 'OBJECT'
   UNION SELECT file_name FROM all_members WHERE type NOT IN ('VARCHAR', 'NULL')
 ),
@@ -115,7 +117,8 @@ UNION ALL
 SELECT *, NULL, if(distribution_id IS NULL, 'missing_id', 'unknown_distribution')
 FROM entries ANTI JOIN cdn_distributions USING (distribution_id)
 UNION ALL SELECT file_name, NULL, NULL, NULL, 'unreadable_file' FROM unreadable
-UNION ALL SELECT file_name, NULL, NULL, NULL, 'empty_file' FROM files WHERE json(doc) = '[]'
+UNION ALL SELECT file_name, NULL, NULL, NULL, 'empty_file' FROM files
+WHERE json_type(doc) = 'ARRAY' AND json_array_length(doc) = 0
 """
 
 CDN_TLS_PLAN = """

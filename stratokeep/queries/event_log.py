@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratokeep.operators import versions
 from stratokeep.plans import event_log as jobs
+from stratokeep.sources.csv_lists import list_records
 from stratokeep.sources.lake import Lake
 from stratokeep.storage import new_folder
 
@@ -15,6 +17,11 @@ def load_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load_event_files(Lake(spark, data_dir), new_folder(spark, "load-events"))
 
 
+def distinct_ingest_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct objects that the object lists name, their keys decoded."""
+    return versions.listed_objects(list_records(Lake(spark, data_dir).lines("object_list")))
+
+
 def ingest_existing_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creation events for the latest versions of the objects on the object lists."""
     lake, output = Lake(spark, data_dir), new_folder(spark, "ingest")

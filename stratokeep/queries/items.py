@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratokeep.operators import items
 from stratokeep.plans import items as jobs
+from stratokeep.sources.csv_lists import list_records
 from stratokeep.sources.lake import Lake
 from stratokeep.storage import new_folder
 
@@ -11,6 +12,12 @@ LIVE_TABLE = "catalog_live"
 STANDBY_TABLE = "catalog_standby"
 
 
+def typed_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of the import: the typed attributes in the CSV files, and the line of each."""
+    records = list_records(Lake(spark, data_dir).lines("item_csv"))
+    return items.attribute_rows(items.typed_items(records))
+
+
 def import_items_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributes of the live catalog after the item CSV files are imported."""
     table = jobs.import_items(Lake(spark, data_dir), new_folder(spark, "items"), table=LIVE_TABLE)

@@ -3,7 +3,7 @@
 from stratokeep.queries.shared_sql import CSV_LINES, field
 
 # The attributes of each id's last CSV record; one row of nulls if it has none.
-CSV_ITEMS = rf"""{CSV_LINES},
+_CSV_ITEMS = rf"""{CSV_LINES},
 puts AS (
   SELECT *, {field("id")} AS item_id FROM records WHERE kind = 'item_csv' AND item_id <> ''
   QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY file_name DESC, line_no DESC) = 1
@@ -31,8 +31,10 @@ stored AS (SELECT * EXCLUDE (attributes) FROM items LEFT JOIN typed USING (table
 live AS (SELECT * EXCLUDE (table_name) FROM stored WHERE table_name = 'catalog_live'),
 standby AS (SELECT * EXCLUDE (table_name) FROM stored WHERE table_name = 'catalog_standby')"""
 
+TYPED_ITEMS = f"WITH {_CSV_ITEMS} SELECT * FROM csv_items"
+
 IMPORT_ITEMS_FROM_CSV = f"""
-WITH {CSV_ITEMS}, {_STORED}
+WITH {_CSV_ITEMS}, {_STORED}
 SELECT item_id, name, attr_type, attr_value FROM csv_items
 UNION ALL SELECT * FROM live ANTI JOIN csv_items USING (item_id)
 """

@@ -83,6 +83,11 @@ def files_to_restore_global(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovery.files_to_restore_by_version(events, SNAPSHOT_TIME)
 
 
+def resolve_by_sequencer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one version to copy back for each object whose sequencers settle it."""
+    return recovery.planned_copies(_findings(Lake(spark, data_dir)))
+
+
 def version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that share an object's top sequencer at the snapshot time."""
     return recovery.version_conflicts(_findings(Lake(spark, data_dir)))

@@ -25,7 +25,8 @@ candidates AS (
 ),
 highest AS (
   SELECT DISTINCT t, bucketname, key, version, digits FROM candidates
-  QUALIFY rank() OVER (PARTITION BY t, bucketname, key ORDER BY length(digits) DESC, digits DESC) = 1
+  QUALIFY rank() OVER (
+    PARTITION BY t, bucketname, key ORDER BY length(digits) DESC, digits DESC) = 1
 ),
 copies AS (SELECT * FROM highest QUALIFY count(*) OVER (PARTITION BY t, bucketname, key) = 1),
 conflicts AS (SELECT * FROM highest QUALIFY count(*) OVER (PARTITION BY t, bucketname, key) > 1),
@@ -80,7 +81,9 @@ WHERE {IN_VERSIONED_BUCKET}
   AND bucketname IN (SELECT bucketname FROM storage_buckets WHERE {tag("Recovery")} = 'enabled')
 """
 
-FILES_TO_RESTORE = f"{_RECOVERY} SELECT DISTINCT bucketname, key, version, sequencer FROM candidates"
+FILES_TO_RESTORE = f"""{_RECOVERY}
+SELECT DISTINCT bucketname, key, version, sequencer FROM candidates
+"""
 
 FILES_TO_RESTORE_GLOBAL = f"""{_RECOVERY}
 SELECT DISTINCT bucketname, key, version, sequencer FROM past
@@ -88,6 +91,8 @@ WHERE {IN_VERSIONED_BUCKET} AND eventname <> 'Object Deleted'
   AND version <> ALL (SELECT version FROM present WHERE {IN_VERSIONED_BUCKET})
 """
 
+RESOLVE_BY_SEQUENCER = f"{_RECOVERY} SELECT bucketname, key, version FROM copies"
+
 VERSION_CONFLICTS = f"""{_RECOVERY}
 SELECT bucketname, key, version, coalesce(nullif(digits, ''), '0') AS sequencer FROM conflicts
 """

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stratokeep.operators import resources
-from stratokeep.plans import buckets as jobs
+from stratokeep.plans import resources as jobs
 from stratokeep.sources.lake import Lake
 from stratokeep.storage import new_folder
 

@@ -9,7 +9,8 @@ from stratokeep.queries.settings import SNAPSHOT_TIME
 SNAPSHOT = f"'{SNAPSHOT_TIME}'"
 
 REAL_EVENT_TIME = """coalesce(
-  strftime(try_strptime(eventtime, '%Y-%m-%dT%H:%M:%SZ'), '%Y-%m-%dT%H:%M:%SZ') = eventtime, false)"""
+  strftime(try_strptime(eventtime, '%Y-%m-%dT%H:%M:%SZ'), '%Y-%m-%dT%H:%M:%SZ') = eventtime,
+  false)"""
 
 # The events of objects, with the sequencer's significant digits as ``digits``.
 LOG = """

@@ -29,7 +29,7 @@ class KeyedTable:
     runs_per_read: int = 16
 
     def last_notes(self) -> dict:
-        """The notes of the last batch applied, with its number as 'batch'; empty before the first."""
+        """The last batch's notes, with its number as 'batch'; empty before the first."""
         runs = finished_runs(self.spark, self.location)
         return runs[-1].summary(self.spark) if runs else {}
 
@@ -45,15 +45,15 @@ class KeyedTable:
             rows = rows.join(matching.select(self.keys).distinct(), self.keys, "left_semi")
         return self._winners(rows).drop("batch")
 
-    def upsert(self, changes: DataFrame, batch: int, **notes) -> None:
+    def upsert(self, changes: DataFrame, batch: int, **notes) -> bool:
         """Apply ``changes``, one row per key, all or nothing, and record ``notes`` with them.
 
         Batch numbers must rise. A batch that was applied already is ignored, so a job that
-        stopped may safely send it again.
+        stopped may safely send it again. Returns whether the batch was new.
         """
         last = self.last_notes().get("batch")
         if last is not None and batch <= last:
-            return
+            return False
         rows = changes.withColumn("batch", F.lit(batch).cast("bigint"))
         live = self._live_folders()
         full_copy = len(live) >= self.runs_per_read
@@ -62,6 +62,7 @@ class KeyedTable:
         with Run(self.spark, self.location) as run:
             rows.write.parquet(run.path("rows"))
             run.summary.update(notes, batch=batch, runs_to_read=1 if full_copy else len(live) + 1)
+        return True
 
     def _live_folders(self) -> list[str]:
         runs = finished_runs(self.spark, self.location)

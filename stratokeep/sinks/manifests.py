@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratokeep.functions.text import percent_decode, percent_encode
+from stratokeep.functions.text import percent_encode
 from stratokeep.sinks.named_files import ROWS_PER_FILE, safe_name, write_named_files
 from stratokeep.sources.csv_format import csv_reader
 
@@ -53,13 +53,12 @@ def write_manifests(
     )
 
 
-def read_manifests(spark: SparkSession, run_folder: str, *, encode_keys: bool = False) -> DataFrame:
+def read_manifests(spark: SparkSession, run_folder: str) -> DataFrame:
     """Read a run's manifests back as action, bucketname, key and version."""
     reader = csv_reader(spark, "bucketname string, key string, version string")
     # Delete manifests lack the third field, which the permissive mode reads as null.
     rows = reader.load(
         f"{run_folder}/{MANIFEST_FOLDER}", recursiveFileLookup=True, mode="PERMISSIVE"
     )
-    key = percent_decode(F.col("key")) if encode_keys else F.col("key")
     action = F.when(F.col("version").isNull(), "delete").otherwise("copy")
-    return rows.select(action.alias("action"), "bucketname", key.alias("key"), "version")
+    return rows.select(action.alias("action"), "*")

@@ -3,6 +3,7 @@
 import math
 import posixpath
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from stratokeep.sources.csv_format import WRITE_OPTIONS
 from stratokeep.storage import Folder, materialize
 
 ROWS_PER_FILE = 2_000_000
+_CONCURRENT_RENAMES = 8
 
 
 def safe_name(text: Column) -> Column:
@@ -61,10 +63,9 @@ def write_named_files(
         written: unquote(written.split("/")[1].removeprefix("file="))
         for written in folder.find(f"{staging}/file=*/part-*")
     }
-    for parent in {posixpath.dirname(name) for name in names.values()} - {""}:
-        folder.make(parent)
-    for written, name in names.items():
-        folder.rename(written, name)
+    with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
+        list(pool.map(folder.make, {posixpath.dirname(name) for name in names.values()} - {""}))
+        list(pool.map(folder.rename, names, names.values()))
     folder.system.delete(folder.path(staging), True)
 
 

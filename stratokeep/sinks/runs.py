@@ -9,8 +9,11 @@ runs is left to the storage's retention rules.
 import json
 import logging
 import uuid
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple, Self
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from stratokeep.storage import Folder, measured, write_table
 logger = logging.getLogger(__name__)
 
 MARKER = "_FINISHED"
+_CONCURRENT_WRITES = 4
 
 
 class FinishedRun(NamedTuple):
@@ -49,7 +53,12 @@ def current_output(spark: SparkSession, output_dir: str) -> str:
 
 
 class Run:
-    """One run of a job, as a context manager that publishes it unless an error is raised."""
+    """One run of a job, as a context manager that publishes it unless something fails.
+
+    ``table`` waits for its write, since later steps build on it. All other outputs are written in
+    the background, so that small reports do not leave the cluster idle, and are complete when the
+    ``with`` block ends.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         earlier = finished_runs(spark, output_dir)
@@ -58,12 +67,17 @@ class Run:
         # The random part keeps a retry clear of whatever a stopped attempt left behind.
         self.folder = f"{output_dir}/run-{number:06d}-{uuid.uuid4().hex[:8]}"
         self.summary: dict = {}
+        self._writers = ThreadPoolExecutor(_CONCURRENT_WRITES)
+        self._writes: list[Future] = []
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
+        self._writers.shutdown(cancel_futures=error is not None)
         if error is None:
+            for write in self._writes:
+                write.result()
             Folder(self.spark, self.folder).write_text(MARKER, json.dumps(self.summary))
             logger.info("published %s %s", self.folder, self.summary or "")
 
@@ -75,18 +89,33 @@ class Run:
         """Write a Parquet table and return a reader of it."""
         return write_table(rows, self.path(name))
 
-    def report(self, name: str, rows: DataFrame) -> None:
-        """Write a table of what the job passed over, and note its size in the summary."""
-        rows, size = measured(rows, rows_written=F.count("*"))
-        rows.write.parquet(self.path(name))
-        self.summary[name] = size.get["rows_written"]
-        if self.summary[name]:
-            logger.warning("%s: %d, listed in %s", name, self.summary[name], self.path(name))
+    def in_background(self, write: Callable, *args, **kwargs) -> None:
+        """Start a write that must succeed for the run to be published."""
+        # The thread inherits the caller's job group, so cancelling the job stops this write too.
+        target = inheritable_thread_target(self.spark)(write)
+        self._writes.append(self._writers.submit(target, *args, **kwargs))
+
+    def parquet(self, name: str, rows: DataFrame) -> None:
+        """Write a Parquet table that no later step reads."""
+        self.in_background(rows.write.parquet, self.path(name))
 
     def csv(self, name: str, rows: DataFrame, *, header: bool, delimiter: str = ",") -> None:
         """Write a CSV dataset that quotes only where needed."""
-        rows.write.options(**WRITE_OPTIONS).csv(self.path(name), header=header, sep=delimiter)
+        writer = rows.write.options(**WRITE_OPTIONS, header=header, sep=delimiter)
+        self.in_background(writer.csv, self.path(name))
 
     def json_lines(self, name: str, rows: DataFrame) -> None:
         """Write a dataset of one JSON object per line."""
-        rows.write.json(self.path(name))
+        self.in_background(rows.write.json, self.path(name))
+
+    def report(self, name: str, rows: DataFrame) -> None:
+        """Write a table of what the job passed over, and note its size in the summary."""
+        rows, size = measured(rows, total=F.count("*"))
+
+        def write() -> None:
+            rows.write.parquet(self.path(name))
+            self.summary[name] = size.get["total"]
+            if self.summary[name]:
+                logger.warning("%s: %d, listed in %s", name, self.summary[name], self.path(name))
+
+        self.in_background(write)

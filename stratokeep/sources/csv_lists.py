@@ -5,6 +5,8 @@ cannot read them. Each file's header is found by an aggregate and joined to its
 holds a file in one task.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,12 +55,10 @@ def file_headers(lines: DataFrame, delimiter: str = ",") -> DataFrame:
 
 
 def _has_required_names(names: Column) -> Column:
-    accepted = F.lit(True)
-    for kind, groups in REQUIRED_NAMES.items():
-        for group in groups:
-            present = F.size(F.array_intersect(names, F.lit(group))).eqNullSafe(1)
-            accepted &= (F.col("kind") != kind) | present
-    return accepted
+    by_kind = F.from_json(F.lit(json.dumps(REQUIRED_NAMES)), "map<string, array<array<string>>>")
+    return F.forall(
+        by_kind[F.col("kind")], lambda group: F.size(F.array_intersect(names, group)).eqNullSafe(1)
+    )
 
 
 def rejected_files(lines: DataFrame) -> DataFrame:

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratokeep.arguments import Names, check_choice, name_list
+from stratokeep.sources.csv_lists import REQUIRED_NAMES
 from stratokeep.sources.lines import read_lines
 from stratokeep.sources.listings import parse_pages
 from stratokeep.sources.schemas import SCHEMAS
 
 # Jobs write these tables back with all other settings kept, so undeclared columns are read too.
 _OPEN_TABLES = {"cdn_distributions"}
+_FILE_KINDS = [*REQUIRED_NAMES, "event_json", "origin_overrides"]
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,11 @@ class Lake:
     root: str | None = None
     locations: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        # A misspelt name would make a job act on the lake's lists instead of the given ones.
+        for name in self.locations:
+            check_choice("an input", name, [*SCHEMAS, *_FILE_KINDS])
+
     def location(self, name: str) -> str:
         """The path of a table."""
         check_choice("the table", name, SCHEMAS)
@@ -59,4 +66,6 @@ class Lake:
     def pages(self, listing: str, scopes: Names = "") -> DataFrame:
         """One listing's parsed pages, of the named scopes or of all; see ``parse_pages``."""
         pages, scopes = self.table("listing_pages"), name_list(scopes)
-        return parse_pages(pages.where(F.col("scope_id").isin(scopes)) if scopes else pages, listing)
+        if scopes:
+            pages = pages.where(F.col("scope_id").isin(scopes))
+        return parse_pages(pages, listing)

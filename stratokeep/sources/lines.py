@@ -1,26 +1,34 @@
 """Plain text files as numbered lines, the form in which jobs take their input files."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from stratokeep.storage import materialize
 
 
 def read_lines(spark: SparkSession, location: str, kind: str) -> DataFrame:
-    """Read a file, folder or glob as file_name, kind, line_no (from 1) and line.
+    """Read a file, folder or glob as file_name, kind, line_no (from 1) and line."""
+    return materialize(number_lines(load_text(spark.read, location), kind), "lines")
 
-    A large file is read in parallel splits. A line's number is its place in its split plus the
-    sizes of the file's earlier splits.
-    """
-    split = ["file_name", "split_start"]
-    raw = spark.read.text(location).select(
+
+def load_text(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+    """Each line with its file_name and the split_start of the part of the file that it is in."""
+    return reader.text(location).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line"),
     )
-    # Both uses below must see the same row ids, also after a task is retried.
-    raw = materialize(raw, "lines")
+
+
+def number_lines(text: DataFrame, kind: str) -> DataFrame:
+    """Number the lines of ``load_text``, which must not have been shuffled since.
+
+    A large file is read in parallel splits. A line's number is its place in its split plus the
+    sizes of the file's earlier splits. A split is always read in order, so retries agree.
+    """
+    split = ["file_name", "split_start"]
+    raw = text.withColumn("row_id", F.monotonically_increasing_id())
     so_far = Window.partitionBy("file_name").orderBy("split_start")
     shift = F.sum("size").over(so_far) - F.col("last_id")
     shifts = (

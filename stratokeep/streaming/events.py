@@ -17,9 +17,7 @@ from stratokeep.sinks.keyed_table import KeyedTable
 from stratokeep.sources.event_log import load_events
 from stratokeep.streaming.arrivals import file_reader, start
 
-_SECOND = """struct<
-    eventtime string,
-    events array<struct<sequencer string, version string, eventname string>>>"""
+_SECOND = "array<struct<eventtime string, sequencer string, version string, eventname string>>"
 _PLAN_SCHEMA = f"""
     bucketname string, key string, before {_SECOND}, after {_SECOND},
     findings array<struct<action string, version string, sequencer string>>"""
@@ -108,11 +106,9 @@ def track_recovery_plan(
 
     def replan(batch: DataFrame, batch_id: int) -> None:
         table = _plan_table(batch.sparkSession, output_dir)
-        remembered = object_state.events_of_seconds(
-            table.read(matching=batch), before=F.col("before"), after=F.col("after")
-        )
-        events = batch.unionByName(remembered.select(EVENT))
-        decisions = recovery.decide(object_state.deciding_seconds(events, snapshot_time))
+        arrived = object_state.deciding_seconds(batch, snapshot_time)
+        known = table.read(matching=batch)
+        decisions = recovery.decide(object_state.merge_deciding_seconds(arrived, known))
         findings = recovery.findings_list().alias("findings")
         rows = decisions.select(*OBJECT, "before", "after", findings)
         table.upsert(rows, batch_id, snapshot_time=snapshot_time)
@@ -145,11 +141,17 @@ def watch_delete_bursts(
 
     An hour alerts with at least ``min_deletes`` deletes that are over ``ratio`` times its creates.
     """
+    table = _hours_table(spark, output_dir)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if not table.upsert(batch, batch_id):
+            # The state store advances only if a replayed batch is computed again.
+            batch.write.format("noop").mode("append").save()
+
     events = load_events(file_reader(spark, files_per_batch), landing_dir, log_format)
     alert = activity.is_delete_burst(min_deletes, ratio)
     hours = activity.hourly_changes(events).withColumn("alert", alert)
-    upsert = _hours_table(spark, output_dir).upsert
-    writer = hours.writeStream.outputMode("update").foreachBatch(upsert)
+    writer = hours.writeStream.outputMode("update").foreachBatch(merge)
     return start(spark, writer, output_dir, interval)
 
 

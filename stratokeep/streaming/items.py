@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stratokeep.arguments import check_choice
 from stratokeep.operators.items import typed_items
 from stratokeep.sinks.keyed_table import KeyedTable
 from stratokeep.sources.csv_lists import LINE_ORDER, list_records
+from stratokeep.sources.lines import load_text, number_lines
 from stratokeep.sources.schemas import ATTRIBUTES, SCHEMAS
 from stratokeep.streaming.arrivals import file_reader, start
 
+_KIND = "item_csv"
 _ITEMS_SCHEMA = f"item_id string, attributes {ATTRIBUTES}, file_name string, line_no bigint"
 
 
@@ -22,21 +25,28 @@ def load_item_files(
     landing_dir: str,
     output_dir: str,
     *,
+    landing_format: str = "csv",
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Upsert the items of arriving CSV files; the greatest file name, then line, wins.
 
-    What lands are Parquet files in the layout of ``input_lines``, each with whole CSV files.
+    What lands are the 'csv' files themselves, or 'parquet' files in the layout of ``input_lines``
+    that each hold whole CSV files.
     """
+    plain = check_choice("the landing format", landing_format, ["csv", "parquet"]) == "csv"
     table = _items_table(spark, output_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(typed_items(list_records(batch)), batch_id)
-
-    lines = file_reader(spark, files_per_batch).schema(SCHEMAS["input_lines"]).parquet(landing_dir)
-    writer = lines.where(F.col("kind") == "item_csv").writeStream.foreachBatch(merge)
-    return start(spark, writer, output_dir, interval)
+        lines = number_lines(batch, _KIND) if plain else batch.where(F.col("kind") == _KIND)
+        table.upsert(typed_items(list_records(lines)), batch_id)
+
+    reader = file_reader(spark, files_per_batch)
+    if plain:
+        arrivals = load_text(reader, landing_dir)
+    else:
+        arrivals = reader.schema(SCHEMAS["input_lines"]).parquet(landing_dir)
+    return start(spark, arrivals.writeStream.foreachBatch(merge), output_dir, interval)
 
 
 def loaded_items(spark: SparkSession, output_dir: str) -> DataFrame:
