@@ -27,6 +27,7 @@ from stratokeep.plans import (
     resources,
 )
 from stratokeep.session import build_session
+from stratokeep.sinks.runs import finished_runs
 from stratokeep.sources.lake import Lake
 from stratokeep.streaming import events as event_streams
 from stratokeep.streaming import items as item_streams
@@ -154,7 +155,7 @@ def _named_location(text: str) -> tuple[str, str]:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one job. Returns 0, or 1 if a recovery's restore action failed."""
+    """Run one job. Returns 0, or 1 if its run recorded an error; exits with 2 on bad options."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     parser = build_parser()
@@ -171,4 +172,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         parser.exit(2, f"stratokeep: {error}\n")
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
-    return 1 if isinstance(result, recovery.Recovery) and result.error else 0
+    runs = finished_runs(spark, arguments["output_dir"])
+    return 1 if runs and "error" in runs[-1].summary(spark) else 0

@@ -8,9 +8,10 @@ CREATED = "Object Created"
 DELETED = "Object Deleted"
 UNVERSIONED = "null"
 
-# The columns that identify an object, and those that identify an event however often it came.
+# The columns that identify an object, a version of it, and an event however often it came.
 OBJECT = ["bucketname", "key"]
-EVENT = [*OBJECT, "version", "eventname", "eventtime", "sequencer"]
+VERSION = [*OBJECT, "version"]
+EVENT = [*VERSION, "eventname", "eventtime", "sequencer"]
 
 
 def sequencer_key(sequencer: Column) -> Column:

@@ -5,7 +5,11 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 # Possessive quantifiers keep Java's matcher from recursing on long fields.
 _QUOTED_CONTENT = '(?:[^"]++|"")*+'
@@ -91,11 +95,13 @@ def json_object(text: Column, fields: str) -> Column:
     therefore read as the only element of a list, which must close for the last field to be seen.
     """
     wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(wrapped, f"values array<struct<{fields}>>, closed boolean", _STRICT_JSON)
+    schema = f"values array<struct<{fields}>>, closed boolean, corrupt string"
+    parsed = F.from_json(wrapped, schema, _STRICT_JSON)
 
     def only_value(document: Column) -> Column:
         values = document["values"]
-        return F.when(document.closed & (F.size(values) == 1), F.get(values, 0))
+        complete = document["closed"] & document["corrupt"].isNull() & (F.size(values) == 1)
+        return F.when(complete, F.get(values, 0))
 
     # The one-element transform names the parsed value, so the text is parsed once.
     return F.get(F.transform(F.array(parsed), only_value), 0)

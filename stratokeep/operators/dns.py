@@ -107,7 +107,9 @@ def resolve_aliases(pointers: DataFrame) -> DataFrame:
         )
         .where(F.col("stop").isNotNull())
     )
-    beyond_forks = forks.join(_search_forks(branches, forks), "fork", "left")
+    routes = _search_forks(branches, forks)
+    dead_ends = forks.join(routes.select("fork").distinct(), "fork", "left_anti")
+    beyond_forks = routes.unionByName(dead_ends, allowMissingColumns=True)
     at_fork = F.col("fork").isNotNull()
     return stops.join(beyond_forks, F.col("stop") == F.col("fork"), "left").select(
         "name",

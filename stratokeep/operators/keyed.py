@@ -42,12 +42,11 @@ def _pick_per_key(
     return picked.select([name if name in keys else f"_row.{name}" for name in rows.columns])
 
 
-def keep_matching(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows whose ``keys`` occur in ``wanted``: a semi join with a hash to sort on first."""
+def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """``left.join(right, keys, how)`` for two large tables, with a hash to sort on first."""
     key_hash = F.xxhash64(*keys)
-    hashed = rows.withColumn("_hash", key_hash)
-    matching = hashed.join(wanted.withColumn("_hash", key_hash), ["_hash", *keys], "left_semi")
-    return matching.select(rows.columns)
+    left, right = left.withColumn("_hash", key_hash), right.withColumn("_hash", key_hash)
+    return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
 def with_found_flag(rows: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:

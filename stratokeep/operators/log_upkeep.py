@@ -7,7 +7,7 @@ from stratokeep.functions.events import EVENT, OBJECT, ranked_event
 from stratokeep.functions.text import or_empty
 from stratokeep.functions.times import parse_event_time, week_start
 from stratokeep.operators.keyed import aggregate_by, first_per_key, window_by
-from stratokeep.operators.object_state import object_events, up_to
+from stratokeep.operators.object_state import last_second_events, object_events, up_to
 from stratokeep.sources.csv_lists import LINE_ORDER
 
 
@@ -27,14 +27,10 @@ def unseen_events(arrivals: DataFrame, log: DataFrame) -> DataFrame:
     """The first line of each event in ``arrivals`` that ``log`` does not hold yet."""
     # Struct equality treats null fields as equal, as the identity of an event requires.
     identity = F.struct(*EVENT).alias("identity")
+    firsts = first_per_key(arrivals, EVENT, LINE_ORDER).select("*", identity)
     # The log is narrowed to the arriving events first, and loses its repeats before the join.
-    logged = log.select(identity).join(arrivals.select(identity), "identity", "left_semi")
-    return (
-        first_per_key(arrivals, EVENT, LINE_ORDER)
-        .select("*", identity)
-        .join(logged.distinct(), "identity", "left_anti")
-        .drop("identity")
-    )
+    logged = log.select(identity).join(firsts, "identity", "left_semi").distinct()
+    return firsts.join(logged, "identity", "left_anti").drop("identity")
 
 
 def compact_log(events: DataFrame, horizon: str) -> DataFrame:
@@ -43,15 +39,9 @@ def compact_log(events: DataFrame, horizon: str) -> DataFrame:
     These are all events after the horizon and those of each object's last second up to it, each
     with its earliest ``received_at``.
     """
-
-    def distinct_events(condition: Column) -> DataFrame:
-        chosen = object_events(events).where(condition)
-        return chosen.groupBy(EVENT).agg(F.min("received_at").alias("received_at"))
-
-    # Spark applies the limit on the rank in every task before the shuffle.
-    recency = F.rank().over(window_by(*OBJECT).orderBy(F.desc("eventtime")))
-    last_old = distinct_events(up_to(horizon)).withColumn("recency", recency).where("recency = 1")
-    return last_old.drop("recency").unionByName(distinct_events(~up_to(horizon)))
+    events, old = object_events(events), up_to(horizon)
+    kept = last_second_events(events.where(old)).unionByName(events.where(~old))
+    return kept.groupBy(EVENT).agg(F.min("received_at").alias("received_at"))
 
 
 def state_history(events: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """The state of objects, now or at a past time, reconstructed from the event log.
 
 Notifications arrive repeated and out of order, and one object may own a large share of the log.
-Everything here is therefore an aggregate that tasks combine before the shuffle; no step sorts or
-gathers an object's whole history.
+Everything here therefore rests on aggregates of fixed size, which tasks combine before the shuffle;
+no step sorts or gathers an object's events in one place.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stratokeep.arguments import check_time
 from stratokeep.functions.events import CREATED, DELETED, EVENT, OBJECT, newly_created, ranked_event
-from stratokeep.operators.keyed import aggregate_by, keep_matching, window_by
+from stratokeep.operators.keyed import aggregate_by, join_on, window_by
 
 
 def object_events(events: DataFrame) -> DataFrame:
@@ -58,28 +58,32 @@ def last_event_times(events: DataFrame, snapshot_time: str) -> DataFrame:
     )
 
 
-def event_details() -> Column:
-    """What a log row says about its object, as a struct."""
-    return F.struct("eventtime", "sequencer", "version", "eventname")
+def events_at(events: DataFrame, seconds: DataFrame) -> DataFrame:
+    """The log rows of the given objects' given seconds, with any other columns of ``seconds``.
+
+    Log times are whole seconds, so several events may tie. Joining on object and second spreads a
+    hot object's rows over all tasks.
+    """
+    return join_on(object_events(events), seconds, [*OBJECT, "eventtime"])
+
+
+def last_second_events(events: DataFrame) -> DataFrame:
+    """All log rows of each object's last second."""
+    last_times = aggregate_by(object_events(events), OBJECT, F.max("eventtime").alias("eventtime"))
+    return events_at(events, last_times)
 
 
-def deciding_seconds(
+def deciding_events(
     events: DataFrame, snapshot_time: str, *, changed_only: bool = False
 ) -> DataFrame:
-    """Per object, the events of its last second ``before`` (or at) the snapshot and ``after`` it.
+    """The log rows of each object's last second up to the snapshot and of its last one after it.
 
-    Log times are whole seconds, so several events may tie; these two lists, either of which may
-    be empty, are all that a recovery needs to know. ``changed_only`` leaves out the objects with
+    They are all that a recovery needs to know. ``changed_only`` leaves out the objects that have
     no event after the snapshot.
-
-    The seconds are found on three narrow columns. Joining on object and second then spreads a hot
-    object's rows over all tasks, and repeats collapse as the lists are built, so a list is bounded
-    by how often one key can be written in one second.
     """
-    events = object_events(events)
     time, before = F.col("eventtime"), up_to(snapshot_time)
     last_times = aggregate_by(
-        events,
+        object_events(events),
         OBJECT,
         F.max(F.when(before, time)).alias("before"),
         F.max(F.when(~before, time)).alias("after"),
@@ -87,38 +91,14 @@ def deciding_seconds(
     if changed_only:
         last_times = last_times.where("after IS NOT NULL")
     seconds = last_times.select(*OBJECT, F.explode(F.array("before", "after")).alias("eventtime"))
-    event = event_details()
-    return aggregate_by(
-        keep_matching(events, seconds, [*OBJECT, "eventtime"]),
-        OBJECT,
-        F.collect_set(F.when(before, event)).alias("before"),
-        F.collect_set(F.when(~before, event)).alias("after"),
-    )
-
-
-def merge_deciding_seconds(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    """The ``deciding_seconds`` of the objects in ``arrived``, once ``known`` ones count too."""
-
-    def later_second(side: str) -> Column:
-        both = F.array_union(side, F.coalesce(f"known_{side}", F.array()))
-        last_time = F.greatest(F.get(side, 0).eventtime, F.get(f"known_{side}", 0).eventtime)
-        return F.filter(both, lambda event: event.eventtime == last_time).alias(side)
-
-    known = known.selectExpr(*OBJECT, "before AS known_before", "after AS known_after")
-    return arrived.join(known, OBJECT, "left").select(
-        *OBJECT, later_second("before"), later_second("after")
-    )
+    return events_at(events, seconds).select(EVENT)
 
 
 def latest_rows_with_ties(events: DataFrame, snapshot_time: str) -> DataFrame:
     """All distinct events of each object's last second, ``as_of`` 'snapshot' and 'now'."""
-    views = "stack(2, 'snapshot', before, 'now', if(size(after) > 0, after, before))"
-    return (
-        deciding_seconds(events, snapshot_time)
-        .selectExpr(*OBJECT, f"{views} AS (as_of, events)")
-        .select("as_of", *OBJECT, F.inline("events"))
-        .select("as_of", *EVENT)
-    )
+    views = "stack(2, 'snapshot', last_time_at_snapshot, 'now', last_time) AS (as_of, eventtime)"
+    seconds = last_event_times(events, snapshot_time).selectExpr(*OBJECT, views)
+    return events_at(events, seconds).select("as_of", *EVENT).distinct()
 
 
 def snapshot_diff(events: DataFrame, snapshot_time: str) -> DataFrame:

@@ -12,20 +12,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratokeep.arguments import Names, check_choice, check_time, name_list
+from stratokeep.functions.aggregates import sole_text_at_max
 from stratokeep.functions.events import (
     DELETED,
     OBJECT,
+    VERSION,
     newly_created,
+    ranked_event,
     sequencer_key,
     sequencer_text,
 )
-from stratokeep.functions.text import no_text
-from stratokeep.operators.keyed import aggregate_by, keep_matching, window_by
-from stratokeep.operators.object_state import deciding_seconds, event_details, object_events, up_to
+from stratokeep.operators.keyed import aggregate_by, join_on, window_by
+from stratokeep.operators.object_state import (
+    deciding_events,
+    last_second_events,
+    latest_rows_with_ties,
+    object_events,
+    up_to,
+)
 from stratokeep.sinks.manifests import MANIFEST_FOLDER, manifest_name
+from stratokeep.sinks.named_files import safe_name
 from stratokeep.storage import materialize, measured
 
-PLAN_COLUMNS = ["action", *OBJECT, "version"]
+# What a stored decision holds; see ``decide``.
+DECISION = [*VERSION, "conflict", "delete"]
 
 # Per action: the batch operation, its manifest fields and the storage class of its output.
 _BATCH_OPERATIONS = {
@@ -43,109 +53,117 @@ def select_buckets(rows: DataFrame, only: Names = "", skip: Names = "") -> DataF
     return rows.where(~F.col("bucketname").isin(skip)) if skip else rows
 
 
-def decide(seconds: DataFrame) -> DataFrame:
-    """Add the recovery decision to rows that have an object's ``before`` and ``after`` seconds.
+def _restorable() -> Column:
+    """Whether an event leaves a version in place that could be copied back."""
+    return (F.col("eventname") != DELETED) & F.col("version").isNotNull()
+
+
+def version_claims(deciding: DataFrame, snapshot_time: str) -> DataFrame:
+    """Sum ``deciding_events`` up per object and version.
 
-    ``then`` and ``now`` are the top events of the two seconds, ``candidates`` the restore
-    candidates, ``versions`` the distinct versions under their ``top_sequencer``, and ``delete``
-    says whether the object must go. An object without an ``after`` needs neither.
+    ``claim`` is the highest sequencer with which the version is a restore candidate, if it is one.
+    ``then`` and ``now`` are its top events up to the snapshot and after it.
     """
-    before, after = F.col("before"), F.col("after")
-    candidates, changed = F.col("candidates"), F.size(after) > 0
+    before, sequencer = up_to(snapshot_time), F.col("sequencer")
+    event = F.struct(sequencer, "eventname")
+    now = F.max(F.when(~before, event))
+    return aggregate_by(
+        deciding.withColumn("sequencer", sequencer_key(sequencer)),
+        VERSION,
+        F.when(now.isNull(), F.max(F.when(before & _restorable(), sequencer))).alias("claim"),
+        F.max(F.when(before, event)).alias("then"),
+        now.alias("now"),
+    )
 
-    def is_candidate(event: Column) -> Column:
-        no_longer_current = changed & (F.array_position(after["version"], event.version) == 0)
-        return (event.eventname != DELETED) & event.version.isNotNull() & no_longer_current
 
-    def has_top_sequencer(event: Column) -> Column:
-        return sequencer_key(event.sequencer) == F.col("top_sequencer")
+def recovery_claims(events: DataFrame, snapshot_time: str) -> DataFrame:
+    """The ``version_claims`` of the objects that have events after the snapshot."""
+    return version_claims(deciding_events(events, snapshot_time, changed_only=True), snapshot_time)
 
-    top_sequencer = F.array_max(F.transform(candidates["sequencer"], sequencer_key))
-    return (
-        seconds.withColumns(
-            {
-                "then": _top_event(before),
-                "now": _top_event(after),
-                "candidates": F.coalesce(F.filter(before, is_candidate), F.array()),
-            }
-        )
-        .withColumn("top_sequencer", top_sequencer)
-        .withColumns(
-            {
-                "versions": F.array_distinct(F.filter(candidates, has_top_sequencer)["version"]),
-                "delete": newly_created(F.col("then"), F.col("now")),
-            }
-        )
-    )
 
+def decide(claims: DataFrame) -> DataFrame:
+    """Turn ``version_claims`` into one decision per object.
 
-def _top_event(events: Column) -> Column:
-    def ranked(event: Column) -> Column:
-        return event.withField("sequencer", sequencer_key(event.sequencer))
+    ``version`` is the one to copy back, if any; ``conflict`` says that several share the highest
+    claim, and ``delete`` that the object must go. ``then`` and ``now`` are its top events.
+    """
 
-    return F.array_max(F.transform(events, ranked))
+    def top_event(side: str) -> Column:
+        ranked = F.struct(f"{side}.sequencer", "version", f"{side}.eventname")
+        return F.max(F.when(F.col(side).isNotNull(), ranked))
+
+    version = sole_text_at_max("version", F.col("claim"))
+    then, now = top_event("then"), top_event("now")
+    to_restore = now.isNotNull() & (F.count("claim") > 0)
+    return aggregate_by(
+        claims,
+        OBJECT,
+        F.when(to_restore, version).alias("version"),
+        (to_restore & version.isNull()).alias("conflict"),
+        newly_created(then, now).alias("delete"),
+        then.alias("then"),
+        now.alias("now"),
+    )
 
 
 def recovery_decisions(events: DataFrame, snapshot_time: str) -> DataFrame:
     """One row of ``decide`` per object that has events after the snapshot."""
-    return decide(deciding_seconds(events, snapshot_time, changed_only=True))
+    return decide(recovery_claims(events, snapshot_time))
 
 
-def findings_list() -> Column:
-    """A row of ``decide`` as a list of ``struct<action, version, sequencer>``."""
-    versions = F.col("versions")
+def outcome_counts() -> list[Column]:
+    """Aggregates that count the copies, conflicts and deletes among decisions."""
+    return [
+        F.count("version").alias("copies"),
+        F.count_if("conflict").alias("conflicts"),
+        F.count_if("delete").alias("deletes"),
+    ]
 
-    def finding(action: Column, version: Column, sequencer: Column) -> Column:
-        return F.struct(
-            action.alias("action"), version.alias("version"), sequencer.alias("sequencer")
-        )
-
-    def restore(version: Column) -> Column:
-        conflict = finding(F.lit("conflict"), version, sequencer_text(F.col("top_sequencer")))
-        copy = finding(F.lit("copy"), version, no_text())
-        return F.when(F.size(versions) > 1, conflict).otherwise(copy)
 
-    deletion = finding(F.lit("delete"), no_text(), no_text())
-    return F.concat(
-        F.transform(versions, restore), F.array_repeat(deletion, F.col("delete").cast("int"))
+def planned_actions(decisions: DataFrame) -> DataFrame:
+    """One row per 'copy' and per 'delete': action, bucketname, key, version."""
+    actions = "stack(2, version IS NOT NULL, 'copy', version, `delete`, 'delete', NULL)"
+    return (
+        decisions.selectExpr(*OBJECT, f"{actions} AS (planned, action, version)")
+        .where("planned")
+        .select("action", *VERSION)
     )
 
 
-def findings_of(decisions: DataFrame) -> DataFrame:
-    """One row per 'copy', per 'delete' and per version in 'conflict', named in ``action``."""
-    return decisions.select(*OBJECT, F.inline(findings_list()))
-
-
-def recovery_findings(events: DataFrame, snapshot_time: str) -> DataFrame:
-    """The ``findings_of`` a recovery of the logged objects to ``snapshot_time``."""
-    return findings_of(recovery_decisions(events, snapshot_time))
-
+def planned_copies(decisions: DataFrame) -> DataFrame:
+    """The version to copy back for each object whose sequencers settle it."""
+    return decisions.where("version IS NOT NULL").select(VERSION)
 
-def planned_actions(findings: DataFrame) -> DataFrame:
-    """The copies and deletes among the findings: action, bucketname, key, version."""
-    return findings.where(F.col("action") != "conflict").select(PLAN_COLUMNS)
 
+def conflicting_versions(claims: DataFrame) -> DataFrame:
+    """The versions that share an object's highest claim, with that ``sequencer``.
 
-def planned_copies(findings: DataFrame) -> DataFrame:
-    """The version to copy back for each object whose sequencers settle it."""
-    return findings.where(F.col("action") == "copy").select(*OBJECT, "version")
+    ``claims`` is read twice, so it should come from a stored table.
+    """
+    claims = claims.where("claim IS NOT NULL")
+    highest = aggregate_by(
+        claims,
+        OBJECT,
+        F.max("claim").alias("claim"),
+        sole_text_at_max("version", F.col("claim")).alias("settled"),
+    )
+    return claims.join(highest.where("settled IS NULL"), [*OBJECT, "claim"], "left_semi").select(
+        *VERSION, sequencer_text(F.col("claim")).alias("sequencer")
+    )
 
 
-def version_conflicts(findings: DataFrame) -> DataFrame:
-    """The versions that share an object's highest sequencer, with that sequencer."""
-    return findings.where(F.col("action") == "conflict").select(*OBJECT, "version", "sequencer")
+def version_conflicts(events: DataFrame, snapshot_time: str) -> DataFrame:
+    """The ``conflicting_versions`` of a recovery to ``snapshot_time``."""
+    claims = recovery_claims(events, snapshot_time).where("claim IS NOT NULL")
+    return conflicting_versions(materialize(claims.select(*VERSION, "claim"), "claims"))
 
 
 def files_to_restore(events: DataFrame, snapshot_time: str) -> DataFrame:
     """Every distinct restore candidate, before sequencers decide among them."""
-    return _candidate_rows(recovery_decisions(events, snapshot_time))
-
-
-def _candidate_rows(decisions: DataFrame) -> DataFrame:
-    pairs = F.transform("candidates", lambda event: event.dropFields("eventname"))
-    return decisions.select(*OBJECT, F.inline(F.array_distinct(pairs))).select(
-        *OBJECT, "version", "sequencer"
-    )
+    deciding = deciding_events(events, snapshot_time, changed_only=True)
+    before = up_to(snapshot_time)
+    candidates = deciding.where(before & _restorable()).select(*VERSION, "sequencer").distinct()
+    return join_on(candidates, deciding.where(~before).select(VERSION).distinct(), VERSION, "anti")
 
 
 def files_to_restore_by_version(events: DataFrame, snapshot_time: str) -> DataFrame:
@@ -155,63 +173,74 @@ def files_to_restore_by_version(events: DataFrame, snapshot_time: str) -> DataFr
     other objects' restores, and a single null among the current versions hides them all. Spark
     would broadcast the whole list for that, so it is a null count and an anti join here.
     """
-    current = F.expr("if(size(after) > 0, after.version, before.version)")
-    seconds, nulls = measured(
-        deciding_seconds(events, snapshot_time),
-        objects=F.count_if(F.exists(current, lambda version: version.isNull())),
+    is_current = F.col("as_of") == "now"
+    latest, nulls = measured(
+        latest_rows_with_ties(events, snapshot_time),
+        current=F.count_if(is_current & F.col("version").isNull()),
     )
-    seconds = materialize(seconds, "deciding-seconds")
-    candidates = _candidate_rows(decide(seconds))
-    if nulls.get["objects"]:
+    latest = materialize(latest, "latest-rows")
+    candidates = latest.where(~is_current & _restorable()).select(*VERSION, "sequencer")
+    if nulls.get["current"]:
         return candidates.limit(0)
-    current_versions = aggregate_by(
-        seconds.select(F.explode(current).alias("version")), ["version"], F.count("*")
-    )
-    return candidates.join(current_versions, "version", "left_anti").select(candidates.columns)
+    current = latest.where(is_current).select("version").distinct()
+    return join_on(candidates, current, ["version"], "anti").select(candidates.columns).distinct()
 
 
 def recovery_sweep(events: DataFrame, snapshot_times: Sequence[str]) -> DataFrame:
     """Per snapshot time and bucket, the copies, conflicts and deletes of a recovery to it.
 
-    The log is read once, not once per time. The times cut it into slots; an object keeps its last
-    second of each, and one decision holds for all times until its next slot with events.
+    The work does not grow with the number of times. They cut the log into slots, and the decision
+    that follows from an object's slot holds for all times until its next slot with events.
     """
     times = sorted({check_time(time) for time in snapshot_times})
     if not times:
         raise ValueError("give at least one snapshot time")
-    slot = F.when(up_to(times[0]), 0)
-    for index, time in enumerate(times[1:], start=1):
-        slot = slot.when(up_to(time), index)
-    events = object_events(events).withColumn("slot", slot.otherwise(len(times)))
-    last_times = aggregate_by(events, [*OBJECT, "slot"], F.max("eventtime").alias("eventtime"))
-    slots = aggregate_by(
-        keep_matching(events, last_times, [*OBJECT, "eventtime"]),
-        [*OBJECT, "slot"],
-        F.collect_set(event_details()).alias("second"),
-    )
     history = window_by(*OBJECT).orderBy("slot")
     whole_history = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    spans = slots.select(
+    then, now = F.lag("top").over(history), F.last("top").over(whole_history)
+    spans = _slot_outcomes(events, times).select(
         "bucketname",
         F.lag("slot", default=0).over(history).alias("first_index"),
         (F.col("slot") - 1).alias("last_index"),
-        F.lag("second").over(history).alias("before"),
-        F.last("second").over(whole_history).alias("after"),
-    ).where(F.col("last_index") >= 0)
-
-    outcomes = {
-        "copies": F.size("versions") == 1,
-        "conflicts": F.size("versions") > 1,
-        "deletes": F.col("delete"),
-    }
+        F.lag("version").over(history).alias("version"),
+        F.lag("conflict").over(history).alias("conflict"),
+        newly_created(then, now).alias("delete"),
+    )
+    counts = ["copies", "conflicts", "deletes"]
     return (
-        decide(spans)
+        spans.where("last_index >= 0")
         .groupBy("bucketname", "first_index", "last_index")
-        .agg(*[F.count_if(applies).alias(name) for name, applies in outcomes.items()])
-        .where(F.greatest(*outcomes) > 0)
+        .agg(*outcome_counts())
+        .where(F.greatest(*counts) > 0)
         .withColumn("index", F.explode(F.sequence("first_index", "last_index")))
         .groupBy(F.lit(times)[F.col("index")].alias("snapshot_time"), "bucketname")
-        .agg(*[F.sum(name).alias(name) for name in outcomes])
+        .agg(*[F.sum(name).alias(name) for name in counts])
+    )
+
+
+def _slot_outcomes(events: DataFrame, times: list[str]) -> DataFrame:
+    """Per object and ``slot``, the index of the first time not before its events: the name of its
+    ``top`` event there, and the ``version`` or ``conflict`` that its last second there gives.
+    """
+    slot = F.when(up_to(times[0]), 0)
+    for index, time in enumerate(times[1:], start=1):
+        slot = slot.when(up_to(time), index)
+    current = last_second_events(events).select(*VERSION, F.lit(True).alias("current")).distinct()
+    rows = join_on(object_events(events), current, VERSION, "left").select(
+        *VERSION,
+        slot.otherwise(len(times)).alias("slot"),
+        ranked_event().alias("event"),
+        (_restorable() & F.col("current").isNull()).alias("eligible"),
+    )
+    claim = F.when(F.col("eligible"), F.struct("event.eventtime", "event.sequencer"))
+    top, version = F.max("event"), sole_text_at_max("version", claim)
+    claimed_last = F.max(claim.eventtime) == top.eventtime
+    return aggregate_by(
+        rows,
+        [*OBJECT, "slot"],
+        F.struct(top.eventname.alias("eventname")).alias("top"),
+        F.when(claimed_last, version).alias("version"),
+        (claimed_last & version.isNull()).alias("conflict"),
     )
 
 
@@ -233,14 +262,17 @@ def batch_job_specs(
 ) -> DataFrame:
     """One batch job per bucket and chosen action that has objects in ``plan``.
 
-    The jobs of a dry run wait for confirmation instead of starting.
+    ``manifest_path`` is where the ``manifest`` lies in the run's folder, its name escaped. The jobs
+    of a dry run wait for confirmation instead of starting.
     """
     check_batch_actions(actions, delete_function)
 
     def settings(action: str) -> Column:
         operation, fields, storage_class = _BATCH_OPERATIONS[action]
+        folder, name = F.lit(f"{MANIFEST_FOLDER}/"), manifest_name(action)
         return F.struct(
-            F.concat(F.lit(f"{MANIFEST_FOLDER}/"), manifest_name(action)).alias("manifest"),
+            F.concat(folder, name).alias("manifest"),
+            F.concat(folder, safe_name(name)).alias("manifest_path"),
             F.lit(operation).alias("operation"),
             F.lit(fields).alias("manifest_fields"),
             F.lit(storage_class).cast("string").alias("storage_class"),

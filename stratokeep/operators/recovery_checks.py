@@ -3,20 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratokeep.functions.aggregates import sole_text_at_max
 from stratokeep.functions.events import (
     OBJECT,
+    VERSION,
     content_after,
     listed_content,
     ranked_event,
     ranked_version,
 )
-from stratokeep.functions.text import no_text
 from stratokeep.operators.buckets import is_notified, is_versioned
 from stratokeep.operators.keyed import aggregate_by
 from stratokeep.operators.versions import live_objects_with_log_flag
 
-_VERSION = [*OBJECT, "version"]
-
 
 def _with_listing(wanted: DataFrame, versions: DataFrame) -> DataFrame:
     """Add last_modified and size_bytes of each wanted version; null if its content is gone."""
@@ -25,13 +24,13 @@ def _with_listing(wanted: DataFrame, versions: DataFrame) -> DataFrame:
         .groupBy(*OBJECT, F.col("version_id").alias("version"))
         .agg(F.max("last_modified").alias("last_modified"), F.max("size_bytes").alias("size_bytes"))
     )
-    return wanted.join(stored, _VERSION, "left")
+    return wanted.join(stored, VERSION, "left")
 
 
 def copy_feasibility(copies: DataFrame, versions: DataFrame) -> DataFrame:
     """For each planned copy, whether its version is still ``available``, and its size."""
     available = F.col("last_modified").isNotNull().alias("available")
-    return _with_listing(copies, versions).select(*_VERSION, available, "size_bytes")
+    return _with_listing(copies, versions).select(*VERSION, available, "size_bytes")
 
 
 def settle_conflicts(conflicts: DataFrame, versions: DataFrame) -> DataFrame:
@@ -40,17 +39,12 @@ def settle_conflicts(conflicts: DataFrame, versions: DataFrame) -> DataFrame:
     ``chosen_version`` is null if none of the versions is listed or the newest time is shared.
     """
     of_interest = versions.join(conflicts.select(OBJECT).distinct(), OBJECT, "left_semi")
-    modified = F.unix_micros("last_modified")
-    listed = modified.isNotNull()
-    # The greatest and the smallest version of the newest time agree only if there is just one.
-    greatest = F.max(F.when(listed, F.struct(modified, "version"))).version
-    smallest = F.min(F.when(listed, F.struct(-modified, "version"))).version
     return aggregate_by(
         _with_listing(conflicts, of_interest),
         OBJECT,
         F.count("*").alias("version_count"),
-        F.count_if(listed).alias("listed_count"),
-        F.when(greatest == smallest, greatest).alias("chosen_version"),
+        F.count("last_modified").alias("listed_count"),
+        sole_text_at_max("version", F.col("last_modified")).alias("chosen_version"),
     )
 
 
@@ -59,19 +53,11 @@ def recovery_residuals(decisions: DataFrame) -> DataFrame:
 
     ``wanted_version`` and ``reached_version`` are null where the object is absent.
     """
-    reached = (
-        F.when(F.col("delete"), no_text())
-        .when(F.size("versions") == 1, F.get("versions", 0))
-        .otherwise(content_after(F.col("now")))
-    )
-    states = F.struct(
-        content_after(F.col("then")).alias("wanted_version"), reached.alias("reached_version")
-    )
-    # A row filter would be pushed below the decision's columns and compute them all again.
-    differing = F.filter(
-        F.array(states), lambda state: ~state.wanted_version.eqNullSafe(state.reached_version)
+    wanted = content_after(F.col("then"))
+    reached = F.when(~F.col("delete"), F.coalesce("version", content_after(F.col("now"))))
+    return decisions.where(~wanted.eqNullSafe(reached)).select(
+        *OBJECT, wanted.alias("wanted_version"), reached.alias("reached_version")
     )
-    return decisions.select(*OBJECT, F.inline(differing))
 
 
 def log_listing_differences(events: DataFrame, versions: DataFrame) -> DataFrame:

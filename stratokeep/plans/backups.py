@@ -32,10 +32,10 @@ def select_database_dumps(lake: Lake, output_dir: str, *, bucket: str) -> DataFr
         backups.dump_archives(lake.table("object_versions"), bucket), archives=F.count("*")
     )
     archives = materialize(archives, "archives")
-    if not size.get["archives"]:
-        raise ValueError(f"the backup bucket {bucket} is empty")
     databases = backups.listed_databases(list_records(lake.lines("db_list")))
     with Run(lake.spark, output_dir) as run:
+        if not size.get["archives"]:
+            run.error(f"the backup bucket {bucket} is empty")
         return run.table("selection", backups.select_dumps(archives, databases))
 
 

@@ -78,6 +78,7 @@ def undelete(
     chosen = select_buckets(lake.table("storage_buckets"), bucket_names)
     listing = select_buckets(lake.table("object_versions"), bucket_names)
     find_markers = versions.hiding_markers if current_only else versions.delete_markers
+    known_or_listed = chosen.join(listing.select("bucketname").distinct(), "bucketname", "full")
     with Run(lake.spark, output_dir) as run:
-        run.report("refused_buckets", buckets.unversioned_buckets(chosen))
+        run.report("refused_buckets", buckets.unversioned_buckets(known_or_listed))
         return run.table("plan", find_markers(listing, chosen))

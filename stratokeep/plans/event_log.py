@@ -42,8 +42,12 @@ def load_event_files(lake: Lake, output_dir: str) -> DataFrame:
     lines = parse_event_lines(lake.lines("event_json"))
     lines = lines.withColumn("defect", log_upkeep.event_defect())
     lines = lines.withColumn("line", F.when(defect.isNotNull(), F.col("line")))
+    sound_time = F.when(defect.isNull(), F.col("eventtime"))
+    lines, span = measured(lines, first=F.min(sound_time), last=F.max(sound_time))
     lines = materialize(lines, "event-lines")
 
+    # Only the part of the log from the arrivals' time span is read to look for duplicates.
+    log = log.where(F.col("eventtime").between(span.get["first"], span.get["last"]))
     new_events = log_upkeep.unseen_events(lines.where(defect.isNull()), log)
     new_events = new_events.withColumn("received_at", F.current_timestamp())
     quarantine = lines.where(defect.isNotNull()).select(*LINE_ORDER, "defect", "line")

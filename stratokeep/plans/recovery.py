@@ -1,9 +1,8 @@
 """Point-in-time recovery jobs: from the event log to per-bucket manifests."""
 
-import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stratokeep.arguments import Names, check_time, name_list
@@ -13,9 +12,7 @@ from stratokeep.sinks.manifests import MANIFEST_FOLDER, read_manifests, write_ma
 from stratokeep.sinks.runs import Run
 from stratokeep.sources.event_log import read_event_log
 from stratokeep.sources.lake import Lake
-from stratokeep.storage import Folder, materialize, measured
-
-logger = logging.getLogger(__name__)
+from stratokeep.storage import Folder, materialize
 
 CONFLICT_LIST = "duplicated_version_at_same_time.csv"
 
@@ -25,22 +22,17 @@ class Recovery:
     """What a recovery wrote into ``folder``. ``error`` is set if its restore action failed."""
 
     folder: str
-    findings: DataFrame
+    decisions: DataFrame
     job_specs: DataFrame | None
     error: str | None
 
     def manifest_rows(self) -> DataFrame:
         """The manifests as written: action, bucketname, key, version."""
-        return read_manifests(self.findings.sparkSession, self.folder)
+        return read_manifests(self.decisions.sparkSession, self.folder)
 
     def outcome(self) -> DataFrame:
         """For 'restore' and 'delete': the status, and the conflicts, manifests and objects."""
-        action = F.col("action")
-        per_bucket = self.findings.groupBy("bucketname").agg(
-            F.count_if(action == "copy").alias("copies"),
-            F.count_if(action == "delete").alias("deletes"),
-            F.count_distinct(F.when(action == "conflict", F.col("key"))).alias("conflicts"),
-        )
+        per_bucket = self.decisions.groupBy("bucketname").agg(*recovery.outcome_counts())
 
         def row(name: str, status: str, conflicts: Column, objects: Column) -> Column:
             return F.struct(
@@ -89,16 +81,17 @@ def recover(
     events = read_event_log(spark, log_location, log_format)
     events = recovery.select_buckets(events, restore_buckets, skip_buckets)
     with Run(spark, output_dir) as run:
-        findings, written = _write_recovery(
+        decisions, written = _write_recovery(
             run, events, snapshot_time, actions, skip_conflicts, encode_keys
         )
         job_specs = None
         if batch_role and written:
+            plan = recovery.planned_actions(decisions)
             specs = recovery.batch_job_specs(
-                findings, written, role=batch_role, delete_function=delete_function, dry_run=dry_run
+                plan, written, role=batch_role, delete_function=delete_function, dry_run=dry_run
             )
             job_specs = run.table("batch_jobs", specs)
-    return Recovery(run.folder, findings, job_specs, run.summary.get("error"))
+    return Recovery(run.folder, decisions, job_specs, run.summary.get("error"))
 
 
 def recover_by_tag(
@@ -117,10 +110,10 @@ def recover_by_tag(
     events = buckets.in_versioned_buckets(lake.table("object_events"), tagged)
     with Run(lake.spark, output_dir) as run:
         run.report("refused_buckets", buckets.unversioned_buckets(tagged))
-        findings, _ = _write_recovery(
+        decisions, _ = _write_recovery(
             run, events, snapshot_time, ["copy", "delete"], skip_conflicts, encode_keys
         )
-    return Recovery(run.folder, findings, None, run.summary.get("error"))
+    return Recovery(run.folder, decisions, None, run.summary.get("error"))
 
 
 def _write_recovery(
@@ -131,36 +124,32 @@ def _write_recovery(
     skip_conflicts: bool,
     encode_keys: bool,
 ) -> tuple[DataFrame, list[str]]:
-    """Store the findings of one pass over the log; return them and the actions being written."""
-    action = F.col("action")
-    findings, counts = measured(
-        recovery.recovery_findings(events, snapshot_time).where(action.isin(*actions, "conflict")),
-        copies=F.count_if(action == "copy"),
-        deletes=F.count_if(action == "delete"),
-        conflicting_versions=F.count_if(action == "conflict"),
-    )
-    findings = run.table("findings", findings)
+    """Store the decisions and start the manifests; return the first and the actions written."""
+    claims = materialize(recovery.recovery_claims(events, snapshot_time), "claims")
+    run.csv(CONFLICT_LIST, recovery.conflicting_versions(claims), header=False)
+    counts = Observation()
+    decisions = recovery.decide(claims).select(recovery.DECISION)
+    decisions = run.table("decisions", decisions.observe(counts, *recovery.outcome_counts()))
     run.summary.update(counts.get, snapshot_time=snapshot_time)
-    run.csv(CONFLICT_LIST, recovery.version_conflicts(findings), header=False)
 
-    if counts.get["conflicting_versions"] and not skip_conflicts:
-        run.summary["error"] = f"restore stopped by the conflicts in {run.path(CONFLICT_LIST)}"
-        logger.error(run.summary["error"])
+    if counts.get["conflicts"] and not skip_conflicts:
+        run.error(f"restore stopped by the conflicts in {run.path(CONFLICT_LIST)}")
         actions = [name for name in actions if name != "copy"]
     Folder(run.spark, run.folder).make(MANIFEST_FOLDER)
+    plan = recovery.planned_actions(decisions)
     for name in actions:
-        run.in_background(write_manifests, findings, name, run.folder, encode_keys=encode_keys)
-    return findings, actions
+        run.in_background(write_manifests, plan, name, run.folder, encode_keys=encode_keys)
+    return decisions, actions
 
 
 def repair_conflicts(
     lake: Lake, snapshot_time: str, output_dir: str, *, encode_keys: bool = False
 ) -> DataFrame:
     """Settle version conflicts from the listing, as extra restore manifests; list the others."""
-    findings = recovery.recovery_findings(lake.table("object_events"), snapshot_time)
+    conflicts = recovery.version_conflicts(lake.table("object_events"), snapshot_time)
     chosen = F.col("chosen_version")
     with Run(lake.spark, output_dir) as run:
-        conflicts = run.table("conflicts", recovery.version_conflicts(findings))
+        conflicts = run.table("conflicts", conflicts)
         repairs = recovery_checks.settle_conflicts(conflicts, lake.table("object_versions"))
         repairs = run.table("repairs", repairs)
         copies = repairs.where(chosen.isNotNull()).select(
@@ -190,8 +179,8 @@ def compare_snapshot_times(lake: Lake, output_dir: str, *, snapshot_times: Names
 def check_recovery(lake: Lake, snapshot_time: str, output_dir: str) -> DataFrame:
     """Report what a recovery would miss: versions that are gone, and objects left wrong."""
     decisions = recovery.recovery_decisions(lake.table("object_events"), snapshot_time)
-    decisions = materialize(decisions.drop("before", "after", "candidates"), "decisions")
-    copies = recovery.planned_copies(recovery.findings_of(decisions))
+    decisions = materialize(decisions, "decisions")
+    copies = recovery.planned_copies(decisions)
     feasibility = recovery_checks.copy_feasibility(copies, lake.table("object_versions"))
     with Run(lake.spark, output_dir) as run:
         run.report("residuals", recovery_checks.recovery_residuals(decisions))

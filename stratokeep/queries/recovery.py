@@ -23,8 +23,8 @@ def _recover(spark: SparkSession, data_dir: str, **options) -> jobs.Recovery:
     return jobs.recover(spark, log, SNAPSHOT_TIME, new_folder(spark, "recovery"), **options)
 
 
-def _findings(lake: Lake) -> DataFrame:
-    return recovery.recovery_findings(lake.table("object_events"), SNAPSHOT_TIME)
+def _decisions(lake: Lake) -> DataFrame:
+    return recovery.recovery_decisions(lake.table("object_events"), SNAPSHOT_TIME)
 
 
 def point_in_time_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def recovery_batch_job_specs(spark: SparkSession, data_dir: str) -> DataFrame:
         delete_function="delete-listed-objects",
         dry_run=True,
     )
-    return result.job_specs.drop("role", "delete_function")
+    return result.job_specs.drop("manifest_path", "role", "delete_function")
 
 
 def recovery_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,12 +85,12 @@ def files_to_restore_global(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_by_sequencer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one version to copy back for each object whose sequencers settle it."""
-    return recovery.planned_copies(_findings(Lake(spark, data_dir)))
+    return recovery.planned_copies(_decisions(Lake(spark, data_dir)))
 
 
 def version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that share an object's top sequencer at the snapshot time."""
-    return recovery.version_conflicts(_findings(Lake(spark, data_dir)))
+    return recovery.version_conflicts(Lake(spark, data_dir).table("object_events"), SNAPSHOT_TIME)
 
 
 def repair_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def repair_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def recovery_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each version to be copied back still exists, and its size."""
     lake = Lake(spark, data_dir)
-    copies = recovery.planned_copies(_findings(lake))
+    copies = recovery.planned_copies(_decisions(lake))
     return recovery_checks.copy_feasibility(copies, lake.table("object_versions"))
 
 
@@ -112,8 +112,7 @@ def recovery_time_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recovery_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects that the recovery would not return to their snapshot state."""
-    events = Lake(spark, data_dir).table("object_events")
-    return recovery_checks.recovery_residuals(recovery.recovery_decisions(events, SNAPSHOT_TIME))
+    return recovery_checks.recovery_residuals(_decisions(Lake(spark, data_dir)))
 
 
 def recovery_readiness(spark: SparkSession, data_dir: str) -> DataFrame:

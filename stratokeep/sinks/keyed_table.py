@@ -1,14 +1,13 @@
-"""A stored table with one row per key that takes its changes in batches."""
+"""Stored tables that take their changes in batches, by key."""
 
-import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from stratokeep.operators.keyed import last_per_key
-from stratokeep.sinks.runs import Run, finished_runs
+from stratokeep.operators.keyed import aggregate_by, join_on, last_per_key
+from stratokeep.sinks.runs import MARKER, Run, finished_runs
 
 
 @dataclass(frozen=True)
@@ -35,18 +34,19 @@ class KeyedTable:
 
     def history(self, schema: StructType) -> DataFrame:
         """One row per applied batch, with those of its notes that ``schema`` names."""
-        notes = [run.summary(self.spark) for run in finished_runs(self.spark, self.location)]
-        return self.spark.tvf.inline(F.from_json(F.lit(json.dumps(notes)), ArrayType(schema)))
+        markers = [f"{run.folder}/{MARKER}" for run in finished_runs(self.spark, self.location)]
+        return self.spark.read.schema(schema).json(markers)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The present rows; with ``matching``, only those whose key occurs there."""
-        rows = self._scan(self._live_folders())
-        if matching is not None:
-            rows = rows.join(matching.select(self.keys).distinct(), self.keys, "left_semi")
-        return self._winners(rows).drop("batch")
+    def read(self) -> DataFrame:
+        """The present rows."""
+        return self._winners(self.stored_rows()).drop("batch")
+
+    def stored_rows(self) -> DataFrame:
+        """The rows that a read chooses from, each with the ``batch`` that brought it."""
+        return self._scan(self._live_folders())
 
     def upsert(self, changes: DataFrame, batch: int, **notes) -> bool:
-        """Apply ``changes``, one row per key, all or nothing, and record ``notes`` with them.
+        """Apply ``changes``, all or nothing, and record ``notes`` with them.
 
         Batch numbers must rise. A batch that was applied already is ignored, so a job that
         stopped may safely send it again. Returns whether the batch was new.
@@ -74,3 +74,11 @@ class KeyedTable:
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self.keys, [*self.order, "batch"])
+
+
+class GroupedTable(KeyedTable):
+    """A ``KeyedTable`` in which a key has a group of rows, which a batch replaces as a whole."""
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        latest = aggregate_by(rows, self.keys, F.max("batch").alias("batch"))
+        return join_on(rows, latest, [*self.keys, "batch"], "left_semi")

@@ -27,7 +27,7 @@ LAYOUTS = {
 
 def manifest_name(action: str) -> Column:
     """The file name of a row's manifest: ``{bucket}_restore.csv`` or ``{bucket}_delete.csv``."""
-    return safe_name(F.concat("bucketname", F.lit(LAYOUTS[action].suffix)))
+    return F.concat("bucketname", F.lit(LAYOUTS[action].suffix))
 
 
 def write_manifests(
@@ -46,7 +46,7 @@ def write_manifests(
     if encode_keys:
         rows = rows.withColumn("key", percent_encode(F.col("key")))
     write_named_files(
-        rows.select(manifest_name(action).alias("file"), *LAYOUTS[action].fields),
+        rows.select(safe_name(manifest_name(action)).alias("file"), *LAYOUTS[action].fields),
         f"{run_folder}/{MANIFEST_FOLDER}",
         "csv",
         rows_per_file=rows_per_file,

@@ -13,7 +13,7 @@ from stratokeep.functions.text import percent_encode
 from stratokeep.sources.csv_format import WRITE_OPTIONS
 from stratokeep.storage import Folder, materialize
 
-ROWS_PER_FILE = 2_000_000
+ROWS_PER_FILE = 500_000
 _CONCURRENT_RENAMES = 8
 
 

@@ -22,7 +22,7 @@ from stratokeep.storage import Folder, measured, write_table
 
 logger = logging.getLogger(__name__)
 
-MARKER = "_FINISHED"
+MARKER = "FINISHED.json"
 _CONCURRENT_WRITES = 4
 
 
@@ -85,6 +85,11 @@ class Run:
         """The location of one of the run's outputs."""
         return f"{self.folder}/{name}"
 
+    def error(self, message: str) -> None:
+        """Log that the job could not do all it was asked, and note that in the summary."""
+        self.summary["error"] = message
+        logger.error(message)
+
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return a reader of it."""
         return write_table(rows, self.path(name))

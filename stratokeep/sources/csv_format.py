@@ -4,6 +4,7 @@ from pyspark.sql import DataFrameReader, SparkSession
 
 _DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

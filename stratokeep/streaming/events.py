@@ -13,14 +13,12 @@ from stratokeep.arguments import check_time
 from stratokeep.functions.events import EVENT, OBJECT
 from stratokeep.operators import activity, object_state, recovery
 from stratokeep.plans.event_log import state_table
-from stratokeep.sinks.keyed_table import KeyedTable
+from stratokeep.sinks.keyed_table import GroupedTable, KeyedTable
 from stratokeep.sources.event_log import load_events
 from stratokeep.streaming.arrivals import file_reader, start
 
-_SECOND = "array<struct<eventtime string, sequencer string, version string, eventname string>>"
-_PLAN_SCHEMA = f"""
-    bucketname string, key string, before {_SECOND}, after {_SECOND},
-    findings array<struct<action string, version string, sequencer string>>"""
+_EVENT_SCHEMA = ", ".join(f"{name} string" for name in EVENT)
+_PLAN_SCHEMA = "bucketname string, key string, version string, conflict boolean, `delete` boolean"
 _HOURS_SCHEMA = """
     bucketname string, hour_start timestamp, creates bigint, deletes bigint, alert boolean"""
 
@@ -52,8 +50,7 @@ def deduplicate_events(
 
 def deduplicated_events(spark: SparkSession, output_dir: str) -> DataFrame:
     """The log table of ``deduplicate_events``."""
-    schema = ", ".join(f"{name} string" for name in EVENT)
-    return spark.read.schema(schema).parquet(f"{output_dir}/events")
+    return spark.read.schema(_EVENT_SCHEMA).parquet(f"{output_dir}/events")
 
 
 def track_current_state(
@@ -96,30 +93,31 @@ def track_recovery_plan(
 ) -> StreamingQuery:
     """Keep the plan of a recovery to ``snapshot_time`` current while events keep arriving.
 
-    An object's row holds its findings and the two seconds they rest on. A batch decides again for
-    just the objects that it touches, which adds, changes or withdraws their actions.
+    Beside each object's decision the job keeps the few events that it rests on. A batch decides
+    again for just the objects that it touches, which adds, changes or withdraws their actions.
     """
     check_time(snapshot_time)
-    planned_for = _plan_table(spark, output_dir).last_notes().get("snapshot_time", snapshot_time)
+    plan = _plan_table(spark, output_dir)
+    evidence = GroupedTable(spark, f"{output_dir}/deciding_events", _EVENT_SCHEMA, OBJECT)
+    planned_for = evidence.last_notes().get("snapshot_time", snapshot_time)
     if planned_for != snapshot_time:
         raise ValueError(f"{output_dir} holds a plan for {planned_for}; use another folder")
 
     def replan(batch: DataFrame, batch_id: int) -> None:
-        table = _plan_table(batch.sparkSession, output_dir)
-        arrived = object_state.deciding_seconds(batch, snapshot_time)
-        known = table.read(matching=batch)
-        decisions = recovery.decide(object_state.merge_deciding_seconds(arrived, known))
-        findings = recovery.findings_list().alias("findings")
-        rows = decisions.select(*OBJECT, "before", "after", findings)
-        table.upsert(rows, batch_id, snapshot_time=snapshot_time)
+        known = evidence.stored_rows().join(batch.select(OBJECT).distinct(), OBJECT, "left_semi")
+        deciding = object_state.deciding_events(batch.union(known.select(EVENT)), snapshot_time)
+        evidence.upsert(deciding.distinct(), batch_id, snapshot_time=snapshot_time)
+        touched = evidence.stored_rows().where(F.col("batch") == batch_id)
+        decisions = recovery.decide(recovery.version_claims(touched, snapshot_time))
+        plan.upsert(decisions.select(recovery.DECISION), batch_id)
 
     events = load_events(file_reader(spark, files_per_batch), landing_dir, log_format)
     return start(spark, events.select(EVENT).writeStream.foreachBatch(replan), output_dir, interval)
 
 
-def tracked_findings(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The table of ``track_recovery_plan``, in the form of ``recovery.recovery_findings``."""
-    return _plan_table(spark, output_dir).read().select(*OBJECT, F.inline("findings"))
+def tracked_plan(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The plan of ``track_recovery_plan``: action, bucketname, key, version."""
+    return recovery.planned_actions(_plan_table(spark, output_dir).read())
 
 
 def _hours_table(spark: SparkSession, output_dir: str) -> KeyedTable:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stratokeep.sinks.runs import current_output
+from stratokeep.sinks.runs import current_output, finished_runs
 from stratokeep.sources.schemas import SCHEMAS
 
 SNAPSHOT = "2024-01-20T00:00:00Z"
@@ -116,6 +116,10 @@ def published(spark: SparkSession, output_dir: str, name: str = "") -> Path:
     return Path(current_output(spark, output_dir), name)
 
 
+def run_summary(spark: SparkSession, output_dir: str) -> dict:
+    return finished_runs(spark, output_dir)[-1].summary(spark)
+
+
 def published_table(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(str(published(spark, output_dir, name)))
 

@@ -39,6 +39,11 @@ def test_the_exit_code_tells_how_a_recovery_went(spark, make_lake, output, capsy
     assert "yyyy-MM-ddTHH:mm:ssZ" in capsys.readouterr().err
 
 
+def test_an_empty_backup_bucket_fails_the_command(spark, make_lake, output):
+    places = ["--data-dir", make_lake().root, "--output-dir", output]
+    assert main(["restore", "database-dumps", "--bucket", "b", *places], spark) == 1
+
+
 def test_a_plain_csv_file_stands_in_for_the_lakes_lists(spark, sample_root, tmp_path, output):
     leavers = tmp_path / "leavers.csv"
     leavers.write_text("\ufeffuser\r\nnobody\r\n", encoding="utf-8")

@@ -32,6 +32,7 @@ from tests.support import (
     published,
     published_table,
     rows,
+    run_summary,
     version,
 )
 
@@ -152,8 +153,7 @@ def test_ingest_writes_the_producers_json_and_reports_unknown_objects(spark, mak
         ("eventName", CREATED),
         ("sourceIPAddress", "192.0.2.9"),
     ]
-    summary = json.loads(published(spark, output, "_FINISHED").read_text())
-    assert summary == {"distinct_objects": 2, "objects_without_version": 1}
+    assert run_summary(spark, output) == {"distinct_objects": 2, "objects_without_version": 1}
 
 
 def test_a_bootstrapped_log_needs_no_second_bootstrap(spark, make_lake, output):
@@ -170,8 +170,8 @@ def test_compaction_keeps_every_later_recovery_and_is_stable(make_lake, output):
     full, compacted = lake.table("object_events"), jobs.compact_log(lake, output, horizon=HORIZON)
     assert compacted.count() < full.distinct().count()
     for time in sorted({time for time in TIMES if HORIZON <= time < LATE}):
-        expected = rows(recovery.recovery_findings(full, time))
-        assert rows(recovery.recovery_findings(compacted, time)) == expected
+        expected = rows(recovery.recovery_decisions(full, time), *recovery.DECISION)
+        assert rows(recovery.recovery_decisions(compacted, time), *recovery.DECISION) == expected
     assert rows(log_upkeep.compact_log(compacted, HORIZON)) == rows(compacted)
 
 

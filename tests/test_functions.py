@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stratokeep.arguments import check_time, day_start, name_list
 from stratokeep.functions import text, times
+from stratokeep.functions.aggregates import sole_text_at_max
 from stratokeep.functions.events import sequencer_key, sequencer_text
 from stratokeep.functions.policies import has_wildcard_action
 from tests.support import instant
@@ -40,6 +41,24 @@ def test_sequencer_text_is_canonical_and_anything_else_is_zero(spark):
     assert canonical == ["a0", "1" + "0" * 30, "f", *["0"] * 7]
 
 
+def test_a_text_is_sole_only_if_all_rows_of_the_greatest_order_agree(spark):
+    random = Random(1)
+    texts = ["", "\0", "a", "a\0", "ab", "b", "\x7f", "é"]
+    groups = [
+        [(random.choice([None, 1, 2]), random.choice(texts)) for _ in range(random.randint(1, 4))]
+        for _ in range(2000)
+    ]
+    expected = []
+    for group in groups:
+        greatest = max(order or 0 for order, _ in group)
+        found = {value for order, value in group if order == greatest}
+        expected.append(found.pop() if len(found) == 1 else None)
+    members = [(number, *row) for number, group in enumerate(groups) for row in group]
+    frame = spark.createDataFrame(members, "id int, rank int, value string")
+    sole = frame.groupBy("id").agg(sole_text_at_max("value", F.col("rank"))).orderBy("id")
+    assert [value for _, value in sole.collect()] == expected
+
+
 @pytest.mark.parametrize("delimiter", [",", ";", "\t", "|", "^", "\\"])
 def test_csv_fields_agree_with_the_csv_module(spark, delimiter):
     lines = random_texts(["a", " ", "é", "\\", "\u2028", '"', '"', '""', delimiter, delimiter])
@@ -68,6 +87,7 @@ def test_json_object_accepts_exactly_the_complete_objects(spark):
     whole = '{"a": "x\\"y", "b": [1, {"c": null}], "A": "other"}'
     documents = [whole[:size] for size in range(len(whole) + 1)]
     documents += [whole[:at] + whole[at + 1 :] for at in range(len(whole))]
+    documents += [whole[:at] + odd + whole[at + 1 :] for at in range(len(whole)) for odd in "\t]x"]
     documents += [whole + tail for tail in [" ", "x", "}", "]", ",", ",{}", "{}", "]}", ",1"]]
     documents += ["{'a': 'x'}", '{"b": NaN}', '{"a": "1", "a": "2"}', f"[{whole}]", '""', "null"]
 

@@ -19,6 +19,7 @@ from tests.support import (
     published_table,
     read_csv,
     rows,
+    run_summary,
     tags,
     version,
 )
@@ -66,11 +67,13 @@ def test_undelete_takes_chosen_buckets_and_refuses_unversioned_ones(make_lake, o
     statuses = {"a": "Enabled", "b": "Enabled", "c": "Suspended", "d": None}
     lake = make_lake(
         storage_buckets=[{"bucketname": b, "versioning_status": s} for b, s in statuses.items()],
-        object_versions=[version("k", "m", marker=True, bucket=name) for name in statuses],
+        object_versions=[version("k", "m", marker=True, bucket=name) for name in "abcde"],
     )
-    buckets.undelete(lake, output, bucket_names="a,c,d")
+    buckets.undelete(lake, output, bucket_names="a,c,d,e")
     assert written("plan") == bag(("a", "k", "m"))
-    assert written("refused_buckets") == bag(("c", "Suspended"), ("d", "NotEnabled"))
+    assert written("refused_buckets") == bag(
+        ("c", "Suspended"), ("d", "NotEnabled"), ("e", "NotEnabled")
+    )
 
 
 def test_cancelling_jobs_writes_nothing_in_a_dry_run(make_lake, output, written):
@@ -219,10 +222,11 @@ def test_restore_requests_carry_metadata_and_gaps_are_reported(spark, make_lake,
     assert written("sources_without_point") == bag(("running", "x", "not_completed"))
 
 
-def test_a_backup_bucket_with_only_deleted_dumps_is_an_error(make_lake, output):
+def test_a_backup_bucket_with_only_deleted_dumps_is_an_error(spark, make_lake, output, caplog):
     lake = make_lake(object_versions=[version("dump", "m", marker=True)])
-    with pytest.raises(ValueError, match="bucket b is empty"):
-        backups.select_database_dumps(lake, output, bucket="b")
+    assert not rows(backups.select_database_dumps(lake, output, bucket="b"))
+    assert run_summary(spark, output) == {"error": "the backup bucket b is empty"}
+    assert "the backup bucket b is empty" in caplog.text
 
 
 @pytest.mark.parametrize(

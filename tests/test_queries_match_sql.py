@@ -72,13 +72,8 @@ def results(request, spark, lakes):
 @pytest.mark.parametrize("lake", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
 def test_query_matches_sql(results, lakes, name, lake):
-    result = results[name, lake]
-    if (name, lake) == ("database_dump_selection", "empty"):
-        with pytest.raises(ValueError, match="is empty"):
-            result.result()
-        return
     expected_columns, expected_rows = run_sql(QUERIES[name][1], lakes[lake])
-    columns, actual_rows = result.result()
+    columns, actual_rows = results[name, lake].result()
     assert columns == expected_columns
     assert actual_rows == expected_rows
     assert actual_rows or lake == "empty", "the data must give the query something to find"

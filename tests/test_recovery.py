@@ -83,16 +83,17 @@ def test_each_kind_of_history_gets_its_action(make_lake):
         event(None, AFTER, "v1"),
     ]
     log = make_lake(object_events=events).table("object_events")
-    findings = recovery.recovery_findings(log, SNAPSHOT)
-    assert rows(findings, "key", "action", "version", "sequencer") == bag(
-        ("overwritten", "copy", "v1", None),
-        ("deleted", "copy", "v1", None),
-        ("wide sequencer", "copy", "high", None),
-        ("before versioning", "copy", "null", None),
-        ("new", "delete", None, None),
-        ("recreated", "delete", None, None),
-        ("conflicted", "conflict", "v1", "a"),
-        ("conflicted", "conflict", "v2", "a"),
+    plan = recovery.planned_actions(recovery.recovery_decisions(log, SNAPSHOT))
+    assert rows(plan, "key", "action", "version") == bag(
+        ("overwritten", "copy", "v1"),
+        ("deleted", "copy", "v1"),
+        ("wide sequencer", "copy", "high"),
+        ("before versioning", "copy", "null"),
+        ("new", "delete", None),
+        ("recreated", "delete", None),
+    )
+    assert rows(recovery.version_conflicts(log, SNAPSHOT)) == bag(
+        ("b", "conflicted", "v1", "a"), ("b", "conflicted", "v2", "a")
     )
 
 
@@ -110,7 +111,7 @@ def test_carrying_out_the_plan_gives_the_snapshot_state(make_lake):
     random.shuffle(events)
     log = make_lake(object_events=events).table("object_events").repartition(5)
 
-    plan = recovery.planned_actions(recovery.recovery_findings(log, SNAPSHOT))
+    plan = recovery.planned_actions(recovery.recovery_decisions(log, SNAPSHOT))
     for action, _, key, restored in sorted(rows(plan)):
         state[key] = restored if action == "copy" else None
     wrong = {key for key in {*state, *at_snapshot} if state.get(key) != at_snapshot.get(key)}
@@ -223,7 +224,7 @@ def test_bucket_lists_and_the_skip_delete_switch(recover, only, skip, expected):
 
 def test_job_specs_name_the_manifests_that_were_written(recover):
     result = recover(OVERWRITTEN + NEW, batch_role="role", delete_function="remove")
-    specs = rows(result.job_specs, "manifest", "delete_function", "confirmation_required")
+    specs = rows(result.job_specs, "manifest_path", "delete_function", "confirmation_required")
     assert specs == bag(
         ("manifests/b_restore.csv", None, False), ("manifests/b_delete.csv", "remove", False)
     )

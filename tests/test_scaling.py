@@ -56,7 +56,7 @@ def versioned(log: DataFrame) -> DataFrame:
 
 OPERATORS = {
     "state": object_state.current_state,
-    "recovery": lambda log: recovery.recovery_findings(log, SNAPSHOT),
+    "recovery": lambda log: recovery.recovery_decisions(log, SNAPSHOT),
     "sweep": lambda log: recovery.recovery_sweep(log, ["2024-01-10T00:00:00Z", SNAPSHOT]),
     "history": log_upkeep.state_history,
     "compaction": lambda log: log_upkeep.compact_log(log, SNAPSHOT),
@@ -106,8 +106,8 @@ def test_one_huge_csv_file_is_split(spark, small_skew_limits):
 
 def test_a_recovery_reads_only_its_buckets_and_columns(make_lake):
     log = recovery.select_buckets(make_lake().table("object_events"), only="a", skip="b")
-    plan = recovery.recovery_findings(log, SNAPSHOT)._jdf.queryExecution().executedPlan().toString()
-    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    plan = recovery.recovery_decisions(log, SNAPSHOT)._jdf.queryExecution().executedPlan()
+    scans = [line for line in plan.toString().splitlines() if "FileScan" in line]
     assert scans
     for scan in scans:
         assert "EqualTo(bucketname,a)" in scan

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stratokeep.sinks.keyed_table import KeyedTable
 from stratokeep.sinks.named_files import write_named_files
 from stratokeep.sinks.runs import Run, finished_runs
+from stratokeep.sources.csv_format import WRITE_OPTIONS, csv_reader
 from stratokeep.sources.event_log import read_event_log
 from stratokeep.sources.inventory import read_inventory
 from stratokeep.sources.lake import Lake
@@ -68,6 +69,20 @@ def test_override_files_are_read_as_a_json_parser_reads_them(make_lake):
     assert sorted(found.collect()) == sorted(expected_entries)
 
 
+def test_any_text_survives_the_csv_dialect(spark, output):
+    random, pieces = Random(1), [*'a,"\n\r \t\\#\0é\u2028😀', "\r\n", "null"]
+
+    def text() -> str | None:
+        return random.choice([None, *["".join(random.choices(pieces, k=n)) for n in range(6)]])
+
+    records = [(text(), text(), text()) for _ in range(5000)]
+    frame = spark.createDataFrame(records, "a string, b string, c string")
+    frame.write.options(**WRITE_OPTIONS).csv(output)
+    assert rows(csv_reader(spark, frame.schema).load(output)) == bag(*records)
+    as_text = [tuple(value or "" for value in record) for record in records]
+    assert bag(*read_csv(Path(output))) == bag(*as_text)
+
+
 def test_inventory_reports_are_read_back_exactly(spark, make_lake, output):
     listing = make_lake(**awkward_tables(8)).table("object_versions")
     named = listing.withColumn("file", F.concat("bucketname", F.lit("/report.csv")))

@@ -63,8 +63,8 @@ JOBS = {
     "plan": (
         streams.track_recovery_plan,
         {"snapshot_time": SNAPSHOT},
-        streams.tracked_findings,
-        lambda log: recovery.recovery_findings(log, SNAPSHOT),
+        streams.tracked_plan,
+        lambda log: recovery.planned_actions(recovery.recovery_decisions(log, SNAPSHOT)),
     ),
     "bursts": (
         streams.watch_delete_bursts,
@@ -111,8 +111,7 @@ def test_late_events_change_and_withdraw_planned_actions(spark, landing):
     def plan_after(arrival: dict):
         landing.land([arrival])
         landing.run(streams.track_recovery_plan, snapshot_time=SNAPSHOT)
-        plan = recovery.planned_actions(streams.tracked_findings(spark, landing.output))
-        return rows(plan, "action", "version")
+        return rows(streams.tracked_plan(spark, landing.output), "action", "version")
 
     assert plan_after(event("k", AFTER, "v3")) == bag(("delete", None))
     assert plan_after(event("k", EARLY, "v1")) == bag(("copy", "v1"))
