@@ -49,6 +49,7 @@ COMMANDS: dict[str, dict[str, Callable]] = {
         "compact": event_log.compact_log,
         "history": event_log.build_state_history,
         "merge-state": event_log.merge_weekly_arrivals,
+        "profile": activity.profile_log,
         "anomalies": activity.flag_unusual_hours,
     },
     "stream": {
@@ -81,16 +82,22 @@ COMMANDS: dict[str, dict[str, Callable]] = {
         "snapshot-report": disks.report_snapshots,
         "clean-snapshots": disks.clean_up_snapshots,
         "clean-volumes": disks.clean_up_volumes,
+        "clean-cascade": disks.clean_up_in_cascade,
+        "lineage": disks.trace_lineage,
         "gp2-report": disks.report_gp2_volumes,
         "migrate-to-gp3": disks.migrate_to_gp3,
     },
-    "dns": {"export": dns.export_zones},
+    "dns": {"export": dns.export_zones, "resolve": dns.resolve_aliases},
     "restore": {
         "backups": backups.restore_backups,
         "database-dumps": backups.select_database_dumps,
         "indices": backups.restore_indices,
     },
-    "items": {"import": items.import_items, "copy": items.copy_table},
+    "items": {
+        "import": items.import_items,
+        "copy": items.copy_table,
+        "drift": items.compare_tables,
+    },
     "access": {
         "offboard": access.offboard_users,
         "credentials": access.revoke_credentials,
@@ -144,7 +151,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         if parameter.default is parameter.empty:
             command.add_argument(flag, type=number, required=True)
         else:
-            command.add_argument(flag, type=number, default=parameter.default, help="%(default)r")
+            about = "default: %(default)s" if parameter.default not in (None, "") else "optional"
+            command.add_argument(flag, type=number, default=parameter.default, help=about)
 
 
 def _named_location(text: str) -> tuple[str, str]:

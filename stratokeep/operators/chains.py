@@ -26,7 +26,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
         parent.isNotNull().cast("bigint").alias("depth"),
         parent.isNull().alias("done"),
     )
-    roots, finished, walking = walks.where(done), walks.limit(0), walks.where(~done)
+    roots, finished, walking = walks.where(done), walks.where("false"), walks.where(~done)
     stride = 1
     while True:
         known = finished.unionByName(walking).toDF("ancestor", "further", "distance", "ends")

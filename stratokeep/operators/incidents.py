@@ -5,8 +5,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratokeep.functions.times import HOUR_SECONDS, format_event_time, hour_of_day
-from stratokeep.operators.activity import distinct_changes, hourly_changes
+from stratokeep.functions.events import DELETED
+from stratokeep.functions.times import HOUR_SECONDS, format_event_time, hour_of_day, hour_start
+from stratokeep.operators.activity import distinct_changes
+from stratokeep.operators.keyed import first_per_key
 from stratokeep.storage import materialize
 
 # Fewer changes in an hour are never an incident.
@@ -16,12 +18,23 @@ MIN_CHANGES = 10
 _PRIOR_DAYS = 7
 # An incident's start is put at the earliest second whose log-likelihood is this near the best.
 _ONSET_TOLERANCE = 3.0
+# Its first notifications may be lost or late: the snapshot keeps this many of its mean gaps away.
+_SAFETY_GAPS = 5
 
 
 def hourly_volume(events: DataFrame) -> DataFrame:
-    """Per bucket and UTC hour with changes: their count ``changes``, and the ``deletes`` in it."""
-    total = (F.col("creates") + F.col("deletes")).alias("changes")
-    return hourly_changes(events).select("bucketname", "hour_start", total, "deletes")
+    """Per bucket and UTC hour: its ``changes``, the ``deletes`` among them, and whether any was
+    ``delivered`` as a notification rather than imported without a sequencer.
+    """
+    return (
+        distinct_changes(events)
+        .groupBy("bucketname", hour_start(F.col("instant")).alias("hour_start"))
+        .agg(
+            F.count("*").alias("changes"),
+            F.count_if(F.col("eventname") == DELETED).alias("deletes"),
+            (F.count_if(F.col("sequencer") != "") > 0).alias("delivered"),
+        )
+    )
 
 
 def learn_baseline(hours: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -103,21 +116,17 @@ def suggest_snapshot_times(events: DataFrame, factor: float = 5.0) -> DataFrame:
     point test over its first hour and the hour before, erring on the early side: a snapshot that
     is too early undoes a few good changes, whereas a late one keeps damage.
     """
-    # Imported rows have no sequencer. They date from before the log and would dilute "normal".
-    delivered = events.where(F.col("sequencer") != "")
-    by_start = Window.partitionBy("bucketname").orderBy("first_hour")
-    first_incidents = (
-        find_incidents(hourly_volume(delivered), factor)
-        .withColumn("later_incidents", F.count("*").over(Window.partitionBy("bucketname")) - 1)
-        .withColumn("place", F.row_number().over(by_start))
-        .where("place = 1")
-    )
-    first_incidents = materialize(first_incidents, "incidents")
-    onset = F.col("onset")
-    return first_incidents.join(_onsets(delivered, first_incidents), "bucketname").select(
+    if factor <= 1:
+        raise ValueError(f"the factor must be above 1; got {factor}")
+    # Hours with nothing but imported rows date from before the log, and would dilute "normal".
+    incidents = find_incidents(hourly_volume(events).where("delivered"), factor)
+    later = F.count("*").over(Window.partitionBy("bucketname")) - 1
+    incidents = incidents.withColumn("later_incidents", later)
+    first = materialize(first_per_key(incidents, ["bucketname"], ["first_hour"]), "incidents")
+    return first.join(_onsets(events, first), "bucketname").select(
         "bucketname",
-        format_event_time(F.timestamp_seconds(onset - 1)).alias("snapshot_time"),
-        F.timestamp_seconds(onset).alias("incident_start"),
+        format_event_time(F.timestamp_seconds("safe_second")).alias("snapshot_time"),
+        F.timestamp_seconds("onset").alias("incident_start"),
         F.col("kind").alias("incident_kind"),
         F.col("hours").alias("incident_hours"),
         F.col("changes").alias("incident_changes"),
@@ -127,7 +136,7 @@ def suggest_snapshot_times(events: DataFrame, factor: float = 5.0) -> DataFrame:
 
 
 def _onsets(events: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Per bucket, the epoch second at which its change rate jumps from normal to the incident's."""
+    """Per bucket, as epoch seconds: the ``onset`` of the incident, and a ``safe_second`` before."""
     first_hour = F.unix_seconds("first_hour")
     gain = F.log(F.col("peak_per_hour") / F.col("normal_per_hour"))
     extra_rate = (F.col("peak_per_hour") - F.col("normal_per_hour")) / HOUR_SECONDS
@@ -137,6 +146,7 @@ def _onsets(events: DataFrame, incidents: DataFrame) -> DataFrame:
         format_event_time(F.timestamp_seconds(first_hour + HOUR_SECONDS - 1)).alias("until"),
         gain.alias("gain"),
         extra_rate.alias("extra_rate"),
+        F.ceil(_SAFETY_GAPS / extra_rate).alias("margin"),
     )
     nearby = events.join(spans, "bucketname").where(
         F.col("eventtime").between(F.col("since"), F.col("until"))
@@ -152,10 +162,13 @@ def _onsets(events: DataFrame, incidents: DataFrame) -> DataFrame:
     changes_from_here = F.sum("changes").over(bucket.orderBy(F.desc("second")))
     seconds_from_here = F.max("second").over(bucket) - F.col("second")
     likelihood = changes_from_here * F.col("gain") - seconds_from_here * F.col("extra_rate")
+    # The margin stops at the last ordinary change, so that it undoes nothing more.
+    previous_change = F.lag("second").over(bucket.orderBy("second"))
+    safe_second = F.greatest(previous_change, F.col("second") - F.col("margin"))
     return (
-        seconds.withColumn("likelihood", likelihood)
+        seconds.withColumns({"likelihood": likelihood, "safe_second": safe_second})
         .withColumn("best", F.max("likelihood").over(bucket))
         .where(F.col("likelihood") >= F.col("best") - _ONSET_TOLERANCE)
         .groupBy("bucketname")
-        .agg(F.min("second").alias("onset"))
+        .agg(F.min("second").alias("onset"), F.min("safe_second").alias("safe_second"))
     )

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratokeep.arguments import Names, check_choice, check_time, name_list
+from stratokeep.arguments import check_time
 from stratokeep.functions.aggregates import sole_text_at_max
 from stratokeep.functions.events import (
     DELETED,
@@ -30,28 +30,11 @@ from stratokeep.operators.object_state import (
     object_events,
     up_to,
 )
-from stratokeep.sinks.manifests import MANIFEST_FOLDER, manifest_name
-from stratokeep.sinks.named_files import safe_name
 from stratokeep.storage import materialize, measured
 
 # What a stored decision holds; see ``decide``.
 DECISION = [*VERSION, "conflict", "delete"]
 
-# Per action: the batch operation, its manifest fields and the storage class of its output.
-_BATCH_OPERATIONS = {
-    "copy": ("S3PutObjectCopy", "Bucket,Key,VersionId", "INTELLIGENT_TIERING"),
-    "delete": ("LambdaInvoke", "Bucket,Key", None),
-}
-_BATCH_PRIORITY = 10
-
-
-def select_buckets(rows: DataFrame, only: Names = "", skip: Names = "") -> DataFrame:
-    """Keep the buckets in ``only`` (all, if it is empty) that are not in ``skip``."""
-    only, skip = name_list(only), name_list(skip)
-    if only:
-        rows = rows.where(F.col("bucketname").isin(only))
-    return rows.where(~F.col("bucketname").isin(skip)) if skip else rows
-
 
 def _restorable() -> Column:
     """Whether an event leaves a version in place that could be copied back."""
@@ -181,7 +164,7 @@ def files_to_restore_by_version(events: DataFrame, snapshot_time: str) -> DataFr
     latest = materialize(latest, "latest-rows")
     candidates = latest.where(~is_current & _restorable()).select(*VERSION, "sequencer")
     if nulls.get["current"]:
-        return candidates.limit(0)
+        return candidates.where("false")
     current = latest.where(is_current).select("version").distinct()
     return join_on(candidates, current, ["version"], "anti").select(candidates.columns).distinct()
 
@@ -242,58 +225,3 @@ def _slot_outcomes(events: DataFrame, times: list[str]) -> DataFrame:
         F.when(claimed_last, version).alias("version"),
         (claimed_last & version.isNull()).alias("conflict"),
     )
-
-
-def check_batch_actions(actions: Sequence[str], delete_function: str | None) -> None:
-    """Refuse unknown actions, and deletes without the function that carries them out."""
-    for action in actions:
-        check_choice("a batch action", action, _BATCH_OPERATIONS)
-    if "delete" in actions and not delete_function:
-        raise ValueError("delete jobs need a delete function")
-
-
-def batch_job_specs(
-    plan: DataFrame,
-    actions: Sequence[str],
-    *,
-    role: str,
-    delete_function: str | None = None,
-    dry_run: bool = False,
-) -> DataFrame:
-    """One batch job per bucket and chosen action that has objects in ``plan``.
-
-    ``manifest_path`` is where the ``manifest`` lies in the run's folder, its name escaped. The jobs
-    of a dry run wait for confirmation instead of starting.
-    """
-    check_batch_actions(actions, delete_function)
-
-    def settings(action: str) -> Column:
-        operation, fields, storage_class = _BATCH_OPERATIONS[action]
-        folder, name = F.lit(f"{MANIFEST_FOLDER}/"), manifest_name(action)
-        return F.struct(
-            F.concat(folder, name).alias("manifest"),
-            F.concat(folder, safe_name(name)).alias("manifest_path"),
-            F.lit(operation).alias("operation"),
-            F.lit(fields).alias("manifest_fields"),
-            F.lit(storage_class).cast("string").alias("storage_class"),
-        )
-
-    action = F.col("action")
-    by_action = F.coalesce(*[F.when(action == name, settings(name)) for name in actions])
-    return (
-        plan.where(action.isin(list(actions)))
-        .groupBy("bucketname", "action")
-        .agg(F.count("*").alias("objects"))
-        .withColumn("settings", by_action)
-        .select(
-            "bucketname",
-            "action",
-            "settings.*",
-            F.lit(_BATCH_PRIORITY).alias("priority"),
-            F.lit(dry_run).alias("confirmation_required"),
-            F.concat(action, F.lit(" with PITR bucket "), "bucketname").alias("description"),
-            "objects",
-            F.lit(role).alias("role"),
-            F.when(action == "delete", delete_function).cast("string").alias("delete_function"),
-        )
-    )

@@ -1,4 +1,4 @@
-"""Jobs that look for mass changes in the event log."""
+"""Jobs that measure the event log and look for mass changes in it."""
 
 from datetime import timedelta
 
@@ -6,11 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratokeep.arguments import day_start
-from stratokeep.operators import incidents
+from stratokeep.operators import activity, incidents
 from stratokeep.sinks.runs import Run
 from stratokeep.sources.lake import Lake
 
 
+def profile_log(lake: Lake, output_dir: str, *, one_in: int = 1000) -> DataFrame:
+    """Estimate the objects changed per day, the delivery delays, and the hottest objects."""
+    events = lake.table("object_events")
+    with Run(lake.spark, output_dir) as run:
+        run.parquet("changed_objects", activity.changed_object_estimates(events))
+        run.parquet("delivery_delays", activity.delivery_delays(events))
+        return run.table("hot_objects", activity.hot_objects(events, one_in))
+
+
 def flag_unusual_hours(lake: Lake, output_dir: str, *, first_day: str, last_day: str) -> DataFrame:
     """Learn each bucket's hourly change volume from a span of days, and score later hours."""
     start, end = day_start(first_day), day_start(last_day) + timedelta(days=1)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from stratokeep.arguments import Names
 from stratokeep.operators import buckets, versions
-from stratokeep.operators.recovery import select_buckets
 from stratokeep.sinks.runs import Run
 from stratokeep.sources.lake import Lake
 
@@ -75,8 +74,8 @@ def undelete(
 
     ``current_only`` removes just the markers that hide an object now.
     """
-    chosen = select_buckets(lake.table("storage_buckets"), bucket_names)
-    listing = select_buckets(lake.table("object_versions"), bucket_names)
+    chosen = buckets.select_buckets(lake.table("storage_buckets"), bucket_names)
+    listing = buckets.select_buckets(lake.table("object_versions"), bucket_names)
     find_markers = versions.hiding_markers if current_only else versions.delete_markers
     known_or_listed = chosen.join(listing.select("bucketname").distinct(), "bucketname", "full")
     with Run(lake.spark, output_dir) as run:

@@ -8,11 +8,14 @@ from stratokeep.sources.csv_format import csv_reader
 from stratokeep.sources.lake import Lake
 
 
+def disk_inventories(lake: Lake) -> list[DataFrame]:
+    """The snapshots, the volumes and the other resources, as the disk operators take them."""
+    return [lake.table(name) for name in ["disk_snapshots", "disk_volumes", "cloud_resources"]]
+
+
 def report_snapshots(lake: Lake, output_dir: str) -> DataFrame:
     """Write a CSV report of whether each snapshot's volume, image and instance still exist."""
-    report = disks.snapshot_report(
-        lake.table("disk_snapshots"), lake.table("disk_volumes"), lake.table("cloud_resources")
-    )
+    report = disks.snapshot_report(*disk_inventories(lake))
     with Run(lake.spark, output_dir) as run:
         run.csv("report.csv", report, header=True)
     return csv_reader(lake.spark, report.schema).load(run.path("report.csv"), header=True)
@@ -47,3 +50,16 @@ def migrate_to_gp3(lake: Lake, output_dir: str, *, environment: str) -> DataFram
     volumes, resources = lake.table("disk_volumes"), lake.table("cloud_resources")
     with Run(lake.spark, output_dir) as run:
         return run.table("plan", disks.gp3_migration(volumes, resources, environment))
+
+
+def trace_lineage(lake: Lake, output_dir: str) -> DataFrame:
+    """Trace every snapshot back to the oldest existing snapshot that it descends from."""
+    roots = disks.snapshot_roots(lake.table("disk_snapshots"), lake.table("disk_volumes"))
+    with Run(lake.spark, output_dir) as run:
+        return run.table("lineage", roots)
+
+
+def clean_up_in_cascade(lake: Lake, output_dir: str) -> DataFrame:
+    """Plan, in order, the deletions that repeated cautious cleanups would come to."""
+    with Run(lake.spark, output_dir) as run:
+        return run.table("plan", disks.cleanup_cascade(*disk_inventories(lake)))

@@ -1,4 +1,4 @@
-"""The DNS zone export."""
+"""Jobs on DNS zones."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,3 +21,11 @@ def export_zones(lake: Lake, output_dir: str, *, export_time: str, zones: Names
         named = lines.select(file_name.alias("file"), "line_no", "line")
         write_named_files(named, run.path("zones"), "text", line_number="line_no")
     return lines
+
+
+def resolve_aliases(lake: Lake, output_dir: str) -> DataFrame:
+    """List the endpoints and distributions that each alias leads to, and the aliases that loop."""
+    resolved = dns.resolve_aliases(dns.alias_pointers(lake.pages("dns_records")))
+    resolved = dns.with_distributions(resolved, lake.table("cdn_distributions"))
+    with Run(lake.spark, output_dir) as run:
+        return run.table("endpoints", resolved)

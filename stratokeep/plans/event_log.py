@@ -110,11 +110,14 @@ def state_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/state", _STATE_SCHEMA, OBJECT, ["last_event"])
 
 
-def merge_weekly_arrivals(lake: Lake, output_dir: str, *, today: str | None = None) -> DataFrame:
+def merge_weekly_arrivals(
+    lake: Lake, output_dir: str, *, today: str | None = None, log_is_closed: bool = False
+) -> DataFrame:
     """Merge each week of arrivals not merged yet into the state table, and count what it did.
 
-    A week is merged once, all or nothing. On a log that still grows, give ``today`` as yyyy-MM-dd
-    so that the week in progress waits for a later run. Returns the counts of all merged weeks.
+    A week is merged once, all or nothing. So the week that holds ``today`` (yyyy-MM-dd, by default
+    the present day) waits for a later run, unless ``log_is_closed`` says that nothing more will
+    arrive. Returns the counts of all merged weeks.
     """
     table, events = state_table(lake.spark, output_dir), lake.table("object_events")
     # A week's batch number is the ordinal of its Monday.
@@ -122,8 +125,8 @@ def merge_weekly_arrivals(lake: Lake, output_dir: str, *, today: str | None = No
     if last_merged is not None:
         resume_at = datetime.combine(date.fromordinal(last_merged + 7), time(), UTC)
         events = events.where(F.col("received_at") >= resume_at)
-    if today is not None:
-        day = day_start(today)
+    if not log_is_closed:
+        day = day_start(today or datetime.now(UTC).date().isoformat())
         events = events.where(F.col("received_at") < day - timedelta(days=day.weekday()))
 
     outcome = F.col("outcome")

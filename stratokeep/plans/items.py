@@ -1,4 +1,4 @@
-"""Jobs on key-value tables. Each publishes a new copy of the table and leaves the lake as it is."""
+"""Jobs on key-value tables. A changed table is published as a copy; the lake stays as it is."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,3 +25,11 @@ def copy_table(lake: Lake, output_dir: str, *, source: str, destination: str) ->
     merged = items.upsert_items(items.items_of(stored, destination), items.items_of(stored, source))
     with Run(lake.spark, output_dir) as run:
         return run.table("items", merged.select(F.lit(destination).alias("table_name"), "*"))
+
+
+def compare_tables(lake: Lake, output_dir: str, *, source: str, destination: str) -> DataFrame:
+    """List the items that differ between two tables."""
+    stored = lake.table("table_items")
+    drift = items.item_drift(items.items_of(stored, source), items.items_of(stored, destination))
+    with Run(lake.spark, output_dir) as run:
+        return run.table("drift", drift)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stratokeep.arguments import Names, check_time, name_list
 from stratokeep.functions.events import OBJECT
 from stratokeep.operators import buckets, recovery, recovery_checks
+from stratokeep.sinks.batch_jobs import batch_job_specs, check_batch_actions
 from stratokeep.sinks.manifests import MANIFEST_FOLDER, read_manifests, write_manifests
 from stratokeep.sinks.runs import Run
 from stratokeep.sources.event_log import read_event_log
@@ -77,9 +78,9 @@ def recover(
     check_time(snapshot_time)
     actions = ["copy"] if skip_delete else ["copy", "delete"]
     if batch_role:
-        recovery.check_batch_actions(actions, delete_function)
+        check_batch_actions(actions, delete_function)
     events = read_event_log(spark, log_location, log_format)
-    events = recovery.select_buckets(events, restore_buckets, skip_buckets)
+    events = buckets.select_buckets(events, restore_buckets, skip_buckets)
     with Run(spark, output_dir) as run:
         decisions, written = _write_recovery(
             run, events, snapshot_time, actions, skip_conflicts, encode_keys
@@ -87,7 +88,7 @@ def recover(
         job_specs = None
         if batch_role and written:
             plan = recovery.planned_actions(decisions)
-            specs = recovery.batch_job_specs(
+            specs = batch_job_specs(
                 plan, written, role=batch_role, delete_function=delete_function, dry_run=dry_run
             )
             job_specs = run.table("batch_jobs", specs)

@@ -8,11 +8,6 @@ from stratokeep.sources.lake import Lake
 from stratokeep.storage import new_folder
 
 
-def _inventories(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    lake = Lake(spark, data_dir)
-    return [lake.table(name) for name in ["disk_snapshots", "disk_volumes", "cloud_resources"]]
-
-
 def snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each snapshot's volume, image and instance still exist."""
     return jobs.report_snapshots(Lake(spark, data_dir), new_folder(spark, "snapshot-report"))
@@ -30,12 +25,12 @@ def volume_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reclaimable_disk_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and region, what the snapshot and volume cleanups would free."""
-    return disks.reclaimable_storage(*_inventories(spark, data_dir))
+    return disks.reclaimable_storage(*jobs.disk_inventories(Lake(spark, data_dir)))
 
 
 def disk_cleanup_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """All that repeated cleanups would orphan and remove, in the order of deletion."""
-    return disks.cleanup_cascade(*_inventories(spark, data_dir))
+    return disks.cleanup_cascade(*jobs.disk_inventories(Lake(spark, data_dir)))
 
 
 def snapshot_lineage_roots(spark: SparkSession, data_dir: str) -> DataFrame:

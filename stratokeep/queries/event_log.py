@@ -46,4 +46,5 @@ def object_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the state table week by week: what each week inserted, updated and left unchanged."""
-    return jobs.merge_weekly_arrivals(Lake(spark, data_dir), new_folder(spark, "state"))
+    lake, output = Lake(spark, data_dir), new_folder(spark, "state")
+    return jobs.merge_weekly_arrivals(lake, output, log_is_closed=True)

@@ -53,7 +53,7 @@ def write_named_files(
         rows.repartition(tasks, "file")
         .sortWithinPartitions("file", *order)
         .select("file", *content)
-        .write.options(**WRITE_OPTIONS)
+        .write.options(**WRITE_OPTIONS, compression="none", maxRecordsPerFile=0)
         .save(f"{location}/{staging}", file_format, partitionBy="file")
     )
 

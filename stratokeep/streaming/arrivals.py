@@ -1,11 +1,10 @@
 """What all streaming jobs share: a file source, saved progress and a state store on disk."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from stratokeep.session import changed_settings
+
 # No event may be dropped for being late, so state grows with the log and must not live on the heap.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,27 +22,23 @@ def file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamR
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, output_dir: str, interval: str | None
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    output_dir: str,
+    interval: str | None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a stream that saves its progress in ``output_dir`` and resumes from there.
 
     With an ``interval`` such as '1 minute' it keeps running; without, it works off the files that
-    have arrived and ends.
+    have arrived and ends. Its first start fixes ``state_partitions`` for good, by default at the
+    session's number of shuffle partitions.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{output_dir}/progress")
+    settings = {name: spark.conf.get(name, value) for name, value in _STATE_STORE.items()}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     # A stream copies the session's settings as it starts, so the session need not keep these.
-    with _defaults(spark, _STATE_STORE):
+    with changed_settings(spark, settings):
         return writer.start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

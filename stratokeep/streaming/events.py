@@ -1,8 +1,8 @@
 """Tables kept current from a stream of repeated, late and out-of-order object notifications.
 
 Each job reads the files that arrive in ``landing_dir`` and keeps its table and its progress in
-``output_dir``; see ``arrivals`` for ``files_per_batch`` and ``interval``. Beside each job is the
-function that reads its table.
+``output_dir``; see ``arrivals`` for the options that they share. Beside each job is the function
+that reads its table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,7 @@ def deduplicate_events(
     output_dir: str,
     *,
     redelivery_window: str | None = None,
+    state_partitions: int | None = None,
     log_format: str = "parquet",
     files_per_batch: int | None = None,
     interval: str | None = None,
@@ -38,6 +39,8 @@ def deduplicate_events(
     Every event is remembered, unless ``redelivery_window`` promises that the ``received_at`` of
     its repeats lie within a span such as '14 days', which bounds the state.
     """
+    if redelivery_window and log_format == "json":
+        raise ValueError("a redelivery window needs received_at, which JSON notifications lack")
     events = load_events(file_reader(spark, files_per_batch), landing_dir, log_format)
     if redelivery_window:
         events = events.withWatermark("received_at", redelivery_window)
@@ -45,7 +48,7 @@ def deduplicate_events(
     else:
         distinct = events.select(EVENT).dropDuplicates()
     writer = distinct.writeStream.format("parquet").option("path", f"{output_dir}/events")
-    return start(spark, writer, output_dir, interval)
+    return start(spark, writer, output_dir, interval, state_partitions)
 
 
 def deduplicated_events(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -131,6 +134,7 @@ def watch_delete_bursts(
     *,
     min_deletes: int = 5,
     ratio: float = 2.0,
+    state_partitions: int | None = None,
     log_format: str = "parquet",
     files_per_batch: int | None = None,
     interval: str | None = None,
@@ -150,7 +154,7 @@ def watch_delete_bursts(
     alert = activity.is_delete_burst(min_deletes, ratio)
     hours = activity.hourly_changes(events).withColumn("alert", alert)
     writer = hours.writeStream.outputMode("update").foreachBatch(merge)
-    return start(spark, writer, output_dir, interval)
+    return start(spark, writer, output_dir, interval, state_partitions)
 
 
 def watched_hours(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Fixtures: a local session, the sample lakes, and lakes that a test fills itself."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from stratokeep.session import build_session
+from stratokeep.session import build_session, changed_settings
 from stratokeep.sources.lake import Lake
 from tests.support import write_tables
 
@@ -52,16 +53,5 @@ def output(tmp_path) -> str:
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""
-    before = {}
-
-    def change(values: dict[str, str]) -> None:
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda values: stack.enter_context(changed_settings(spark, values))

@@ -61,6 +61,11 @@ def test_a_plain_csv_file_stands_in_for_the_lakes_lists(spark, sample_root, tmp_
         ("cdn audit", "issues"),
         ("cdn check-overrides", "rejects"),
         ("cdn firewall --acl-id a --no-force", "distributions"),
+        ("disks clean-cascade", "plan"),
+        ("disks lineage", "lineage"),
+        ("dns resolve", "endpoints"),
+        ("items drift --source catalog_live --destination catalog_standby", "drift"),
+        ("log profile --one-in 100", "hot_objects"),
         ("recovery readiness", "readiness"),
         ("recovery suggest-time --factor 4.5", "suggestions"),
         (f"recovery compare-times --snapshot-times {AFTER},{BEFORE}", "counts"),

@@ -8,6 +8,7 @@ import pytest
 
 from stratokeep.operators import recovery, recovery_checks
 from stratokeep.plans import recovery as jobs
+from stratokeep.sinks.batch_jobs import check_batch_actions
 from stratokeep.sinks.runs import current_output
 from tests.awkward_lake import ODD_TEXT
 from tests.support import (
@@ -237,7 +238,7 @@ def test_bad_arguments_are_refused_before_anything_is_written(recover, output):
     with pytest.raises(ValueError, match="delete function"):
         recover(NEW, batch_role="role")
     with pytest.raises(ValueError, match="batch action"):
-        recovery.check_batch_actions(["archive"], "remove")
+        check_batch_actions(["archive"], "remove")
     assert not Path(output).exists()
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from stratokeep.operators import activity, log_upkeep, object_state, recovery, versions
+from stratokeep.operators.buckets import select_buckets
 from stratokeep.operators.keyed import with_found_flag
 from stratokeep.sources.csv_lists import list_records
 from tests.support import CREATED, SNAPSHOT
@@ -105,7 +106,7 @@ def test_one_huge_csv_file_is_split(spark, small_skew_limits):
 
 
 def test_a_recovery_reads_only_its_buckets_and_columns(make_lake):
-    log = recovery.select_buckets(make_lake().table("object_events"), only="a", skip="b")
+    log = select_buckets(make_lake().table("object_events"), only="a", skip="b")
     plan = recovery.recovery_decisions(log, SNAPSHOT)._jdf.queryExecution().executedPlan()
     scans = [line for line in plan.toString().splitlines() if "FileScan" in line]
     assert scans
