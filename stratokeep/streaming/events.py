@@ -142,6 +142,7 @@ def watch_delete_bursts(
     """Keep hourly counts of creates and deletes per bucket, with an alert on mass deletion.
 
     An hour alerts with at least ``min_deletes`` deletes that are over ``ratio`` times its creates.
+    Each batch's count of alerts is in the stream's progress, as the observed metric 'bursts'.
     """
     table = _hours_table(spark, output_dir)
 
@@ -153,6 +154,7 @@ def watch_delete_bursts(
     events = load_events(file_reader(spark, files_per_batch), landing_dir, log_format)
     alert = activity.is_delete_burst(min_deletes, ratio)
     hours = activity.hourly_changes(events).withColumn("alert", alert)
+    hours = hours.observe("bursts", F.count_if("alert").alias("alerts"))
     writer = hours.writeStream.outputMode("update").foreachBatch(merge)
     return start(spark, writer, output_dir, interval, state_partitions)
 

@@ -17,6 +17,8 @@ def spark():
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        # Compression would hide how many copies of a row a shuffle carries.
+        "spark.shuffle.compress": "false",
         "spark.ui.showConsoleProgress": "false",
         # Not UTC, off the full hour and with daylight saving: no result may depend on it.
         "spark.sql.session.timeZone": "America/St_Johns",

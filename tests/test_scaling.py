@@ -9,7 +9,7 @@ from stratokeep.operators import activity, log_upkeep, object_state, recovery, v
 from stratokeep.operators.buckets import select_buckets
 from stratokeep.operators.keyed import with_found_flag
 from stratokeep.sources.csv_lists import list_records
-from tests.support import CREATED, SNAPSHOT
+from tests.support import CREATED, LATE, SNAPSHOT
 
 ROWS = 90_000
 
@@ -20,22 +20,45 @@ def executed_plan(frame: DataFrame):
     return execution.executedPlan().executedPlan()
 
 
-def shuffle_sizes(node) -> list[list[int]]:
-    """The bytes per partition of every shuffle below a plan node."""
+def task_sizes(node) -> list[list[int]]:
+    """For every shuffle below a plan node, the bytes that each of its reading tasks gets."""
+    if node.nodeName() == "AQEShuffleRead" and node.hasSkewedPartition():
+        sizes = [spec.dataSize() for spec in elements(node.partitionSpecs())]
+        sizes = [size if isinstance(size, int) else size.get() for size in sizes]
+        return [sizes, *task_sizes(node.child().plan())]
     if node.nodeName() == "ShuffleQueryStage":
-        return [list(node.mapStats().get().bytesByPartitionId()), *shuffle_sizes(node.plan())]
+        return [list(node.mapStats().get().bytesByPartitionId()), *task_sizes(node.plan())]
     if node.nodeName().endswith("QueryStage"):
-        return shuffle_sizes(node.plan())
-    children = node.children()
-    return [sizes for at in range(children.size()) for sizes in shuffle_sizes(children.apply(at))]
+        return task_sizes(node.plan())
+    return [sizes for child in elements(node.children()) for sizes in task_sizes(child)]
 
 
-@pytest.fixture(scope="module", params=["one object", "one event"])
+def elements(sequence) -> list:
+    return [sequence.apply(index) for index in range(sequence.size())]
+
+
+@pytest.fixture
+def large_cluster(settings):
+    """Limits so small that the test's rows count as a lot of data."""
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.autoBroadcastJoinThreshold": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+
+@pytest.fixture(params=["one object", "one second", "one event"])
 def skewed_log(request, spark) -> DataFrame:
-    """A log, doubling as a listing, in which one object or one event is a third of the rows."""
-    number = "id" if request.param == "one object" else "if(id % 3 = 0, 0, id)"
-    time = f"timestamp_seconds(1704067200 + {number} * 28)"
-    return spark.range(0, ROWS, 1, 4).selectExpr(
+    """A log, doubling as a listing, of which one object, second or event is a third."""
+    shared = "if(id % 3 = 0, 70000, id)"
+    number = shared if request.param == "one event" else "id"
+    second = "id" if request.param == "one object" else shared
+    time = f"timestamp_seconds(1704067200 + {second} * 28)"
+    return spark.range(0, ROWS, 1, 8).selectExpr(
         "'b' AS bucketname",
         "if(id % 3 = 0, 'hot', md5(string(id % 20011))) AS key",
         f"md5(string({number})) AS version",
@@ -58,44 +81,43 @@ def versioned(log: DataFrame) -> DataFrame:
 OPERATORS = {
     "state": object_state.current_state,
     "recovery": lambda log: recovery.recovery_decisions(log, SNAPSHOT),
+    "candidates": lambda log: recovery.files_to_restore(log, SNAPSHOT),
     "sweep": lambda log: recovery.recovery_sweep(log, ["2024-01-10T00:00:00Z", SNAPSHOT]),
     "history": log_upkeep.state_history,
-    "compaction": lambda log: log_upkeep.compact_log(log, SNAPSHOT),
+    "compaction": lambda log: log_upkeep.compact_log(log, LATE),
     "hours": activity.hourly_changes,
     "latest versions": versions.latest_versions,
     "hiding markers": lambda log: versions.hiding_markers(log, versioned(log)),
 }
 
 
+def largest_share(frame: DataFrame) -> float:
+    """The most that any task reads from a shuffle, as a share of the largest shuffle."""
+    shuffles = task_sizes(executed_plan(frame))
+    return max(map(max, shuffles)) / max(map(sum, shuffles))
+
+
 @pytest.mark.parametrize("name", OPERATORS)
-def test_no_shuffle_sends_the_hot_rows_to_one_task(skewed_log, settings, name):
-    settings({"spark.sql.shuffle.partitions": "32", "spark.sql.autoBroadcastJoinThreshold": "1k"})
-    shuffles = shuffle_sizes(executed_plan(OPERATORS[name](skewed_log)))
-    assert max(map(max, shuffles)) < 0.12 * max(map(sum, shuffles))
+def test_no_task_gets_the_hot_rows(skewed_log, large_cluster, name):
+    assert largest_share(OPERATORS[name](skewed_log)) < 0.08
 
 
-@pytest.fixture
-def small_skew_limits(settings):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        }
-    )
+def test_a_plain_window_over_the_object_would_get_them(skewed_log, large_cluster):
+    successor = "lead(version) OVER (PARTITION BY bucketname, key ORDER BY eventtime)"
+    assert largest_share(skewed_log.selectExpr(successor)) > 0.25
 
 
 def splits_a_hot_key(frame: DataFrame) -> bool:
     return "skew=true" in executed_plan(frame).toString()
 
 
-def test_a_lookup_on_a_hot_id_is_split(spark, small_skew_limits):
+def test_a_lookup_on_a_hot_id_is_split(spark, large_cluster):
     users = spark.range(0, ROWS, 1, 8).selectExpr("id", "if(id % 2 = 0, '0', string(id)) AS source")
     ids = spark.range(1000).selectExpr("string(id % 500)")
     assert splits_a_hot_key(with_found_flag(users, "source", ids, "found"))
 
 
-def test_one_huge_csv_file_is_split(spark, small_skew_limits):
+def test_one_huge_csv_file_is_split(spark, large_cluster):
     lines = spark.range(0, ROWS, 1, 8).selectExpr(
         "if(id % 100 = 1, string(id), 'huge') AS file_name",
         "'sso_user_list' AS kind",

@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from stratokeep.sinks.keyed_table import KeyedTable
+from stratokeep.sinks.keyed_table import GroupedTable, KeyedTable
 from stratokeep.sinks.named_files import write_named_files
 from stratokeep.sinks.runs import Run, finished_runs
 from stratokeep.sources.csv_format import WRITE_OPTIONS, csv_reader
@@ -148,6 +148,14 @@ def test_a_keyed_table_ignores_a_batch_sent_again(scores):
     assert rows(table.read()) == bag(("a", 1))
 
 
+def test_a_grouped_table_replaces_all_rows_of_a_key(spark, output):
+    table = GroupedTable(spark, output, "name string, part int", ["name"], runs_per_read=2)
+    batches = [[("a", 1), ("a", 2), ("b", 1), ("b", 2)], [("a", 3)], [("c", 1)], [("c", 2)]]
+    for number, batch in enumerate(batches):
+        table.upsert(spark.createDataFrame(batch, table.schema), number)
+    assert rows(table.read()) == bag(("a", 3), ("b", 1), ("b", 2), ("c", 2))
+
+
 def test_a_run_with_a_failed_background_write_is_not_published(spark, output):
     with pytest.raises(Exception, match="bad row"), Run(spark, output) as run:
         run.table("good", spark.range(1))

@@ -40,8 +40,10 @@ class Landing:
     def land(self, arrivals: list[dict], table: str = "object_events") -> None:
         write_rows(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", table, arrivals)
 
-    def run(self, job, **options) -> None:
-        job(self.spark, str(self.folder), self.output, **options).awaitTermination()
+    def run(self, job, **options):
+        stream = job(self.spark, str(self.folder), self.output, **options)
+        stream.awaitTermination()
+        return stream
 
     def everything(self):
         return self.spark.read.parquet(str(self.folder))
@@ -124,7 +126,9 @@ def test_late_events_change_and_withdraw_planned_actions(spark, landing):
 def test_a_burst_alerts_and_late_creates_clear_it(spark, landing):
     hour = instant("2024-01-19T12:00:00")
     landing.land([event(f"k{number}", BEFORE, name=DELETED) for number in range(5)] * 2)
-    landing.run(streams.watch_delete_bursts)
+    stream = landing.run(streams.watch_delete_bursts, state_partitions=3)
+    assert stream.lastProgress.observedMetrics["bursts"]["alerts"] == 1
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions == 3
     assert rows(streams.watched_hours(spark, landing.output)) == bag(("b", hour, 0, 5, True))
     landing.land([event(f"k{number}", BEFORE, received=LATE) for number in range(3)])
     landing.run(streams.watch_delete_bursts)
