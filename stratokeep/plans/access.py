@@ -4,18 +4,16 @@ from pyspark.sql import DataFrame
 
 from stratokeep.arguments import Names
 from stratokeep.operators import access
+from stratokeep.plans.inputs import checked_pages, checked_records
 from stratokeep.sinks.runs import Run
-from stratokeep.sources.csv_lists import list_records, rejected_files
 from stratokeep.sources.lake import Lake
 
 
 def offboard_users(lake: Lake, output_dir: str, *, delete: bool = False) -> DataFrame:
     """Plan cutting off the users on CSV lists or, with ``delete``, removing them entirely."""
-    lines = lake.lines("user_list")
-    names = access.listed_users(list_records(lines))
-    plan = access.offboarding_plan(names, lake.table("iam_users"), delete=delete)
     with Run(lake.spark, output_dir) as run:
-        run.report("rejected_files", rejected_files(lines))
+        names = access.listed_users(checked_records(run, lake, "user_list"))
+        plan = access.offboarding_plan(names, lake.table("iam_users"), delete=delete)
         return run.table("plan", plan)
 
 
@@ -33,6 +31,6 @@ def remove_user_assignments(
     lake: Lake, output_dir: str, *, permission_sets: Names, accounts: Names = ""
 ) -> DataFrame:
     """Plan removing direct user assignments of permission sets, in the named accounts or in all."""
-    pages = lake.pages("account_assignments", accounts)
     with Run(lake.spark, output_dir) as run:
+        pages = checked_pages(run, lake, "account_assignments", accounts)
         return run.table("plan", access.direct_user_assignments(pages, permission_sets))

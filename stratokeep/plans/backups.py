@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from stratokeep.arguments import Names
 from stratokeep.operators import backups
+from stratokeep.plans.inputs import checked_pages, checked_records
 from stratokeep.sinks.runs import Run
-from stratokeep.sources.csv_lists import list_records
 from stratokeep.sources.lake import Lake
 from stratokeep.storage import materialize, measured
 
@@ -14,8 +14,8 @@ from stratokeep.storage import materialize, measured
 def restore_backups(lake: Lake, output_dir: str, *, vault: str) -> DataFrame:
     """Write a restore request for each listed resource; report those that cannot be restored."""
     points = lake.table("recovery_points")
-    targets = backups.restore_targets(list_records(lake.lines("resource_map")))
     with Run(lake.spark, output_dir) as run:
+        targets = backups.restore_targets(checked_records(run, lake, "resource_map"))
         targets = run.table("targets", targets)
         run.report("sources_without_point", backups.missing_restore_targets(targets, points, vault))
         jobs = run.table("jobs", backups.restore_jobs(targets, points, vault))
@@ -31,9 +31,9 @@ def select_database_dumps(lake: Lake, output_dir: str, *, bucket: str) -> DataFr
     archives, size = measured(
         backups.dump_archives(lake.table("object_versions"), bucket), archives=F.count("*")
     )
-    archives = materialize(archives, "archives")
-    databases = backups.listed_databases(list_records(lake.lines("db_list")))
     with Run(lake.spark, output_dir) as run:
+        databases = backups.listed_databases(checked_records(run, lake, "db_list"))
+        archives = materialize(archives, "archives")
         if not size.get["archives"]:
             run.error(f"the backup bucket {bucket} is empty")
         return run.table("selection", backups.select_dumps(archives, databases))
@@ -48,7 +48,8 @@ def restore_indices(
     keep_hidden: bool = False,
 ) -> DataFrame:
     """Write the request that restores each search repository's latest snapshot, or a named one."""
-    chosen = backups.latest_index_snapshots(lake.pages("index_snapshots", repositories), snapshot)
-    requests = backups.index_restore_requests(chosen, keep_hidden=keep_hidden)
     with Run(lake.spark, output_dir) as run:
+        pages = checked_pages(run, lake, "index_snapshots", repositories)
+        chosen = backups.latest_index_snapshots(pages, snapshot)
+        requests = backups.index_restore_requests(chosen, keep_hidden=keep_hidden)
         return run.table("restore_requests", requests)

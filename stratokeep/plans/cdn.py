@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from stratokeep.arguments import Names
 from stratokeep.operators import cdn_audit, cdn_origins, cdn_settings
 from stratokeep.operators.cdn_origins import STORAGE_MARKS, Move
+from stratokeep.plans.inputs import checked_records
 from stratokeep.sinks.runs import Run
-from stratokeep.sources.csv_lists import field_at, list_records
+from stratokeep.sources.csv_lists import field_at
 from stratokeep.sources.lake import Lake
 from stratokeep.sources.overrides import parse_override_files
 
@@ -111,7 +112,7 @@ def assign_firewall(
     with Run(lake.spark, output_dir) as run:
         listed = None
         if listed_only:
-            records = list_records(lake.lines("distribution_list"))
+            records = checked_records(run, lake, "distribution_list")
             ids = records.select(field_at(0).alias("distribution_id")).distinct()
             listed = run.table("listed_ids", ids)
             run.report("unknown_ids", listed.join(distributions, "distribution_id", "left_anti"))

@@ -6,17 +6,16 @@ from pyspark.sql import functions as F
 from stratokeep.arguments import Names
 from stratokeep.operators import dns
 from stratokeep.sinks.named_files import safe_name, write_named_files
+from stratokeep.plans.inputs import checked_pages
 from stratokeep.sinks.runs import Run
 from stratokeep.sources.lake import Lake
-from stratokeep.sources.listings import unreadable_pages
 
 
 def export_zones(lake: Lake, output_dir: str, *, export_time: str, zones: Names = "") -> DataFrame:
     """Write the named zones, or all, to ``zones/{zone id}_zone_file.txt``; returns their lines."""
-    pages = lake.pages("dns_records", zones)
     file_name = safe_name(F.concat("zone_id", F.lit("_zone_file.txt")))
     with Run(lake.spark, output_dir) as run:
-        run.report("unreadable_pages", unreadable_pages(pages))
+        pages = checked_pages(run, lake, "dns_records", zones)
         lines = run.table("lines", dns.zone_lines(pages, export_time))
         named = lines.select(file_name.alias("file"), "line_no", "line")
         write_named_files(named, run.path("zones"), "text", line_number="line_no")
@@ -25,7 +24,7 @@ def export_zones(lake: Lake, output_dir: str, *, export_time: str, zones: Names
 
 def resolve_aliases(lake: Lake, output_dir: str) -> DataFrame:
     """List the endpoints and distributions that each alias leads to, and the aliases that loop."""
-    resolved = dns.resolve_aliases(dns.alias_pointers(lake.pages("dns_records")))
-    resolved = dns.with_distributions(resolved, lake.table("cdn_distributions"))
     with Run(lake.spark, output_dir) as run:
+        resolved = dns.resolve_aliases(dns.alias_pointers(checked_pages(run, lake, "dns_records")))
+        resolved = dns.with_distributions(resolved, lake.table("cdn_distributions"))
         return run.table("endpoints", resolved)

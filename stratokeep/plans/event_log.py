@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from stratokeep.arguments import day_start
 from stratokeep.functions.events import EVENT, OBJECT
 from stratokeep.operators import log_upkeep, versions
+from stratokeep.plans.inputs import checked_records
 from stratokeep.sinks.keyed_table import KeyedTable
 from stratokeep.sinks.runs import Run, finished_runs
-from stratokeep.sources.csv_lists import LINE_ORDER, list_records
+from stratokeep.sources.csv_lists import LINE_ORDER
 from stratokeep.sources.event_log import parse_event_lines, producer_columns, read_event_log
 from stratokeep.sources.lake import Lake
 from stratokeep.sources.schemas import SCHEMAS
@@ -62,8 +63,8 @@ def load_event_files(lake: Lake, output_dir: str) -> DataFrame:
 
 def ingest_existing_objects(lake: Lake, output_dir: str, *, source_address: str) -> DataFrame:
     """Write a creation event, as JSON lines, for the latest version of each listed object."""
-    listed = versions.listed_objects(list_records(lake.lines("object_list")))
     with Run(lake.spark, output_dir) as run:
+        listed = versions.listed_objects(checked_records(run, lake, "object_list"))
         listed, size = measured(listed, distinct_objects=F.count("*"))
         listed = materialize(listed, "listed-objects")
         run.summary.update(size.get)

@@ -5,25 +5,32 @@ from pyspark.sql import functions as F
 
 from stratokeep.arguments import Names
 from stratokeep.operators import imports
+from stratokeep.plans.inputs import checked_pages, checked_records
 from stratokeep.sinks.runs import Run
-from stratokeep.sources.csv_lists import list_records
 from stratokeep.sources.lake import Lake
 
 IMPORT_LIST = "imports.csv"
 
 
-def _names(lake: Lake, name_column: int, delimiter: str) -> DataFrame:
-    return imports.listed_names(list_records(lake.lines("sso_user_list"), delimiter), name_column)
+def _names(run: Run, lake: Lake, name_column: int, delimiter: str) -> DataFrame:
+    records = checked_records(run, lake, "sso_user_list", delimiter=delimiter)
+    return imports.listed_names(records, name_column)
 
 
 def import_directory_users(
-    lake: Lake, output_dir: str, *, resource: str, name_column: int = 0, delimiter: str = ","
+    lake: Lake,
+    output_dir: str,
+    *,
+    resource: str,
+    stores: Names = "",
+    name_column: int = 0,
+    delimiter: str = ",",
 ) -> DataFrame:
-    """List the import address and id of each directory user on CSV lists."""
-    names = _names(lake, name_column, delimiter)
-    users = imports.user_import_ids(names, lake.pages("identity_users"), resource)
+    """List the import address and id of each user on CSV lists, in some identity stores or all."""
     with Run(lake.spark, output_dir) as run:
-        users = run.table("users", users)
+        names = _names(run, lake, name_column, delimiter)
+        directory = checked_pages(run, lake, "identity_users", stores)
+        users = run.table("users", imports.user_import_ids(names, directory, resource))
         run.csv(IMPORT_LIST, users.where("found").select("address", "import_id"), header=True)
     return users
 
@@ -33,18 +40,19 @@ def import_group_memberships(
     output_dir: str,
     *,
     resource: str,
+    stores: Names = "",
     groups: Names = "",
     name_column: int = 0,
     delimiter: str = ",",
 ) -> DataFrame:
     """List the import address and id of listed users' memberships, in some groups or all."""
-    memberships = imports.membership_import_ids(
-        _names(lake, name_column, delimiter),
-        lake.pages("identity_users"),
-        lake.pages("group_memberships", groups),
-        resource,
-    )
     with Run(lake.spark, output_dir) as run:
+        memberships = imports.membership_import_ids(
+            _names(run, lake, name_column, delimiter),
+            checked_pages(run, lake, "identity_users", stores),
+            checked_pages(run, lake, "group_memberships", groups),
+            resource,
+        )
         memberships = run.table("memberships", memberships)
         found = memberships.where(F.col("status") == "ok")
         run.csv(IMPORT_LIST, found.select("group_id", "address", "import_id"), header=True)
@@ -55,7 +63,7 @@ def import_security_group_rules(lake: Lake, output_dir: str) -> DataFrame:
     """List the import ids of the valid security-group rules, and report the invalid ones apart."""
     valid = F.col("error").isNull()
     with Run(lake.spark, output_dir) as run:
-        rules = run.table("rules", imports.rule_import_ids(list_records(lake.lines("sg_rules"))))
+        rules = run.table("rules", imports.rule_import_ids(checked_records(run, lake, "sg_rules")))
         run.report("invalid_rules", rules.where(~valid).drop("import_id"))
         run.csv(IMPORT_LIST, rules.where(valid).drop("error"), header=True)
     return rules

@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratokeep.operators import items
+from stratokeep.plans.inputs import checked_records
 from stratokeep.sinks.runs import Run
-from stratokeep.sources.csv_lists import classify_lines, list_records, unusable_lines
 from stratokeep.sources.lake import Lake
 
 
 def import_items(lake: Lake, output_dir: str, *, table: str) -> DataFrame:
     """Put the records of item CSV files into a table, and report the lines that were not used."""
-    lines = lake.lines("item_csv")
     existing = items.items_of(lake.table("table_items"), table)
-    merged = items.upsert_items(existing, items.typed_items(list_records(lines)))
     with Run(lake.spark, output_dir) as run:
-        run.report("unusable_lines", unusable_lines(classify_lines(lines), items.ID_COLUMN))
+        records = checked_records(run, lake, "item_csv", key_field=items.ID_COLUMN)
+        merged = items.upsert_items(existing, items.typed_items(records))
         return run.table("items", merged.select(F.lit(table).alias("table_name"), "*"))
 
 

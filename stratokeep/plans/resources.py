@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from stratokeep.arguments import Names, name_list
 from stratokeep.functions.tags import TagFilters
 from stratokeep.operators import resources
+from stratokeep.plans.inputs import checked_pages
 from stratokeep.sinks.runs import Run
 from stratokeep.sources.lake import Lake
 from stratokeep.sources.listings import unreadable_pages
@@ -25,8 +26,9 @@ def find_parameters(
     lake: Lake, output_dir: str, *, path: str, value: str, exact_only: bool = False
 ) -> DataFrame:
     """List the parameters under a path that contain a value or, with ``exact_only``, equal it."""
-    found = resources.find_parameters(lake.pages("parameters"), path, value, exact_only=exact_only)
     with Run(lake.spark, output_dir) as run:
+        pages = checked_pages(run, lake, "parameters")
+        found = resources.find_parameters(pages, path, value, exact_only=exact_only)
         return run.table("parameters", found)
 
 
@@ -43,5 +45,5 @@ def cancel_stale_batch_jobs(
         logger.warning("dry run: %d jobs, %d unreadable pages", plan.count(), unreadable.count())
         return plan
     with Run(lake.spark, output_dir) as run:
-        run.report("unreadable_pages", unreadable)
+        run.report("unreadable_batch_jobs", unreadable)
         return run.table("plan", plan)

@@ -61,13 +61,11 @@ def _has_required_names(names: Column) -> Column:
     )
 
 
-def rejected_files(lines: DataFrame) -> DataFrame:
-    """The files whose header is broken or lacks what their kind requires."""
-    return file_headers(lines).where(~F.col("accepted")).select(FILE)
-
-
 def classify_lines(lines: DataFrame, delimiter: str = ",") -> DataFrame:
-    """Each line with its ``file_headers`` row and a ``role``: header, empty, broken or record."""
+    """Each line with its ``fields``, its ``file_headers`` row, and a ``role``.
+
+    The role is 'header', 'empty', 'broken' or 'record'.
+    """
     line = F.col("line")
     role = (
         F.when(F.col("line_no") == F.col("header_no"), "header")
@@ -75,16 +73,19 @@ def classify_lines(lines: DataFrame, delimiter: str = ",") -> DataFrame:
         .when(has_open_quote(line), "broken")
         .otherwise("record")
     )
-    return lines.join(file_headers(lines, delimiter), FILE).withColumn("role", role)
+    return lines.join(file_headers(lines, delimiter), FILE).withColumns(
+        {"role": role, "fields": csv_fields(line, delimiter)}
+    )
 
 
-def list_records(lines: DataFrame, delimiter: str = ",") -> DataFrame:
-    """The usable lines of accepted files, to be read with ``field`` and ``field_at``."""
-    return (
-        classify_lines(lines, delimiter)
-        .where(F.col("accepted") & (F.col("role") == "record"))
-        .select(*LINE_ORDER, "columns", csv_fields(F.col("line"), delimiter).alias("fields"))
-    )
+def usable_records(classified: DataFrame) -> DataFrame:
+    """The records of accepted files among ``classify_lines``, for ``field`` and ``field_at``."""
+    return classified.where("accepted AND role = 'record'").select(*LINE_ORDER, "columns", "fields")
+
+
+def list_records(lines: DataFrame) -> DataFrame:
+    """The ``usable_records`` of comma-separated lists."""
+    return usable_records(classify_lines(lines))
 
 
 def field(name: str) -> Column:
@@ -116,7 +117,6 @@ def unusable_lines(classified: DataFrame, key_field: str | None = None) -> DataF
     role = F.col("role")
     reason = F.when(~F.col("accepted"), "rejected_file").when(role == "broken", "broken_line")
     if key_field is not None:
-        classified = classified.withColumn("fields", csv_fields(F.col("line")))
         keyless = F.coalesce(field(key_field) == "", F.lit(True))
         reason = reason.when((role == "record") & keyless, f"missing_{key_field}")
     return classified.select(*FILE, "line_no", "line", reason.alias("reason")).where(

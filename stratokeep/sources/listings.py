@@ -44,7 +44,7 @@ LISTING_ORDER = ["page_no", "entry_pos"]
 
 
 def parse_pages(listing_pages: DataFrame, listing: str) -> DataFrame:
-    """One listing's pages as scope_id, page_no, body, entries and the page's own fields.
+    """One listing's pages as scope_id, page_no, entries and the page's own fields.
 
     ``entries`` is null on an unreadable page: one whose body is missing, cut off or an error.
     Repeated pages stay, since most users aggregate the entries anyway.
@@ -59,7 +59,6 @@ def parse_pages(listing_pages: DataFrame, listing: str) -> DataFrame:
         .select(
             "scope_id",
             "page_no",
-            "body",
             page[layout.array].alias("entries"),
             *[page[name].alias(name) for name in layout.page_fields],
         )
@@ -78,5 +77,5 @@ def page_entries(pages: DataFrame) -> DataFrame:
 
 
 def unreadable_pages(pages: DataFrame) -> DataFrame:
-    """The distinct pages whose entries are lost: scope_id, page_no, body."""
-    return pages.where(F.col("entries").isNull()).select("scope_id", "page_no", "body").distinct()
+    """The distinct pages whose entries are lost; without their text, which may hold secrets."""
+    return pages.where(F.col("entries").isNull()).select("scope_id", "page_no").distinct()

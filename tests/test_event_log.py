@@ -153,7 +153,8 @@ def test_ingest_writes_the_producers_json_and_reports_unknown_objects(spark, mak
         ("eventName", CREATED),
         ("sourceIPAddress", "192.0.2.9"),
     ]
-    assert run_summary(spark, output) == {"distinct_objects": 2, "objects_without_version": 1}
+    counts = {"unusable_lines": 0, "distinct_objects": 2, "objects_without_version": 1}
+    assert run_summary(spark, output) == counts
 
 
 def test_a_bootstrapped_log_needs_no_second_bootstrap(spark, make_lake, output):

@@ -88,7 +88,7 @@ def test_cancelling_jobs_writes_nothing_in_a_dry_run(make_lake, output, written)
     assert not Path(output).exists()
     resources.cancel_stale_batch_jobs(lake, output, cutoff_date="2024-01-15")
     assert written("plan") == rows(plan)
-    assert written("unreadable_pages", "scope_id", "page_no") == bag(("1", 2))
+    assert written("unreadable_batch_jobs") == bag(("1", 2))
 
 
 @pytest.mark.parametrize(
@@ -189,7 +189,7 @@ def test_each_zone_gets_a_file_with_its_lines_in_order(spark, make_lake, output,
         'a.\t0s\tIN\tMX\t "x" \na.\t0s\tIN\tMX\t\nw.a.\t300s\tIN\tA\tcdn. ; Alias\n',
         "%2Fhostedzone%2FZ2_zone_file.txt": f"; Zone file for \n{exported}",
     }
-    assert written("unreadable_pages", "scope_id", "page_no") == bag(("Z1", 1))
+    assert written("unreadable_dns_records") == bag(("Z1", 1))
 
 
 def test_restore_requests_carry_metadata_and_gaps_are_reported(spark, make_lake, output, written):
@@ -225,8 +225,9 @@ def test_restore_requests_carry_metadata_and_gaps_are_reported(spark, make_lake,
 def test_a_backup_bucket_with_only_deleted_dumps_is_an_error(spark, make_lake, output, caplog):
     lake = make_lake(object_versions=[version("dump", "m", marker=True)])
     assert not rows(backups.select_database_dumps(lake, output, bucket="b"))
-    assert run_summary(spark, output) == {"error": "the backup bucket b is empty"}
-    assert "the backup bucket b is empty" in caplog.text
+    error = "the backup bucket b is empty"
+    assert run_summary(spark, output) == {"unusable_lines": 0, "error": error}
+    assert error in caplog.text
 
 
 @pytest.mark.parametrize(
@@ -301,7 +302,9 @@ def test_offboarding_goes_on_past_unknown_users_and_rejected_files(make_lake, ou
         ("ada", 9, "delete_virtual_mfa", "arn:mfa/phone"),
         ("ada", 13, "delete_user", None),
     )
-    assert written("rejected_files", "file_name") == bag(("user_list/ambiguous",))
+    assert written("unusable_lines", "line", "reason") == bag(
+        ("user,username", "rejected_file"), ("bo,bo", "rejected_file")
+    )
 
 
 def test_a_credential_command_for_one_user_deletes_only_on_request(make_lake, output):
@@ -312,6 +315,15 @@ def test_a_credential_command_for_one_user_deletes_only_on_request(make_lake, ou
         access.revoke_credentials(lake, output, command="mfa")
 
 
+def test_removing_assignments_tells_which_pages_it_could_not_see(make_lake, output, written):
+    grant = {"PermissionSetArn": "admin", "PrincipalType": "USER", "PrincipalId": "ada"}
+    pages = [page("account_assignments", scope, 1, AccountAssignments=[grant]) for scope in "12"]
+    lake = make_lake(listing_pages=[*pages, page("account_assignments", "1", 2, Error="SlowDown")])
+    access.remove_user_assignments(lake, output, permission_sets="admin,billing", accounts="1")
+    assert written("plan") == bag(("1", "admin", "ada"))
+    assert written("unreadable_account_assignments") == bag(("1", 2))
+
+
 def test_import_lists_take_another_column_delimiter_and_group(spark, make_lake, output):
     member = {"MembershipId": "m1", "MemberId": {"UserId": "u1"}}
     lake = make_lake(
