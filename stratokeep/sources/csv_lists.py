@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 from stratokeep.functions.text import csv_fields, has_open_quote
 from stratokeep.operators.keyed import first_per_key
 
-# Per kind of list, what its header must hold: exactly one name out of each group.
+# Per kind of list, the names that its header must have: all of them, or exactly one.
 REQUIRED_NAMES = {
-    "object_list": [["bucketName"], ["key"]],
-    "item_csv": [["id"]],
-    "resource_map": [["source_resource"], ["dst_resource"]],
-    "db_list": [["db_name"], ["db_host"]],
-    "sg_rules": [["security_group"]],
-    "user_list": [["user", "username"]],
-    "sso_user_list": [],
-    "distribution_list": [],
+    "object_list": {"all_of": ["bucketName", "key"]},
+    "item_csv": {"all_of": ["id"]},
+    "resource_map": {"all_of": ["source_resource", "dst_resource"]},
+    "db_list": {"all_of": ["db_name", "db_host"]},
+    "sg_rules": {"all_of": ["security_group"]},
+    "user_list": {"one_of": ["user", "username"]},
+    "sso_user_list": {"all_of": []},
+    "distribution_list": {"all_of": []},
 }
 HEADERLESS_KINDS = ["distribution_list"]
 
@@ -55,10 +55,12 @@ def file_headers(lines: DataFrame, delimiter: str = ",") -> DataFrame:
 
 
 def _has_required_names(names: Column) -> Column:
-    by_kind = F.from_json(F.lit(json.dumps(REQUIRED_NAMES)), "map<string, array<array<string>>>")
-    return F.forall(
-        by_kind[F.col("kind")], lambda group: F.size(F.array_intersect(names, group)).eqNullSafe(1)
-    )
+    # This ends up in a filter below a join, so it must not use ``names`` inside a lambda: in an
+    # application's first query, Spark 4.1 overlooks that and copies the filter to the other side.
+    layout = "map<string, struct<all_of array<string>, one_of array<string>>>"
+    rule = F.from_json(F.lit(json.dumps(REQUIRED_NAMES)), layout)[F.col("kind")]
+    present = F.array_intersect(F.coalesce(names, F.array()), F.coalesce(rule.all_of, rule.one_of))
+    return F.size(present) == F.coalesce(F.array_size(rule.all_of), F.lit(1))
 
 
 def classify_lines(lines: DataFrame, delimiter: str = ",") -> DataFrame:

@@ -1,7 +1,12 @@
 """The command line, from options to published output."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
+import stratokeep
 from stratokeep.cli import COMMANDS, build_parser, main
 from stratokeep.streaming.events import watched_hours
 from tests.support import (
@@ -39,6 +44,13 @@ def test_the_exit_code_tells_how_a_recovery_went(spark, make_lake, output, capsy
     assert "yyyy-MM-ddTHH:mm:ssZ" in capsys.readouterr().err
 
 
+def test_a_list_job_works_as_the_first_query_of_a_new_application(spark, sample_root, output):
+    places = ["--data-dir", str(sample_root / "sf0.001"), "--output-dir", output]
+    command = [sys.executable, "-m", "stratokeep", "imports", "security-group-rules", *places]
+    subprocess.run(command, cwd=Path(stratokeep.__file__).parents[1], check=True, timeout=300)
+    assert published_table(spark, output, "rules").count() > 0
+
+
 def test_an_empty_backup_bucket_fails_the_command(spark, make_lake, output):
     places = ["--data-dir", make_lake().root, "--output-dir", output]
     assert main(["restore", "database-dumps", "--bucket", "b", *places], spark) == 1
