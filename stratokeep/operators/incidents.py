@@ -23,8 +23,9 @@ _SAFETY_GAPS = 5
 
 
 def hourly_volume(events: DataFrame) -> DataFrame:
-    """Per bucket and UTC hour: its ``changes``, the ``deletes`` among them, and whether any was
-    ``delivered`` as a notification rather than imported without a sequencer.
+    """Per bucket and UTC hour, its ``changes`` and the ``deletes`` among them.
+
+    ``delivered`` says whether any came as a notification, and not as an import without sequencer.
     """
     return (
         distinct_changes(events)

@@ -172,8 +172,8 @@ def files_to_restore_by_version(events: DataFrame, snapshot_time: str) -> DataFr
 def recovery_sweep(events: DataFrame, snapshot_times: Sequence[str]) -> DataFrame:
     """Per snapshot time and bucket, the copies, conflicts and deletes of a recovery to it.
 
-    The work does not grow with the number of times. They cut the log into slots, and the decision
-    that follows from an object's slot holds for all times until its next slot with events.
+    The log is not read once per time. The times cut it into slots, and the decision that follows
+    from an object's slot holds for all times until its next slot with events.
     """
     times = sorted({check_time(time) for time in snapshot_times})
     if not times:
@@ -202,8 +202,9 @@ def recovery_sweep(events: DataFrame, snapshot_times: Sequence[str]) -> DataFram
 
 
 def _slot_outcomes(events: DataFrame, times: list[str]) -> DataFrame:
-    """Per object and ``slot``, the index of the first time not before its events: the name of its
-    ``top`` event there, and the ``version`` or ``conflict`` that its last second there gives.
+    """Per object and slot, its ``top`` event and the ``version`` or ``conflict`` to restore.
+
+    An event's ``slot`` is the index of the first of ``times`` that it is not after.
     """
     slot = F.when(up_to(times[0]), 0)
     for index, time in enumerate(times[1:], start=1):
