@@ -125,7 +125,7 @@ def _write_recovery(
     skip_conflicts: bool,
     encode_keys: bool,
 ) -> tuple[DataFrame, list[str]]:
-    """Store the decisions and start the manifests; return the first and the actions written."""
+    """Write a recovery into a run. Returns its decisions, and the actions that get manifests."""
     claims = materialize(recovery.recovery_claims(events, snapshot_time), "claims")
     run.csv(CONFLICT_LIST, recovery.conflicting_versions(claims), header=False)
     counts = Observation()

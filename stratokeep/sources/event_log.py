@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from stratokeep.arguments import check_choice
+from stratokeep.functions.events import EVENT
 from stratokeep.functions.text import json_object
 from stratokeep.sources.schemas import SCHEMAS
 
@@ -23,6 +24,11 @@ _PRODUCER_SCHEMA = ", ".join(f"{name} string" for name in PRODUCER_FIELDS)
 
 def read_event_log(spark: SparkSession, location: str, log_format: str = "parquet") -> DataFrame:
     """Read the log with its fixed text schema, from 'parquet' or 'json' files."""
+    if log_format == "parquet":
+        # A declared schema reads absent columns as null: the wrong table would plan nothing.
+        stored = {name.lower() for name in spark.read.parquet(location).columns}
+        if missing := [name for name in EVENT if name not in stored]:
+            raise ValueError(f"{location} is not an event log: it lacks {', '.join(missing)}")
     return load_events(spark.read, location, log_format)
 
 

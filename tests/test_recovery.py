@@ -242,6 +242,11 @@ def test_bad_arguments_are_refused_before_anything_is_written(recover, output):
     assert not Path(output).exists()
 
 
+def test_a_table_that_is_no_event_log_is_refused(spark, make_lake, output):
+    with pytest.raises(ValueError, match="lacks version, eventname"):
+        jobs.recover(spark, make_lake().location("object_versions"), SNAPSHOT, output)
+
+
 def test_recovery_by_tag_refuses_unversioned_buckets(spark, make_lake, output):
     lake = make_lake(
         object_events=[row for bucket in "abcd" for row in in_bucket(bucket, NEW)],

@@ -51,12 +51,12 @@ def large_cluster(settings):
     )
 
 
-@pytest.fixture(params=["one object", "one second", "one event"])
+@pytest.fixture(params=["one object", "one version", "one second", "one event"])
 def skewed_log(request, spark) -> DataFrame:
-    """A log, doubling as a listing, of which one object, second or event is a third."""
+    """A log, doubling as a listing, of which one object, version, second or event is a third."""
     shared = "if(id % 3 = 0, 70000, id)"
-    number = shared if request.param == "one event" else "id"
-    second = "id" if request.param == "one object" else shared
+    number = shared if request.param in ("one version", "one event") else "id"
+    second = shared if request.param in ("one second", "one event") else "id"
     time = f"timestamp_seconds(1704067200 + {second} * 28)"
     return spark.range(0, ROWS, 1, 8).selectExpr(
         "'b' AS bucketname",
