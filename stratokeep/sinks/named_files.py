@@ -15,12 +15,20 @@ from stratokeep.storage import Folder, materialize
 
 ROWS_PER_FILE = 500_000
 _CONCURRENT_RENAMES = 8
+_LONGEST_NAME = 120
+_NAME_ENDS = r"\A(.{50}).*(.{20})\z"
 
 
 def safe_name(text: Column) -> Column:
-    """Escape text so that it is one path segment that readers do not take for a hidden file."""
+    """Escape text so that it is one path segment that readers do not take for a hidden file.
+
+    File systems limit a name's length, so the middle of a very long one gives way to its hash.
+    """
     escaped = F.regexp_replace(percent_encode(text), r"\A\.", "%2E")
-    return F.regexp_replace(escaped, r"\A_", "%5F")
+    escaped = F.regexp_replace(escaped, r"\A_", "%5F")
+    shortened = F.concat(F.lit("$1~"), F.sha1(text), F.lit("~$2"))
+    too_long = F.length(escaped) > _LONGEST_NAME
+    return F.when(too_long, F.regexp_replace(escaped, _NAME_ENDS, shortened)).otherwise(escaped)
 
 
 def write_named_files(

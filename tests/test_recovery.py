@@ -163,6 +163,16 @@ def test_any_characters_survive_the_manifests(recover):
     assert sorted(row for records in written.values() for row in records) == sorted(expected)
 
 
+def test_very_long_bucket_names_get_distinct_manifests(recover):
+    buckets = ["桶" * 100 + middle + "桶" * 100 for middle in "ab"]
+    events = [row for bucket in buckets for row in in_bucket(bucket, NEW)]
+    result = recover(events, batch_role="role", delete_function="remove")
+    paths = dict(rows(result.job_specs, "bucketname", "manifest_path").keys())
+    for bucket in buckets:
+        assert paths[bucket].endswith("_delete.csv")
+        assert read_csv(Path(result.folder, paths[bucket])) == [(bucket, "new")]
+
+
 def test_keys_can_be_percent_encoded(recover):
     result = recover([event("a b,é+", AFTER)], encode_keys=True)
     assert manifests(result.folder) == {"b_delete.csv": [("b", "a%20b%2C%C3%A9%2B")]}

@@ -1,6 +1,7 @@
 """The streaming jobs: any batching gives the batch result, also across stops and replays."""
 
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from stratokeep.functions.events import EVENT
 from stratokeep.operators import activity, object_state, recovery
 from stratokeep.operators.items import attribute_rows
-from stratokeep.sinks.keyed_table import KeyedTable
+from stratokeep.sinks.keyed_table import GroupedTable, KeyedTable
 from stratokeep.streaming import events as streams
 from stratokeep.streaming import items as item_streams
 from tests.awkward_lake import awkward_tables
@@ -89,6 +90,18 @@ def test_a_resumed_stream_ends_with_the_batch_result(spark, landing, name):
     assert rows(read_table(spark, landing.output)) == rows(in_one_batch(landing.everything()))
 
 
+@pytest.mark.parametrize("name", ["plan", "bursts"])
+def test_a_stream_goes_on_after_its_tables_are_folded(spark, landing, monkeypatch, name):
+    job, options, read_table, in_one_batch = JOBS[name]
+    for table in [KeyedTable, GroupedTable]:
+        monkeypatch.setattr(streams, table.__name__, partial(table, runs_per_read=2))
+    log = awkward_tables(9)["object_events"]
+    for start in range(4):
+        landing.land(log[start::4])
+    landing.run(job, files_per_batch=1, **options)
+    assert rows(read_table(spark, landing.output)) == rows(in_one_batch(landing.everything()))
+
+
 @pytest.mark.parametrize("name", ["state", "plan", "bursts"])
 def test_a_crash_between_writing_and_saving_progress_doubles_nothing(
     spark, landing, monkeypatch, name
