@@ -5,13 +5,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Joins on a hot key are split at run time, also where that costs another shuffle.
+# Joins on a hot key are split at run time, also where that costs another shuffle.
+SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    **SKEW_SETTINGS,
     # A join hashes instead of sorting if its measured partitions all prove this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams and iterative jobs repeat plans that have more generated classes than Spark keeps.

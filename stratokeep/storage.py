@@ -2,9 +2,18 @@
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from stratokeep.session import SKEW_SETTINGS, changed_settings
+
+# Once a step's table is written, nothing reads that step's shuffle files again.
+_STEP_SETTINGS = {
+    **SKEW_SETTINGS,
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
@@ -24,8 +33,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def write_table(rows: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:
-    """Write a new Parquet table and return a reader of it. Fails if ``location`` exists."""
-    rows.write.parquet(location, partitionBy=partition_by)
+    """Write a new Parquet table and return a reader of it. Fails if ``location`` exists.
+
+    Joins on hot keys are split during the write, whatever the session's own settings are.
+    """
+    with changed_settings(rows.sparkSession, _STEP_SETTINGS):
+        rows.write.parquet(location, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
@@ -42,6 +55,36 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
     return table
 
 
+class Scratch:
+    """The intermediate tables of one computation, removed when its ``with`` block ends.
+
+    A result that is read after the block must not depend on them; ``materialize`` it.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.location = new_folder(spark, f"scratch-{label}")
+        self._folder = Folder(spark, self.location)
+        self._names: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        self._folder.system.delete(self._folder.root, True)
+
+    def table(self, rows: DataFrame, label: str) -> DataFrame:
+        """Compute ``rows`` once, as ``materialize`` does."""
+        name = f"{label}-{uuid.uuid4().hex[:8]}"
+        table = write_table(rows, f"{self.location}/{name}")
+        self._names[table] = name
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables of this computation that no later step reads."""
+        for table in tables:
+            self._folder.system.delete(self._folder.path(self._names.pop(table)), True)
+
+
 def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates that are gathered while ``rows`` is written, at no extra pass."""
     observation = Observation()
@@ -78,10 +121,14 @@ class Folder:
             raise OSError(f"could not rename {name} to {new_name} in {self.root}")
 
     def write_text(self, name: str, text: str) -> None:
+        """Create a small text file that appears whole or not at all."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         stream = self.system.create(self.path(f"{name}.partial"), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(f"{name}.partial", name)
