@@ -8,16 +8,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratokeep.llm import exact_dedup, packing, secret_scan, sharding
+from stratokeep.llm import context_mixing, exact_dedup, packing, quality, secret_scan, sharding
 from stratokeep.llm.arrays import from_lists, from_strings
 from stratokeep.llm.batches import Columns, map_texts
 from stratokeep.llm.bpe import ENCODING_CHUNK_BYTES, BytePairCodec
-from stratokeep.llm.rows import documents
+from stratokeep.llm.embedding_dedup import near_duplicate_vectors
+from stratokeep.llm.html_extraction import extract_main_text
+from stratokeep.llm.jaccard import jaccard_components
+from stratokeep.llm.rows import documents, is_held_out, one_row_per_id
+from stratokeep.llm.unigram import unigram_scores
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 SHARDS = 256
+LANGUAGE_MODEL_FOLDS = 10
+QUALITY_FOLDS = 5
+QUALITY_THRESHOLD = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,6 +47,38 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return packing.place_pieces(pieces, SEQUENCE_TOKENS)
 
 
+def standard_quality_score(docs: DataFrame, data_dir: str) -> Column:
+    """The documents' quality, by a model of those of their labels that are not held out."""
+    labels = read_table(docs.sparkSession, data_dir, "labels").where(~is_held_out(QUALITY_FOLDS))
+    return quality.quality_score(docs, quality.train_classifier(docs, labels))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near copies, by five-word shingles at 80 percent."""
+    return jaccard_components(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability by context mixing, beside that by word counts alone."""
+    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(LANGUAGE_MODEL_FOLDS)
+    training = docs.where(~held_out)
+    mixed = context_mixing.score_documents(docs, context_mixing.train_model(training))
+    scores = unigram_scores(docs, training).join(mixed.drop("bits"), "doc_id")
+    return scores.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        *("n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes", "bits_per_byte"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, and whether that is enough to keep it."""
+    docs = one_row_per_id(read_table(spark, data_dir, "documents"))
+    score = standard_quality_score(docs, data_dir).alias("score")
+    scored = docs.select("doc_id", is_held_out(QUALITY_FOLDS).alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document, with its sequence and its place there."""
     return packing_plan(read_table(spark, data_dir, "documents"))
@@ -67,6 +106,11 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_texts(texts, round_trip, schema, ENCODING_CHUNK_BYTES)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets: counts by rule and by verdict, and the spans as text."""
     docs = read_table(spark, data_dir, "documents")
@@ -100,6 +144,11 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector with its group of near copies among those of its label."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its slot in the lookup table and its shard."""
     docs = read_table(spark, data_dir, "documents")
