@@ -14,9 +14,9 @@ from stratokeep.llm.wrappers import PROSE_TAGS, TEXT, Node
 
 # On fewer pages than this, the one being read included, equal text may be chance.
 _PAGES_FOR_FIXED_TEXT = 4
-_FIXED_TEXT_WEIGHT = 0.1
-_MARKED_CONTENT_WEIGHT = 3
-_HEADLINE_WEIGHT = 3
+_FIXED_TEXT_WEIGHT = 0.01
+# What a headline nearby, or a tag or class name such as "article", multiplies an element's prose by.
+_SIGN_WEIGHT = 3
 
 
 class _Place(NamedTuple):
@@ -31,7 +31,7 @@ class _Place(NamedTuple):
 
     @property
     def is_fixed(self) -> bool:
-        return self.text.literal is not None and self.text.pages >= _PAGES_FOR_FIXED_TEXT
+        return _is_fixed(self.text)
 
     @property
     def first_block(self) -> int:
@@ -86,25 +86,40 @@ def _noise_elements(places: list[_Place]) -> set[int]:
 
 
 def _densest_element(places: list[_Place]) -> tuple[Node, ...]:
-    """The path to the element that has, on average, the most prose directly in it."""
-    paths, prose, headed = {}, {}, set()
+    """The path to the page's element that has, over the site, the most prose directly in it."""
+    paths, headed = {}, set()
     for place in places:
         path = place.path
         while len(path) > 1 and _is_paragraph(path[-1]):
             path = path[:-1]
-        key, weight = id(path[-1]), _FIXED_TEXT_WEIGHT if place.is_fixed else 1
-        paths[key] = path
-        prose[key] = prose.get(key, 0) + weight * place.text.chars / path[-1].occurrences
+        paths[id(path[-1])] = path
         if place.tag == "h1":
-            headed.add(key)
+            headed.add(id(path[-1]))
 
-    def merit(key: int) -> float:
-        path = paths[key]
-        marks = sum(traits(node.label).content for node in path[-2:])
-        near_headline = key in headed or (len(path) > 2 and id(path[-2]) in headed)
-        return prose[key] * _MARKED_CONTENT_WEIGHT**marks * _HEADLINE_WEIGHT**near_headline
+    def merit(path: tuple[Node, ...]) -> float:
+        element, texts = path[-1], list(_running_texts(path[-1]))
+        fixed = sum(text.chars for text in texts if _is_fixed(text))
+        varying = sum(text.chars for text in texts) - fixed
+        signs = sum(traits(node.label).content for node in path[-2:])
+        signs += id(element) in headed or (len(path) > 2 and id(path[-2]) in headed)
+        # Fixed text can be the article only if all of the site's pages are copies.
+        story = id(element) in headed or traits(element.label).tag == "article"
+        weighed = varying * _SIGN_WEIGHT**signs + fixed * (1 if story else _FIXED_TEXT_WEIGHT)
+        return weighed / element.occurrences
 
-    return paths[max(paths, key=merit)]
+    return max(paths.values(), key=merit)
+
+
+def _running_texts(node: Node) -> Iterator[Node]:
+    for part in node.parts:
+        if part.label == TEXT:
+            yield part
+        elif part.is_group or _is_paragraph(part):
+            yield from _running_texts(part)
+
+
+def _is_fixed(text: Node) -> bool:
+    return text.literal is not None and text.pages >= _PAGES_FOR_FIXED_TEXT
 
 
 def _is_paragraph(node: Node) -> bool:

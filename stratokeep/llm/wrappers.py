@@ -158,7 +158,8 @@ def _merge(one: Node, other: Node, folding: bool) -> Node:
     if [part.label for part in one.parts] == [part.label for part in other.parts]:
         parts = [_merge(mine, theirs, folding) for mine, theirs in zip(one.parts, other.parts)]
     else:
-        parts = fold_repeats(list(_align(one.parts, other.parts, folding)))
+        mine, theirs = _grouped_as(one.parts, other.parts), _grouped_as(other.parts, one.parts)
+        parts = fold_repeats(list(_align(mine, theirs, folding)))
     if not folding:
         literal = one.literal if one.literal == other.literal else None
     elif one.pages == other.pages and None not in (one.literal, other.literal):
@@ -182,6 +183,18 @@ def _merge(one: Node, other: Node, folding: bool) -> Node:
     )
 
 
+def _grouped_as(parts: list[Node], others: list[Node]) -> list[Node]:
+    """Make a group of each run of ``parts`` that is a single turn of a group among ``others``."""
+    for group in others:
+        if group.is_group and all(part.label != group.label for part in parts):
+            width = len(group.parts)
+            for at in range(len(parts) - width + 1):
+                if _alike(turn := parts[at : at + width], group.parts):
+                    parts = [*parts[:at], Node(group.label, turn), *parts[at + width :]]
+                    break
+    return parts
+
+
 def _align(
     mine: list[Node], theirs: list[Node], folding: bool, strict: bool = True
 ) -> Iterator[Node]:
