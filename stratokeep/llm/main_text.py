@@ -1,11 +1,12 @@
 """Reading a page's article out of its wrapper.
 
 The wrapper tells, over all pages of a site, where text varies and how much of it is links. The
-article is the element whose slots hold the most varying prose. Within it, fixed texts and link
-lists are the site's furniture unless they stand in plain running text. Tags and class names that
-mark menus, adverts and the like are heeded as well, which matters most for sites of few pages.
+article is the element whose slots hold the most varying prose. Within it, boxes of fixed text,
+links, short notes or trailing records are the site's furniture. Tags and class names that mark
+menus, adverts and the like are heeded as well, which matters most for sites of few pages.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -17,6 +18,8 @@ _PAGES_FOR_FIXED_TEXT = 4
 _FIXED_TEXT_WEIGHT = 0.01
 # What a headline nearby, or a tag or class name such as "article", multiplies an element's prose by.
 _SIGN_WEIGHT = 3
+# A box whose texts are on average this much shorter than paragraphs holds bylines or adverts.
+_NOTE_SHARE = 0.4
 
 
 class _Place(NamedTuple):
@@ -50,10 +53,7 @@ def main_text(matched: Node) -> str:
         return ""
     body = _densest_element(clean)
     region = _whole_article(body)
-    inside = [place for place in clean if place.is_within(region)]
-    # If most of the article is fixed, the site's pages are copies, and that is no furniture.
-    varies = sum(-place.text.chars if place.is_fixed else place.text.chars for place in inside) > 0
-    kept = [place for place in inside if not _is_furniture(place, region, body, varies)]
+    kept = _without_furniture([place for place in clean if place.is_within(region)], region, body)
     if not any(place.text.chars for place in kept):
         return ""
     if not any(place.tag == "h1" for place in kept):
@@ -145,14 +145,39 @@ def _whole_article(body: tuple[Node, ...]) -> tuple[Node, ...]:
     return body
 
 
-def _is_furniture(
-    place: _Place, region: tuple[Node, ...], body: tuple[Node, ...], varies: bool
-) -> bool:
-    inner = place.path[len(body if place.is_within(body) else region) :]
-    if all(node.label in PROSE_TAGS or node.label == "section" for node in inner):
-        return False
-    mostly_links = place.text.link_chars > 2 * place.text.chars
-    return (varies and place.is_fixed) or (mostly_links and place.tag != "h1")
+def _without_furniture(
+    places: list[_Place], region: tuple[Node, ...], body: tuple[Node, ...]
+) -> list[_Place]:
+    """All plain running text of a region, and those of its boxes that read like the article."""
+
+    def boxes_around(place: _Place) -> list[Node]:
+        inner = place.path[len(body if place.is_within(body) else region) :]
+        return [node for node in inner if node.label not in PROSE_TAGS and node.label != "section"]
+
+    plain = [place for place in places if not boxes_around(place)]
+    boxed = [place for place in places if boxes_around(place)]
+    # If most of the article is fixed, the site's pages are copies, and that is no furniture.
+    varies = sum(-place.text.chars if place.is_fixed else place.text.chars for place in places) > 0
+    # A box stands out only where the article's own paragraphs need none.
+    paragraphs = [place.text for place in plain if place.tag not in HEADINGS]
+    longest = max((text.chars / text.occurrences for text in paragraphs), default=0)
+    end = max((block.number for text in paragraphs for block in text.blocks), default=math.inf)
+
+    def is_furniture(place: _Place) -> bool:
+        text, boxes = place.text, boxes_around(place)
+        links = text.link_chars > 2 * text.chars and place.tag != "h1"
+        named = place.tag in ("p", "div") and any("." in node.label for node in boxes)
+        note = named and text.chars < _NOTE_SHARE * longest * text.occurrences
+        records = any(node.repeated and _is_record(node) for node in boxes)
+        return (varies and place.is_fixed) or links or note or (records and place.first_block > end)
+
+    return plain + [place for place in boxed if not is_furniture(place)]
+
+
+def _is_record(node: Node) -> bool:
+    """Whether an element has fields, as a comment has its author, and is no section of a text."""
+    tags = {traits(part.label).tag for part in node.parts}
+    return len(node.parts) > 1 and "div" in tags and tags.isdisjoint(HEADINGS)
 
 
 def _headline(
@@ -167,7 +192,8 @@ def _headline(
             return False
         if place.is_within(region):
             return bool(marked) and len(region) > 1 and place.tag in HEADINGS
-        return place.tag == "h1" and not place.is_fixed and (not marked or place.is_within(vicinity))
+        near = not marked or place.is_within(vicinity)
+        return place.tag == "h1" and near and not place.is_fixed
 
     titles = [place for place in places if place.first_block < first_block and is_title(place)]
     return [max(titles, key=lambda place: (place.tag == "h1", place.first_block))] if titles else []

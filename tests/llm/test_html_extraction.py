@@ -29,6 +29,10 @@ LAYOUTS = {
     "obscure": """<div class=q1>{menu}</div>{banner}<div class=q2>{advert}</div>
         <div class=q3><h1>{title}</h1>{body}<div class=q4>Sign up for our letters</div>
         <div class=q5>{menu}</div></div><div class=q6>{comments}</div><div class=q7>{legal}</div>""",
+    "one box": """<div>{menu}</div><div class=q1><h1>{title}</h1><div class=q2>by {number}</div>
+        {paragraphs}<p class=q3>Offer {number}</p><div class=q4>{comments}</div></div>""",
+    "divisions": """<div class=q1>{advert}</div><h1>{title}</h1><div class=q2>{divisions}</div>
+        <div class=q3>{menu}</div>""",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}</table>
         <div>{legal}</div>""",
 }
@@ -47,6 +51,8 @@ def made_up_page(random: Random, layout: str) -> tuple[str, str]:
     page = LAYOUTS[layout].format(
         title=title,
         body="".join(random.choice(forms).format(block) for block in blocks),
+        paragraphs="".join(f"<p>{block}</p>" for block in blocks),
+        divisions="".join(f"<div class=t>{block}</div>" for block in blocks),
         menu=f"<ul>{''.join(links)}</ul>",
         banner=random.choice(["", "<div class=k9>We would like to count your visit</div>"]),
         advert=prose(random, 12),
