@@ -2,20 +2,32 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratokeep.functions.events import DELETED
-from stratokeep.functions.times import HOUR_SECONDS, format_event_time, hour_of_day, hour_start
-from stratokeep.operators.activity import distinct_changes
-from stratokeep.operators.keyed import first_per_key
-from stratokeep.storage import materialize
+from stratokeep.functions.events import DELETED, OBJECT
+from stratokeep.functions.times import (
+    HOUR_SECONDS,
+    format_event_time,
+    hour_of_day,
+    hour_start,
+    parse_event_time,
+)
+from stratokeep.operators.activity import changes, distinct_changes
+from stratokeep.operators.keyed import aggregate_by, window_by
+from stratokeep.storage import materialize, measured
 
 # Fewer changes in an hour are never an incident.
 MIN_CHANGES = 10
 
 # An hour of the day is pulled towards the bucket's overall rate as if by this many more days.
 _PRIOR_DAYS = 7
+# A level is routine if so many other days reach it, and one day in eight, as a weekly job does.
+_ROUTINE_DAYS, _ROUTINE_DAY_SHARE = 3, 1 / 8
+# It is also routine if so many other hours reach it, and half of all hours.
+_ROUTINE_HOURS, _ROUTINE_HOUR_SHARE = 12, 1 / 2
+# An hour that adds over so many objects for each one that it hits is an upload.
+_UPLOAD_RATIO = 4
 # An incident's start is put at the earliest second whose log-likelihood is this near the best.
 _ONSET_TOLERANCE = 3.0
 # Its first notifications may be lost or late: the snapshot keeps this many of its mean gaps away.
@@ -23,19 +35,9 @@ _SAFETY_GAPS = 5
 
 
 def hourly_volume(events: DataFrame) -> DataFrame:
-    """Per bucket and UTC hour, its ``changes`` and the ``deletes`` among them.
-
-    ``delivered`` says whether any came as a notification, and not as an import without sequencer.
-    """
-    return (
-        distinct_changes(events)
-        .groupBy("bucketname", hour_start(F.col("instant")).alias("hour_start"))
-        .agg(
-            F.count("*").alias("changes"),
-            F.count_if(F.col("eventname") == DELETED).alias("deletes"),
-            (F.count_if(F.col("sequencer") != "") > 0).alias("delivered"),
-        )
-    )
+    """Per bucket and UTC hour, the number of its distinct ``changes``."""
+    hour = hour_start(F.col("instant")).alias("hour_start")
+    return distinct_changes(events).groupBy("bucketname", hour).agg(F.count("*").alias("changes"))
 
 
 def learn_baseline(hours: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -81,95 +83,136 @@ def score_hours(hours: DataFrame, baseline: DataFrame) -> DataFrame:
     )
 
 
-def find_incidents(hours: DataFrame, factor: float = 5.0) -> DataFrame:
-    """One row per run of consecutive hours in which a bucket changed far more than is normal.
+def suggest_snapshot_times(events: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Every incident of every bucket, with the last safe ``snapshot_time`` before it.
+
+    An incident is a run of hours that each hit, that is, overwrite or delete, over ``factor`` times
+    as many existing objects as is routine in the bucket. New objects are no loss, so filling a
+    bucket is never an incident. The start is narrowed to the second by a Poisson change point test
+    over the first hour and the hour before, erring on the early side: a snapshot that is too early
+    undoes a few good changes, whereas a late one keeps damage.
+    """
+    if factor <= 1:
+        raise ValueError(f"the factor must be above 1; got {factor}")
+    first_hit = F.min(F.when(F.col("hits") > 0, F.col("hour")))
+    seconds, log = measured(_hits_by_second(events), first_hour=first_hit)
+    seconds = materialize(seconds, "hits")
+    sums = [F.sum(name).alias(name) for name in ("hits", "deletes", "additions")]
+    hours = seconds.groupBy("bucketname", "hour").agg(*sums)
+    routine = _routine_levels(hours, log.get["first_hour"] or 0)
+    incidents = materialize(_incidents(hours.join(routine, "bucketname"), factor), "incidents")
+    number = F.row_number().over(Window.partitionBy("bucketname").orderBy("first_hour"))
+    return incidents.join(_onsets(seconds, incidents), ["bucketname", "first_hour"]).select(
+        "bucketname",
+        number.alias("incident_no"),
+        format_event_time(F.timestamp_seconds("safe_second")).alias("snapshot_time"),
+        F.timestamp_seconds("onset").alias("incident_start"),
+        F.col("kind").alias("incident_kind"),
+        F.col("hours").alias("incident_hours"),
+        F.col("hits").alias("objects_hit"),
+        F.col("routine").alias("routine_per_hour"),
+    )
+
+
+def _hits_by_second(events: DataFrame) -> DataFrame:
+    """Per bucket and epoch second: the objects hit, the ``deletes`` among them, and the additions.
 
-    Normal is the upper quartile of the bucket's own active hours, which a short incident does not
-    move, so no clean training period is needed. An incident hour exceeds it ``factor`` times. The
-    windows hold one row per hour of a bucket, however large the log is.
+    An object counts once per hour, at its first change, so a constantly rewritten one is no burst.
+    In the hour in which the log first sees it, by its creation, it is an addition.
     """
-    count, hour = F.col("changes"), F.unix_seconds("hour_start")
-    bucket = Window.partitionBy("bucketname")
-    unusual = hours.withColumn("normal", F.percentile(count, 0.75).over(bucket)).where(
-        (count >= MIN_CHANGES) & (count > F.col("normal") * factor)
+    second, deleted = F.col("second"), F.col("eventname") == DELETED
+    instant = parse_event_time(F.col("eventtime"))
+    timed = changes(events).withColumn("second", F.unix_seconds(instant))
+    touches = aggregate_by(
+        timed.where(second.isNotNull()).withColumn("hour", F.floor(second / HOUR_SECONDS)),
+        [*OBJECT, "hour"],
+        F.min(second).alias("second"),
+        F.min(F.when(~deleted, second)).alias("created_at"),
+        F.bool_or(deleted).alias("deleted"),
     )
-    streak = hour - F.row_number().over(bucket.orderBy("hour_start")).cast("bigint") * HOUR_SECONDS
-    mostly_deletes = F.sum("deletes") * 2 > F.sum(count)
+    added = F.col("created_at").eqNullSafe(F.min(second).over(window_by(*OBJECT)))
     return (
-        unusual.withColumn("streak", streak)
-        .groupBy("bucketname", "streak")
+        touches.withColumn("hit", ~added)
+        .groupBy("bucketname", "hour", "second")
         .agg(
-            F.min("hour_start").alias("first_hour"),
-            F.count("*").alias("hours"),
-            F.when(mostly_deletes, "mass_delete").otherwise("mass_write").alias("kind"),
-            F.sum(count).alias("changes"),
-            F.max(count).alias("peak_per_hour"),
-            F.max("normal").alias("normal_per_hour"),
+            F.count_if("hit").alias("hits"),
+            F.count_if(F.col("hit") & F.col("deleted")).alias("deletes"),
+            F.count_if(~F.col("hit")).alias("additions"),
         )
-        .drop("streak")
     )
 
 
-def suggest_snapshot_times(events: DataFrame, factor: float = 5.0) -> DataFrame:
-    """Per bucket with an incident, the last safe ``snapshot_time`` before its first one.
+def _routine_levels(hours: DataFrame, log_start: int) -> DataFrame:
+    """Per bucket, the hits in an hour that are ``routine``, by the ranks of its days and hours.
 
-    Hourly counts find the incident. Its start is then narrowed to the second by a Poisson change
-    point test over its first hour and the hour before, erring on the early side: a snapshot that
-    is too early undoes a few good changes, whereas a late one keeps damage.
+    Idle time counts from the bucket's first change or the log's start, whichever is later. The top
+    ranks never count, so an incident does not raise its own bar. A bucket has one row per hour.
     """
-    if factor <= 1:
-        raise ValueError(f"the factor must be above 1; got {factor}")
-    # Hours with nothing but imported rows date from before the log, and would dilute "normal".
-    incidents = find_incidents(hourly_volume(events).where("delivered"), factor)
-    later = F.count("*").over(Window.partitionBy("bucketname")) - 1
-    incidents = incidents.withColumn("later_incidents", later)
-    first = materialize(first_per_key(incidents, ["bucketname"], ["first_hour"]), "incidents")
-    return first.join(_onsets(events, first), "bucketname").select(
-        "bucketname",
-        format_event_time(F.timestamp_seconds("safe_second")).alias("snapshot_time"),
-        F.timestamp_seconds("onset").alias("incident_start"),
-        F.col("kind").alias("incident_kind"),
-        F.col("hours").alias("incident_hours"),
-        F.col("changes").alias("incident_changes"),
-        "normal_per_hour",
-        "later_incidents",
+    days = hours.groupBy("bucketname", F.floor(F.col("hour") / 24)).agg(
+        F.collect_list("hits").alias("hits"),
+        F.min("hour").alias("first"),
+        F.max("hour").alias("last"),
     )
+    span = F.max("last") - F.greatest(F.min("first"), F.lit(log_start)) + 1
+
+    def reached(levels: Column, least_others: int, others: Column) -> Column:
+        rank = F.greatest(F.lit(least_others), others.cast("int"))
+        return F.get(F.sort_array(levels, asc=False), rank)
 
+    peaks, all_hours = F.collect_list(F.array_max("hits")), F.flatten(F.collect_list("hits"))
+    routine = F.greatest(
+        reached(peaks, _ROUTINE_DAYS, span / 24 * _ROUTINE_DAY_SHARE),
+        reached(all_hours, _ROUTINE_HOURS, span * _ROUTINE_HOUR_SHARE),
+        F.lit(1),
+    )
+    return days.groupBy("bucketname").agg(routine.alias("routine"))
 
-def _onsets(events: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Per bucket, as epoch seconds: the ``onset`` of the incident, and a ``safe_second`` before."""
-    first_hour = F.unix_seconds("first_hour")
-    gain = F.log(F.col("peak_per_hour") / F.col("normal_per_hour"))
-    extra_rate = (F.col("peak_per_hour") - F.col("normal_per_hour")) / HOUR_SECONDS
+
+def _incidents(hours: DataFrame, factor: float) -> DataFrame:
+    """One row per run of a bucket's consecutive hours with far more hits than its ``routine``."""
+    hits = F.col("hits")
+    unusual = (hits >= MIN_CHANGES) & (hits > F.col("routine") * factor)
+    streak = F.col("hour") - F.row_number().over(Window.partitionBy("bucketname").orderBy("hour"))
+    mostly_deletes = F.sum("deletes") * 2 > F.sum(hits)
+    return (
+        hours.where(unusual & (F.col("additions") <= hits * _UPLOAD_RATIO))
+        .withColumn("streak", streak)
+        .groupBy("bucketname", "streak", "routine")
+        .agg(
+            F.min("hour").alias("first_hour"),
+            F.count("*").alias("hours"),
+            F.when(mostly_deletes, "mass_delete").otherwise("mass_overwrite").alias("kind"),
+            F.sum(hits).alias("hits"),
+            F.max(hits).alias("peak"),
+        )
+    )
+
+
+def _onsets(seconds: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Per incident, as epoch seconds: its ``onset``, and a ``safe_second`` before that."""
+    extra_rate = (F.col("peak") - F.col("routine")) / HOUR_SECONDS
     spans = incidents.select(
         "bucketname",
-        format_event_time(F.timestamp_seconds(first_hour - HOUR_SECONDS)).alias("since"),
-        format_event_time(F.timestamp_seconds(first_hour + HOUR_SECONDS - 1)).alias("until"),
-        gain.alias("gain"),
+        "first_hour",
+        F.explode(F.array(F.col("first_hour") - 1, "first_hour")).alias("hour"),
+        F.log(F.col("peak") / F.col("routine")).alias("gain"),
         extra_rate.alias("extra_rate"),
         F.ceil(_SAFETY_GAPS / extra_rate).alias("margin"),
     )
-    nearby = events.join(spans, "bucketname").where(
-        F.col("eventtime").between(F.col("since"), F.col("until"))
-    )
-    # At most 7,200 rows per bucket reach the windows.
-    seconds = (
-        distinct_changes(nearby)
-        .groupBy("bucketname", F.unix_seconds("instant").alias("second"))
-        .agg(F.count("*").alias("changes"))
-        .join(spans, "bucketname")
-    )
-    bucket = Window.partitionBy("bucketname")
-    changes_from_here = F.sum("changes").over(bucket.orderBy(F.desc("second")))
-    seconds_from_here = F.max("second").over(bucket) - F.col("second")
-    likelihood = changes_from_here * F.col("gain") - seconds_from_here * F.col("extra_rate")
+    # At most 7,200 rows per incident reach the windows.
+    incident = Window.partitionBy("bucketname", "first_hour")
+    hits_from_here = F.sum("hits").over(incident.orderBy(F.desc("second")))
+    seconds_from_here = F.max("second").over(incident) - F.col("second")
+    likelihood = hits_from_here * F.col("gain") - seconds_from_here * F.col("extra_rate")
     # The margin stops at the last ordinary change, so that it undoes nothing more.
-    previous_change = F.lag("second").over(bucket.orderBy("second"))
+    previous_change = F.lag("second").over(incident.orderBy("second"))
     safe_second = F.greatest(previous_change, F.col("second") - F.col("margin"))
     return (
-        seconds.withColumns({"likelihood": likelihood, "safe_second": safe_second})
-        .withColumn("best", F.max("likelihood").over(bucket))
+        seconds.join(spans, ["bucketname", "hour"])
+        .withColumns({"likelihood": likelihood, "safe_second": safe_second})
+        .where(F.col("hits") > 0)
+        .withColumn("best", F.max("likelihood").over(incident))
         .where(F.col("likelihood") >= F.col("best") - _ONSET_TOLERANCE)
-        .groupBy("bucketname")
+        .groupBy("bucketname", "first_hour")
         .agg(F.min("second").alias("onset"), F.min("safe_second").alias("safe_second"))
     )

@@ -30,8 +30,8 @@ def flag_unusual_hours(lake: Lake, output_dir: str, *, first_day: str, last_day:
         return run.table("scores", incidents.score_hours(later_hours, baseline))
 
 
-def suggest_snapshot_times(lake: Lake, output_dir: str, *, factor: float = 5.0) -> DataFrame:
-    """Propose a snapshot time for each bucket whose change rate once rose ``factor`` times."""
+def suggest_snapshot_times(lake: Lake, output_dir: str, *, factor: float = 3.0) -> DataFrame:
+    """Propose a snapshot time for each time that a bucket lost ``factor`` times the usual."""
     suggestions = incidents.suggest_snapshot_times(lake.table("object_events"), factor)
     with Run(lake.spark, output_dir) as run:
         return run.table("suggestions", suggestions)

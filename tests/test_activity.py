@@ -10,10 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stratokeep.operators import activity
+from stratokeep.operators import activity, incidents, recovery
 from stratokeep.queries import activity as queries
 from tests.awkward_lake import awkward_tables
-from tests.support import BEFORE, CREATED, DELETED, event, instant, rows
+from tests.support import BEFORE, CREATED, DELETED, bag, event, instant, rows
 
 START, TRAINING_END = instant("2024-01-01"), instant("2024-01-20")
 
@@ -147,6 +147,8 @@ INCIDENTS = {
     "wiped": (instant("2024-01-22T03:17:40"), 0.5, DELETED),
     "encrypted": (instant("2024-01-24T10:58:30"), 3, CREATED),
 }
+SECOND_INCIDENT = instant("2024-01-28"), 1, CREATED
+LONG_AGO = "2021-06-01T00:00:00Z"
 
 
 @pytest.fixture
@@ -154,9 +156,9 @@ def month_with_incidents(make_lake) -> str:
     random, events = Random(11), []
     for bucket in [*INCIDENTS, "calm"]:
         events += poisson_events(random, bucket, START, 30 * 24, office_hours)
-    for bucket, (start, hours, name) in INCIDENTS.items():
-        events += poisson_events(random, bucket, start, hours, lambda _: 900, name)
-    events += poisson_events(random, "wiped", instant("2024-01-28"), 1, lambda _: 900)
+    for bucket, (start, hours, name) in [*INCIDENTS.items(), ("wiped", SECOND_INCIDENT)]:
+        damage = poisson_events(random, bucket, start, hours, lambda _: 900, name)
+        events += damage + [event(row["key"], LONG_AGO, "old", bucket=bucket) for row in damage]
     imported = [log_time(START - timedelta(hours=hour)) for hour in range(1, 5000)]
     events += [event("old", time, bucket="calm") for time in imported]
     return make_lake(object_events=events).root
@@ -176,13 +178,56 @@ def test_the_baseline_predicts_held_out_hours_and_flags_only_incidents(spark, mo
     assert rows(queries.bucket_activity_anomalies(spark, month_with_incidents)) == scores
 
 
-def test_the_suggested_time_lies_just_before_the_first_incident(spark, month_with_incidents):
+def test_a_suggested_time_lies_just_before_each_incident(spark, month_with_incidents):
+    starts = {
+        ("wiped", 1, "mass_delete"): INCIDENTS["wiped"][0],
+        ("wiped", 2, "mass_overwrite"): SECOND_INCIDENT[0],
+        ("encrypted", 1, "mass_overwrite"): INCIDENTS["encrypted"][0],
+    }
     suggestions = queries.suggest_recovery_time(spark, month_with_incidents)
-    found = rows(suggestions, "bucketname", "incident_kind", "later_incidents", "snapshot_time")
-    kinds = {row[:3] for row in found}
-    assert kinds == {("wiped", "mass_delete", 1), ("encrypted", "mass_write", 0)}
-    for bucket, *_, snapshot_time in found:
-        assert timedelta(0) < INCIDENTS[bucket][0] - instant(snapshot_time) < timedelta(minutes=2)
+    found = rows(suggestions, "bucketname", "incident_no", "incident_kind", "snapshot_time")
+    assert sorted(row[:3] for row in found.elements()) == sorted(starts)
+    for row in found:
+        assert timedelta(0) < starts[row[:3]] - instant(row[3]) < timedelta(minutes=2)
+
+
+def sweep(bucket: str, objects: int, start: str, minutes: int, version: str) -> list[dict]:
+    """One event for each of a bucket's first objects, evenly spread; 'marker' deletes them."""
+    name, gap = DELETED if version == "marker" else CREATED, timedelta(minutes=minutes) / objects
+    return [
+        event(f"k{at}", log_time(instant(start) + at * gap), version, name, bucket=bucket)
+        for at in range(objects)
+    ]
+
+
+def test_a_recovery_to_each_suggested_time_brings_the_lost_objects_back(make_lake):
+    nights = [f"2024-01-{day:02d}T02:00" for day in range(1, 22)]
+    tuesdays = [f"2024-01-{day:02d}" for day in range(2, 31, 7)]
+    events = [
+        *sweep("cold archive", 3000, "2020-01-01", 900_000, "good"),
+        *sweep("nearly idle", 500, LONG_AGO, 1, "good"),
+        *[event("note", f"2024-01-0{day}T09:00:00Z", "v", bucket="nearly idle") for day in "258"],
+        *sweep("bulk load", 1300, "2024-01-01T00:00:30", 150, "good"),
+        *sweep("just loaded", 400, "2024-01-21T13:30", 20, "good"),
+        *[row for night in nights[:-1] for row in sweep("nightly", 100, night, 10, night)],
+        *sweep("nightly", 100, nights[-1], 10, "good"),
+        *sweep("nightly", 2000, LONG_AGO, 1, "good"),
+        *[row for night in nights for row in sweep("unharmed", 300, night, 90, night)],
+        *[row for day in tuesdays for row in sweep("weekly", 90, day, 5, "v")],
+        *sweep("uploads", 2000, "2024-01-10", 30, "good"),
+    ]
+    lost = {"cold archive": 3000, "nearly idle": 500, "bulk load": 700}
+    lost |= {"just loaded": 400, "nightly": 1500}
+    for bucket, objects in lost.items():
+        events += sweep(bucket, objects, "2024-01-21T14:10", 40, "marker")
+    log = make_lake(object_events=events).table("object_events")
+
+    suggested = rows(incidents.suggest_snapshot_times(log), "bucketname", "snapshot_time")
+    assert sorted(bucket for bucket, _ in suggested.elements()) == sorted(lost)
+    for bucket, snapshot_time in suggested:
+        decisions = recovery.recovery_decisions(log.where(log.bucketname == bucket), snapshot_time)
+        plan = rows(recovery.planned_actions(decisions), "action", "key", "version")
+        assert plan == bag(*[("copy", f"k{at}", "good") for at in range(lost[bucket])])
 
 
 def test_an_empty_log_has_no_incidents(spark, make_lake):
