@@ -1,13 +1,19 @@
 """Stored tables that take their changes in batches, by key."""
 
+import posixpath
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stratokeep.operators.keyed import aggregate_by, join_on, last_per_key
 from stratokeep.sinks.runs import MARKER, Run, finished_runs
+from stratokeep.storage import Folder
+
+_ROWS_PER_PAGE = 1000
+# More keys than this would touch most pages anyway.
+_MOST_LISTED_KEYS = 256
 
 
 @dataclass(frozen=True)
@@ -16,8 +22,9 @@ class KeyedTable:
 
     Each batch is published as a run that holds only its own rows, and a read picks each key's
     winner: the row with the greatest ``order`` columns, then the one from the latest batch. Once
-    a read would span ``runs_per_read`` runs, the next batch is written as a full copy, after
-    which the rows of earlier runs are no longer needed.
+    a read would span ``runs_per_read`` runs, the next batch takes in the newest of them, back to
+    one that is far larger than those together. So small batches never rewrite a large table, and
+    a row is rewritten only a logarithmic number of times.
     """
 
     spark: SparkSession
@@ -43,7 +50,7 @@ class KeyedTable:
 
     def stored_rows(self) -> DataFrame:
         """The rows that a read chooses from, each with the ``batch`` that brought it."""
-        return self._scan(self._live_folders())
+        return self._scan(self.last_notes().get("live_runs", []))
 
     def upsert(self, changes: DataFrame, batch: int, **notes) -> bool:
         """Apply ``changes``, all or nothing, and record ``notes`` with them.
@@ -51,33 +58,59 @@ class KeyedTable:
         Batch numbers must rise. A batch that was applied already is ignored, so a job that
         stopped may safely send it again. Returns whether the batch was new.
         """
-        last = self.last_notes().get("batch")
-        if last is not None and batch <= last:
+        before = self.last_notes()
+        if before and batch <= before["batch"]:
             return False
         rows = changes.withColumn("batch", F.lit(batch).cast("bigint"))
-        live = self._live_folders()
-        full_copy = len(live) >= self.runs_per_read
-        if full_copy:
-            rows = self._winners(self._scan(live).unionByName(rows))
+        live = before.get("live_runs", [])
+        kept = self._runs_to_keep([size for _, size in live])
+        if live[kept:]:
+            rows = self._winners(self._scan(live[kept:]).unionByName(rows))
         with Run(self.spark, self.location) as run:
-            rows.write.parquet(run.path("rows"))
-            run.summary.update(notes, batch=batch, runs_to_read=1 if full_copy else len(live) + 1)
+            self._writer(rows).parquet(run.path("rows"))
+            written = posixpath.basename(run.folder), Folder(self.spark, run.folder).size("rows")
+            run.summary.update(notes, batch=batch, live_runs=[*live[:kept], written])
         return True
 
-    def _live_folders(self) -> list[str]:
-        runs = finished_runs(self.spark, self.location)
-        needed = runs[-runs[-1].summary(self.spark)["runs_to_read"] :] if runs else []
-        return [f"{run.folder}/rows" for run in needed]
+    def _runs_to_keep(self, sizes: list[int]) -> int:
+        if len(sizes) < self.runs_per_read:
+            return len(sizes)
+        kept = len(sizes) - 1
+        while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+            kept -= 1
+        return kept if kept < len(sizes) - 1 else len(sizes)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, batch bigint").parquet(*folders)
+    def _scan(self, runs: list, *more_fields: str) -> DataFrame:
+        reader = self.spark.read.schema(", ".join([self.schema, "batch bigint", *more_fields]))
+        return reader.parquet(*[f"{self.location}/{name}/rows" for name, _ in runs])
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self.keys, [*self.order, "batch"])
 
 
 class GroupedTable(KeyedTable):
-    """A ``KeyedTable`` in which a key has a group of rows, which a batch replaces as a whole."""
+    """A ``KeyedTable`` in which a key has a group of rows, which a batch replaces as a whole.
+
+    Its files are sorted by a hash of the key, so Parquet's page index finds the rows of a few keys.
+    """
+
+    def stored_rows_of(self, wanted: DataFrame) -> DataFrame:
+        """The ``stored_rows`` of the keys in ``wanted``. For few keys, few pages are read."""
+        wanted = wanted.select(self.keys).distinct()
+        rows = self._scan(self.last_notes().get("live_runs", []), "key_hash bigint")
+        hashes = wanted.select(F.xxhash64(*self.keys)).take(_MOST_LISTED_KEYS + 1)
+        if len(hashes) <= _MOST_LISTED_KEYS:
+            # The page index would narrow an IN list only to the span between its extremes.
+            rows = rows.where(" OR ".join(["false", *[f"key_hash = {h}L" for (h,) in hashes]]))
+        return rows.drop("key_hash").join(wanted, self.keys, "left_semi")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        hashed = rows.withColumn("key_hash", F.xxhash64(*self.keys))
+        writer = hashed.sortWithinPartitions("key_hash").write
+        return writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         latest = aggregate_by(rows, self.keys, F.max("batch").alias("batch"))

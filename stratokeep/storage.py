@@ -1,7 +1,11 @@
 """The cluster's shared folder, and the few file operations that DataFrame writers lack."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +17,9 @@ _STEP_SETTINGS = {
     **SKEW_SETTINGS,
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
+_steps_lock = threading.Lock()
+_running_steps: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, ExitStack] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,11 +44,29 @@ def write_table(rows: DataFrame, location: str, partition_by: str | None = None)
 
     Joins on hot keys are split during the write, whatever the session's own settings are.
     """
-    with changed_settings(rows.sparkSession, _STEP_SETTINGS):
+    with _step_settings(rows.sparkSession):
         rows.write.parquet(location, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+@contextmanager
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Steps may run in several threads; the session gets its settings back after the last."""
+    with _steps_lock:
+        if not _running_steps[spark]:
+            _own_settings[spark] = ExitStack()
+            _own_settings[spark].enter_context(changed_settings(spark, _STEP_SETTINGS))
+        _running_steps[spark] += 1
+    try:
+        yield
+    finally:
+        with _steps_lock:
+            _running_steps[spark] -= 1
+            if not _running_steps[spark]:
+                del _running_steps[spark]
+                _own_settings.pop(spark).close()
+
+
 def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table that lasts until the application ends.
 
@@ -111,12 +136,17 @@ class Folder:
         matches = self.system.globStatus(self.path(pattern)) or []
         return sorted(match.getPath().toString()[start:] for match in matches)
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self.system.getContentSummary(self.path(name)).getLength()
+
     def make(self, name: str) -> None:
         """Create a subfolder and its parents."""
         self.system.mkdirs(self.path(name))
 
     def rename(self, name: str, new_name: str) -> None:
-        """Give a file a name that is not taken yet."""
+        """Give a file or folder a path that is not taken yet."""
+        self.system.mkdirs(self.path(new_name).getParent())
         if not self.system.rename(self.path(name), self.path(new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self.root}")
 

@@ -107,8 +107,8 @@ def track_recovery_plan(
         raise ValueError(f"{output_dir} holds a plan for {planned_for}; use another folder")
 
     def replan(batch: DataFrame, batch_id: int) -> None:
-        known = evidence.stored_rows().join(batch.select(OBJECT).distinct(), OBJECT, "left_semi")
-        deciding = object_state.deciding_events(batch.union(known.select(EVENT)), snapshot_time)
+        known = evidence.stored_rows_of(batch).select(EVENT)
+        deciding = object_state.deciding_events(batch.union(known), snapshot_time)
         evidence.upsert(deciding.distinct(), batch_id, snapshot_time=snapshot_time)
         touched = evidence.stored_rows().where(F.col("batch") == batch_id)
         decisions = recovery.decide(recovery.version_claims(touched, snapshot_time))
