@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stratokeep.arguments import check_time
 from stratokeep.functions.events import CREATED, DELETED, EVENT, OBJECT, newly_created, ranked_event
 from stratokeep.operators.keyed import aggregate_by, join_on, window_by
+from stratokeep.storage import materialize
 
 
 def object_events(events: DataFrame) -> DataFrame:
@@ -73,6 +74,19 @@ def last_second_events(events: DataFrame) -> DataFrame:
     return events_at(events, last_times)
 
 
+def changed_histories(events: DataFrame, snapshot_time: str) -> DataFrame:
+    """The log narrowed, into a stored table, to the objects with events after the snapshot.
+
+    A scan of just the recent events finds those objects. Only their hashes are kept, so Spark can
+    broadcast them, by their stored size, for all but the largest incidents, and the older log is
+    then filtered where it lies. A stranger with the same hash does no harm.
+    """
+    events = object_events(events).select(*EVENT, F.xxhash64(*OBJECT).alias("object_hash"))
+    recent = events.where(~up_to(snapshot_time))
+    changed = materialize(recent.select("object_hash").distinct(), "changed-objects")
+    return materialize(events.join(changed, "object_hash", "left_semi").select(EVENT), "histories")
+
+
 def deciding_events(
     events: DataFrame, snapshot_time: str, *, changed_only: bool = False
 ) -> DataFrame:
@@ -82,6 +96,8 @@ def deciding_events(
     no event after the snapshot.
     """
     time, before = F.col("eventtime"), up_to(snapshot_time)
+    if changed_only:
+        events = changed_histories(events, snapshot_time)
     last_times = aggregate_by(
         object_events(events),
         OBJECT,

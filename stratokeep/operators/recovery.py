@@ -18,14 +18,13 @@ from stratokeep.functions.events import (
     OBJECT,
     VERSION,
     newly_created,
-    ranked_event,
     sequencer_key,
     sequencer_text,
 )
 from stratokeep.operators.keyed import aggregate_by, join_on, window_by
 from stratokeep.operators.object_state import (
     deciding_events,
-    last_second_events,
+    events_at,
     latest_rows_with_ties,
     object_events,
     up_to,
@@ -143,7 +142,7 @@ def version_conflicts(events: DataFrame, snapshot_time: str) -> DataFrame:
 
 def files_to_restore(events: DataFrame, snapshot_time: str) -> DataFrame:
     """Every distinct restore candidate, before sequencers decide among them."""
-    deciding = deciding_events(events, snapshot_time, changed_only=True)
+    deciding = materialize(deciding_events(events, snapshot_time, changed_only=True), "deciding")
     before = up_to(snapshot_time)
     candidates = deciding.where(before & _restorable()).select(*VERSION, "sequencer").distinct()
     return join_on(candidates, deciding.where(~before).select(VERSION).distinct(), VERSION, "anti")
@@ -209,20 +208,23 @@ def _slot_outcomes(events: DataFrame, times: list[str]) -> DataFrame:
     slot = F.when(up_to(times[0]), 0)
     for index, time in enumerate(times[1:], start=1):
         slot = slot.when(up_to(time), index)
-    current = last_second_events(events).select(*VERSION, F.lit(True).alias("current")).distinct()
-    rows = join_on(object_events(events), current, VERSION, "left").select(
-        *VERSION,
-        slot.otherwise(len(times)).alias("slot"),
-        ranked_event().alias("event"),
-        (_restorable() & F.col("current").isNull()).alias("eligible"),
+    slotted = object_events(events).withColumn("slot", slot.otherwise(len(times)))
+    seconds = aggregate_by(slotted, [*OBJECT, "slot"], F.max("eventtime").alias("eventtime"))
+    # Both windows hold one row per slot at most.
+    is_last = F.col("slot") == F.max("slot").over(window_by(*OBJECT))
+    sequencer = sequencer_key(F.col("sequencer"))
+    versions = aggregate_by(
+        events_at(events, seconds.withColumn("is_last", is_last)),
+        [*VERSION, "slot", "is_last"],
+        F.max(F.struct(sequencer, "version", "eventname")).alias("top"),
+        F.max(F.when(_restorable(), sequencer)).alias("claim"),
     )
-    claim = F.when(F.col("eligible"), F.struct("event.eventtime", "event.sequencer"))
-    top, version = F.max("event"), sole_text_at_max("version", claim)
-    claimed_last = F.max(claim.eventtime) == top.eventtime
+    current = F.bool_or("is_last").over(window_by(*VERSION))
+    version = sole_text_at_max("version", F.col("claim"))
     return aggregate_by(
-        rows,
+        versions.withColumn("claim", F.when(~current, F.col("claim"))),
         [*OBJECT, "slot"],
-        F.struct(top.eventname.alias("eventname")).alias("top"),
-        F.when(claimed_last, version).alias("version"),
-        (claimed_last & version.isNull()).alias("conflict"),
+        F.struct(F.max("top").eventname.alias("eventname")).alias("top"),
+        version.alias("version"),
+        ((F.count("claim") > 0) & version.isNull()).alias("conflict"),
     )
