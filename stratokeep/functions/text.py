@@ -1,6 +1,7 @@
 """Text expressions: CSV fields, percent-encoding and strict JSON."""
 
 import re
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# A field name that no input can know, and so cannot forge.
+_UNGUESSABLE = f"field_{uuid.uuid4().hex}"
+
 # Possessive quantifiers keep Java's matcher from recursing on long fields.
 _QUOTED_CONTENT = '(?:[^"]++|"")*+'
 
@@ -92,16 +96,17 @@ def json_object(text: Column, fields: str) -> Column:
     """The given DDL ``fields`` of a JSON object; null unless the text is one complete object.
 
     ``from_json`` alone accepts cut-off text and ignores what follows the object. The text is
-    therefore read as the only element of a list, which must close for the last field to be seen.
+    therefore read as the first element of a list, whose second element must be the one put there.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    schema = f"values array<struct<{fields}>>, closed boolean, corrupt string"
+    name = _UNGUESSABLE
+    wrapped = F.concat(F.lit(f'{{"{name}":['), text, F.lit(f',{{"{name}":true}}]}}'))
+    schema = f"{name} array<struct<{fields}, {name} boolean>>, corrupt string"
     parsed = F.from_json(wrapped, schema, _STRICT_JSON)
 
     def only_value(document: Column) -> Column:
-        values = document["values"]
-        complete = document["closed"] & document["corrupt"].isNull() & (F.size(values) == 1)
-        return F.when(complete, F.get(values, 0))
+        values = document[name]
+        complete = F.get(values, 1)[name] & document["corrupt"].isNull()
+        return F.when(complete, F.get(values, 0).dropFields(name))
 
     # The one-element transform names the parsed value, so the text is parsed once.
     return F.get(F.transform(F.array(parsed), only_value), 0)

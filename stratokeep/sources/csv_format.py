@@ -1,5 +1,7 @@
 """The CSV dialect of manifests, reports and inventories: RFC 4180, nothing trimmed."""
 
+import uuid
+
 from pyspark.sql import DataFrameReader, SparkSession
 
 _DIALECT = {
@@ -15,8 +17,8 @@ _DIALECT = {
 WRITE_OPTIONS = {**_DIALECT, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 # With its default null marker Spark reads a pair of quotes as null too. Naming a marker that no
-# file holds leaves only unquoted empty fields to be null.
-_READ_OPTIONS = {**_DIALECT, "multiLine": "true", "nullValue": "\0null\0", "mode": "FAILFAST"}
+# file can know leaves only unquoted empty fields to be null.
+_READ_OPTIONS = {**_DIALECT, "multiLine": "true", "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
 
 
 def csv_reader(spark: SparkSession, schema) -> DataFrameReader:

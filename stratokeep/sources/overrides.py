@@ -2,7 +2,8 @@
 
 A file may be of any size, so it is never put together. JSON strings cannot span lines, which
 lets each line be cut at its opening braces on its own. Counting the braces numbers the pieces,
-and only the pieces of one object are joined and parsed.
+and only the pieces of one object are joined and parsed. Before that, files whose tokens cannot make
+such an array are set aside by an aggregate, so that none of their text is ever joined.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,7 @@ _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _MEMBER = f"{_STRING}{_SPACE}:{_SPACE}(?:{_STRING}|null){_SPACE}"
 _OBJECT = rf"\{{{_SPACE}(?:{_MEMBER}(?:,{_SPACE}{_MEMBER})*+)?\}}"
+_TOKENS = rf"\A(?:[\[\]{{}}:, \t\r\n]++|{_STRING}|null)*+\z"
 # The text before the first object, or an object and its separator. Either may close the array.
 _SEGMENT = rf"\A(?:{_SPACE}\[{_SPACE}\]?|{_OBJECT}{_SPACE}[,\]]){_SPACE}\z"
 
@@ -30,7 +32,9 @@ def parse_override_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     'unreadable_file' or 'empty_file'.
     """
     text = F.col("text")
-    segments = _segments(lines).select(
+    garbled = materialize(_garbled_files(lines), "garbled-files")
+    filled_lines = lines.where(F.col("line").rlike(r"[^ \t\r\n]"))
+    segments = _segments(filled_lines.join(garbled, "file_name", "left_anti")).select(
         "file_name",
         "entry_pos",
         text.rlike(_SEGMENT).alias("well_formed"),
@@ -62,13 +66,38 @@ def parse_override_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             settings.cast("array<struct<origin_id string, domain string>>").alias("settings"),
         )
     )
-    return entries, unusable_files
+    return entries, unusable_files.union(garbled.withColumn("reason", F.lit("unreadable_file")))
+
+
+def _garbled_files(lines: DataFrame) -> DataFrame:
+    """The files with anything but JSON tokens, or with numbers of them that do not add up."""
+    shape = F.col("shape")
+
+    def total(token: str) -> Column:
+        return F.sum(F.octet_length(shape) - F.octet_length(F.replace(shape, F.lit(token))))
+
+    members, objects = total(":"), total("{")
+    plausible = (
+        F.bool_and("only_tokens")
+        & (total("[") == 1)
+        & (total("]") == 1)
+        & (total("}") == objects)
+        & (total("v") == 2 * members)
+        & ((members == 0) | (objects > 0))
+        & total(",").between(members - 1, members + objects)
+    )
+    shapes = lines.select(
+        "file_name",
+        F.col("line").rlike(_TOKENS).alias("only_tokens"),
+        F.regexp_replace("line", f"{_STRING}|null", "v").alias("shape"),
+    )
+    files = shapes.groupBy("file_name").agg(plausible.alias("plausible"))
+    return files.where(~F.col("plausible")).select("file_name")
 
 
 def _segments(lines: DataFrame) -> DataFrame:
     """Each file's text from one opening brace to the next; entry_pos 0 precedes the first."""
     pieces = F.col("pieces")
-    # With its line feed put back even an empty line has a piece, so no file goes missing.
     line = F.concat("line", F.lit("\n"))
     cut = lines.select(
         "file_name", "line_no", F.regexp_extract_all(line, F.lit(_PIECE), 0).alias("pieces")
