@@ -17,6 +17,7 @@ from stratokeep.plans import (
     backups,
     buckets,
     cdn,
+    compute,
     disks,
     dns,
     event_log,
@@ -36,6 +37,8 @@ COMMANDS: dict[str, dict[str, Callable]] = {
     "recovery": {
         "run": recovery.recover,
         "run-by-tag": recovery.recover_by_tag,
+        "load-and-run": recovery.load_and_recover,
+        "from-inventory": recovery.recover_from_inventory,
         "repair-conflicts": recovery.repair_conflicts,
         "readiness": recovery.check_readiness,
         "check": recovery.check_recovery,
@@ -87,10 +90,15 @@ COMMANDS: dict[str, dict[str, Callable]] = {
         "gp2-report": disks.report_gp2_volumes,
         "migrate-to-gp3": disks.migrate_to_gp3,
     },
+    "compute": {
+        "require-tokens": compute.require_session_tokens,
+        "replicate-images": compute.replicate_images,
+    },
     "dns": {"export": dns.export_zones, "resolve": dns.resolve_aliases},
     "restore": {
         "backups": backups.restore_backups,
         "database-dumps": backups.select_database_dumps,
+        "database-users": backups.create_database_users,
         "indices": backups.restore_indices,
     },
     "items": {
@@ -107,6 +115,7 @@ COMMANDS: dict[str, dict[str, Callable]] = {
         "users": imports.import_directory_users,
         "memberships": imports.import_group_memberships,
         "security-group-rules": imports.import_security_group_rules,
+        "all": imports.import_everything,
     },
     "find": {"resources": resources.find_resources, "parameters": resources.find_parameters},
     "lists": {"validate": lists.validate_lists},

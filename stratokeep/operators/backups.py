@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratokeep.functions.text import comma_joined, non_empty
-from stratokeep.operators.keyed import first_per_key, last_per_key
+from stratokeep.operators.keyed import first_per_key, last_per_key, with_found_flag
 from stratokeep.operators.text_joins import join_on_substring
 from stratokeep.operators.versions import latest_versions
 from stratokeep.sources.csv_lists import LINE_ORDER, field
 from stratokeep.sources.listings import LISTING_ORDER, page_entries
+from stratokeep.storage import materialize
 
 SUPPORTED_SERVICES = ["S3", "DynamoDB", "EFS"]
+DATABASE_ROLE = "readWrite"
 
 
 def _last_value_per_key(records: DataFrame, key: str, value: str) -> DataFrame:
@@ -139,6 +141,37 @@ def select_dumps(archives: DataFrame, databases: DataFrame) -> DataFrame:
     return matches.where(host_in_key).select("key", "db_name", "db_host")
 
 
+def database_users(records: DataFrame, databases: DataFrame) -> DataFrame:
+    """Judge each record of the user lists as 'create', 'duplicate' or 'invalid'.
+
+    A user is created once, by the first complete record. ``db_listed`` says whether the record's
+    database is among ``databases``. Of a password only its presence is read.
+    """
+    complete = (field("username") != "") & (field("pwd") != "") & (field("db") != "")
+    users = records.select(
+        "line_no",
+        "file_name",
+        field("username").alias("username"),
+        field("db").alias("db"),
+        complete.alias("complete"),
+    )
+    users = with_found_flag(users, "db", databases.select("db_name"), "db_listed")
+    users = materialize(users, "users")
+    # The winners are joined back by their lines, so a name that is listed very often is no hot key.
+    named = users.where("complete").select("username", *LINE_ORDER)
+    firsts = first_per_key(named, ["username"], LINE_ORDER)
+    firsts = firsts.select(*LINE_ORDER, F.lit(DATABASE_ROLE).alias("role"))
+    status = F.when(F.col("role").isNotNull(), "create").when(F.col("complete"), "duplicate")
+    return users.join(firsts, LINE_ORDER, "left").select(
+        *LINE_ORDER,
+        "username",
+        "db",
+        status.otherwise("invalid").alias("status"),
+        "role",
+        "db_listed",
+    )
+
+
 def _is_hidden(index: Column) -> Column:
     return index.startswith(".")
 

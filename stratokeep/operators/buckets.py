@@ -138,3 +138,29 @@ def inventory_delivery_grants(buckets: DataFrame, destination: str) -> DataFrame
             "source_buckets",
         )
     )
+
+
+def inventory_destination_policy(grants: DataFrame) -> DataFrame:
+    """The ``policy_json`` that lets the accounts of ``inventory_delivery_grants`` deliver reports.
+
+    A bucket has one policy, so its accounts, of which an organisation has few, are gathered.
+    """
+
+    def fields(**values) -> Column:
+        return F.struct(*[F.lit(value).alias(name) for name, value in values.items()])
+
+    accounts = F.sort_array(F.collect_list("source_account"))
+    statement = fields(
+        Sid="InventoryDelivery",
+        Effect="Allow",
+        Principal=fields(Service="s3.amazonaws.com"),
+        Action=F.col("allowed_action"),
+        Resource=F.format_string("arn:aws:s3:::%s/*", "destination"),
+        Condition=fields(
+            StringEquals=fields(**{"aws:SourceAccount": accounts}),
+            ArnLike=fields(**{"aws:SourceArn": "arn:aws:s3:::*"}),
+        ),
+    )
+    policy = F.to_json(fields(Version="2012-10-17", Statement=F.array(statement)))
+    policies = grants.groupBy("destination", "allowed_action").agg(policy.alias("policy_json"))
+    return policies.drop("allowed_action")

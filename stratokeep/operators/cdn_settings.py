@@ -18,10 +18,6 @@ TLS_VERSIONS = [
     "TLSv1.2_2021",
 ]
 
-# The tag that makes the central firewall manager attach the standard firewall.
-FIREWALL_TAG = "WebACL"
-STANDARD_FIREWALL = "Centralized-Public-Base-Global"
-
 
 def tls_changes(distributions: DataFrame, version: str) -> DataFrame:
     """The distributions whose minimum TLS version is set and differs from ``version``."""
@@ -70,17 +66,16 @@ def with_firewalls(distributions: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def enter_maintenance(distributions: DataFrame, acl_id: str) -> DataFrame:
+def enter_maintenance(distributions: DataFrame, acl_id: str, tag_key: str) -> DataFrame:
     """All distributions behind the maintenance firewall, untagged so that it is not replaced."""
     return distributions.withColumns(
-        {"web_acl_id": F.lit(acl_id), "tags": without_tag(F.col("tags"), FIREWALL_TAG)}
+        {"web_acl_id": F.lit(acl_id), "tags": without_tag(F.col("tags"), tag_key)}
     )
 
 
-def leave_maintenance(distributions: DataFrame) -> DataFrame:
+def leave_maintenance(distributions: DataFrame, tag_key: str, tag_value: str) -> DataFrame:
     """All distributions tagged again, for the firewall manager to put the standard one back."""
-    tags = with_tag(F.col("tags"), FIREWALL_TAG, STANDARD_FIREWALL)
-    return distributions.withColumn("tags", tags)
+    return distributions.withColumn("tags", with_tag(F.col("tags"), tag_key, tag_value))
 
 
 def firewall_overview(distributions: DataFrame, mode: str) -> DataFrame:

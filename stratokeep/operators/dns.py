@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from stratokeep.functions.text import or_empty
 from stratokeep.operators.chains import trace_roots
-from stratokeep.operators.keyed import aggregate_by, first_per_key, with_preceding_total
+from stratokeep.operators.keyed import aggregate_by, first_per_key, lookup_key, with_preceding_total
 from stratokeep.sources.listings import page_entries
-from stratokeep.storage import materialize, measured
+from stratokeep.storage import Scratch, materialize, measured
 
 DEFAULT_TTL = 300
 
@@ -15,7 +15,7 @@ DEFAULT_TTL = 300
 def zone_lines(pages: DataFrame, export_time: str) -> DataFrame:
     """The text of every zone that has a readable page: zone_id, line_no (from 1) and line."""
     lines = F.flatten(F.transform("entries", _record_lines))
-    rendered = pages.select("scope_id", "page_no", "ZoneName", lines.alias("lines")).distinct()
+    rendered = pages.select("scope_id", "page_no", "ZoneName", lines.alias("lines"))
     rendered = materialize(rendered.withColumn("size", F.array_size("lines")), "zone-pages")
     readable = rendered.where(F.col("size").isNotNull())
 
@@ -30,8 +30,12 @@ def zone_lines(pages: DataFrame, export_time: str) -> DataFrame:
     headers = first_pages.select(
         "scope_id", F.lit(0).alias("lines_before"), F.array(*header).alias("lines")
     )
-    counted = with_preceding_total(readable, "scope_id", "page_no", "size", "records_before")
-    records = counted.select(
+    # Only the pages' sizes meet by zone. Their text is shuffled once, by page.
+    page = ["scope_id", "page_no"]
+    sizes = readable.select(*page, "size").distinct()
+    counted = with_preceding_total(sizes, *page, "size", "records_before")
+    records = readable.dropDuplicates(page).join(counted, page)
+    records = records.select(
         "scope_id", (F.col("records_before") + len(header)).alias("lines_before"), "lines"
     )
     return (
@@ -111,7 +115,8 @@ def resolve_aliases(pointers: DataFrame) -> DataFrame:
     dead_ends = forks.join(routes.select("fork").distinct(), "fork", "left_anti")
     beyond_forks = routes.unionByName(dead_ends, allowMissingColumns=True)
     at_fork = F.col("fork").isNotNull()
-    return stops.join(beyond_forks, F.col("stop") == F.col("fork"), "left").select(
+    reaches = lookup_key(F.col("stop"), F.col("name")) == lookup_key(F.col("fork"))
+    return stops.join(beyond_forks, reaches, "left").select(
         "name",
         F.when(at_fork, F.col("endpoint")).otherwise(F.col("stop")).alias("endpoint"),
         (F.col("distance") + F.when(at_fork, F.col("hops")).otherwise(0)).cast("int").alias("hops"),
@@ -121,7 +126,8 @@ def resolve_aliases(pointers: DataFrame) -> DataFrame:
 def _search_forks(branches: DataFrame, forks: DataFrame) -> DataFrame:
     """The fewest hops from each fork to each endpoint, given its (fork, stop, distance) branches.
 
-    Each pass carries the routes that have just become shorter one fork further back.
+    Each pass carries the routes that have just become shorter one fork further back, compares
+    them with the known routes to the same endpoints, and writes only those that are shorter again.
     """
     fork_stops = forks.select(F.col("fork").alias("stop"), F.lit(True).alias("to_fork"))
     branches, found = measured(branches.join(fork_stops, "stop", "left"), leads=F.count("to_fork"))
@@ -131,30 +137,37 @@ def _search_forks(branches: DataFrame, forks: DataFrame) -> DataFrame:
     routes = branches.where(F.col("to_fork").isNull()).select(
         "fork", F.col("stop").alias("endpoint"), F.col("distance").alias("hops")
     )
-    best = improved = routes.groupBy(route).agg(shortest)
-    while found.get["leads"]:
-        extended = (
-            branches.where("to_fork")
-            .join(improved.withColumnRenamed("fork", "stop"), "stop")
-            .select(*route, (F.col("distance") + F.col("hops")).alias("hops"))
-        )
-        known_hops = F.min("known_hops")
-        merged = (
-            best.withColumn("known_hops", F.col("hops"))
-            .unionByName(extended, allowMissingColumns=True)
-            .groupBy(route)
-            .agg(shortest, (~known_hops.eqNullSafe(F.min("hops"))).alias("improved"))
-        )
-        merged, found = measured(merged, leads=F.count_if("improved"))
-        merged = materialize(merged, "routes")
-        best, improved = merged.drop("improved"), merged.where("improved").drop("improved")
-    return best
+    routes = routes.groupBy(route).agg(shortest)
+    if not found.get["leads"]:
+        return routes
+    reader = routes.sparkSession.read.schema(routes.schema).option("recursiveFileLookup", True)
+    with Scratch(routes.sparkSession, "routes") as scratch:
+        improved = scratch.table(routes, "pass")
+        while found.get["leads"]:
+            known = reader.parquet(scratch.location)
+            rivals = known.join(improved.select("endpoint").distinct(), "endpoint", "left_semi")
+            extended = (
+                branches.where("to_fork")
+                .join(improved.withColumnRenamed("fork", "stop"), "stop")
+                .select(*route, (F.col("distance") + F.col("hops")).alias("hops"))
+            )
+            shorter = (
+                rivals.withColumn("known_hops", F.col("hops"))
+                .unionByName(extended, allowMissingColumns=True)
+                .groupBy(route)
+                .agg(shortest, F.min("known_hops").alias("known_hops"))
+                .where(~F.col("known_hops").eqNullSafe(F.col("hops")))
+            )
+            shorter, found = measured(shorter.drop("known_hops"), leads=F.count("*"))
+            improved = scratch.table(shorter, "pass")
+        return materialize(known.groupBy(route).agg(shortest), "routes")
 
 
 def with_distributions(resolved: DataFrame, distributions: DataFrame) -> DataFrame:
     """Add the ``distribution_id`` that serves each endpoint; the smallest, if several do."""
     domains = distributions.select(
-        canonical_name(F.col("domain_name")).alias("endpoint"), "distribution_id"
+        canonical_name(F.col("domain_name")).alias("domain"), "distribution_id"
     )
-    owners = aggregate_by(domains, ["endpoint"], F.min("distribution_id").alias("distribution_id"))
-    return resolved.join(owners, "endpoint", "left").select(*resolved.columns, "distribution_id")
+    owners = aggregate_by(domains, ["domain"], F.min("distribution_id").alias("distribution_id"))
+    serves = lookup_key(F.col("endpoint"), F.col("name")) == lookup_key(F.col("domain"))
+    return resolved.join(owners, serves, "left").select(*resolved.columns, "distribution_id")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratokeep.functions.text import no_text, non_empty
-from stratokeep.operators.keyed import first_per_key
+from stratokeep.operators.keyed import first_per_key, lookup_key
 from stratokeep.sources.csv_lists import LINE_ORDER, field, field_at
 from stratokeep.sources.listings import LISTING_ORDER, page_entries
 
@@ -48,8 +48,8 @@ def _with_directory_user(names: DataFrame, user_pages: DataFrame) -> DataFrame:
     return names.join(first.drop(*LISTING_ORDER), "user_name", "left")
 
 
-def _address(resource: str) -> Column:
-    return F.concat(F.lit(f'{resource}["'), "user_name", F.lit('"]'))
+def _address(resource: Column | str, index: str = "user_name") -> Column:
+    return F.concat(F.lit(resource), F.lit('["'), index, F.lit('"]'))
 
 
 def _import_id(local_id: str) -> Column:
@@ -84,9 +84,10 @@ def membership_import_ids(
         F.col("membership_id") != ""
     )
     member = F.col("membership_id").isNotNull()
+    is_user = lookup_key(F.col("user_id"), F.col("user_name")) == lookup_key(F.col("member_id"))
     return (
         _with_directory_user(names, user_pages)
-        .join(memberships, "user_id", "left")
+        .join(memberships.withColumnRenamed("user_id", "member_id"), is_user, "left")
         .where(member | F.col("user_id").isNull())
         .select(
             "user_name",
@@ -132,6 +133,18 @@ def rule_import_ids(records: DataFrame) -> DataFrame:
     )
 
 
+def rule_imports(rules: DataFrame, resource: str) -> DataFrame:
+    """The address and import_id of each distinct valid rule of ``rule_import_ids``."""
+    valid = rules.select("import_id").dropna().distinct()
+    return valid.select(_address(resource, "import_id").alias("address"), "import_id")
+
+
+def membership_imports_by_group(memberships: DataFrame, resource: str) -> DataFrame:
+    """The rows of ``membership_import_ids`` with an address per group, ``{resource}_{group}``."""
+    address = _address(F.concat(F.lit(f"{resource}_"), "group_id")).alias("address")
+    return memberships.where(F.col("status") == "ok").select(address, "import_id").distinct()
+
+
 def _port(text: Column) -> Column:
     """The port that ASCII digits spell, or null."""
     number = F.regexp_extract(text, r"\A0*([0-9]{1,5})\z", 1).try_cast("int")

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stratokeep.functions.text import non_empty
+
 # Running totals are summed within blocks of 2**14 positions, then across the blocks.
 _BLOCK_BITS = 14
 
@@ -49,14 +51,26 @@ def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inne
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
+def lookup_key(name: Column, row_id: Column | None = None) -> Column:
+    """A join key for ``name``, which spreads the rows where that is null by their ``row_id``.
+
+    The side that is looked up gives no ``row_id``. Rows without a name match nothing, as always,
+    but no longer meet in one task of an outer join.
+    """
+    key = F.concat(F.lit("="), name)
+    return key if row_id is None else F.coalesce(key, F.xxhash64(row_id).cast("string"))
+
+
 def with_found_flag(rows: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: whether the one-column table ``ids`` holds the row's ``column``.
 
-    Null and empty ids are never found. ``ids`` may repeat its values.
+    Null and empty ids are never found; such rows are spread by their first column. ``ids`` may
+    repeat its values.
     """
     ids = ids.toDF("_id").where(F.col("_id") != "")
     known = aggregate_by(ids, ["_id"], F.lit(True).alias(flag))
-    joined = rows.join(known, F.col(column) == F.col("_id"), "left")
+    wanted = lookup_key(non_empty(column), F.col(rows.columns[0]))
+    joined = rows.join(known, wanted == lookup_key(F.col("_id")), "left")
     return joined.withColumn(flag, F.col(flag).isNotNull()).drop("_id")
 
 

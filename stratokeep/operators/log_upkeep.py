@@ -25,12 +25,17 @@ def event_defect() -> Column:
 
 def unseen_events(arrivals: DataFrame, log: DataFrame) -> DataFrame:
     """The first line of each event in ``arrivals`` that ``log`` does not hold yet."""
+    return unlogged_events(first_per_key(arrivals, EVENT, LINE_ORDER), log)
+
+
+def unlogged_events(events: DataFrame, log: DataFrame) -> DataFrame:
+    """Those of the distinct ``events`` that ``log`` does not hold."""
     # Struct equality treats null fields as equal, as the identity of an event requires.
     identity = F.struct(*EVENT).alias("identity")
-    firsts = first_per_key(arrivals, EVENT, LINE_ORDER).select("*", identity)
+    events = events.select("*", identity)
     # The log is narrowed to the arriving events first, and loses its repeats before the join.
-    logged = log.select(identity).join(firsts, "identity", "left_semi").distinct()
-    return firsts.join(logged, "identity", "left_anti").drop("identity")
+    logged = log.select(identity).join(events, "identity", "left_semi").distinct()
+    return events.join(logged, "identity", "left_anti").drop("identity")
 
 
 def compact_log(events: DataFrame, horizon: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratokeep.arguments import check_time
 from stratokeep.functions.events import CREATED, OBJECT, listed_content, ranked_version
 from stratokeep.functions.text import percent_decode
-from stratokeep.functions.times import format_event_time
+from stratokeep.functions.times import format_event_time, parse_event_time
 from stratokeep.operators.buckets import in_versioned_buckets, is_versioned
 from stratokeep.operators.keyed import aggregate_by, window_by
 from stratokeep.sources.csv_lists import field
@@ -57,6 +58,31 @@ def bootstrap_events(versions: DataFrame, events: DataFrame, buckets: DataFrame)
     return creation_events(objects.where(~F.col("logged")))
 
 
+def rollback_actions(versions: DataFrame, buckets: DataFrame, snapshot_time: str) -> DataFrame:
+    """A recovery of versioned buckets from the listing alone: action, version and no_history.
+
+    An object that changed after the snapshot's second gets its version of that time copied back, or
+    is deleted if it was absent then. ``no_history`` says that the listing has no row so old:
+    the object is new, or its old versions have expired.
+    """
+    end = F.timestamp_add("SECOND", F.lit(1), parse_event_time(F.lit(check_time(snapshot_time))))
+    row = F.struct("last_modified", "version_id", "is_delete_marker")
+    objects = aggregate_by(
+        in_versioned_buckets(versions.where(F.col("key") != ""), buckets),
+        OBJECT,
+        F.max(F.when(F.col("last_modified") < end, row)).alias("then"),
+        F.max(ranked_version()).alias("latest"),
+    )
+    then, latest = F.col("then"), F.col("latest")
+    action = F.when(~then.is_delete_marker, "copy").when(~latest.is_delete_marker, "delete")
+    return objects.where((latest.last_modified >= end) & action.isNotNull()).select(
+        *OBJECT,
+        action.alias("action"),
+        listed_content(then).alias("version"),
+        then.isNull().alias("no_history"),
+    )
+
+
 def listed_objects(records: DataFrame) -> DataFrame:
     """The distinct objects on object lists, whose keys are percent-encoded."""
     objects = records.select(field("bucketName").alias("bucketname"), field("key").alias("key"))

@@ -7,6 +7,7 @@ from stratokeep.arguments import Names
 from stratokeep.operators import backups
 from stratokeep.plans.inputs import checked_pages, checked_records
 from stratokeep.sinks.runs import Run
+from stratokeep.sources.csv_lists import list_records
 from stratokeep.sources.lake import Lake
 from stratokeep.storage import materialize, measured
 
@@ -39,6 +40,21 @@ def select_database_dumps(lake: Lake, output_dir: str, *, bucket: str) -> DataFr
         return run.table("selection", backups.select_dumps(archives, databases))
 
 
+def create_database_users(lake: Lake, output_dir: str) -> DataFrame:
+    """Plan creating the listed users of restored databases; report the refused records apart.
+
+    No output holds a password. Whoever creates a user finds it by the user's file and line.
+    """
+    databases = backups.listed_databases(list_records(lake.lines("db_list")))
+    created = F.col("status") == "create"
+    with Run(lake.spark, output_dir) as run:
+        judged = backups.database_users(checked_records(run, lake, "db_users"), databases)
+        judged = run.table("records", judged)
+        run.parquet("users", judged.where(created).drop("status"))
+        run.report("refused_records", judged.where(~created).drop("role"))
+    return judged
+
+
 def restore_indices(
     lake: Lake,
     output_dir: str,

@@ -50,11 +50,13 @@ def add_inventory(
     prefix: str = "inventory",
     mode: str = "All",
 ) -> DataFrame:
-    """Plan a weekly inventory of tagged buckets, and the grants that its destination needs."""
+    """Plan a weekly inventory of tagged buckets, and the policy that its destination needs."""
     tagged = _tagged(lake, tag_key, tag_value)
     plan = buckets.add_inventory_plan(tagged, inventory_id, destination, prefix, mode)
+    grants = buckets.inventory_delivery_grants(tagged, destination)
     with Run(lake.spark, output_dir) as run:
-        run.parquet("destination_grants", buckets.inventory_delivery_grants(tagged, destination))
+        run.parquet("destination_grants", grants)
+        run.parquet("destination_policy", buckets.inventory_destination_policy(grants))
         return run.table("plan", plan)
 
 

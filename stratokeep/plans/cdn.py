@@ -84,18 +84,28 @@ def set_tls_version(lake: Lake, output_dir: str, *, version: str) -> DataFrame:
 
 
 def set_maintenance(
-    lake: Lake, output_dir: str, *, on: bool = False, off: bool = False, acl_id: str | None = None
+    lake: Lake,
+    output_dir: str,
+    *,
+    tag_key: str,
+    tag_value: str,
+    on: bool = False,
+    off: bool = False,
+    acl_id: str | None = None,
 ) -> DataFrame:
-    """Switch maintenance mode on, behind the firewall ``acl_id``, or off, for all distributions."""
+    """Switch maintenance mode on, behind the firewall ``acl_id``, or off, for all distributions.
+
+    The tag is the one that makes the central firewall manager attach the standard firewall.
+    """
     if on == off:
         raise ValueError("choose exactly one of on and off")
     if on and not acl_id:
         raise ValueError("switching maintenance on needs the id of the maintenance firewall")
     distributions = lake.table("cdn_distributions")
     if on:
-        distributions = cdn_settings.enter_maintenance(distributions, acl_id)
+        distributions = cdn_settings.enter_maintenance(distributions, acl_id, tag_key)
     else:
-        distributions = cdn_settings.leave_maintenance(distributions)
+        distributions = cdn_settings.leave_maintenance(distributions, tag_key, tag_value)
     with Run(lake.spark, output_dir) as run:
         updated = run.table("distributions", distributions)
     return cdn_settings.firewall_overview(updated, "on" if on else "off")

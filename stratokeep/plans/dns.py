@@ -1,24 +1,26 @@
 """Jobs on DNS zones."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stratokeep.arguments import Names
 from stratokeep.operators import dns
-from stratokeep.sinks.named_files import safe_name, write_named_files
 from stratokeep.plans.inputs import checked_pages
 from stratokeep.sinks.runs import Run
 from stratokeep.sources.lake import Lake
 
 
 def export_zones(lake: Lake, output_dir: str, *, export_time: str, zones: Names = "") -> DataFrame:
-    """Write the named zones, or all, to ``zones/{zone id}_zone_file.txt``; returns their lines."""
-    file_name = safe_name(F.concat("zone_id", F.lit("_zone_file.txt")))
+    """Write the named zones, or all, each as the one text file in ``zones/zone_id={id}``.
+
+    Lines are rendered and numbered in parallel; only the write streams a zone through one task.
+    Returns the lines.
+    """
     with Run(lake.spark, output_dir) as run:
         pages = checked_pages(run, lake, "dns_records", zones)
         lines = run.table("lines", dns.zone_lines(pages, export_time))
-        named = lines.select(file_name.alias("file"), "line_no", "line")
-        write_named_files(named, run.path("zones"), "text", line_number="line_no")
+        ordered = lines.repartition("zone_id").sortWithinPartitions("zone_id", "line_no")
+        writer = ordered.drop("line_no").write.option("maxRecordsPerFile", 0)
+        writer.partitionBy("zone_id").text(run.path("zones"))
     return lines
 
 

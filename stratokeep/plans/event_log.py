@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 from stratokeep.arguments import day_start
 from stratokeep.functions.events import EVENT, OBJECT
+from stratokeep.functions.text import no_text
 from stratokeep.operators import log_upkeep, versions
 from stratokeep.plans.inputs import checked_records
 from stratokeep.sinks.keyed_table import KeyedTable
-from stratokeep.sinks.runs import Run, finished_runs
+from stratokeep.sinks.runs import Run
 from stratokeep.sources.csv_lists import LINE_ORDER
-from stratokeep.sources.event_log import parse_event_lines, producer_columns, read_event_log
+from stratokeep.sources.event_log import (
+    loaded_events,
+    parse_event_lines,
+    producer_columns,
+    read_event_log,
+)
 from stratokeep.sources.lake import Lake
-from stratokeep.sources.schemas import SCHEMAS
 from stratokeep.storage import materialize, measured
 
 _STATE_SCHEMA = """
@@ -25,12 +30,6 @@ _STATE_SCHEMA = """
 _MERGE_OUTCOMES = ["inserted", "updated", "unchanged"]
 
 
-def loaded_events(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The log table that ``load_event_files`` has built up in its output folder."""
-    appended = [f"{run.folder}/events" for run in finished_runs(spark, output_dir)]
-    return spark.read.schema(SCHEMAS["object_events"]).parquet(*appended)
-
-
 def load_event_files(lake: Lake, output_dir: str) -> DataFrame:
     """Append the sound, new events of landed JSON-lines files to a log table.
 
@@ -93,6 +92,26 @@ def bootstrap_log(lake: Lake, output_dir: str) -> DataFrame:
     return read_event_log(lake.spark, run.path("events"), "json").select(events.columns)
 
 
+def complete_log(lake: Lake, output_dir: str, *, source_address: str) -> str:
+    """Load the landed events, and the creation events of listed and of unlogged objects.
+
+    No rerun adds an event twice. Returns the folder of the loads, to be read with the lake's log.
+    """
+    spark, loads = lake.spark, f"{output_dir}/loads"
+    load_event_files(lake, loads)
+    listed = ingest_existing_objects(lake, f"{output_dir}/ingest", source_address=source_address)
+    unlogged = bootstrap_log(lake, f"{output_dir}/bootstrap")
+    made = listed.select(unlogged.columns).union(unlogged).distinct()
+    missing = {"sequencer": no_text(), "sourceipaddress": F.lit(source_address)}
+    made = materialize(made.withColumns(missing), "creation-events")
+    log = lake.table("object_events").unionByName(loaded_events(spark, loads))
+    new_events = log_upkeep.unlogged_events(made, log.where(F.col("sequencer").isNull()))
+    with Run(spark, loads) as run:
+        new_events = new_events.withColumn("received_at", F.current_timestamp())
+        run.table("events", new_events.select(log.columns))
+    return loads
+
+
 def compact_log(lake: Lake, output_dir: str, *, horizon: str) -> DataFrame:
     """Publish a new log table with only what recoveries to the horizon or later need."""
     compacted = log_upkeep.compact_log(lake.table("object_events"), horizon)

@@ -1,5 +1,7 @@
 """Jobs that write import lists for infrastructure-as-code."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from stratokeep.operators import imports
 from stratokeep.plans.inputs import checked_pages, checked_records
 from stratokeep.sinks.runs import Run
 from stratokeep.sources.lake import Lake
+from stratokeep.storage import materialize
 
 IMPORT_LIST = "imports.csv"
 
@@ -59,11 +62,44 @@ def import_group_memberships(
     return memberships
 
 
-def import_security_group_rules(lake: Lake, output_dir: str) -> DataFrame:
-    """List the import ids of the valid security-group rules, and report the invalid ones apart."""
-    valid = F.col("error").isNull()
+def import_security_group_rules(lake: Lake, output_dir: str, *, resource: str) -> DataFrame:
+    """List the import address and id of each valid security-group rule; report the others."""
     with Run(lake.spark, output_dir) as run:
-        rules = run.table("rules", imports.rule_import_ids(checked_records(run, lake, "sg_rules")))
-        run.report("invalid_rules", rules.where(~valid).drop("import_id"))
-        run.csv(IMPORT_LIST, rules.where(valid).drop("error"), header=True)
+        rules = _checked_rules(run, checked_records(run, lake, "sg_rules"))
+        run.csv(IMPORT_LIST, imports.rule_imports(rules, resource), header=True)
+    return rules
+
+
+def import_everything(
+    lake: Lake, output_dir: str, *, user_resource: str, membership_resource: str, rule_resource: str
+) -> DataFrame:
+    """Write one import list for the listed users, their memberships and the security-group rules.
+
+    Each group's memberships go to a resource of their own, ``{membership_resource}_{group}``.
+    Unknown users and invalid rules are reported with their reason.
+    """
+    with Run(lake.spark, output_dir) as run:
+        names = materialize(_names(run, lake, 0, ","), "names")
+        directory = checked_pages(run, lake, "identity_users")
+        users = run.table("users", imports.user_import_ids(names, directory, user_resource))
+        reason = F.lit("unknown_user").alias("reason")
+        run.report("unknown_users", users.where(~F.col("found")).select("user_name", reason))
+        memberships = imports.membership_import_ids(
+            names, directory, checked_pages(run, lake, "group_memberships"), membership_resource
+        )
+        rules = checked_records(run, lake, "sg_rules", report="unusable_rule_lines")
+        kinds = {
+            "user": users.where("found").select("address", "import_id"),
+            "membership": imports.membership_imports_by_group(memberships, membership_resource),
+            "rule": imports.rule_imports(_checked_rules(run, rules), rule_resource),
+        }
+        labelled = [rows.select(F.lit(kind).alias("kind"), "*") for kind, rows in kinds.items()]
+        plan = run.table("plan", reduce(DataFrame.union, labelled))
+        run.csv(IMPORT_LIST, plan.drop("kind"), header=True)
+    return plan
+
+
+def _checked_rules(run: Run, records: DataFrame) -> DataFrame:
+    rules = run.table("rules", imports.rule_import_ids(records))
+    run.report("invalid_rules", rules.where(F.col("error").isNotNull()).drop("import_id"))
     return rules

@@ -10,11 +10,17 @@ from stratokeep.sources.listings import unreadable_pages
 
 
 def checked_records(
-    run: Run, lake: Lake, kind: str, *, delimiter: str = ",", key_field: str | None = None
+    run: Run,
+    lake: Lake,
+    kind: str,
+    *,
+    delimiter: str = ",",
+    key_field: str | None = None,
+    report: str = "unusable_lines",
 ) -> DataFrame:
-    """The records of one kind of CSV list; the run reports the rest as ``unusable_lines``."""
+    """The records of one kind of CSV list; the run lists the rest in its ``report``."""
     lines = classify_lines(lake.lines(kind), delimiter)
-    run.report("unusable_lines", unusable_lines(lines, key_field))
+    run.report(report, unusable_lines(lines, key_field))
     return usable_records(lines)
 
 

@@ -9,9 +9,13 @@ from stratokeep.sources.lake import Lake
 
 
 def validate_lists(lake: Lake, output_dir: str, *, kinds: Names = "") -> DataFrame:
-    """Count each CSV list's usable records, and quarantine rejected files and broken lines."""
+    """Count each CSV list's usable records, and quarantine rejected files and broken lines.
+
+    Lists that hold passwords are read only if ``kinds`` names them.
+    """
     known = csv_lists.REQUIRED_NAMES
-    kinds = [check_choice("a kind of list", kind, known) for kind in name_list(kinds) or known]
+    usual = [kind for kind in known if kind not in csv_lists.SECRET_KINDS]
+    kinds = [check_choice("a kind of list", kind, known) for kind in name_list(kinds) or usual]
     lines = csv_lists.classify_lines(lake.lines(*kinds))
     with Run(lake.spark, output_dir) as run:
         run.report("quarantine", csv_lists.unusable_lines(lines))

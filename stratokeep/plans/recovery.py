@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from stratokeep.arguments import Names, check_time, name_list
 from stratokeep.functions.events import OBJECT
-from stratokeep.operators import buckets, recovery, recovery_checks
-from stratokeep.sinks.batch_jobs import batch_job_specs, check_batch_actions
-from stratokeep.sinks.manifests import MANIFEST_FOLDER, read_manifests, write_manifests
+from stratokeep.operators import buckets, recovery, recovery_checks, versions
+from stratokeep.plans.event_log import complete_log
+from stratokeep.sinks.batch_jobs import check_batch_actions, job_requests
+from stratokeep.sinks.manifests import ManifestRun, manifest_parts, read_manifests, write_manifests
 from stratokeep.sinks.runs import Run
-from stratokeep.sources.event_log import read_event_log
+from stratokeep.sources.event_log import read_event_log, with_loads
 from stratokeep.sources.lake import Lake
-from stratokeep.storage import Folder, materialize
+from stratokeep.storage import materialize
 
 CONFLICT_LIST = "duplicated_version_at_same_time.csv"
 
@@ -24,7 +25,7 @@ class Recovery:
 
     folder: str
     decisions: DataFrame
-    job_specs: DataFrame | None
+    job_requests: DataFrame | None
     error: str | None
 
     def manifest_rows(self) -> DataFrame:
@@ -59,6 +60,7 @@ def recover(
     output_dir: str,
     *,
     log_format: str = "parquet",
+    loads: Names = "",
     restore_buckets: Names = "",
     skip_buckets: Names = "",
     skip_delete: bool = False,
@@ -66,33 +68,89 @@ def recover(
     encode_keys: bool = False,
     batch_role: str | None = None,
     delete_function: str | None = None,
+    report_bucket: str | None = None,
     dry_run: bool = False,
 ) -> Recovery:
     """Write the manifests that roll buckets back to a snapshot time.
 
+    ``loads`` names the output folders of event loads, whose finished runs complete the log.
     All buckets are recovered unless ``restore_buckets`` names some; ``skip_buckets`` always wins.
     Any version conflict fails the restore action, unless ``skip_conflicts`` is set to leave out
-    just those objects; deletes are planned either way. With a ``batch_role`` the batch jobs that
-    carry out the manifests are described too, and in a ``dry_run`` they wait for confirmation.
+    just those objects; deletes are planned either way. With a ``batch_role`` a batch job is
+    requested for every manifest file, and in a ``dry_run`` the jobs wait for confirmation.
     """
     check_time(snapshot_time)
     actions = ["copy"] if skip_delete else ["copy", "delete"]
     if batch_role:
         check_batch_actions(actions, delete_function)
-    events = read_event_log(spark, log_location, log_format)
+    events = with_loads(read_event_log(spark, log_location, log_format), name_list(loads))
     events = buckets.select_buckets(events, restore_buckets, skip_buckets)
-    with Run(spark, output_dir) as run:
-        decisions, written = _write_recovery(
-            run, events, snapshot_time, actions, skip_conflicts, encode_keys
-        )
-        job_specs = None
-        if batch_role and written:
-            plan = recovery.planned_actions(decisions)
-            specs = batch_job_specs(
-                plan, written, role=batch_role, delete_function=delete_function, dry_run=dry_run
+    requests = None
+    with ManifestRun(spark, output_dir) as run:
+        decisions = _write_plan(run, events, snapshot_time, actions, skip_conflicts, encode_keys)
+        if batch_role:
+            requests = job_requests(
+                manifest_parts(spark, run.folder),
+                role=batch_role,
+                delete_function=delete_function,
+                report_bucket=report_bucket,
+                dry_run=dry_run,
             )
-            job_specs = run.table("batch_jobs", specs)
-    return Recovery(run.folder, decisions, job_specs, run.summary.get("error"))
+            requests = run.table("batch_jobs", requests)
+    return Recovery(run.folder, decisions, requests, run.summary.get("error"))
+
+
+def load_and_recover(
+    lake: Lake,
+    snapshot_time: str,
+    output_dir: str,
+    *,
+    batch_role: str,
+    delete_function: str,
+    report_bucket: str,
+    source_address: str,
+    skip_conflicts: bool = False,
+    dry_run: bool = False,
+) -> Recovery:
+    """Complete the log with landed events and existing objects, then plan a recovery from it.
+
+    The added events are kept in ``log/loads`` under the output folder. A rerun adds none twice, and
+    replaces the earlier manifests and job requests.
+    """
+    check_time(snapshot_time)
+    if not (batch_role and delete_function and report_bucket):
+        raise ValueError("the batch jobs need a role, a delete function and a report bucket")
+    loads = complete_log(lake, f"{output_dir}/log", source_address=source_address)
+    return recover(
+        lake.spark,
+        lake.location("object_events"),
+        snapshot_time,
+        output_dir,
+        loads=[*lake.event_loads(), loads],
+        skip_conflicts=skip_conflicts,
+        batch_role=batch_role,
+        delete_function=delete_function,
+        report_bucket=report_bucket,
+        dry_run=dry_run,
+    )
+
+
+def recover_from_inventory(
+    lake: Lake, snapshot_time: str, output_dir: str, *, encode_keys: bool = False
+) -> DataFrame:
+    """Write the manifests that roll versioned buckets back, from the version listing alone.
+
+    The listing is the lake's table, or the CSV reports that the input ``inventory_reports`` names.
+    Deletes of objects without history are reported too, as their old versions may have expired.
+    """
+    listing, known_buckets = lake.table("object_versions"), lake.table("storage_buckets")
+    plan = versions.rollback_actions(listing, known_buckets, snapshot_time)
+    with ManifestRun(lake.spark, output_dir) as run:
+        plan = run.table("plan", plan)
+        run.report("deletes_without_history", plan.where("no_history").select(OBJECT))
+        for action in ["copy", "delete"]:
+            write_manifests(plan, action, run.folder, encode_keys=encode_keys)
+    return plan
 
 
 def recover_by_tag(
@@ -109,23 +167,23 @@ def recover_by_tag(
     check_time(snapshot_time)
     tagged = buckets.buckets_by_tag(lake.table("storage_buckets"), tag_key, tag_value)
     events = buckets.in_versioned_buckets(lake.table("object_events"), tagged)
-    with Run(lake.spark, output_dir) as run:
+    with ManifestRun(lake.spark, output_dir) as run:
         run.report("refused_buckets", buckets.unversioned_buckets(tagged))
-        decisions, _ = _write_recovery(
+        decisions = _write_plan(
             run, events, snapshot_time, ["copy", "delete"], skip_conflicts, encode_keys
         )
     return Recovery(run.folder, decisions, None, run.summary.get("error"))
 
 
-def _write_recovery(
+def _write_plan(
     run: Run,
     events: DataFrame,
     snapshot_time: str,
     actions: list[str],
     skip_conflicts: bool,
     encode_keys: bool,
-) -> tuple[DataFrame, list[str]]:
-    """Write a recovery into a run. Returns its decisions, and the actions that get manifests."""
+) -> DataFrame:
+    """Write a recovery's conflicts, decisions and manifests into a run; return the decisions."""
     claims = materialize(recovery.recovery_claims(events, snapshot_time), "claims")
     run.csv(CONFLICT_LIST, recovery.conflicting_versions(claims), header=False)
     counts = Observation()
@@ -136,11 +194,10 @@ def _write_recovery(
     if counts.get["conflicts"] and not skip_conflicts:
         run.error(f"restore stopped by the conflicts in {run.path(CONFLICT_LIST)}")
         actions = [name for name in actions if name != "copy"]
-    Folder(run.spark, run.folder).make(MANIFEST_FOLDER)
     plan = recovery.planned_actions(decisions)
     for name in actions:
-        run.in_background(write_manifests, plan, name, run.folder, encode_keys=encode_keys)
-    return decisions, actions
+        write_manifests(plan, name, run.folder, encode_keys=encode_keys)
+    return decisions
 
 
 def repair_conflicts(
@@ -149,7 +206,7 @@ def repair_conflicts(
     """Settle version conflicts from the listing, as extra restore manifests; list the others."""
     conflicts = recovery.version_conflicts(lake.table("object_events"), snapshot_time)
     chosen = F.col("chosen_version")
-    with Run(lake.spark, output_dir) as run:
+    with ManifestRun(lake.spark, output_dir) as run:
         conflicts = run.table("conflicts", conflicts)
         repairs = recovery_checks.settle_conflicts(conflicts, lake.table("object_versions"))
         repairs = run.table("repairs", repairs)
@@ -163,10 +220,10 @@ def repair_conflicts(
 
 def check_readiness(lake: Lake, output_dir: str) -> DataFrame:
     """Report per bucket whether a recovery can work, and where log and listing disagree."""
-    events, versions = lake.table("object_events"), lake.table("object_versions")
-    readiness = recovery_checks.recovery_readiness(lake.table("storage_buckets"), versions, events)
+    events, listing = lake.table("object_events"), lake.table("object_versions")
+    readiness = recovery_checks.recovery_readiness(lake.table("storage_buckets"), listing, events)
     with Run(lake.spark, output_dir) as run:
-        run.report("disagreements", recovery_checks.log_listing_differences(events, versions))
+        run.report("disagreements", recovery_checks.log_listing_differences(events, listing))
         return run.table("readiness", readiness)
 
 

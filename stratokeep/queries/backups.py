@@ -46,6 +46,11 @@ def database_dump_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.select_database_dumps(lake, output, bucket=DUMP_BUCKET)
 
 
+def database_user_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record of the database user lists, and whether its user is to be created."""
+    return jobs.create_database_users(Lake(spark, data_dir), new_folder(spark, "database-users"))
+
+
 def restorable_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indices that a restore of each search snapshot would request."""
     return backups.restorable_indices(Lake(spark, data_dir).pages("index_snapshots"))

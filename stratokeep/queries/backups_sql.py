@@ -120,3 +120,26 @@ RESTORE_LATEST_INDEX_SNAPSHOT = f"""
 WITH {_SNAPSHOTS}
 SELECT repository, snapshot, end_time_in_millis, indices, false AS include_global_state FROM newest
 """
+
+DATABASE_USER_PLAN = f"""
+WITH {CSV_LINES},
+users AS (
+  SELECT file_name, line_no, {field("username")} AS username, {field("db")} AS db,
+         coalesce(username <> '' AND db <> '' AND {field("pwd")} <> '', false) AS complete
+  FROM records WHERE kind = 'db_users'
+),
+judged AS (
+  SELECT *, CASE WHEN NOT complete THEN 'invalid'
+                 WHEN row_number() OVER (
+                   PARTITION BY username, complete ORDER BY file_name, line_no) > 1 THEN 'duplicate'
+                 ELSE 'create' END AS status
+  FROM users
+),
+restored AS (
+  SELECT {field("db_name")} AS db_name FROM records
+  WHERE kind = 'db_list' AND db_name <> '' AND {field("db_host")} <> ''
+)
+SELECT file_name, line_no, username, db, status, if(status = 'create', 'readWrite', NULL) AS role,
+       coalesce(db IN (FROM restored), false) AS db_listed
+FROM judged
+"""

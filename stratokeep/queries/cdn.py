@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from stratokeep.operators import cdn_audit, cdn_origins
 from stratokeep.operators.cdn_origins import Move
 from stratokeep.plans import cdn as jobs
+from stratokeep.queries.settings import PRIMARY_REGION, STANDBY_REGION
 from stratokeep.sources.lake import Lake
 from stratokeep.sources.overrides import parse_override_files
 from stratokeep.storage import new_folder
 
-PRIMARY_REGION, PRIMARY_ENVIRONMENT = "xa-west-1", "prod"
-STANDBY_REGION, STANDBY_ENVIRONMENT = "xa-south-1", "dr"
+PRIMARY_ENVIRONMENT, STANDBY_ENVIRONMENT = "prod", "dr"
 PRIMARY_BACKEND = "backend-prod.xa-west-1.elb.cloud.example"
 STANDBY_BACKEND = "backend-dr.xa-south-1.elb.cloud.example"
 SITES = {
@@ -23,6 +23,8 @@ SITES = {
 # Log buckets have no standby twin, and the error pages are always served from the standby site.
 NOT_REPLICATED = ["-logs-"]
 ALWAYS_ON_STANDBY = ["shared-errors-dr-1009.s3.xa-south-1.cloud.example"]
+# The tag that makes the central firewall manager attach the standard firewall.
+FIREWALL_TAG = {"tag_key": "WebACL", "tag_value": "Centralized-Public-Base-Global"}
 
 
 def cdn_failover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +76,9 @@ def cdn_tls_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdn_maintenance_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distribution's firewall and tags with maintenance switched on, and switched off."""
     lake, output = Lake(spark, data_dir), new_folder(spark, "maintenance")
-    on = jobs.set_maintenance(lake, f"{output}/on", on=True, acl_id="acl-maintenance")
-    return on.unionByName(jobs.set_maintenance(lake, f"{output}/off", off=True))
+    closed = {"acl_id": "acl-maintenance", **FIREWALL_TAG}
+    on = jobs.set_maintenance(lake, f"{output}/on", on=True, **closed)
+    return on.unionByName(jobs.set_maintenance(lake, f"{output}/off", off=True, **FIREWALL_TAG))
 
 
 def cdn_firewall_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,14 @@ from stratokeep.plans import imports as jobs
 from stratokeep.sources.lake import Lake
 from stratokeep.storage import new_folder
 
+USER_RESOURCE = "directory_user.people"
+RULE_RESOURCE = "security_group_rule.rules"
+
 
 def identity_user_import_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The import address and id of each listed directory user."""
     lake, output = Lake(spark, data_dir), new_folder(spark, "user-imports")
-    return jobs.import_directory_users(lake, output, resource="directory_user.people")
+    return jobs.import_directory_users(lake, output, resource=USER_RESOURCE)
 
 
 def group_membership_import_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,4 +25,15 @@ def group_membership_import_ids(spark: SparkSession, data_dir: str) -> DataFrame
 def sg_rule_import_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The import id of each listed security-group rule, or what is wrong with the rule."""
     lake, output = Lake(spark, data_dir), new_folder(spark, "rule-imports")
-    return jobs.import_security_group_rules(lake, output)
+    return jobs.import_security_group_rules(lake, output, resource=RULE_RESOURCE)
+
+
+def infrastructure_import_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One import list of the listed users, their group memberships and the valid rules."""
+    return jobs.import_everything(
+        Lake(spark, data_dir),
+        new_folder(spark, "imports"),
+        user_resource=USER_RESOURCE,
+        membership_resource="directory_membership.group",
+        rule_resource=RULE_RESOURCE,
+    )

@@ -69,3 +69,14 @@ SELECT file_name, line_no,
        error
 FROM judged
 """
+
+INFRASTRUCTURE_IMPORT_PLAN = f"""
+SELECT 'user' AS kind, address, import_id FROM ({IDENTITY_USER_IMPORT_IDS}) WHERE found
+UNION
+SELECT 'membership', 'directory_membership.group_' || group_id || '["' || user_name || '"]',
+       import_id
+FROM ({GROUP_MEMBERSHIP_IMPORT_IDS}) WHERE status = 'ok'
+UNION
+SELECT 'rule', 'security_group_rule.rules["' || import_id || '"]', import_id
+FROM ({SG_RULE_IMPORT_IDS}) WHERE error IS NULL
+"""

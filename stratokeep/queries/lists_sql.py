@@ -9,5 +9,5 @@ SELECT kind, file_name, accepted,
          AS record_count,
        count(*) FILTER (line = '' AND NOT is_header) AS empty_lines,
        count(*) FILTER (broken AND NOT is_header) AS broken_lines
-FROM csv_lines l GROUP BY kind, file_name, accepted
+FROM csv_lines l WHERE kind <> 'db_users' GROUP BY kind, file_name, accepted
 """

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratokeep.operators import buckets, recovery, recovery_checks
 from stratokeep.plans import recovery as jobs
-from stratokeep.queries.settings import RECOVERY_ON, SNAPSHOT_TIME
+from stratokeep.queries.settings import IMPORT_ADDRESS, RECOVERY_ON, SNAPSHOT_TIME
+from stratokeep.sinks.batch_jobs import job_overview
 from stratokeep.sources.lake import Lake
 from stratokeep.storage import new_folder
 
@@ -15,6 +16,11 @@ URGENT_BUCKETS = [
     "fleet-heartbeat-prod-1001",
 ]
 FROZEN_BUCKETS = ["portal-media-prod-1004"]
+BATCH_JOBS = {
+    "batch_role": "recovery-batch",
+    "delete_function": "delete-listed-objects",
+    "report_bucket": "recovery-reports",
+}
 SWEEP_TIMES = [f"2024-01-{day:02d}T00:00:00Z" for day in range(1, 31)]
 
 
@@ -52,15 +58,21 @@ def recovery_strict_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recovery_batch_job_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: the batch job that would carry out each bucket's copy or delete manifest."""
-    result = _recover(
-        spark,
-        data_dir,
-        skip_conflicts=True,
-        batch_role="recovery-batch",
-        delete_function="delete-listed-objects",
-        dry_run=True,
-    )
-    return result.job_specs.drop("manifest_path", "role", "delete_function")
+    result = _recover(spark, data_dir, skip_conflicts=True, dry_run=True, **BATCH_JOBS)
+    return job_overview(result.job_requests)
+
+
+def load_and_recover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete the log, then roll all buckets back: the rows of the written manifests."""
+    lake, output = Lake(spark, data_dir), new_folder(spark, "recovery")
+    options = {"source_address": IMPORT_ADDRESS, "skip_conflicts": True, **BATCH_JOBS}
+    return jobs.load_and_recover(lake, SNAPSHOT_TIME, output, **options).manifest_rows()
+
+
+def recovery_from_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll the versioned buckets back by their version listing, without the event log."""
+    lake, output = Lake(spark, data_dir), new_folder(spark, "recovery")
+    return jobs.recover_from_inventory(lake, SNAPSHOT_TIME, output)
 
 
 def recovery_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:

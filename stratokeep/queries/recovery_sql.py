@@ -81,6 +81,22 @@ WHERE {IN_VERSIONED_BUCKET}
   AND bucketname IN (SELECT bucketname FROM storage_buckets WHERE {tag("Recovery")} = 'enabled')
 """
 
+RECOVERY_FROM_INVENTORY = f"""
+WITH {LISTING},
+old AS (SELECT * FROM listing WHERE date_trunc('second', last_modified) <= {SNAPSHOT}),
+at_snapshot AS (
+  SELECT bucketname, key, NOT is_delete_marker AS present, version_id AS wanted FROM old
+  QUALIFY row_number() OVER (
+    PARTITION BY bucketname, key ORDER BY last_modified DESC, version_id DESC NULLS LAST) = 1
+)
+SELECT bucketname, key,
+       CASE WHEN present THEN 'copy' WHEN NOT is_delete_marker THEN 'delete' END AS action,
+       CASE WHEN present THEN coalesce(wanted, 'null') END AS version,
+       present IS NULL AS no_history
+FROM (FROM latest EXCEPT FROM old) LEFT JOIN at_snapshot USING (bucketname, key)
+WHERE key <> '' AND {IN_VERSIONED_BUCKET} AND action IS NOT NULL
+"""
+
 FILES_TO_RESTORE = f"""{_RECOVERY}
 SELECT DISTINCT bucketname, key, version, sequencer FROM candidates
 """

@@ -2,6 +2,10 @@
 
 SNAPSHOT_TIME = "2024-01-20T00:00:00Z"
 
+PRIMARY_REGION, STANDBY_REGION = "xa-west-1", "xa-south-1"
+# The caller's address on events that are made for existing objects.
+IMPORT_ADDRESS = "192.0.2.1"
+
 # The tags by which a bucket's owners opt in to recovery, or out of it.
 RECOVERY_ON = {"tag_key": "Recovery", "tag_value": "enabled"}
 RECOVERY_OFF = {"tag_key": "Recovery", "tag_value": "disabled"}

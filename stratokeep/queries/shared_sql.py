@@ -47,7 +47,8 @@ split_lines AS (
            AND line_no = min(line_no) OVER (PARTITION BY kind, file_name) AS is_header,
          [CASE WHEN starts_with(f, '"') THEN replace(f[2:-2], '""', '"') ELSE f END
           FOR f IN regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)] AS fields
-  FROM input_lines WHERE kind NOT IN ('event_json', 'origin_overrides')
+  FROM (FROM input_lines UNION ALL BY NAME FROM setup_lines)
+  WHERE kind NOT IN ('event_json', 'origin_overrides', 'instance_list')
 ),
 headers AS (
   SELECT kind, file_name, fields AS names, kind = 'sso_user_list' OR NOT broken AND CASE kind
@@ -55,6 +56,7 @@ headers AS (
     WHEN 'item_csv' THEN list_has(fields, 'id')
     WHEN 'resource_map' THEN list_has_all(fields, ['source_resource', 'dst_resource'])
     WHEN 'db_list' THEN list_has_all(fields, ['db_name', 'db_host'])
+    WHEN 'db_users' THEN list_has_all(fields, ['username', 'pwd', 'db'])
     WHEN 'sg_rules' THEN list_has(fields, 'security_group')
     WHEN 'user_list' THEN list_has(fields, 'user') <> list_has(fields, 'username')
   END AS accepted

@@ -1,4 +1,4 @@
-"""Specifications of the storage batch jobs that carry out a recovery's manifests."""
+"""Requests for the storage batch jobs that carry out a recovery's manifests."""
 
 from collections.abc import Sequence
 
@@ -7,66 +7,78 @@ from pyspark.sql import functions as F
 
 from stratokeep.arguments import check_choice
 from stratokeep.sinks.manifests import MANIFEST_FOLDER, manifest_name
-from stratokeep.sinks.named_files import safe_name
 
-# Per action: the batch operation, its manifest fields and the storage class of its output.
-_BATCH_OPERATIONS = {
-    "copy": ("S3PutObjectCopy", "Bucket,Key,VersionId", "INTELLIGENT_TIERING"),
-    "delete": ("LambdaInvoke", "Bucket,Key", None),
+# What the batch service calls each action's settings, its manifests and its completion reports.
+_OPERATIONS = {
+    "copy": {
+        "operation": "S3PutObjectCopy",
+        "manifest_fields": "Bucket,Key,VersionId",
+        "storage_class": "INTELLIGENT_TIERING",
+        "metadata_directive": "COPY",
+    },
+    "delete": {"operation": "LambdaInvoke", "manifest_fields": "Bucket,Key"},
 }
-_BATCH_PRIORITY = 10
+_MANIFEST_FORMAT = "S3BatchOperations_CSV_20180820"
+_REPORT = {
+    "format": "Report_CSV_20180820",
+    "scope": "AllTasks",
+    "prefix": "batch-operations-report",
+}
+_PRIORITY = 10
 
 
 def check_batch_actions(actions: Sequence[str], delete_function: str | None) -> None:
     """Refuse unknown actions, and deletes without the function that carries them out."""
     for action in actions:
-        check_choice("a batch action", action, _BATCH_OPERATIONS)
+        check_choice("a batch action", action, _OPERATIONS)
     if "delete" in actions and not delete_function:
         raise ValueError("delete jobs need a delete function")
 
 
-def batch_job_specs(
-    plan: DataFrame,
-    actions: Sequence[str],
+def job_requests(
+    parts: DataFrame,
     *,
     role: str,
     delete_function: str | None = None,
+    report_bucket: str | None = None,
     dry_run: bool = False,
 ) -> DataFrame:
-    """One batch job per bucket and chosen action that has objects in ``plan``.
+    """All that is needed to submit one batch job per row of ``manifest_parts``.
 
-    ``manifest_path`` is where the ``manifest`` lies in the run's folder, its name escaped. The jobs
-    of a dry run wait for confirmation instead of starting.
+    ``manifest`` names the bucket's whole manifest, and ``manifest_path`` the file that this job
+    takes. With a ``report_bucket`` the jobs ask for a completion ``report`` there. The jobs of a
+    dry run wait for confirmation instead of starting.
     """
-    check_batch_actions(actions, delete_function)
+    action = F.col("action")
 
-    def settings(action: str) -> Column:
-        operation, fields, storage_class = _BATCH_OPERATIONS[action]
-        folder, name = F.lit(f"{MANIFEST_FOLDER}/"), manifest_name(action)
-        return F.struct(
-            F.concat(folder, name).alias("manifest"),
-            F.concat(folder, safe_name(name)).alias("manifest_path"),
-            F.lit(operation).alias("operation"),
-            F.lit(fields).alias("manifest_fields"),
-            F.lit(storage_class).cast("string").alias("storage_class"),
-        )
+    def setting(name: str) -> Column:
+        known = [(key, values[name]) for key, values in _OPERATIONS.items() if name in values]
+        return F.coalesce(*[F.when(action == key, value) for key, value in known]).alias(name)
 
-    action = F.col("action")
-    by_action = F.coalesce(*[F.when(action == name, settings(name)) for name in actions])
-    return (
-        plan.where(action.isin(list(actions)))
-        .groupBy("bucketname", "action")
-        .agg(F.count("*").alias("objects"))
-        .withColumn("settings", by_action)
-        .select(
-            "bucketname",
-            "action",
-            "settings.*",
-            F.lit(_BATCH_PRIORITY).alias("priority"),
-            F.lit(dry_run).alias("confirmation_required"),
-            F.concat(action, F.lit(" with PITR bucket "), "bucketname").alias("description"),
-            "objects",
-            F.lit(role).alias("role"),
-            F.when(action == "delete", delete_function).cast("string").alias("delete_function"),
-        )
+    report = {"bucket": report_bucket or "", **_REPORT}
+    report = F.struct(*[F.lit(value).alias(name) for name, value in report.items()])
+    return parts.select(
+        "bucketname",
+        "action",
+        F.concat(F.lit(f"{MANIFEST_FOLDER}/"), manifest_name()).alias("manifest"),
+        *map(setting, _OPERATIONS["copy"]),
+        F.lit(_PRIORITY).alias("priority"),
+        F.lit(dry_run).alias("confirmation_required"),
+        F.concat(action, F.lit(" with PITR bucket "), "bucketname").alias("description"),
+        "objects",
+        F.col("path").alias("manifest_path"),
+        F.lit(_MANIFEST_FORMAT).alias("manifest_format"),
+        F.lit(role).alias("role"),
+        F.when(action == "copy", F.col("bucketname")).alias("target_bucket"),
+        F.when(action == "delete", delete_function).cast("string").alias("delete_function"),
+        F.when(F.lit(bool(report_bucket)), report).alias("report"),
+    )
+
+
+def job_overview(requests: DataFrame) -> DataFrame:
+    """``job_requests`` summed up per bucket and action, with the settings that its jobs share."""
+    shared = ["manifest", "operation", "manifest_fields", "storage_class", "priority"]
+    manifests = requests.groupBy(
+        "bucketname", "action", *shared, "confirmation_required", "description"
     )
+    return manifests.agg(F.sum("objects").alias("objects"))

@@ -1,42 +1,64 @@
-"""Batch manifests: per bucket, a headerless CSV of the objects to copy back or to delete."""
+"""Batch manifests: per bucket, headerless CSV of the objects to copy back or to delete.
 
-from typing import NamedTuple
+At any size a manifest is a folder ``manifests/name={bucket}_restore.csv`` or ``..._delete.csv`` of
+part files, each of which one batch job can take. A large bucket is written by many tasks.
+"""
+
+import posixpath
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratokeep.functions.text import percent_encode
-from stratokeep.sinks.named_files import ROWS_PER_FILE, safe_name, write_named_files
-from stratokeep.sources.csv_format import csv_reader
+from stratokeep.functions.text import percent_decode, percent_encode
+from stratokeep.sinks.runs import Run
+from stratokeep.sources.csv_format import WRITE_OPTIONS, csv_reader
+from stratokeep.storage import Folder
 
 MANIFEST_FOLDER = "manifests"
+POINTER = "CURRENT"
+SUPERSEDED_FOLDER = "_superseded"
+ROWS_PER_PART = 500_000
+
+# Per action: how its manifests' names end, and their fields.
+_SUFFIXES = {"copy": "_restore.csv", "delete": "_delete.csv"}
+_FIELDS = {"copy": ["bucketname", "key", "version"], "delete": ["bucketname", "key"]}
 
 
-class ManifestLayout(NamedTuple):
-    """How the manifests of one action are named, and their fields."""
+class ManifestRun(Run):
+    """A run whose manifests replace all earlier ones in its output folder.
 
-    suffix: str
-    fields: list[str]
+    Carrying out an old manifest would do harm. So once this run is published, the earlier runs with
+    manifests, finished or stopped, move into ``_superseded``, which Spark and Hadoop readers pass
+    over. They stay there as a record. The file ``CURRENT`` then names this run's folder.
+    """
 
+    def __enter__(self) -> Self:
+        Folder(self.spark, self.folder).make(MANIFEST_FOLDER)
+        return self
 
-LAYOUTS = {
-    "copy": ManifestLayout("_restore.csv", ["bucketname", "key", "version"]),
-    "delete": ManifestLayout("_delete.csv", ["bucketname", "key"]),
-}
+    def __exit__(self, error_type, error, traceback) -> None:
+        super().__exit__(error_type, error, traceback)
+        if error is not None:
+            return
+        output_dir, own_name = posixpath.split(self.folder)
+        output = Folder(self.spark, output_dir)
+        for name in map(posixpath.dirname, output.find(f"run-*/{MANIFEST_FOLDER}")):
+            if name != own_name:
+                output.rename(name, f"{SUPERSEDED_FOLDER}/{name}")
+        if output.find(POINTER):
+            output.rename(POINTER, f"{SUPERSEDED_FOLDER}/{POINTER}-before-{own_name}")
+        output.write_text(POINTER, f"{own_name}\n")
 
 
-def manifest_name(action: str) -> Column:
-    """The file name of a row's manifest: ``{bucket}_restore.csv`` or ``{bucket}_delete.csv``."""
-    return F.concat("bucketname", F.lit(LAYOUTS[action].suffix))
+def manifest_name() -> Column:
+    """The name of a row's manifest: ``{bucket}_restore.csv`` or ``{bucket}_delete.csv``."""
+    suffixes = [F.when(F.col("action") == action, suffix) for action, suffix in _SUFFIXES.items()]
+    return F.concat("bucketname", F.coalesce(*suffixes))
 
 
 def write_manifests(
-    plan: DataFrame,
-    action: str,
-    run_folder: str,
-    *,
-    encode_keys: bool = False,
-    rows_per_file: int = ROWS_PER_FILE,
+    plan: DataFrame, action: str, run_folder: str, *, encode_keys: bool = False
 ) -> None:
     """Write the rows of ``plan`` that have this action as one manifest per bucket.
 
@@ -45,20 +67,31 @@ def write_manifests(
     rows = plan.where(F.col("action") == action)
     if encode_keys:
         rows = rows.withColumn("key", percent_encode(F.col("key")))
-    write_named_files(
-        rows.select(safe_name(manifest_name(action)).alias("file"), *LAYOUTS[action].fields),
-        f"{run_folder}/{MANIFEST_FOLDER}",
-        "csv",
-        rows_per_file=rows_per_file,
+    (
+        rows.select(manifest_name().alias("name"), *_FIELDS[action])
+        .hint("rebalance", "name")
+        .write.options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_PART)
+        .save(f"{run_folder}/{MANIFEST_FOLDER}", "csv", mode="append", partitionBy="name")
     )
 
 
 def read_manifests(spark: SparkSession, run_folder: str) -> DataFrame:
     """Read a run's manifests back as action, bucketname, key and version."""
+    return _manifest_lines(spark, run_folder).drop("uri")
+
+
+def manifest_parts(spark: SparkSession, run_folder: str) -> DataFrame:
+    """Per part file of a run's manifests: bucketname, action, its ``path`` and its ``objects``."""
+    parts = _manifest_lines(spark, run_folder).groupBy("bucketname", "action", "uri").count()
+    path = percent_decode(F.col("uri")).alias("path")
+    return parts.select("bucketname", "action", path, F.col("count").alias("objects"))
+
+
+def _manifest_lines(spark: SparkSession, run_folder: str) -> DataFrame:
     reader = csv_reader(spark, "bucketname string, key string, version string")
     # Delete manifests lack the third field, which the permissive mode reads as null.
     rows = reader.load(
         f"{run_folder}/{MANIFEST_FOLDER}", recursiveFileLookup=True, mode="PERMISSIVE"
     )
     action = F.when(F.col("version").isNull(), "delete").otherwise("copy")
-    return rows.select(action.alias("action"), "*")
+    return rows.select(action.alias("action"), "*", F.col("_metadata.file_path").alias("uri"))

@@ -19,12 +19,15 @@ REQUIRED_NAMES = {
     "item_csv": {"all_of": ["id"]},
     "resource_map": {"all_of": ["source_resource", "dst_resource"]},
     "db_list": {"all_of": ["db_name", "db_host"]},
+    "db_users": {"all_of": ["username", "pwd", "db"]},
     "sg_rules": {"all_of": ["security_group"]},
     "user_list": {"one_of": ["user", "username"]},
     "sso_user_list": {"all_of": []},
     "distribution_list": {"all_of": []},
 }
 HEADERLESS_KINDS = ["distribution_list"]
+# These lists hold passwords, so no report may show their text.
+SECRET_KINDS = ["db_users"]
 
 FILE = ["kind", "file_name"]
 # Where a key is listed again, the greatest of these wins.
@@ -114,13 +117,14 @@ def unusable_lines(classified: DataFrame, key_field: str | None = None) -> DataF
     """The raw lines of ``classify_lines`` that no job can use, each with its ``reason``.
 
     These are all lines of rejected files, broken lines and, if ``key_field`` is given, the
-    records in which that field is missing or empty.
+    records in which that field is missing or empty. Lines of ``SECRET_KINDS`` lose their text.
     """
     role = F.col("role")
     reason = F.when(~F.col("accepted"), "rejected_file").when(role == "broken", "broken_line")
     if key_field is not None:
         keyless = F.coalesce(field(key_field) == "", F.lit(True))
         reason = reason.when((role == "record") & keyless, f"missing_{key_field}")
-    return classified.select(*FILE, "line_no", "line", reason.alias("reason")).where(
+    text = F.when(~F.col("kind").isin(SECRET_KINDS), F.col("line")).alias("line")
+    return classified.select(*FILE, "line_no", text, reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )

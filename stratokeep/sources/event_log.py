@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 from stratokeep.arguments import check_choice
 from stratokeep.functions.events import EVENT
 from stratokeep.functions.text import json_object
+from stratokeep.sinks.runs import finished_runs
 from stratokeep.sources.schemas import SCHEMAS
 
 # The fields of a notification as its producer spells them. The log has them in lower case.
@@ -32,6 +33,22 @@ def read_event_log(spark: SparkSession, location: str, log_format: str = "parque
     return load_events(spark.read, location, log_format)
 
 
+def loaded_events(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The events that finished loads have appended in a folder; a stopped load has none."""
+    appended = [f"{run.folder}/events" for run in finished_runs(spark, output_dir)]
+    return spark.read.schema(SCHEMAS["object_events"]).parquet(*appended)
+
+
+def with_loads(events: DataFrame, output_dirs: list[str]) -> DataFrame:
+    """A log completed by ``loaded_events``. A folder without a finished load is refused."""
+    spark = events.sparkSession
+    for output_dir in output_dirs:
+        if not finished_runs(spark, output_dir):
+            raise ValueError(f"no load has finished in {output_dir}")
+        events = events.unionByName(loaded_events(spark, output_dir).select(events.columns))
+    return events
+
+
 def load_events(
     reader: DataFrameReader | DataStreamReader, location: str, log_format: str
 ) -> DataFrame:

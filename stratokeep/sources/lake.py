@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 
 from stratokeep.arguments import Names, check_choice, name_list
 from stratokeep.sources.csv_lists import REQUIRED_NAMES
+from stratokeep.sources.event_log import with_loads
+from stratokeep.sources.inventory import read_inventory
 from stratokeep.sources.lines import read_lines
 from stratokeep.sources.listings import parse_pages
 from stratokeep.sources.schemas import SCHEMAS
 
 # Jobs write these tables back with all other settings kept, so undeclared columns are read too.
 _OPEN_TABLES = {"cdn_distributions"}
-_FILE_KINDS = [*REQUIRED_NAMES, "event_json", "origin_overrides"]
+_FILE_KINDS = [*REQUIRED_NAMES, "event_json", "origin_overrides", "instance_list"]
+# The kinds of file that are stored in setup_lines; all others are in input_lines.
+_SETUP_KINDS = {"db_users", "instance_list"}
+
+EVENT_LOADS = "event_loads"
+INVENTORY_REPORTS = "inventory_reports"
 
 
 @dataclass(frozen=True)
@@ -24,7 +31,10 @@ class Lake:
 
     Table ``name`` lies at ``{root}/{name}.parquet`` unless ``locations`` names another place.
     ``locations`` may also map a kind of input file, such as ``user_list``, to plain files, which
-    are then read in place of that kind's rows in ``input_lines``.
+    are then read in place of that kind's stored lines. Two more names are known:
+
+    - ``event_loads``: output folders of event loads, comma-separated, that complete the log;
+    - ``inventory_reports``: a prefix of CSV reports of all versions, read as the version listing.
     """
 
     spark: SparkSession
@@ -34,7 +44,7 @@ class Lake:
     def __post_init__(self) -> None:
         # A misspelt name would make a job act on the lake's lists instead of the given ones.
         for name in self.locations:
-            check_choice("an input", name, [*SCHEMAS, *_FILE_KINDS])
+            check_choice("an input", name, [*SCHEMAS, *_FILE_KINDS, EVENT_LOADS, INVENTORY_REPORTS])
 
     def location(self, name: str) -> str:
         """The path of a table."""
@@ -47,20 +57,28 @@ class Lake:
 
     def table(self, name: str) -> DataFrame:
         """A table, read with its declared schema."""
-        location = self.location(name)
-        reader = self.spark.read
-        return (reader if name in _OPEN_TABLES else reader.schema(SCHEMAS[name])).parquet(location)
+        if name == "object_versions" and INVENTORY_REPORTS in self.locations:
+            return read_inventory(self.spark, self.locations[INVENTORY_REPORTS])
+        location, reader = self.location(name), self.spark.read
+        rows = (reader if name in _OPEN_TABLES else reader.schema(SCHEMAS[name])).parquet(location)
+        return with_loads(rows, self.event_loads()) if name == "object_events" else rows
+
+    def event_loads(self) -> list[str]:
+        """The output folders of the loads that belong to the event log."""
+        return name_list(self.locations.get(EVENT_LOADS, ""))
 
     def lines(self, *kinds: str) -> DataFrame:
         """The lines of the input files of these kinds: file_name, kind, line_no, line."""
-        stored = [kind for kind in kinds if kind not in self.locations]
+        stored = set(kinds) - set(self.locations)
         parts = [
             read_lines(self.spark, self.locations[kind], kind)
             for kind in kinds
             if kind in self.locations
         ]
-        if stored:
-            parts.append(self.table("input_lines").where(F.col("kind").isin(stored)))
+        homes = {"input_lines": stored - _SETUP_KINDS, "setup_lines": stored & _SETUP_KINDS}
+        for table, wanted in homes.items():
+            if wanted:
+                parts.append(self.table(table).where(F.col("kind").isin(sorted(wanted))))
         return reduce(DataFrame.unionByName, parts)
 
     def pages(self, listing: str, scopes: Names = "") -> DataFrame:

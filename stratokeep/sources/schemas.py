@@ -1,5 +1,6 @@
 """The declared schemas of the lake's tables, in DDL."""
 
+_LINES = "file_name string, kind string, line_no bigint, line string"
 _PAIRS = "array<struct<key string, value string>>"
 _CREDENTIALS = "array<struct<credential_id string, status string>>"
 _BEHAVIOR = (
@@ -47,6 +48,13 @@ SCHEMAS = {
         service_credentials array<struct<credential_id string, status string, service string>>,
         mfa_serials array<string>, attached_policies array<string>,
         inline_policies array<string>, group_names array<string>""",
-    "input_lines": "file_name string, kind string, line_no bigint, line string",
+    "input_lines": _LINES,
     "listing_pages": "listing string, scope_id string, page_no bigint, body string",
+    "setup_lines": _LINES,
+    "instance_options": """
+        instance_id string, scanned_at timestamp,
+        options struct<http_tokens string, http_endpoint string, hop_limit int>""",
+    "container_images": """
+        account_id string, region_name string, repository string, digest string,
+        image_tags array<string>, pushed_at timestamp, size_bytes bigint""",
 }

@@ -98,6 +98,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "iam_users": _users(make),
         "input_lines": _csv_files(make) + _event_files(make, events) + _override_files(make),
         "listing_pages": make.repeated(_pages(make)),
+        "setup_lines": _setup_files(make),
+        "instance_options": make.repeated(_scans(make)),
+        "container_images": make.repeated(_images(make)),
     }
 
 
@@ -124,11 +127,12 @@ def _events(make: _Maker) -> list[dict]:
 def _versions(make: _Maker) -> list[dict]:
     dumps = [f"{host}/{name}.gz" for host in ["h_1", "h.1", "h2"] for name in ["db", "db2", "d%"]]
     times = [BEFORE, "2024-01-19T12:00:00.999999", "2023-03-12T02:30:00", "1969-12-31T23:59:59.5"]
+    around_snapshot = [BEFORE, "2024-01-20T00:00:00.999999", AFTER, LATE]
     return [
         version(
             key,
             version_id,
-            make.choice(times),
+            make.choice(around_snapshot if bucket == BUCKETS[1] else times),
             make.one(None, False, False, True),
             make.random() < 0.3,
             bucket,
@@ -345,7 +349,53 @@ def _csv_files(make: _Maker) -> list[dict]:
             "import_default_egress": ["true", "True", "", ""],
         },
     }
+    other = file_lines("user_list", "other.csv", ["team,username", "x,ada", 'a"b",u1'])
+    return _lists(make, columns) + other
 
+
+def _setup_files(make: _Maker) -> list[dict]:
+    columns = {"username": USERS, "pwd": ["made-up", " "], "db": ["db", "DB", "d%", "unlisted"]}
+    ids = [make.one("", " ", "\t", "\xa0") + f"i-{make.randrange(45)}" for _ in range(90)]
+    return _lists(make, {"db_users": columns}) + file_lines("instance_list", "ids", [*ids, "", " "])
+
+
+def _scans(make: _Maker) -> list[dict]:
+    def options() -> dict:
+        return make.sparse(
+            http_tokens=make.one("required", "required", "optional"),
+            http_endpoint=make.one("enabled", "enabled", "disabled"),
+        )
+
+    return [
+        {
+            "instance_id": f"i-{number}",
+            "scanned_at": instant(time),
+            "options": make.one(None, options(), options(), options()),
+        }
+        for number in range(45)
+        for time in make.sample([EARLY, BEFORE, LATE], make.randrange(4))
+    ]
+
+
+def _images(make: _Maker) -> list[dict]:
+    return [
+        {
+            "account_id": account,
+            "region_name": region,
+            "repository": repository,
+            "digest": digest,
+            "image_tags": make.some(lambda: make.one("latest", "Latest", "v1", " ", "")),
+            "pushed_at": instant(make.one(EARLY, LATE)),
+            "size_bytes": make.one(None, 2**40),
+        }
+        for account in "12"
+        for region in ["xa-west-1", "xa-south-1", "xa-north-1"]
+        for repository in ["", "app", "App"]
+        for digest in make.sample(["", "a", "B", "c"], 3)
+    ]
+
+
+def _lists(make: _Maker, columns: dict[str, dict[str, list[str]]]) -> list[dict]:
     def line(fields: list[str]) -> str:
         text = io.StringIO()
         csv.writer(text, quoting=make.one(csv.QUOTE_ALL, csv.QUOTE_MINIMAL)).writerow(fields)
@@ -364,7 +414,7 @@ def _csv_files(make: _Maker) -> list[dict]:
             body = [record([pools.get(name, USERS) for name in header]) for _ in range(25)]
             first = line(header) + ('"' if number == 5 else "")
             lines += file_lines(kind, f"{number}.csv", [first, *body], step=make.one(1, 7))
-    return lines + file_lines("user_list", "other.csv", ["team,username", "x,ada", 'a"b",u1'])
+    return lines
 
 
 def _event_files(make: _Maker, logged: list[dict]) -> list[dict]:

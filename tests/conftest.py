@@ -31,6 +31,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     """The folder that holds the sample lakes sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample lakes", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -115,7 +115,7 @@ def test_settings_that_the_library_does_not_know_are_kept(spark, lake, tmp_path,
 
 
 def test_maintenance_swaps_the_firewall_and_its_tag(lake, output):
-    jobs.set_maintenance(lake, output, on=True, acl_id="closed")
+    jobs.set_maintenance(lake, output, tag_key="WebACL", tag_value="x", on=True, acl_id="closed")
     expected = configurations(lake)
     expected["E1"] |= {"web_acl_id": "closed", "tags": tags(Team="web")}
     expected["E2"] |= {"web_acl_id": "closed"}
@@ -125,7 +125,7 @@ def test_maintenance_swaps_the_firewall_and_its_tag(lake, output):
 @pytest.mark.parametrize("switches", [{}, {"on": True, "off": True, "acl_id": "x"}, {"on": True}])
 def test_maintenance_needs_exactly_one_complete_switch(lake, output, switches):
     with pytest.raises(ValueError):
-        jobs.set_maintenance(lake, output, **switches)
+        jobs.set_maintenance(lake, output, tag_key="WebACL", tag_value="x", **switches)
 
 
 @pytest.mark.parametrize(

@@ -46,7 +46,8 @@ def test_the_exit_code_tells_how_a_recovery_went(spark, make_lake, output, capsy
 
 def test_a_list_job_works_as_the_first_query_of_a_new_application(spark, sample_root, output):
     places = ["--data-dir", str(sample_root / "sf0.001"), "--output-dir", output]
-    command = [sys.executable, "-m", "stratokeep", "imports", "security-group-rules", *places]
+    job = ["imports", "security-group-rules", "--resource", "rule.all"]
+    command = [sys.executable, "-m", "stratokeep", *job, *places]
     subprocess.run(command, cwd=Path(stratokeep.__file__).parents[1], check=True, timeout=300)
     assert published_table(spark, output, "rules").count() > 0
 
@@ -73,11 +74,14 @@ def test_a_plain_csv_file_stands_in_for_the_lakes_lists(spark, sample_root, tmp_
         ("cdn audit", "issues"),
         ("cdn check-overrides", "rejects"),
         ("cdn firewall --acl-id a --no-force", "distributions"),
+        ("compute replicate-images --source-region xa-west-1 --replica-region b", "actions"),
+        ("compute require-tokens", "plan"),
         ("disks clean-cascade", "plan"),
         ("disks lineage", "lineage"),
         ("dns resolve", "endpoints"),
         ("items drift --source catalog_live --destination catalog_standby", "drift"),
         ("log profile --one-in 100", "hot_objects"),
+        (f"recovery from-inventory --snapshot-time {SNAPSHOT}", "plan"),
         ("recovery readiness", "readiness"),
         ("recovery suggest-time --factor 4.5", "suggestions"),
         (f"recovery compare-times --snapshot-times {AFTER},{BEFORE}", "counts"),

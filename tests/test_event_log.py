@@ -10,12 +10,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from stratokeep.functions.events import EVENT
 from stratokeep.operators import log_upkeep, object_state, recovery, versions
 from stratokeep.plans import event_log as jobs
+from stratokeep.plans.recovery import recover
 from stratokeep.queries import event_log as queries
+from stratokeep.queries import recovery as recovery_queries
+from stratokeep.queries.recovery_sql import POINT_IN_TIME_RECOVERY
 from stratokeep.sinks.keyed_table import KeyedTable
 from stratokeep.sinks.runs import current_output
 from stratokeep.sources.event_log import read_event_log
+from stratokeep.sources.lake import Lake
 from stratokeep.storage import Folder
 from tests.awkward_lake import TIMES, awkward_tables
 from tests.support import (
@@ -25,6 +30,7 @@ from tests.support import (
     DELETED,
     EARLY,
     LATE,
+    SNAPSHOT,
     bag,
     data_files,
     event,
@@ -32,6 +38,7 @@ from tests.support import (
     published,
     published_table,
     rows,
+    run_sql,
     run_summary,
     version,
 )
@@ -242,3 +249,68 @@ def test_the_weekly_merge_resumes_after_a_stop(spark, make_lake, output, monkeyp
         jobs.merge_weekly_arrivals(lake, output)
     assert merged_state(spark, output) == bag(("b", "a", "v1", CREATED, EARLY))
     assert rows(jobs.merge_weekly_arrivals(lake, output)) == bag(*WEEKS)
+
+
+def test_a_bootstrapped_and_loaded_object_is_restored_not_deleted(spark, make_lake, tmp_path):
+    folders = {name: str(tmp_path / name) for name in ["bootstrap", "loads", "recovery"]}
+    before = make_lake(
+        object_versions=[version("old", "v1", EARLY)],
+        storage_buckets=[{"bucketname": "b", "versioning_status": "Enabled"}],
+    )
+    jobs.bootstrap_log(before, folders["bootstrap"])
+    landed = {"event_json": f"{current_output(spark, folders['bootstrap'])}/events"}
+    jobs.load_event_files(Lake(spark, before.root, landed), folders["loads"])
+
+    after = make_lake(object_events=[event("old", AFTER, "v2")])
+    log = after.location("object_events")
+
+    def plan(**options):
+        result = recover(spark, log, SNAPSHOT, folders["recovery"], **options)
+        return rows(result.manifest_rows(), "action", "version")
+
+    assert plan() == bag(("delete", None))
+    assert plan(loads=folders["loads"]) == bag(("copy", "v1"))
+    completed = Lake(spark, after.root, {"event_loads": folders["loads"]})
+    assert completed.table("object_events").count() == 2
+    with pytest.raises(ValueError, match="no load has finished"):
+        plan(loads=str(tmp_path / "misspelt"))
+
+
+def test_a_whole_recovery_equals_its_parts_also_after_a_stop(
+    spark, make_lake, sample_root, output, monkeypatch
+):
+    data_dir = str(sample_root / "sf0.01")
+    parts = [
+        queries.load_event_files(spark, data_dir).where("status = 'loaded'"),
+        queries.ingest_existing_objects(spark, data_dir),
+        queries.bootstrap_log_from_listing(spark, data_dir),
+    ]
+    added = [row for part in parts for row in part.toArrow().to_pylist()]
+    log = pq.read_table(f"{data_dir}/object_events.parquet").to_pylist()
+    _, expected = run_sql(POINT_IN_TIME_RECOVERY, make_lake(object_events=log + added).root)
+    assert expected != run_sql(POINT_IN_TIME_RECOVERY, data_dir)[1]
+
+    monkeypatch.setattr(recovery_queries, "new_folder", lambda spark, label: output)
+    write_text = Folder.write_text
+
+    def stop_in_the_second_load(folder: Folder, name: str, text: str) -> None:
+        if "loads/run-000002" in folder.root.toString():
+            raise OSError("stopped")
+        write_text(folder, name, text)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "write_text", stop_in_the_second_load)
+        recovery_queries.load_and_recover(spark, data_dir)
+    for _ in range(2):
+        assert rows(recovery_queries.load_and_recover(spark, data_dir)) == expected
+    stored = rows(jobs.loaded_events(spark, f"{output}/log/loads"), *EVENT)
+    events = [{tuple(map(row.get, EVENT)) for row in side} for side in (added, log)]
+    assert stored == bag(*events[0] - events[1])
+
+
+def test_text_after_an_object_cannot_pass_for_its_end(spark, make_lake):
+    # These lines are corrupted on purpose.
+    tails = ['],"closed":true}', '],"other":[1', '],"values":[{"key":"y"}', ",{}", "]}", ","]
+    lines = file_lines("event_json", "a", [f'{{"key":"x"}}{tail}' for tail in tails])
+    statuses = rows(queries.load_event_files(spark, make_lake(input_lines=lines).root), "status")
+    assert statuses == {("corrupt",): len(tails)}

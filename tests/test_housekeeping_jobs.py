@@ -1,12 +1,24 @@
 """The options and written outputs of the bucket, disk, DNS, backup, item and access jobs."""
 
+import json
 from pathlib import Path
 
 import pytest
 
 from stratokeep.operators.items import attribute_rows
 from stratokeep.operators.resources import resources_by_tags
-from stratokeep.plans import access, backups, buckets, disks, dns, imports, items, lists, resources
+from stratokeep.plans import (
+    access,
+    backups,
+    buckets,
+    compute,
+    disks,
+    dns,
+    imports,
+    items,
+    lists,
+    resources,
+)
 from stratokeep.sources.lake import Lake
 from tests.support import (
     BEFORE,
@@ -61,6 +73,11 @@ def test_an_inventory_skips_its_destination_and_lists_the_grants(make_lake, outp
         ("p/a", "Current"), ("p/b", "Current")
     )
     assert written("destination_grants") == bag(("reports", "1", "s3:PutObject", 2))
+    ((bucket, policy),) = written("destination_policy")
+    (statement,) = json.loads(policy)["Statement"]
+    assert (bucket, statement["Resource"]) == ("reports", "arn:aws:s3:::reports/*")
+    assert (statement["Effect"], statement["Action"]) == ("Allow", "s3:PutObject")
+    assert statement["Condition"]["StringEquals"] == {"aws:SourceAccount": ["1"]}
 
 
 def test_undelete_takes_chosen_buckets_and_refuses_unversioned_ones(make_lake, output, written):
@@ -182,12 +199,14 @@ def test_each_zone_gets_a_file_with_its_lines_in_order(spark, make_lake, output,
         page("dns_records", "/hostedzone/Z2", 1, ResourceRecordSets=[]),
     ]
     dns.export_zones(make_lake(listing_pages=pages * 2), output, export_time="2024-02-01T10:00:00")
-    files = {path.name: text_of(path) for path in published(spark, output, "zones").glob("*.txt")}
+    folders = list(published(spark, output, "zones").glob("zone_id=*"))
+    assert [len(data_files(folder)) for folder in folders] == [1, 1]
+    files = {folder.name: text_of(folder) for folder in folders}
     exported = "; Exported on 2024-02-01T10:00:00 UTC\n\n"
     assert files == {
-        "Z1_zone_file.txt": f"; Zone file for a.\n{exported}"
+        "zone_id=Z1": f"; Zone file for a.\n{exported}"
         'a.\t0s\tIN\tMX\t "x" \na.\t0s\tIN\tMX\t\nw.a.\t300s\tIN\tA\tcdn. ; Alias\n',
-        "%2Fhostedzone%2FZ2_zone_file.txt": f"; Zone file for \n{exported}",
+        "zone_id=%2Fhostedzone%2FZ2": f"; Zone file for \n{exported}",
     }
     assert written("unreadable_dns_records") == bag(("Z1", 1))
 
@@ -345,9 +364,10 @@ def test_import_lists_take_another_column_delimiter_and_group(spark, make_lake,
 def test_valid_and_invalid_rules_are_written_apart(spark, make_lake, output, written):
     rules = ["security_group,start_port,cidr", "sg-1,65536,10.0.0.0/8", "sg-1,0443,10.0.0.0/8"]
     lake = make_lake(input_lines=file_lines("sg_rules", "a", rules))
-    imports.import_security_group_rules(lake, output)
+    imports.import_security_group_rules(lake, output, resource="rule.all")
     listed = read_csv(published(spark, output, imports.IMPORT_LIST))
-    assert listed[1:] == [("sg_rules/a", "3", "sg-1_ingress_tcp_443_443_10.0.0.0/8")]
+    import_id = "sg-1_ingress_tcp_443_443_10.0.0.0/8"
+    assert listed == [("address", "import_id"), (f'rule.all["{import_id}"]', import_id)]
     assert written("invalid_rules") == bag(("sg_rules/a", 2, "start_port"))
 
 
@@ -361,3 +381,76 @@ def test_validation_quarantines_raw_lines(make_lake, output, written):
     assert written("quarantine", "line", "reason") == bag(
         ('"E1', "broken_line"), ("db_name,host", "rejected_file"), ("x,y", "rejected_file")
     )
+
+
+def test_one_import_list_holds_all_kinds_and_reports_the_rest(spark, make_lake, output, written):
+    member = {"MembershipId": "m", "MemberId": {"UserId": "u"}}
+    rules = ["security_group,start_port,cidr", "sg,080,net", "sg,80,net", "sg,80,"]
+    lake = make_lake(
+        input_lines=file_lines("sso_user_list", "a", ["login", "ada", "ada", "nobody"])
+        + file_lines("sg_rules", "b", rules),
+        listing_pages=[
+            page("identity_users", "s", 1, Users=[{"UserName": "ada", "UserId": "u"}]),
+            *[page("group_memberships", group, 1, GroupMemberships=[member]) for group in "gh"],
+        ],
+    )
+    names = {f"{kind}_resource": kind for kind in ("user", "membership", "rule")}
+    imports.import_everything(lake, output, **names)
+    assert set(read_csv(published(spark, output, imports.IMPORT_LIST))) == {
+        ("address", "import_id"),
+        ('user["ada"]', "s/u"),
+        *[(f'membership_{group}["ada"]', "s/m") for group in "gh"],
+        ('rule["sg_ingress_tcp_80_80_net"]', "sg_ingress_tcp_80_80_net"),
+    }
+    assert written("plan").total() == 4
+    assert written("unknown_users") == bag(("nobody", "unknown_user"))
+    assert written("invalid_rules") == bag(("sg_rules/b", 4, "no_source"))
+
+
+def test_database_users_are_created_once_and_no_password_is_written(
+    spark, make_lake, output, written
+):
+    # The password is made up for the test.
+    users = ["db,username,pwd", "shop,ada,", "shop,ada,hush", "new,ada,hush", 'new,"bo,hush']
+    lake = make_lake(
+        setup_lines=file_lines("db_users", "a", [*users, "new,Ada,hush"])
+        + file_lines("db_users", "b", ["user,pwd", "cy,hush"]),
+        input_lines=file_lines("db_list", "c", ["db_name,db_host", "shop,h", "new,"]),
+    )
+    backups.create_database_users(lake, output)
+    assert written("users", "line_no", "username", "role", "db_listed") == bag(
+        (3, "ada", "readWrite", True), (6, "Ada", "readWrite", False)
+    )
+    assert written("refused_records", "line_no", "status") == bag((2, "invalid"), (4, "duplicate"))
+    assert written("unusable_lines", "file_name", "line_no", "reason") == bag(
+        ("db_users/a", 5, "broken_line"), *[("db_users/b", at, "rejected_file") for at in (1, 2)]
+    )
+    tables = [path.name for path in published(spark, output).iterdir() if path.is_dir()]
+    assert "hush" not in repr([written(name) for name in tables])
+
+
+def test_tokens_are_planned_for_known_instances_only(make_lake, output, written):
+    lake = make_lake(
+        setup_lines=file_lines("instance_list", "ids", ["i-1", "i-404"]),
+        cloud_resources=[{"resource_id": "i-1", "resource_type": "ec2:instance"}],
+    )
+    compute.require_session_tokens(lake, output)
+    assert written("plan", "instance_id", "target_tokens") == bag(("i-1", "required"))
+    assert written("unknown_ids") == bag(("i-404",))
+
+
+def test_only_the_asked_tag_is_pushed_again_step_by_step(make_lake, output, written):
+    image = {"account_id": "1", "repository": "r", "digest": "d", "pushed_at": instant(BEFORE)}
+    held = {"here": ["latest", "v1", "v2"], "there": ["v2"]}
+    lake = make_lake(
+        container_images=[image | {"region_name": at, "image_tags": held[at]} for at in held]
+    )
+    regions = {"source_region": "here", "replica_region": "there"}
+    compute.replicate_images(lake, output, **regions)
+    assert written("actions", "image_tag", "step", "action") == bag(
+        ("latest", 1, "pull"), ("latest", 2, "delete_tag"), ("latest", 3, "push")
+    )
+    compute.replicate_images(lake, output, **regions, all_tags=True)
+    assert written("actions", "image_tag") == {("latest",): 3, ("v1",): 3}
+    with pytest.raises(ValueError, match="source region"):
+        compute.replicate_images(lake, output, source_region="", replica_region="there")

@@ -12,7 +12,7 @@ import stratokeep.queries
 from tests.awkward_lake import awkward_tables
 from tests.support import rows, run_sql, write_tables
 
-# Checked against plain Python or against error bounds, in test_event_log and test_activity.
+# Checked in test_event_log and test_activity: against plain Python, error bounds or their parts.
 WITHOUT_SQL = {
     "approx_changed_objects",
     "approx_delivery_delay",
@@ -20,6 +20,7 @@ WITHOUT_SQL = {
     "bucket_activity_anomalies",
     "distinct_ingest_objects",
     "ingest_existing_objects",
+    "load_and_recover",
     "suggest_recovery_time",
 }
 

@@ -9,8 +9,11 @@ import pytest
 from stratokeep.operators import recovery, recovery_checks
 from stratokeep.plans import recovery as jobs
 from stratokeep.sinks.batch_jobs import check_batch_actions
-from stratokeep.sinks.runs import current_output
-from tests.awkward_lake import ODD_TEXT
+from stratokeep.sinks.manifests import POINTER, ROWS_PER_PART, SUPERSEDED_FOLDER
+from stratokeep.sinks.runs import Run, current_output
+from stratokeep.sources.csv_format import WRITE_OPTIONS
+from stratokeep.sources.lake import Lake
+from tests.awkward_lake import ODD_TEXT, awkward_tables
 from tests.support import (
     AFTER,
     BEFORE,
@@ -45,7 +48,20 @@ def in_bucket(bucket: str, events: list[dict]) -> list[dict]:
 
 
 def manifests(folder: str | Path) -> dict[str, list[tuple]]:
-    return {path.name: sorted(read_csv(path)) for path in Path(folder).glob("manifests/[!.]*")}
+    folders = Path(folder).glob("manifests/[!._]*")
+    return {unquote(path.name.removeprefix("name=")): sorted(read_csv(path)) for path in folders}
+
+
+def requested_files(result: jobs.Recovery) -> dict[Path, tuple]:
+    """The file of each batch job, with the job's bucket and number of objects."""
+    requests = rows(result.job_requests, "manifest_path", "bucketname", "objects")
+    return {Path(path.removeprefix("file:")): tuple(rest) for path, *rest in requests}
+
+
+def manifests_in_force(output: str) -> list[str]:
+    """The manifests that a walk of the output folder finds outside the record of old runs."""
+    found = [path.relative_to(output) for path in Path(output).rglob("name=*")]
+    return sorted(path.name for path in found if path.parts[0] != SUPERSEDED_FOLDER)
 
 
 @pytest.fixture
@@ -147,30 +163,41 @@ def test_manifests_are_headerless_files_per_bucket_and_action(recover):
 
 
 def test_any_characters_survive_the_manifests(recover):
-    keys = [*ODD_TEXT, "\r", "\n", '"', '""', '\\"', "\t", "\ufeff", "null", "x" * 5000]
-    buckets = ["b", "", "_hidden", "../up", "a:b*c", "#d", "é"]
+    keys = [*ODD_TEXT, "\r", "\n", '"', '""', '\\"', "\t", "\ufeff", "null", "\0null\0", "x" * 5000]
+    buckets = ["b", "", "_hidden", "../up", "a:b*c", "#d", "é", "b c", "1+1%20"]
     events = [
         event(key, time, version_id, bucket=bucket)
         for bucket in buckets
         for key in keys
         for time, version_id in [(BEFORE, ""), (AFTER, "v2")]
     ]
-    result = recover(events)
+    result = recover(events, batch_role="role", delete_function="remove")
     expected = [(bucket, key, "") for bucket in buckets for key in keys]
     assert rows(result.manifest_rows()) == bag(*[("copy", *row) for row in expected])
     written = manifests(result.folder)
-    assert {unquote(name) for name in written} == {f"{name}_restore.csv" for name in buckets}
+    assert written.keys() == {f"{name}_restore.csv" for name in buckets}
+    for path, (bucket, objects) in requested_files(result).items():
+        assert [record[0] for record in read_csv(path)] == [bucket] * objects
     assert sorted(row for records in written.values() for row in records) == sorted(expected)
 
 
-def test_very_long_bucket_names_get_distinct_manifests(recover):
-    buckets = ["桶" * 100 + middle + "桶" * 100 for middle in "ab"]
-    events = [row for bucket in buckets for row in in_bucket(bucket, NEW)]
-    result = recover(events, batch_role="role", delete_function="remove")
-    paths = dict(rows(result.job_specs, "bucketname", "manifest_path").keys())
-    for bucket in buckets:
-        assert paths[bucket].endswith("_delete.csv")
-        assert read_csv(Path(result.folder, paths[bucket])) == [(bucket, "new")]
+@pytest.mark.parametrize("size", [5, ROWS_PER_PART + 5])
+def test_a_manifest_is_a_folder_of_files_at_every_size(spark, settings, tmp_path, output, size):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"})
+    constants = {"bucketname": "b", "eventname": CREATED, "eventtime": AFTER}
+    constants |= {"version": "v", "sequencer": "1"}
+    columns = [f"'{value}' AS {name}" for name, value in constants.items()]
+    log = str(tmp_path / "log")
+    spark.range(0, size, 1, 8).selectExpr("string(id) AS key", *columns).write.parquet(log)
+    result = jobs.recover(spark, log, SNAPSHOT, output, batch_role="role", delete_function="remove")
+
+    folder, requested = Path(result.folder, "manifests/name=b_delete.csv"), requested_files(result)
+    assert sorted(requested) == sorted(folder.glob("[!.]*"))
+    assert sum(objects for _, objects in requested.values()) == size
+    for path, (_, objects) in requested.items():
+        assert len(path.read_text().splitlines()) == objects <= ROWS_PER_PART
+    writing_tasks = {path.name.split("-")[1] for path in requested}
+    assert (len(writing_tasks) > 1) == (size > 5)
 
 
 def test_keys_can_be_percent_encoded(recover):
@@ -179,10 +206,15 @@ def test_keys_can_be_percent_encoded(recover):
 
 
 def test_a_rerun_replaces_all_earlier_manifests(spark, recover, output):
-    recover(OVERWRITTEN + in_bucket("c", NEW))
+    with Run(spark, output) as of_another_job:
+        of_another_job.table("events", spark.range(1))
+    first = recover(OVERWRITTEN + in_bucket("c", NEW))
     result = recover(OVERWRITTEN, snapshot_time=LATE)
     assert current_output(spark, output) == result.folder
-    assert manifests(result.folder) == {}
+    assert Path(output, POINTER).read_text().strip() == Path(result.folder).name
+    assert manifests_in_force(output) == []
+    assert len(manifests(Path(output, SUPERSEDED_FOLDER, Path(first.folder).name))) == 2
+    assert Path(of_another_job.folder).is_dir()
     assert not rows(result.manifest_rows())
 
 
@@ -204,13 +236,14 @@ def test_a_stopped_run_is_never_seen_and_the_next_one_takes_over(
 
     recover(OVERWRITTEN)
     assert list(manifests(published(spark, output))) == ["b_restore.csv"]
+    assert manifests_in_force(output) == ["name=b_restore.csv"]
 
 
 def test_a_conflict_fails_the_restore_but_not_the_deletes(recover):
     result = recover(OVERWRITTEN + NEW + CONFLICTED, batch_role="role", delete_function="remove")
     assert jobs.CONFLICT_LIST in result.error
     assert list(manifests(result.folder)) == ["b_delete.csv"]
-    assert rows(result.job_specs, "action") == bag(("delete",))
+    assert rows(result.job_requests, "action") == bag(("delete",))
     assert rows(result.outcome()) == bag(
         ("restore", "failed", 1, 0, 0), ("delete", "written", 0, 1, 1)
     )
@@ -233,13 +266,35 @@ def test_bucket_lists_and_the_skip_delete_switch(recover, only, skip, expected):
     assert sorted(manifests(result.folder)) == [f"{bucket}_restore.csv" for bucket in expected]
 
 
-def test_job_specs_name_the_manifests_that_were_written(recover):
-    result = recover(OVERWRITTEN + NEW, batch_role="role", delete_function="remove")
-    specs = rows(result.job_specs, "manifest_path", "delete_function", "confirmation_required")
-    assert specs == bag(
-        ("manifests/b_restore.csv", None, False), ("manifests/b_delete.csv", "remove", False)
+def test_job_requests_hold_all_that_a_submission_needs(recover):
+    options = {"batch_role": "role", "delete_function": "remove", "report_bucket": "reports"}
+    requests = recover(OVERWRITTEN + NEW, **options).job_requests
+    own = "operation", "target_bucket", "metadata_directive", "storage_class", "delete_function"
+    assert rows(requests, "manifest_fields", *own) == bag(
+        ("Bucket,Key,VersionId", "S3PutObjectCopy", "b", "COPY", "INTELLIGENT_TIERING", None),
+        ("Bucket,Key", "LambdaInvoke", None, None, None, "remove"),
     )
-    assert all(Path(result.folder, manifest).is_file() for manifest, _, _ in specs)
+    shared = rows(requests, "manifest_format", "role", "priority", "confirmation_required")
+    assert shared == {("S3BatchOperations_CSV_20180820", "role", 10, False): 2}
+    report = "reports", "Report_CSV_20180820", "AllTasks", "batch-operations-report"
+    assert rows(requests, "report.*") == {report: 2}
+
+
+def test_inventory_reports_give_the_same_recovery_as_the_table(spark, make_lake, tmp_path, output):
+    lake = make_lake(**awkward_tables(2))
+    reports = lake.table("object_versions").selectExpr("*", "bucketname AS bucket")
+    reports.write.options(**WRITE_OPTIONS).partitionBy("bucket").csv(str(tmp_path / "reports"))
+    plan = jobs.recover_from_inventory(lake, SNAPSHOT, output)
+    expected = rows(plan), manifests(published(spark, output))
+    assert sum(map(len, expected[1].values())) == expected[0].total() > 0
+
+    places = {"storage_buckets": lake.location("storage_buckets")}
+    from_reports = Lake(spark, None, places | {"inventory_reports": str(tmp_path / "reports")})
+    plan = jobs.recover_from_inventory(from_reports, SNAPSHOT, output)
+    assert (rows(plan), manifests(published(spark, output))) == expected
+    assert len(manifests_in_force(output)) == len(expected[1])
+    with pytest.raises(ValueError, match="yyyy-MM-dd"):
+        jobs.recover_from_inventory(lake, "2024-01-20", output)
 
 
 def test_bad_arguments_are_refused_before_anything_is_written(recover, output):

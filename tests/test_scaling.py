@@ -1,15 +1,22 @@
 """What the jobs rely on at scale, checked on their physical plans and shuffle sizes."""
 
 import re
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
-from stratokeep.operators import activity, log_upkeep, object_state, recovery, versions
-from stratokeep.operators.buckets import select_buckets
+from stratokeep import storage
+from stratokeep.operators import activity, dns, log_upkeep, object_state, recovery, versions
 from stratokeep.operators.keyed import with_found_flag
+from stratokeep.plans.recovery import recover
+from stratokeep.sinks.keyed_table import GroupedTable
 from stratokeep.sources.csv_lists import list_records
-from tests.support import CREATED, LATE, SNAPSHOT
+from stratokeep.sources.listings import parse_pages
+from stratokeep.sources.overrides import parse_override_files
+from stratokeep.streaming import events as streams
+from tests.support import AFTER, BEFORE, CREATED, LATE, SNAPSHOT, bag, event, rows, write_rows
 
 ROWS = 90_000
 
@@ -17,7 +24,8 @@ ROWS = 90_000
 def executed_plan(frame: DataFrame):
     execution = frame._jdf.queryExecution()
     execution.toRdd().count()
-    return execution.executedPlan().executedPlan()
+    plan = execution.executedPlan()
+    return plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
 
 
 def task_sizes(node) -> list[list[int]]:
@@ -43,6 +51,7 @@ def large_cluster(settings):
     settings(
         {
             "spark.sql.shuffle.partitions": "32",
+            "spark.sql.files.maxPartitionBytes": "1m",
             "spark.sql.autoBroadcastJoinThreshold": "1k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -51,6 +60,19 @@ def large_cluster(settings):
     )
 
 
+@pytest.fixture
+def stored_steps(monkeypatch) -> list[DataFrame]:
+    """The frames that are written to scratch tables during a test, in order."""
+    steps, write_table = [], storage.write_table
+
+    def record(frame: DataFrame, *place) -> DataFrame:
+        steps.append(frame)
+        return write_table(frame, *place)
+
+    monkeypatch.setattr(storage, "write_table", record)
+    return steps
+
+
 @pytest.fixture(params=["one object", "one version", "one second", "one event"])
 def skewed_log(request, spark) -> DataFrame:
     """A log, doubling as a listing, of which one object, version, second or event is a third."""
@@ -91,15 +113,15 @@ OPERATORS = {
 }
 
 
-def largest_share(frame: DataFrame) -> float:
+def largest_share(*frames: DataFrame) -> float:
     """The most that any task reads from a shuffle, as a share of the largest shuffle."""
-    shuffles = task_sizes(executed_plan(frame))
+    shuffles = [sizes for frame in frames for sizes in task_sizes(executed_plan(frame))]
     return max(map(max, shuffles)) / max(map(sum, shuffles))
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_no_task_gets_the_hot_rows(skewed_log, large_cluster, name):
-    assert largest_share(OPERATORS[name](skewed_log)) < 0.08
+def test_no_task_gets_the_hot_rows(skewed_log, large_cluster, stored_steps, name):
+    assert largest_share(OPERATORS[name](skewed_log), *stored_steps) < 0.08
 
 
 def test_a_plain_window_over_the_object_would_get_them(skewed_log, large_cluster):
@@ -127,11 +149,130 @@ def test_one_huge_csv_file_is_split(spark, large_cluster):
     assert splits_a_hot_key(list_records(lines))
 
 
-def test_a_recovery_reads_only_its_buckets_and_columns(make_lake):
-    log = select_buckets(make_lake().table("object_events"), only="a", skip="b")
-    plan = recovery.recovery_decisions(log, SNAPSHOT)._jdf.queryExecution().executedPlan()
-    scans = [line for line in plan.toString().splitlines() if "FileScan" in line]
-    assert scans
-    for scan in scans:
+@pytest.fixture
+def no_skew_handling(large_cluster, settings):
+    """A session on which nothing but a job's own plan keeps its tasks even."""
+    settings({"spark.sql.adaptive.skewJoin.enabled": "false"})
+
+
+def test_rows_without_an_id_are_spread_in_a_lookup(spark, no_skew_handling):
+    source = "CASE id % 3 WHEN 0 THEN '' WHEN 1 THEN string(id) END AS source"
+    users, ids = spark.range(0, ROWS, 1, 8).selectExpr("id", source), spark.range(1000)
+    assert largest_share(with_found_flag(users, "source", ids.selectExpr("string(id)"), "f")) < 0.08
+
+
+def test_a_stored_step_splits_hot_keys_on_any_session(spark, no_skew_handling, monkeypatch):
+    users = spark.range(0, ROWS, 1, 8).selectExpr("id", "string(id % 2 * id) AS source")
+    lookup = with_found_flag(users, "source", spark.range(1000).selectExpr("string(id)"), "found")
+    seen, write = [], type(lookup.write).parquet
+
+    def inspect(*arguments, **options):
+        seen.append(splits_a_hot_key(lookup))
+        write(*arguments, **options)
+
+    monkeypatch.setattr(type(lookup.write), "parquet", inspect)
+    storage.materialize(lookup, "test")
+    assert seen == [True]
+    assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "false"
+
+
+@pytest.mark.parametrize("line", ["concat(id, ',', md5(string(id)))", "concat('\"', id, '\",')"])
+def test_the_text_of_a_huge_file_without_braces_goes_nowhere(
+    spark, no_skew_handling, stored_steps, line
+):
+    lines = spark.range(0, 200_000, 1, 8)
+    lines = lines.selectExpr("'huge' AS file_name", "id AS line_no", f"{line} AS line")
+    _, unusable = parse_override_files(lines)
+    assert rows(unusable) == bag(("huge", "unreadable_file"))
+    assert [step.count() for step in stored_steps] == [1, 0]
+
+
+def test_a_hot_zone_is_rendered_by_many_tasks(spark, no_skew_handling):
+    records = "transform(sequence(1, 50), at -> named_struct('Name', md5(concat(id, at)), "
+    records += "'ResourceRecords', array(named_struct('Value', 'x'))))"
+    pages = spark.range(0, 2000, 1, 8).selectExpr(
+        "'dns_records' AS listing",
+        "if(id < 1990, 'hot', string(id)) AS scope_id",
+        "id AS page_no",
+        f"to_json(named_struct('ResourceRecordSets', {records})) AS body",
+    )
+    assert largest_share(dns.zone_lines(parse_pages(pages, "dns_records"), "now")) < 0.08
+
+
+def test_a_chain_of_forks_writes_each_route_once(spark, monkeypatch):
+    chain = [(f"f{at}", target) for at in range(6) for target in (f"f{at + 1}", f"end{at}")]
+    bystanders = [(f"other{at}", f"{side}{at}") for at in range(500) for side in "ab"]
+    sizes, store = [], storage.Scratch.table
+
+    def count(*arguments) -> DataFrame:
+        sizes.append((table := store(*arguments)).count())
+        return table
+
+    monkeypatch.setattr(storage.Scratch, "table", count)
+    pointers = spark.createDataFrame(chain + bystanders, "name string, target string")
+    assert dns.resolve_aliases(pointers).count() == sum(sizes)
+    assert max(sizes[1:]) < 10
+
+
+def log_scans(*frames: DataFrame) -> list[str]:
+    plans = [frame._jdf.queryExecution().sparkPlan().toString() for frame in frames]
+    return [line for plan in plans for line in plan.splitlines() if "object_events.parquet" in line]
+
+
+@pytest.fixture
+def small_lake(make_lake, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    return make_lake(object_events=[event("k", AFTER, bucket="a")])
+
+
+def test_a_recovery_reads_only_its_buckets_and_columns_and_first_only_recent_events(
+    spark, small_lake, stored_steps, output
+):
+    log = small_lake.location("object_events")
+    recover(spark, log, SNAPSHOT, output, restore_buckets="a", skip_buckets="b")
+    recent, whole = log_scans(*stored_steps)
+    assert f"GreaterThan(eventtime,{SNAPSHOT})" in recent
+    for scan in (recent, whole):
         assert "EqualTo(bucketname,a)" in scan
         assert not re.search("sourceipaddress|received_at", scan)
+    assert not task_sizes(executed_plan(stored_steps[1])), "the older log is not shuffled"
+
+
+@pytest.mark.parametrize("name", ["candidates", "sweep"])
+def test_the_log_is_scanned_twice_at_most(small_lake, stored_steps, name):
+    result = OPERATORS[name](small_lake.table("object_events"))
+    assert len(log_scans(result, *stored_steps)) == 2
+
+
+def scanned_rows(node) -> int:
+    if node.nodeName().startswith("Scan parquet"):
+        return node.metrics().apply("numOutputRows").value()
+    staged = node.nodeName().endswith("QueryStage")
+    return sum(map(scanned_rows, [node.plan()] if staged else elements(node.children())))
+
+
+def test_small_stream_batches_neither_read_nor_rewrite_the_stored_plan(
+    spark, tmp_path, output, monkeypatch
+):
+    landing, read, lookup = tmp_path / "landing", [], GroupedTable.stored_rows_of
+
+    def measured_lookup(table, wanted) -> DataFrame:
+        read.append(scanned_rows(executed_plan(lookup(table, wanted))))
+        return lookup(table, wanted)
+
+    def stored_bytes_after(*batches: list[dict]) -> int:
+        for batch in batches:
+            write_rows(landing / f"{batch[-1]['key']}.parquet", "object_events", batch)
+        options = {"snapshot_time": SNAPSHOT, "files_per_batch": 1}
+        streams.track_recovery_plan(spark, str(landing), output, **options).awaitTermination()
+        return sum(path.stat().st_size for path in Path(output).rglob("*.parquet"))
+
+    for name in ["KeyedTable", "GroupedTable"]:
+        monkeypatch.setattr(streams, name, partial(getattr(streams, name), runs_per_read=3))
+    large = stored_bytes_after([event(f"k{at}", BEFORE, "v1") for at in range(400_000)])
+    monkeypatch.setattr(GroupedTable, "stored_rows_of", measured_lookup)
+    small = [[event(f"k{10 * n + at}", AFTER, "v2") for at in range(10)] for n in range(3)]
+    assert stored_bytes_after(*small) < 1.05 * large
+    assert len(read) == 3
+    assert max(read) < 400_000 / 4
+    assert rows(streams.tracked_plan(spark, output), "action", "version") == {("copy", "v1"): 30}

@@ -5,12 +5,12 @@ import json
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from stratokeep.sinks.keyed_table import GroupedTable, KeyedTable
-from stratokeep.sinks.named_files import write_named_files
 from stratokeep.sinks.runs import Run, finished_runs
 from stratokeep.sources.csv_format import WRITE_OPTIONS, csv_reader
 from stratokeep.sources.event_log import read_event_log
@@ -18,9 +18,9 @@ from stratokeep.sources.inventory import read_inventory
 from stratokeep.sources.lake import Lake
 from stratokeep.sources.lines import read_lines
 from stratokeep.sources.overrides import parse_override_files
-from stratokeep.storage import materialize, shared_folder
+from stratokeep.storage import Scratch, materialize, shared_folder
 from tests.awkward_lake import awkward_tables
-from tests.support import bag, data_files, file_lines, read_csv, rows
+from tests.support import bag, file_lines, read_csv, rows
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, settings, tmp_path):
@@ -85,8 +85,8 @@ def test_any_text_survives_the_csv_dialect(spark, output):
 
 def test_inventory_reports_are_read_back_exactly(spark, make_lake, output):
     listing = make_lake(**awkward_tables(8)).table("object_versions")
-    named = listing.withColumn("file", F.concat("bucketname", F.lit("/report.csv")))
-    write_named_files(named, output, "csv", rows_per_file=100)
+    reports = listing.withColumn("bucket", F.col("bucketname")).write.partitionBy("bucket")
+    reports.options(**WRITE_OPTIONS, maxRecordsPerFile=100).csv(output)
     assert rows(read_inventory(spark, output, "All")) == rows(listing)
     assert rows(read_inventory(spark, output, "Current")) == rows(listing.where("is_latest"))
     with pytest.raises(ValueError, match="All, Current"):
@@ -108,18 +108,6 @@ def test_a_json_log_with_a_corrupt_line_is_not_half_read(spark, tmp_path):
         read_event_log(spark, str(tmp_path), "json").collect()
 
 
-def test_a_large_file_becomes_a_folder_of_ordered_parts(spark, output):
-    sizes = {"small.txt": 100, "large.txt": 1050}
-    lines = [(name, at, f"line {at}") for name in sizes for at in range(1, sizes[name] + 1)]
-    frame = spark.createDataFrame(lines[::-1], "file string, line_no int, line string")
-    write_named_files(frame, output, "text", line_number="line_no", rows_per_file=100)
-    assert sorted(path.name for path in Path(output).glob("[!.]*")) == sorted(sizes)
-    assert Path(output, "small.txt").is_file()
-    assert len(data_files(Path(output, "large.txt"))) == 11
-    for name in sizes:
-        assert read_csv(Path(output, name)) == [(line,) for file, _, line in lines if file == name]
-
-
 @pytest.fixture
 def scores(spark, output):
     table = KeyedTable(spark, output, "name string, rank int", ["name"], ["rank"], runs_per_read=3)
@@ -168,6 +156,15 @@ def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
     assert shared_folder(spark).removeprefix("file:") in written
 
 
+def test_a_computation_frees_its_own_tables(spark):
+    with Scratch(spark, "test") as scratch:
+        first, second = (scratch.table(spark.range(0, 1, 1, 1), "step") for _ in range(2))
+        files = [Path(urlparse(table.inputFiles()[0]).path) for table in (first, second)]
+        scratch.release(first)
+        assert [path.exists() for path in files] == [False, True]
+    assert not files[1].exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
