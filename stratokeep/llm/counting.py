@@ -14,7 +14,7 @@ _HELD_COUNTS = 1 << 20
 def count_items(
     texts: DataFrame, count_chunk: Callable[[pa.Array], tuple], item_type: str
 ) -> DataFrame:
-    """Each ``item`` with its ``count``; ``count_chunk`` gives the items and counts of some texts."""
+    """Each ``item`` with its ``count``; ``count_chunk`` gives both for a chunk of texts."""
 
     def count(batches: Batches) -> Iterator[Columns]:
         held: list[pa.Table] = []

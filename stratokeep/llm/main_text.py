@@ -16,7 +16,7 @@ from stratokeep.llm.wrappers import PROSE_TAGS, TEXT, Node
 # On fewer pages than this, the one being read included, equal text may be chance.
 _PAGES_FOR_FIXED_TEXT = 4
 _FIXED_TEXT_WEIGHT = 0.01
-# What a headline nearby, or a tag or class name such as "article", multiplies an element's prose by.
+# What a headline nearby, or a tag or class such as "article", multiplies an element's prose by.
 _SIGN_WEIGHT = 3
 # A box whose texts are on average this much shorter than paragraphs holds bylines or adverts.
 _NOTE_SHARE = 0.4

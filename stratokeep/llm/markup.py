@@ -87,7 +87,7 @@ def parse_page(page: str) -> Node:
     styles vanish. Missing end tags are implied and stray ones are ignored, so any text is a page.
     """
     reader, place = _Reader(), 0
-    page = page.removeprefix("﻿")
+    page = page.removeprefix("\ufeff")
     for token in _TOKEN.finditer(page):
         start, end = token.span()
         if start > place:

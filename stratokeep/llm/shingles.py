@@ -2,8 +2,8 @@
 
 Most shingles occur once, so they are counted in packed arrays instead of a row each. Documents are
 dealt into parcels of bounded size. A parcel sends each of its distinct shingles once, with its
-count, to a bucket; the bucket adds the counts up and answers only for those that are shared. However
-common a shingle is, it thus costs its bucket one entry per parcel.
+count, to a bucket; the bucket adds the counts up and answers only for those that are shared.
+However common a shingle is, it thus costs its bucket one entry per parcel.
 
 A shingle is its 64-bit hash. It is counted under a shorter key, which can only overstate a count,
 and does so alike for all documents.

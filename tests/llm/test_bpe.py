@@ -19,7 +19,7 @@ from tests.llm.corpus import AWKWARD_ROWS, AWKWARD_TEXTS
 from tests.support import bag, rows
 
 TRICKY = [
-    *" \t\n\x1c\x85\xa0 　́İΣſß½ª'😀中",
+    *" \t\n\x1c\x85\xa0\u2028\u3000\u0301İΣſß½ª'😀中",
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'s", "'LL", "e", "12", "!!"),
 ]
 

@@ -28,7 +28,8 @@ LAYOUTS = {
         <div class=comments>{comments}</div><div class=footer>All rights reserved</div></div>""",
     "obscure": """<div class=q1>{menu}</div>{banner}<div class=q2>{advert}</div>
         <div class=q3><h1>{title}</h1>{body}<div class=q4>Sign up for our letters</div>
-        <div class=q5>{menu}</div></div><div class=q6>{comments}</div><div class=q7>{legal}</div>""",
+        <div class=q5>{menu}</div></div><div class=q6>{comments}</div>
+        <div class=q7>{legal}</div>""",
     "one box": """<div>{menu}</div><div class=q1><h1>{title}</h1><div class=q2>by {number}</div>
         {paragraphs}<p class=q3>Offer {number}</p><div class=q4>{comments}</div></div>""",
     "divisions": """<div class=q1>{advert}</div><h1>{title}</h1><div class=q2>{divisions}</div>

@@ -50,7 +50,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, monkeypatch)
 
 @pytest.mark.parametrize(
     ("name", "dropped"),
-    [("quality", []), ("exact_dedup", [1, 4]), ("near_dedup", [5]), ("secrets", []), ("packing", [])],
+    {"quality": [], "exact_dedup": [1, 4], "near_dedup": [5], "secrets": [], "packing": []}.items(),
 )
 def test_every_stage_takes_awkward_rows(spark, make_docs, tmp_path, name, dropped):
     no_labels = spark.createDataFrame([], "doc_id long, quality int")

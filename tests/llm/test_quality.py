@@ -71,7 +71,8 @@ def test_without_labels_every_score_is_one_half(spark, make_docs):
     model = train_classifier(make_docs([]), spark.createDataFrame([], LABELS))
     for texts in (["some text", None], []):
         docs = make_docs(texts)
-        assert list(rows(docs.select(quality_score(docs, model))).elements()) == [(0.5,)] * len(texts)
+        scores = rows(docs.select(quality_score(docs, model)))
+        assert list(scores.elements()) == [(0.5,)] * len(texts)
 
 
 def test_the_standing_run_is_accurate_on_labels_that_it_never_saw(spark, sample_dir, tmp_path):
