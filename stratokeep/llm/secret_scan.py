@@ -153,6 +153,20 @@ def _is_jumbled(token: str) -> bool:
         for letter in token
         if letter.isalnum()
     ]
-    changes = sum(before != after for before, after in pairwise(classes))
+    changes = sum(pair[0] != pair[1] and pair != ("upper", "lower") for pair in pairwise(classes))
     separators = len(token) - len(classes)
-    return "digit" in classes and changes >= 0.3 * len(token) and separators <= 0.1 * len(token)
+    return "digit" in classes and changes >= 0.25 * len(token) and separators <= 0.1 * len(token)
+
+
+def _mask_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    pairs = zip(texts.to_pylist(), spans.to_pylist())
+    return pa.array([_mask(text, found) if found else None for text, found in pairs], pa.string())
+
+
+def _mask(text: str, spans: list[dict]) -> str:
+    parts, done = [], 0
+    for span in spans:
+        if span["start"] >= done:
+            parts += [text[done : span["start"]], MASKS[span["verdict"]]]
+        done = max(done, span["end"])
+    return "".join([*parts, text[done:]])
