@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from stratokeep.llm.arrays import offsets_of, to_lists
+from stratokeep.llm.arrays import from_lists, offsets_of, to_lists
 from stratokeep.llm.batches import Batches, Columns, map_partitions, map_texts
 from stratokeep.llm.merges import MergeTable
 from stratokeep.llm.rows import documents
@@ -158,6 +158,27 @@ def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
     return map_partitions(encoded.select("doc_id", "ids"), decode, "doc_id long, text string")
 
 
+def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """Encode and decode in one pass, to show what a model will see of each document.
+
+    Returns ``doc_id``, the ``packed_ids`` as little-endian 32-bit integers, as token files hold
+    them, and the ``decoded`` text. Awkward rows are treated as in ``encode_documents``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(codec)
+
+    def there_and_back(chunk: pa.RecordBatch) -> Columns:
+        encoded = shared.value.encode(chunk["text"])
+        ids, offsets = from_lists(encoded)
+        return {
+            "doc_id": chunk["doc_id"],
+            "packed_ids": [part.astype("<u4").tobytes() for part in np.split(ids, offsets[1:-1])],
+            "decoded": shared.value.decode(encoded),
+        }
+
+    schema = "doc_id long, packed_ids binary, decoded string"
+    return map_texts(documents(docs), there_and_back, schema, ENCODING_CHUNK_BYTES)
+
+
 def _concatenate(lists: pa.ListArray, picks, offsets: np.ndarray) -> pa.ListArray:
     """For each row of the ragged array ``picks``, the picked lists joined into one."""
     picked = lists.take(picks)

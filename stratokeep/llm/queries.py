@@ -1,21 +1,16 @@
 """The standing runs of the corpus operators: each with its usual settings, over a whole table."""
 
-import hashlib
 import os
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratokeep.llm import context_mixing, exact_dedup, packing, quality, secret_scan, sharding
-from stratokeep.llm.arrays import from_lists, from_strings
-from stratokeep.llm.batches import Columns, map_texts
-from stratokeep.llm.bpe import ENCODING_CHUNK_BYTES, BytePairCodec
+from stratokeep.llm.bpe import BytePairCodec, round_trip
 from stratokeep.llm.embedding_dedup import near_duplicate_vectors
 from stratokeep.llm.html_extraction import extract_main_text
 from stratokeep.llm.jaccard import jaccard_components
-from stratokeep.llm.rows import documents, is_held_out, one_row_per_id
+from stratokeep.llm.rows import is_held_out, one_row_per_id
 from stratokeep.llm.unigram import unigram_scores
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -86,24 +81,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, and the digests of its ids and of their decoded text."""
-    codec = spark.sparkContext.broadcast(standard_codec())
-
-    def digests(values, offsets) -> list[str]:
-        return [hashlib.sha256(values[start:end]).hexdigest() for start, end in pairwise(offsets)]
-
-    def round_trip(chunk: pa.RecordBatch) -> Columns:
-        encoded = codec.value.encode(chunk["text"])
-        ids, offsets = from_lists(encoded)
-        return {
-            "doc_id": chunk["doc_id"],
-            "n_tokens": encoded.value_lengths(),
-            "ids_sha256": digests(ids.astype("<u4"), offsets),
-            "decoded_sha256": digests(*from_strings(codec.value.decode(encoded))),
-        }
-
-    texts = documents(read_table(spark, data_dir, "documents"))
-    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return map_texts(texts, round_trip, schema, ENCODING_CHUNK_BYTES)
+    return round_trip(read_table(spark, data_dir, "documents"), standard_codec()).select(
+        "doc_id",
+        (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
