@@ -4,16 +4,23 @@ Each stage takes the session, the documents that its predecessor kept, and the f
 tables. All but the last return rows of the documents with their columns, whatever those are called.
 In every stage a row without an id goes, rows that share an id are one document, a null text counts
 as empty, and no documents give no rows.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratokeep.llm import queries
 from stratokeep.llm.exact_dedup import deduplicate
 from stratokeep.llm.jaccard import jaccard_components
+from stratokeep.llm.packing import pack_sequences
 from stratokeep.llm.rows import one_row_per_id
 from stratokeep.llm.secret_scan import find_secrets, redact
+from stratokeep.session import build_session
+from stratokeep.sinks.runs import Run
 from stratokeep.storage import Scratch, materialize
 
 
@@ -54,16 +61,37 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents, each to the Parquet table that the one before wrote."""
-    *filters, (last_name, last_stage) = STAGES
-    docs, superseded = queries.read_table(spark, sf_dir, "documents"), []
+    last_name, last_stage = STAGES[-1]
     with Scratch(spark, "pipeline") as scratch:
-        for name, stage in filters:
-            docs = scratch.table(stage(spark, docs, sf_dir), name)
-            scratch.release(*superseded)
-            superseded = [docs]
+        docs = _clean_documents(spark, sf_dir, scratch)
         return materialize(last_stage(spark, docs, sf_dir), last_name)
 
 
+def publish(spark: SparkSession, sf_dir: str, output_dir: str) -> None:
+    """Publish the clean ``documents``, and the ``sequences`` of token ids that they pack into."""
+    packing = queries.standard_codec(), queries.SEQUENCE_TOKENS, queries.END_OF_DOCUMENT
+    with Scratch(spark, "pipeline") as scratch, Run(spark, output_dir) as output:
+        docs = output.table("documents", _clean_documents(spark, sf_dir, scratch))
+        output.table("sequences", pack_sequences(docs, *packing))
+
+
+def _clean_documents(spark: SparkSession, sf_dir: str, scratch: Scratch) -> DataFrame:
+    docs, superseded = queries.read_table(spark, sf_dir, "documents"), []
+    for name, stage in STAGES[:-1]:
+        docs = scratch.table(stage(spark, docs, sf_dir), name)
+        scratch.release(*superseded)
+        superseded = [docs]
+    return docs
+
+
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     docs = one_row_per_id(docs)
     return docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds the documents and their labels")
+    parser.add_argument("output_dir", help="where the run's folder is published")
+    arguments = parser.parse_args()
+    publish(build_session("corpus pipeline"), arguments.data_dir, arguments.output_dir)

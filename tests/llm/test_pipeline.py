@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from stratokeep.storage import materialize
 from tests.llm.corpus import AWKWARD_ROWS, AWKWARD_TEXTS, edited, prose
-from tests.support import rows
+from tests.support import published_table, rows
 
 # Made up for the test.
 SECRET = "password=n0tR3al4Test"
@@ -50,7 +50,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, monkeypatch)
 
 @pytest.mark.parametrize(
     ("name", "dropped"),
-    {"quality": [], "exact_dedup": [1, 4], "near_dedup": [5], "secrets": [], "packing": []}.items(),
+    list(zip(dict(corpus_pipeline.STAGES), [[], [1, 4], [5], [], []], strict=True)),
 )
 def test_every_stage_takes_awkward_rows(spark, make_docs, tmp_path, name, dropped):
     no_labels = spark.createDataFrame([], "doc_id long, quality int")
@@ -60,6 +60,18 @@ def test_every_stage_takes_awkward_rows(spark, make_docs, tmp_path, name, droppe
     assert sorted(kept.elements()) == sorted((at,) for at in AWKWARD_TEXTS if at not in dropped)
 
 
+def test_the_published_sequences_hold_the_masked_documents(
+    spark, corpus, tokenizer, output, monkeypatch
+):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    corpus_pipeline.publish(spark, corpus, output)
+    texts = [text for (text,) in rows(published_table(spark, output, "documents"), "text")]
+    assert not any(SECRET in text for text in texts)
+    sequences = published_table(spark, output, "sequences").collect()
+    expected = [number for text in texts for number in [*tokenizer.encode(text).ids, 1]]
+    assert sorted(number for sequence in sequences for number in sequence.ids) == sorted(expected)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, make_docs, tmp_path):
     make_docs([]).write.parquet(str(tmp_path / "documents.parquet"))
     spark.sql("SELECT 1L AS doc_id, 1 AS quality").write.parquet(str(tmp_path / "labels.parquet"))
