@@ -159,11 +159,13 @@ def _seal(
         counts = hashed.groupBy("digest").count()
         positives = [scratch.table(old.screen(counts, total), "positives") for old in earlier]
         repeated = counts.where(F.col("count") > 1).select("digest")
-        doubtful = hashed.join(reduce(DataFrame.union, positives, repeated), "digest", "left_semi")
-        suspects = scratch.table(_with_content(texts.join(doubtful, "doc_id")), "suspects")
+        # Both lookups below are stored first, so that adaptive execution can split a hot text.
+        doubtful = scratch.table(reduce(DataFrame.union, positives, repeated), "doubtful")
+        suspects = texts.join(hashed.join(doubtful, "digest", "left_semi"), "doc_id")
+        suspects = scratch.table(_with_content(suspects), "suspects")
 
         known = [old.buckets(digests) for old, digests in zip(earlier, positives)]
-        groups = _group_by_bytes(suspects, known)
+        groups = scratch.table(_group_by_bytes(suspects, known), "groups")
         grouped = suspects.join(groups, ["digest", "content"]).select("doc_id", "group_id")
         members = hashed.join(grouped, "doc_id", "left").select(
             "doc_id", "digest", F.coalesce("group_id", "doc_id").alias("group_id")
