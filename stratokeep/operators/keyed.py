@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stratokeep.functions.text import non_empty
+from stratokeep.storage import materialize
 
 # Running totals are summed within blocks of 2**14 positions, then across the blocks.
 _BLOCK_BITS = 14
@@ -51,6 +52,17 @@ def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inne
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose ``keys`` occur in ``wanted``, and very rarely a stranger with the same hash.
+
+    Only the hashes of the wanted keys are stored. Spark broadcasts them if their stored size allows
+    it, and ``rows`` is then filtered where it lies.
+    """
+    key_hash = F.xxhash64(*keys)
+    hashes = materialize(wanted.select(key_hash.alias("_wanted")).distinct(), "wanted-keys")
+    return rows.join(hashes, key_hash == F.col("_wanted"), "left_semi")
+
+
 def lookup_key(name: Column, row_id: Column | None = None) -> Column:
     """A join key for ``name``, which spreads the rows where that is null by their ``row_id``.
 

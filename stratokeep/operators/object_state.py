@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stratokeep.arguments import check_time
 from stratokeep.functions.events import CREATED, DELETED, EVENT, OBJECT, newly_created, ranked_event
-from stratokeep.operators.keyed import aggregate_by, join_on, window_by
+from stratokeep.operators.keyed import aggregate_by, join_on, narrowed_to, window_by
 from stratokeep.storage import materialize
 
 
@@ -77,14 +77,12 @@ def last_second_events(events: DataFrame) -> DataFrame:
 def changed_histories(events: DataFrame, snapshot_time: str) -> DataFrame:
     """The log narrowed, into a stored table, to the objects with events after the snapshot.
 
-    A scan of just the recent events finds those objects. Only their hashes are kept, so Spark can
-    broadcast them, by their stored size, for all but the largest incidents, and the older log is
-    then filtered where it lies. A stranger with the same hash does no harm.
+    A scan of just the recent events finds those objects, so the histories of all others are neither
+    aggregated nor, but in the largest incidents, shuffled.
     """
-    events = object_events(events).select(*EVENT, F.xxhash64(*OBJECT).alias("object_hash"))
+    events = object_events(events).select(EVENT)
     recent = events.where(~up_to(snapshot_time))
-    changed = materialize(recent.select("object_hash").distinct(), "changed-objects")
-    return materialize(events.join(changed, "object_hash", "left_semi").select(EVENT), "histories")
+    return materialize(narrowed_to(events, recent, OBJECT), "histories")
 
 
 def deciding_events(

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from stratokeep.operators.keyed import aggregate_by
 from stratokeep.storage import materialize, measured
 
+_TELLING_ANCHOR = 4
+
 
 def smallest_by_prefix(names: DataFrame) -> DataFrame:
     """For each ``prefix`` of the texts in a one-column table, the ``smallest`` that has it."""
@@ -24,19 +26,26 @@ def join_on_substring(texts: DataFrame, text: str, terms: DataFrame, term: str)
     Every position of a text is looked up by an anchor as long as the shortest term. A hit tells
     the lengths of the terms that start so, and only substrings of those lengths are joined with
     the terms. The work follows the texts' total length and the matches, not texts times terms.
+    Very short terms get an anchor of their own, so that they do not blunt that of the others.
     """
-    terms, sizes = measured(terms.where(F.col(term) != ""), shortest=F.min(F.length(term)))
+    length = F.length(term)
+    is_short = length < _TELLING_ANCHOR
+    terms, shortest = measured(
+        terms.where(F.col(term) != ""),
+        short=F.min(F.when(is_short, length)),
+        other=F.min(F.when(~is_short, length)),
+    )
     terms = materialize(terms, "terms")
-    width = sizes.get["shortest"] or 1
+    widths = sorted(filter(None, shortest.get.values())) or [1]
 
-    anchors = terms.select(
-        F.substring(term, 1, width).alias("_anchor"), F.length(term).alias("_length")
-    ).distinct()
-    starts = F.sequence(F.lit(1), F.length(text) - width + 1)
+    anchor = F.substring(term, 1, F.when(is_short, widths[0]).otherwise(widths[-1]))
+    anchors = terms.select(anchor.alias("_anchor"), length.alias("_length")).distinct()
+    starts = F.sequence(F.lit(1), F.length(text) - widths[0] + 1)
+    probes = F.array(*[F.substring(text, F.col("_start"), width) for width in widths])
     return (
-        texts.where(F.length(text) >= width)
+        texts.where(F.length(text) >= widths[0])
         .withColumn("_start", F.explode(starts))
-        .withColumn("_anchor", F.substring(text, F.col("_start"), width))
+        .withColumn("_anchor", F.explode(probes))
         .join(anchors, "_anchor")
         .select(*texts.columns, F.substring(text, F.col("_start"), F.col("_length")).alias(term))
         .join(terms, term)

@@ -10,17 +10,17 @@ scans AS (
          options.http_endpoint AS current_endpoint
   FROM instance_options
   QUALIFY row_number() OVER (PARTITION BY instance_id ORDER BY scanned_at DESC) = 1
-)
+),
+instances AS (SELECT DISTINCT resource_id FROM cloud_resources WHERE resource_type = 'ec2:instance')
 SELECT instance_id,
-       CASE WHEN instance_id NOT IN (
-              SELECT resource_id FROM cloud_resources WHERE resource_type = 'ec2:instance')
-              THEN 'unknown'
+       CASE WHEN resource_id IS NULL THEN 'unknown'
             WHEN current_tokens = 'required' AND current_endpoint = 'enabled' THEN 'unchanged'
             ELSE 'modify' END AS status,
        current_tokens, current_endpoint,
        if(status = 'modify', 'required', NULL) AS target_tokens,
        if(status = 'modify', 'enabled', NULL) AS target_endpoint
-FROM listed LEFT JOIN scans USING (instance_id) WHERE instance_id <> ''
+FROM listed LEFT JOIN scans USING (instance_id) LEFT JOIN instances ON resource_id = instance_id
+WHERE instance_id <> ''
 """
 
 IMAGE_REPLICATION_PLAN = """

@@ -32,7 +32,7 @@ def load_item_files(
     """Upsert the items of arriving CSV files; the greatest file name, then line, wins.
 
     What lands are the 'csv' files themselves, or 'parquet' files in the layout of ``input_lines``
-    that each hold whole CSV files.
+    that hold CSV files, or stretches of them along with their header line.
     """
     plain = check_choice("the landing format", landing_format, ["csv", "parquet"]) == "csv"
     table = _items_table(spark, output_dir)
