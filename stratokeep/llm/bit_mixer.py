@@ -31,6 +31,12 @@ def locate(windows: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray, np.
     return ((mix(contexts) % slots).astype(np.int64)[..., None] + nodes) & slots - 1, nodes, bits
 
 
+def pack_counts(counts: np.ndarray) -> np.ndarray:
+    """Each row's count of zeros and of ones as two 16-bit floats, exact up to 256, in one word."""
+    halves = counts.astype(np.float32).view(np.uint32) + 0x8000 >> 16
+    return halves[:, 0] << 16 | halves[:, 1]
+
+
 def initial_parameters() -> np.ndarray:
     """The mixer's weights, which start as a plain average, and then the refinement's offsets."""
     weights = np.full(_WEIGHTS, 1 / len(ORDERS), np.float32)
@@ -48,7 +54,7 @@ class _Prediction(NamedTuple):
 
 
 class BitMixer:
-    """Predicts each bit from the zeros and ones that ``counts`` has for its hashed contexts.
+    """Predicts each bit from the zeros and ones that the packed ``counts`` have for its contexts.
 
     The predictors' logits are mixed by one of many weight sets. The gate that picks the set is the
     bit's place and the evidence in the longest contexts. An adaptive map then corrects the mixed
@@ -90,7 +96,8 @@ class BitMixer:
 
     def _predict(self, windows: np.ndarray, counted: bool) -> _Prediction:
         slots, nodes, bits = locate(windows, len(self.counts))
-        zeros, ones = np.moveaxis(self.counts.take(slots, axis=0), -1, 0)
+        packed = self.counts.take(slots)
+        zeros, ones = (packed & 0xFFFF0000).view(np.float32), (packed << 16).view(np.float32)
         if counted:
             # Leave the bit itself out, or the mixer would learn to trust contexts seen once.
             own = bits.astype(np.float32)

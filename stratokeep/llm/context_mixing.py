@@ -26,7 +26,13 @@ from pyspark.sql import functions as F
 
 from stratokeep.llm.arrays import from_lists, from_strings, mix, row_sums, run_starts, to_lists
 from stratokeep.llm.batches import Batches, Columns, map_groups, map_partitions, text_chunks
-from stratokeep.llm.bit_mixer import CONTEXT_BYTES, BitMixer, initial_parameters, locate
+from stratokeep.llm.bit_mixer import (
+    CONTEXT_BYTES,
+    BitMixer,
+    initial_parameters,
+    locate,
+    pack_counts,
+)
 from stratokeep.llm.counting import count_items
 from stratokeep.llm.rows import documents
 from stratokeep.storage import Scratch
@@ -51,7 +57,7 @@ def train_model(
 ) -> MixingModel:
     """Learn from all texts of ``training``; without any, every bit costs one bit.
 
-    The hashed table grows with the corpus up to ``2 ** max_table_bits`` slots of eight bytes, which
+    The hashed table grows with the corpus up to ``2 ** max_table_bits`` slots of four bytes, which
     bounds the broadcast. Beyond that, more contexts share a slot, but all are still counted.
     """
     spark = training.sparkSession
@@ -132,18 +138,18 @@ def _count_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bit_counts(windows: DataFrame, slots: int) -> np.ndarray:
-    """How many zeros and ones followed the contexts of each slot."""
+    """How many zeros and ones followed the contexts of each slot, packed."""
     # Neighbours in this order share their shorter contexts, which a task can then add up.
     history = F.col("item") % (1 << 8 * CONTEXT_BYTES)
     ordered = windows.repartitionByRange(history).sortWithinPartitions(history)
     schema = "block long, cells array<int>, counts array<float>"
     partial_counts = map_partitions(ordered, partial(_count_cells, slots), schema)
     by_block = partial_counts.repartition("block")
-    blocks = map_partitions(by_block, _fill_blocks, "block long, counts array<float>").toArrow()
-    table = np.zeros((2 * slots // _BLOCK_CELLS, _BLOCK_CELLS), np.float32)
+    blocks = map_partitions(by_block, _fill_blocks, "block long, counts array<int>").toArrow()
+    table = np.zeros(slots, np.int32).reshape(-1, _BLOCK_CELLS // 2)
     filled = pc.list_flatten(blocks["counts"]).to_numpy()
-    table[blocks["block"].to_numpy()] = filled.reshape(-1, _BLOCK_CELLS)
-    return table.reshape(slots, 2)
+    table[blocks["block"].to_numpy()] = filled.reshape(-1, table.shape[1])
+    return table.ravel().view(np.uint32)
 
 
 def _count_cells(slots: int, batches: Batches) -> Iterator[Columns]:
@@ -167,7 +173,7 @@ def _fill_blocks(batches: Batches) -> Iterator[Columns]:
         for block, (start, end) in zip(batch["block"].to_pylist(), pairwise(offsets)):
             blocks[block][cells[start:end]] += counts[start:end]
     for block, counts in blocks.items():
-        yield {"block": [block], "counts": [counts.astype(np.float32)]}
+        yield {"block": [block], "counts": [pack_counts(counts.reshape(-1, 2)).view(np.int32)]}
 
 
 def _learn(counts: Broadcast, batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[Columns]:

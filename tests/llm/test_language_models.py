@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from stratokeep.llm import queries, queries_sql
-from stratokeep.llm.bit_mixer import BitMixer, initial_parameters, locate
+from stratokeep.llm.bit_mixer import BitMixer, initial_parameters, locate, pack_counts
 from stratokeep.llm.context_mixing import score_documents, text_windows, train_model
 from stratokeep.llm.unigram import unigram_scores
 from tests.llm.corpus import AWKWARD_ROWS, AWKWARD_TEXTS, corpus_sql, prose
@@ -53,7 +53,8 @@ def test_rare_words_and_awkward_rows_are_counted_too(make_docs, tmp_path, common
     training = clean.where(learnt).toArrow()
     _, expected = corpus_sql(queries_sql.UNIGRAM_SCORES, str(tmp_path), training=training)
     docs = make_docs(AWKWARD_ROWS + list(texts.items()), clashing=True)
-    assert_close(rows(unigram_scores(docs, docs.where(learnt), common_words=common_words)), expected)
+    scores = unigram_scores(docs, docs.where(learnt), common_words=common_words)
+    assert_close(rows(scores), expected)
 
 
 def test_the_table_counts_every_bit_of_every_training_text(make_docs):
@@ -62,9 +63,9 @@ def test_the_table_counts_every_bit_of_every_training_text(make_docs):
     texts = [*AWKWARD_TEXTS.values(), prose(Random(2), 100_000)]
     windows, uses = np.unique_counts(text_windows(pa.array(texts))[0])
     slots, _, bits = locate(windows, len(counts))
-    expected = np.zeros_like(counts)
+    expected = np.zeros((len(counts), 2))
     np.add.at(expected, (slots, bits), uses[:, None])
-    assert np.array_equal(counts, expected)
+    assert np.array_equal(counts, pack_counts(expected))
 
 
 def test_the_bytes_that_may_follow_have_a_total_probability_of_one(model):
