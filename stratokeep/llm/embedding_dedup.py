@@ -65,8 +65,8 @@ def near_duplicate_vectors(
             for first in range(0, cuttings, _CUTTINGS_PER_PASS)
         ]
         links = merge_link_summaries(scratch, reduce(DataFrame.union, passes))
-        verdicts = classes.join(links, "id", "left")
-        linked = usable.join(verdicts, ["label", "embedding"]).select(
+        outcomes = classes.join(links, "id", "left")
+        linked = usable.join(outcomes, ["label", "embedding"]).select(
             "vec_id",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("component", "id").alias("component_id"),

@@ -23,7 +23,7 @@ from stratokeep.llm.rows import whole_text
 from stratokeep.llm.wrappers import Node, generalize
 from stratokeep.storage import materialize
 
-# A host's partial wrappers after each round of alignment.
+# A host's partial wrappers after each level of alignment.
 _LANES = (4096, 64, 1)
 _PARTIAL_WRAPPERS = "host string, lane long, wrapper string"
 _HOST = r"\A\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)"

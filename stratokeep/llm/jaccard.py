@@ -102,12 +102,12 @@ def _meetings(families: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def _per_document(sets: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
-    verdicts = classes.join(links, "id", "left").select(
+    outcomes = classes.join(links, "id", "left").select(
         "fingerprint",
         F.coalesce("component", "id").alias("component_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
-    linkable = sets.join(verdicts, "fingerprint")
+    linkable = sets.join(outcomes, "fingerprint")
     alone = sets.where(F.col("fingerprint").isNull())
     columns = "doc_id", F.col("size").alias("n_shingles")
     return linkable.select(*columns, "component_id", "n_links").union(

@@ -95,9 +95,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets: counts by rule and by verdict, and the spans as text."""
+    """Every document's secrets: counts by rule and by rating, and the spans as text."""
     docs = read_table(spark, data_dir, "documents")
-    kind, verdict = F.col("kind"), F.col("verdict")
+    kind, rating = F.col("kind"), F.col("rating")
     span = F.struct(
         "start",
         F.array_position(F.lit(secret_scan.KINDS), kind),
@@ -115,8 +115,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
             *[F.count_if(kind == name).alias(f"n_{name}") for name in secret_scan.RULES],
             F.sha2(listed(kind != secret_scan.OWNED), 256).alias("base_sha256"),
             listed(kind.isNotNull()).alias("spans"),
-            F.count_if(verdict == "live").alias("n_live"),
-            F.count_if(verdict == "example").alias("n_example"),
+            F.count_if(rating == "live").alias("n_live"),
+            F.count_if(rating == "example").alias("n_example"),
         )
     )
 

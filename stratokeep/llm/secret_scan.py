@@ -4,7 +4,7 @@ Patterns find candidates, of which only hashes leave the task. The hashes are ag
 owners and repositories. A value that many owners hold is a copied ``example``; one that stays with
 few owners and looks random is ``live``; the rest, such as placeholders, are ``weak``.
 
-Matches of the three fixed rules are always reported, with their verdict. Any other random-looking
+Matches of the three fixed rules are always reported, with their rating. Any other random-looking
 token is reported, as kind ``owned``, only if the corpus shows it to be live.
 """
 
@@ -36,7 +36,7 @@ RULES = {
 OWNED = "owned"
 KINDS = [*RULES, OWNED]
 
-# What stands in for a span, by its verdict. No rule matches these.
+# What stands in for a span, by its rating. No rule matches these.
 MASKS = {"live": "[SECRET]", "weak": "[SECRET]", "example": "[EXAMPLE]"}
 
 _LONG_TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}")
@@ -54,7 +54,7 @@ def find_secrets(
     example_owners: int = 3,
     example_repositories: int = 5,
 ) -> DataFrame:
-    """One row per span: doc_id, kind, start, end, value_hash, owners, repositories, verdict.
+    """One row per span: doc_id, kind, start, end, value_hash, owners, repositories, rating.
 
     ``owner`` and ``repository`` name columns. A value is an example once it is held by at least
     ``example_owners`` owners and ``example_repositories`` repositories. Places count code points
@@ -67,12 +67,12 @@ def find_secrets(
     candidates = map_texts(documents(docs, **holders), _scan, _CANDIDATES)
     candidates = materialize(candidates, "secret-candidates")
     copied = (F.col("owners") >= example_owners) & (F.col("repositories") >= example_repositories)
-    verdict = F.when(copied, "example").when(F.col("looks_random"), "live").otherwise("weak")
+    rating = F.when(copied, "example").when(F.col("looks_random"), "live").otherwise("weak")
     return (
         candidates.join(materialize(_ownership(candidates), "ownership"), "value_hash")
-        .withColumn("verdict", verdict)
-        .where((F.col("kind") != OWNED) | (F.col("verdict") == "live"))
-        .select("doc_id", "kind", "start", "end", "value_hash", "owners", "repositories", "verdict")
+        .withColumn("rating", rating)
+        .where((F.col("kind") != OWNED) | (F.col("rating") == "live"))
+        .select("doc_id", "kind", "start", "end", "value_hash", "owners", "repositories", "rating")
     )
 
 
@@ -83,7 +83,7 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
     text changes, a column ``n_chars`` follows it; all other columns pass through.
     """
     ship_package(docs.sparkSession)
-    ordered = F.sort_array(F.collect_list(F.struct("start", "end", "verdict")))
+    ordered = F.sort_array(F.collect_list(F.struct("start", "end", "rating")))
     per_document = spans.groupBy("doc_id").agg(ordered.alias("spans"))
     rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
     flagged_text = F.when(F.col("spans").isNotNull(), whole_text("row.text"))
@@ -167,6 +167,6 @@ def _mask(text: str, spans: list[dict]) -> str:
     parts, done = [], 0
     for span in spans:
         if span["start"] >= done:
-            parts += [text[done : span["start"]], MASKS[span["verdict"]]]
+            parts += [text[done : span["start"]], MASKS[span["rating"]]]
         done = max(done, span["end"])
     return "".join([*parts, text[done:]])

@@ -57,6 +57,10 @@ def test_rare_words_and_awkward_rows_are_counted_too(make_docs, tmp_path, common
     assert_close(rows(scores), expected)
 
 
+def test_an_empty_table_has_no_word_scores(make_docs):
+    assert not rows(unigram_scores(make_docs([]), make_docs([])))
+
+
 def test_the_table_counts_every_bit_of_every_training_text(make_docs):
     docs = make_docs([*AWKWARD_ROWS, (9, prose(Random(2), 100_000))], clashing=True)
     counts = train_model(docs, max_table_bits=16).counts.value

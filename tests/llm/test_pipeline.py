@@ -55,9 +55,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, monkeypatch)
 def test_every_stage_takes_awkward_rows(spark, make_docs, tmp_path, name, dropped):
     no_labels = spark.createDataFrame([], "doc_id long, quality int")
     no_labels.write.parquet(str(tmp_path / "labels.parquet"))
-    stage, docs = dict(corpus_pipeline.STAGES)[name], make_docs(AWKWARD_ROWS, clashing=True)
-    kept = rows(materialize(stage(spark, docs, str(tmp_path)), "test"), "doc_id")
-    assert sorted(kept.elements()) == sorted((at,) for at in AWKWARD_TEXTS if at not in dropped)
+    docs = make_docs([*AWKWARD_ROWS, (9, "long " * 100_000)], clashing=True)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    expected = {(doc_id,): 1 for doc_id in AWKWARD_TEXTS if doc_id not in dropped}
+    expected[9,] = 25 if name == "packing" else 1
+    assert rows(materialize(result, "test"), "doc_id") == expected
 
 
 def test_the_published_sequences_hold_the_masked_documents(
