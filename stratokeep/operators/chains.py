@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratokeep.storage import materialize, measured
+from stratokeep.storage import Scratch, materialize, measured
 
 # Each pass joins this often with one lookup table, whose shuffle the joins share.
 _JUMPS_PER_PASS = 3
@@ -17,10 +17,15 @@ def trace_roots(links: DataFrame) -> DataFrame:
 
     This is pointer jumping: a node replaces its furthest known ancestor by that ancestor's own,
     so the distance covered grows fourfold per pass and a chain of a million links takes ten.
-    Only unfinished nodes are joined and written again.
+    Only unfinished nodes are joined and written again, and the passes' tables go at the end.
     """
+    with Scratch(links.sparkSession, "chains") as scratch:
+        return materialize(_walk(scratch, links), "roots")
+
+
+def _walk(scratch: Scratch, links: DataFrame) -> DataFrame:
     parent, done = F.col("parent"), F.col("done")
-    walks = materialize(links, "links").select(
+    walks = scratch.table(links, "links").select(
         "node",
         F.coalesce(parent, "node").alias("ancestor"),
         parent.isNotNull().cast("bigint").alias("depth"),
@@ -38,7 +43,7 @@ def trace_roots(links: DataFrame) -> DataFrame:
             unfinished=F.count_if(~done),
             deepest=F.max(F.when(done, F.col("depth"))),
         )
-        walks = materialize(walking, "walks")
+        walks = scratch.table(walking, "walks")
         finished, walking = finished.unionByName(walks.where(done)), walks.where(~done)
         # All depths below the stride are finished now. A deeper node would have an ancestor at
         # the last of those depths; if there is none, whatever still walks is on a cycle.

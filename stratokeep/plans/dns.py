@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from stratokeep.arguments import Names
 from stratokeep.operators import dns
 from stratokeep.plans.inputs import checked_pages
+from stratokeep.session import MANY_FILES_SETTINGS, changed_settings
 from stratokeep.sinks.runs import Run
 from stratokeep.sources.lake import Lake
 
@@ -20,7 +21,8 @@ def export_zones(lake: Lake, output_dir: str, *, export_time: str, zones: Names
         lines = run.table("lines", dns.zone_lines(pages, export_time))
         ordered = lines.repartition("zone_id").sortWithinPartitions("zone_id", "line_no")
         writer = ordered.drop("line_no").write.option("maxRecordsPerFile", 0)
-        writer.partitionBy("zone_id").text(run.path("zones"))
+        with changed_settings(lake.spark, MANY_FILES_SETTINGS):
+            writer.partitionBy("zone_id").text(run.path("zones"))
     return lines
 
 

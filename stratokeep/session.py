@@ -1,7 +1,8 @@
 """A Spark session with the settings that the jobs are designed for."""
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,9 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Writing many small files takes time out of all proportion to their bytes, so all cores share it.
+MANY_FILES_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -24,6 +28,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and changed setting: its own value, then those of the open blocks.
+_changes: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_changes_lock = threading.Lock()
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session with ``SETTINGS`` applied; ``settings`` adds to them or overrides them."""
@@ -36,15 +44,32 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` to a session inside a ``with`` block, and put the old ones back after."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
+    """Apply ``settings`` to a session inside a ``with`` block, and put the old ones back after.
+
+    Blocks of several threads may overlap; the session's own value returns after the last of them.
+    """
+    with ExitStack() as stack:
         for name, value in settings.items():
-            spark.conf.set(name, value)
+            stack.enter_context(_changed_setting(spark, name, value))
+        yield
+
+
+@contextmanager
+def _changed_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    block = object()
+    with _changes_lock:
+        values = _changes.get((spark, name)) or {None: spark.conf.get(name, None)}
+        spark.conf.set(name, value)
+        _changes[spark, name] = values | {block: value}
+    try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
+        with _changes_lock:
+            values = _changes.pop((spark, name))
+            del values[block]
+            if len(values) > 1:
+                _changes[spark, name] = values
+            if (latest := next(reversed(values.values()))) is None:
                 spark.conf.unset(name)
             else:
-                spark.conf.set(name, value)
+                spark.conf.set(name, latest)

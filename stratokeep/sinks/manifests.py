@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratokeep.functions.text import percent_decode, percent_encode
+from stratokeep.session import MANY_FILES_SETTINGS, changed_settings
 from stratokeep.sinks.runs import Run
 from stratokeep.sources.csv_format import WRITE_OPTIONS, csv_reader
 from stratokeep.storage import Folder
@@ -67,12 +68,10 @@ def write_manifests(
     rows = plan.where(F.col("action") == action)
     if encode_keys:
         rows = rows.withColumn("key", percent_encode(F.col("key")))
-    (
-        rows.select(manifest_name().alias("name"), *_FIELDS[action])
-        .hint("rebalance", "name")
-        .write.options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_PART)
-        .save(f"{run_folder}/{MANIFEST_FOLDER}", "csv", mode="append", partitionBy="name")
-    )
+    named = rows.select(manifest_name().alias("name"), *_FIELDS[action]).hint("rebalance", "name")
+    writer = named.write.options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_PART)
+    with changed_settings(plan.sparkSession, MANY_FILES_SETTINGS):
+        writer.save(f"{run_folder}/{MANIFEST_FOLDER}", "csv", mode="append", partitionBy="name")
 
 
 def read_manifests(spark: SparkSession, run_folder: str) -> DataFrame:

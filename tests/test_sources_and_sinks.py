@@ -2,6 +2,7 @@
 
 import gzip
 import json
+from contextlib import ExitStack
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -10,6 +11,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from stratokeep.session import changed_settings
 from stratokeep.sinks.keyed_table import GroupedTable, KeyedTable
 from stratokeep.sinks.runs import Run, finished_runs
 from stratokeep.sources.csv_format import WRITE_OPTIONS, csv_reader
@@ -176,3 +178,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_a_misspelt_input_name_is_refused(spark):
     with pytest.raises(ValueError, match="user_list"):
         Lake(spark, "lake", {"users_list": "leavers.csv"})
+
+
+def test_overlapping_changes_of_a_setting_end_with_the_sessions_own_value(spark):
+    name = "spark.sql.shuffle.partitions"
+    own = spark.conf.get(name)
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(changed_settings(spark, {name: "1"}))
+        second.enter_context(changed_settings(spark, {name: "2"}))
+        first.close()
+        assert spark.conf.get(name) == "2"
+    assert spark.conf.get(name) == own
