@@ -204,8 +204,10 @@ def test_a_chain_of_forks_writes_each_route_once(spark, monkeypatch):
     bystanders = [(f"other{at}", f"{side}{at}") for at in range(500) for side in "ab"]
     sizes, store = [], storage.Scratch.table
 
-    def count(*arguments) -> DataFrame:
-        sizes.append((table := store(*arguments)).count())
+    def count(scratch, frame: DataFrame, label: str) -> DataFrame:
+        table = store(scratch, frame, label)
+        if "endpoint" in table.columns:
+            sizes.append(table.count())
         return table
 
     monkeypatch.setattr(storage.Scratch, "table", count)
