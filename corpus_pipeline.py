@@ -32,12 +32,12 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, keep the one with the greatest id."""
-    return _only(docs, deduplicate(docs).where("kept"))
+    return _without(docs, deduplicate(docs).where(~F.col("kept")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keep the one with the least id."""
-    return _only(docs, jaccard_components(docs).where(F.col("doc_id") == F.col("component_id")))
+    return _without(docs, jaccard_components(docs).where(F.col("doc_id") != F.col("component_id")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,9 +84,10 @@ def _clean_documents(spark: SparkSession, sf_dir: str, scratch: Scratch) -> Data
     return docs
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    docs = one_row_per_id(docs)
-    return docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi")
+def _without(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """Copies are the minority. While their stored ids fit a broadcast, no text is shuffled."""
+    docs, ids = one_row_per_id(docs), materialize(copies.select("doc_id"), "dropped")
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
 if __name__ == "__main__":
