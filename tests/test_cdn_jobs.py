@@ -110,7 +110,8 @@ def test_the_tls_plan_is_empty_once_applied(spark, lake, output):
 def test_settings_that_the_library_does_not_know_are_kept(spark, lake, tmp_path, output):
     wider = str(tmp_path / "wider")
     lake.table("cdn_distributions").withColumn("price_class", F.lit("all")).write.parquet(wider)
-    jobs.set_maintenance(Lake(spark, locations={"cdn_distributions": wider}), output, off=True)
+    wider_lake = Lake(spark, locations={"cdn_distributions": wider})
+    jobs.set_maintenance(wider_lake, output, tag_key="WebACL", tag_value="x", off=True)
     assert configurations(after(lake, output))["E2"]["price_class"] == "all"
 
 
