@@ -81,13 +81,21 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     Overlapping spans get one mask. Texts without a span, null included, stay as they are. Where a
     text changes, a column ``n_chars`` follows it; all other columns pass through.
+
+    Only texts that match a pattern are shuffled to meet their spans. The others cannot have any, so
+    spans from another finder are not applied to them.
     """
     ship_package(docs.sparkSession)
+    docs = one_row_per_id(docs)
+    suspect = F.arrow_udf(_matches_a_pattern, "boolean")(whole_text())
+    return docs.where(~suspect).union(_masked_rows(docs.where(suspect), spans))
+
+
+def _masked_rows(docs: DataFrame, spans: DataFrame) -> DataFrame:
     ordered = F.sort_array(F.collect_list(F.struct("start", "end", "rating")))
     per_document = spans.groupBy("doc_id").agg(ordered.alias("spans"))
-    rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    flagged_text = F.when(F.col("spans").isNotNull(), whole_text("row.text"))
-    masked = F.arrow_udf(_mask_all, "string")(flagged_text, "spans")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    masked = F.arrow_udf(_mask_all, "string")(whole_text("row.text"), "spans")
     changed = F.col("row").withField("text", F.col("masked"))
     if "n_chars" in docs.columns:
         length = F.length("masked").cast(docs.schema["n_chars"].dataType)
@@ -106,8 +114,12 @@ def _ownership(candidates: DataFrame) -> DataFrame:
     )
 
 
+def _matches_a_pattern(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts, _ANY_CANDIDATE)
+
+
 def _scan(chunk: pa.RecordBatch) -> Columns:
-    chunk = chunk.filter(pc.match_substring_regex(chunk["text"], _ANY_CANDIDATE))
+    chunk = chunk.filter(_matches_a_pattern(chunk["text"]))
     found = [
         (row, kind, start, end, text[start:end])
         for row, text in enumerate(chunk["text"].to_pylist())
