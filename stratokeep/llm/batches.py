@@ -1,6 +1,8 @@
 """Running array code inside Spark tasks, on pieces of bounded size."""
 
+import ctypes
 import io
+import sys
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -10,7 +12,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -43,6 +46,17 @@ def ship_package(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark keeps idle Python workers, and their allocators would hold on to the most that any task
+    has needed while later stages fill the executor's heap.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.pythonapi, "malloc_trim", None)):
+        trim(0)
+
+
 def map_partitions(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -54,7 +68,22 @@ def map_partitions(
         for columns in function(batches):
             yield pa.RecordBatch.from_pydict(columns, schema=fields)
 
-    return rows.mapInArrow(run, schema)
+    def run_and_release(batches: Batches) -> Batches:
+        yield from run(batches)
+        release_memory()
+
+    return rows.mapInArrow(run_and_release, schema)
+
+
+def map_columns(function: Callable[..., pa.Array], result_type: str, *columns: Column) -> Column:
+    """The column that ``function`` makes of the arrays of ``columns``. Needs ``ship_package``."""
+
+    def run(*arrays: pa.Array) -> pa.Array:
+        result = function(*arrays)
+        release_memory()
+        return result
+
+    return F.arrow_udf(run, result_type)(*columns)
 
 
 def map_texts(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratokeep.llm.arrays import from_lists, from_strings, mix, row_numbers, to_lists
-from stratokeep.llm.batches import Columns, map_texts, ship_package, text_chunks
+from stratokeep.llm.batches import Columns, map_columns, map_texts, ship_package, text_chunks
 from stratokeep.llm.factorization import FactorizationMachine, SparseRows
 from stratokeep.llm.rows import documents, whole_text
 from stratokeep.llm.words import Words, lower_words
@@ -96,7 +96,7 @@ def quality_score(docs: DataFrame, model: QualityModel) -> Column:
         scores = [machine.value.probabilities(extract_features(chunk)) for chunk in chunks]
         return pa.array(np.concatenate([[], *scores]))
 
-    return F.arrow_udf(score, "double")(whole_text(), _hashed(model.metadata))
+    return map_columns(score, "double", whole_text(), _hashed(model.metadata))
 
 
 def extract_features(chunk: pa.RecordBatch) -> SparseRows:

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratokeep.llm.batches import Columns, map_texts, ship_package
+from stratokeep.llm.batches import Columns, map_columns, map_texts, ship_package
 from stratokeep.llm.rows import documents, one_row_per_id, whole_text
 from stratokeep.storage import materialize
 
@@ -87,7 +87,7 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     docs = one_row_per_id(docs)
-    suspect = F.arrow_udf(_matches_a_pattern, "boolean")(whole_text())
+    suspect = map_columns(_matches_a_pattern, "boolean", whole_text())
     return docs.where(~suspect).union(_masked_rows(docs.where(suspect), spans))
 
 
@@ -95,13 +95,14 @@ def _masked_rows(docs: DataFrame, spans: DataFrame) -> DataFrame:
     ordered = F.sort_array(F.collect_list(F.struct("start", "end", "rating")))
     per_document = spans.groupBy("doc_id").agg(ordered.alias("spans"))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    masked = F.arrow_udf(_mask_all, "string")(whole_text("row.text"), "spans")
+    masked = map_columns(_mask_all, "string", whole_text("row.text"), F.col("spans"))
     changed = F.col("row").withField("text", F.col("masked"))
     if "n_chars" in docs.columns:
         length = F.length("masked").cast(docs.schema["n_chars"].dataType)
         changed = changed.withField("n_chars", length)
     row = F.when(F.col("masked").isNull(), F.col("row")).otherwise(changed)
-    joined = rows.join(per_document, "doc_id", "left").withColumn("masked", masked)
+    # With a broadcast, one task would need two Python workers: one to match and one to mask.
+    joined = rows.join(per_document.hint("merge"), "doc_id", "left").withColumn("masked", masked)
     return joined.select(row.alias("row")).select("row.*")
 
 
