@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from stratokeep.llm.arrays import mix
+from stratokeep.llm.arrays import offsets_of
 
 CONTEXT_BYTES = 5
 ORDERS = range(CONTEXT_BYTES + 1)
@@ -21,20 +21,34 @@ _KNOTS = 2 * _LARGEST_LOGIT + 2
 _WEIGHTS = len(ORDERS) * _GATES
 
 
-def locate(windows: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per window and bit: each order's hashed slot, the byte's bits so far after a 1, the bit."""
-    byte = (windows >> 8 * CONTEXT_BYTES).astype(np.int32)[:, None]
-    nodes = (byte | 256) >> np.arange(8, 0, -1, dtype=np.int32)
-    bits = byte >> np.arange(7, -1, -1, dtype=np.int32) & 1
-    history = windows.astype(np.uint64) % (1 << 8 * CONTEXT_BYTES)
-    contexts = np.stack([history >> 8 * (CONTEXT_BYTES - order) << 8 | order for order in ORDERS])
-    return ((mix(contexts) % slots).astype(np.int64)[..., None] + nodes) & slots - 1, nodes, bits
+def contexts_of(windows: np.ndarray) -> np.ndarray:
+    """Per order and window, the context: that many bytes before the last one, then the order."""
+    history = windows % (1 << 8 * CONTEXT_BYTES)
+    return np.stack([history >> 8 * (CONTEXT_BYTES - order) << 8 | order for order in ORDERS])
 
 
-def pack_counts(counts: np.ndarray) -> np.ndarray:
-    """Each row's count of zeros and of ones as two 16-bit floats, exact up to 256, in one word."""
-    halves = counts.astype(np.float32).view(np.uint32) + 0x8000 >> 16
-    return halves[:, 0] << 16 | halves[:, 1]
+class ContextCounts:
+    """How often each byte followed each context. A key is 256 times the context plus the byte."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        order = np.argsort(keys)
+        self._keys, self._before = keys[order], offsets_of(counts[order])
+
+    def of(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per order, window and bit: the zeros and the ones seen after the byte's bits so far."""
+        keys, codes = np.unique_inverse(contexts_of(windows) << 8 | windows >> 8 * CONTEXT_BYTES)
+        zeros, ones = np.empty((2, len(keys), 8), np.int64)
+        # The bytes that begin with the same bits are a range of keys, which each bit cuts in two.
+        low, high = self._below(keys >> 8 << 8), self._below((keys | 255) + 1)
+        for place, shift in enumerate(range(7, -1, -1)):
+            middle = self._below((keys >> shift | 1) << shift)
+            zeros[:, place], ones[:, place] = middle - low, high - middle
+            is_one = keys >> shift & 1
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        return zeros[codes], ones[codes]
+
+    def _below(self, keys: np.ndarray) -> np.ndarray:
+        return self._before[np.searchsorted(self._keys, keys)]
 
 
 def initial_parameters() -> np.ndarray:
@@ -54,14 +68,14 @@ class _Prediction(NamedTuple):
 
 
 class BitMixer:
-    """Predicts each bit from the zeros and ones that the packed ``counts`` have for its contexts.
+    """Predicts each bit from the zeros and ones that ``counts`` has for its contexts.
 
     The predictors' logits are mixed by one of many weight sets. The gate that picks the set is the
     bit's place and the evidence in the longest contexts. An adaptive map then corrects the mixed
     logit, given the byte's bits so far.
     """
 
-    def __init__(self, counts: np.ndarray, parameters: np.ndarray):
+    def __init__(self, counts: ContextCounts, parameters: np.ndarray):
         self.counts, self.parameters = counts, parameters
 
     def cost(self, windows: np.ndarray) -> np.ndarray:
@@ -95,13 +109,14 @@ class BitMixer:
         return usage
 
     def _predict(self, windows: np.ndarray, counted: bool) -> _Prediction:
-        slots, nodes, bits = locate(windows, len(self.counts))
-        packed = self.counts.take(slots)
-        zeros, ones = (packed & 0xFFFF0000).view(np.float32), (packed << 16).view(np.float32)
+        byte = (windows >> 8 * CONTEXT_BYTES).astype(np.int32)[:, None]
+        nodes = (byte | 256) >> np.arange(8, 0, -1, dtype=np.int32)
+        bits = byte >> np.arange(7, -1, -1, dtype=np.int32) & 1
+        zeros, ones = self.counts.of(windows)
         if counted:
             # Leave the bit itself out, or the mixer would learn to trust contexts seen once.
-            own = bits.astype(np.float32)
-            zeros, ones = np.maximum(zeros - (1 - own), 0), np.maximum(ones - own, 0)
+            zeros, ones = zeros - (1 - bits), ones - bits
+        zeros, ones = zeros.astype(np.float32), ones.astype(np.float32)
         inputs = np.log((ones + _PRIOR) / (zeros + _PRIOR))
 
         level = np.minimum(np.log2(zeros[-1] + ones[-1] + 1), _EVIDENCE_LEVELS - 1).astype(int)

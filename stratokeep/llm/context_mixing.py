@@ -4,14 +4,16 @@ A text is modelled bit by bit, as its words (A to Z in lower case) joined by spa
 mark; ``bit_mixer`` has the model. Training and scoring both cover every byte. Since a byte's cost
 depends on its window alone, equal windows are counted in training and costed once in scoring.
 
-1. Spark counts the windows of all training texts, and sums them into the predictors' hashed table.
+1. Spark counts the windows of all training texts, and sums them into a table with a row per context.
 2. Shards of the windows each run the mixer online, and their parameters are averaged by use.
 3. Scoring freezes the model, so a text's score depends on no other scored text.
+
+The contexts' counts and the windows' costs are Spark tables that grow with the corpus. Only a
+bounded, frequent part of each is broadcast; all other rows are fetched by a join.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -21,78 +23,98 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratokeep.llm.arrays import from_lists, from_strings, mix, row_sums, run_starts, to_lists
+from stratokeep.llm.arrays import from_lists, from_strings, is_in, mix, row_sums, to_lists
 from stratokeep.llm.batches import Batches, Columns, map_groups, map_partitions, text_chunks
 from stratokeep.llm.bit_mixer import (
     CONTEXT_BYTES,
+    ORDERS,
     BitMixer,
+    ContextCounts,
+    contexts_of,
     initial_parameters,
-    locate,
-    pack_counts,
 )
 from stratokeep.llm.counting import count_items
 from stratokeep.llm.rows import documents
-from stratokeep.storage import Scratch
+from stratokeep.storage import Scratch, materialize
 
 # White space other than the space cannot occur between words, so it can mark a text's ends.
 _START, _END = "\t", "\n"
-_BLOCK_CELLS = 1 << 16
 _WINDOWS_AT_ONCE = 4096
-_CACHE_BITS = 21
+_WINDOWS_PER_SHARD = 100_000
+# Costs are added as integers, so that a sum does not depend on which terms came by the join.
+_UNITS_PER_BIT = 1 << 24
 
 
 @dataclass(frozen=True)
 class MixingModel:
-    """A trained model: the broadcast table of bit counts, and the mixer's parameters."""
+    """A trained model: the table of ``counts``, its ``common`` rows, and the mixer's parameters.
+
+    A row has a ``context``, its ``count`` and its ``followers``: for each byte that came after it,
+    256 times how often it did, plus the byte.
+    """
 
-    counts: Broadcast
+    counts: DataFrame
+    common: Broadcast
     parameters: np.ndarray
 
 
 def train_model(
-    training: DataFrame, *, max_table_bits: int = 22, windows_per_shard: int = 100_000
+    training: DataFrame,
+    *,
+    common_counts: int = 1 << 18,
+    windows_per_shard: int = _WINDOWS_PER_SHARD,
 ) -> MixingModel:
     """Learn from all texts of ``training``; without any, every bit costs one bit.
 
-    The hashed table grows with the corpus up to ``2 ** max_table_bits`` slots of four bytes, which
-    bounds the broadcast. Beyond that, more contexts share a slot, but all are still counted.
+    Every context has exact counts of its own. The commonest contexts are broadcast, with at most
+    ``common_counts`` followers in all. That bound has no effect on what is learnt.
     """
     spark = training.sparkSession
     with Scratch(spark, "context-mixing") as scratch:
         windows = scratch.table(count_items(documents(training), _count_windows, "long"), "windows")
-        distinct = windows.count()
-        slots = max(1 << min((16 * distinct).bit_length(), max_table_bits), _BLOCK_CELLS)
-        counts = spark.sparkContext.broadcast(_bit_counts(windows, slots))
+        counts = materialize(_count_contexts(windows), "context-counts")
+        common = _commonest(counts, common_counts, F.size("followers")).drop("count").toArrow()
+        model = MixingModel(counts, spark.sparkContext.broadcast(common), initial_parameters())
 
-        shards = max(math.ceil(distinct / windows_per_shard), 1)
-        dealt = windows.withColumn("shard", F.pmod(F.xxhash64("item"), F.lit(shards)))
         schema = "place long, value double, usage double"
-        learnt = map_groups(dealt, ["shard"], partial(_learn, counts), schema)
+        learnt = _map_shards(windows, model, windows_per_shard, _learn, schema)
         mean = F.sum(F.col("value") * F.col("usage")) / F.sum("usage")
         averaged = learnt.groupBy("place").agg(mean.alias("value")).toArrow()
-    parameters = initial_parameters()
-    parameters[averaged["place"].to_numpy()] = averaged["value"].to_numpy()
-    return MixingModel(counts, parameters)
+    model.parameters[averaged["place"].to_numpy()] = averaged["value"].to_numpy()
+    return model
 
 
-def score_documents(docs: DataFrame, model: MixingModel) -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: MixingModel, *, common_windows: int = 1 << 20
+) -> DataFrame:
     """Per document: doc_id, n_bytes, bits, bits_per_byte and score, the log10 probability.
 
     Awkward rows are treated as ``rows.documents`` says. A text without words is its end mark, so it
     has one byte. An empty table gives no rows.
-    """
 
-    def score(batches: Batches) -> Iterator[Columns]:
-        costs = _CostCache(BitMixer(model.counts.value, model.parameters))
-        for chunk in text_chunks(batches, 1 << 19):
-            windows, offsets = text_windows(chunk["text"])
-            bits = row_sums(costs.of(windows), offsets)
-            yield {"doc_id": chunk["doc_id"], "n_bytes": np.diff(offsets), "bits": bits}
-
-    coded = map_partitions(documents(docs), score, "doc_id long, n_bytes long, bits double")
+    The costs of the ``common_windows`` commonest windows are broadcast, and all other windows get
+    theirs by a join. That bound has no effect on the scores.
+    """
+    spark, texts = docs.sparkSession, documents(docs)
+    with Scratch(spark, "context-scoring") as scratch:
+        windows = scratch.table(count_items(texts, _count_windows, "long"), "windows")
+        schema = "item long, count long, cost long"
+        costs = _map_shards(windows, model, _WINDOWS_PER_SHARD, _cost, schema)
+        costs = scratch.table(costs, "costs")
+        common = _commonest(costs, common_windows, F.lit(1)).drop("count").toArrow()
+        add_common = partial(_add_common_costs, spark.sparkContext.broadcast(common))
+
+        schema = "doc_id long, n_bytes long, cost long, rare array<long>"
+        begun = scratch.table(map_partitions(texts, add_common, schema), "scores")
+        rare = begun.select("doc_id", F.explode("rare").alias("item")).join(costs, "item")
+        terms = begun.drop("rare").union(rare.select("doc_id", F.lit(0), "cost"))
+        coded = terms.groupBy("doc_id").agg(
+            F.sum("n_bytes").alias("n_bytes"), (F.sum("cost") / _UNITS_PER_BIT).alias("bits")
+        )
+        coded = materialize(coded, "mixing-scores")
     bits = F.col("bits")
     rates = {"bits_per_byte": bits / F.col("n_bytes"), "score": -bits * math.log10(2)}
     return coded.withColumns(rates)
@@ -108,79 +130,97 @@ def text_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return windows.view(np.int64), offsets - 7 * np.arange(len(offsets))
 
 
-class _CostCache:
-    """Remembers the costs of a fixed number of windows, each in the one place that it hashes to."""
-
-    def __init__(self, mixer: BitMixer):
-        self._mixer = mixer
-        self._windows = np.full(1 << _CACHE_BITS, -1)
-        self._costs = np.zeros(1 << _CACHE_BITS, np.float32)
-
-    def of(self, windows: np.ndarray) -> np.ndarray:
-        places = self._places(windows)
-        costs, missed = self._costs.take(places), self._windows.take(places) != windows
-        codes, new = pd.factorize(windows[missed])
-        pieces = np.array_split(new, len(new) // _WINDOWS_AT_ONCE + 1)
-        new_costs = np.concatenate([self._mixer.cost(piece) for piece in pieces])
-        costs[missed] = new_costs[codes]
-        places, winners = np.unique(self._places(new), return_index=True)
-        self._windows[places], self._costs[places] = new[winners], new_costs[winners]
-        return costs
-
-    @staticmethod
-    def _places(windows: np.ndarray) -> np.ndarray:
-        spread = windows.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        return (spread >> 64 - _CACHE_BITS).view(np.int64)
-
-
 def _count_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.unique_counts(text_windows(texts)[0])
 
 
-def _bit_counts(windows: DataFrame, slots: int) -> np.ndarray:
-    """How many zeros and ones followed the contexts of each slot, packed."""
-    # Neighbours in this order share their shorter contexts, which a task can then add up.
+def _count_contexts(windows: DataFrame) -> DataFrame:
+    """The model's table of counts, with contexts packed as by ``contexts_of``."""
     history = F.col("item") % (1 << 8 * CONTEXT_BYTES)
-    ordered = windows.repartitionByRange(history).sortWithinPartitions(history)
-    schema = "block long, cells array<int>, counts array<float>"
-    partial_counts = map_partitions(ordered, partial(_count_cells, slots), schema)
-    by_block = partial_counts.repartition("block")
-    blocks = map_partitions(by_block, _fill_blocks, "block long, counts array<int>").toArrow()
-    table = np.zeros(slots, np.int32).reshape(-1, _BLOCK_CELLS // 2)
-    filled = pc.list_flatten(blocks["counts"]).to_numpy()
-    table[blocks["block"].to_numpy()] = filled.reshape(-1, table.shape[1])
-    return table.ravel().view(np.uint32)
-
-
-def _count_cells(slots: int, batches: Batches) -> Iterator[Columns]:
+    contexts = [F.shiftright(history, 8 * (CONTEXT_BYTES - n)) * 256 + n for n in ORDERS]
+    byte = F.shiftright("item", 8 * CONTEXT_BYTES).alias("byte")
+    seen = windows.select(F.explode(F.array(*contexts)).alias("context"), byte, "count")
+    total = F.sum("count").alias("count")
+    followers = F.collect_list(F.col("count") * 256 + F.col("byte")).alias("followers")
+    return seen.groupBy("context", "byte").agg(total).groupBy("context").agg(total, followers)
+
+
+def _commonest(rows: DataFrame, most: int, size: Column) -> DataFrame:
+    """The rows of the highest counts whose sizes add up to ``most`` at most, by a histogram."""
+    level = F.floor(4 * F.log2("count"))
+    histogram = sorted(rows.groupBy(level).agg(F.sum(size)).collect(), reverse=True)
+    fitting = np.searchsorted(np.cumsum([total for _, total in histogram]), most, "right")
+    return rows.where(level >= histogram[fitting - 1][0]) if fitting else rows.limit(0)
+
+
+def _map_shards(
+    windows: DataFrame,
+    model: MixingModel,
+    windows_per_shard: int,
+    function: Callable[[BitMixer, np.ndarray, np.ndarray], Columns],
+    schema: str,
+) -> DataFrame:
+    """Call ``function`` per shard with a mixer that knows its contexts, its windows and uses."""
+    common, parameters = model.common, model.parameters
+
+    def rare_contexts(batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[Columns]:
+        for start, end in pairwise(groups):
+            contexts = pd.unique(contexts_of(batch["item"][start:end].to_numpy()).ravel())
+            rare = contexts[~is_in(contexts, common.value["context"].to_numpy())]
+            yield {"shard": np.full(len(rare), batch["shard"][start].as_py()), "context": rare}
+
+    def run(batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[Columns]:
+        for start, end in pairwise(groups):
+            shard = batch[start:end]
+            own, fetched = (shard.filter(shard[name].is_valid()) for name in ("item", "context"))
+            counts = _unpack_counts([fetched, *common.value.to_batches()])
+            mixer = BitMixer(counts, parameters.copy())
+            yield function(mixer, own["item"].to_numpy(), own["count"].to_numpy())
+
+    shards = max(math.ceil(windows.count() / windows_per_shard), 1)
+    dealt = windows.withColumn("shard", F.pmod(F.xxhash64("item"), F.lit(shards)))
+    # A shard asks for a context only once, so the join has no hot key.
+    wanted = map_groups(dealt.drop("count"), ["shard"], rare_contexts, "shard long, context long")
+    found = wanted.join(model.counts.drop("count"), "context")
+    return map_groups(dealt.unionByName(found, allowMissingColumns=True), ["shard"], run, schema)
+
+
+def _unpack_counts(batches: Batches) -> ContextCounts:
+    keys, counts = [], []
     for batch in batches:
-        places, _, bits = locate(batch["item"].to_numpy(), slots)
-        codes, cells = pd.factorize((2 * places + bits).ravel(), sort=True)
-        uses = np.broadcast_to(batch["count"].to_numpy()[:, None], places.shape)
-        blocks, cells = np.divmod(cells, _BLOCK_CELLS)
-        offsets = np.append(run_starts(blocks), len(cells))
+        followers, offsets = from_lists(batch["followers"])
+        keys.append(np.repeat(batch["context"].to_numpy(), np.diff(offsets)) << 8 | followers & 255)
+        counts.append(followers >> 8)
+    return ContextCounts(np.concatenate(keys), np.concatenate(counts))
+
+
+def _learn(mixer: BitMixer, windows: np.ndarray, uses: np.ndarray) -> Columns:
+    order = np.argsort(mix(windows.view(np.uint64)))
+    usage = mixer.learn(windows[order], uses[order])
+    used = np.flatnonzero(usage)
+    return {"place": used, "value": mixer.parameters[used], "usage": usage[used]}
+
+
+def _cost(mixer: BitMixer, windows: np.ndarray, uses: np.ndarray) -> Columns:
+    # Neighbours in this order share their shorter contexts, which are then looked up once.
+    order = np.argsort(windows % (1 << 8 * CONTEXT_BYTES))
+    pieces = np.array_split(windows[order], len(windows) // _WINDOWS_AT_ONCE + 1)
+    costs = np.rint(np.concatenate([mixer.cost(piece) for piece in pieces]) * _UNITS_PER_BIT)
+    return {"item": windows[order], "count": uses[order], "cost": costs.astype(np.int64)}
+
+
+def _add_common_costs(common: Broadcast, batches: Batches) -> Iterator[Columns]:
+    """Per text, the cost of its common windows, and the other windows."""
+    index = pd.Index(common.value["item"].to_numpy())
+    # A window that is not in the index gets the place -1, which is this last 0.
+    costs = np.append(common.value["cost"].to_numpy(), 0)
+    for chunk in text_chunks(batches, 1 << 19):
+        windows, offsets = text_windows(chunk["text"])
+        places = index.get_indexer(windows)
+        rare = np.flatnonzero(places < 0)
         yield {
-            "block": blocks[offsets[:-1]],
-            "cells": to_lists(cells.astype(np.int32), offsets),
-            "counts": to_lists(np.bincount(codes, uses.ravel()).astype(np.float32), offsets),
+            "doc_id": chunk["doc_id"],
+            "n_bytes": np.diff(offsets),
+            "cost": row_sums(costs.take(places), offsets, np.int64),
+            "rare": to_lists(windows[rare], np.searchsorted(rare, offsets)),
         }
-
-
-def _fill_blocks(batches: Batches) -> Iterator[Columns]:
-    blocks = defaultdict(lambda: np.zeros(_BLOCK_CELLS))
-    for batch in batches:
-        (cells, offsets), (counts, _) = from_lists(batch["cells"]), from_lists(batch["counts"])
-        for block, (start, end) in zip(batch["block"].to_pylist(), pairwise(offsets)):
-            blocks[block][cells[start:end]] += counts[start:end]
-    for block, counts in blocks.items():
-        yield {"block": [block], "counts": [pack_counts(counts.reshape(-1, 2)).view(np.int32)]}
-
-
-def _learn(counts: Broadcast, batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[Columns]:
-    for start, end in pairwise(groups):
-        windows, uses = (batch[name][start:end].to_numpy() for name in ("item", "count"))
-        order = np.argsort(mix(windows.view(np.uint64)))
-        mixer = BitMixer(counts.value, initial_parameters())
-        usage = mixer.learn(windows[order], uses[order])
-        used = np.flatnonzero(usage)
-        yield {"place": used, "value": mixer.parameters[used], "usage": usage[used]}

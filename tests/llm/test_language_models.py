@@ -2,6 +2,7 @@
 
 import math
 import zlib
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from stratokeep.llm import queries, queries_sql
-from stratokeep.llm.bit_mixer import BitMixer, initial_parameters, locate, pack_counts
+from stratokeep.llm.bit_mixer import BitMixer, ContextCounts, initial_parameters
 from stratokeep.llm.context_mixing import score_documents, text_windows, train_model
 from stratokeep.llm.unigram import unigram_scores
 from tests.llm.corpus import AWKWARD_ROWS, AWKWARD_TEXTS, corpus_sql, prose
@@ -22,6 +23,12 @@ def assert_close(found, expected) -> None:
     assert [row[-1] for row in found] == pytest.approx([row[-1] for row in expected], rel=1e-9)
 
 
+def all_counts(model) -> ContextCounts:
+    table = model.counts.selectExpr("context", "explode(followers) AS follower").toArrow()
+    contexts, followers = (column.to_numpy() for column in table.columns)
+    return ContextCounts(contexts * 256 + followers % 256, followers // 256)
+
+
 @pytest.fixture(scope="module")
 def model(spark, sample_dir):
     docs = queries.read_table(spark, sample_dir, "documents")
@@ -63,17 +70,41 @@ def test_an_empty_table_has_no_word_scores(make_docs):
 
 def test_the_table_counts_every_bit_of_every_training_text(make_docs):
     docs = make_docs([*AWKWARD_ROWS, (9, prose(Random(2), 100_000))], clashing=True)
-    counts = train_model(docs, max_table_bits=16).counts.value
+    counts = all_counts(train_model(docs))
     texts = [*AWKWARD_TEXTS.values(), prose(Random(2), 100_000)]
     windows, uses = np.unique_counts(text_windows(pa.array(texts))[0])
-    slots, _, bits = locate(windows, len(counts))
-    expected = np.zeros((len(counts), 2))
-    np.add.at(expected, (slots, bits), uses[:, None])
-    assert np.array_equal(counts, pack_counts(expected))
+    spelt = ["".join(f"{byte:08b}" for byte in int(w).to_bytes(6, "little")) for w in windows]
+    starts, places, seen = range(40, -1, -8), range(40, 48), Counter()
+    for bits, times in zip(spelt, uses.tolist()):
+        seen.update({bits[start : at + 1]: times for start in starts for at in places})
+    for bit, found in zip("01", counts.of(windows)):
+        expected = [seen[bits[a:b] + bit] for a in starts for bits in spelt for b in places]
+        assert np.array_equal(found.ravel(), expected)
+
+
+def test_unseen_contexts_get_no_evidence_however_many_others_were_seen(make_docs):
+    # Random letters, made up for the test: nearly every window is a new one.
+    random = Random(4)
+    model = train_model(make_docs(["".join(random.choices("abcdefghijklmnopqrst", k=400_000))]))
+    # No digit was seen, so only the empty context knows anything, and their order cannot matter.
+    texts = ["0" + "".join(random.sample("123456789", 9)) for _ in range(20)]
+    assert len(rows(score_documents(make_docs(texts), model), "bits")) == 1
+
+
+def test_joined_counts_and_costs_are_the_same_as_broadcast_ones(make_docs):
+    random = Random(5)
+    docs = make_docs([prose(random, 200) for _ in range(10)] + ["never learnt: ✓"])
+    training = docs.where("doc_id < 8")
+    whole = train_model(training, windows_per_shard=500)
+    expected = rows(score_documents(docs, whole))
+    for most in (0, 200):
+        joined = train_model(training, common_counts=most, windows_per_shard=500)
+        assert sum(map(len, joined.common.value["followers"])) <= most < joined.counts.count()
+        assert rows(score_documents(docs, joined, common_windows=most)) == expected
 
 
 def test_the_bytes_that_may_follow_have_a_total_probability_of_one(model):
-    mixer = BitMixer(model.counts.value, model.parameters)
+    mixer = BitMixer(all_counts(model), model.parameters)
     for window in text_windows(pa.array(["the thing of ✓"]))[0]:
         continuations = window % 2**40 | np.arange(256) << 40
         assert np.exp2(-mixer.cost(continuations)).sum() == pytest.approx(1, abs=1e-4)
@@ -81,8 +112,8 @@ def test_the_bytes_that_may_follow_have_a_total_probability_of_one(model):
 
 def test_learning_beats_plain_averaging_and_deflate_on_held_out_text(model, held_out_text):
     windows, _ = text_windows(pa.array([held_out_text]))
-    learnt = BitMixer(model.counts.value, model.parameters).cost(windows).sum()
-    averaged = BitMixer(model.counts.value, initial_parameters()).cost(windows).sum()
+    learnt = BitMixer(all_counts(model), model.parameters).cost(windows).sum()
+    averaged = BitMixer(all_counts(model), initial_parameters()).cost(windows).sum()
     deflated = 8 * len(zlib.compress(held_out_text.encode().lower(), 9))
     assert learnt < 0.98 * averaged
     assert learnt < 0.9 * deflated
@@ -93,7 +124,7 @@ def test_scores_are_the_plain_sums_whatever_the_company(make_docs, model, held_o
     texts = {10: held_out_text, 11: shuffled, 12: "  TWICE\tthe\n same "}
     docs = make_docs(AWKWARD_ROWS + list(texts.items()), clashing=True)
     scores = {row.doc_id: row for row in score_documents(docs, model).collect()}
-    mixer = BitMixer(model.counts.value, model.parameters)
+    mixer = BitMixer(all_counts(model), model.parameters)
     assert scores.keys() == (AWKWARD_TEXTS | texts).keys()
     for doc_id, text in (AWKWARD_TEXTS | texts).items():
         bits = mixer.cost(text_windows(pa.array([text]))[0]).sum(dtype=float)
