@@ -4,45 +4,74 @@ Alignment works on wrappers as well as on pages, so a host's pages are never gat
 joins those of its pages that have the same skeleton, and the partial wrappers are then aligned in a
 tree of fixed fan-in. The order of alignment follows from the skeletons alone, so the result does
 not depend on how the table is partitioned.
+
+A wrapper that is full leaves the tree as a further wrapper of its host, so every page goes into
+exactly one wrapper. Pages of one family meet first, which keeps their evidence together.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial, reduce
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratokeep.llm.batches import Batches, Columns, map_partitions, map_texts
+from stratokeep.llm.batches import (
+    Batches,
+    Columns,
+    map_columns,
+    map_partitions,
+    map_texts,
+    ship_package,
+)
 from stratokeep.llm.main_text import main_text
 from stratokeep.llm.markup import parse_page
 from stratokeep.llm.rows import whole_text
 from stratokeep.llm.wrappers import Node, generalize
-from stratokeep.storage import materialize
-
-# A host's partial wrappers after each level of alignment.
-_LANES = (4096, 64, 1)
-_PARTIAL_WRAPPERS = "host string, lane long, wrapper string"
+from stratokeep.storage import Scratch, materialize
+
+# The lanes of a host's families, and of each family's skeletons, at the first level of alignment.
+_LANES = 4096
+_FAN_IN = 64
+_LEVELS = 5
+# An element that fewer pages have, such as one named by a page's slug, marks no family.
+_PAGES_FOR_FAMILY = 3
+_PARTIAL_WRAPPERS = "host string, layout long, pages long, largest long, wrapper string"
 _HOST = r"\A\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)"
 
 
 def infer_wrappers(pages: DataFrame, *, max_nodes: int = 2000) -> DataFrame:
-    """Per ``host`` in the pages' ``url``, the stored ``wrapper`` of their ``html``.
+    """Per ``host`` in the pages' ``url``, the stored wrappers of their ``html``.
 
-    A wrapper does not grow beyond ``max_nodes``. A page that does not fit in is still extracted
-    whole, because extraction aligns it with the wrapper anew.
+    A wrapper grows to ``max_nodes`` more than its largest page has; what does not fit in becomes a
+    further wrapper. Each has a row with its ``layout``, number of ``pages`` and ``wrapper``.
+    A host with several also has a row per ``skeleton``, naming the ``layout`` that it went into.
     """
     hosted = pages.select(_host().alias("host"), whole_text("html").alias("text")).dropna()
-    wrappers = map_texts(hosted, partial(_by_skeleton, max_nodes), _PARTIAL_WRAPPERS, 8 << 20)
-    for lanes in _LANES:
-        dealt = wrappers.withColumn("next_lane", F.col("lane") % lanes)
-        dealt = dealt.repartition("host", "next_lane")
-        ordered = dealt.sortWithinPartitions("host", "next_lane", "lane")
-        wrappers = map_partitions(ordered, partial(_align_lanes, max_nodes), _PARTIAL_WRAPPERS)
-    return materialize(wrappers.select("host", "wrapper"), "wrappers")
+    with Scratch(pages.sparkSession, "wrappers") as scratch:
+        schema = f"{_PARTIAL_WRAPPERS}, paths array<long>"
+        skeletons = scratch.table(map_texts(hosted, _by_skeleton, schema, 8 << 20), "skeletons")
+        growing, levels = _with_lanes(skeletons), []
+        for _ in range(_LEVELS):
+            dealt = growing.repartition("host", "lane")
+            ordered = dealt.sortWithinPartitions("host", "lane", "family", "layout")
+            schema = f"{_PARTIAL_WRAPPERS}, family long, lane long, merged_into long"
+            aligned = map_partitions(ordered, partial(_align_lanes, max_nodes), schema)
+            levels.append(scratch.table(aligned, "level"))
+            growing = levels[-1].dropna(subset="lane")
+
+        history = reduce(DataFrame.union, levels)
+        full = history.where(F.col("lane").isNull() & F.col("wrapper").isNotNull())
+        no_skeleton = F.lit(None).cast("long").alias("skeleton")
+        wrappers = growing.union(full).select("host", "layout", "pages", "wrapper", no_skeleton)
+        if full.count():
+            routes = _routes(skeletons.join(full, "host", "left_semi"), levels)
+            wrappers = wrappers.unionByName(routes, allowMissingColumns=True)
+        return materialize(wrappers, "wrappers")
 
 
 def extract_main_text(
@@ -52,14 +81,26 @@ def extract_main_text(
 
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined by line feeds. ``wrappers`` defaults to those of the pages themselves. They are broadcast
-    while they hold at most ``broadcast_bytes``, and are joined by a shuffle beyond that.
+    while they hold at most ``broadcast_bytes``, and are joined by a shuffle beyond that. A page is
+    read by the wrapper that its skeleton went into, or else by its host's one of the most pages.
 
     Null or empty HTML, or HTML without an article, gives the empty text. A page without a known
     host is read by its own structure. Every row gets a row, also with a null or repeated id, and
     other columns are ignored.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
-    size = wrappers.agg(F.sum(F.octet_length("host") + F.octet_length("wrapper"))).first()[0]
+    stored = wrappers.dropna(subset="wrapper").drop("skeleton")
+    routes = wrappers.dropna(subset="skeleton").select("host", "skeleton", "layout")
+    usual = stored.groupBy("host").agg(F.max(F.struct("pages", "layout"))["layout"].alias("usual"))
+    key_bytes = F.octet_length("host") + 16
+    stored_bytes, usual_bytes, route_bytes = wrappers.agg(
+        F.sum(key_bytes + F.octet_length("wrapper")),
+        *[F.sum(F.when(F.col(name).isNotNull(), key_bytes)) for name in ("wrapper", "skeleton")],
+    ).first()
+
+    def lookup(table: DataFrame, size: int | None) -> DataFrame:
+        return F.broadcast(table) if (size or 0) <= broadcast_bytes else table
+
     # Pages without a host get many keys that match nothing, instead of one hot key.
     no_host = F.concat(F.lit("/"), F.xxhash64("page_id", "url"))
     rows = pages.select(
@@ -68,9 +109,18 @@ def extract_main_text(
         F.coalesce(_host(), no_host).alias("host"),
         whole_text("html").alias("text"),
     )
-    lookup = F.broadcast(wrappers) if (size or 0) <= broadcast_bytes else wrappers
-    schema = "page_id long, url string, text string"
-    extracted = map_texts(rows.join(lookup, "host", "left"), _extract, schema)
+    rows, layout = rows.join(lookup(usual, usual_bytes), "host", "left"), F.col("usual")
+    if route_bytes:
+        ship_package(pages.sparkSession)
+        divided = routes.select("host", F.lit(True).alias("divided")).distinct()
+        rows = rows.join(lookup(divided, min(usual_bytes, route_bytes)), "host", "left")
+        skeleton = map_columns(_skeletons, "long", F.when(F.col("divided"), F.col("text")))
+        rows = rows.withColumn("skeleton", skeleton)
+        rows = rows.join(lookup(routes, route_bytes), ["host", "skeleton"], "left")
+        layout = F.coalesce("layout", "usual")
+    rows = rows.select("page_id", "url", "host", "text", layout.alias("layout"))
+    rows = rows.join(lookup(stored.drop("pages"), stored_bytes), ["host", "layout"], "left")
+    extracted = map_texts(rows, _extract, "page_id long, url string, text string")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -78,34 +128,120 @@ def _host() -> Column:
     return F.nullif(F.regexp_extract(F.lower(whole_text("url")), _HOST, 1), F.lit(""))
 
 
-def _by_skeleton(max_nodes: int, chunk: pa.RecordBatch) -> Columns:
+def _digest(text: str, seed: int = 0) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 1
+
+
+def _skeletons(texts: pa.Array) -> pa.Array:
+    pages = (None if html is None else parse_page(html) for html in texts.to_pylist())
+    return pa.array([page and _digest(page.skeleton()) for page in pages], pa.int64())
+
+
+def _paths(node: Node, above: int = 0) -> Iterator[int]:
+    """For each node, a hash of the labels that lead to it."""
+    path = above if node.is_group else _digest(node.label, above)
+    yield path
+    for part in node.parts:
+        yield from _paths(part, path)
+
+
+def _by_skeleton(chunk: pa.RecordBatch) -> Columns:
     wrappers: dict[tuple[str, int], Node] = {}
     for host, html in zip(chunk["host"].to_pylist(), chunk["text"].to_pylist()):
         page = parse_page(html)
-        key = host, xxhash.xxh3_64_intdigest(page.skeleton().encode()) >> 1
-        if key in wrappers:
-            wrappers[key] = generalize(wrappers[key], page)
-        elif page.size() <= max_nodes:
-            wrappers[key] = page
+        key = host, _digest(page.skeleton())
+        wrappers[key] = generalize(wrappers[key], page) if key in wrappers else page
     return {
         "host": [host for host, _ in wrappers],
-        "lane": [lane for _, lane in wrappers],
+        "layout": [skeleton for _, skeleton in wrappers],
+        "pages": [wrapper.pages for wrapper in wrappers.values()],
+        "largest": [wrapper.size() for wrapper in wrappers.values()],
         "wrapper": [wrapper.to_json() for wrapper in wrappers.values()],
+        "paths": [list(set(_paths(wrapper))) for wrapper in wrappers.values()],
     }
 
 
-def _align_lanes(max_nodes: int, batches: Batches) -> Iterator[Columns]:
-    def within_bounds(wrapper: Node, sample: Node) -> Node:
-        wider = generalize(wrapper, sample)
-        return wider if wider.size() <= max_nodes else wrapper
+def _with_lanes(skeletons: DataFrame) -> DataFrame:
+    """Add the ``family``, a skeleton's rarest path that several pages share, and its ``lane``."""
+    paths = skeletons.select("host", "layout", "pages", F.explode("paths").alias("path"))
+    users = paths.groupBy("host", "path").agg(F.sum("pages").alias("users"))
+    shared = paths.join(users.where(F.col("users") >= _PAGES_FOR_FAMILY), ["host", "path"])
+    rarest = F.min(F.struct("users", "path"))["path"].alias("family")
+    families = shared.groupBy("host", "layout").agg(rarest)
+    named = skeletons.drop("paths").join(families, ["host", "layout"], "left").fillna(0, "family")
+    return named.withColumn("lane", F.col("family") % _LANES * _LANES + F.col("layout") % _LANES)
+
 
-    def of_lane(rows: Iterable[dict]) -> Node:
-        return reduce(generalize, (Node.from_json(row["wrapper"]) for row in rows))
+class _Partial(NamedTuple):
+    """A wrapper in the making, named by its first skeleton, and the size of its largest page."""
 
+    layout: int
+    family: int
+    largest: int
+    node: Node
+
+
+def _align_lanes(max_nodes: int, batches: Batches) -> Iterator[Columns]:
     rows = (row for batch in batches for row in batch.to_pylist())
-    for (host, lane), group in groupby(rows, itemgetter("host", "next_lane")):
-        lanes = (of_lane(same) for _, same in groupby(group, itemgetter("lane")))
-        yield {"host": [host], "lane": [lane], "wrapper": [reduce(within_bounds, lanes).to_json()]}
+    held, size = [], 0
+    for (host, lane), group in groupby(rows, itemgetter("host", "lane")):
+        for row in _align_lane(max_nodes, host, lane, group):
+            if size > 1 << 20:
+                yield _as_columns(held)
+                held, size = [], 0
+            held.append(row)
+            size += 64 + len(row["wrapper"] or "")
+    if held:
+        yield _as_columns(held)
+
+
+def _as_columns(rows: list[dict]) -> Columns:
+    return {name: [row[name] for row in rows] for name in rows[0]}
+
+
+def _align_lane(max_nodes: int, host: str, lane: int, rows: Iterable[dict]) -> Iterator[dict]:
+    """A row per layout: it is ``merged_into`` another, goes on in a next ``lane``, or is full."""
+
+    def of_layout(same: Iterator[dict]) -> _Partial:
+        first = next(same)
+        others = (Node.from_json(row["wrapper"]) for row in same)
+        node = reduce(generalize, others, Node.from_json(first["wrapper"]))
+        return _Partial(first["layout"], first["family"], first["largest"], node)
+
+    def result(wrapper: _Partial, lane: int | None = None, merged_into: int | None = None) -> dict:
+        return {
+            "host": host,
+            "layout": wrapper.layout,
+            "pages": wrapper.node.pages,
+            "largest": wrapper.largest,
+            "wrapper": wrapper.node.to_json() if merged_into is None else None,
+            "family": wrapper.family,
+            "lane": lane,
+            "merged_into": merged_into,
+        }
+
+    samples = (of_layout(same) for _, same in groupby(rows, itemgetter("layout")))
+    growing = next(samples)
+    for sample in samples:
+        wider, largest = generalize(growing.node, sample.node), max(growing.largest, sample.largest)
+        if wider.size() <= largest + max_nodes:
+            yield result(sample, merged_into=growing.layout)
+            growing = growing._replace(largest=largest, node=wider)
+        else:
+            # The one with fewer pages is in greater need of further evidence.
+            growing, full = sorted([growing, sample], key=lambda wrapper: wrapper.node.pages)
+            yield result(full)
+    yield result(growing, lane=lane // _FAN_IN)
+
+
+def _routes(skeletons: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """Follow each ``skeleton`` through the levels' merges to the ``layout`` that holds it."""
+    routes = skeletons.select("host", "layout", F.col("layout").alias("skeleton")).distinct()
+    for level in levels:
+        merges = level.select("host", "layout", "merged_into").dropna()
+        layout = F.coalesce("merged_into", "layout").alias("layout")
+        routes = routes.join(merges, ["host", "layout"], "left").select("host", layout, "skeleton")
+    return routes
 
 
 def _extract(chunk: pa.RecordBatch) -> Columns:

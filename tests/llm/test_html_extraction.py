@@ -3,6 +3,7 @@
 import html
 import re
 from functools import reduce
+from itertools import product
 from random import Random
 
 import pyarrow.parquet as pq
@@ -135,10 +136,30 @@ def test_wrappers_do_not_depend_on_the_partitioning(spark):
     pages = [(at, "//user@Host:80/", made_up_page(random, "obscure")[0]) for at in range(150)]
     table = spark.createDataFrame(pages * 2, PAGES)
     wrappers = rows(infer_wrappers(table.coalesce(1)))
-    assert [host for host, _ in wrappers] == ["host"]
+    assert [host for host, *_ in wrappers] == ["host"]
     assert rows(infer_wrappers(table.repartition(7))) == wrappers
 
 
+def test_many_layouts_and_large_pages_all_give_their_evidence(spark):
+    random, pages, expected = Random(4), [], []
+    sites = [("many", layout, 300) for layout in "abcdefgh"] + [("large", "z", 1100)]
+    for page_id, (host, layout, boxes) in enumerate(sites * 5):
+        names = ["".join(name) for name in product("bcdfghjklmq", repeat=3)][:boxes]
+        links = "".join(f"<div class={layout}{name}><a href=/x>more</a></div>" for name in names)
+        slug, title, story = names[page_id], prose(random, 5), prose(random, 60)
+        page = f"""<div class={layout}>{links}</div><div id=x{slug}><a href=/x>next</a></div>
+            <div class=q{layout}><h1>{title}</h1><p>{story}</p>
+            <div><h3>Sign up for our letters</h3></div></div>"""
+        pages.append((page_id, f"https://{host}.example/{page_id}", page))
+        expected.append((page_id, f"{title}\n{story}"))
+    table = spark.createDataFrame(pages, PAGES)
+    wrappers = infer_wrappers(table)
+    assert rows(extract_main_text(table, wrappers), "page_id", "text") == bag(*expected)
+    stored = [row for row in wrappers.collect() if row.wrapper]
+    assert sum(Node.from_json(row.wrapper).pages for row in stored) == len(pages)
+    assert [row.host for row in stored].count("many.example") > 1
+
+
 def test_awkward_rows_copies_and_very_long_pages(spark):
     copy = "<div>Advert {}</div><div class=x><h1>The same</h1><p>story on every page</p></div>"
     lines = [f"line {number}" for number in range(30_000)]
