@@ -24,20 +24,20 @@ def best_fit(sizes: list[int], capacity: int) -> list[Bin]:
     return bins
 
 
-def improve(bins: list[Bin], capacity: int, sweeps: int) -> list[Bin]:
+def improve(bins: list[Bin], capacity: int) -> list[Bin]:
     """Empty bins by exchanges between underfull ones that increase the sum of squared fills.
 
     Each side gives up to two items, which covers moves, one-for-one and two-for-one swaps. Such an
     exchange makes a full bin fuller and a light bin lighter, so the free room gathers in a few bins
-    until they are empty. The search ends at a lower bound for the number of bins, when no exchange
-    gains anything, or after ``sweeps`` passes over the bins.
+    until they are empty. The search ends at a lower bound for the number of bins, or when no
+    exchange gains anything. It must end, as the sum is a bounded integer that every pass raises.
     """
     bins = [list(items) for items in bins]
     sizes = [size for items in bins for size in items]
     needed = max(-(-sum(sizes) // capacity), sum(2 * size > capacity for size in sizes))
-    for _ in range(sweeps):
+    while len(bins) > needed:
         underfull = sorted((items for items in bins if sum(items) < capacity), key=sum)
-        if len(bins) <= needed or not _sweep(underfull, capacity):
+        if not _sweep(underfull, capacity):
             break
         bins = [items for items in bins if items]
     return bins

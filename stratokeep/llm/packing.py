@@ -62,12 +62,12 @@ def cut_pieces(
 
 
 def place_pieces(
-    pieces: DataFrame, capacity: int, *, pieces_per_group: int = PIECES_PER_GROUP, sweeps: int = 8
+    pieces: DataFrame, capacity: int, *, pieces_per_group: int = PIECES_PER_GROUP
 ) -> DataFrame:
     """Give each row of ``cut_pieces`` a ``sequence_id`` and its gapless ``offset`` there.
 
-    ``sweeps`` limits the effort of the local search. Ties go by id, so the result does not depend
-    on the order or partitioning of the rows. No pieces give no rows.
+    Ties go by id, so the result does not depend on the order or partitioning of the rows. No pieces
+    give no rows.
     """
     pieces = materialize(pieces.select("doc_id", "piece", "start", "length", "ids_crc32"), "pieces")
     total, longest = pieces.agg(F.count("*"), F.max("length")).first()
@@ -75,7 +75,7 @@ def place_pieces(
         raise ValueError(f"a piece of {longest} tokens does not fit into {capacity}")
     groups = max(math.ceil(total / pieces_per_group), 1)
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    place = partial(_place, capacity, sweeps, groups)
+    place = partial(_place, capacity, groups)
     return map_groups(dealt, ["group"], place, f"{_PIECES}, sequence_id long, offset long")
 
 
@@ -94,13 +94,13 @@ def pack_sequences(docs: DataFrame, codec: BytePairCodec, capacity: int, end_id:
 
 
 def _place(
-    capacity: int, sweeps: int, groups: int, batch: pa.RecordBatch, offsets: np.ndarray
+    capacity: int, groups: int, batch: pa.RecordBatch, offsets: np.ndarray
 ) -> Iterator[Columns]:
     order = [(name, "ascending") for name in ("length", "doc_id", "piece")]
     for start, end in pairwise(offsets):
         pieces = batch[start:end].sort_by(order)
         packed = bins.best_fit(pieces["length"].to_pylist(), capacity)
-        packed = bins.improve(packed, capacity, sweeps)
+        packed = bins.improve(packed, capacity)
         lengths, firsts = np.concatenate(packed), offsets_of([len(items) for items in packed])
         numbers, before = row_numbers(firsts), offsets_of(lengths)
         # The bins hold lengths; the n-th shortest place goes to the n-th shortest piece.

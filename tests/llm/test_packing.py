@@ -20,7 +20,7 @@ from tests.support import bag, rows
 @given(st.lists(st.integers(1, 30) | st.integers(7, 14), max_size=60))
 def test_the_search_keeps_all_items_and_never_does_worse(sizes):
     fitted = bins.best_fit(sizes, 30)
-    improved = bins.improve(fitted, 30, sweeps=8)
+    improved = bins.improve(fitted, 30)
     assert sorted(size for items in improved for size in items) == sorted(sizes)
     assert all(0 < sum(items) <= 30 for items in improved)
     assert len(improved) <= len(fitted)
@@ -33,14 +33,26 @@ def test_the_search_keeps_all_items_and_never_does_worse(sizes):
     ids=["move", "one for one", "two for one"],
 )
 def test_each_kind_of_exchange_empties_a_bin(start):
-    assert [sum(items) for items in bins.improve(start, 10, sweeps=8)] == [10] * (len(start) - 1)
+    assert [sum(items) for items in bins.improve(start, 10)] == [10] * (len(start) - 1)
 
 
 def test_the_search_closes_much_of_the_gap_that_best_fit_leaves():
     random = Random(1)
     sizes = [random.randint(600, 2000) for _ in range(2000)]
     fitted, least = bins.best_fit(sizes, 4096), sum(sizes) / 4096
-    assert len(bins.improve(fitted, 4096, sweeps=8)) - least < 0.6 * (len(fitted) - least)
+    assert len(bins.improve(fitted, 4096)) - least < 0.6 * (len(fitted) - least)
+
+
+def test_the_search_goes_on_until_no_exchange_gains(spark):
+    random = Random(1)
+    pieces = [(doc_id, 0, 0, random.randint(1000, 1800), 0) for doc_id in range(2000)]
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
+    sequences = defaultdict(list)
+    for piece in place_pieces(spark.createDataFrame(pieces, schema), 4096).collect():
+        sequences[piece.sequence_id].append(piece.length)
+    packed = [sequences[number] for number in sorted(sequences)]
+    assert len(packed) <= 721
+    assert bins.improve(packed, 4096) == packed
 
 
 def check_plan(plan, texts: dict[int, str], tokenizer, capacity: int) -> list[int]:
