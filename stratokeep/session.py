@@ -42,6 +42,11 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     )
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` to a session inside a ``with`` block, and put the old ones back after.
