@@ -5,13 +5,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratokeep.llm import context_mixing, exact_dedup, packing, quality, secret_scan, sharding
+from stratokeep.llm import (
+    context_mixing,
+    exact_dedup,
+    fill_in_middle,
+    packing,
+    quality,
+    secret_scan,
+    sharding,
+)
 from stratokeep.llm.bpe import BytePairCodec, round_trip
+from stratokeep.llm.collocations import mine_collocations
 from stratokeep.llm.embedding_dedup import near_duplicate_vectors
 from stratokeep.llm.html_extraction import extract_main_text
 from stratokeep.llm.jaccard import jaccard_components
 from stratokeep.llm.rows import is_held_out, one_row_per_id
 from stratokeep.llm.unigram import unigram_scores
+from stratokeep.llm.url_filter import judge_urls, rule_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
@@ -20,6 +30,14 @@ SHARDS = 256
 LANGUAGE_MODEL_FOLDS = 10
 QUALITY_FOLDS = 5
 QUALITY_THRESHOLD = 0.3
+# The crawl's rules, as verdict, host and path.
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -136,3 +154,20 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its slot in the lookup table and its shard."""
     docs = read_table(spark, data_dir, "documents")
     return sharding.assign_shards(docs, sharding.numbered_shards(SHARDS))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two or three words."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host and path, with the rule that decides on it and the verdict."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, rule_table(spark, URL_RULES)).drop("url")
+
+
+def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's cuts and form, and the digests of its output and of the restored text."""
+    transformed = fill_in_middle.transform(read_table(spark, data_dir, "documents"))
+    return fill_in_middle.with_digests(transformed).drop("text", "pieces", "output")

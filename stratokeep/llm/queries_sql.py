@@ -73,3 +73,78 @@ links AS MATERIALIZED (
 ), {_COMPONENTS}
 SELECT id AS vec_id, n_links, component_id, id = component_id AS kept FROM components
 """
+
+COLLOCATIONS = rf"""
+WITH pieces AS (
+  SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS w
+  FROM (SELECT coalesce(lang, 'und') AS lang,
+               unnest(regexp_split_to_array({_LOWER}, '[.,;:!?\x0A-\x0D]')) AS piece FROM documents)
+),
+counts AS MATERIALIZED (
+  SELECT lang, phrase, count(*) AS f, string_split(phrase, ' ') AS w
+  FROM (SELECT lang, unnest(w || [w[i] || ' ' || w[i + 1] FOR i IN range(1, len(w))]
+          || [concat_ws(' ', w[i], w[i + 1], w[i + 2]) FOR i IN range(1, len(w) - 1)]) AS phrase
+        FROM pieces)
+  GROUP BY lang, phrase
+),
+totals AS (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(w) = 1 GROUP BY lang),
+cuts AS (
+  SELECT lang, phrase, f AS a, k, array_to_string(w[:k], ' ') AS head,
+         array_to_string(w[k + 1:], ' ') AS rest
+  FROM (SELECT *, unnest(range(1, len(w))) AS k FROM counts WHERE f >= 10)
+),
+scored AS (
+  SELECT c.lang, c.phrase, a, x.f AS l, y.f AS r,
+         (1000000::HUGEINT * a * a // (l::HUGEINT * r))::BIGINT AS score
+  FROM cuts c JOIN counts x ON x.lang = c.lang AND x.phrase = head
+              JOIN counts y ON y.lang = c.lang AND y.phrase = rest
+  QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+),
+longer AS (SELECT lang, unnest([head, rest]) AS phrase, a FROM cuts)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored s JOIN totals USING (lang)
+WHERE NOT EXISTS (
+  FROM longer g WHERE g.lang = s.lang AND g.phrase = s.phrase AND 100 * g.a >= 50 * s.a)
+QUALIFY rank <= 2000
+"""
+
+URL_VERDICTS = """
+WITH rules(verdict, rule_host, rule_path) AS (VALUES
+  ('allow', 'com', '/'), ('block', 'example.com', '/en/'), ('allow', 'www.example.com', '/en/'),
+  ('block', 'net', '/es/'), ('block', 'net', '/fr/')),
+urls AS (
+  SELECT page_id,
+         translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                   'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+         regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+  FROM pages
+)
+SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(verdict, 'allow') AS verdict
+FROM urls LEFT JOIN rules
+  ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+INFILLING_ROUND_TRIP = """
+WITH drawn AS (
+  SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n,
+         [('0x' || sha256('1:' || doc_id)[i:i + 7])::BIGINT FOR i IN [1, 9, 17, 25]] AS h
+  FROM documents
+),
+cut AS (
+  SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+         greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+         '<P>' || substr(whole, 1, low) AS p, '<M>' || substr(whole, low + 1, high - low) AS m,
+         '<S>' || substr(whole, high + 1) AS s,
+         CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+              WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+  FROM drawn
+)
+SELECT doc_id, n, form, CASE WHEN form <> 'plain' THEN low END AS prefix_chars,
+       CASE WHEN form <> 'plain' THEN high - low END AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN p || s || m WHEN 'spm' THEN s || p || m ELSE whole END)
+         AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""

@@ -57,7 +57,7 @@ def link_totals(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[in
 def corpus_sql(statement: str, data_dir: str, **tables) -> tuple[list[str], Counter]:
     """The columns and rows of a DuckDB statement over the corpus tables and the given ones."""
     with duckdb.connect() as database:
-        for name in ("documents", "embeddings"):
+        for name in ("documents", "embeddings", "pages"):
             if name in statement:
                 database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         for name, table in tables.items():
