@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stratokeep.functions.events import DELETED, OBJECT
@@ -26,6 +26,12 @@ _PRIOR_DAYS = 7
 _ROUTINE_DAYS, _ROUTINE_DAY_SHARE = 3, 1 / 8
 # It is also routine if so many other hours reach it, and half of all hours.
 _ROUTINE_HOURS, _ROUTINE_HOUR_SHARE = 12, 1 / 2
+# A long run is judged by the time before it alone, once the bucket has been watched for so long.
+_WATCHED_HOURS = 7 * 24
+# Losing this share of a bucket's objects, and at least so many, is an incident at any pace.
+_LOSS_SHARE, _LOSS_OBJECTS = 1 / 2, 100
+# If bursts account for this share of such a loss, they are reported in its place.
+_EXPLAINED_SHARE = 0.9
 # An hour that adds over so many objects for each one that it hits is an upload.
 _UPLOAD_RATIO = 4
 # An incident's start is put at the earliest second whose log-likelihood is this near the best.
@@ -88,19 +94,25 @@ def suggest_snapshot_times(events: DataFrame, factor: float = 3.0) -> DataFrame:
 
     An incident is a run of hours that each hit, that is, overwrite or delete, over ``factor`` times
     as many existing objects as is routine in the bucket. New objects are no loss, so filling a
-    bucket is never an incident. The start is narrowed to the second by a Poisson change point test
-    over the first hour and the hour before, erring on the early side: a snapshot that is too early
-    undoes a few good changes, whereas a late one keeps damage.
+    bucket is never an incident. A run of over twelve hours is judged only by what was routine
+    before it, so that it cannot become its own routine. Losing half of the objects is an incident
+    however slowly it happens. Either is a regular job if the bucket does it again and again.
+
+    The start is narrowed to the second by a Poisson change point test over the first hour and the
+    hour before, erring on the early side: a snapshot that is too early undoes a few good changes,
+    whereas a late one keeps damage.
     """
     if factor <= 1:
         raise ValueError(f"the factor must be above 1; got {factor}")
     first_hit = F.min(F.when(F.col("hits") > 0, F.col("hour")))
     seconds, log = measured(_hits_by_second(events), first_hour=first_hit)
     seconds = materialize(seconds, "hits")
-    sums = [F.sum(name).alias(name) for name in ("hits", "deletes", "additions")]
+    sums = [F.sum(name).alias(name) for name in ("hits", "deletes", "additions", "growth")]
     hours = seconds.groupBy("bucketname", "hour").agg(*sums)
-    routine = _routine_levels(hours, log.get["first_hour"] or 0)
-    incidents = materialize(_incidents(hours.join(routine, "bucketname"), factor), "incidents")
+    log_start = log.get["first_hour"] or 0
+    hours = _with_routine(hours, log_start, min(log_start, _first_arrival(events) or log_start))
+    hours = _with_slow_losses(_with_bursts(hours, factor))
+    incidents = materialize(_incidents(hours), "incidents")
     number = F.row_number().over(Window.partitionBy("bucketname").orderBy("first_hour"))
     return incidents.join(_onsets(seconds, incidents), ["bucketname", "first_hour"]).select(
         "bucketname",
@@ -118,7 +130,8 @@ def _hits_by_second(events: DataFrame) -> DataFrame:
     """Per bucket and epoch second: the objects hit, the ``deletes`` among them, and the additions.
 
     An object counts once per hour, at its first change, so a constantly rewritten one is no burst.
-    In the hour in which the log first sees it, by its creation, it is an addition.
+    In the hour in which the log first sees it, by its creation, it is an addition. ``growth`` is
+    the change in the number of objects that are known to exist.
     """
     second, deleted = F.col("second"), F.col("eventname") == DELETED
     instant = parse_event_time(F.col("eventtime"))
@@ -129,58 +142,140 @@ def _hits_by_second(events: DataFrame) -> DataFrame:
         F.min(second).alias("second"),
         F.min(F.when(~deleted, second)).alias("created_at"),
         F.bool_or(deleted).alias("deleted"),
+        F.pmod(F.max(2 * second + (~deleted).cast("int")), F.lit(2)).alias("exists"),
     )
-    added = F.col("created_at").eqNullSafe(F.min(second).over(window_by(*OBJECT)))
+    history = window_by(*OBJECT).orderBy("hour")
+    added = F.col("created_at").eqNullSafe(F.min(second).over(history))
+    growth = F.col("exists") - F.lag("exists", default=0).over(history)
     return (
-        touches.withColumn("hit", ~added)
+        touches.withColumns({"hit": ~added, "growth": growth})
         .groupBy("bucketname", "hour", "second")
         .agg(
             F.count_if("hit").alias("hits"),
             F.count_if(F.col("hit") & F.col("deleted")).alias("deletes"),
             F.count_if(~F.col("hit")).alias("additions"),
+            F.sum("growth").alias("growth"),
         )
     )
 
 
-def _routine_levels(hours: DataFrame, log_start: int) -> DataFrame:
-    """Per bucket, the hits in an hour that are ``routine``, by the ranks of its days and hours.
+def _first_arrival(events: DataFrame) -> int | None:
+    """The hour in which logging began, if the log tells. Imported events are older than that."""
+    if "received_at" not in events.columns:
+        return None
+    return events.agg(F.floor(F.unix_seconds(F.min("received_at")) / HOUR_SECONDS)).first()[0]
+
+
+def _with_routine(hours: DataFrame, first_hit: int, watched_since: int) -> DataFrame:
+    """Add the hits in an hour that are ``routine`` in the bucket, and that were so ``before``.
 
-    Idle time counts from the bucket's first change or the log's start, whichever is later. The top
-    ranks never count, so an incident does not raise its own bar. A bucket has one row per hour.
+    Both go by the ranks of the bucket's days and hours, of which the top ones never count.
+    ``before`` knows only the days before the hour's own, and is null while these are too few. Idle
+    time counts from the bucket's first change, but not from before the log's start. A bucket has
+    one row per hour.
     """
-    days = hours.groupBy("bucketname", F.floor(F.col("hour") / 24)).agg(
+    hours = hours.withColumn("day", F.floor(F.col("hour") / 24))
+    days = hours.groupBy("bucketname", "day").agg(
         F.collect_list("hits").alias("hits"),
         F.min("hour").alias("first"),
         F.max("hour").alias("last"),
     )
-    span = F.max("last") - F.greatest(F.min("first"), F.lit(log_start)) + 1
+    peaks, all_hours = F.collect_list(F.array_max("hits")), F.flatten(F.collect_list("hits"))
 
     def reached(levels: Column, least_others: int, others: Column) -> Column:
         rank = F.greatest(F.lit(least_others), others.cast("int"))
-        return F.get(F.sort_array(levels, asc=False), rank)
+        return F.greatest(F.get(F.sort_array(levels, asc=False), rank), F.lit(1))
 
-    peaks, all_hours = F.collect_list(F.array_max("hits")), F.flatten(F.collect_list("hits"))
+    span = F.max("last") - F.greatest(F.min("first"), F.lit(first_hit)) + 1
     routine = F.greatest(
         reached(peaks, _ROUTINE_DAYS, span / 24 * _ROUTINE_DAY_SHARE),
         reached(all_hours, _ROUTINE_HOURS, span * _ROUTINE_HOUR_SHARE),
-        F.lit(1),
     )
-    return days.groupBy("bucketname").agg(routine.alias("routine"))
+    routine = days.groupBy("bucketname").agg(routine.alias("routine"))
+
+    by_day = Window.partitionBy("bucketname").orderBy("day")
+    watched = F.col("first") - F.greatest(F.min("first").over(by_day), F.lit(watched_since))
+    earlier_peaks = peaks.over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    before = F.when(watched >= _WATCHED_HOURS, reached(earlier_peaks, _ROUTINE_DAYS, F.lit(0)))
+    before = days.select("bucketname", "day", before.alias("before"))
+    return hours.join(routine, "bucketname").join(before, ["bucketname", "day"])
 
 
-def _incidents(hours: DataFrame, factor: float) -> DataFrame:
-    """One row per run of a bucket's consecutive hours with far more hits than its ``routine``."""
+def _timeline() -> WindowSpec:
+    return Window.partitionBy("bucketname").orderBy("hour")
+
+
+def _streak(flag: Column) -> Column:
+    """A number that a bucket's consecutive hours with this flag share, and null for all others."""
+    return F.when(flag, F.col("hour") - F.count_if(flag).over(_timeline()))
+
+
+def _with_bursts(hours: DataFrame, factor: float) -> DataFrame:
+    """Number each ``burst`` of hours far above the routine, which in a long run is that before."""
     hits = F.col("hits")
-    unusual = (hits >= MIN_CHANGES) & (hits > F.col("routine") * factor)
-    streak = F.col("hour") - F.row_number().over(Window.partitionBy("bucketname").orderBy("hour"))
+
+    def far_above(level: str) -> Column:
+        unusual = (hits >= MIN_CHANGES) & (hits > F.col(level) * factor)
+        return unusual & (F.col("additions") <= hits * _UPLOAD_RATIO)
+
+    def is_long(streak: str) -> Column:
+        return F.count(streak).over(Window.partitionBy("bucketname", streak)) > _ROUTINE_HOURS
+
+    # A long run raises ``before`` after some days, so the level at its start is held on to.
+    held = F.last(F.when(F.col("long"), F.col("before")), ignorenulls=True).over(_timeline())
+    runs = F.collect_set(F.when(F.col("long"), F.col("run"))).over(Window.partitionBy("bucketname"))
+    rare_run = F.col("long") & (F.size(runs) < _ROUTINE_DAYS)
+    return (
+        hours.withColumn("rise", _streak(far_above("before")))
+        .withColumn("long", is_long("rise"))
+        .withColumn("held", held)
+        .withColumn("run", _streak(far_above("held")))
+        .withColumn("long", is_long("run"))
+        .withColumn("routine", F.least("routine", F.when(rare_run, F.col("held"))))
+        .withColumn("burst", _streak(far_above("routine")))
+        .drop("rise", "long", "held", "run")
+    )
+
+
+def _with_slow_losses(hours: DataFrame) -> DataFrame:
+    """Number the hours of each ``loss`` of a large share of the objects that no burst explains.
+
+    A slump lasts from one peak in the number of objects to the next. Its loss ends at its lowest
+    point, and begins where the decline reaches half of its mean pace.
+    """
+    hour, growth, stock, peak = map(F.col, ["hour", "growth", "stock", "peak"])
+    slump, floor = Window.partitionBy("bucketname", "slump"), peak * (1 - _LOSS_SHARE)
+    drops = F.count_if((stock <= floor) & (stock - growth > floor))
+    lost, last = peak - F.col("low.stock"), F.col("low.hour")
+    pace = F.try_divide(lost, last - F.col("slump"))
+    height = F.when((growth < 0) & (hour <= last), stock - growth + hour * pace / 2)
+    in_bursts = F.sum(F.when(F.col("burst").isNotNull() & (hour <= last), -growth).otherwise(0))
+    large = (F.col("low.stock") <= floor) & (lost >= _LOSS_OBJECTS)
+    slow = (last - F.col("knee") >= _ROUTINE_HOURS) & (F.col("in_bursts") < lost * _EXPLAINED_SHARE)
+    counts = large & slow & (F.col("drops") <= _ROUTINE_DAYS) & hour.between(F.col("knee"), last)
+    return (
+        hours.withColumn("stock", F.sum(growth).over(_timeline()))
+        .withColumn("peak", F.max(stock).over(_timeline()))
+        .withColumn("slump", F.max(F.when(stock == peak, hour)).over(_timeline()))
+        .withColumn("drops", drops.over(Window.partitionBy("bucketname")))
+        .withColumn("low", F.min(F.struct(stock, hour)).over(slump))
+        .withColumn("knee", F.max_by(hour, height).over(slump))
+        .withColumn("in_bursts", in_bursts.over(slump))
+        .select(*hours.columns, F.when(counts, F.col("slump")).alias("loss"))
+    )
+
+
+def _incidents(hours: DataFrame) -> DataFrame:
+    """One row per slow loss, and per burst outside of these."""
+    hits, loss = F.col("hits"), F.col("loss")
     mostly_deletes = F.sum("deletes") * 2 > F.sum(hits)
     return (
-        hours.where(unusual & (F.col("additions") <= hits * _UPLOAD_RATIO))
-        .withColumn("streak", streak)
-        .groupBy("bucketname", "streak", "routine")
+        hours.where(F.coalesce(loss, "burst").isNotNull())
+        .groupBy("bucketname", loss, F.when(loss.isNull(), F.col("burst")).alias("burst"))
         .agg(
             F.min("hour").alias("first_hour"),
-            F.count("*").alias("hours"),
+            (F.max("hour") - F.min("hour") + 1).alias("hours"),
+            F.min(F.least("routine", F.when(loss.isNotNull(), F.col("before")))).alias("routine"),
             F.when(mostly_deletes, "mass_delete").otherwise("mass_overwrite").alias("kind"),
             F.sum(hits).alias("hits"),
             F.max(hits).alias("peak"),
@@ -190,12 +285,14 @@ def _incidents(hours: DataFrame, factor: float) -> DataFrame:
 
 def _onsets(seconds: DataFrame, incidents: DataFrame) -> DataFrame:
     """Per incident, as epoch seconds: its ``onset``, and a ``safe_second`` before that."""
-    extra_rate = (F.col("peak") - F.col("routine")) / HOUR_SECONDS
+    # A slow loss need not stand out from the routine by its pace.
+    ordinary = F.least(F.col("routine"), F.col("peak") / 2)
+    extra_rate = (F.col("peak") - ordinary) / HOUR_SECONDS
     spans = incidents.select(
         "bucketname",
         "first_hour",
         F.explode(F.array(F.col("first_hour") - 1, "first_hour")).alias("hour"),
-        F.log(F.col("peak") / F.col("routine")).alias("gain"),
+        F.log(F.col("peak") / ordinary).alias("gain"),
         extra_rate.alias("extra_rate"),
         F.ceil(_SAFETY_GAPS / extra_rate).alias("margin"),
     )

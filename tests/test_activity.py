@@ -230,5 +230,31 @@ def test_a_recovery_to_each_suggested_time_brings_the_lost_objects_back(make_lak
         assert plan == bag(*[("copy", f"k{at}", "good") for at in range(lost[bucket])])
 
 
+@pytest.mark.parametrize("beside_a_busy_bucket", [False, True])
+def test_a_slow_incident_does_not_become_its_own_routine(make_lake, beside_a_busy_bucket):
+    start, days = "2024-01-21T14:10", [f"2024-01-{day:02d}" for day in range(1, 31)]
+    # Per bucket: its objects, the hours that it takes to hit them all, and their new version.
+    slow = {f"{hours} hours": (5000, hours, "marker") for hours in (13, 4 * 24, 14 * 24)}
+    slow |= {"trickle": (400, 14 * 24, "marker"), "encrypted": (5000, 14 * 24, "bad")}
+    events = []
+    for bucket, (objects, hours, damage) in slow.items():
+        events += sweep(bucket, objects, days[0], 30, "good")
+        events += sweep(bucket, objects, start, hours * 60, damage)
+    if beside_a_busy_bucket:
+        for day in days:
+            events += sweep("busy", 1000, day, 24 * 60, day)
+            events += sweep("staging", 300, day, 10, day)
+            events += sweep("staging", 300, f"{day}T02:00", 20 * 60, "marker")
+        events += [row for day in days[1::7] for row in sweep("weekly", 600, day, 15 * 60, day)]
+    log = make_lake(object_events=events).table("object_events")
+
+    found = incidents.suggest_snapshot_times(log).collect()
+    assert sorted(row.bucketname for row in found) == sorted(slow)
+    for row in found:
+        # The last hour may hold too few changes to count.
+        assert 0 <= slow[row.bucketname][0] - row.objects_hit < incidents.MIN_CHANGES
+        assert timedelta(0) < instant(start) - instant(row.snapshot_time) < timedelta(hours=6)
+
+
 def test_an_empty_log_has_no_incidents(spark, make_lake):
     assert not rows(queries.suggest_recovery_time(spark, make_lake().root))
