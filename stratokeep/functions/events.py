@@ -13,6 +13,9 @@ OBJECT = ["bucketname", "key"]
 VERSION = [*OBJECT, "version"]
 EVENT = [*VERSION, "eventname", "eventtime", "sequencer"]
 
+# The partition column of a compacted log: the beginning of eventtime, a day or a month, or null.
+EVENT_DATE = "event_date"
+
 
 def sequencer_key(sequencer: Column) -> Column:
     """A value that sorts like the hexadecimal number ``sequencer``, however long it is.

@@ -12,6 +12,7 @@ from stratokeep.functions.text import contains_any, non_empty
 from stratokeep.functions.times import utc_date
 from stratokeep.operators.chains import trace_roots
 from stratokeep.operators.keyed import with_found_flag
+from stratokeep.operators.salting import HotKeys
 from stratokeep.storage import materialize
 
 IMAGE = "ec2:image"
@@ -57,11 +58,20 @@ def with_protection(snapshots: DataFrame, resources: DataFrame) -> DataFrame:
 
 
 def snapshot_report(snapshots: DataFrame, volumes: DataFrame, resources: DataFrame) -> DataFrame:
-    """Per snapshot, whether the volume, image and instance that it came from still exist."""
+    """Per snapshot, whether the volume, image and instance that it came from still exist.
+
+    Copied snapshots all name one placeholder volume, and one instance may be imaged again and
+    again, so all three lookups are salted. One pass finds the hot ids of them all.
+    """
+    lookups = {
+        "volume": volumes.select("volume_id"),
+        "ami": _ids_of(resources, IMAGE),
+        "instance": _ids_of(resources, INSTANCE),
+    }
+    hot = HotKeys.find(with_image_origin(snapshots), *[f"{kind}_id" for kind in lookups])
     rows = with_image_origin(snapshots.drop(*_PLACE).distinct())
-    rows = with_found_flag(rows, "volume_id", volumes.select("volume_id"), "volume_exists")
-    rows = with_found_flag(rows, "ami_id", _ids_of(resources, IMAGE), "ami_exists")
-    rows = with_found_flag(rows, "instance_id", _ids_of(resources, INSTANCE), "instance_exists")
+    for kind, ids in lookups.items():
+        rows = with_found_flag(rows, f"{kind}_id", ids, f"{kind}_exists", hot)
     return rows.select(
         F.col("snapshot_id").alias("id"),
         "volume_id",

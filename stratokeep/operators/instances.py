@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratokeep.operators.keyed import last_per_key, with_found_flag
+from stratokeep.operators.salting import HotKeys
 
 # The settings of a hardened instance: the service stays on, but answers only with a token.
 _TARGETS = {"tokens": "required", "endpoint": "enabled"}
@@ -24,7 +25,8 @@ def token_plan(listed: DataFrame, resources: DataFrame, scans: DataFrame) -> Dat
     scans = scans.select("instance_id", "scanned_at", *found)
     newest = last_per_key(scans, ["instance_id"], ["scanned_at"])
     instances = resources.where(F.col("resource_type") == "ec2:instance").select("resource_id")
-    rows = with_found_flag(listed, "instance_id", instances, "exists")
+    # The listed ids are distinct, so none is hot.
+    rows = with_found_flag(listed, "instance_id", instances, "exists", HotKeys())
     tokens, endpoint = (F.col(f"current_{name}") == value for name, value in _TARGETS.items())
     status = F.when(~F.col("exists"), "unknown").when(tokens & endpoint, "unchanged")
     status = status.otherwise("modify")

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stratokeep.functions.text import non_empty
+from stratokeep.operators.salting import HotKeys
 from stratokeep.storage import materialize
 
 # Running totals are summed within blocks of 2**14 positions, then across the blocks.
@@ -52,17 +52,6 @@ def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inne
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
-def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows whose ``keys`` occur in ``wanted``, and very rarely a stranger with the same hash.
-
-    Only the hashes of the wanted keys are stored. Spark broadcasts them if their stored size allows
-    it, and ``rows`` is then filtered where it lies.
-    """
-    key_hash = F.xxhash64(*keys)
-    hashes = materialize(wanted.select(key_hash.alias("_wanted")).distinct(), "wanted-keys")
-    return rows.join(hashes, key_hash == F.col("_wanted"), "left_semi")
-
-
 def lookup_key(name: Column, row_id: Column | None = None) -> Column:
     """A join key for ``name``, which spreads the rows where that is null by their ``row_id``.
 
@@ -73,17 +62,20 @@ def lookup_key(name: Column, row_id: Column | None = None) -> Column:
     return key if row_id is None else F.coalesce(key, F.xxhash64(row_id).cast("string"))
 
 
-def with_found_flag(rows: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
+def with_found_flag(
+    rows: DataFrame, column: str, ids: DataFrame, flag: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Add ``flag``: whether the one-column table ``ids`` holds the row's ``column``.
 
-    Null and empty ids are never found; such rows are spread by their first column. ``ids`` may
-    repeat its values.
+    Null and empty ids are never found, and ``ids`` may repeat its values. Rows that share a ``hot``
+    id, or lack one, are spread by their first column. Finding the hot ids takes a pass over
+    ``rows``, which a caller who knows them saves.
     """
     ids = ids.toDF("_id").where(F.col("_id") != "")
     known = aggregate_by(ids, ["_id"], F.lit(True).alias(flag))
-    wanted = lookup_key(non_empty(column), F.col(rows.columns[0]))
-    joined = rows.join(known, wanted == lookup_key(F.col("_id")), "left")
-    return joined.withColumn(flag, F.col(flag).isNotNull()).drop("_id")
+    hot = hot or HotKeys.find(rows, column)
+    joined = hot.join(rows, known, column, "_id", rows.columns[0], "left")
+    return joined.withColumn(flag, F.col(flag).isNotNull())
 
 
 def with_preceding_total(
@@ -113,3 +105,24 @@ def with_preceding_total(
         .withColumn(total, F.col("_start") + within_block)
         .drop("_block", "_start")
     )
+
+
+def with_position(rows: DataFrame, group: str, order: str, position: str) -> DataFrame:
+    """Add ``position``: how many rows of the group come before the row in ``order``.
+
+    A window over the group would put all of it in one task. Here all rows are sorted in ranges and
+    numbered within each. Only the ranges' counts meet, to give each range its offset.
+    """
+    numbers = {"_range": F.spark_partition_id(), "_number": F.monotonically_increasing_id()}
+    rows = materialize(rows.orderBy(group, order).withColumns(numbers), "numbered")
+    end = F.sum("_rows").over(Window.partitionBy(group).orderBy("_range"))
+    offsets = (
+        rows.groupBy(group, "_range")
+        .agg(F.count("*").alias("_rows"), F.max("_number").alias("_last"))
+        .select(group, "_range", (end - 1 - F.col("_last")).alias("_offset"))
+    )
+    return (
+        rows.join(offsets, [group, "_range"])
+        .withColumn(position, F.col("_number") + F.col("_offset"))
+        .drop("_range", "_number", "_offset")
+    )

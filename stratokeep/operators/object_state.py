@@ -9,8 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratokeep.arguments import check_time
-from stratokeep.functions.events import CREATED, DELETED, EVENT, OBJECT, newly_created, ranked_event
-from stratokeep.operators.keyed import aggregate_by, join_on, narrowed_to, window_by
+from stratokeep.functions.events import (
+    CREATED,
+    DELETED,
+    EVENT,
+    EVENT_DATE,
+    OBJECT,
+    newly_created,
+    ranked_event,
+)
+from stratokeep.operators.key_filter import narrowed_to, worth_narrowing
+from stratokeep.operators.keyed import aggregate_by, join_on, window_by
 from stratokeep.storage import materialize
 
 
@@ -24,6 +33,26 @@ def up_to(time: str) -> Column:
     return F.col("eventtime") <= check_time(time)
 
 
+def in_dates(events: DataFrame, first: str | None = None, last: str | None = None) -> DataFrame:
+    """Skip the partitions of a compacted log that hold nothing from time ``first`` to ``last``."""
+    if EVENT_DATE not in events.columns:
+        return events
+    date = F.col(EVENT_DATE)
+    if first:
+        events = events.where(date.isNull() | (date >= F.left(F.lit(first), F.length(date))))
+    return events.where(date.isNull() | (date <= last)) if last else events
+
+
+def events_up_to(events: DataFrame, time: str) -> DataFrame:
+    """The events at or before ``time``."""
+    return in_dates(events, last=time).where(up_to(time))
+
+
+def events_after(events: DataFrame, time: str) -> DataFrame:
+    """The events after ``time``."""
+    return in_dates(events, first=time).where(~up_to(time))
+
+
 def last_events(events: DataFrame) -> DataFrame:
     """Per object its ``last_event``, as a ``ranked_event`` that can be merged with later ones."""
     return aggregate_by(object_events(events), OBJECT, F.max(ranked_event()).alias("last_event"))
@@ -43,7 +72,7 @@ def current_state(events: DataFrame) -> DataFrame:
 
 def state_asof(events: DataFrame, time: str) -> DataFrame:
     """Each object's last event at or before ``time``."""
-    return current_state(events.where(up_to(time)))
+    return current_state(events_up_to(events, time))
 
 
 def last_event_times(events: DataFrame, snapshot_time: str) -> DataFrame:
@@ -77,12 +106,12 @@ def last_second_events(events: DataFrame) -> DataFrame:
 def changed_histories(events: DataFrame, snapshot_time: str) -> DataFrame:
     """The log narrowed, into a stored table, to the objects with events after the snapshot.
 
-    A scan of just the recent events finds those objects, so the histories of all others are neither
-    aggregated nor, but in the largest incidents, shuffled.
+    Just the recent events are read to build a Bloom filter of those objects. It drops the events of
+    nearly all others where they are scanned, so these are neither shuffled nor stored.
     """
-    events = object_events(events).select(EVENT)
-    recent = events.where(~up_to(snapshot_time))
-    return materialize(narrowed_to(events, recent, OBJECT), "histories")
+    events = object_events(events)
+    recent = events_after(events, snapshot_time)
+    return materialize(narrowed_to(events.select(EVENT), recent, OBJECT), "histories")
 
 
 def deciding_events(
@@ -94,7 +123,7 @@ def deciding_events(
     no event after the snapshot.
     """
     time, before = F.col("eventtime"), up_to(snapshot_time)
-    if changed_only:
+    if changed_only and worth_narrowing(events):
         events = changed_histories(events, snapshot_time)
     last_times = aggregate_by(
         object_events(events),

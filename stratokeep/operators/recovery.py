@@ -142,10 +142,16 @@ def version_conflicts(events: DataFrame, snapshot_time: str) -> DataFrame:
 
 def files_to_restore(events: DataFrame, snapshot_time: str) -> DataFrame:
     """Every distinct restore candidate, before sequencers decide among them."""
-    deciding = materialize(deciding_events(events, snapshot_time, changed_only=True), "deciding")
+    deciding = deciding_events(events, snapshot_time, changed_only=True)
     before = up_to(snapshot_time)
-    candidates = deciding.where(before & _restorable()).select(*VERSION, "sequencer").distinct()
-    return join_on(candidates, deciding.where(~before).select(VERSION).distinct(), VERSION, "anti")
+    # A current version is one row. Both sides of the join read the same shuffle.
+    seen = (
+        deciding.where(~before | _restorable())
+        .groupBy(*VERSION, F.when(before, F.col("sequencer")).alias("sequencer"))
+        .agg(F.bool_or(~before).alias("current"))
+    )
+    candidates = join_on(seen.where("NOT current"), seen.where("current"), VERSION, "anti")
+    return candidates.drop("current")
 
 
 def files_to_restore_by_version(events: DataFrame, snapshot_time: str) -> DataFrame:

@@ -58,7 +58,9 @@ class HotKeys:
         salted = rows.withColumn("_salt", F.pmod(F.hash(spread), self._salts_of(key)))
         every_salt = F.explode(F.sequence(F.lit(0), self._salts_of(table_key) - 1))
         repeated = table.withColumn("_table_salt", every_salt)
-        meet = (F.col(key) == F.col(table_key)) & (F.col("_salt") == F.col("_table_salt"))
+        # The leading hash settles nearly all comparisons if the join sorts.
+        meet = (F.xxhash64(key) == F.xxhash64(table_key)) & (F.col(key) == F.col(table_key))
+        meet &= F.col("_salt") == F.col("_table_salt")
         return salted.join(repeated, meet, how).drop("_salt", "_table_salt", table_key)
 
     def _salts_of(self, key: str) -> Column:

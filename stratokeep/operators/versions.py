@@ -8,7 +8,8 @@ from stratokeep.functions.events import CREATED, OBJECT, listed_content, ranked_
 from stratokeep.functions.text import percent_decode
 from stratokeep.functions.times import format_event_time, parse_event_time
 from stratokeep.operators.buckets import in_versioned_buckets, is_versioned
-from stratokeep.operators.keyed import aggregate_by, narrowed_to, window_by
+from stratokeep.operators.key_filter import narrowed_to, worth_narrowing
+from stratokeep.operators.keyed import aggregate_by, window_by
 from stratokeep.sources.csv_lists import field
 
 
@@ -101,8 +102,9 @@ def delete_markers(versions: DataFrame, buckets: DataFrame) -> DataFrame:
 
 def hiding_markers(versions: DataFrame, buckets: DataFrame) -> DataFrame:
     """The markers that hide an object now, and the version that removing each would uncover."""
-    marked = narrowed_to(versions, versions.where("is_delete_marker"), OBJECT)
-    rows = in_versioned_buckets(marked, buckets).select(
+    if worth_narrowing(versions):
+        versions = narrowed_to(versions, versions.where("is_delete_marker"), OBJECT)
+    rows = in_versioned_buckets(versions, buckets).select(
         *OBJECT, ranked_version().dropFields("size_bytes").alias("row")
     )
     place = F.col("place")
