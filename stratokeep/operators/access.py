@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from stratokeep.arguments import Names, check_choice, name_list
 from stratokeep.functions.text import no_text
+from stratokeep.operators.keyed import aggregate_by
+from stratokeep.operators.salting import HotKeys
 from stratokeep.sources.csv_lists import field
 from stratokeep.sources.listings import page_entries
+from stratokeep.storage import materialize
 
 CREDENTIAL_KINDS = ["access_key", "ssh_key", "codecommit", "console"]
 CREDENTIAL_COMMANDS = [*CREDENTIAL_KINDS, "all"]
@@ -129,3 +132,48 @@ def direct_user_assignments(pages: DataFrame, permission_sets: Names) -> DataFra
         )
         .distinct()
     )
+
+
+def effective_access(
+    assignment_pages: DataFrame, membership_pages: DataFrame, user_pages: DataFrame
+) -> DataFrame:
+    """Who holds each permission set in each account: ``direct``, and through how many groups.
+
+    A user whom the directory does not know has no ``user_name``, but keeps their rows. A group of
+    nearly everyone multiplies its assignments by its members, so such groups are salted.
+    """
+    assignments = page_entries(assignment_pages).select(
+        F.col("scope_id").alias("account_id"),
+        F.col("PermissionSetArn").alias("permission_set_arn"),
+        F.col("PrincipalType").alias("type"),
+        F.col("PrincipalId").alias("principal"),
+    )
+    assignments = assignments.where("permission_set_arn != '' AND principal != ''").distinct()
+    members = page_entries(membership_pages).select(
+        F.col("scope_id").alias("group_id"), F.col("MemberId.UserId").alias("user_id")
+    )
+    members = materialize(members.where("user_id != ''").distinct(), "members")
+
+    holding, kind = ["account_id", "permission_set_arn", "user_id"], F.col("type")
+    to_users = assignments.where(kind == "USER").withColumnRenamed("principal", "user_id")
+    to_members = HotKeys.find(members, "group_id").join(
+        members, assignments.where(kind == "GROUP"), "group_id", "principal", "user_id"
+    )
+    grants = to_users.unionByName(to_members.drop("group_id"))
+    holdings = grants.groupBy(holding).agg(
+        F.bool_or(kind == "USER").alias("direct"), F.count_if(kind == "GROUP").alias("group_count")
+    )
+    users = page_entries(user_pages).withColumnRenamed("UserId", "user_id")
+    names = aggregate_by(users, ["user_id"], F.min("UserName").alias("user_name"))
+    named = holdings.join(names, "user_id", "left")
+    return named.select(*holding, "user_name", "direct", "group_count")
+
+
+def with_removal_outcome(access: DataFrame, permission_sets: Names) -> DataFrame:
+    """Add ``after_removal``: what removing these sets' direct assignments does to each holding.
+
+    It is 'kept' if a group still grants the set, else 'lost', and 'unaffected' if nothing goes.
+    """
+    removed = F.col("direct") & F.col("permission_set_arn").isin(name_list(permission_sets))
+    outcome = F.when(~removed, "unaffected").when(F.col("group_count") > 0, "kept")
+    return access.withColumn("after_removal", outcome.otherwise("lost"))

@@ -106,7 +106,7 @@ def add_inventory_plan(
     return buckets.where(F.col("bucketname") != destination).select(
         "bucketname",
         F.lit("add").alias("action"),
-        _has_inventory(inventory_id).alias("skipped"),
+        has_inventory(inventory_id).alias("skipped"),
         *[value.alias(name) for name, value in zip(_REPORT_SETTINGS, settings, strict=True)],
     )
 
@@ -116,12 +116,13 @@ def remove_inventory_plan(buckets: DataFrame, inventory_id: str) -> DataFrame:
     return buckets.select(
         "bucketname",
         F.lit("remove").alias("action"),
-        (~_has_inventory(inventory_id)).alias("skipped"),
+        (~has_inventory(inventory_id)).alias("skipped"),
         *[no_text().alias(name) for name in _REPORT_SETTINGS],
     )
 
 
-def _has_inventory(inventory_id: str) -> Column:
+def has_inventory(inventory_id: str) -> Column:
+    """Whether a bucket has an inventory with this id."""
     return F.coalesce(F.array_contains("inventory_ids", inventory_id), F.lit(False))
 
 
@@ -151,7 +152,7 @@ def inventory_destination_policy(grants: DataFrame) -> DataFrame:
 
     accounts = F.sort_array(F.collect_list("source_account"))
     statement = fields(
-        Sid="InventoryDelivery",
+        Sid="S3InventoryPolicy",
         Effect="Allow",
         Principal=fields(Service="s3.amazonaws.com"),
         Action=F.col("allowed_action"),

@@ -34,3 +34,15 @@ def remove_user_assignments(
     with Run(lake.spark, output_dir) as run:
         pages = checked_pages(run, lake, "account_assignments", accounts)
         return run.table("plan", access.direct_user_assignments(pages, permission_sets))
+
+
+def review_access(lake: Lake, output_dir: str, *, permission_sets: Names) -> DataFrame:
+    """Review who holds each permission set, and who loses it once direct assignments are removed.
+
+    ``permission_sets`` names the sets whose direct assignments are to go. Read the reports of
+    unreadable pages first: a lost page of members makes access look lost that is kept.
+    """
+    listings = ["account_assignments", "group_memberships", "identity_users"]
+    with Run(lake.spark, output_dir) as run:
+        holdings = access.effective_access(*[checked_pages(run, lake, name) for name in listings])
+        return run.table("review", access.with_removal_outcome(holdings, permission_sets))

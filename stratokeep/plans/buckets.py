@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 
 from stratokeep.arguments import Names
-from stratokeep.operators import buckets, versions
+from stratokeep.operators import buckets, recovery_setup, versions
 from stratokeep.sinks.runs import Run
+from stratokeep.sources.event_log import producer_columns
 from stratokeep.sources.lake import Lake
+from stratokeep.storage import materialize
 
 
 def _tagged(lake: Lake, tag_key: str, tag_value: str) -> DataFrame:
@@ -69,6 +71,32 @@ def remove_inventory(
         return run.table("plan", plan)
 
 
+def set_up_recovery(
+    lake: Lake,
+    output_dir: str,
+    *,
+    tag_key: str,
+    tag_value: str,
+    inventory_id: str,
+    destination: str,
+) -> DataFrame:
+    """Plan, in order, all that tagged buckets still need before they can be recovered.
+
+    Beside the plan lie the events to seed the log with, as JSON lines, and the policy that lets
+    the buckets' accounts deliver inventories to the destination, if any has to.
+    """
+    tagged = _tagged(lake, tag_key, tag_value)
+    listing, log = lake.table("object_versions"), lake.table("object_events")
+    seeds = materialize(recovery_setup.seed_events(tagged, listing, log), "seeds")
+    grants = buckets.inventory_delivery_grants(tagged, destination)
+    with Run(lake.spark, output_dir) as run:
+        run.json_lines("seed_events", seeds.select(producer_columns(seeds)))
+        if policy := buckets.inventory_destination_policy(grants).first():
+            run.text("destination_policy.json", policy.policy_json)
+        steps = recovery_setup.setup_steps(tagged, seeds, inventory_id, destination)
+        return run.table("plan", steps)
+
+
 def undelete(
     lake: Lake, output_dir: str, *, bucket_names: Names = "", current_only: bool = False
 ) -> DataFrame:

@@ -35,3 +35,9 @@ def sso_user_assignment_removal(spark: SparkSession, data_dir: str) -> DataFrame
     """The direct user assignments of privileged permission sets to remove in all accounts."""
     lake, output = Lake(spark, data_dir), new_folder(spark, "assignments")
     return jobs.remove_user_assignments(lake, output, permission_sets=PRIVILEGED_SETS)
+
+
+def sso_effective_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who holds which permission set where, and who loses a privileged one with the removal."""
+    lake, output = Lake(spark, data_dir), new_folder(spark, "access-review")
+    return jobs.review_access(lake, output, permission_sets=PRIVILEGED_SETS)

@@ -67,3 +67,30 @@ WHERE (entry ->> '$.PrincipalType') = 'USER' AND principal_id IS NOT NULL
   AND permission_set_arn IN (
     'arn:cloud:sso:::permissionSet/admin', 'arn:cloud:sso:::permissionSet/billing')
 """
+
+SSO_EFFECTIVE_ACCESS = f"""
+WITH {listing("account_assignments", "AccountAssignments")},
+{listing("group_memberships", "GroupMemberships")}, {listing("identity_users", "Users")},
+assigned AS (
+  SELECT scope_id AS account_id, entry ->> '$.PermissionSetArn' AS permission_set_arn,
+         entry ->> '$.PrincipalType' AS kind, entry ->> '$.PrincipalId' AS principal
+  FROM account_assignments WHERE permission_set_arn <> '' AND principal <> ''
+),
+grants AS (
+  SELECT assigned.*, principal AS user_id FROM assigned WHERE kind = 'USER'
+  UNION ALL
+  SELECT assigned.*, entry ->> '$.MemberId.UserId'
+  FROM assigned JOIN group_memberships ON scope_id = principal WHERE kind = 'GROUP'
+)
+SELECT account_id, permission_set_arn, user_id,
+       (SELECT min(entry ->> '$.UserName') FROM identity_users
+        WHERE (entry ->> '$.UserId') = user_id) AS user_name,
+       bool_or(kind = 'USER') AS direct,
+       count(DISTINCT principal) FILTER (kind = 'GROUP') AS group_count,
+       CASE WHEN count(removed.principal_id) = 0 THEN 'unaffected'
+            WHEN group_count > 0 THEN 'kept' ELSE 'lost' END AS after_removal
+FROM grants
+LEFT JOIN (SELECT *, principal_id AS user_id FROM ({SSO_USER_ASSIGNMENT_REMOVAL})) removed
+  USING (account_id, permission_set_arn, user_id)
+WHERE user_id <> '' GROUP BY account_id, permission_set_arn, user_id
+"""

@@ -56,6 +56,13 @@ def inventory_delivery_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     return buckets.inventory_delivery_grants(tagged, INVENTORY_BUCKET)
 
 
+def recovery_setup_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered steps that the buckets which opted in to recovery still need."""
+    lake, output = Lake(spark, data_dir), new_folder(spark, "recovery-setup")
+    inventory = {"inventory_id": INVENTORY_ID, "destination": INVENTORY_BUCKET}
+    return jobs.set_up_recovery(lake, output, **inventory, **RECOVERY_ON)
+
+
 def latest_object_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each object's latest version in the listing."""
     return versions.latest_versions(Lake(spark, data_dir).table("object_versions"))

@@ -52,6 +52,30 @@ FROM ({BUCKET_INVENTORY_PLAN}) JOIN storage_buckets USING (bucketname)
 WHERE action = 'add' GROUP BY destination, account_id
 """
 
+RECOVERY_SETUP_PLAN = f"""
+WITH {_TAGGED}, {LISTING},
+selected AS (FROM tagged WHERE opted_in),
+sources AS (FROM selected WHERE bucketname <> 'audit-inventory-prod-1007'),
+unlogged AS (
+  FROM latest ANTI JOIN object_events USING (bucketname, key)
+  WHERE key <> '' AND NOT is_delete_marker
+)
+SELECT 1 AS step, 'enable_versioning' AS action, bucketname, account_id, NULL::BIGINT AS item_count
+FROM selected WHERE versioning_status IS DISTINCT FROM 'Enabled'
+UNION ALL
+SELECT 2, 'enable_notifications', bucketname, account_id, NULL
+FROM selected WHERE notifications_on IS NOT true
+UNION ALL
+SELECT 3, 'seed_log', bucketname, account_id, count(*)
+FROM selected JOIN unlogged USING (bucketname) GROUP BY bucketname, account_id
+UNION ALL
+SELECT 4, 'grant_delivery', 'audit-inventory-prod-1007', account_id, count(*)
+FROM sources GROUP BY account_id
+UNION ALL
+SELECT 5, 'add_inventory', bucketname, account_id, NULL
+FROM sources WHERE list_has(inventory_ids, 'weekly-listing') IS NOT true
+"""
+
 LATEST_OBJECT_VERSION = f"""
 WITH {LISTING}
 SELECT bucketname, key, version_id, is_delete_marker, last_modified, size_bytes FROM latest

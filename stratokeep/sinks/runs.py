@@ -8,6 +8,7 @@ runs is left to the storage's retention rules.
 
 import json
 import logging
+import posixpath
 import uuid
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -32,6 +33,11 @@ class FinishedRun(NamedTuple):
     number: int
     folder: str
 
+    @property
+    def name(self) -> str:
+        """The name of the run's folder."""
+        return posixpath.basename(self.folder)
+
     def summary(self, spark: SparkSession) -> dict:
         """What the run noted about itself, such as the sizes of its reports."""
         return json.loads(Folder(spark, self.folder).read_text(MARKER))
@@ -65,7 +71,8 @@ class Run:
         number = earlier[-1].number + 1 if earlier else 1
         self.spark = spark
         # The random part keeps a retry clear of whatever a stopped attempt left behind.
-        self.folder = f"{output_dir}/run-{number:06d}-{uuid.uuid4().hex[:8]}"
+        self.name = f"run-{number:06d}-{uuid.uuid4().hex[:8]}"
+        self.folder = f"{output_dir}/{self.name}"
         self.summary: dict = {}
         self._writers = ThreadPoolExecutor(_CONCURRENT_WRITES)
         self._writes: list[Future] = []
@@ -78,7 +85,7 @@ class Run:
         if error is None:
             for write in self._writes:
                 write.result()
-            Folder(self.spark, self.folder).write_text(MARKER, json.dumps(self.summary))
+            self.text(MARKER, json.dumps(self.summary))
             logger.info("published %s %s", self.folder, self.summary or "")
 
     def path(self, name: str) -> str:
@@ -90,9 +97,18 @@ class Run:
         self.summary["error"] = message
         logger.error(message)
 
-    def table(self, name: str, rows: DataFrame) -> DataFrame:
+    def table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a Parquet table and return a reader of it."""
-        return write_table(rows, self.path(name))
+        return write_table(rows, self.path(name), partition_by)
+
+    def partitions(self, name: str, column: str) -> list[str]:
+        """The values of ``column`` for which a partitioned table of this run has rows."""
+        folders = Folder(self.spark, self.path(name)).find(f"{column}=*")
+        return [folder.removeprefix(f"{column}=") for folder in folders]
+
+    def text(self, name: str, text: str) -> None:
+        """Write one small file."""
+        Folder(self.spark, self.folder).write_text(name, text)
 
     def in_background(self, write: Callable, *args, **kwargs) -> None:
         """Start a write that must succeed for the run to be published."""
