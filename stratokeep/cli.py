@@ -22,6 +22,7 @@ from stratokeep.plans import (
     dns,
     event_log,
     imports,
+    inventory,
     items,
     lists,
     recovery,
@@ -35,11 +36,13 @@ from stratokeep.streaming import items as item_streams
 
 COMMANDS: dict[str, dict[str, Callable]] = {
     "recovery": {
+        "set-up": buckets.set_up_recovery,
         "run": recovery.recover,
         "run-by-tag": recovery.recover_by_tag,
         "load-and-run": recovery.load_and_recover,
         "from-inventory": recovery.recover_from_inventory,
         "repair-conflicts": recovery.repair_conflicts,
+        "verify-requests": recovery.verify_requests,
         "readiness": recovery.check_readiness,
         "check": recovery.check_recovery,
         "compare-times": recovery.compare_snapshot_times,
@@ -68,6 +71,7 @@ COMMANDS: dict[str, dict[str, Callable]] = {
         "notifications": buckets.set_notifications,
         "add-inventory": buckets.add_inventory,
         "remove-inventory": buckets.remove_inventory,
+        "load-inventory": inventory.load_deliveries,
         "undelete": buckets.undelete,
         "cancel-batch-jobs": resources.cancel_stale_batch_jobs,
     },
@@ -110,6 +114,7 @@ COMMANDS: dict[str, dict[str, Callable]] = {
         "offboard": access.offboard_users,
         "credentials": access.revoke_credentials,
         "assignments": access.remove_user_assignments,
+        "review": access.review_access,
     },
     "imports": {
         "users": imports.import_directory_users,
@@ -187,6 +192,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             result = job(spark, **arguments)
     except ValueError as error:
         parser.exit(2, f"stratokeep: {error}\n")
+    if isinstance(result, recovery.Recovery):
+        return 1 if result.error else 0
+    if arguments.get("dry_run"):
+        return 0
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     runs = finished_runs(spark, arguments["output_dir"])

@@ -53,6 +53,21 @@ def has_open_quote(line: Column) -> Column:
     return quotes % 2 == 1
 
 
+def csv_record(*fields: str) -> Column:
+    """Text columns as a CSV record, quoted only where they hold a comma, a quote or a line end."""
+
+    def written(field: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike('[,"\r\n]'), quoted).otherwise(field)
+
+    return F.concat_ws(",", *[written(or_empty(field)) for field in fields])
+
+
+def csv_records(text: Column) -> Column:
+    """The records of a CSV text, each of which ends in a carriage return and a line feed."""
+    return F.regexp_extract_all(text, F.lit(r'\G((?:[^"\r]++|"[^"]*+")*+)\r\n'))
+
+
 def csv_fields(line: Column, delimiter: str = ",") -> Column:
     """The unquoted, untrimmed fields of one CSV line, however many there are.
 

@@ -3,11 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratokeep.functions.events import EVENT, OBJECT, ranked_event
+from stratokeep.functions.events import EVENT, EVENT_DATE, OBJECT, ranked_event
 from stratokeep.functions.text import or_empty
-from stratokeep.functions.times import parse_event_time, week_start
+from stratokeep.functions.times import DATE_PATTERN, parse_event_time, week_start
 from stratokeep.operators.keyed import aggregate_by, first_per_key, window_by
-from stratokeep.operators.object_state import last_second_events, object_events, up_to
+from stratokeep.operators.object_state import (
+    events_after,
+    events_up_to,
+    last_second_events,
+    object_events,
+)
 from stratokeep.sources.csv_lists import LINE_ORDER
 
 
@@ -44,11 +49,27 @@ def compact_log(events: DataFrame, horizon: str) -> DataFrame:
     These are all events after the horizon and those of each object's last second up to it, each
     with its earliest ``received_at``.
     """
-    events, old = object_events(events), up_to(horizon)
-    kept = last_second_events(events.where(old)).unionByName(events.where(~old))
+    events = object_events(events)
+    old, recent = events_up_to(events, horizon), events_after(events, horizon)
+    kept = last_second_events(old).unionByName(recent)
     return kept.groupBy(EVENT).agg(F.min("received_at").alias("received_at"))
 
 
+def by_event_date(events: DataFrame, horizon: str) -> DataFrame:
+    """Add the partition column of a compacted log, and arrange the rows for writing.
+
+    From the horizon's month on, events are partitioned by day. Older ones, which may span years, go
+    by month. A busy day is split over many tasks, and within a file a bucket's rows lie together,
+    so that a recovery of some buckets skips the row groups of the others.
+    """
+    time = F.col("eventtime")
+    month, day = len("yyyy-MM"), len("yyyy-MM-dd")
+    length = F.when(time < horizon[:month], month).otherwise(day)
+    date = F.when(time.rlike(rf"\A{DATE_PATTERN}"), F.left(time, length))
+    dated = events.withColumn(EVENT_DATE, date).hint("rebalance", EVENT_DATE)
+    return dated.sortWithinPartitions(EVENT_DATE, *OBJECT)
+
+
 def state_history(events: DataFrame) -> DataFrame:
     """Per object and event time, the state that held from ``valid_from`` until ``valid_to``.
 

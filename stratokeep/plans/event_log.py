@@ -6,18 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratokeep.arguments import day_start
-from stratokeep.functions.events import EVENT, OBJECT
+from stratokeep.functions.events import EVENT, EVENT_DATE, OBJECT
 from stratokeep.functions.text import no_text
 from stratokeep.operators import log_upkeep, versions
+from stratokeep.operators.object_state import in_dates
 from stratokeep.plans.inputs import checked_records
-from stratokeep.sinks.keyed_table import KeyedTable
+from stratokeep.session import MANY_FILES_SETTINGS, changed_settings
+from stratokeep.sinks.bucketed_table import BucketedTable
 from stratokeep.sinks.runs import Run
 from stratokeep.sources.csv_lists import LINE_ORDER
 from stratokeep.sources.event_log import (
-    loaded_events,
+    HORIZON_FILE,
+    log_horizon,
     parse_event_lines,
     producer_columns,
     read_event_log,
+    with_loaded_events,
 )
 from stratokeep.sources.lake import Lake
 from stratokeep.storage import materialize, measured
@@ -38,7 +42,7 @@ def load_event_files(lake: Lake, output_dir: str) -> DataFrame:
     Returns each line's ``status``.
     """
     spark, defect = lake.spark, F.col("defect")
-    log = lake.table("object_events").unionByName(loaded_events(spark, output_dir))
+    log = with_loaded_events(lake.table("object_events"), output_dir)
     lines = parse_event_lines(lake.lines("event_json"))
     lines = lines.withColumn("defect", log_upkeep.event_defect())
     lines = lines.withColumn("line", F.when(defect.isNotNull(), F.col("line")))
@@ -47,7 +51,8 @@ def load_event_files(lake: Lake, output_dir: str) -> DataFrame:
     lines = materialize(lines, "event-lines")
 
     # Only the part of the log from the arrivals' time span is read to look for duplicates.
-    log = log.where(F.col("eventtime").between(span.get["first"], span.get["last"]))
+    first, last = span.get["first"], span.get["last"]
+    log = in_dates(log, first, last).where(F.col("eventtime").between(first, last)).drop(EVENT_DATE)
     new_events = log_upkeep.unseen_events(lines.where(defect.isNull()), log)
     new_events = new_events.withColumn("received_at", F.current_timestamp())
     quarantine = lines.where(defect.isNotNull()).select(*LINE_ORDER, "defect", "line")
@@ -104,7 +109,7 @@ def complete_log(lake: Lake, output_dir: str, *, source_address: str) -> str:
     made = listed.select(unlogged.columns).union(unlogged).distinct()
     missing = {"sequencer": no_text(), "sourceipaddress": F.lit(source_address)}
     made = materialize(made.withColumns(missing), "creation-events")
-    log = lake.table("object_events").unionByName(loaded_events(spark, loads))
+    log = with_loaded_events(lake.table("object_events"), loads).drop(EVENT_DATE)
     new_events = log_upkeep.unlogged_events(made, log.where(F.col("sequencer").isNull()))
     with Run(spark, loads) as run:
         new_events = new_events.withColumn("received_at", F.current_timestamp())
@@ -113,10 +118,17 @@ def complete_log(lake: Lake, output_dir: str, *, source_address: str) -> str:
 
 
 def compact_log(lake: Lake, output_dir: str, *, horizon: str) -> DataFrame:
-    """Publish a new log table with only what recoveries to the horizon or later need."""
+    """Publish a new log table with only what recoveries to the horizon or later need.
+
+    The table takes in the lake's finished loads. It is partitioned by event date, so that jobs read
+    only the dates that they need, and records its horizon, so that they refuse an earlier time.
+    """
     compacted = log_upkeep.compact_log(lake.table("object_events"), horizon)
-    with Run(lake.spark, output_dir) as run:
-        return run.table("events", compacted)
+    earlier_horizon = log_horizon(lake.spark, lake.location("object_events"))
+    with Run(lake.spark, output_dir) as run, changed_settings(lake.spark, MANY_FILES_SETTINGS):
+        events = run.table("events", log_upkeep.by_event_date(compacted, horizon), EVENT_DATE)
+        run.text(f"events/{HORIZON_FILE}", max(horizon, earlier_horizon or horizon))
+    return events.drop(EVENT_DATE)
 
 
 def build_state_history(lake: Lake, output_dir: str) -> DataFrame:
@@ -125,13 +137,21 @@ def build_state_history(lake: Lake, output_dir: str) -> DataFrame:
         return run.table("history", log_upkeep.state_history(lake.table("object_events")))
 
 
-def state_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def state_table(
+    spark: SparkSession, output_dir: str, key_buckets: int | None = None
+) -> BucketedTable:
     """A stored table of each object's last event, in which an older event never wins."""
-    return KeyedTable(spark, f"{output_dir}/state", _STATE_SCHEMA, OBJECT, ["last_event"])
+    location = f"{output_dir}/state"
+    return BucketedTable(spark, location, _STATE_SCHEMA, OBJECT, ["last_event"], key_buckets)
 
 
 def merge_weekly_arrivals(
-    lake: Lake, output_dir: str, *, today: str | None = None, log_is_closed: bool = False
+    lake: Lake,
+    output_dir: str,
+    *,
+    today: str | None = None,
+    log_is_closed: bool = False,
+    key_buckets: int | None = None,
 ) -> DataFrame:
     """Merge each week of arrivals not merged yet into the state table, and count what it did.
 
@@ -139,7 +159,7 @@ def merge_weekly_arrivals(
     the present day) waits for a later run, unless ``log_is_closed`` says that nothing more will
     arrive. Returns the counts of all merged weeks.
     """
-    table, events = state_table(lake.spark, output_dir), lake.table("object_events")
+    table, events = state_table(lake.spark, output_dir, key_buckets), lake.table("object_events")
     # A week's batch number is the ordinal of its Monday.
     last_merged = table.last_notes().get("batch")
     if last_merged is not None:

@@ -1,29 +1,63 @@
-"""Jobs on key-value tables. A changed table is published as a copy; the lake stays as it is."""
+"""Jobs on key-value tables. They change a written copy of a table; the lake stays as it is.
+
+The first job in an output folder makes the copy from the lake's scan. Later ones rewrite only the
+key buckets that hold their items, of which a copy has ``key_buckets``. ``from_scan`` makes the copy
+anew, as is needed when the lake has a newer scan.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratokeep.operators import items
 from stratokeep.plans.inputs import checked_records
+from stratokeep.sinks.bucketed_table import BucketedTable
 from stratokeep.sinks.runs import Run
+from stratokeep.sources.item_copies import item_copy
 from stratokeep.sources.lake import Lake
 
 
-def import_items(lake: Lake, output_dir: str, *, table: str) -> DataFrame:
+def import_items(
+    lake: Lake,
+    output_dir: str,
+    *,
+    table: str,
+    key_buckets: int | None = None,
+    from_scan: bool = False,
+) -> DataFrame:
     """Put the records of item CSV files into a table, and report the lines that were not used."""
-    existing = items.items_of(lake.table("table_items"), table)
+    copy = item_copy(lake.spark, output_dir, key_buckets)
     with Run(lake.spark, output_dir) as run:
         records = checked_records(run, lake, "item_csv", key_field=items.ID_COLUMN)
-        merged = items.upsert_items(existing, items.typed_items(records))
-        return run.table("items", merged.select(F.lit(table).alias("table_name"), "*"))
+        return _put(lake, copy, table, items.typed_items(records), from_scan)
 
 
-def copy_table(lake: Lake, output_dir: str, *, source: str, destination: str) -> DataFrame:
+def copy_table(
+    lake: Lake,
+    output_dir: str,
+    *,
+    source: str,
+    destination: str,
+    key_buckets: int | None = None,
+    from_scan: bool = False,
+) -> DataFrame:
     """Put every item of one table into another, replacing the items that have the same key."""
-    stored = lake.table("table_items")
-    merged = items.upsert_items(items.items_of(stored, destination), items.items_of(stored, source))
-    with Run(lake.spark, output_dir) as run:
-        return run.table("items", merged.select(F.lit(destination).alias("table_name"), "*"))
+    copy = item_copy(lake.spark, output_dir, key_buckets)
+    incoming = items.items_of(lake.table("table_items"), source)
+    return _put(lake, copy, destination, incoming, from_scan)
+
+
+def _put(
+    lake: Lake, copy: BucketedTable, table: str, incoming: DataFrame, from_scan: bool
+) -> DataFrame:
+    """Put whole items into the copy of a table, and return all of its items."""
+    notes = copy.last_notes()
+    if notes.get("table", table) != table:
+        raise ValueError(f"{copy.location} holds table {notes['table']}; use another folder")
+    anew = from_scan or not notes
+    scanned = items.items_of(lake.table("table_items"), table).where(F.lit(anew))
+    changes = items.upsert_items(scanned, incoming).withColumn("table_name", F.lit(table))
+    copy.upsert(changes, notes.get("batch", 0) + 1, anew=anew, table=table)
+    return copy.read()
 
 
 def compare_tables(lake: Lake, output_dir: str, *, source: str, destination: str) -> DataFrame:

@@ -1,22 +1,62 @@
 """Point-in-time recovery jobs: from the event log to per-bucket manifests."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stratokeep.arguments import Names, check_time, name_list
-from stratokeep.functions.events import OBJECT
+from stratokeep.functions.events import OBJECT, VERSION
 from stratokeep.operators import buckets, recovery, recovery_checks, versions
 from stratokeep.plans.event_log import complete_log
-from stratokeep.sinks.batch_jobs import check_batch_actions, job_requests
-from stratokeep.sinks.manifests import ManifestRun, manifest_parts, read_manifests, write_manifests
+from stratokeep.sinks import batch_jobs
+from stratokeep.sinks.batch_jobs import BatchJobs
+from stratokeep.sinks.manifest_runs import RECOVERY, REPAIR, ManifestRun, runs_in_force
+from stratokeep.sinks.manifests import (
+    ROWS_PER_PART,
+    checked_parts,
+    read_manifests,
+    stored_parts,
+    write_manifests,
+)
 from stratokeep.sinks.runs import Run
-from stratokeep.sources.event_log import read_event_log, with_loads
+from stratokeep.sources.csv_format import WRITE_OPTIONS, csv_reader
+from stratokeep.sources.event_log import check_horizon, read_event_log, with_loads
 from stratokeep.sources.lake import Lake
-from stratokeep.storage import materialize
+from stratokeep.storage import Folder, materialize, measured
 
 CONFLICT_LIST = "duplicated_version_at_same_time.csv"
+JOB_REQUESTS = "batch_jobs"
+
+_CONFLICT_SCHEMA = "bucketname string, key string, version string, sequencer string"
+
+
+@dataclass(frozen=True)
+class _Output:
+    """Which actions get manifests, how they are laid out, and the batch jobs to request."""
+
+    actions: tuple[str, ...] = ("copy", "delete")
+    rows_per_part: int = ROWS_PER_PART
+    encode_keys: bool = False
+    jobs: BatchJobs | None = None
+
+    def __post_init__(self) -> None:
+        if self.rows_per_part < 1:
+            raise ValueError(f"a manifest file needs at least one row; got {self.rows_per_part}")
+        if self.jobs:
+            batch_jobs.check_batch_actions(self.actions, self.jobs.delete_function)
+
+    def write(self, run: Run, plan: DataFrame) -> DataFrame | None:
+        """Write a plan's manifests into a run; return its job requests, if any are wanted."""
+        plan = plan.where(F.col("action").isin(*self.actions))
+        parts = write_manifests(
+            plan, run.folder, rows_per_part=self.rows_per_part, encode_keys=self.encode_keys
+        )
+        if not self.jobs:
+            return None
+        requests = batch_jobs.job_requests(checked_parts(parts, run.folder), self.jobs)
+        return run.table(JOB_REQUESTS, requests)
 
 
 @dataclass(frozen=True)
@@ -66,6 +106,7 @@ def recover(
     skip_delete: bool = False,
     skip_conflicts: bool = False,
     encode_keys: bool = False,
+    rows_per_part: int = ROWS_PER_PART,
     batch_role: str | None = None,
     delete_function: str | None = None,
     report_bucket: str | None = None,
@@ -76,28 +117,18 @@ def recover(
     ``loads`` names the output folders of event loads, whose finished runs complete the log.
     All buckets are recovered unless ``restore_buckets`` names some; ``skip_buckets`` always wins.
     Any version conflict fails the restore action, unless ``skip_conflicts`` is set to leave out
-    just those objects; deletes are planned either way. With a ``batch_role`` a batch job is
-    requested for every manifest file, and in a ``dry_run`` the jobs wait for confirmation.
+    just those objects; deletes are planned either way. Manifest files hold ``rows_per_part``
+    objects. With a ``batch_role`` a batch job is requested for every file, pinned to its checksum.
+    A ``dry_run`` leaves the manifests in force alone, and its jobs wait for confirmation.
     """
-    check_time(snapshot_time)
-    actions = ["copy"] if skip_delete else ["copy", "delete"]
-    if batch_role:
-        check_batch_actions(actions, delete_function)
+    check_horizon(spark, log_location, check_time(snapshot_time))
+    jobs = BatchJobs(batch_role, delete_function, report_bucket, dry_run) if batch_role else None
+    actions = ("copy",) if skip_delete else ("copy", "delete")
+    output = _Output(actions, rows_per_part, encode_keys, jobs)
     events = with_loads(read_event_log(spark, log_location, log_format), name_list(loads))
     events = buckets.select_buckets(events, restore_buckets, skip_buckets)
-    requests = None
-    with ManifestRun(spark, output_dir) as run:
-        decisions = _write_plan(run, events, snapshot_time, actions, skip_conflicts, encode_keys)
-        if batch_role:
-            requests = job_requests(
-                manifest_parts(spark, run.folder),
-                role=batch_role,
-                delete_function=delete_function,
-                report_bucket=report_bucket,
-                dry_run=dry_run,
-            )
-            requests = run.table("batch_jobs", requests)
-    return Recovery(run.folder, decisions, requests, run.summary.get("error"))
+    with ManifestRun(spark, output_dir, RECOVERY, dry_run=dry_run) as run:
+        return _write_recovery(run, events, snapshot_time, skip_conflicts, output)
 
 
 def load_and_recover(
@@ -140,16 +171,17 @@ def recover_from_inventory(
 ) -> DataFrame:
     """Write the manifests that roll versioned buckets back, from the version listing alone.
 
-    The listing is the lake's table, or the CSV reports that the input ``inventory_reports`` names.
-    Deletes of objects without history are reported too, as their old versions may have expired.
+    The listing is the lake's table, or the CSV reports that the input ``inventory_reports`` names;
+    of weekly deliveries, each bucket's latest complete one counts. Deletes of objects without
+    history are reported too, as their old versions may have expired.
     """
     listing, known_buckets = lake.table("object_versions"), lake.table("storage_buckets")
     plan = versions.rollback_actions(listing, known_buckets, snapshot_time)
-    with ManifestRun(lake.spark, output_dir) as run:
+    with ManifestRun(lake.spark, output_dir, RECOVERY) as run:
+        run.summary["snapshot_time"] = snapshot_time
         plan = run.table("plan", plan)
         run.report("deletes_without_history", plan.where("no_history").select(OBJECT))
-        for action in ["copy", "delete"]:
-            write_manifests(plan, action, run.folder, encode_keys=encode_keys)
+        _Output(encode_keys=encode_keys).write(run, plan)
     return plan
 
 
@@ -164,60 +196,106 @@ def recover_by_tag(
     encode_keys: bool = False,
 ) -> Recovery:
     """Recover the versioned buckets that carry a tag, and report the unversioned ones."""
-    check_time(snapshot_time)
+    log = lake.log_back_to(snapshot_time)
     tagged = buckets.buckets_by_tag(lake.table("storage_buckets"), tag_key, tag_value)
-    events = buckets.in_versioned_buckets(lake.table("object_events"), tagged)
-    with ManifestRun(lake.spark, output_dir) as run:
+    events, output = buckets.in_versioned_buckets(log, tagged), _Output(encode_keys=encode_keys)
+    with ManifestRun(lake.spark, output_dir, RECOVERY) as run:
         run.report("refused_buckets", buckets.unversioned_buckets(tagged))
-        decisions = _write_plan(
-            run, events, snapshot_time, ["copy", "delete"], skip_conflicts, encode_keys
-        )
-    return Recovery(run.folder, decisions, None, run.summary.get("error"))
+        return _write_recovery(run, events, snapshot_time, skip_conflicts, output)
 
 
-def _write_plan(
-    run: Run,
-    events: DataFrame,
-    snapshot_time: str,
-    actions: list[str],
-    skip_conflicts: bool,
-    encode_keys: bool,
-) -> DataFrame:
-    """Write a recovery's conflicts, decisions and manifests into a run; return the decisions."""
+def _write_recovery(
+    run: Run, events: DataFrame, snapshot_time: str, skip_conflicts: bool, output: _Output
+) -> Recovery:
+    """Write a recovery's conflicts, decisions, manifests and job requests into a run."""
     claims = materialize(recovery.recovery_claims(events, snapshot_time), "claims")
-    run.csv(CONFLICT_LIST, recovery.conflicting_versions(claims), header=False)
+    run.in_background(_write_conflicts, run, recovery.conflicting_versions(claims), snapshot_time)
     counts = Observation()
     decisions = recovery.decide(claims).select(recovery.DECISION)
     decisions = run.table("decisions", decisions.observe(counts, *recovery.outcome_counts()))
-    run.summary.update(counts.get, snapshot_time=snapshot_time)
+    run.summary.update(counts.get)
 
+    plan = recovery.planned_actions(decisions)
     if counts.get["conflicts"] and not skip_conflicts:
         run.error(f"restore stopped by the conflicts in {run.path(CONFLICT_LIST)}")
-        actions = [name for name in actions if name != "copy"]
-    plan = recovery.planned_actions(decisions)
-    for name in actions:
-        write_manifests(plan, name, run.folder, encode_keys=encode_keys)
-    return decisions
+        plan = plan.where(F.col("action") != "copy")
+    return Recovery(run.folder, decisions, output.write(run, plan), run.summary.get("error"))
+
+
+def _write_conflicts(run: Run, conflicts: DataFrame, snapshot_time: str) -> None:
+    """Write the conflict list, and note its fingerprint as the ``basis`` that a repair shares."""
+    conflicts, seen = measured(conflicts, size=F.count("*"), mix=F.bit_xor(F.xxhash64(*VERSION)))
+    conflicts.write.options(**WRITE_OPTIONS).csv(run.path(CONFLICT_LIST))
+    basis = f"{snapshot_time}/{seen.get['size']}/{seen.get['mix']}"
+    run.summary.update(snapshot_time=snapshot_time, basis=basis)
 
 
 def repair_conflicts(
-    lake: Lake, snapshot_time: str, output_dir: str, *, encode_keys: bool = False
+    lake: Lake,
+    snapshot_time: str,
+    output_dir: str,
+    *,
+    encode_keys: bool = False,
+    rows_per_part: int = ROWS_PER_PART,
+    batch_role: str | None = None,
+    report_bucket: str | None = None,
+    dry_run: bool = False,
 ) -> DataFrame:
-    """Settle version conflicts from the listing, as extra restore manifests; list the others."""
-    conflicts = recovery.version_conflicts(lake.table("object_events"), snapshot_time)
-    chosen = F.col("chosen_version")
-    with ManifestRun(lake.spark, output_dir) as run:
-        conflicts = run.table("conflicts", conflicts)
+    """Settle version conflicts from the listing, as extra restore manifests; list the others.
+
+    If a recovery is in force in the output folder, the repair adds to it. It then settles just that
+    recovery's conflicts, and does not read the log. Otherwise it takes those of the whole log. The
+    other options are those of a recovery.
+    """
+    spark, chosen = lake.spark, F.col("chosen_version")
+    jobs = BatchJobs(batch_role, None, report_bucket, dry_run) if batch_role else None
+    output = _Output(("copy",), rows_per_part, encode_keys, jobs)
+    conflicts = _open_conflicts(lake, check_time(snapshot_time), output_dir)
+    with ManifestRun(spark, output_dir, REPAIR, dry_run=dry_run) as run:
+        _write_conflicts(run, conflicts, snapshot_time)
+        conflicts = csv_reader(spark, _CONFLICT_SCHEMA).load(run.path(CONFLICT_LIST))
         repairs = recovery_checks.settle_conflicts(conflicts, lake.table("object_versions"))
         repairs = run.table("repairs", repairs)
         copies = repairs.where(chosen.isNotNull()).select(
             F.lit("copy").alias("action"), *OBJECT, chosen.alias("version")
         )
         run.csv("unsettled.csv", repairs.where(chosen.isNull()).drop(chosen), header=True)
-        write_manifests(copies, "copy", run.folder, encode_keys=encode_keys)
+        output.write(run, copies)
     return repairs
 
 
+def _open_conflicts(lake: Lake, snapshot_time: str, output_dir: str) -> DataFrame:
+    """The conflicts of the recovery in force, or else those of the lake's log."""
+    base = runs_in_force(lake.spark, output_dir).get(RECOVERY)
+    if not base:
+        return recovery.version_conflicts(lake.log_back_to(snapshot_time), snapshot_time)
+    summary = base.summary(lake.spark)
+    if "basis" not in summary or summary["snapshot_time"] != snapshot_time:
+        raise ValueError(f"{base.folder} is no recovery from the log to {snapshot_time}")
+    return csv_reader(lake.spark, _CONFLICT_SCHEMA).load(f"{base.folder}/{CONFLICT_LIST}")
+
+
+def verify_requests(spark: SparkSession, recovery_dir: str, output_dir: str) -> DataFrame:
+    """List the job requests in force in a recovery's folder, checked against their files.
+
+    Run it just before submitting. A file that is missing or has changed is an error.
+    """
+    checked = [
+        batch_jobs.with_file_status(
+            spark.read.parquet(f"{base.folder}/{JOB_REQUESTS}"), stored_parts(spark, base.folder)
+        ).withColumn("kind", F.lit(kind))
+        for kind, base in runs_in_force(spark, recovery_dir).items()
+        if Folder(spark, base.folder).exists(JOB_REQUESTS)
+    ]
+    if not checked:
+        raise ValueError(f"no job requests are in force in {recovery_dir}")
+    with Run(spark, output_dir) as run:
+        requests = run.table("requests", reduce(DataFrame.unionByName, checked))
+        if unfit := requests.where(F.col("status") != "ready").count():
+            run.error(f"{unfit} manifest files are missing or changed; see {run.path('requests')}")
+    return requests
+
+
 def check_readiness(lake: Lake, output_dir: str) -> DataFrame:
     """Report per bucket whether a recovery can work, and where log and listing disagree."""
     events, listing = lake.table("object_events"), lake.table("object_versions")
@@ -229,14 +307,15 @@ def check_readiness(lake: Lake, output_dir: str) -> DataFrame:
 
 def compare_snapshot_times(lake: Lake, output_dir: str, *, snapshot_times: Names) -> DataFrame:
     """Count per bucket the copies, conflicts and deletes of a recovery to each of several times."""
-    counts = recovery.recovery_sweep(lake.table("object_events"), name_list(snapshot_times))
+    times = name_list(snapshot_times)
+    counts = recovery.recovery_sweep(lake.log_back_to(*times), times)
     with Run(lake.spark, output_dir) as run:
         return run.table("counts", counts)
 
 
 def check_recovery(lake: Lake, snapshot_time: str, output_dir: str) -> DataFrame:
     """Report what a recovery would miss: versions that are gone, and objects left wrong."""
-    decisions = recovery.recovery_decisions(lake.table("object_events"), snapshot_time)
+    decisions = recovery.recovery_decisions(lake.log_back_to(snapshot_time), snapshot_time)
     decisions = materialize(decisions, "decisions")
     copies = recovery.planned_copies(decisions)
     feasibility = recovery_checks.copy_feasibility(copies, lake.table("object_versions"))

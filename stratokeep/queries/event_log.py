@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratokeep.operators import versions
 from stratokeep.plans import event_log as jobs
-from stratokeep.queries.settings import IMPORT_ADDRESS
+from stratokeep.queries.settings import IMPORT_ADDRESS, RETENTION_HORIZON
 from stratokeep.sources.csv_lists import list_records
 from stratokeep.sources.lake import Lake
 from stratokeep.storage import new_folder
 
-RETENTION_HORIZON = "2024-01-15T00:00:00Z"
-
 
 def load_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed notification files: each line as loaded, duplicate, invalid or corrupt."""

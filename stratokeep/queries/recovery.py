@@ -4,8 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratokeep.operators import buckets, recovery, recovery_checks
 from stratokeep.plans import recovery as jobs
-from stratokeep.queries.settings import IMPORT_ADDRESS, RECOVERY_ON, SNAPSHOT_TIME
+from stratokeep.plans.event_log import compact_log
+from stratokeep.queries.settings import (
+    IMPORT_ADDRESS,
+    RECOVERY_ON,
+    RETENTION_HORIZON,
+    SNAPSHOT_TIME,
+)
 from stratokeep.sinks.batch_jobs import job_overview
+from stratokeep.sinks.manifest_runs import rows_in_force
+from stratokeep.sinks.runs import current_output
 from stratokeep.sources.lake import Lake
 from stratokeep.storage import new_folder
 
@@ -21,6 +29,8 @@ BATCH_JOBS = {
     "delete_function": "delete-listed-objects",
     "report_bucket": "recovery-reports",
 }
+# Short manifest files, so that a job that fails is cheap to run again.
+ROWS_PER_REQUEST = 1000
 SWEEP_TIMES = [f"2024-01-{day:02d}T00:00:00Z" for day in range(1, 31)]
 
 
@@ -30,7 +40,7 @@ def _recover(spark: SparkSession, data_dir: str, **options) -> jobs.Recovery:
 
 
 def _decisions(lake: Lake) -> DataFrame:
-    return recovery.recovery_decisions(lake.table("object_events"), SNAPSHOT_TIME)
+    return recovery.recovery_decisions(lake.log_back_to(SNAPSHOT_TIME), SNAPSHOT_TIME)
 
 
 def point_in_time_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +72,30 @@ def recovery_batch_job_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return job_overview(result.job_requests)
 
 
+def recovery_job_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery ready to submit: each manifest file with its size, checksum and operation."""
+    options = {"skip_conflicts": True, "rows_per_part": ROWS_PER_REQUEST, **BATCH_JOBS}
+    file = ["bucketname", "action", "part", "objects", "size_bytes", "etag"]
+    requests = _recover(spark, data_dir, **options).job_requests
+    return requests.select(*file, "operation", "invocation_schema_version")
+
+
+def recovery_with_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover, then repair its conflicts: all rows in force, with the kind of run of each."""
+    lake, output = Lake(spark, data_dir), new_folder(spark, "recovery")
+    jobs.recover(spark, lake.location("object_events"), SNAPSHOT_TIME, output, skip_conflicts=True)
+    jobs.repair_conflicts(lake, SNAPSHOT_TIME, output)
+    return rows_in_force(spark, output)
+
+
+def recovery_from_compacted_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the log into date partitions, and plan the recovery from that table alone."""
+    output = new_folder(spark, "compacted-log")
+    compact_log(Lake(spark, data_dir), output, horizon=RETENTION_HORIZON)
+    compacted = Lake(spark, None, {"object_events": f"{current_output(spark, output)}/events"})
+    return recovery.planned_actions(_decisions(compacted))
+
+
 def load_and_recover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete the log, then roll all buckets back: the rows of the written manifests."""
     lake, output = Lake(spark, data_dir), new_folder(spark, "recovery")

@@ -76,6 +76,26 @@ SELECT bucketname, action, 'manifests/' || bucketname || suffix AS manifest, ope
 FROM plan JOIN layouts USING (action) GROUP BY ALL
 """
 
+RECOVERY_JOB_REQUESTS = rf"""{_RECOVERY},
+records AS (
+  SELECT bucketname, action, key,
+         (row_number() OVER (PARTITION BY bucketname, action ORDER BY key) + 999) // 1000 AS part,
+         array_to_string(
+           [CASE WHEN regexp_matches(f, '[,"\r\n]') THEN '"' || replace(f, '"', '""') || '"'
+                 ELSE f END FOR f IN [bucketname, key, version] IF f IS NOT NULL], ',')
+           || chr(13) || chr(10) AS record
+  FROM plan
+)
+SELECT bucketname, action, part::INT AS part, count(*) AS objects,
+       sum(strlen(record))::BIGINT AS size_bytes, md5(string_agg(record, '' ORDER BY key)) AS etag,
+       CASE action WHEN 'copy' THEN 'S3PutObjectCopy' ELSE 'LambdaInvoke' END AS operation,
+       CASE action WHEN 'delete' THEN '1.0' END AS invocation_schema_version
+FROM records GROUP BY bucketname, action, part
+"""
+
+# Compaction must not change the plan.
+RECOVERY_FROM_COMPACTED_LOG = POINT_IN_TIME_RECOVERY
+
 RECOVERY_BY_TAG = f"""{POINT_IN_TIME_RECOVERY}
 WHERE {IN_VERSIONED_BUCKET}
   AND bucketname IN (SELECT bucketname FROM storage_buckets WHERE {tag("Recovery")} = 'enabled')
@@ -130,6 +150,13 @@ SELECT bucketname, key, count(*) AS version_count, count(last_modified) AS liste
 FROM timed GROUP BY bucketname, key
 """
 
+RECOVERY_WITH_REPAIRS = f"""
+SELECT *, 'recovery' AS kind FROM ({POINT_IN_TIME_RECOVERY})
+UNION ALL
+SELECT 'copy', bucketname, key, chosen_version, 'repair' FROM ({REPAIR_VERSION_CONFLICTS})
+WHERE chosen_version IS NOT NULL
+"""
+
 RECOVERY_FEASIBILITY = f"""{_RECOVERY}, {_STORED}
 SELECT bucketname, key, version, last_modified IS NOT NULL AS available, size_bytes
 FROM copies LEFT JOIN stored USING (bucketname, key, version)

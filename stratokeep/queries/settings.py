@@ -1,6 +1,8 @@
 """The settings that several of the standing runs share."""
 
 SNAPSHOT_TIME = "2024-01-20T00:00:00Z"
+# The log is compacted up to this time.
+RETENTION_HORIZON = "2024-01-15T00:00:00Z"
 
 PRIMARY_REGION, STANDBY_REGION = "xa-west-1", "xa-south-1"
 # The caller's address on events that are made for existing objects.

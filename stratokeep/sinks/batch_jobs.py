@@ -1,6 +1,7 @@
 """Requests for the storage batch jobs that carry out a recovery's manifests."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,11 @@ _OPERATIONS = {
         "storage_class": "INTELLIGENT_TIERING",
         "metadata_directive": "COPY",
     },
-    "delete": {"operation": "LambdaInvoke", "manifest_fields": "Bucket,Key"},
+    "delete": {
+        "operation": "LambdaInvoke",
+        "manifest_fields": "Bucket,Key",
+        "invocation_schema_version": "1.0",
+    },
 }
 _MANIFEST_FORMAT = "S3BatchOperations_CSV_20180820"
 _REPORT = {
@@ -35,19 +40,24 @@ def check_batch_actions(actions: Sequence[str], delete_function: str | None) ->
         raise ValueError("delete jobs need a delete function")
 
 
-def job_requests(
-    parts: DataFrame,
-    *,
-    role: str,
-    delete_function: str | None = None,
-    report_bucket: str | None = None,
-    dry_run: bool = False,
-) -> DataFrame:
-    """All that is needed to submit one batch job per row of ``manifest_parts``.
+@dataclass(frozen=True)
+class BatchJobs:
+    """Who runs the batch jobs, with which function to delete, and where they report.
+
+    The jobs of a dry run wait for confirmation instead of starting.
+    """
+
+    role: str
+    delete_function: str | None = None
+    report_bucket: str | None = None
+    dry_run: bool = False
+
+
+def job_requests(parts: DataFrame, jobs: BatchJobs) -> DataFrame:
+    """All that is needed to submit one batch job per row of ``checked_parts``.
 
     ``manifest`` names the bucket's whole manifest, and ``manifest_path`` the file that this job
-    takes. With a ``report_bucket`` the jobs ask for a completion ``report`` there. The jobs of a
-    dry run wait for confirmation instead of starting.
+    takes. The service refuses the job unless that file still has the checksum ``etag``.
     """
     action = F.col("action")
 
@@ -55,26 +65,38 @@ def job_requests(
         known = [(key, values[name]) for key, values in _OPERATIONS.items() if name in values]
         return F.coalesce(*[F.when(action == key, value) for key, value in known]).alias(name)
 
-    report = {"bucket": report_bucket or "", **_REPORT}
+    report = {"bucket": jobs.report_bucket or "", **_REPORT}
     report = F.struct(*[F.lit(value).alias(name) for name, value in report.items()])
     return parts.select(
         "bucketname",
         "action",
+        "part",
         F.concat(F.lit(f"{MANIFEST_FOLDER}/"), manifest_name()).alias("manifest"),
-        *map(setting, _OPERATIONS["copy"]),
+        *map(setting, _OPERATIONS["copy"] | _OPERATIONS["delete"]),
         F.lit(_PRIORITY).alias("priority"),
-        F.lit(dry_run).alias("confirmation_required"),
+        F.lit(jobs.dry_run).alias("confirmation_required"),
         F.concat(action, F.lit(" with PITR bucket "), "bucketname").alias("description"),
         "objects",
+        "size_bytes",
+        "etag",
         F.col("path").alias("manifest_path"),
         F.lit(_MANIFEST_FORMAT).alias("manifest_format"),
-        F.lit(role).alias("role"),
+        F.lit(jobs.role).alias("role"),
         F.when(action == "copy", F.col("bucketname")).alias("target_bucket"),
-        F.when(action == "delete", delete_function).cast("string").alias("delete_function"),
-        F.when(F.lit(bool(report_bucket)), report).alias("report"),
+        F.when(action == "delete", jobs.delete_function).cast("string").alias("delete_function"),
+        F.when(F.lit(bool(jobs.report_bucket)), report).alias("report"),
     )
 
 
+def with_file_status(requests: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add whether a request's file is 'ready', 'changed' or 'missing' among ``stored_parts``."""
+    files = stored.select(F.col("path").alias("manifest_path"), F.col("etag").alias("stored_etag"))
+    found = F.col("stored_etag")
+    status = F.when(found.isNull(), "missing").when(found == F.col("etag"), "ready")
+    checked = requests.join(files, "manifest_path", "left")
+    return checked.select(*requests.columns, status.otherwise("changed").alias("status"))
+
+
 def job_overview(requests: DataFrame) -> DataFrame:
     """``job_requests`` summed up per bucket and action, with the settings that its jobs share."""
     shared = ["manifest", "operation", "manifest_fields", "storage_class", "priority"]

@@ -1,96 +1,115 @@
 """Batch manifests: per bucket, headerless CSV of the objects to copy back or to delete.
 
 At any size a manifest is a folder ``manifests/name={bucket}_restore.csv`` or ``..._delete.csv`` of
-part files, each of which one batch job can take. A large bucket is written by many tasks.
+part files, each of which one batch job can take. Records fill the parts in the byte order of their
+keys, so the same plan always gives the same bytes, and a part's checksum identifies it.
 """
 
-import posixpath
-from typing import Self
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratokeep.functions.text import percent_decode, percent_encode
-from stratokeep.session import MANY_FILES_SETTINGS, changed_settings
-from stratokeep.sinks.runs import Run
-from stratokeep.sources.csv_format import WRITE_OPTIONS, csv_reader
-from stratokeep.storage import Folder
+from stratokeep.functions.text import csv_fields, csv_record, csv_records, percent_encode
+from stratokeep.operators.keyed import with_position
+from stratokeep.session import shuffle_partitions
+from stratokeep.storage import read_files
 
 MANIFEST_FOLDER = "manifests"
-POINTER = "CURRENT"
-SUPERSEDED_FOLDER = "_superseded"
-ROWS_PER_PART = 500_000
+# A task holds a whole part to compute its checksum; with keys of a kilobyte that is 100 MB.
+ROWS_PER_PART = 100_000
 
+_RECORD_END = "\r\n"
 # Per action: how its manifests' names end, and their fields.
 _SUFFIXES = {"copy": "_restore.csv", "delete": "_delete.csv"}
 _FIELDS = {"copy": ["bucketname", "key", "version"], "delete": ["bucketname", "key"]}
 
 
-class ManifestRun(Run):
-    """A run whose manifests replace all earlier ones in its output folder.
+def manifest_name() -> Column:
+    """The name of a row's manifest: ``{bucket}_restore.csv`` or ``{bucket}_delete.csv``."""
+    return F.concat("bucketname", _by_action(_SUFFIXES))
 
-    Carrying out an old manifest would do harm. So once this run is published, the earlier runs with
-    manifests, finished or stopped, move into ``_superseded``, which Spark and Hadoop readers pass
-    over. They stay there as a record. The file ``CURRENT`` then names this run's folder.
-    """
 
-    def __enter__(self) -> Self:
-        Folder(self.spark, self.folder).make(MANIFEST_FOLDER)
-        return self
+def write_manifests(
+    plan: DataFrame,
+    run_folder: str,
+    *,
+    rows_per_part: int = ROWS_PER_PART,
+    encode_keys: bool = False,
+) -> DataFrame:
+    """Write a stored ``plan`` of action, bucketname, key and version as manifests.
+
+    ``encode_keys`` percent-encodes the keys, for batch services that expect them so. The parts of a
+    large bucket go to all tasks in turn. Returns what ``checked_parts`` must find.
+    """
+    if encode_keys:
+        plan = plan.withColumn("key", percent_encode(F.col("key")))
+    record = _by_action({action: csv_record(*fields) for action, fields in _FIELDS.items()})
+    rows = _with_parts(plan.withColumn("name", manifest_name()), rows_per_part)
+    rows = rows.withColumn("record", record)
+
+    tasks = shuffle_partitions(plan.sparkSession)
+    task = F.pmod(F.hash("name").cast("long") + F.col("part"), F.lit(tasks)).cast("int")
+    dealt = rows.repartitionById(tasks, task).sortWithinPartitions("name", "key")
+    # A task has whole parts in order, and only a manifest's last part is short. So a new file
+    # begins exactly where a new part does.
+    writer = dealt.select("name", "record").write.option("maxRecordsPerFile", rows_per_part)
+    writer.partitionBy("name").mode("append").text(
+        f"{run_folder}/{MANIFEST_FOLDER}", compression="none", lineSep=_RECORD_END
+    )
+    return rows.groupBy("bucketname", "action", "part").agg(
+        F.min("key").alias("first_key"),
+        F.count("*").alias("objects"),
+        F.sum(F.octet_length("record") + len(_RECORD_END)).alias("size_bytes"),
+    )
 
-    def __exit__(self, error_type, error, traceback) -> None:
-        super().__exit__(error_type, error, traceback)
-        if error is not None:
-            return
-        output_dir, own_name = posixpath.split(self.folder)
-        output = Folder(self.spark, output_dir)
-        for name in map(posixpath.dirname, output.find(f"run-*/{MANIFEST_FOLDER}")):
-            if name != own_name:
-                output.rename(name, f"{SUPERSEDED_FOLDER}/{name}")
-        if output.find(POINTER):
-            output.rename(POINTER, f"{SUPERSEDED_FOLDER}/{POINTER}-before-{own_name}")
-        output.write_text(POINTER, f"{own_name}\n")
 
+def checked_parts(written: DataFrame, run_folder: str) -> DataFrame:
+    """Add to each part that was ``written`` the ``path`` and ``etag`` of its stored file.
 
-def manifest_name() -> Column:
-    """The name of a row's manifest: ``{bucket}_restore.csv`` or ``{bucket}_delete.csv``."""
-    suffixes = [F.when(F.col("action") == action, suffix) for action, suffix in _SUFFIXES.items()]
-    return F.concat("bucketname", F.coalesce(*suffixes))
+    Reading the result fails if a part's file is missing or has not the size that was written.
+    """
+    stored = stored_parts(written.sparkSession, run_folder)
+    parts = written.join(stored, ["bucketname", "action", "first_key", "size_bytes"], "left")
+    lost = F.format_string("part %d of %s is missing or damaged", "part", manifest_name())
+    return parts.withColumn("path", F.coalesce("path", F.raise_error(lost))).drop("first_key")
 
 
-def write_manifests(
-    plan: DataFrame, action: str, run_folder: str, *, encode_keys: bool = False
-) -> None:
-    """Write the rows of ``plan`` that have this action as one manifest per bucket.
+def stored_parts(spark: SparkSession, run_folder: str) -> DataFrame:
+    """Per file of a run's manifests: action, bucketname, first_key, path, size_bytes and etag.
 
-    ``encode_keys`` percent-encodes the keys, for batch services that expect them so.
+    The etag is the MD5 of the stored bytes, as an object store has it for a plain upload.
     """
-    rows = plan.where(F.col("action") == action)
-    if encode_keys:
-        rows = rows.withColumn("key", percent_encode(F.col("key")))
-    named = rows.select(manifest_name().alias("name"), *_FIELDS[action]).hint("rebalance", "name")
-    writer = named.write.options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_PART)
-    with changed_settings(plan.sparkSession, MANY_FILES_SETTINGS):
-        writer.save(f"{run_folder}/{MANIFEST_FOLDER}", "csv", mode="append", partitionBy="name")
+    files = _files(spark, run_folder).withColumn("fields", csv_fields(F.get("records", 0)))
+    action, bucket, key, _ = _entry()
+    size, etag = F.col("length").alias("size_bytes"), F.md5("content").alias("etag")
+    return files.select(action, bucket, key.alias("first_key"), "path", size, etag)
 
 
 def read_manifests(spark: SparkSession, run_folder: str) -> DataFrame:
     """Read a run's manifests back as action, bucketname, key and version."""
-    return _manifest_lines(spark, run_folder).drop("uri")
+    records = _files(spark, run_folder).select(F.explode_outer("records").alias("record"))
+    return records.dropna().select(csv_fields(F.col("record")).alias("fields")).select(_entry())
 
 
-def manifest_parts(spark: SparkSession, run_folder: str) -> DataFrame:
-    """Per part file of a run's manifests: bucketname, action, its ``path`` and its ``objects``."""
-    parts = _manifest_lines(spark, run_folder).groupBy("bucketname", "action", "uri").count()
-    path = percent_decode(F.col("uri")).alias("path")
-    return parts.select("bucketname", "action", path, F.col("count").alias("objects"))
+def _by_action(values: dict[str, Column | str]) -> Column:
+    return F.coalesce(*[F.when(F.col("action") == name, value) for name, value in values.items()])
 
 
-def _manifest_lines(spark: SparkSession, run_folder: str) -> DataFrame:
-    reader = csv_reader(spark, "bucketname string, key string, version string")
-    # Delete manifests lack the third field, which the permissive mode reads as null.
-    rows = reader.load(
-        f"{run_folder}/{MANIFEST_FOLDER}", recursiveFileLookup=True, mode="PERMISSIVE"
-    )
-    action = F.when(F.col("version").isNull(), "delete").otherwise("copy")
-    return rows.select(action.alias("action"), "*", F.col("_metadata.file_path").alias("uri"))
+def _with_parts(rows: DataFrame, rows_per_part: int) -> DataFrame:
+    """Add each row's ``part``, from 1. While every manifest fits one, no row has to be counted."""
+    if rows.groupBy("name").count().where(F.col("count") > rows_per_part).isEmpty():
+        return rows.withColumn("part", F.lit(1))
+    part = F.expr(f"int(position DIV {rows_per_part}) + 1")
+    return with_position(rows, "name", "key", "position").withColumn("part", part)
+
+
+def _files(spark: SparkSession, run_folder: str) -> DataFrame:
+    # Spark's CSV reader would turn a line end inside a quoted key into a plain line feed.
+    files = read_files(spark, f"{run_folder}/{MANIFEST_FOLDER}")
+    return files.withColumn("records", csv_records(F.col("content").cast("string")))
+
+
+def _entry() -> list[Column]:
+    """The ``fields`` of a record as action, bucketname, key and version."""
+    action = F.when(F.size("fields") == len(_FIELDS["copy"]), "copy").otherwise("delete")
+    fields = [F.get("fields", place).alias(name) for place, name in enumerate(_FIELDS["copy"])]
+    return [action.alias("action"), *fields]

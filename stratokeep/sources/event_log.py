@@ -1,14 +1,21 @@
-"""The object event log, stored as Parquet or as the producer's JSON lines."""
+"""The object event log, stored as Parquet or as the producer's JSON lines.
+
+A compacted log is partitioned by ``event_date``, and has that column when it is read.
+"""
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from stratokeep.arguments import check_choice
-from stratokeep.functions.events import EVENT
+from stratokeep.functions.events import EVENT, EVENT_DATE
 from stratokeep.functions.text import json_object
 from stratokeep.sinks.runs import finished_runs
 from stratokeep.sources.schemas import SCHEMAS
+from stratokeep.storage import Folder
+
+# The file in a compacted log that holds the earliest time which it can recover to.
+HORIZON_FILE = "_horizon"
 
 # The fields of a notification as its producer spells them. The log has them in lower case.
 PRODUCER_FIELDS = [
@@ -33,6 +40,18 @@ def read_event_log(spark: SparkSession, location: str, log_format: str = "parque
     return load_events(spark.read, location, log_format)
 
 
+def log_horizon(spark: SparkSession, location: str) -> str | None:
+    """The time before which a log's history has been compacted away, if it has."""
+    log = Folder(spark, location)
+    return log.read_text(HORIZON_FILE) if log.is_folder() and log.exists(HORIZON_FILE) else None
+
+
+def check_horizon(spark: SparkSession, location: str, time: str) -> None:
+    """Refuse a time that a compacted log no longer reaches, as objects would seem to be new."""
+    if (horizon := log_horizon(spark, location)) and time < horizon:
+        raise ValueError(f"{location} is compacted up to {horizon}, and cannot go back to {time}")
+
+
 def loaded_events(spark: SparkSession, output_dir: str) -> DataFrame:
     """The events that finished loads have appended in a folder; a stopped load has none."""
     appended = [f"{run.folder}/events" for run in finished_runs(spark, output_dir)]
@@ -45,10 +64,16 @@ def with_loads(events: DataFrame, output_dirs: list[str]) -> DataFrame:
     for output_dir in output_dirs:
         if not finished_runs(spark, output_dir):
             raise ValueError(f"no load has finished in {output_dir}")
-        events = events.unionByName(loaded_events(spark, output_dir).select(events.columns))
+        events = with_loaded_events(events, output_dir)
     return events
 
 
+def with_loaded_events(events: DataFrame, output_dir: str) -> DataFrame:
+    """A log followed by the ``loaded_events`` of a folder, which lie in no date's partition."""
+    loaded = loaded_events(events.sparkSession, output_dir)
+    return events.unionByName(loaded, allowMissingColumns=True).select(events.columns)
+
+
 def load_events(
     reader: DataFrameReader | DataStreamReader, location: str, log_format: str
 ) -> DataFrame:
@@ -58,7 +83,11 @@ def load_events(
     Files that may be dirty go through ``plans.event_log.load_event_files`` first.
     """
     if check_choice("the log format", log_format, ["parquet", "json"]) == "parquet":
-        return reader.schema(SCHEMAS["object_events"]).parquet(location)
+        events = reader.schema(SCHEMAS["object_events"]).parquet(location)
+        if EVENT_DATE in events.columns:
+            # Spark takes the partitions for dates if no month is among them.
+            return events.withColumn(EVENT_DATE, F.col(EVENT_DATE).cast("string"))
+        return events
     notifications = reader.schema(_PRODUCER_SCHEMA).json(location, mode="FAILFAST")
     return notifications.toDF(*[name.lower() for name in PRODUCER_FIELDS])
 

@@ -1,22 +1,69 @@
 """Inventory reports: the version listing as headerless CSV under ``{prefix}/{bucket}/``."""
 
+import logging
+import re
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratokeep.arguments import check_choice
+from stratokeep.session import changed_settings, listing_settings
 from stratokeep.sources.csv_format import csv_reader
+from stratokeep.sources.deliveries import (
+    buckets_without_delivery,
+    inventory_files,
+    survey_deliveries,
+)
 from stratokeep.sources.schemas import SCHEMAS
+from stratokeep.storage import materialize
+
+logger = logging.getLogger(__name__)
 
 INVENTORY_MODES = ["All", "Current"]
 
 
 def read_inventory(spark: SparkSession, prefix: str, mode: str = "All") -> DataFrame:
-    """Read every bucket's reports with the schema of ``object_versions``.
+    """Read every bucket's report with the schema of ``object_versions``.
 
-    Mode 'All' gives every version; 'Current' gives the rows flagged latest, markers included.
-    Files that are not CSV, such as the reports' checksums, are passed over.
+    If the prefix holds dated deliveries, a bucket's report is its latest complete one, and buckets
+    without one are left out with a warning. Otherwise all CSV files are one report, and other files
+    are passed over. Mode 'All' gives every version; 'Current' gives the rows flagged latest,
+    markers included.
     """
     check_choice("the inventory mode", mode, INVENTORY_MODES)
-    versions = csv_reader(spark, SCHEMAS["object_versions"]).load(
-        prefix, recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz}"
-    )
+    files = inventory_files(spark, prefix)
+    if files.agg(F.count("folder")).first()[0]:
+        deliveries = materialize(survey_deliveries(files), "deliveries")
+        if lacking := buckets_without_delivery(files, deliveries).count():
+            logger.warning("buckets without a complete delivery in %s: %d", prefix, lacking)
+        versions = read_deliveries(deliveries).drop("delivered_on")
+    else:
+        versions = _scan(spark, [prefix], recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz}")
     return versions if mode == "All" else versions.where("is_latest")
+
+
+def read_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The rows of the chosen ones among stored ``survey_deliveries``, with ``delivered_on``.
+
+    Only the files that their manifests name are opened. The names pass through the driver, as the
+    names of the files of every scan do; the files of one date are one scan.
+    """
+    paths_by_date = {None: []}
+    for day, paths in deliveries.where("chosen").select("delivered_on", "paths").collect():
+        paths_by_date.setdefault(day, []).extend(map(_literal_path, paths))
+    scans = [
+        _scan(deliveries.sparkSession, paths).withColumn("delivered_on", F.lit(day).cast("date"))
+        for day, paths in paths_by_date.items()
+    ]
+    return reduce(DataFrame.union, scans)
+
+
+def _scan(spark: SparkSession, paths: list[str], **options) -> DataFrame:
+    with changed_settings(spark, listing_settings(spark)):
+        return csv_reader(spark, SCHEMAS["object_versions"]).load(paths, **options)
+
+
+def _literal_path(path: str) -> str:
+    """A path with the characters escaped that a reader would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -7,10 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratokeep.arguments import Names, check_choice, name_list
+from stratokeep.arguments import Names, check_choice, check_time, name_list
 from stratokeep.sources.csv_lists import REQUIRED_NAMES
-from stratokeep.sources.event_log import with_loads
+from stratokeep.sources.event_log import check_horizon, load_events, with_loads
 from stratokeep.sources.inventory import read_inventory
+from stratokeep.sources.item_copies import with_item_copies
 from stratokeep.sources.lines import read_lines
 from stratokeep.sources.listings import parse_pages
 from stratokeep.sources.schemas import SCHEMAS
@@ -23,6 +24,8 @@ _SETUP_KINDS = {"db_users", "instance_list"}
 
 EVENT_LOADS = "event_loads"
 INVENTORY_REPORTS = "inventory_reports"
+ITEM_COPIES = "item_copies"
+_INPUTS = [*SCHEMAS, *_FILE_KINDS, EVENT_LOADS, INVENTORY_REPORTS, ITEM_COPIES]
 
 
 @dataclass(frozen=True)
@@ -31,10 +34,11 @@ class Lake:
 
     Table ``name`` lies at ``{root}/{name}.parquet`` unless ``locations`` names another place.
     ``locations`` may also map a kind of input file, such as ``user_list``, to plain files, which
-    are then read in place of that kind's stored lines. Two more names are known:
+    are then read in place of that kind's stored lines. Three more names are known:
 
     - ``event_loads``: output folders of event loads, comma-separated, that complete the log;
-    - ``inventory_reports``: a prefix of CSV reports of all versions, read as the version listing.
+    - ``inventory_reports``: a prefix of CSV reports of all versions, read as the version listing;
+    - ``item_copies``: output folders of item imports or copies, whose tables replace the scans.
     """
 
     spark: SparkSession
@@ -44,7 +48,7 @@ class Lake:
     def __post_init__(self) -> None:
         # A misspelt name would make a job act on the lake's lists instead of the given ones.
         for name in self.locations:
-            check_choice("an input", name, [*SCHEMAS, *_FILE_KINDS, EVENT_LOADS, INVENTORY_REPORTS])
+            check_choice("an input", name, _INPUTS)
 
     def location(self, name: str) -> str:
         """The path of a table."""
@@ -60,8 +64,18 @@ class Lake:
         if name == "object_versions" and INVENTORY_REPORTS in self.locations:
             return read_inventory(self.spark, self.locations[INVENTORY_REPORTS])
         location, reader = self.location(name), self.spark.read
+        if name == "object_events":
+            return with_loads(load_events(reader, location, "parquet"), self.event_loads())
         rows = (reader if name in _OPEN_TABLES else reader.schema(SCHEMAS[name])).parquet(location)
-        return with_loads(rows, self.event_loads()) if name == "object_events" else rows
+        if name == "table_items":
+            return with_item_copies(rows, name_list(self.locations.get(ITEM_COPIES, "")))
+        return rows
+
+    def log_back_to(self, *times: str) -> DataFrame:
+        """The event log, which must not have been compacted beyond any of these times."""
+        if times:
+            check_horizon(self.spark, self.location("object_events"), min(map(check_time, times)))
+        return self.table("object_events")
 
     def event_loads(self) -> list[str]:
         """The output folders of the loads that belong to the event log."""

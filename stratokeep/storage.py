@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from stratokeep.session import SKEW_SETTINGS, changed_settings
+from stratokeep.session import SKEW_SETTINGS, changed_settings, listing_settings
 
 # Once a step's table is written, nothing reads that step's shuffle files again.
 _STEP_SETTINGS = {
@@ -85,6 +85,12 @@ class Scratch:
             self._folder.system.delete(self._folder.path(self._names.pop(table)), True)
 
 
+def read_files(spark: SparkSession, location: str) -> DataFrame:
+    """The path, length and content of every file under a folder that is not empty or hidden."""
+    with changed_settings(spark, listing_settings(spark)):
+        return spark.read.format("binaryFile").load(location, recursiveFileLookup=True)
+
+
 def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates that are gathered while ``rows`` is written, at no extra pass."""
     observation = Observation()
@@ -111,9 +117,13 @@ class Folder:
         matches = self.system.globStatus(self.path(pattern)) or []
         return sorted(match.getPath().toString()[start:] for match in matches)
 
-    def size(self, name: str) -> int:
-        """The bytes of all files in a subfolder."""
-        return self.system.getContentSummary(self.path(name)).getLength()
+    def is_folder(self) -> bool:
+        """Whether the location exists, and is no plain file."""
+        return self.system.isDirectory(self.root)
+
+    def exists(self, name: str) -> bool:
+        """Whether there is such a file or subfolder."""
+        return self.system.exists(self.path(name))
 
     def make(self, name: str) -> None:
         """Create a subfolder and its parents."""

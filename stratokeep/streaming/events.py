@@ -2,7 +2,7 @@
 
 Each job reads the files that arrive in ``landing_dir`` and keeps its table and its progress in
 ``output_dir``; see ``arrivals`` for the options that they share. Beside each job is the function
-that reads its table.
+that reads its table. A batch rewrites those of a table's ``key_buckets`` that hold its keys.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,9 @@ from stratokeep.arguments import check_time
 from stratokeep.functions.events import EVENT, OBJECT
 from stratokeep.operators import activity, object_state, recovery
 from stratokeep.plans.event_log import state_table
-from stratokeep.sinks.keyed_table import GroupedTable, KeyedTable
+from stratokeep.sinks.bucketed_table import BucketedTable
 from stratokeep.sources.event_log import load_events
+from stratokeep.storage import Scratch
 from stratokeep.streaming.arrivals import file_reader, start
 
 _EVENT_SCHEMA = ", ".join(f"{name} string" for name in EVENT)
@@ -61,12 +62,13 @@ def track_current_state(
     landing_dir: str,
     output_dir: str,
     *,
+    key_buckets: int | None = None,
     log_format: str = "parquet",
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep a table of each object's last event, in which a late older event never wins."""
-    table = state_table(spark, output_dir)
+    table = state_table(spark, output_dir, key_buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.upsert(object_state.last_events(batch), batch_id)
@@ -80,8 +82,10 @@ def tracked_state(spark: SparkSession, output_dir: str) -> DataFrame:
     return object_state.flatten_state(state_table(spark, output_dir).read())
 
 
-def _plan_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/plan", _PLAN_SCHEMA, OBJECT)
+def _by_object(
+    spark: SparkSession, location: str, schema: str, key_buckets: int | None = None
+) -> BucketedTable:
+    return BucketedTable(spark, location, schema, OBJECT, key_buckets=key_buckets)
 
 
 def track_recovery_plan(
@@ -90,6 +94,7 @@ def track_recovery_plan(
     output_dir: str,
     *,
     snapshot_time: str,
+    key_buckets: int | None = None,
     log_format: str = "parquet",
     files_per_batch: int | None = None,
     interval: str | None = None,
@@ -100,19 +105,21 @@ def track_recovery_plan(
     again for just the objects that it touches, which adds, changes or withdraws their actions.
     """
     check_time(snapshot_time)
-    plan = _plan_table(spark, output_dir)
-    evidence = GroupedTable(spark, f"{output_dir}/deciding_events", _EVENT_SCHEMA, OBJECT)
+    plan = _by_object(spark, f"{output_dir}/plan", _PLAN_SCHEMA, key_buckets)
+    evidence = _by_object(spark, f"{output_dir}/deciding_events", _EVENT_SCHEMA, key_buckets)
     planned_for = evidence.last_notes().get("snapshot_time", snapshot_time)
     if planned_for != snapshot_time:
         raise ValueError(f"{output_dir} holds a plan for {planned_for}; use another folder")
 
     def replan(batch: DataFrame, batch_id: int) -> None:
-        known = evidence.stored_rows_of(batch).select(EVENT)
-        deciding = object_state.deciding_events(batch.union(known), snapshot_time)
-        evidence.upsert(deciding.distinct(), batch_id, snapshot_time=snapshot_time)
-        touched = evidence.stored_rows().where(F.col("batch") == batch_id)
-        decisions = recovery.decide(recovery.version_claims(touched, snapshot_time))
-        plan.upsert(decisions.select(recovery.DECISION), batch_id)
+        # A replayed batch finds the same deciding events, whether or not they are stored already.
+        known = evidence.rows_of(batch).unionByName(batch)
+        with Scratch(spark, "replan") as scratch:
+            deciding = object_state.deciding_events(known, snapshot_time).distinct()
+            deciding = scratch.table(deciding, "deciding")
+            evidence.upsert(deciding, batch_id, snapshot_time=snapshot_time)
+            decisions = recovery.decide(recovery.version_claims(deciding, snapshot_time))
+            plan.upsert(decisions.select(recovery.DECISION), batch_id)
 
     events = load_events(file_reader(spark, files_per_batch), landing_dir, log_format)
     return start(spark, events.select(EVENT).writeStream.foreachBatch(replan), output_dir, interval)
@@ -120,11 +127,14 @@ def track_recovery_plan(
 
 def tracked_plan(spark: SparkSession, output_dir: str) -> DataFrame:
     """The plan of ``track_recovery_plan``: action, bucketname, key, version."""
-    return recovery.planned_actions(_plan_table(spark, output_dir).read())
+    return recovery.planned_actions(_by_object(spark, f"{output_dir}/plan", _PLAN_SCHEMA).read())
 
 
-def _hours_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/hours", _HOURS_SCHEMA, ["bucketname", "hour_start"])
+def _hours_table(
+    spark: SparkSession, output_dir: str, key_buckets: int | None = None
+) -> BucketedTable:
+    keys = ["bucketname", "hour_start"]
+    return BucketedTable(spark, f"{output_dir}/hours", _HOURS_SCHEMA, keys, key_buckets=key_buckets)
 
 
 def watch_delete_bursts(
@@ -134,6 +144,7 @@ def watch_delete_bursts(
     *,
     min_deletes: int = 5,
     ratio: float = 2.0,
+    key_buckets: int | None = None,
     state_partitions: int | None = None,
     log_format: str = "parquet",
     files_per_batch: int | None = None,
@@ -144,12 +155,12 @@ def watch_delete_bursts(
     An hour alerts with at least ``min_deletes`` deletes that are over ``ratio`` times its creates.
     Each batch's count of alerts is in the stream's progress, as the observed metric 'bursts'.
     """
-    table = _hours_table(spark, output_dir)
+    table = _hours_table(spark, output_dir, key_buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if not table.upsert(batch, batch_id):
-            # The state store advances only if a replayed batch is computed again.
-            batch.write.format("noop").mode("append").save()
+        # Computing a batch advances the state store, so that happens once, also for a replay.
+        with Scratch(spark, "hours") as scratch:
+            table.upsert(scratch.table(batch, "changes"), batch_id)
 
     events = load_events(file_reader(spark, files_per_batch), landing_dir, log_format)
     alert = activity.is_delete_burst(min_deletes, ratio)

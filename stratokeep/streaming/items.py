@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stratokeep.arguments import check_choice
 from stratokeep.operators.items import typed_items
-from stratokeep.sinks.keyed_table import KeyedTable
+from stratokeep.sinks.bucketed_table import BucketedTable
 from stratokeep.sources.csv_lists import LINE_ORDER, list_records
 from stratokeep.sources.lines import load_text, number_lines
 from stratokeep.sources.schemas import ATTRIBUTES, SCHEMAS
@@ -16,8 +16,11 @@ _KIND = "item_csv"
 _ITEMS_SCHEMA = f"item_id string, attributes {ATTRIBUTES}, file_name string, line_no bigint"
 
 
-def _items_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/items", _ITEMS_SCHEMA, ["item_id"], LINE_ORDER)
+def _items_table(
+    spark: SparkSession, output_dir: str, key_buckets: int | None = None
+) -> BucketedTable:
+    location = f"{output_dir}/items"
+    return BucketedTable(spark, location, _ITEMS_SCHEMA, ["item_id"], LINE_ORDER, key_buckets)
 
 
 def load_item_files(
@@ -26,6 +29,7 @@ def load_item_files(
     output_dir: str,
     *,
     landing_format: str = "csv",
+    key_buckets: int | None = None,
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -35,7 +39,7 @@ def load_item_files(
     that hold CSV files, or stretches of them along with their header line.
     """
     plain = check_choice("the landing format", landing_format, ["csv", "parquet"]) == "csv"
-    table = _items_table(spark, output_dir)
+    table = _items_table(spark, output_dir, key_buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         lines = number_lines(batch, _KIND) if plain else batch.where(F.col("kind") == _KIND)

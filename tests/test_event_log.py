@@ -17,9 +17,9 @@ from stratokeep.plans.recovery import recover
 from stratokeep.queries import event_log as queries
 from stratokeep.queries import recovery as recovery_queries
 from stratokeep.queries.recovery_sql import POINT_IN_TIME_RECOVERY
-from stratokeep.sinks.keyed_table import KeyedTable
+from stratokeep.sinks.bucketed_table import BucketedTable
 from stratokeep.sinks.runs import current_output
-from stratokeep.sources.event_log import read_event_log
+from stratokeep.sources.event_log import loaded_events, read_event_log
 from stratokeep.sources.lake import Lake
 from stratokeep.storage import Folder
 from tests.awkward_lake import TIMES, awkward_tables
@@ -82,7 +82,7 @@ def test_loading_appends_new_events_and_quarantines_bad_lines(spark, landed, out
         6: "corrupt",
         7: "invalid",
     }
-    appended = jobs.loaded_events(spark, output)
+    appended = loaded_events(spark, output)
     assert rows(appended, "key", "sequencer") == bag(("fresh", None), ("fresh", ""))
     assert rows(published_table(spark, output, "quarantine"), "line") == bag(
         (notification("cut")[:-1],), (notification("bad time", eventTime="yesterday"),)
@@ -93,12 +93,12 @@ def test_no_rerun_appends_an_event_twice(spark, landed, output, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(Folder, "write_text", stop_before_publishing)
         jobs.load_event_files(landed, output)
-    assert jobs.loaded_events(spark, output).count() == 0
+    assert loaded_events(spark, output).count() == 0
 
     jobs.load_event_files(landed, output)
     again = jobs.load_event_files(landed, output)
     assert ("loaded",) not in rows(again, "status")
-    assert jobs.loaded_events(spark, output).count() == 2
+    assert loaded_events(spark, output).count() == 2
 
 
 def listed_objects(data_dir: str) -> set[tuple]:
@@ -183,6 +183,49 @@ def test_compaction_keeps_every_later_recovery_and_is_stable(make_lake, output):
     assert rows(log_upkeep.compact_log(compacted, HORIZON)) == rows(compacted)
 
 
+def test_date_partitions_hide_no_event_from_any_time(spark, make_lake, output):
+    # The last three times are malformed on purpose.
+    times = [EARLY, HORIZON, "2024-01-15T00:00:01Z", BEFORE, SNAPSHOT, AFTER]
+    times += ["2019-03-01T00:00:00Z", "", "soon", "2024-13-45T"]
+    lake = make_lake(object_events=[event(time or "k", time, received=LATE) for time in times])
+    jobs.compact_log(lake, output, horizon=HORIZON)
+    folder = published(spark, output, "events")
+    dates = {path.name.removeprefix("event_date=") for path in folder.glob("event_date=2*")}
+    assert dates == {"2019-03", *[f"2024-01-{day:02d}" for day in (5, 15, 19, 20)], "2024-13-45"}
+    log = read_event_log(spark, str(folder))
+    for time in ["2024-01-01T00:00:00Z", HORIZON, BEFORE, SNAPSHOT]:
+        later = rows(object_state.events_after(log, time), "eventtime")
+        assert later == bag(*[(other,) for other in times if other > time])
+        earlier = rows(object_state.events_up_to(log, time), "eventtime")
+        assert earlier == bag(*[(other,) for other in times if other <= time])
+
+
+def test_a_compacted_log_takes_loads_and_refuses_times_before_its_horizon(
+    spark, make_lake, tmp_path
+):
+    folders = {name: str(tmp_path / name) for name in ["first", "loads", "second", "recovery"]}
+    arrivals = [("k", AFTER, "v2"), ("k", BEFORE, "v1")]
+    fields, names = {"bucketName": "b", "eventName": CREATED}, ["key", "eventTime", "version"]
+    lines = [json.dumps(fields | dict(zip(names, row))) for row in arrivals]
+    lake = make_lake(
+        object_events=[event(*arrivals[0])], input_lines=file_lines("event_json", "a", lines)
+    )
+    jobs.compact_log(lake, folders["first"], horizon=HORIZON)
+    places = {"object_events": str(published(spark, folders["first"], "events"))}
+    statuses = jobs.load_event_files(Lake(spark, lake.root, places), folders["loads"])
+    assert rows(statuses, "version", "status") == bag(("v2", "duplicate"), ("v1", "loaded"))
+
+    def plan(log: str, time: str = SNAPSHOT, **options):
+        result = recover(spark, log, time, folders["recovery"], **options)
+        return rows(result.manifest_rows(), "action", "version")
+
+    assert plan(places["object_events"], loads=folders["loads"]) == bag(("copy", "v1"))
+    completed = Lake(spark, None, places | {"event_loads": folders["loads"]})
+    assert jobs.compact_log(completed, folders["second"], horizon=EARLY).count() == 2
+    with pytest.raises(ValueError, match=f"compacted up to {HORIZON}"):
+        plan(str(published(spark, folders["second"], "events")), "2024-01-10T00:00:00Z")
+
+
 def test_a_stopped_compaction_leaves_nothing_visible(spark, make_lake, output, monkeypatch):
     monkeypatch.setattr(Folder, "write_text", stop_before_publishing)
     with pytest.raises(OSError, match="stopped"):
@@ -237,7 +280,7 @@ def test_the_weekly_merge_waits_for_the_week_to_end_and_then_resumes(spark, make
 
 
 def test_the_weekly_merge_resumes_after_a_stop(spark, make_lake, output, monkeypatch):
-    lake, upsert = make_lake(object_events=ARRIVALS), KeyedTable.upsert
+    lake, upsert = make_lake(object_events=ARRIVALS), BucketedTable.upsert
 
     def stop_in_second_week(table, changes, batch, **notes):
         if notes["week_start"] == "2024-01-08":
@@ -245,7 +288,7 @@ def test_the_weekly_merge_resumes_after_a_stop(spark, make_lake, output, monkeyp
         return upsert(table, changes, batch, **notes)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(KeyedTable, "upsert", stop_in_second_week)
+        patch.setattr(BucketedTable, "upsert", stop_in_second_week)
         jobs.merge_weekly_arrivals(lake, output)
     assert merged_state(spark, output) == bag(("b", "a", "v1", CREATED, EARLY))
     assert rows(jobs.merge_weekly_arrivals(lake, output)) == bag(*WEEKS)
@@ -303,7 +346,7 @@ def test_a_whole_recovery_equals_its_parts_also_after_a_stop(
         recovery_queries.load_and_recover(spark, data_dir)
     for _ in range(2):
         assert rows(recovery_queries.load_and_recover(spark, data_dir)) == expected
-    stored = rows(jobs.loaded_events(spark, f"{output}/log/loads"), *EVENT)
+    stored = rows(loaded_events(spark, f"{output}/log/loads"), *EVENT)
     events = [{tuple(map(row.get, EVENT)) for row in side} for side in (added, log)]
     assert stored == bag(*events[0] - events[1])
 

@@ -289,7 +289,7 @@ def test_an_import_replaces_whole_items_and_can_be_repeated(spark, make_lake, ou
         ("ID", "rejected_file"),
         ("q", "rejected_file"),
     )
-    imported = Lake(spark, lake.root, {"table_items": str(published(spark, output, "items"))})
+    imported = Lake(spark, lake.root, {"item_copies": output})
     assert rows(attribute_rows(items.import_items(imported, output, table="t"))) == expected
 
 

@@ -9,7 +9,8 @@ import pytest
 from stratokeep.operators import recovery, recovery_checks
 from stratokeep.plans import recovery as jobs
 from stratokeep.sinks.batch_jobs import check_batch_actions
-from stratokeep.sinks.manifests import POINTER, ROWS_PER_PART, SUPERSEDED_FOLDER
+from stratokeep.sinks.manifest_runs import POINTER, SUPERSEDED_FOLDER
+from stratokeep.sinks.manifests import ROWS_PER_PART
 from stratokeep.sinks.runs import Run, current_output
 from stratokeep.sources.csv_format import WRITE_OPTIONS
 from stratokeep.sources.lake import Lake
@@ -224,10 +225,9 @@ def test_a_stopped_run_is_never_seen_and_the_next_one_takes_over(
     first = recover(NEW)
     write_manifests = jobs.write_manifests
 
-    def stop_at_deletes(plan, action, *args, **options):
-        if action == "delete":
-            raise OSError("stopped")
-        write_manifests(plan, action, *args, **options)
+    def stop_at_deletes(plan, *args, **options):
+        write_manifests(plan.where("action = 'copy'"), *args, **options)
+        raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(jobs, "write_manifests", stop_at_deletes)

@@ -1,24 +1,52 @@
 """What the jobs rely on at scale, checked on their physical plans and shuffle sizes."""
 
 import re
-from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
 from stratokeep import storage
-from stratokeep.operators import activity, dns, log_upkeep, object_state, recovery, versions
+from stratokeep.operators import (
+    activity,
+    disks,
+    dns,
+    key_filter,
+    log_upkeep,
+    object_state,
+    recovery,
+    versions,
+)
+from stratokeep.operators.key_filter import MAX_BYTES_SETTING, narrowed_to
 from stratokeep.operators.keyed import with_found_flag
+from stratokeep.operators.salting import HotKeys
+from stratokeep.plans.event_log import compact_log
 from stratokeep.plans.recovery import recover
-from stratokeep.sinks.keyed_table import GroupedTable
+from stratokeep.sinks.bucketed_table import BucketedTable
 from stratokeep.sources.csv_lists import list_records
+from stratokeep.sources.event_log import read_event_log
 from stratokeep.sources.listings import parse_pages
 from stratokeep.sources.overrides import parse_override_files
 from stratokeep.streaming import events as streams
-from tests.support import AFTER, BEFORE, CREATED, LATE, SNAPSHOT, bag, event, rows, write_rows
+from tests.awkward_lake import awkward_tables
+from tests.support import (
+    AFTER,
+    BEFORE,
+    CREATED,
+    EARLY,
+    LATE,
+    SNAPSHOT,
+    bag,
+    event,
+    published,
+    rows,
+    run_sql,
+    write_rows,
+)
+from tests.test_queries_match_sql import QUERIES
 
 ROWS = 90_000
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def executed_plan(frame: DataFrame):
@@ -133,10 +161,37 @@ def splits_a_hot_key(frame: DataFrame) -> bool:
     return "skew=true" in executed_plan(frame).toString()
 
 
-def test_a_lookup_on_a_hot_id_is_split(spark, large_cluster):
+def test_a_lookup_on_a_hot_id_is_split_without_adaptive_execution(spark, large_cluster, settings):
     users = spark.range(0, ROWS, 1, 8).selectExpr("id", "if(id % 2 = 0, '0', string(id)) AS source")
     ids = spark.range(1000).selectExpr("string(id % 500)")
-    assert splits_a_hot_key(with_found_flag(users, "source", ids, "found"))
+    settings({"spark.sql.adaptive.enabled": "false"})
+    flagged = with_found_flag(users, "source", ids, "found")
+    assert rows(flagged, "found") == {(True,): ROWS / 2 + 250, (False,): ROWS / 2 - 250}
+    assert largest_output_share(flagged) < 0.08
+    assert largest_output_share(with_found_flag(users, "source", ids, "found", HotKeys())) > 0.5
+
+
+def largest_output_share(frame: DataFrame) -> float:
+    """The most rows that one task of the last step puts out, as a share of all."""
+    tasks = frame.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
+
+
+def test_the_snapshot_report_salts_all_three_lookups(spark, no_skew_handling, settings):
+    named = "concat('Created by CreateImage(i-', source, ') for ami-', source)"
+    snapshots = spark.range(0, ROWS, 1, 8).selectExpr("id", "id % 3 % 2 * id AS source").selectExpr(
+        "string(id) AS snapshot_id",
+        "concat('vol-', source) AS volume_id",
+        f"if(id % 3 = 2, 'by hand', {named}) AS description",
+        "timestamp_seconds(id) AS start_time",
+        "1 AS size_gb",
+    )
+    volumes = spark.range(1000).selectExpr("concat('vol-', id) AS volume_id")
+    kinds = "stack(2, concat('i-', id), 'ec2:instance', concat('ami-', id), 'ec2:image')"
+    resources = spark.range(1000).selectExpr(f"{kinds} AS (resource_id, resource_type)")
+    assert largest_share(disks.snapshot_report(snapshots, volumes, resources)) < 0.08
+    settings({"spark.sql.adaptive.enabled": "false"})
+    assert largest_output_share(disks.snapshot_report(snapshots, volumes, resources)) < 0.08
 
 
 def test_one_huge_csv_file_is_split(spark, large_cluster):
@@ -163,7 +218,7 @@ def test_rows_without_an_id_are_spread_in_a_lookup(spark, no_skew_handling):
 
 def test_a_stored_step_splits_hot_keys_on_any_session(spark, no_skew_handling, monkeypatch):
     users = spark.range(0, ROWS, 1, 8).selectExpr("id", "string(id % 2 * id) AS source")
-    lookup = with_found_flag(users, "source", spark.range(1000).selectExpr("string(id)"), "found")
+    lookup = users.join(spark.range(1000).selectExpr("string(id) AS source"), "source", "left")
     seen, write = [], type(lookup.write).parquet
 
     def inspect(*arguments, **options):
@@ -223,7 +278,7 @@ def log_scans(*frames: DataFrame) -> list[str]:
 
 @pytest.fixture
 def small_lake(make_lake, settings):
-    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    settings({"spark.sql.maxMetadataStringLength": "1000", **NO_BROADCASTS})
     return make_lake(object_events=[event("k", AFTER, bucket="a")])
 
 
@@ -232,12 +287,86 @@ def test_a_recovery_reads_only_its_buckets_and_columns_and_first_only_recent_eve
 ):
     log = small_lake.location("object_events")
     recover(spark, log, SNAPSHOT, output, restore_buckets="a", skip_buckets="b")
-    recent, whole = log_scans(*stored_steps)
+    whole, recent = log_scans(*stored_steps)
     assert f"GreaterThan(eventtime,{SNAPSHOT})" in recent
     for scan in (recent, whole):
         assert "EqualTo(bucketname,a)" in scan
         assert not re.search("sourceipaddress|received_at", scan)
-    assert not task_sizes(executed_plan(stored_steps[1])), "the older log is not shuffled"
+
+
+def shuffled_rows(node) -> int:
+    """The rows that all shuffles below a plan node have written."""
+    own = node.metrics().get("shuffleRecordsWritten") if node.nodeName() == "Exchange" else None
+    below = [node.plan()] if node.nodeName().endswith("QueryStage") else elements(node.children())
+    return (own.get().value() if own else 0) + sum(map(shuffled_rows, below))
+
+
+@pytest.fixture
+def quiet_log(spark) -> DataFrame:
+    """Three events for each of many objects. Those of a hundred end after the snapshot."""
+    time = f"if(id % 3 = 0, '{EARLY}', if(id % 900 = 2, '{AFTER}', '{BEFORE}'))"
+    return spark.range(0, ROWS, 1, 8).selectExpr(
+        "'b' AS bucketname",
+        "md5(string(id DIV 3)) AS key",
+        "string(id) AS version",
+        f"'{CREATED}' AS eventname",
+        f"{time} AS eventtime",
+        "hex(id) AS sequencer",
+    )
+
+
+@pytest.mark.parametrize("name", ["recovery", "candidates"])
+def test_unchanged_objects_are_not_shuffled_even_with_broadcasts_off(
+    quiet_log, settings, stored_steps, name
+):
+    settings(NO_BROADCASTS)
+    result = OPERATORS[name](quiet_log)
+    (histories,) = stored_steps
+    assert shuffled_rows(executed_plan(histories)) <= 100
+    assert 300 <= histories.count() < ROWS / 100
+    assert rows(result, "version") == bag(*[(str(at),) for at in range(1, ROWS, 900)])
+
+
+@pytest.mark.parametrize(
+    ("max_bytes", "most_strangers"), [(1 << 20, 0.005), (12_000, 0.1), (1000, 0)]
+)
+def test_a_key_filter_of_any_size_loses_no_key(spark, settings, max_bytes, most_strangers):
+    settings({MAX_BYTES_SETTING: str(max_bytes), **NO_BROADCASTS})
+    table = spark.range(0, ROWS, 1, 8)
+    narrowed = narrowed_to(table, table.where("id % 9 = 0"), ["id"])
+    kept = {key for (key,) in rows(narrowed)}
+    assert kept >= set(range(0, ROWS, 9))
+    assert len(kept) - ROWS / 9 <= most_strangers * ROWS
+    assert ("Broadcast" in executed_plan(narrowed).toString()) == (most_strangers > 0)
+
+
+@pytest.mark.parametrize(
+    "name", ["point_in_time_recovery", "files_to_restore", "undelete_current_only"]
+)
+def test_strangers_that_pass_the_key_filter_change_no_result(
+    spark, make_lake, settings, monkeypatch, name
+):
+    settings(NO_BROADCASTS)
+    monkeypatch.setattr(key_filter, "_BEST_BITS", 3)
+    (query, statement), data_dir = QUERIES[name], make_lake(**awkward_tables(7)).root
+    assert rows(query(spark, data_dir)) == run_sql(statement, data_dir)[1]
+
+
+def test_only_the_needed_dates_of_a_compacted_log_are_read(
+    spark, make_lake, settings, stored_steps, output
+):
+    settings({"spark.sql.maxMetadataStringLength": "1000", **NO_BROADCASTS})
+    # Without this, Parquet's own statistics would skip the same rows after opening every file.
+    settings({"spark.sql.parquet.filterPushdown": "false"})
+    days = [f"2024-01-{day:02d}T12:00:00Z" for day in range(1, 31)]
+    compact_log(make_lake(object_events=[event(day, day) for day in days]), output, horizon=EARLY)
+    log = read_event_log(spark, str(published(spark, output, "events")))
+    assert scanned_rows(executed_plan(object_state.events_after(log, LATE))) == 6
+    assert scanned_rows(executed_plan(object_state.state_asof(log, BEFORE))) == 19
+
+    recovery.recovery_decisions(log, SNAPSHOT)
+    plan = stored_steps[-1]._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(rf"PartitionFilters: \[[^\]]*event_date[^\]]* >= [^\]]*{SNAPSHOT}", plan)
 
 
 @pytest.mark.parametrize("name", ["candidates", "sweep"])
@@ -253,10 +382,10 @@ def scanned_rows(node) -> int:
     return sum(map(scanned_rows, [node.plan()] if staged else elements(node.children())))
 
 
-def test_small_stream_batches_neither_read_nor_rewrite_the_stored_plan(
+def test_small_stream_batches_read_and_rewrite_only_their_key_buckets(
     spark, tmp_path, output, monkeypatch
 ):
-    landing, read, lookup = tmp_path / "landing", [], GroupedTable.stored_rows_of
+    landing, read, lookup = tmp_path / "landing", [], BucketedTable.rows_of
 
     def measured_lookup(table, wanted) -> DataFrame:
         read.append(scanned_rows(executed_plan(lookup(table, wanted))))
@@ -265,16 +394,13 @@ def test_small_stream_batches_neither_read_nor_rewrite_the_stored_plan(
     def stored_bytes_after(*batches: list[dict]) -> int:
         for batch in batches:
             write_rows(landing / f"{batch[-1]['key']}.parquet", "object_events", batch)
-        options = {"snapshot_time": SNAPSHOT, "files_per_batch": 1}
+        options = {"snapshot_time": SNAPSHOT, "files_per_batch": 1, "key_buckets": 100}
         streams.track_recovery_plan(spark, str(landing), output, **options).awaitTermination()
         return sum(path.stat().st_size for path in Path(output).rglob("*.parquet"))
 
-    for name in ["KeyedTable", "GroupedTable"]:
-        monkeypatch.setattr(streams, name, partial(getattr(streams, name), runs_per_read=3))
-    large = stored_bytes_after([event(f"k{at}", BEFORE, "v1") for at in range(400_000)])
-    monkeypatch.setattr(GroupedTable, "stored_rows_of", measured_lookup)
-    small = [[event(f"k{10 * n + at}", AFTER, "v2") for at in range(10)] for n in range(3)]
-    assert stored_bytes_after(*small) < 1.05 * large
+    large = stored_bytes_after([event(f"k{at}", BEFORE, "v1") for at in range(ROWS)])
+    monkeypatch.setattr(BucketedTable, "rows_of", measured_lookup)
+    assert stored_bytes_after(*[[event(f"k{at}", AFTER, "v2")] for at in range(3)]) < 1.05 * large
     assert len(read) == 3
-    assert max(read) < 400_000 / 4
-    assert rows(streams.tracked_plan(spark, output), "action", "version") == {("copy", "v1"): 30}
+    assert max(read) < ROWS / 50
+    assert rows(streams.tracked_plan(spark, output), "action", "version") == {("copy", "v1"): 3}

@@ -12,7 +12,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratokeep.session import changed_settings
-from stratokeep.sinks.keyed_table import GroupedTable, KeyedTable
 from stratokeep.sinks.runs import Run, finished_runs
 from stratokeep.sources.csv_format import WRITE_OPTIONS, csv_reader
 from stratokeep.sources.event_log import read_event_log
@@ -110,42 +109,6 @@ def test_a_json_log_with_a_corrupt_line_is_not_half_read(spark, tmp_path):
         read_event_log(spark, str(tmp_path), "json").collect()
 
 
-@pytest.fixture
-def scores(spark, output):
-    table = KeyedTable(spark, output, "name string, rank int", ["name"], ["rank"], runs_per_read=3)
-
-    def upsert(batch: int, **ranks: int) -> bool:
-        return table.upsert(spark.createDataFrame(list(ranks.items()), table.schema), batch)
-
-    return table, upsert
-
-
-def test_a_keyed_table_keeps_the_winners_and_folds_its_runs(scores):
-    table, upsert = scores
-    assert not rows(table.read())
-    for batch in range(8):
-        upsert(batch, rising=batch, falling=-batch, **{f"only{batch}": 0})
-        runs_read = {Path(name).parent for name in table.read().inputFiles()}
-        assert len(runs_read) == batch % 3 + 1
-    singles = [(f"only{batch}", 0) for batch in range(8)]
-    assert rows(table.read()) == bag(("rising", 7), ("falling", 0), *singles)
-
-
-def test_a_keyed_table_ignores_a_batch_sent_again(scores):
-    table, upsert = scores
-    assert upsert(0, a=1)
-    assert not upsert(0, a=2)
-    assert rows(table.read()) == bag(("a", 1))
-
-
-def test_a_grouped_table_replaces_all_rows_of_a_key(spark, output):
-    table = GroupedTable(spark, output, "name string, part int", ["name"], runs_per_read=2)
-    batches = [[("a", 1), ("a", 2), ("b", 1), ("b", 2)], [("a", 3)], [("c", 1)], [("c", 2)]]
-    for number, batch in enumerate(batches):
-        table.upsert(spark.createDataFrame(batch, table.schema), number)
-    assert rows(table.read()) == bag(("a", 3), ("b", 1), ("b", 2), ("c", 2))
-
-
 def test_a_run_with_a_failed_background_write_is_not_published(spark, output):
     with pytest.raises(Exception, match="bad row"), Run(spark, output) as run:
         run.table("good", spark.range(1))

@@ -1,7 +1,6 @@
 """The streaming jobs: any batching gives the batch result, also across stops and replays."""
 
 import json
-from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from stratokeep.functions.events import EVENT
 from stratokeep.operators import activity, object_state, recovery
 from stratokeep.operators.items import attribute_rows
-from stratokeep.sinks.keyed_table import GroupedTable, KeyedTable
+from stratokeep.sinks.bucketed_table import BucketedTable
 from stratokeep.streaming import events as streams
 from stratokeep.streaming import items as item_streams
 from tests.awkward_lake import awkward_tables
@@ -91,14 +90,12 @@ def test_a_resumed_stream_ends_with_the_batch_result(spark, landing, name):
 
 
 @pytest.mark.parametrize("name", ["plan", "bursts"])
-def test_a_stream_goes_on_after_its_tables_are_folded(spark, landing, monkeypatch, name):
+def test_a_stream_goes_on_after_its_tables_get_more_key_buckets(spark, landing, name):
     job, options, read_table, in_one_batch = JOBS[name]
-    for table in [KeyedTable, GroupedTable]:
-        monkeypatch.setattr(streams, table.__name__, partial(table, runs_per_read=2))
     log = awkward_tables(9)["object_events"]
-    for start in range(4):
-        landing.land(log[start::4])
-    landing.run(job, files_per_batch=1, **options)
+    for start, key_buckets in enumerate([2, 5, None]):
+        landing.land(log[start::3])
+        landing.run(job, key_buckets=key_buckets, **options)
     assert rows(read_table(spark, landing.output)) == rows(in_one_batch(landing.everything()))
 
 
@@ -107,7 +104,7 @@ def test_a_crash_between_writing_and_saving_progress_doubles_nothing(
     spark, landing, monkeypatch, name
 ):
     job, options, read_table, in_one_batch = JOBS[name]
-    upsert = KeyedTable.upsert
+    upsert = BucketedTable.upsert
 
     def write_then_crash(*args, **notes):
         upsert(*args, **notes)
@@ -115,7 +112,7 @@ def test_a_crash_between_writing_and_saving_progress_doubles_nothing(
 
     landing.land([event("k", BEFORE, "v1"), event("new", AFTER, "v1")])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
-        patch.setattr(KeyedTable, "upsert", write_then_crash)
+        patch.setattr(BucketedTable, "upsert", write_then_crash)
         landing.run(job, **options)
     landing.land([event("k", BEFORE, "v1"), event("k", AFTER, "v2")])
     landing.run(job, **options)
