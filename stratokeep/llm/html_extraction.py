@@ -86,7 +86,8 @@ def extract_main_text(
 
     Null or empty HTML, or HTML without an article, gives the empty text. A page without a known
     host is read by its own structure. Every row gets a row, also with a null or repeated id, and
-    other columns are ignored.
+    other columns are ignored. A page of any length or depth is read whole; a worker holds its tree,
+    at some hundred bytes per element.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
     stored = wrappers.dropna(subset="wrapper").drop("skeleton")
@@ -137,12 +138,13 @@ def _skeletons(texts: pa.Array) -> pa.Array:
     return pa.array([page and _digest(page.skeleton()) for page in pages], pa.int64())
 
 
-def _paths(node: Node, above: int = 0) -> Iterator[int]:
+def _paths(root: Node) -> Iterator[int]:
     """For each node, a hash of the labels that lead to it."""
-    path = above if node.is_group else _digest(node.label, above)
-    yield path
-    for part in node.parts:
-        yield from _paths(part, path)
+    waiting = [(root, 0)]
+    while waiting:
+        node, above = waiting.pop()
+        yield (path := above if node.is_group else _digest(node.label, above))
+        waiting += [(part, path) for part in node.parts]
 
 
 def _by_skeleton(chunk: pa.RecordBatch) -> Columns:

@@ -2,15 +2,16 @@
 
 The wrapper tells, over all pages of a site, where text varies and how much of it is links. The
 article is the element whose slots hold the most varying prose. Within it, boxes of fixed text,
-links, short notes or trailing records are the site's furniture. Tags and class names that mark
-menus, adverts and the like are heeded as well, which matters most for sites of few pages.
+links, short notes or trailing records are the site's furniture. Tags and names that speak of menus,
+adverts and the like are further evidence, which matters most for sites of few pages. They never
+count against an element that holds the page's headline and most of its text, or its one article.
 """
 
 import math
-from collections.abc import Iterator
-from typing import NamedTuple
+from dataclasses import dataclass, field
+from typing import Self
 
-from stratokeep.llm.markup import HEADINGS, traits
+from stratokeep.llm.markup import CAPTION_TAGS, HEADINGS, Traits, traits
 from stratokeep.llm.wrappers import PROSE_TAGS, TEXT, Node
 
 # On fewer pages than this, the one being read included, equal text may be chance.
@@ -22,178 +23,274 @@ _SIGN_WEIGHT = 3
 _NOTE_SHARE = 0.4
 
 
-class _Place(NamedTuple):
-    """A text of the wrapper that the page fills, and the elements around it from the root on."""
+@dataclass(slots=True, eq=False)
+class _Element:
+    """An element of the wrapper. Its descendants follow it in the outline, up to place ``end``.
 
-    text: Node
-    path: tuple[Node, ...]
+    ``texts`` are directly in it, and ``prose`` is its running text and that of its paragraphs,
+    whose ``home`` it is. ``first_block`` is infinite if the page has no text in it. ``marks``
+    counts the furniture that it is or lies in, and ``header_marks`` the headers among that.
+    """
 
-    @property
-    def tag(self) -> str:
-        return traits(self.path[-1].label).tag
+    node: Node
+    traits: Traits
+    parent: Self | None
+    place: int
+    grouped: bool
+    end: int = 0
+    texts: list[Node] = field(default_factory=list)
+    prose: list[Node] = field(default_factory=list)
+    home: Self | None = None
+    first_block: float = math.inf
+    chars: float = 0
+    marks: int = 0
+    header_marks: int = 0
 
-    @property
-    def is_fixed(self) -> bool:
-        return _is_fixed(self.text)
+    def holds(self, other: Self) -> bool:
+        return self.place <= other.place <= self.end
 
-    @property
-    def first_block(self) -> int:
-        return self.text.blocks[0].number
+    def filled_texts(self) -> list[Node]:
+        return [text for text in self.texts if text.blocks]
 
-    def is_within(self, path: tuple[Node, ...]) -> bool:
-        return len(self.path) >= len(path) and self.path[len(path) - 1] is path[-1]
+    def lineage(self) -> list[Self]:
+        """This element and those around it, innermost first."""
+        elements = [self]
+        while elements[-1].parent:
+            elements.append(elements[-1].parent)
+        return elements
+
+    def nearest(self, tag: str) -> Self | None:
+        return next((outer for outer in self.lineage() if outer.traits.tag == tag), None)
 
 
 def main_text(matched: Node) -> str:
     """The article's blocks in page order, one per line, of the page that ``matched`` holds."""
-    places = list(_places(matched, ()))
-    noise = _noise_elements(places)
-    clean = [place for place in places if not any(id(node) in noise for node in place.path)]
-    if not clean:
+    outline = _outline(matched)
+    headline = _headline(outline)
+    _count_marks(outline, headline)
+    clean = [element for element in outline if not element.marks]
+    homes = list(dict.fromkeys(element.home for element in clean if element.filled_texts()))
+    if not homes:
         return ""
-    body = _densest_element(clean)
-    region = _whole_article(body)
-    kept = _without_furniture([place for place in clean if place.is_within(region)], region, body)
-    if not any(place.text.chars for place in kept):
+    threads = _threads(clean, homes, headline)
+    body = _densest(clean, homes, headline, threads)
+    core = body.nearest("article") or _with_fellows(body)
+    region = core if core.traits.tag == "article" else body.nearest("main") or core
+    inside = [element for element in clean if region.holds(element)]
+    kept = _without_furniture(inside, core, body, threads)
+    if not any(text.chars for _, text in kept):
         return ""
-    if not any(place.tag == "h1" for place in kept):
-        kept += _headline(places, noise, region, min(place.first_block for place in kept))
-    return "\n".join(text for _, text in sorted(b for place in kept for b in place.text.blocks))
-
-
-def _places(node: Node, path: tuple[Node, ...]) -> Iterator[_Place]:
-    path = path if node.is_group else (*path, node)
-    for part in node.parts:
-        if part.label != TEXT:
-            yield from _places(part, path)
-        elif part.blocks:
-            yield _Place(part, path)
-
-
-def _noise_elements(places: list[_Place]) -> set[int]:
-    """The identities of marked elements, but for those that wrap the headline and most text."""
-    chars: dict[int, float] = {}
-    around_headline = set()
-    for place in places:
-        labels = [traits(node.label) for node in place.path]
-        for depth, node in enumerate(place.path):
-            if labels[depth].noise:
-                chars[id(node)] = chars.get(id(node), 0) + place.text.chars / place.text.pages
-                if any(inner.tag in ("h1", "main") for inner in labels[depth + 1 :]):
-                    around_headline.add(id(node))
-    total = sum(place.text.chars / place.text.pages for place in places)
-    return {node for node in chars if node not in around_headline or 2 * chars[node] <= total}
-
-
-def _densest_element(places: list[_Place]) -> tuple[Node, ...]:
-    """The path to the page's element that has, over the site, the most prose directly in it."""
-    paths, headed = {}, set()
-    for place in places:
-        path = place.path
-        while len(path) > 1 and _is_paragraph(path[-1]):
-            path = path[:-1]
-        paths[id(path[-1])] = path
-        if place.tag == "h1":
-            headed.add(id(path[-1]))
-
-    def merit(path: tuple[Node, ...]) -> float:
-        element, texts = path[-1], list(_running_texts(path[-1]))
-        fixed = sum(text.chars for text in texts if _is_fixed(text))
-        varying = sum(text.chars for text in texts) - fixed
-        signs = sum(traits(node.label).content for node in path[-2:])
-        signs += id(element) in headed or (len(path) > 2 and id(path[-2]) in headed)
-        # Fixed text can be the article only if all of the site's pages are copies.
-        story = id(element) in headed or traits(element.label).tag == "article"
-        weighed = varying * _SIGN_WEIGHT**signs + fixed * (1 if story else _FIXED_TEXT_WEIGHT)
-        return weighed / element.occurrences
-
-    return max(paths.values(), key=merit)
+    texts = [text for _, text in kept]
+    if not any(element.traits.tag == "h1" for element, _ in kept):
+        texts += _title(outline, region, min(text.blocks[0].number for text in texts))
+    return "\n".join(block.text for block in sorted(b for text in texts for b in text.blocks))
+
+
+def _outline(matched: Node) -> list[_Element]:
+    """The elements in which the page has text, each before those inside it."""
+    elements: list[_Element] = []
+    waiting = [(matched, None, False, False)]
+    while waiting:
+        node, parent, grouped, is_paragraph = waiting.pop()
+        if node.label == TEXT:
+            parent.texts.append(node)
+            parent.home.prose.append(node)
+            continue
+        if not node.is_group:
+            element = _Element(node, traits(node.label), parent, len(elements), grouped)
+            element.home = parent.home if is_paragraph else element
+            elements.append(parent := element)
+        for at in reversed(range(len(node.parts))):
+            waiting.append((node.parts[at], parent, node.is_group, _is_paragraph(node.parts, at)))
+    for element in reversed(elements):
+        element.end = max(element.end, element.place)
+        for text in element.filled_texts():
+            element.first_block = min(element.first_block, text.blocks[0].number)
+            element.chars += text.chars / text.pages
+        if parent := element.parent:
+            parent.end = max(parent.end, element.end)
+            parent.first_block = min(parent.first_block, element.first_block)
+            parent.chars += element.chars
+    return [element for element in elements if element.first_block < math.inf]
+
+
+def _is_paragraph(siblings: list[Node], at: int) -> bool:
+    """Whether an element is a piece of running text, not a box that holds such pieces."""
+    node = siblings[at]
+    tag = traits(node.label).tag
+    if node.label == TEXT or (tag in PROSE_TAGS and tag != "td"):
+        return True
+    beside = siblings[max(at - 1, 0) : at] + siblings[at + 1 : at + 2]
+    listed = any(other.label == node.label and _only_text(other) for other in beside)
+    return _only_text(node) and (tag == "td" or node.repeated or listed)
 
 
-def _running_texts(node: Node) -> Iterator[Node]:
-    for part in node.parts:
-        if part.label == TEXT:
-            yield part
-        elif part.is_group or _is_paragraph(part):
-            yield from _running_texts(part)
+def _only_text(node: Node) -> bool:
+    return all(part.label == TEXT for part in node.parts)
 
 
 def _is_fixed(text: Node) -> bool:
     return text.literal is not None and text.pages >= _PAGES_FOR_FIXED_TEXT
 
 
-def _is_paragraph(node: Node) -> bool:
-    """Whether an element is a piece of running text, not a box that holds such pieces."""
-    tag, only_text = traits(node.label).tag, all(part.label == TEXT for part in node.parts)
-    if tag == "td":
-        return only_text
-    return tag in PROSE_TAGS or (only_text and node.repeated)
-
-
-def _whole_article(body: tuple[Node, ...]) -> tuple[Node, ...]:
-    """Widen a path to the article element around it, or over the body's fellow sections."""
-    for depth in range(len(body), 0, -1):
-        if traits(body[depth - 1].label).tag == "article":
-            return body[:depth]
-    while len(body) > 1:
-        node, parts = body[-1], body[-2].parts
-        grouped = all(part is not node for part in parts)
-        twins = "." in node.label and sum(part.label == node.label for part in parts) > 1
-        if not (node.repeated or grouped or twins or node.label == "section"):
+def _varies(element: _Element) -> bool:
+    return not all(map(_is_fixed, element.filled_texts()))
+
+
+def _headline(outline: list[_Element]) -> _Element | None:
+    """The page's first heading of the first rank that varies, or else of the second."""
+    headings = [e for e in outline if e.traits.tag in ("h1", "h2") and _varies(e)]
+    return min(headings, key=lambda e: (e.traits.tag, e.first_block), default=None)
+
+
+def _count_marks(outline: list[_Element], headline: _Element | None) -> None:
+    """Take tags and names at their word, but for the elements that the article must be in."""
+    around_headline, around_article = set(), set()
+    for element in reversed(outline):
+        tag = element.traits.tag
+        if element in around_headline or element is headline or tag in ("h1", "main"):
+            around_headline.add(element.parent)
+        if (element in around_article or tag == "article") and not element.node.repeated:
+            around_article.add(element.parent)
+    for element in outline[1:]:
+        known, parent = element.traits, element.parent
+        marked = known.aside or (known.suspect and element not in around_article)
+        marked &= not (element in around_headline and 2 * element.chars > outline[0].chars)
+        element.marks = parent.marks + marked
+        element.header_marks = parent.header_marks + (marked and known.header)
+
+
+def _threads(
+    clean: list[_Element], homes: list[_Element], headline: _Element | None
+) -> set[_Element]:
+    """The boxes of nothing but plain paragraphs that follow the box in which the story begins.
+
+    The story begins with the first paragraph after the headline. Within its article element there
+    are no threads, and within the main element only boxes without any name.
+    """
+    articles = (element for element in clean if element.traits.tag == "article")
+    if not (start := headline or next(articles, None)):
+        return set()
+    paragraphs = [element for element in clean if element.node.label == "p" and _varies(element)]
+    lead = next((p for p in paragraphs if p.first_block >= start.first_block), None)
+    if not lead:
+        return set()
+    article, main = lead.nearest("article"), lead.nearest("main")
+
+    def is_thread(box: _Element) -> bool:
+        if (article and article.holds(box)) or (main and main.holds(box) and box.traits.named):
+            return False
+        parts, known = box.node.parts, box.traits
+        plain = known.tag == "div" and [(p.label, p.repeated) for p in parts] == [("p", True)]
+        fellow = known.named and box.node.label == lead.home.node.label
+        return plain and not known.content and not fellow and box.first_block > lead.first_block
+
+    return set(filter(is_thread, homes))
+
+
+def _densest(
+    clean: list[_Element], homes: list[_Element], headline: _Element | None, threads: set[_Element]
+) -> _Element:
+    """The page's element that has, over the site, the most prose directly in it."""
+    headed = {e.home for e in clean if e is headline or e.traits.tag == "h1"}
+
+    def merit(element: _Element) -> float:
+        fixed = sum(text.chars for text in element.prose if _is_fixed(text))
+        varying = sum(text.chars for text in element.prose) - fixed
+        near = [outer for outer in (element, element.parent) if outer and outer.parent]
+        signs = sum(outer.traits.content - outer.traits.suspect for outer in near)
+        signs += (element in headed or not headed.isdisjoint(near)) - 3 * (element in threads)
+        # Fixed text can be the article only if all of the site's pages are copies.
+        story = element in headed or element.traits.tag == "article"
+        weighed = varying * _SIGN_WEIGHT**signs + fixed * (1 if story else _FIXED_TEXT_WEIGHT)
+        return weighed / element.node.occurrences
+
+    return max(homes, key=merit)
+
+
+def _with_fellows(body: _Element) -> _Element:
+    """The element around the body and its fellow sections, or the body if it has none."""
+    while body.parent:
+        label, siblings = body.node.label, body.parent.node.parts
+        twins = "." in label and sum(part.label == label for part in siblings) > 1
+        sections = sum(traits(part.label).tag == "section" for part in siblings)
+        chapter = label == "section" or (body.traits.tag == "section" and sections > 1)
+        if not (body.node.repeated or body.grouped or twins or chapter):
             break
-        body = body[:-1]
+        body = body.parent
     return body
 
 
-def _without_furniture(
-    places: list[_Place], region: tuple[Node, ...], body: tuple[Node, ...]
-) -> list[_Place]:
-    """All plain running text of a region, and those of its boxes that read like the article."""
+def _is_box(element: _Element) -> bool:
+    """Whether an element sets its text apart from the running text around it."""
+    tag, named = element.traits.tag, element.traits.named
+    return tag not in CAPTION_TAGS and (named or not (tag in PROSE_TAGS or tag == "section"))
 
-    def boxes_around(place: _Place) -> list[Node]:
-        inner = place.path[len(body if place.is_within(body) else region) :]
-        return [node for node in inner if node.label not in PROSE_TAGS and node.label != "section"]
 
-    plain = [place for place in places if not boxes_around(place)]
-    boxed = [place for place in places if boxes_around(place)]
+def _without_furniture(
+    inside: list[_Element], core: _Element, body: _Element, threads: set[_Element]
+) -> list[tuple[_Element, Node]]:
+    """All plain running text of the core, and those other texts that read like the article."""
+    boxes: dict[_Element, _Element] = {}
+    in_records = set()
+    for element in inside:
+        if not element.holds(body) and _is_box(element):
+            boxes[element] = element
+        elif element.parent in boxes:
+            boxes[element] = boxes[element.parent]
+        if element.parent in in_records or (element in boxes and _is_record(element.node)):
+            in_records.add(element)
+    texts = [(element, text) for element in inside for text in element.filled_texts()]
+    plain = [(e, text) for e, text in texts if e not in boxes and core.holds(e)]
+    doubtful = [(e, text) for e, text in texts if e in boxes or not core.holds(e)]
     # If most of the article is fixed, the site's pages are copies, and that is no furniture.
-    varies = sum(-place.text.chars if place.is_fixed else place.text.chars for place in places) > 0
+    varies = sum(-t.chars if _is_fixed(t) else t.chars for e, t in texts if core.holds(e)) > 0
     # A box stands out only where the article's own paragraphs need none.
-    paragraphs = [place.text for place in plain if place.tag not in HEADINGS]
+    paragraphs = [text for element, text in plain if element.traits.tag not in HEADINGS]
     longest = max((text.chars / text.occurrences for text in paragraphs), default=0)
     end = max((block.number for text in paragraphs for block in text.blocks), default=math.inf)
 
-    def is_furniture(place: _Place) -> bool:
-        text, boxes = place.text, boxes_around(place)
-        links = text.link_chars > 2 * text.chars and place.tag != "h1"
-        named = place.tag in ("p", "div") and any("." in node.label for node in boxes)
-        note = named and text.chars < _NOTE_SHARE * longest * text.occurrences
-        records = any(node.repeated and _is_record(node) for node in boxes)
-        return (varies and place.is_fixed) or links or note or (records and place.first_block > end)
-
-    return plain + [place for place in boxed if not is_furniture(place)]
+    def is_furniture(element: _Element, text: Node) -> bool:
+        tag, box = element.traits.tag, boxes.get(element)
+        links = text.link_chars > 2 * text.chars and tag != "h1"
+        stock_phrase = text.wording is not None and text.pages >= _PAGES_FOR_FIXED_TEXT
+        apart = box and box.traits.named and not box.traits.content
+        short = text.chars < _NOTE_SHARE * longest * text.occurrences
+        note = apart and short and (tag == "div" or (tag == "p" and stock_phrase))
+        comment = element in in_records or (element.home in threads and element.home is not body)
+        trailing = comment and text.blocks[0].number > end
+        return (varies and _is_fixed(text)) or links or note or trailing
+
+    kept = [(element, text) for element, text in doubtful if not is_furniture(element, text)]
+    # Headings and table heads are the same on many pages, and belong to the text that they label.
+    used = {boxes[element] for element, _ in kept if element in boxes}
+    labels = [
+        (element, text)
+        for element, text in doubtful
+        if element.traits.tag in CAPTION_TAGS and boxes.get(element) in used
+        if varies and _is_fixed(text) and not text.link_chars and element not in in_records
+    ]
+    return plain + kept + labels
 
 
 def _is_record(node: Node) -> bool:
-    """Whether an element has fields, as a comment has its author, and is no section of a text."""
+    """Whether an element repeats with fields, as comments have authors, and is not a section."""
     tags = {traits(part.label).tag for part in node.parts}
-    return len(node.parts) > 1 and "div" in tags and tags.isdisjoint(HEADINGS)
+    return node.repeated and len(node.parts) > 1 and "div" in tags and tags.isdisjoint(HEADINGS)
 
 
-def _headline(
-    places: list[_Place], noise: set[int], region: tuple[Node, ...], first_block: int
-) -> list[_Place]:
+def _title(outline: list[_Element], region: _Element, first_block: int) -> list[Node]:
     """The article's title, if it stands in a header of the article or just before it."""
-    vicinity = region[:-1] if len(region) > 2 else region
+    vicinity = region.parent if region.parent and region.parent.parent else region
 
-    def is_title(place: _Place) -> bool:
-        marked = [node for node in place.path if id(node) in noise]
-        if marked and not all(traits(node.label).header for node in marked):
+    def is_title(element: _Element) -> bool:
+        if element.marks > element.header_marks or element.first_block >= first_block:
             return False
-        if place.is_within(region):
-            return bool(marked) and len(region) > 1 and place.tag in HEADINGS
-        near = not marked or place.is_within(vicinity)
-        return place.tag == "h1" and near and not place.is_fixed
-
-    titles = [place for place in places if place.first_block < first_block and is_title(place)]
-    return [max(titles, key=lambda place: (place.tag == "h1", place.first_block))] if titles else []
+        if region.holds(element):
+            return bool(element.marks and region.parent) and element.traits.tag in HEADINGS
+        near = not element.marks or vicinity.holds(element)
+        return element.traits.tag == "h1" and near and _varies(element)
+
+    titles = [element for element in outline if is_title(element) and element.filled_texts()]
+    best = max(titles, key=lambda e: (e.traits.tag == "h1", e.first_block), default=None)
+    return best.filled_texts() if best else []

@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -12,20 +13,36 @@ from stratokeep.llm.wrappers import PROSE_TAGS, TEXT, Block, Node, fold_repeats
 ROOT = "page"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-# Elements, and words in class names, ids and roles, that mark what is not the article.
+# Elements that label the text after or beside them.
+CAPTION_TAGS = HEADINGS | frozenset("caption figcaption dt thead tbody tfoot tr th td".split())
+
+# Elements that are not the article.
 _NOISE_TAGS = frozenset(
     "nav header footer aside form dialog menu button select label object audio video canvas".split()
 )
-_NOISE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising sponsor sponsored promo banner
-    nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar
-    header masthead footer contentinfo copyright sidebar aside complementary widget related
-    cookie cookies consent gdpr notice alert popup modal newsletter subscribe signup login
-    share sharing social comment comments reply replies hidden""".split()
+# Words in class names, ids and roles: for adverts, for other furniture, and those that may as well
+# name a topic. Then the words that only say where or what shape a thing is, and words for content.
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """promo nav navbar breadcrumb breadcrumbs pagination pager toolbar topbar masthead footer
+    contentinfo sidebar widget gdpr popup newsletter signup comments""".split()
+)
+_NOISE_WORDS = _FURNITURE_WORDS | frozenset(
+    """advertising sponsor banner navigation menu header copyright aside complementary related
+    cookie cookies consent notice alert modal subscribe login share sharing social
+    comment reply replies hidden""".split()
+)
+_LAYOUT_WORDS = frozenset(
+    """site page top bottom left right side inner outer primary secondary global mobile
+    area bar block box container panel section slot unit wrap wrapper
+    button buttons form icons item items link links list articles posts stories""".split()
 )
-_CONTENT_WORDS = frozenset("article articlebody main content post entry story".split())
-# Class names such as has-sidebar or tag-social say nothing about the element itself.
-_QUALIFIERS = ("has-", "no-", "with-", "without-", "tag-", "category-")
+_CONTENT_WORDS = frozenset(
+    "article articlebody main content post entry story body text intro lead summary caption".split()
+)
+# Class names such as has-sidebar, tag-social or text-center say nothing about what an element is.
+_QUALIFIERS = ("has-", "is-", "no-", "with-", "without-", "tag-", "category-", "text-", "align")
+_HIDDEN = "hidden"
 
 _BLOCK_TAGS = PROSE_TAGS | frozenset(
     "article main section div nav header footer aside form dialog menu fieldset address center "
@@ -41,8 +58,6 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
     **dict.fromkeys(["tbody", "tfoot"], ({"thead", "tbody"}, {"table"})),
 }
-# Deeper elements still part their texts, but add no level to the tree.
-_DEEPEST = 80
 
 _TOKEN = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -61,23 +76,41 @@ _HUGE_REFERENCE = re.compile(r"&#0*+([0-9]{8})[0-9]*|&#0{8,}+([0-9]*)")
 
 
 class Traits(NamedTuple):
-    """What an element's label tells: its tag, and whether it marks noise, a header or content."""
+    """What a label tells about its element.
+
+    ``aside`` is what its tag says, or its being hidden; ``suspect`` is what its names say.
+    """
 
     tag: str
-    noise: bool
+    named: bool
+    aside: bool
+    suspect: bool
     header: bool
     content: bool
 
 
 @lru_cache(maxsize=1 << 14)
 def traits(label: str) -> Traits:
-    """The traits of a label, which is a tag and its names, joined by dots."""
+    """The traits of a label, which is a tag and its names, joined by dots.
+
+    A name such as share-buttons speaks of nothing but furniture, unlike share-price. One word in a
+    longer name counts only for a division, and only if it is never a topic. Headings and table
+    cells are not judged by their names at all, and inline elements only if these say advert.
+    """
     tag, *names = label.split(".")
-    telling = [name for name in names if not name.startswith(_QUALIFIERS)]
-    words = {word for name in telling for word in re.split("[-_]+", name)}
-    noise = tag != "main" and (tag in _NOISE_TAGS or not words.isdisjoint(_NOISE_WORDS))
-    words.add(tag)
-    return Traits(tag, noise, "header" in words, not words.isdisjoint(_CONTENT_WORDS))
+    telling = [set(re.split("[-_]+", name)) for name in names if not name.startswith(_QUALIFIERS)]
+    words = {tag}.union(*telling)
+    if tag in CAPTION_TAGS or tag == "main":
+        suspect = False
+    elif tag not in _BLOCK_TAGS:
+        suspect = any(name <= _ADVERT_WORDS for name in telling)
+    else:
+        cores = [name - _LAYOUT_WORDS - _CONTENT_WORDS for name in telling]
+        suspect = any(core and core <= _NOISE_WORDS for core in cores)
+        if tag == "div" and not any(name <= _CONTENT_WORDS for name in telling):
+            suspect |= not words.isdisjoint(_FURNITURE_WORDS)
+    aside, content = tag in _NOISE_TAGS or _HIDDEN in names, not words.isdisjoint(_CONTENT_WORDS)
+    return Traits(tag, bool(telling), aside, suspect, "header" in words, content)
 
 
 def parse_page(page: str) -> Node:
@@ -105,6 +138,7 @@ def parse_page(page: str) -> Node:
 class _Reader:
     def __init__(self):
         self._tags, self._nodes = [ROOT], [Node(ROOT)]
+        self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._blocks = self._link_chars = 0
         self._in_link = False
@@ -127,12 +161,12 @@ class _Reader:
                 self._close_to(len(self._tags) - 1)
             if tag in _IMPLIED_ENDS:
                 self._close_nearest(*_IMPLIED_ENDS[tag])
-            if len(self._tags) < _DEEPEST:
-                self._tags.append(tag)
-                self._nodes.append(Node(label))
+            self._tags.append(tag)
+            self._nodes.append(Node(label))
+            self._open_tags[tag] += 1
         elif tag in _BREAKS:
             self._end_block()
-        elif tag in self._muted or (not self._muted and traits(label).noise):
+        elif tag in self._muted or (not self._muted and _is_noise(label)):
             if tag not in _VOID_TAGS and not attributes.endswith("/"):
                 self._muted.append(tag)
         elif tag == "a":
@@ -154,6 +188,8 @@ class _Reader:
         return Node(ROOT, fold_repeats(self._nodes[0].parts))
 
     def _close_nearest(self, tags, barriers) -> None:
+        if not any(map(self._open_tags.get, tags)):
+            return
         for depth in range(len(self._tags) - 1, 0, -1):
             if self._tags[depth] in tags:
                 return self._close_to(depth)
@@ -162,7 +198,7 @@ class _Reader:
 
     def _close_to(self, depth: int) -> None:
         while len(self._tags) > depth:
-            self._tags.pop()
+            self._open_tags[self._tags.pop()] -= 1
             node = self._nodes.pop()
             if node.parts:
                 node.parts = fold_repeats(node.parts)
@@ -172,13 +208,18 @@ class _Reader:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             linked = min(self._link_chars, len(text))
             node = Node(TEXT, chars=len(text) - linked, link_chars=linked)
-            node.literal = xxhash.xxh3_64_intdigest(text.encode())
+            node.literal = xxhash.xxh3_64_intdigest(content := text.encode())
+            node.wording = xxhash.xxh3_64_intdigest(content.translate(None, b"0123456789"))
             node.blocks.append(Block(self._blocks, text))
             self._nodes[-1].parts.append(node)
             self._blocks += 1
         self._pieces, self._link_chars, self._muted = [], 0, []
 
 
+def _is_noise(label: str) -> bool:
+    return (known := traits(label)).aside or known.suspect
+
+
 @lru_cache(maxsize=1 << 12)
 def _label(tag: str, attributes: str) -> str:
     """The tag with its class names, id and role, less the numbers that differ from page to page."""
@@ -186,5 +227,5 @@ def _label(tag: str, attributes: str) -> str:
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
     names = _SERIAL_NUMBER.sub("", _CAMEL_HUMP.sub("-", names)).lower()
     if "hidden" in values or _INVISIBLE.search(values.get("style", "").lower()):
-        names += " hidden"
+        names += f" {_HIDDEN}"
     return ".".join([tag, *sorted(set(re.findall(r"[\w-]+", names)))])

@@ -7,13 +7,15 @@ pages of both, by resolving each mismatch:
 - surplus elements that repeat their neighbours make a repeated group, ``(...)+``;
 - all other surplus elements become optional, ``(...)?``.
 
-Tags that belong together are kept together, so a wrapper is a tree of sequences.
+Tags that belong together are kept together, so a wrapper is a tree of sequences. The same rules
+hold at any depth and for any number of siblings, and nothing here recurses.
 """
 
 import json
-from collections.abc import Iterator
+import math
+from collections import defaultdict, deque
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass, field, replace
-from difflib import SequenceMatcher
 from typing import NamedTuple, Self
 
 TEXT = "#text"
@@ -23,9 +25,9 @@ PROSE_TAGS = frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption "
     "table caption thead tbody tfoot tr th td".split()
 )
-_LONGEST_GROUP = 4
-# So many siblings are a list, not a layout.
-_MANY_SIBLINGS = 32
+
+# A computation that yields the computations which it waits for, and is sent their results.
+type _Steps = Generator[_Steps, Node, Node | list[Node]]
 
 
 class Block(NamedTuple):
@@ -39,9 +41,10 @@ class Block(NamedTuple):
 class Node:
     """An element or a group with its ``parts``, or a text, and what the pages showed there.
 
-    ``literal`` is the hash of a text that all ``pages`` agree on, and None in a slot. ``chars`` and
-    ``link_chars`` add up a text's lengths outside and inside links over all its ``occurrences``.
-    ``blocks`` holds the text of a page that is being extracted, and is never stored.
+    ``literal`` is the hash of a text that all ``pages`` agree on, and None in a slot; ``wording``
+    is the same but for the text's digits. ``chars`` and ``link_chars`` add up a text's lengths
+    outside and inside links over all its ``occurrences``. ``blocks`` holds the text of a page that
+    is being extracted, and is never stored.
     """
 
     label: str
@@ -53,6 +56,7 @@ class Node:
     chars: int = 0
     link_chars: int = 0
     literal: int | None = None
+    wording: int | None = None
     blocks: list[Block] = field(default_factory=list)
 
     @property
@@ -60,78 +64,110 @@ class Node:
         """Whether this is a sequence of siblings that repeats as a whole."""
         return self.label[0] == "("
 
+    def walk(self) -> list[Self]:
+        """All nodes, each before its parts."""
+        nodes, waiting = [], [self]
+        while waiting:
+            nodes.append(node := waiting.pop())
+            waiting += node.parts[::-1]
+        return nodes
+
     def expression(self) -> str:
         """The wrapper as a regular expression, in which ``$`` is fixed text and ``#`` a slot."""
-        if self.label == TEXT:
-            body = "#" if self.literal is None else "$"
-        else:
-            inner = "".join(part.expression() for part in self.parts)
-            body = inner if self.is_group else f"<{self.label}>{inner}</>"
-        suffix = ("", "?", "+", "*")[2 * self.repeated + self.optional]
-        return f"({body}){suffix}" if suffix else body
+        done: list[str] = []
+        for node in reversed(self.walk()):
+            body = "".join([done.pop() for _ in node.parts])
+            if node.label == TEXT:
+                body = "#" if node.literal is None else "$"
+            elif not node.is_group:
+                body = f"<{node.label}>{body}</>"
+            suffix = ("", "?", "+", "*")[2 * node.repeated + node.optional]
+            done.append(f"({body}){suffix}" if suffix else body)
+        return done[0]
 
     def skeleton(self) -> str:
         """The labels and their nesting. Wrappers with equal skeletons align part by part."""
-        return f"{self.label}[{''.join([part.skeleton() for part in self.parts])}]"
+        return "".join([f"{node.label}[{len(node.parts)}]" for node in self.walk()])
 
     def size(self) -> int:
         """The number of nodes."""
-        return 1 + sum([part.size() for part in self.parts])
+        return len(self.walk())
 
     def to_json(self) -> str:
-        """The stored form."""
-        return json.dumps(self, default=_stored_fields, separators=(",", ":"))
+        """The stored form: a flat list of the nodes, each with its number of parts."""
+        return json.dumps(list(map(_stored_fields, self.walk())), separators=(",", ":"))
 
     @classmethod
     def from_json(cls, stored: str) -> Self:
         """Read what ``to_json`` wrote."""
-
-        def build(label: str, parts: list, *rest) -> Self:
-            return cls(label, [build(*part) for part in parts], *rest)
-
-        return build(*json.loads(stored))
+        done: list[Self] = []
+        for label, parts, *rest in reversed(json.loads(stored)):
+            done.append(cls(label, [done.pop() for _ in range(parts)], *rest))
+        return done[0]
 
 
 def generalize(wrapper: Node, sample: Node) -> Node:
     """The wrapper that matches the pages of both arguments, which have the same label."""
-    return _merge(wrapper, sample, folding=False)
+    return _result(_merge(wrapper, sample, folding=False))
 
 
 def fold_repeats(parts: list[Node]) -> list[Node]:
-    """Replace adjacent repetitions by one repeated part, the shortest repetitions first."""
-    if len(parts) < 2:
-        return parts
-    listed = len(parts) > _MANY_SIBLINGS
-    for longest in (1, _LONGEST_GROUP):
-        if len({part.label for part in parts}) < len(parts) or any(p.is_group for p in parts):
-            folded: list[Node] = []
-            for part in parts:
-                folded.append(part)
-                while _fold_tail(folded, longest, listed):
-                    pass
-            parts = folded
+    """Replace adjacent repetitions by one repeated part: of single parts first, then of groups."""
+    return _result(_fold(parts)) if len(parts) > 1 else parts
+
+
+def _result(steps: _Steps) -> Node | list[Node]:
+    waiting, result = [steps], None
+    while waiting:
+        try:
+            waiting.append(waiting[-1].send(result))
+            result = None
+        except StopIteration as finished:
+            waiting.pop()
+            result = finished.value
+    return result
+
+
+def _fold(parts: list[Node]) -> _Steps:
+    for singles_only in (True, False):
+        folded: list[Node] = []
+        # By label, the places of the parts and groups that end in it: where a turn may have ended.
+        ends: dict[str, list[int]] = defaultdict(list)
+        for part in parts:
+            folded.append(part)
+            while turns := _last_turns(folded, ends[_last_label(folded[-1])], singles_only):
+                first, second, span = turns
+                merged = yield from _merge_pairs(first, second, folding=True)
+                label = f"({' '.join(part.label for part in merged)})"
+                repeat = merged[0] if len(merged) == 1 else Node(label, merged)
+                repeat.repeated, repeat.optional = True, all(p.optional for p in folded[-span:])
+                for gone in folded[-span:-1]:
+                    ends[_last_label(gone)].pop()
+                folded[-span:] = [repeat]
+            ends[_last_label(folded[-1])].append(len(folded) - 1)
+        parts = folded
     return parts
 
 
-def _fold_tail(parts: list[Node], longest: int, listed: bool) -> bool:
-    """Fold a repetition at the end of ``parts``, in place, and tell whether there was one."""
-    for width in range(1, min(longest, len(parts) - 1) + 1):
+def _last_label(node: Node) -> str:
+    return node.label.rstrip(")").rpartition(" ")[2]
+
+
+def _last_turns(parts: list[Node], ends: list[int], singles_only: bool) -> tuple | None:
+    """The two turns of a repetition that ends ``parts``, if any, and how many parts they span."""
+    last, widths = parts[-1], [1]
+    if not singles_only:
+        widths += [len(parts) - 1 - end for end in ends[-1:]] + [len(last.parts)] * last.is_group
+    for width in sorted({width for width in widths if width < len(parts)}):
         before, span = parts[-width - 1], width + 1
         if before.is_group and _alike(before.parts, parts[-width:]):
-            first, second = before.parts, parts[-width:]
-        elif parts[-1].is_group and _alike(parts[-span:-1], parts[-1].parts):
-            first, second = parts[-span:-1], parts[-1].parts
-        else:
-            first, second, span = parts[-2 * width : -width], parts[-width:], 2 * width
-            if not _alike(first, second) or not (listed or any(map(_may_repeat, first + second))):
-                continue
-        merged = [_merge(one, other, folding=True) for one, other in zip(first, second)]
-        label = f"({' '.join(part.label for part in merged)})"
-        repeat = merged[0] if width == 1 else Node(label, merged)
-        repeat.repeated, repeat.optional = True, all(part.optional for part in parts[-span:])
-        parts[-span:] = [repeat]
-        return True
-    return False
+            return before.parts, parts[-width:], span
+        if last.is_group and _alike(parts[-span:-1], last.parts):
+            return parts[-span:-1], last.parts, span
+        first, second = parts[-2 * width : -width], parts[-width:]
+        if _alike(first, second) and any(map(_may_repeat, first + second)):
+            return first, second, 2 * width
+    return None
 
 
 def _may_repeat(node: Node) -> bool:
@@ -153,19 +189,34 @@ def _kind(node: Node) -> tuple:
     return node.label, frozenset(part.label for part in node.parts)
 
 
-def _merge(one: Node, other: Node, folding: bool) -> Node:
+def _merge(one: Node, other: Node, folding: bool) -> _Steps:
     """Join two nodes: of different pages or, if ``folding``, of different places in the pages."""
     if [part.label for part in one.parts] == [part.label for part in other.parts]:
-        parts = [_merge(mine, theirs, folding) for mine, theirs in zip(one.parts, other.parts)]
+        parts = yield from _merge_pairs(one.parts, other.parts, folding)
     else:
         mine, theirs = _grouped_as(one.parts, other.parts), _grouped_as(other.parts, one.parts)
-        parts = fold_repeats(list(_align(mine, theirs, folding)))
-    if not folding:
-        literal = one.literal if one.literal == other.literal else None
-    elif one.pages == other.pages and None not in (one.literal, other.literal):
-        literal = (31 * one.literal + other.literal) % 2**63
-    else:
-        literal = None
+        parts = yield from _fold((yield from _align(mine, theirs, folding)))
+    return _joined(one, other, parts, folding)
+
+
+def _merge_pairs(mine: list[Node], theirs: list[Node], folding: bool) -> _Steps:
+    merged = []
+    for one, other in zip(mine, theirs):
+        if one.label == TEXT:
+            merged.append(_joined(one, other, [], folding))
+        else:
+            merged.append((yield _merge(one, other, folding)))
+    return merged
+
+
+def _joined(one: Node, other: Node, parts: list[Node], folding: bool) -> Node:
+    def agreed(mine: int | None, theirs: int | None) -> int | None:
+        if not folding:
+            return mine if mine == theirs else None
+        if one.pages == other.pages and None not in (mine, theirs):
+            return (31 * mine + theirs) % 2**63
+        return None
+
     blocks = one.blocks or other.blocks
     if one.blocks and other.blocks:
         blocks.extend(other.blocks)
@@ -178,7 +229,8 @@ def _merge(one: Node, other: Node, folding: bool) -> Node:
         one.occurrences + other.occurrences,
         one.chars + other.chars,
         one.link_chars + other.link_chars,
-        literal,
+        agreed(one.literal, other.literal),
+        agreed(one.wording, other.wording),
         blocks,
     )
 
@@ -195,21 +247,44 @@ def _grouped_as(parts: list[Node], others: list[Node]) -> list[Node]:
     return parts
 
 
-def _align(
-    mine: list[Node], theirs: list[Node], folding: bool, strict: bool = True
-) -> Iterator[Node]:
+def _align(mine: list[Node], theirs: list[Node], folding: bool, strict: bool = True) -> _Steps:
     """Merge the parts that match, by kind and then by label, and make the others optional."""
     keys = ([_kind(part) if strict else part.label for part in side] for side in (mine, theirs))
-    for change, a, a_end, b, b_end in SequenceMatcher(None, *keys).get_opcodes():
-        left, right = mine[a:a_end], theirs[b:b_end]
-        if change == "equal":
-            yield from (_merge(one, other, folding) for one, other in zip(left, right))
-        elif strict and left and right:
-            yield from _align(left, right, folding, strict=False)
+    aligned, a, b = [], 0, 0
+    for a_match, b_match in [*_matches(*keys), (len(mine), len(theirs))]:
+        left, right = mine[a:a_match], theirs[b:b_match]
+        if strict and left and right:
+            aligned += yield from _align(left, right, folding, strict=False)
         else:
-            yield from (replace(part, optional=True) for part in left + right)
+            aligned += [replace(part, optional=True) for part in left + right]
+        a, b = a_match + 1, b_match + 1
+        aligned += yield from _merge_pairs(mine[a_match:a], theirs[b_match:b], folding)
+    return aligned
+
+
+def _matches(*sides: list) -> Iterator[tuple[int, int]]:
+    """Pair equal keys of two sequences in one pass, by a cross search at each mismatch.
+
+    Each side's key is looked up in the rest of the other side. The key whose partner is further
+    away, or absent, is surplus.
+    """
+    ahead = defaultdict(deque), defaultdict(deque)
+    for keys, places in zip(sides, ahead):
+        for place, key in enumerate(keys):
+            places[key].append(place)
+    (mine, theirs), a, b = sides, 0, 0
+    while a < len(mine) and b < len(theirs):
+        partners = ahead[1][mine[a]], ahead[0][theirs[b]]
+        my_gap, their_gap = (at[0] - now if at else math.inf for at, now in zip(partners, (b, a)))
+        if not my_gap:
+            yield a, b
+        if my_gap >= their_gap:
+            a = ahead[0][mine[a]].popleft() + 1
+        if my_gap < their_gap or not my_gap:
+            b = ahead[1][theirs[b]].popleft() + 1
 
 
 def _stored_fields(node: Node) -> list:
+    shape = node.label, len(node.parts), node.optional, node.repeated
     counts = node.pages, node.occurrences, node.chars, node.link_chars
-    return [node.label, node.parts, node.optional, node.repeated, *counts, node.literal]
+    return [*shape, *counts, node.literal, node.wording]

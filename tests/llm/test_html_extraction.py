@@ -131,6 +131,98 @@ def test_articles_are_found_in_every_layout(spark, settings, broadcast_bytes):
     assert rows(found, "page_id", "text", "n_chars") == bag(*expected)
 
 
+# Per case: a page's main part, and the blocks of its article.
+STORY = "<h1>{title}</h1><p>{a}</p><p>{b}</p>"
+MISLEADING = {
+    "wrap named sidebar": (
+        '<div class="content-sidebar-wrap"><article><h2>{title}</h2><p>{a}</p></article></div>',
+        "{title}|{a}",
+    ),
+    "article named comments": (
+        '<h1>{title}</h1><article class="post comments-open"><p>{a}</p><p>{b}</p></article>',
+        "{title}|{a}|{b}",
+    ),
+    "topics in names": (
+        f"""<article>{STORY}<section id="social-impact"><h2>Impact</h2><p>{{c}}</p></section>
+        <h2 id="related-work">Related work</h2>
+        <table><tr class="header"><th>Name</th></tr><tr><td>{{few}}</td></tr></table>
+        <div id="cookie-recipes"><p>{{d}}</p></div></article>""",
+        "{title}|{a}|{b}|Impact|{c}|Related work|Name|{few}|{d}",
+    ),
+    "inline names": (
+        f'<div>{STORY}<p>The <span class="share-price">{{few}}</span> <i class=comment>fell</div>',
+        "{title}|{a}|{b}|The {few} fell",
+    ),
+    "short styled paragraphs": (
+        f"""<article>{STORY}<p class="has-text-align-center">Figure {{number}}</p>
+        <p class=q1>{{few}}</p></article>""",
+        "{title}|{a}|{b}|Figure {number}|{few}",
+    ),
+    "main in two boxes": (
+        """<main><ul><li><a href=/>Home</a></ul><h1>{title}</h1><div class=intro>{few}</div>
+        <div class=text><p>{a}</p><p>{b}</p></div><p>Sign up for our letters</p></main>""",
+        "{title}|{few}|{a}|{b}",
+    ),
+    "plain comments beside": (
+        "<div><h1>{title}</h1><p>{a}</p></div><div><p>{b}<p>{c}<p>{d}<p>{b} {c}</div>",
+        "{title}|{a}",
+    ),
+    "plain comments inside": (
+        "<div class=q1><h2>{title}</h2><p>{a}</p><div><p>{b}<p>{c}<p>{d}<p>{b} {c}</div></div>",
+        "{title}|{a}",
+    ),
+    "comments as articles": (
+        f"<div>{STORY}</div><div id=comments>{'<article><p>{c} {d} {c} {d}</article>' * 2}</div>",
+        "{title}|{a}|{b}",
+    ),
+}
+
+
+def site(name: str, layout: str, article: str, pages: int = 30) -> list[tuple[str, str, str]]:
+    """The address, markup and article of each page of a made-up site."""
+    random, result = Random(5), []
+    for number in range(pages):
+        texts = {slot: prose(random, random.randint(25, 50)) for slot in "abcd"}
+        texts |= {slot: prose(random, 4) for slot in ["title", "few", "advert"]}
+        page, blocks = (form.format(number=number, **texts) for form in (layout, article))
+        result.append((f"https://{name}/{number}", page, blocks.replace("|", "\n")))
+    return result
+
+
+def framed(content: str, menu_items: int = 3, depth: int = 0) -> str:
+    """A layout whose menu, advert and footer have no telling names."""
+    menu = "".join(f"<div><a href=/{at}>Part {at}</a></div>" for at in range(menu_items))
+    page = f"<div class=k1>{menu}</div><div class=k2>{{advert}}</div>{content}"
+    return "<div>" * depth + page + "<div class=k3>All rights reserved</div>" + "</div>" * depth
+
+
+def assert_articles_are_found(spark, pages: list[tuple[str, str, str]]) -> None:
+    table = spark.createDataFrame([(0, url, page) for url, page, _ in pages], PAGES)
+    found = dict(rows(extract_main_text(table), "url", "text").keys())
+    assert found == {url: article for url, _, article in pages}
+
+
+def test_misleading_names_and_boxes_cost_no_article_text(spark):
+    sites = [site(name, framed(page), article) for name, (page, article) in MISLEADING.items()]
+    assert_articles_are_found(spark, [page for pages in sites for page in pages])
+
+
+def test_depth_and_the_number_of_siblings_change_nothing(spark):
+    pages = []
+    for menu_items, depth, lines in [(10, 5, 3), (1000, 5, 40), (10, 79, 300), (10, 5000, 3)]:
+        story = "<div class=k4><h1>{title}</h1>" + "<div>{a}</div><div>{b}</div>" * lines + "</div>"
+        layout, article = framed(story, menu_items, depth), "{title}" + "|{a}|{b}" * lines
+        pages += site(f"{menu_items}.{depth}.example", layout, article, pages=5)
+    assert_articles_are_found(spark, pages)
+
+
+def test_groups_of_any_width_are_folded():
+    turn = "".join(f"<div class={name}>{{0}}</div>" for name in "abcdef") + "<p>{0}</p>"
+    wrapper = generalize(parse_page(turn.format("x") * 2), parse_page(turn.format("y") * 500))
+    slots = "".join(f"<div.{name}>#</>" for name in "abcdef")
+    assert wrapper.expression() == f"<page>({slots}<p>#</>)+</>"
+
+
 def test_wrappers_do_not_depend_on_the_partitioning(spark):
     random = Random(3)
     pages = [(at, "//user@Host:80/", made_up_page(random, "obscure")[0]) for at in range(150)]
