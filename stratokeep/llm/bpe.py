@@ -137,7 +137,8 @@ class BytePairCodec:
 def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Per document its ``doc_id`` and ``ids``, without a shuffle of the texts.
 
-    Awkward rows are treated as ``rows.documents`` says; an empty text has no ids.
+    Awkward rows are treated as ``rows.documents`` says; an empty text has no ids. Other columns are
+    ignored, and no rows give no rows. A text of any length is encoded whole, in one worker.
     """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
 
@@ -162,7 +163,9 @@ def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Encode and decode in one pass, to show what a model will see of each document.
 
     Returns ``doc_id``, the ``packed_ids`` as little-endian 32-bit integers, as token files hold
-    them, and the ``decoded`` text. Awkward rows are treated as in ``encode_documents``.
+    them, and the ``decoded`` text. Awkward rows are treated as in ``encode_documents``: a null
+    text is empty, other columns are ignored, no rows give no rows, and one worker holds a whole
+    text with its ids, however long it is.
     """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
 

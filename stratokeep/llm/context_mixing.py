@@ -4,7 +4,7 @@ A text is modelled bit by bit, as its words (A to Z in lower case) joined by spa
 mark; ``bit_mixer`` has the model. Training and scoring both cover every byte. Since a byte's cost
 depends on its window alone, equal windows are counted in training and costed once in scoring.
 
-1. Spark counts the windows of all training texts, and sums them into a table with a row per context.
+1. Spark counts the windows of all training texts, and sums them into a table of their contexts.
 2. Shards of the windows each run the mixer online, and their parameters are averaged by use.
 3. Scoring freezes the model, so a text's score depends on no other scored text.
 
@@ -93,7 +93,8 @@ def score_documents(
     """Per document: doc_id, n_bytes, bits, bits_per_byte and score, the log10 probability.
 
     Awkward rows are treated as ``rows.documents`` says. A text without words is its end mark, so it
-    has one byte. An empty table gives no rows.
+    has one byte. An empty table gives no rows, and other columns are ignored. A text of any length
+    is scored whole; one worker holds it, with some tens of bytes for each of its bytes.
 
     The costs of the ``common_windows`` commonest windows are broadcast, and all other windows get
     theirs by a join. That bound has no effect on the scores.

@@ -50,7 +50,8 @@ def jaccard_components(
     Returns per document ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links
     reach) and ``n_links`` (the other documents that it is linked with). A to Z count as lower
     case. A text with fewer words is one shingle; a text without words links with nothing. Other
-    awkward rows are treated as ``rows.documents`` says, and an empty table gives no rows.
+    awkward rows are treated as ``rows.documents`` says, and an empty table gives no rows. Other
+    columns are ignored. A text of any length is compared whole; one worker holds all its shingles.
 
     A task works on ``parcel_bytes`` of text, or on two tiles of ``tile_size`` sets or index
     entries, at a time. Neither changes the result; raise the first with the executors' memory.

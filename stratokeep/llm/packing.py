@@ -36,6 +36,7 @@ def cut_pieces(
     A piece has its ``doc_id``, its number ``piece``, its ``start`` in the document, its ``length``,
     the checksum ``ids_crc32`` of its ids as little-endian 32-bit integers and, if wanted, the
     ``ids``. Awkward rows are treated as ``rows.documents`` says; an empty text is a piece of one.
+    Other columns are ignored. A text of any length is encoded whole, in one worker, and then cut.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")

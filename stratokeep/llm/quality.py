@@ -65,7 +65,8 @@ def train_classifier(
     ``metadata`` are categorical columns of ``docs``, by default ``text_metadata``. At most
     ``max_training_rows`` documents are used, chosen by a hash of their ids, and only their features
     are gathered. Other labels than 0 and 1 are ignored, and of a document's several labels the
-    lowest counts. Awkward documents are treated as ``rows.documents`` says.
+    lowest counts. Awkward documents are treated as ``rows.documents`` says. Other columns are
+    ignored, and a text of any length is read whole, by one worker.
     """
     metadata = text_metadata() if metadata is None else metadata
     texts = documents(docs, metadata=_hashed(metadata))

@@ -25,7 +25,12 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
 
 
 def documents(docs: DataFrame, **extra: Column) -> DataFrame:
-    """``doc_id``, ``text`` and the ``extra`` columns, with one row per id and no null text."""
+    """``doc_id``, ``text`` and the ``extra`` columns, with one row per id and no null text.
+
+    A row without an id is left out, and rows that share an id are one document with the greatest of
+    their texts. All other columns are ignored, so their names cannot clash with an operator's own.
+    No text is ever shortened.
+    """
     named = [column.alias(name) for name, column in extra.items()]
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     return one_row_per_id(docs).select(doc_id, whole_text().alias("text"), *named)

@@ -61,7 +61,8 @@ def find_secrets(
     from 0, the end excluded. Matches of one kind do not overlap; those of different kinds may.
 
     Awkward rows are treated as ``rows.documents`` says. Null is one more owner, and one more
-    repository of its owner. Empty texts and tables give no rows.
+    repository of its owner. Empty texts and tables give no rows. Other columns are ignored, and a
+    text of any length is scanned whole, by one worker.
     """
     holders = {"owner": F.col(owner).cast("string"), "repository": F.col(repository).cast("string")}
     candidates = map_texts(documents(docs, **holders), _scan, _CANDIDATES)

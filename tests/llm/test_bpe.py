@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from stratokeep.llm import queries
 from stratokeep.llm.arrays import from_strings
-from stratokeep.llm.bpe import BytePairCodec, decode_documents, encode_documents
+from stratokeep.llm.bpe import BytePairCodec, decode_documents, encode_documents, round_trip
 from stratokeep.llm.merges import MergeTable
 from tests.llm.corpus import AWKWARD_ROWS, AWKWARD_TEXTS
 from tests.support import bag, rows
@@ -72,6 +72,16 @@ def test_awkward_rows_go_through_spark_and_back(make_docs, codec, tokenizer):
     assert not rows(decode_documents(encode_documents(make_docs([]), codec), codec))
 
 
+def test_the_round_trip_takes_awkward_rows_long_texts_and_no_rows(make_docs, codec, tokenizer):
+    long_texts, expected = {8: "A rather long text, é. " * 30_000}, []
+    for doc_id, text in (AWKWARD_TEXTS | long_texts).items():
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        expected.append((doc_id, np.array(ids, "<u4").tobytes(), tokenizer.decode(ids, False)))
+    docs = make_docs([*AWKWARD_ROWS, *long_texts.items()], clashing=True)
+    assert rows(round_trip(docs, codec)) == bag(*expected)
+    assert not rows(round_trip(make_docs([]), codec))
+
+
 def test_null_and_unknown_ids_decode_to_nothing(spark, codec):
     encoded = spark.createDataFrame(
         [(1, None), (2, [None, -1, 0, 10**6, 1])], "doc_id long, ids array<int>"

@@ -43,6 +43,30 @@ def test_the_search_closes_much_of_the_gap_that_best_fit_leaves():
     assert len(bins.improve(fitted, 4096)) - least < 0.6 * (len(fitted) - least)
 
 
+def fewest_bins(sizes: list[int], capacity: int, fills: tuple = ()) -> int:
+    """The optimum, by trying every item in every bin."""
+    if not sizes:
+        return len(fills)
+    size, *rest = sizes
+    options = {(*fills, size)} | {
+        tuple(sorted((*fills[:at], fill + size, *fills[at + 1 :])))
+        for at, fill in enumerate(fills)
+        if fill + size <= capacity
+    }
+    return min(fewest_bins(rest, capacity, option) for option in options)
+
+
+def test_the_search_nearly_always_reaches_the_exhaustive_optimum():
+    random, excess = Random(3), []
+    for _ in range(400):
+        sizes = [random.randint(6, 16) for _ in range(8)]
+        fitted, optimum = bins.best_fit(sizes, 30), fewest_bins(sizes, 30)
+        excess.append((len(fitted) - optimum, len(bins.improve(fitted, 30)) - optimum))
+    before, after = zip(*excess)
+    assert set(after) <= {0, 1}
+    assert sum(after) <= len(after) / 100 < sum(before)
+
+
 def test_the_search_goes_on_until_no_exchange_gains(spark):
     random = Random(1)
     pieces = [(doc_id, 0, 0, random.randint(1000, 1800), 0) for doc_id in range(2000)]

@@ -1,9 +1,11 @@
 """The lookup table's balance and stability, and placement without Python or a shuffle."""
 
+import hashlib
 from collections import Counter
 from pathlib import Path
 
 import pytest
+import xxhash
 
 from stratokeep.llm import queries
 from stratokeep.llm.sharding import assign_shards, fill_table, numbered_shards, write_shards
@@ -48,6 +50,26 @@ def test_every_row_goes_where_its_slot_says(make_docs):
     assert not rows(assign_shards(make_docs([]), ["a"]))
 
 
+def test_placement_equals_a_table_and_hash_worked_out_by_hand(spark):
+    names, size = numbered_shards(7), 101
+    wishes = {}
+    for name in names:
+        digest = hashlib.sha256(name.encode()).hexdigest()
+        first, stride = int(digest[:16], 16), int(digest[16:32], 16) % (size - 1) + 1
+        wishes[name] = [(first + turn * stride) % size for turn in range(size)]
+    owners = [None] * size
+    for turn in range(size):
+        name = names[turn % len(names)]
+        owners[[slot for slot in wishes[name] if owners[slot] is None][0]] = name
+
+    def slot_of(doc_id: int) -> int:
+        # Spark's xxhash64 has the seed 42 and is signed.
+        return int.from_bytes(xxhash.xxh64_digest(str(doc_id).encode(), 42), signed=True) % size
+
+    placed = assign_shards(spark.range(-500, 500).toDF("doc_id"), names, table_size=size)
+    assert rows(placed) == bag(*[(at, slot_of(at), owners[slot_of(at)]) for at in range(-500, 500)])
+
+
 def test_a_hot_source_is_spread_evenly_over_the_written_shards(spark, output):
     docs = spark.range(40_000).selectExpr("id AS doc_id", "'hot' AS source")
     write_shards(assign_shards(docs, numbered_shards(4)), output)
