@@ -3,7 +3,8 @@
 Each stage takes the session, the documents that its predecessor kept, and the folder of the corpus
 tables. All but the last return rows of the documents with their columns, whatever those are called.
 In every stage a row without an id goes, rows that share an id are one document, a null text counts
-as empty, and no documents give no rows.
+as empty, and no documents give no rows. A text of any length is taken whole, so a worker needs
+memory for some tens of times the longest one.
 
 Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
