@@ -6,12 +6,17 @@ first. The filters screen the digests of later batches: only positives are looke
 snapshot's exact buckets and compared byte by byte. Copies within a batch are grouped separately,
 also by their bytes. No decision rests on a digest or a filter alone.
 
-Awkward rows are treated as ``rows.documents`` says, so null and empty texts are equal.
+Only the texts that have to be compared are ever shuffled.
+
+Null and empty texts are equal. A row without an id is left out, rows that share an id are one
+document with the greatest of their texts, and other columns are ignored, whatever their names. A
+text of any length is compared whole, and is held a few times over in a worker's memory.
 """
 
 import hashlib
 import json
 import math
+import operator
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -26,12 +31,15 @@ from pyspark.sql import functions as F
 from stratokeep.llm.batches import Batches, Columns, map_groups, map_partitions, map_texts
 from stratokeep.llm.fuse_filter import FuseFilter
 from stratokeep.llm.rows import documents
-from stratokeep.storage import Folder, Scratch, materialize, write_table
+from stratokeep.operators.key_filter import narrowed_to
+from stratokeep.storage import Folder, Scratch, materialize, measured, write_table
 
 KEYS_PER_FILTER = 250_000
 
+# The ids whose texts a lookup needs reach the scan as so many ranges at most.
+_ID_RANGES = 32
 _MARKER = "SNAPSHOT.json"
-_MEMBERS = "doc_id long, digest binary, group_id long"
+_MEMBERS = "doc_id long, digest binary, group_id long, shard long"
 _FILTERS = "shard long, seed int, segment_length int, cells binary"
 
 type Digest = Callable[[bytes], bytes]
@@ -47,7 +55,8 @@ class Snapshot:
     """A sealed batch. It holds no copy of the ``texts``, whose table must therefore not change.
 
     ``members`` gives each ``doc_id`` its ``digest`` and its ``group_id``, which is the id of one
-    equal text in the first snapshot that had any.
+    equal text in the first snapshot that had any. It is partitioned into exact buckets, one behind
+    the filter of each ``shard``.
     """
 
     texts: DataFrame
@@ -79,10 +88,21 @@ class Snapshot:
         return map_partitions(at_filters, _positives, "digest binary")
 
     def buckets(self, digests: DataFrame) -> DataFrame:
-        """The distinct texts under these digests, as ``digest``, ``content`` and ``group_id``."""
-        entries = _first_seen(self.members).join(digests, "digest", "left_semi")
-        found = self.texts.join(entries.select("doc_id", "digest"), "doc_id")
-        return _with_content(found).withColumnRenamed("doc_id", "group_id")
+        """The distinct texts under stored digests, as ``digest``, ``content`` and ``group_id``.
+
+        Only these digests' buckets are read, and of the texts only the ranges of ids found there.
+        """
+        (shards,) = _with_filter_keys(digests, self.shards).agg(F.collect_set("shard")).first()
+        entries = _first_seen(self.members.where(F.col("shard").isin(shards)))
+        entries = entries.select("doc_id", "digest").join(digests, "digest", "left_semi")
+        entries, ids = measured(entries, first=F.min("doc_id"), last=F.max("doc_id"))
+        entries = materialize(entries, "bucket-entries")
+        ends = [F.lit(ids.get[end]).cast("double") for end in ("first", "last")]
+        ranges = entries.groupBy(F.width_bucket("doc_id", *ends, F.lit(_ID_RANGES - 1)))
+        ranges = ranges.agg(F.min("doc_id"), F.max("doc_id")).collect()
+        wanted = [F.col("doc_id").between(low, high) for _, low, high in ranges]
+        texts = self.texts.where(reduce(operator.or_, wanted, F.lit(False)))
+        return _contents_of(texts, entries).withColumnRenamed("doc_id", "group_id")
 
 
 def ingest(
@@ -156,13 +176,14 @@ def _seal(
         hashed = map_texts(texts, partial(_digests, digest), "doc_id long, digest binary")
         hashed = scratch.table(hashed, "digests")
         total = hashed.count()
+        shards = max(math.ceil(total / keys_per_filter), 1)
         counts = hashed.groupBy("digest").count()
         positives = [scratch.table(old.screen(counts, total), "positives") for old in earlier]
         repeated = counts.where(F.col("count") > 1).select("digest")
         # Both lookups below are stored first, so that adaptive execution can split a hot text.
         doubtful = scratch.table(reduce(DataFrame.union, positives, repeated), "doubtful")
-        suspects = texts.join(hashed.join(doubtful, "digest", "left_semi"), "doc_id")
-        suspects = scratch.table(_with_content(suspects), "suspects")
+        suspects = scratch.table(hashed.join(doubtful, "digest", "left_semi"), "suspect-ids")
+        suspects = scratch.table(_contents_of(texts, suspects), "suspects")
 
         known = [old.buckets(digests) for old, digests in zip(earlier, positives)]
         groups = scratch.table(_group_by_bytes(suspects, known), "groups")
@@ -170,9 +191,9 @@ def _seal(
         members = hashed.join(grouped, "doc_id", "left").select(
             "doc_id", "digest", F.coalesce("group_id", "doc_id").alias("group_id")
         )
-        members = write_table(members, f"{location}/members")
+        members = _with_filter_keys(members, shards).drop("key").hint("rebalance", "shard")
+        members = write_table(members, f"{location}/members", partition_by="shard")
 
-    shards = max(math.ceil(total / keys_per_filter), 1)
     keys = _with_filter_keys(_first_seen(members), shards).select("shard", "key")
     filters = map_groups(keys, ["shard"], _build_filters, _FILTERS)
     filters = write_table(filters, f"{location}/filters")
@@ -195,14 +216,17 @@ def _first_seen(members: DataFrame) -> DataFrame:
 
 def _with_filter_keys(digests: DataFrame, shards: int) -> DataFrame:
     key = F.xxhash64("digest")
-    return digests.select("digest", key.alias("key"), F.pmod(key, F.lit(shards)).alias("shard"))
+    return digests.withColumns({"key": key, "shard": F.pmod(key, F.lit(shards))})
+
 
+def _contents_of(texts: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add the normalised ``content`` to stored entries. Other texts are dropped where they lie."""
 
-def _with_content(texts: DataFrame) -> DataFrame:
     def normalise(chunk: pa.RecordBatch) -> Columns:
         return {"doc_id": chunk["doc_id"], "digest": chunk["digest"], "content": _content(chunk)}
 
-    return map_texts(texts, normalise, "doc_id long, digest binary, content binary")
+    found = narrowed_to(texts, entries, ["doc_id"]).join(entries, "doc_id")
+    return map_texts(found, normalise, "doc_id long, digest binary, content binary")
 
 
 def _content(chunk: pa.RecordBatch) -> pa.Array:

@@ -2,6 +2,7 @@
 
 import hashlib
 from collections import defaultdict
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -10,8 +11,10 @@ import pytest
 from stratokeep.llm import queries, queries_sql
 from stratokeep.llm.exact_dedup import Snapshot, copy_groups, deduplicate, ingest
 from stratokeep.llm.fuse_filter import FuseFilter
+from stratokeep.storage import write_table
 from tests.llm.corpus import AWKWARD_ROWS, AWKWARD_TEXTS, corpus_sql
 from tests.support import bag, rows
+from tests.test_scaling import executed_plan, scanned_rows, shuffled_rows
 
 
 def by_dictionary(texts: dict[int, str]):
@@ -59,6 +62,25 @@ def test_a_reopened_snapshot_screens_the_next_batch(spark, make_docs, output):
     assert 2 <= first.screen(second.members.select("digest").distinct(), len(new)).count() < 40
 
 
+def test_a_lookup_reads_only_its_buckets_and_shuffles_only_its_texts(spark, settings, output):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    old = spark.range(0, 20_000, 1, 10).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    positives = old.where("doc_id IN (7, 19000)").selectExpr("unhex(sha2(text, 256)) AS digest")
+    old = write_table(old, f"{output}/texts")
+    snapshot = ingest(old, [], f"{output}/old", keys_per_filter=1000)
+    found = snapshot.buckets(positives)
+    assert rows(found, "group_id", "content") == bag((7, b"text 7"), (19_000, b"text 19000"))
+    plan = executed_plan(found)
+    assert shuffled_rows(plan) < 20
+    assert scanned_rows(plan) < 20_000 / 4
+
+    needed = {f"shard={row.shard}" for row in snapshot.members.join(positives, "digest").collect()}
+    for part in Path(output, "old/members").glob("*/*.parquet"):
+        if part.parent.name not in needed:
+            part.write_bytes(b"corrupted on purpose")
+    assert snapshot.buckets(positives).count() == 2
+
+
 def test_an_empty_table_has_no_copies(make_docs):
     assert not rows(deduplicate(make_docs([])))
 
