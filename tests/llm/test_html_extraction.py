@@ -3,11 +3,13 @@
 import html
 import re
 from functools import reduce
+from html.parser import HTMLParser
 from itertools import product
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+import regex
 
 from stratokeep.llm import queries
 from stratokeep.llm.html_extraction import extract_main_text, infer_wrappers
@@ -97,6 +99,30 @@ def test_alignment_neither_loses_nor_doubles_a_block():
         wrapper = Node.from_json((matched if number % 10 else parse_page(page)).to_json())
 
 
+def test_a_wrapper_is_a_regular_expression_that_all_of_its_pages_match():
+    random = Random(7)
+
+    def markup(depth: int) -> str:
+        if depth == 0 or random.random() < 0.3:
+            return "<{0}>{1}</{0}>".format(random.choice(["p", "h2", "div"]), prose(random, 2))
+        inner = "".join(markup(depth - 1) * random.choice([1, 1, 3]) for _ in range(3))
+        return "<{0}>{1}</{0}>".format(random.choice(["div", "section"]), inner)
+
+    def tokens(page: str) -> str:
+        parser, found = HTMLParser(), []
+        parser.handle_starttag = lambda tag, _: found.append(f"<{tag}>")
+        parser.handle_endtag = lambda _: found.append("</>")
+        parser.handle_data = lambda _: found.append("#")
+        parser.feed(f"<page>{page}</page>")
+        return "".join(found)
+
+    for _ in range(300):
+        pages = [markup(2) for _ in range(3)]
+        expression = reduce(generalize, map(parse_page, pages)).expression().replace("$", "#")
+        assert "|" not in expression
+        assert all(regex.fullmatch(expression, tokens(page)) for page in pages)
+
+
 @pytest.mark.parametrize(
     ("page", "expected"),
     [

@@ -82,6 +82,36 @@ def test_the_table_counts_every_bit_of_every_training_text(make_docs):
         assert np.array_equal(found.ravel(), expected)
 
 
+def test_scores_equal_a_plain_coder_that_goes_bit_by_bit(make_docs):
+    random = Random(6)
+    texts = [prose(random, 150) for _ in range(6)] + ["Never  learnt: é", ""]
+    model = train_model(make_docs(texts[:4]))
+    weights, offsets = np.split(model.parameters, [6 * 192])
+    weights, offsets = weights.reshape(6, 192), offsets.reshape(256, 26)
+
+    def steps(text: str):
+        """Each bit with its place, its byte's bits so far, and its contexts of 0 to 5 bytes."""
+        content = b"\t" * 5 + b" ".join(text.encode().lower().split()) + b"\n"
+        for at in range(5, len(content)):
+            for place, bit in enumerate(f"{content[at]:08b}"):
+                node = (content[at] + 256) >> 8 - place
+                yield int(bit), place, node, [(content[at - n : at], node) for n in range(6)]
+
+    seen = Counter((c, bit) for text in texts[:4] for bit, *_, all_ in steps(text) for c in all_)
+
+    def log_chance(bit: int, place: int, node: int, contexts: list) -> float:
+        totals = [seen[context, 0] + seen[context, 1] for context in contexts]
+        gate = (2 * min(int(math.log2(totals[5] + 1)), 11) + (totals[4] > 2)) * 8 + place
+        votes = [math.log((seen[c, 1] + 0.3) / (seen[c, 0] + 0.3)) for c in contexts]
+        logit = min(max(np.dot(weights[:, gate], votes), -12), 12)
+        logit += np.interp(logit, range(-12, 14), offsets[node])
+        return -math.log10(1 + math.exp(-logit if bit else logit))
+
+    scores = dict(rows(score_documents(make_docs(texts), model), "doc_id", "score").keys())
+    expected = {at: sum(log_chance(*step) for step in steps(text)) for at, text in enumerate(texts)}
+    assert scores == pytest.approx(expected, rel=1e-4)
+
+
 def test_unseen_contexts_get_no_evidence_however_many_others_were_seen(make_docs):
     # Random letters, made up for the test: nearly every window is a new one.
     random = Random(4)
