@@ -20,6 +20,7 @@ from stratokeep.llm.jaccard import jaccard_components
 from stratokeep.llm.packing import pack_sequences
 from stratokeep.llm.rows import one_row_per_id
 from stratokeep.llm.secret_scan import find_secrets, redact
+from stratokeep.llm.sharding import assign_shards, numbered_shards, write_shards
 from stratokeep.session import build_session
 from stratokeep.sinks.runs import Run
 from stratokeep.storage import Scratch, materialize
@@ -69,11 +70,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def publish(spark: SparkSession, sf_dir: str, output_dir: str) -> None:
-    """Publish the clean ``documents``, and the ``sequences`` of token ids that they pack into."""
+    """Publish the clean ``documents``, and their ``sequences`` of token ids, a folder per shard."""
     packing = queries.standard_codec(), queries.SEQUENCE_TOKENS, queries.END_OF_DOCUMENT
     with Scratch(spark, "pipeline") as scratch, Run(spark, output_dir) as output:
         docs = output.table("documents", _clean_documents(spark, sf_dir, scratch))
-        output.table("sequences", pack_sequences(docs, *packing))
+        sequences, shards = pack_sequences(docs, *packing), numbered_shards(queries.SHARDS)
+        placed = assign_shards(sequences, shards, key="sequence_id")
+        write_shards(placed, output.path("sequences"), key="sequence_id")
 
 
 def _clean_documents(spark: SparkSession, sf_dir: str, scratch: Scratch) -> DataFrame:
