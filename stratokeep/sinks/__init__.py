@@ -1 +1 @@
-"""Writers for job outputs: run folders, named files, manifests and keyed tables."""
+"""Writers for job outputs: run folders, manifests, job requests and tables in key buckets."""

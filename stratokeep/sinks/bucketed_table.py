@@ -22,9 +22,9 @@ class BucketedTable:
     A batch is a run that holds the new content of the partitions with a changed key, and notes in
     which run each partition now lies. A read is a plain scan of those partitions.
 
-    Without ``order``, a batch's rows replace all stored rows of their keys. With it, a key keeps
-    the one row, stored or new, that is greatest in these columns. ``key_buckets`` is by default
-    what the table has already; a batch that names another number rewrites the whole table with it.
+    Without ``order``, a batch's rows replace all stored rows of their keys. With it, a batch has
+    one row per key, which counts only if it is greater in these columns. ``key_buckets`` is by
+    default what the table has; a batch that names another number rewrites the whole table with it.
     """
 
     spark: SparkSession

@@ -74,6 +74,12 @@ def test_incomplete_deliveries_are_reported_and_never_opened(spark, prefix, deli
     assert rows(published_table(spark, output, "buckets_without_delivery")) == bag(("b",), ("d",))
 
 
+def test_checking_deliveries_loads_no_report_whole(spark, prefix, deliver, settings):
+    settings({"spark.sql.sources.binaryFile.maxLength": "1000"})
+    deliver("b/2024-01-28", {"1.csv": report("b", "v1") * 100})
+    assert read_inventory(spark, str(prefix)).count() == 100
+
+
 def test_of_two_weeks_in_the_services_own_layout_the_newer_is_read(spark, prefix, deliver):
     weeks = {"14": report("b", "old"), "21": report("b", "v1", latest="false") + report("b", "v2")}
     for day, content in weeks.items():
