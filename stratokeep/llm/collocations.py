@@ -1,19 +1,17 @@
 """Collocations: the phrases whose words occur together far more often than apart."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratokeep.llm.ngram_counts import NgramCounts, Sizes, count_ngrams
 from stratokeep.llm.rows import documents
+from stratokeep.operators.keyed import aggregate_by, join_on, with_position
 from stratokeep.operators.salting import HotKeys
 from stratokeep.storage import Scratch, materialize
 
 UNKNOWN_LANGUAGE = "und"
 SCORE_SCALE = 1_000_000
 
-# A heat of the ranking takes this many times the rows that it keeps.
-_HEAT_FACTOR = 64
-
 
 def mine_collocations(
     docs: DataFrame,
@@ -49,8 +47,8 @@ def mine_collocations(
             (F.size("part") > 1) & (100 * _exact("a") >= nested_percent * _exact("count"))
         )
         nested = nested.select(F.col("part").alias("ids")).distinct()
-        phrases = _scored(parts).join(nested, "ids", "left_anti").drop("ids")
-        best = _ranked(phrases, counts.ngrams.count(), top).join(counts.totals, "lang")
+        phrases = _scored(join_on(parts, nested, ["ids"], "left_anti"), max_words)
+        best = _ranked(scratch.table(phrases, "phrases"), top).join(counts.totals, "lang")
         columns = ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
         return materialize(best.select(columns), "collocations")
 
@@ -87,37 +85,30 @@ def _counted_parts(counts: NgramCounts, max_words: int) -> DataFrame:
     return HotKeys.find(parts, "part").join(parts, known, "part", "known", "ids")
 
 
-def _scored(parts: DataFrame) -> DataFrame:
+def _scored(parts: DataFrame, max_words: int) -> DataFrame:
     """Each candidate spelled out, with the ``score``, ``l`` and ``r`` of its weakest cut."""
-    start, width = F.col("start"), F.size("part")
+    start, end = F.col("start"), F.col("start") + F.size("part")
 
-    def in_order(wanted: Column, order: Column, value: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(wanted, F.struct(order, value))))[value]
+    def of_part(name: str, first: int, last: Column | int) -> Column:
+        return F.max(F.when((start == first) & (end == last), F.col(name)))
 
-    def cut(left: Column, place: Column) -> Column:
-        right = F.col("rests")[place]
-        score = cut_score("a", left, right).alias("score")
-        return F.struct(score, place.alias("place"), left.alias("l"), right.alias("r"))
+    def cut(place: int) -> Column:
+        left, right = of_part("count", 0, place), of_part("count", place, F.size("ids"))
+        fields = cut_score("a", left, right).alias("score"), F.lit(place).alias("place")
+        return F.when(right.isNotNull(), F.struct(*fields, left.alias("l"), right.alias("r")))
 
-    candidates = parts.groupBy("ids", "a").agg(
+    words = [of_part("word", place, place + 1) for place in range(max_words)]
+    return aggregate_by(
+        parts,
+        ["ids", "a"],
         F.max("lang").alias("lang"),
-        F.array_join(in_order(width == 1, start, "word"), " ").alias("phrase"),
-        in_order(start == 0, width, "count").alias("firsts"),
-        in_order(start + width == F.size("ids"), start, "count").alias("rests"),
-    )
-    weakest = candidates.withColumn("cut", F.array_min(F.transform("firsts", cut)))
-    return weakest.select("ids", "lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-
-
-def _ranked(phrases: DataFrame, most_phrases: int, top: int) -> DataFrame:
-    """Each language's ``top`` phrases, from heats of bounded size whose winners meet again."""
+        F.concat_ws(" ", *words).alias("phrase"),
+        F.array_min(F.array(*map(cut, range(1, max_words)))).alias("cut"),
+    ).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
 
-    def winners(rows: DataFrame, *heat: Column) -> DataFrame:
-        order = Window.partitionBy("lang", *heat).orderBy(F.desc("score"), F.desc("a"), "phrase")
-        return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
 
-    heats = most_phrases // (_HEAT_FACTOR * top)
-    while heats > 1:
-        phrases = winners(phrases, F.pmod(F.xxhash64("phrase"), F.lit(heats)))
-        heats //= _HEAT_FACTOR
-    return winners(phrases).withColumn("rank", F.col("rank").cast("long"))
+def _ranked(phrases: DataFrame, top: int) -> DataFrame:
+    """Each language's ``top`` phrases. No language is ranked by a single task."""
+    phrases = phrases.withColumn("order", F.struct(-F.col("score"), -F.col("a"), "phrase"))
+    ranked = with_position(phrases, "lang", "order", "rank").withColumn("rank", F.col("rank") + 1)
+    return ranked.where(F.col("rank") <= top)

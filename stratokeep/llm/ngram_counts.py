@@ -20,12 +20,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratokeep.llm.arrays import from_strings, offsets_of, row_numbers, to_lists
+from stratokeep.llm.arrays import from_strings, mix, offsets_of, row_numbers, to_lists
 from stratokeep.llm.batches import Batches, Columns, map_groups, map_partitions, text_chunks
 from stratokeep.llm.quotient_filter import FILTER_SCHEMA, Permutation, QuotientFilter, Tally
+from stratokeep.operators.keyed import join_on
 from stratokeep.storage import Scratch
 
 # The bytes that only part words, and those that also end a piece, which no n-gram spans.
@@ -85,13 +86,13 @@ def count_ngrams(
     full_rounds, rest = divmod(shard_bits, sizes.fan_bits)
     fans = [sizes.fan_bits] * full_rounds + [rest] * (rest > 0 or not full_rounds)
 
-    answers = vocabularies.join(words, ["lang", "word"]).select("parcel", "code", "id")
+    answers = join_on(vocabularies, words, ["lang", "word"]).select("parcel", "code", "id")
     coded = parcels.where(F.col("codes").isNotNull()).select("parcel", "codes")
     permutations = [Permutation(length, id_bits) for length in range(2, max_words + 1)]
     filters = map_groups(
-        coded.unionByName(answers, allowMissingColumns=True).withColumn("lane", _lane(shard_bits)),
+        coded.unionByName(answers, allowMissingColumns=True),
         ["parcel"],
-        partial(_count_parcels, permutations, fans[0]),
+        partial(_count_parcels, permutations, fans),
         _ROUTED_SCHEMA,
     )
     for fan in fans[1:]:
@@ -110,11 +111,6 @@ def _with_ids(words: DataFrame) -> DataFrame:
     return words.withColumn("id", (place - 1) * _NUMBERING_GROUPS + group)
 
 
-def _lane(shard_bits: int) -> Column:
-    """A parcel's random lane. Each round trades bits of the lane for bits of the keys."""
-    return F.pmod(F.xxhash64("parcel"), F.lit(1 << shard_bits))
-
-
 def _parcels(parcel_bytes: int, batches: Batches) -> Iterator[Columns]:
     for chunk in text_chunks(batches, parcel_bytes):
         words, continues, offsets = _split_pieces(chunk["text"])
@@ -160,10 +156,12 @@ def _spans(kind: pa.DataType, content: np.ndarray, offsets: np.ndarray) -> pa.Ar
 
 
 def _count_parcels(
-    permutations: list[Permutation], fan: int, batch: pa.RecordBatch, offsets: np.ndarray
+    permutations: list[Permutation], fans: list[int], batch: pa.RecordBatch, offsets: np.ndarray
 ) -> Iterator[Columns]:
     for start, end in pairwise(offsets):
         rows = batch[start:end]
+        # A parcel starts in a random lane. Each round trades bits of the lane for bits of the keys.
+        lane = int(mix(rows["parcel"][:1].to_numpy().view(np.uint64))[0]) % (1 << sum(fans))
         flagged = from_strings(rows["codes"].drop_null())[0].view("<u4")
         codes, continues = flagged >> 1, (flagged & 1).astype(bool)
         id_of = np.full(codes.max(initial=0) + 1, -1, np.int64)
@@ -175,9 +173,9 @@ def _count_parcels(
             length = permutation.length
             begins = begins[:-1] & extends[length - 1 :]
             columns = [ids[at : at + len(begins)][begins] for at in range(length)]
-            tally, lane = Tally.of(*permutation.keys(columns)), rows["lane"][0].as_py()
+            tally = Tally.of(*permutation.keys(columns))
             bits = permutation.head_bits, permutation.tail_bits
-            yield from _send(tally, *bits, fan, length=length, prefix=0, lane=lane)
+            yield from _send(tally, *bits, fans[0], length=length, prefix=0, lane=lane)
 
 
 def _send(

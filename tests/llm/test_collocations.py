@@ -88,7 +88,7 @@ def test_scores_are_exact_beyond_64_bits(spark):
         ({"min_count": 2, "top": 3}, Sizes(parcel_bytes=3000, shard_keys=1000, fan_bits=2)),
         ({"min_count": 2, "max_words": 6, "nested_percent": 90}, Sizes(shard_keys=4000)),
     ],
-    ids=["one shard", "rounds and heats", "keys over 64 bits"],
+    ids=["one shard", "several merging rounds", "keys over 64 bits"],
 )
 def test_the_result_equals_brute_force(make_docs, options, sizes):
     random, odd = Random(4), ["É", "é", "😀", "\uffff", "\xa0", "\x00", "A", "a a a a", "New York"]
