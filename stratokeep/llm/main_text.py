@@ -1,10 +1,12 @@
 """Reading a page's article out of its wrapper.
 
 The wrapper tells, over all pages of a site, where text varies and how much of it is links. The
-article is the element whose slots hold the most varying prose. Within it, boxes of fixed text,
-links, short notes or trailing records are the site's furniture. Tags and names that speak of menus,
-adverts and the like are further evidence, which matters most for sites of few pages. They never
-count against an element that holds the page's headline and most of its text, or its one article.
+article runs from its title to the end of the element whose slots hold the most varying prose.
+Within it, boxes of fixed text, links, short notes or trailing records are the site's furniture.
+
+Tags and names that speak of menus, adverts and the like are further evidence, which matters most
+for sites of few pages. They never count against an element that holds the page's headline and most
+of its text, or its one article.
 """
 
 import math
@@ -21,6 +23,8 @@ _FIXED_TEXT_WEIGHT = 0.01
 _SIGN_WEIGHT = 3
 # A box whose texts are on average this much shorter than paragraphs holds bylines or adverts.
 _NOTE_SHARE = 0.4
+# A line of fewer characters after the headline may be a byline, and need not begin the story.
+_SENTENCE_CHARS = 50
 
 
 @dataclass(slots=True, eq=False)
@@ -52,15 +56,12 @@ class _Element:
     def filled_texts(self) -> list[Node]:
         return [text for text in self.texts if text.blocks]
 
-    def lineage(self) -> list[Self]:
-        """This element and those around it, innermost first."""
-        elements = [self]
-        while elements[-1].parent:
-            elements.append(elements[-1].parent)
-        return elements
-
     def nearest(self, tag: str) -> Self | None:
-        return next((outer for outer in self.lineage() if outer.traits.tag == tag), None)
+        """This element or the innermost one around it that has the tag."""
+        element = self
+        while element and element.traits.tag != tag:
+            element = element.parent
+        return element
 
 
 def main_text(matched: Node) -> str:
@@ -76,14 +77,14 @@ def main_text(matched: Node) -> str:
     body = _densest(clean, homes, headline, threads)
     core = body.nearest("article") or _with_fellows(body)
     region = core if core.traits.tag == "article" else body.nearest("main") or core
-    inside = [element for element in clean if region.holds(element)]
-    kept = _without_furniture(inside, core, body, threads)
-    if not any(text.chars for _, text in kept):
+    titles = _titles(outline, region, headline)
+    start = min((title.first_block for title in titles), default=math.inf)
+    inside = [e for e in clean if region.holds(e) or start <= e.first_block < region.first_block]
+    texts = _without_furniture(inside, region, core, body, threads)
+    if not any(text.chars for text in texts):
         return ""
-    texts = [text for _, text in kept]
-    if not any(element.traits.tag == "h1" for element, _ in kept):
-        texts += _title(outline, region, min(text.blocks[0].number for text in texts))
-    return "\n".join(block.text for block in sorted(b for text in texts for b in text.blocks))
+    texts += [text for title in titles for text in title.filled_texts()]
+    return "\n".join(block.text for block in sorted({b for text in texts for b in text.blocks}))
 
 
 def _outline(matched: Node) -> list[_Element]:
@@ -133,6 +134,11 @@ def _is_fixed(text: Node) -> bool:
     return text.literal is not None and text.pages >= _PAGES_FOR_FIXED_TEXT
 
 
+def _mean_length(texts: list[Node]) -> float:
+    """The characters that the longest of these texts has on average, outside of links."""
+    return max((text.chars / text.occurrences for text in texts), default=0)
+
+
 def _varies(element: _Element) -> bool:
     return not all(map(_is_fixed, element.filled_texts()))
 
@@ -155,7 +161,8 @@ def _count_marks(outline: list[_Element], headline: _Element | None) -> None:
     for element in outline[1:]:
         known, parent = element.traits, element.parent
         marked = known.aside or (known.suspect and element not in around_article)
-        marked &= not (element in around_headline and 2 * element.chars > outline[0].chars)
+        central = element in around_headline or (known.content and not (headline or known.aside))
+        marked &= not (central and 2 * element.chars > outline[0].chars)
         element.marks = parent.marks + marked
         element.header_marks = parent.header_marks + (marked and known.header)
 
@@ -163,27 +170,35 @@ def _count_marks(outline: list[_Element], headline: _Element | None) -> None:
 def _threads(
     clean: list[_Element], homes: list[_Element], headline: _Element | None
 ) -> set[_Element]:
-    """The boxes of nothing but plain paragraphs that follow the box in which the story begins.
+    """The boxes of nothing but one repeated kind of text that follow the start of the story.
 
-    The story begins with the first paragraph after the headline. Within its article element there
-    are no threads, and within the main element only boxes without any name.
+    The story begins with the first paragraph after the headline, unless that is a byline or its box
+    is named as a preamble. Within its article element there are no threads. Within the main element
+    a thread has no name at all, and follows a story whose box has the headline too.
     """
     articles = (element for element in clean if element.traits.tag == "article")
     if not (start := headline or next(articles, None)):
         return set()
     paragraphs = [element for element in clean if element.node.label == "p" and _varies(element)]
     lead = next((p for p in paragraphs if p.first_block >= start.first_block), None)
-    if not lead:
+    if not lead or lead.home.traits.preamble:
         return set()
-    article, main = lead.nearest("article"), lead.nearest("main")
+    story, article, main = lead.home, lead.nearest("article"), lead.nearest("main")
+    length = math.inf if article else _mean_length(story.prose)
 
     def is_thread(box: _Element) -> bool:
-        if (article and article.holds(box)) or (main and main.holds(box) and box.traits.named):
+        known = box.traits
+        if box.first_block <= lead.first_block or (article and article.holds(box)):
+            return False
+        if main and main.holds(box) and (known.named or start.home is not story or story is main):
             return False
-        parts, known = box.node.parts, box.traits
-        plain = known.tag == "div" and [(p.label, p.repeated) for p in parts] == [("p", True)]
-        fellow = known.named and box.node.label == lead.home.node.label
-        return plain and not known.content and not fellow and box.first_block > lead.first_block
+        slots = [text for text in box.prose if not _is_fixed(text)]
+        plain = len(slots) == 1 and slots[0].occurrences > box.node.occurrences
+        fellow = known.named and box.node.label == story.node.label
+        if known.tag == "section" or len(box.prose) > 1:
+            fellow |= story.holds(box) or story.traits.tag == "section"
+        byline = length < min(_SENTENCE_CHARS, _NOTE_SHARE * _mean_length(slots))
+        return plain and not (known.content or fellow or byline)
 
     return set(filter(is_thread, homes))
 
@@ -193,6 +208,7 @@ def _densest(
 ) -> _Element:
     """The page's element that has, over the site, the most prose directly in it."""
     headed = {e.home for e in clean if e is headline or e.traits.tag == "h1"}
+    headed = {home.parent if home.traits.preamble else home for home in headed}
 
     def merit(element: _Element) -> float:
         fixed = sum(text.chars for text in element.prose if _is_fixed(text))
@@ -200,6 +216,7 @@ def _densest(
         near = [outer for outer in (element, element.parent) if outer and outer.parent]
         signs = sum(outer.traits.content - outer.traits.suspect for outer in near)
         signs += (element in headed or not headed.isdisjoint(near)) - 3 * (element in threads)
+        signs -= 2 * element.traits.preamble
         # Fixed text can be the article only if all of the site's pages are copies.
         story = element in headed or element.traits.tag == "article"
         weighed = varying * _SIGN_WEIGHT**signs + fixed * (1 if story else _FIXED_TEXT_WEIGHT)
@@ -228,8 +245,8 @@ def _is_box(element: _Element) -> bool:
 
 
 def _without_furniture(
-    inside: list[_Element], core: _Element, body: _Element, threads: set[_Element]
-) -> list[tuple[_Element, Node]]:
+    inside: list[_Element], region: _Element, core: _Element, body: _Element, threads: set[_Element]
+) -> list[Node]:
     """All plain running text of the core, and those other texts that read like the article."""
     boxes: dict[_Element, _Element] = {}
     in_records = set()
@@ -238,7 +255,7 @@ def _without_furniture(
             boxes[element] = element
         elif element.parent in boxes:
             boxes[element] = boxes[element.parent]
-        if element.parent in in_records or (element in boxes and _is_record(element.node)):
+        if element.parent in in_records or (element in boxes and _is_record(element)):
             in_records.add(element)
     texts = [(element, text) for element in inside for text in element.filled_texts()]
     plain = [(e, text) for e, text in texts if e not in boxes and core.holds(e)]
@@ -247,7 +264,7 @@ def _without_furniture(
     varies = sum(-t.chars if _is_fixed(t) else t.chars for e, t in texts if core.holds(e)) > 0
     # A box stands out only where the article's own paragraphs need none.
     paragraphs = [text for element, text in plain if element.traits.tag not in HEADINGS]
-    longest = max((text.chars / text.occurrences for text in paragraphs), default=0)
+    longest = _mean_length(paragraphs)
     end = max((block.number for text in paragraphs for block in text.blocks), default=math.inf)
 
     def is_furniture(element: _Element, text: Node) -> bool:
@@ -257,6 +274,8 @@ def _without_furniture(
         apart = box and box.traits.named and not box.traits.content
         short = text.chars < _NOTE_SHARE * longest * text.occurrences
         note = apart and short and (tag == "div" or (tag == "p" and stock_phrase))
+        if not (region.holds(element) or tag in HEADINGS or (box and box.traits.content)):
+            note = note or (short and text.chars < _SENTENCE_CHARS * text.occurrences)
         comment = element in in_records or (element.home in threads and element.home is not body)
         trailing = comment and text.blocks[0].number > end
         return (varies and _is_fixed(text)) or links or note or trailing
@@ -270,27 +289,35 @@ def _without_furniture(
         if element.traits.tag in CAPTION_TAGS and boxes.get(element) in used
         if varies and _is_fixed(text) and not text.link_chars and element not in in_records
     ]
-    return plain + kept + labels
+    return [text for _, text in plain + kept + labels]
 
 
-def _is_record(node: Node) -> bool:
+def _is_record(element: _Element) -> bool:
     """Whether an element repeats with fields, as comments have authors, and is not a section."""
+    node = element.node
     tags = {traits(part.label).tag for part in node.parts}
-    return node.repeated and len(node.parts) > 1 and "div" in tags and tags.isdisjoint(HEADINGS)
-
-
-def _title(outline: list[_Element], region: _Element, first_block: int) -> list[Node]:
-    """The article's title, if it stands in a header of the article or just before it."""
+    fields = len(node.parts) > 1 and not tags.isdisjoint(("div", "h5", "h6"))
+    return node.repeated and fields and tags.isdisjoint(("h1", "h2", "h3", "h4"))
+
+
+def _titles(outline: list[_Element], region: _Element, headline: _Element | None) -> list[_Element]:
+    """The headings in the article's own headers, and its title if that stands before it."""
+    headings = [e for e in outline if e.traits.tag in HEADINGS and e.marks == e.header_marks]
+    # Outside an article element, a header may be the whole site's.
+    own = [
+        element
+        for element in filter(region.holds, headings)
+        if not element.marks or region.traits.tag == "article" or region.parent and _varies(element)
+    ]
+    in_headers = [element for element in own if element.marks]
+    if any(element.traits.tag == "h1" for element in own):
+        return in_headers
     vicinity = region.parent if region.parent and region.parent.parent else region
-
-    def is_title(element: _Element) -> bool:
-        if element.marks > element.header_marks or element.first_block >= first_block:
-            return False
-        if region.holds(element):
-            return bool(element.marks and region.parent) and element.traits.tag in HEADINGS
-        near = not element.marks or vicinity.holds(element)
-        return element.traits.tag == "h1" and near and _varies(element)
-
-    titles = [element for element in outline if is_title(element) and element.filled_texts()]
-    best = max(titles, key=lambda e: (e.traits.tag == "h1", e.first_block), default=None)
-    return best.filled_texts() if best else []
+    earlier = [
+        element
+        for element in headings
+        if element is headline or (element.traits.tag == "h1" and _varies(element))
+        if element.first_block < region.first_block
+        if not element.marks or vicinity.holds(element)
+    ]
+    return in_headers + sorted(earlier, key=lambda element: element.first_block)[-1:]

@@ -21,7 +21,8 @@ _NOISE_TAGS = frozenset(
     "nav header footer aside form dialog menu button select label object audio video canvas".split()
 )
 # Words in class names, ids and roles: for adverts, for other furniture, and those that may as well
-# name a topic. Then the words that only say where or what shape a thing is, and words for content.
+# name a topic, as most do on a section. Then the words that only say where or what shape a thing
+# is, words for content, and words for what leads an article in.
 _ADVERT_WORDS = frozenset("ad ads advert adverts advertisement sponsored".split())
 _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     """promo nav navbar breadcrumb breadcrumbs pagination pager toolbar topbar masthead footer
@@ -32,14 +33,17 @@ _NOISE_WORDS = _FURNITURE_WORDS | frozenset(
     cookie cookies consent notice alert modal subscribe login share sharing social
     comment reply replies hidden""".split()
 )
+_SECTION_NOISE_WORDS = _FURNITURE_WORDS | frozenset("comment reply replies related share".split())
 _LAYOUT_WORDS = frozenset(
     """site page top bottom left right side inner outer primary secondary global mobile
     area bar block box container panel section slot unit wrap wrapper
     button buttons form icons item items link links list articles posts stories""".split()
 )
 _CONTENT_WORDS = frozenset(
-    "article articlebody main content post entry story body text intro lead summary caption".split()
+    """article articlebody main content post entry story body text
+    intro lead summary caption quote pullquote""".split()
 )
+_PREAMBLE_WORDS = frozenset("head heading headline hero title intro lead summary teaser".split())
 # Class names such as has-sidebar, tag-social or text-center say nothing about what an element is.
 _QUALIFIERS = ("has-", "is-", "no-", "with-", "without-", "tag-", "category-", "text-", "align")
 _HIDDEN = "hidden"
@@ -86,6 +90,7 @@ class Traits(NamedTuple):
     aside: bool
     suspect: bool
     header: bool
+    preamble: bool
     content: bool
 
 
@@ -106,11 +111,13 @@ def traits(label: str) -> Traits:
         suspect = any(name <= _ADVERT_WORDS for name in telling)
     else:
         cores = [name - _LAYOUT_WORDS - _CONTENT_WORDS for name in telling]
-        suspect = any(core and core <= _NOISE_WORDS for core in cores)
+        noise = _SECTION_NOISE_WORDS if tag == "section" else _NOISE_WORDS
+        suspect = any(core <= _NOISE_WORDS and not core.isdisjoint(noise) for core in cores)
         if tag == "div" and not any(name <= _CONTENT_WORDS for name in telling):
             suspect |= not words.isdisjoint(_FURNITURE_WORDS)
     aside, content = tag in _NOISE_TAGS or _HIDDEN in names, not words.isdisjoint(_CONTENT_WORDS)
-    return Traits(tag, bool(telling), aside, suspect, "header" in words, content)
+    preamble = not words.isdisjoint(_PREAMBLE_WORDS)
+    return Traits(tag, bool(telling), aside, suspect, "header" in words, preamble, content)
 
 
 def parse_page(page: str) -> Node:
@@ -226,6 +233,8 @@ def _label(tag: str, attributes: str) -> str:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
     names = _SERIAL_NUMBER.sub("", _CAMEL_HUMP.sub("-", names)).lower()
+    if tag in _BLOCK_TAGS and values.get("role") in ("main", "article"):
+        tag = values["role"]
     if "hidden" in values or _INVISIBLE.search(values.get("style", "").lower()):
         names += f" {_HIDDEN}"
     return ".".join([tag, *sorted(set(re.findall(r"[\w-]+", names)))])

@@ -130,6 +130,8 @@ def _result(steps: _Steps) -> Node | list[Node]:
 
 def _fold(parts: list[Node]) -> _Steps:
     for singles_only in (True, False):
+        if len({part.label for part in parts if not part.is_group}) == len(parts):
+            break
         folded: list[Node] = []
         # By label, the places of the parts and groups that end in it: where a turn may have ended.
         ends: dict[str, list[int]] = defaultdict(list)

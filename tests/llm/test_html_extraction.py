@@ -197,6 +197,28 @@ MISLEADING = {
         "<div class=q1><h2>{title}</h2><p>{a}</p><div><p>{b}<p>{c}<p>{d}<p>{b} {c}</div></div>",
         "{title}|{a}",
     ),
+    "comments under a heading": (
+        """<div class=q1><h1>{title}</h1><p>{a}</p></div>
+        <div class=q2><h3>Your say</h3><ul><li>{b}<li>{c}<li>{d}<li>{b} {c}</ul></div>""",
+        "{title}|{a}",
+    ),
+    "comments after a tiny article": (
+        "<article><p>{few}</p></article><section><p>{b}<p>{c}<p>{d}<p>{b} {c}</section>",
+        "{few}",
+    ),
+    "byline before a plain body": (
+        "<div><h1>{title}</h1><p>By {few}</p></div><div><p>{a}<p>{b}<p>{c}</div>",
+        "{title}|{a}|{b}|{c}",
+    ),
+    "lead apart from the body": (
+        "<div class=hero><h2>{title}</h2><p>{a}</p></div><div class=q2><p>{b}<p>{c}</div>",
+        "{title}|{a}|{b}|{c}",
+    ),
+    "headers of sections": (
+        f"""<div role=article>{STORY}
+        <section id=menu><header><h2>{{few}}</h2></header><p>{{c}}</p></section></div>""",
+        "{title}|{a}|{b}|{few}|{c}",
+    ),
     "comments as articles": (
         f"<div>{STORY}</div><div id=comments>{'<article><p>{c} {d} {c} {d}</article>' * 2}</div>",
         "{title}|{a}|{b}",
