@@ -1,50 +1,109 @@
-"""Collision counting over query-centred windows (QALSH; Huang et al., 2015), for one tile."""
+"""Collision counting over query-centred windows (QALSH; Huang et al., 2015), for one tile.
+
+One window holds about a third of all points, so the projections are searched in bands of a few.
+The points are sorted by their slab on all but one projection of a band, and then along the last.
+A query's windows on the whole band then lie in a few short stretches of that order. Only pairs from
+those stretches are counted, and each only while it can still reach the needed count.
+"""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import product
 from typing import Self
 
 import numpy as np
+from numpy.polynomial.polynomial import polypow
+
+from stratokeep.llm.arrays import ranges
+
+type Pairs = tuple[np.ndarray, np.ndarray]
 
 # Half a window, in units of the distance between two unit vectors at the threshold.
 _REACH = 1.6
+_WIDEST_BAND = 4
+# Bounds the pairs in memory where all points of a tile are close.
+_QUERIES_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
 class CollisionCounter:
-    """Proposes pairs that lie within ``reach`` of each other on ``needed`` of the projections."""
+    """Proposes pairs that lie within ``reach`` on ``needed`` projections, and on a whole band."""
 
-    projections: int
+    bands: int
+    band_width: int
     reach: float
     needed: int
 
     @classmethod
     def calibrated(cls, threshold: float, recall: float, projections: int) -> Self:
-        """Demand the most collisions that a pair at the threshold has with a chance of ``recall``.
+        """The widest bands and most collisions that a pair at the threshold has with ``recall``.
 
         On a Gaussian direction, the gap between two vectors is normal with their distance as its
         deviation, so the number of collisions is binomial. Closer pairs only collide more.
         """
         hit = math.erf(_REACH / math.sqrt(2))
-        chances = [
-            math.comb(projections, hits) * hit**hits * (1 - hit) ** (projections - hits)
-            for hits in range(projections)
-        ]
-        needed = sum(missed <= 1 - recall for missed in accumulate(chances))
-        return cls(projections, _REACH * math.sqrt(2 - 2 * threshold), needed)
-
-    def candidates(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-        """For each query and point, both unit vectors, whether they collide often enough."""
-        directions = np.random.default_rng(0).standard_normal((self.projections, points.shape[1]))
-        rank_type = np.min_scalar_type(2 * len(points))
-        collisions = np.zeros((len(queries), len(points)), np.min_scalar_type(self.projections))
-        ranks = np.empty(len(points), rank_type)
-        for centres, line in zip(directions @ queries.T, directions @ points.T):
-            order = np.argsort(line)
-            ranks[order] = np.arange(len(points))
-            first = line[order].searchsorted(centres - self.reach).astype(rank_type)
-            end = line[order].searchsorted(centres + self.reach, "right").astype(rank_type)
-            # A rank before the window wraps around to a large number, so one comparison will do.
-            collisions += ranks - first[:, None] < (end - first)[:, None]
-        return collisions >= self.needed
+        for width in range(min(_WIDEST_BAND, projections), 0, -1):
+            bands, in_band = projections // width, polypow([1 - hit, hit], width)
+            chances, no_whole_band = polypow(in_band, bands), polypow(in_band[:-1], bands)
+            chances[: len(no_whole_band)] -= no_whole_band
+            if reached := np.count_nonzero(np.cumsum(chances[::-1]) >= recall):
+                return cls(bands, width, _REACH * math.sqrt(2 - 2 * threshold), int(reached) - 1)
+        raise ValueError(f"{projections} projections cannot reach a recall of {recall}")
+
+    def candidates(self, queries: np.ndarray, points: np.ndarray | None = None) -> Pairs:
+        """The places of the queries and points, both unit vectors, that collide often enough.
+
+        Without ``points``, the pairs are those among the queries, each in one direction only.
+        """
+        centres = self.project(queries)
+        lines = centres if points is None else self.project(points)
+        found = [(np.empty(0, np.int64),) * 2]
+        for band in range(self.bands):
+            pairs = self.in_windows(centres[band], lines[band], one_way=points is None)
+            found += [self._counted(centres, lines, band, *some) for some in pairs]
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def project(self, vectors: np.ndarray) -> np.ndarray:
+        """The vectors' places in units of ``reach``, by band, projection and vector."""
+        shape = self.bands, self.band_width, vectors.shape[1]
+        return np.random.default_rng(0).standard_normal(shape) @ vectors.T / self.reach
+
+    @staticmethod
+    def in_windows(centres: np.ndarray, lines: np.ndarray, one_way: bool) -> Iterator[Pairs]:
+        """The pairs to visit for one band, among them all that collide on the whole band."""
+        if not (centres.size and lines.size):
+            return
+        # Slabs are laid end to end on one line, too far apart for a window to span two.
+        extent = 2 * math.ceil(max(np.abs(centres).max(), np.abs(lines).max())) + 4
+        strides = float(extent) ** np.arange(len(lines) - 1, 0, -1)
+        at, keys = (strides @ np.floor(side[:-1]) + side[-1] for side in (centres, lines))
+        neighbours = np.array([strides @ step for step in product((-1, 0, 1), repeat=len(strides))])
+        neighbours = neighbours[neighbours >= 0] if one_way else neighbours
+        keys = keys[order := np.argsort(keys)]
+        by_place = order if one_way else np.argsort(at)
+        for ranks in np.array_split(np.arange(len(at)), math.ceil(len(at) / _QUERIES_AT_ONCE)):
+            middles = neighbours[:, None] + at[some := by_place[ranks]]
+            starts, ends = keys.searchsorted(middles - 1), keys.searchsorted(middles + 1, "right")
+            starts = np.maximum(starts, ranks + 1) if one_way else starts
+            window, place = ranges(starts.ravel(), ends.ravel())
+            yield np.tile(some, len(neighbours))[window], order[place]
+
+    def _counted(
+        self, centres: np.ndarray, lines: np.ndarray, band: int, here: np.ndarray, there: np.ndarray
+    ) -> Pairs:
+        """The pairs that have enough collisions, and whose first whole band is this one."""
+
+        def misses(other: int, width: int) -> np.ndarray:
+            gaps = centres[other, :width].take(here, 1) - lines[other, :width].take(there, 1)
+            return (np.abs(gaps, out=gaps) > 1).sum(axis=0, dtype=np.int16)
+
+        # The windows are exact on the band's last projection.
+        alive = np.flatnonzero(misses(band, self.band_width - 1) == 0)
+        here, there = here.take(alive), there.take(alive)
+        spare = np.full(len(here), self.bands * self.band_width - self.needed, np.int16)
+        for other in [*range(band), *range(band + 1, self.bands)]:
+            missed = misses(other, self.band_width)
+            alive = np.flatnonzero((missed <= spare) & (missed >= (other < band)))
+            here, there, spare = here.take(alive), there.take(alive), (spare - missed).take(alive)
+        return here, there

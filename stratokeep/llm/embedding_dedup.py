@@ -1,7 +1,7 @@
 """Near-duplicate vectors, found by counting collisions on sorted one-dimensional projections.
 
-``collisions`` proposes the pairs, and each is verified by its cosine in double precision. Any one
-window holds a fixed share of all points, so counting alone would cost the square of a label's size.
+``collisions`` proposes the pairs, and each is verified by its cosine in double precision. Its
+windows hold a fixed share of all points, so counting alone would cost the square of a label's size.
 A large label is therefore cut into cells by random hyperplanes, as many times over as the wanted
 recall needs, and collisions are counted within each cell. A pair counts in the first cell that it
 shares. A crowded cell is cut into tiles, which lose no pair.
@@ -22,6 +22,7 @@ from stratokeep.llm.batches import Batches, Columns, map_groups, map_partitions
 from stratokeep.llm.collisions import CollisionCounter
 from stratokeep.llm.components import LINK_SUMMARY, merge_link_summaries, summarize_links
 from stratokeep.llm.rows import one_row_per_id, split_groups, with_tiles
+from stratokeep.operators.key_filter import narrowed_to
 from stratokeep.storage import Scratch, materialize
 
 # Each cutting shuffles a copy of the vectors, so only some are under way at a time.
@@ -65,8 +66,8 @@ def near_duplicate_vectors(
             for first in range(0, cuttings, _CUTTINGS_PER_PASS)
         ]
         links = merge_link_summaries(scratch, reduce(DataFrame.union, passes))
-        outcomes = classes.join(links, "id", "left")
-        linked = usable.join(outcomes, ["label", "embedding"]).select(
+        outcomes = _class_members(usable, classes).join(links, "id", "left")
+        linked = outcomes.select(
             "vec_id",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("component", "id").alias("component_id"),
@@ -76,6 +77,14 @@ def near_duplicate_vectors(
         return materialize(result.withColumn("kept", kept), "near-duplicate-vectors")
 
 
+def _class_members(usable: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each vec_id with its class's ``id`` and ``copies``; only copies are shuffled to find it."""
+    alike, copied = ["label", "embedding"], F.col("copies") > 1
+    copies = narrowed_to(usable, classes.where(copied), alike).join(classes.where(copied), alike)
+    alone = classes.where(~copied).select("id", "id", "copies")
+    return copies.select("vec_id", "id", "copies").union(alone)
+
+
 def _is_usable() -> Column:
     finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
     nonzero = F.exists("embedding", lambda component: component != 0)
@@ -133,11 +142,12 @@ def _link(
         vectors, part = _unit_vectors(tile), tile["part"].to_numpy()
         low, high = tile["low_part"][0].as_py(), tile["high_part"][0].as_py()
         queries, points = np.flatnonzero(part == low), np.flatnonzero(part == high)
-        proposed = counter.candidates(vectors[queries], vectors[points])
-        for earlier in tile["cells"].flatten().to_numpy().reshape(len(tile), -1).T:
-            proposed &= earlier[queries, None] != earlier[points]
-        here, there = np.nonzero(np.triu(proposed, 1) if low == high else proposed)
+        here, there = counter.candidates(vectors[queries], vectors[points] if low < high else None)
         here, there = queries[here], points[there]
+        first_meeting = np.ones(len(here), bool)
+        for earlier in tile["cells"].flatten().to_numpy().reshape(len(tile), -1).T:
+            first_meeting &= earlier[here] != earlier[there]
+        here, there = here[first_meeting], there[first_meeting]
         close = _cosines(vectors, here, there) >= threshold
         ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
         yield summarize_links(ids, copies, here[close], there[close])
