@@ -19,7 +19,8 @@ from stratokeep.storage import Scratch
 from stratokeep.streaming.arrivals import file_reader, start
 
 _EVENT_SCHEMA = ", ".join(f"{name} string" for name in EVENT)
-_PLAN_SCHEMA = "bucketname string, key string, version string, conflict boolean, `delete` boolean"
+# An object has a row for its decision, and one for each event that this rests on.
+_PLAN_SCHEMA = f"{_EVENT_SCHEMA}, conflict boolean, `delete` boolean"
 _HOURS_SCHEMA = """
     bucketname string, hour_start timestamp, creates bigint, deletes bigint, alert boolean"""
 
@@ -82,10 +83,10 @@ def tracked_state(spark: SparkSession, output_dir: str) -> DataFrame:
     return object_state.flatten_state(state_table(spark, output_dir).read())
 
 
-def _by_object(
-    spark: SparkSession, location: str, schema: str, key_buckets: int | None = None
+def _plan_table(
+    spark: SparkSession, output_dir: str, key_buckets: int | None = None
 ) -> BucketedTable:
-    return BucketedTable(spark, location, schema, OBJECT, key_buckets=key_buckets)
+    return BucketedTable(spark, f"{output_dir}/plan", _PLAN_SCHEMA, OBJECT, key_buckets=key_buckets)
 
 
 def track_recovery_plan(
@@ -105,21 +106,20 @@ def track_recovery_plan(
     again for just the objects that it touches, which adds, changes or withdraws their actions.
     """
     check_time(snapshot_time)
-    plan = _by_object(spark, f"{output_dir}/plan", _PLAN_SCHEMA, key_buckets)
-    evidence = _by_object(spark, f"{output_dir}/deciding_events", _EVENT_SCHEMA, key_buckets)
-    planned_for = evidence.last_notes().get("snapshot_time", snapshot_time)
+    plan = _plan_table(spark, output_dir, key_buckets)
+    planned_for = plan.last_notes().get("snapshot_time", snapshot_time)
     if planned_for != snapshot_time:
         raise ValueError(f"{output_dir} holds a plan for {planned_for}; use another folder")
 
     def replan(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch finds the same deciding events, whether or not they are stored already.
-        known = evidence.rows_of(batch).unionByName(batch)
+        known = plan.rows_of(batch).where("eventtime IS NOT NULL").select(EVENT).union(batch)
         with Scratch(spark, "replan") as scratch:
             deciding = object_state.deciding_events(known, snapshot_time).distinct()
             deciding = scratch.table(deciding, "deciding")
-            evidence.upsert(deciding, batch_id, snapshot_time=snapshot_time)
             decisions = recovery.decide(recovery.version_claims(deciding, snapshot_time))
-            plan.upsert(decisions.select(recovery.DECISION), batch_id)
+            decisions = decisions.select(recovery.DECISION)
+            changes = deciding.unionByName(decisions, allowMissingColumns=True)
+            plan.upsert(changes, batch_id, snapshot_time=snapshot_time)
 
     events = load_events(file_reader(spark, files_per_batch), landing_dir, log_format)
     return start(spark, events.select(EVENT).writeStream.foreachBatch(replan), output_dir, interval)
@@ -127,7 +127,8 @@ def track_recovery_plan(
 
 def tracked_plan(spark: SparkSession, output_dir: str) -> DataFrame:
     """The plan of ``track_recovery_plan``: action, bucketname, key, version."""
-    return recovery.planned_actions(_by_object(spark, f"{output_dir}/plan", _PLAN_SCHEMA).read())
+    decisions = _plan_table(spark, output_dir).read().where("eventtime IS NULL")
+    return recovery.planned_actions(decisions)
 
 
 def _hours_table(
