@@ -54,7 +54,7 @@ def load_event_files(lake: Lake, output_dir: str) -> DataFrame:
     first, last = span.get["first"], span.get["last"]
     log = in_dates(log, first, last).where(F.col("eventtime").between(first, last)).drop(EVENT_DATE)
     new_events = log_upkeep.unseen_events(lines.where(defect.isNull()), log)
-    new_events = new_events.withColumn("received_at", F.current_timestamp())
+    new_events = _as_received(new_events)
     quarantine = lines.where(defect.isNotNull()).select(*LINE_ORDER, "defect", "line")
     with Run(spark, output_dir) as run:
         run.report("quarantine", quarantine)
@@ -112,11 +112,15 @@ def complete_log(lake: Lake, output_dir: str, *, source_address: str) -> str:
     log = with_loaded_events(lake.table("object_events"), loads).drop(EVENT_DATE)
     new_events = log_upkeep.unlogged_events(made, log.where(F.col("sequencer").isNull()))
     with Run(spark, loads) as run:
-        new_events = new_events.withColumn("received_at", F.current_timestamp())
-        run.table("events", new_events.select(log.columns))
+        run.table("events", _as_received(new_events).select(log.columns))
     return loads
 
 
+def _as_received(events: DataFrame) -> DataFrame:
+    """Events for a load. In time order, Parquet's statistics skip them until they are compacted."""
+    return events.withColumn("received_at", F.current_timestamp()).sortWithinPartitions("eventtime")
+
+
 def compact_log(lake: Lake, output_dir: str, *, horizon: str) -> DataFrame:
     """Publish a new log table with only what recoveries to the horizon or later need.
 

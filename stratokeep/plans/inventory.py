@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stratokeep.sinks.runs import Run
-from stratokeep.sources import deliveries
-from stratokeep.sources.inventory import read_deliveries
+from stratokeep.sources.deliveries import inventory_files, survey_deliveries
+from stratokeep.sources.inventory import Inventory, read_deliveries
 
 
 def load_deliveries(spark: SparkSession, prefix: str, output_dir: str) -> DataFrame:
@@ -14,9 +14,9 @@ def load_deliveries(spark: SparkSession, prefix: str, output_dir: str) -> DataFr
     Incomplete deliveries are reported with the reason, and so are buckets without a complete one.
     Other jobs take the table ``listing`` as their input ``object_versions``.
     """
-    files = deliveries.inventory_files(spark, prefix)
+    files = inventory_files(spark, prefix)
     with Run(spark, output_dir) as run:
-        surveyed = run.table("deliveries", deliveries.survey_deliveries(files))
-        run.report("incomplete_deliveries", deliveries.incomplete_deliveries(surveyed))
-        run.report("buckets_without_delivery", deliveries.buckets_without_delivery(files, surveyed))
-        return run.table("listing", read_deliveries(surveyed))
+        deliveries = run.table("deliveries", survey_deliveries(files))
+        for name, gap in Inventory(prefix, files, deliveries).gaps().items():
+            run.report(name, gap)
+        return run.table("listing", read_deliveries(deliveries))

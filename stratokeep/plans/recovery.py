@@ -167,21 +167,37 @@ def load_and_recover(
 
 
 def recover_from_inventory(
-    lake: Lake, snapshot_time: str, output_dir: str, *, encode_keys: bool = False
+    lake: Lake,
+    snapshot_time: str,
+    output_dir: str,
+    *,
+    encode_keys: bool = False,
+    rows_per_part: int = ROWS_PER_PART,
+    batch_role: str | None = None,
+    delete_function: str | None = None,
+    report_bucket: str | None = None,
+    dry_run: bool = False,
 ) -> DataFrame:
     """Write the manifests that roll versioned buckets back, from the version listing alone.
 
-    The listing is the lake's table, or the CSV reports that the input ``inventory_reports`` names;
-    of weekly deliveries, each bucket's latest complete one counts. Deletes of objects without
-    history are reported too, as their old versions may have expired.
+    The listing is the lake's table, or the CSV reports that the input ``inventory_reports`` names.
+    Of weekly deliveries, each bucket's latest complete one counts; buckets that have none, or none
+    since the snapshot, are reported. So are deletes of objects without history, as their old
+    versions may have expired. The options are those of a recovery from the log.
     """
-    listing, known_buckets = lake.table("object_versions"), lake.table("storage_buckets")
-    plan = versions.rollback_actions(listing, known_buckets, snapshot_time)
-    with ManifestRun(lake.spark, output_dir, RECOVERY) as run:
+    check_time(snapshot_time)
+    jobs = BatchJobs(batch_role, delete_function, report_bucket, dry_run) if batch_role else None
+    output = _Output(rows_per_part=rows_per_part, encode_keys=encode_keys, jobs=jobs)
+    inventory = lake.inventory()
+    listing = inventory.versions() if inventory else lake.table("object_versions")
+    plan = versions.rollback_actions(listing, lake.table("storage_buckets"), snapshot_time)
+    with ManifestRun(lake.spark, output_dir, RECOVERY, dry_run=dry_run) as run:
         run.summary["snapshot_time"] = snapshot_time
+        for name, gap in (inventory.gaps(snapshot_time) if inventory else {}).items():
+            run.report(name, gap)
         plan = run.table("plan", plan)
         run.report("deletes_without_history", plan.where("no_history").select(OBJECT))
-        _Output(encode_keys=encode_keys).write(run, plan)
+        output.write(run, plan)
     return plan
 
 
@@ -194,12 +210,21 @@ def recover_by_tag(
     tag_value: str,
     skip_conflicts: bool = False,
     encode_keys: bool = False,
+    rows_per_part: int = ROWS_PER_PART,
+    batch_role: str | None = None,
+    delete_function: str | None = None,
+    report_bucket: str | None = None,
+    dry_run: bool = False,
 ) -> Recovery:
-    """Recover the versioned buckets that carry a tag, and report the unversioned ones."""
-    log = lake.log_back_to(snapshot_time)
+    """Recover the versioned buckets that carry a tag, and report the unversioned ones.
+
+    The other options are those of a recovery of all buckets.
+    """
+    jobs = BatchJobs(batch_role, delete_function, report_bucket, dry_run) if batch_role else None
+    output = _Output(rows_per_part=rows_per_part, encode_keys=encode_keys, jobs=jobs)
     tagged = buckets.buckets_by_tag(lake.table("storage_buckets"), tag_key, tag_value)
-    events, output = buckets.in_versioned_buckets(log, tagged), _Output(encode_keys=encode_keys)
-    with ManifestRun(lake.spark, output_dir, RECOVERY) as run:
+    events = buckets.in_versioned_buckets(lake.log_back_to(snapshot_time), tagged)
+    with ManifestRun(lake.spark, output_dir, RECOVERY, dry_run=dry_run) as run:
         run.report("refused_buckets", buckets.unversioned_buckets(tagged))
         return _write_recovery(run, events, snapshot_time, skip_conflicts, output)
 

@@ -2,7 +2,9 @@
 
 import logging
 import re
+from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from stratokeep.session import changed_settings, listing_settings
 from stratokeep.sources.csv_format import csv_reader
 from stratokeep.sources.deliveries import (
     buckets_without_delivery,
+    incomplete_deliveries,
     inventory_files,
     survey_deliveries,
 )
@@ -23,6 +26,47 @@ logger = logging.getLogger(__name__)
 INVENTORY_MODES = ["All", "Current"]
 
 
+@dataclass(frozen=True)
+class Inventory:
+    """The reports under a prefix. Without dated ``deliveries``, its CSV files are one report."""
+
+    prefix: str
+    files: DataFrame
+    deliveries: DataFrame | None
+
+    @classmethod
+    def open(cls, spark: SparkSession, prefix: str) -> Self:
+        """List the prefix, and check any deliveries against their manifests."""
+        files = inventory_files(spark, prefix)
+        dated = files.agg(F.count("folder")).first()[0]
+        deliveries = materialize(survey_deliveries(files), "deliveries") if dated else None
+        return cls(prefix, files, deliveries)
+
+    def versions(self) -> DataFrame:
+        """The listing, with the schema of ``object_versions``."""
+        if self.deliveries is not None:
+            return read_deliveries(self.deliveries).drop("delivered_on")
+        every_csv = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,csv.gz}"}
+        return _scan(self.files.sparkSession, [self.prefix], **every_csv)
+
+    def gaps(self, snapshot_time: str | None = None) -> dict[str, DataFrame]:
+        """What the listing lacks, as reports by name.
+
+        A delivery from the day of ``snapshot_time`` or before is stale: it cannot be relied on to
+        show any change that a recovery to that time must undo.
+        """
+        if self.deliveries is None:
+            return {}
+        gaps = {
+            "incomplete_deliveries": incomplete_deliveries(self.deliveries),
+            "buckets_without_delivery": buckets_without_delivery(self.files, self.deliveries),
+        }
+        if snapshot_time:
+            stale = F.col("chosen") & (F.col("delivered_on").cast("string") < snapshot_time)
+            gaps["stale_deliveries"] = self.deliveries.where(stale).select("bucketname", "folder")
+        return gaps
+
+
 def read_inventory(spark: SparkSession, prefix: str, mode: str = "All") -> DataFrame:
     """Read every bucket's report with the schema of ``object_versions``.
 
@@ -32,22 +76,18 @@ def read_inventory(spark: SparkSession, prefix: str, mode: str = "All") -> DataF
     markers included.
     """
     check_choice("the inventory mode", mode, INVENTORY_MODES)
-    files = inventory_files(spark, prefix)
-    if files.agg(F.count("folder")).first()[0]:
-        deliveries = materialize(survey_deliveries(files), "deliveries")
-        if lacking := buckets_without_delivery(files, deliveries).count():
-            logger.warning("buckets without a complete delivery in %s: %d", prefix, lacking)
-        versions = read_deliveries(deliveries).drop("delivered_on")
-    else:
-        versions = _scan(spark, [prefix], recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz}")
-    return versions if mode == "All" else versions.where("is_latest")
+    inventory = Inventory.open(spark, prefix)
+    for name, gap in inventory.gaps().items():
+        if count := gap.count():
+            logger.warning("%s in %s: %d", name, prefix, count)
+    return inventory.versions() if mode == "All" else inventory.versions().where("is_latest")
 
 
 def read_deliveries(deliveries: DataFrame) -> DataFrame:
     """The rows of the chosen ones among stored ``survey_deliveries``, with ``delivered_on``.
 
-    Only the files that their manifests name are opened. The names pass through the driver, as the
-    names of the files of every scan do; the files of one date are one scan.
+    Only the files that their manifests name are opened. Their names pass through the driver, as
+    those of every scan's files do.
     """
     paths_by_date = {None: []}
     for day, paths in deliveries.where("chosen").select("delivered_on", "paths").collect():

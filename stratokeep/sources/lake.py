@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stratokeep.arguments import Names, check_choice, check_time, name_list
 from stratokeep.sources.csv_lists import REQUIRED_NAMES
 from stratokeep.sources.event_log import check_horizon, load_events, with_loads
-from stratokeep.sources.inventory import read_inventory
+from stratokeep.sources.inventory import Inventory, read_inventory
 from stratokeep.sources.item_copies import with_item_copies
 from stratokeep.sources.lines import read_lines
 from stratokeep.sources.listings import parse_pages
@@ -77,6 +77,11 @@ class Lake:
             check_horizon(self.spark, self.location("object_events"), min(map(check_time, times)))
         return self.table("object_events")
 
+    def inventory(self) -> Inventory | None:
+        """The reports that stand for the version listing, if any do."""
+        prefix = self.locations.get(INVENTORY_REPORTS)
+        return Inventory.open(self.spark, prefix) if prefix else None
+
     def event_loads(self) -> list[str]:
         """The output folders of the loads that belong to the event log."""
         return name_list(self.locations.get(EVENT_LOADS, ""))

@@ -108,3 +108,22 @@ def test_a_recovery_does_not_copy_a_version_that_expired_since_last_week(
     assert rows(load_deliveries(spark, str(prefix), output), "version_id") == bag(("v2",))
     assert plan("object_versions", published(spark, output, "listing")) == bag((None,))
     assert plan("inventory_reports", prefix) == bag((None,))
+
+
+def test_a_recovery_reports_the_buckets_whose_deliveries_cannot_show_the_damage(
+    spark, make_lake, prefix, deliver, output
+):
+    deliver("fresh/2024-01-21", {"1.csv": report("fresh", "v1", AFTER)})
+    deliver("stale/2024-01-20", {"1.csv": report("stale", "v1")})
+    deliver("stale/2024-01-27", {"1.csv": GARBAGE}, None)
+    deliver("none/2024-01-27", {"1.csv": GARBAGE}, None)
+    root = make_lake(storage_buckets=[{"bucketname": "fresh", "versioning_status": "Enabled"}]).root
+    lake = Lake(spark, root, {"inventory_reports": str(prefix)})
+    recover_from_inventory(lake, SNAPSHOT, output, batch_role="role", delete_function="remove")
+
+    def buckets_in(name: str):
+        return rows(published_table(spark, output, name), "bucketname")
+
+    assert buckets_in("batch_jobs") == bag(("fresh",))
+    assert buckets_in("stale_deliveries") == bag(("stale",))
+    assert buckets_in("buckets_without_delivery") == bag(("none",))
