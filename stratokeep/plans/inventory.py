@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stratokeep.sinks.runs import Run
-from stratokeep.sources.deliveries import inventory_files, survey_deliveries
+from stratokeep.sources.deliveries import check_deliveries, inventory_files
 from stratokeep.sources.inventory import Inventory, read_deliveries
 
 
@@ -16,7 +16,7 @@ def load_deliveries(spark: SparkSession, prefix: str, output_dir: str) -> DataFr
     """
     files = inventory_files(spark, prefix)
     with Run(spark, output_dir) as run:
-        deliveries = run.table("deliveries", survey_deliveries(files))
+        deliveries = run.table("deliveries", check_deliveries(files))
         for name, gap in Inventory(prefix, files, deliveries).gaps().items():
             run.report(name, gap)
         return run.table("listing", read_deliveries(deliveries))

@@ -32,7 +32,7 @@ def inventory_files(spark: SparkSession, prefix: str) -> DataFrame:
     )
 
 
-def survey_deliveries(files: DataFrame) -> DataFrame:
+def check_deliveries(files: DataFrame) -> DataFrame:
     """Check every delivery among ``inventory_files`` against its manifest, reading no report.
 
     One row per delivery: bucketname, delivered_on, folder, problem, problem_file, paths and chosen.

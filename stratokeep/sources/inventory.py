@@ -14,9 +14,9 @@ from stratokeep.session import changed_settings, listing_settings
 from stratokeep.sources.csv_format import csv_reader
 from stratokeep.sources.deliveries import (
     buckets_without_delivery,
+    check_deliveries,
     incomplete_deliveries,
     inventory_files,
-    survey_deliveries,
 )
 from stratokeep.sources.schemas import SCHEMAS
 from stratokeep.storage import materialize
@@ -39,7 +39,7 @@ class Inventory:
         """List the prefix, and check any deliveries against their manifests."""
         files = inventory_files(spark, prefix)
         dated = files.agg(F.count("folder")).first()[0]
-        deliveries = materialize(survey_deliveries(files), "deliveries") if dated else None
+        deliveries = materialize(check_deliveries(files), "deliveries") if dated else None
         return cls(prefix, files, deliveries)
 
     def versions(self) -> DataFrame:
@@ -84,7 +84,7 @@ def read_inventory(spark: SparkSession, prefix: str, mode: str = "All") -> DataF
 
 
 def read_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The rows of the chosen ones among stored ``survey_deliveries``, with ``delivered_on``.
+    """The rows of the chosen ones among stored ``check_deliveries``, with ``delivered_on``.
 
     Only the files that their manifests name are opened. Their names pass through the driver, as
     those of every scan's files do.

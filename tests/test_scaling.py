@@ -29,6 +29,7 @@ from stratokeep.sources.listings import parse_pages
 from stratokeep.sources.overrides import parse_override_files
 from stratokeep.streaming import events as streams
 from tests.awkward_lake import awkward_tables
+from tests.plan_metrics import executed_plan, scanned_rows, shuffled_rows, task_sizes
 from tests.support import (
     AFTER,
     BEFORE,
@@ -49,30 +50,6 @@ ROWS = 90_000
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def executed_plan(frame: DataFrame):
-    execution = frame._jdf.queryExecution()
-    execution.toRdd().count()
-    plan = execution.executedPlan()
-    return plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
-
-
-def task_sizes(node) -> list[list[int]]:
-    """For every shuffle below a plan node, the bytes that each of its reading tasks gets."""
-    if node.nodeName() == "AQEShuffleRead" and node.hasSkewedPartition():
-        sizes = [spec.dataSize() for spec in elements(node.partitionSpecs())]
-        sizes = [size if isinstance(size, int) else size.get() for size in sizes]
-        return [sizes, *task_sizes(node.child().plan())]
-    if node.nodeName() == "ShuffleQueryStage":
-        return [list(node.mapStats().get().bytesByPartitionId()), *task_sizes(node.plan())]
-    if node.nodeName().endswith("QueryStage"):
-        return task_sizes(node.plan())
-    return [sizes for child in elements(node.children()) for sizes in task_sizes(child)]
-
-
-def elements(sequence) -> list:
-    return [sequence.apply(index) for index in range(sequence.size())]
-
-
 @pytest.fixture
 def large_cluster(settings):
     """Limits so small that the test's rows count as a lot of data."""
@@ -294,13 +271,6 @@ def test_a_recovery_reads_only_its_buckets_and_columns_and_first_only_recent_eve
         assert not re.search("sourceipaddress|received_at", scan)
 
 
-def shuffled_rows(node) -> int:
-    """The rows that all shuffles below a plan node have written."""
-    own = node.metrics().get("shuffleRecordsWritten") if node.nodeName() == "Exchange" else None
-    below = [node.plan()] if node.nodeName().endswith("QueryStage") else elements(node.children())
-    return (own.get().value() if own else 0) + sum(map(shuffled_rows, below))
-
-
 @pytest.fixture
 def quiet_log(spark) -> DataFrame:
     """Three events for each of many objects. Those of a hundred end after the snapshot."""
@@ -375,13 +345,6 @@ def test_the_log_is_scanned_twice_at_most(small_lake, stored_steps, name):
     assert len(log_scans(result, *stored_steps)) == 2
 
 
-def scanned_rows(node) -> int:
-    if node.nodeName().startswith("Scan parquet"):
-        return node.metrics().apply("numOutputRows").value()
-    staged = node.nodeName().endswith("QueryStage")
-    return sum(map(scanned_rows, [node.plan()] if staged else elements(node.children())))
-
-
 def test_small_stream_batches_read_and_rewrite_only_their_key_buckets(
     spark, tmp_path, output, monkeypatch
 ):
