@@ -13,8 +13,8 @@ from stratokeep.llm.exact_dedup import Snapshot, copy_groups, deduplicate, inges
 from stratokeep.llm.fuse_filter import FuseFilter
 from stratokeep.storage import write_table
 from tests.llm.corpus import AWKWARD_ROWS, AWKWARD_TEXTS, corpus_sql
+from tests.plan_metrics import executed_plan, scanned_rows, shuffled_rows
 from tests.support import bag, rows
-from tests.test_scaling import executed_plan, scanned_rows, shuffled_rows
 
 
 def by_dictionary(texts: dict[int, str]):
