@@ -3,20 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stratokeep.sinks.runs import Run
-from stratokeep.sources.deliveries import check_deliveries, inventory_files
+from stratokeep.sources.deliveries import check_deliveries, inventory_files, verify_chosen
 from stratokeep.sources.inventory import Inventory, read_deliveries
+from stratokeep.storage import materialize
 
 
-def load_deliveries(spark: SparkSession, prefix: str, output_dir: str) -> DataFrame:
+def load_deliveries(
+    spark: SparkSession, prefix: str, output_dir: str, *, verify_checksums: bool = True
+) -> DataFrame:
     """Publish each bucket's latest complete inventory delivery as one version listing.
 
     No bucket mixes weeks, and no row comes from a delivery that its manifest does not vouch for.
     Incomplete deliveries are reported with the reason, and so are buckets without a complete one.
-    Other jobs take the table ``listing`` as their input ``object_versions``.
+    Other jobs take the table ``listing`` as their input ``object_versions``. Turn
+    ``verify_checksums`` off if a report file is too large for a task to hold.
     """
     files = inventory_files(spark, prefix)
+    deliveries = materialize(check_deliveries(files), "deliveries")
+    if verify_checksums:
+        deliveries = verify_chosen(deliveries)
     with Run(spark, output_dir) as run:
-        deliveries = run.table("deliveries", check_deliveries(files))
+        run.parquet("deliveries", deliveries)
         for name, gap in Inventory(prefix, files, deliveries).gaps().items():
             run.report(name, gap)
         return run.table("listing", read_deliveries(deliveries))

@@ -2,9 +2,9 @@
 
 A delivery is a folder named after its date, such as ``2024-01-21`` or ``2024-01-21T01-00Z``,
 anywhere below ``{prefix}/{bucket}/``. Its JSON manifest is written last, and lists the CSV files as
-``{"files": [{"key": ..., "size": ...}]}``. A key is relative to the delivery's folder, or is the
-file's full key, so the files may lie elsewhere under the bucket's folder. The size is optional.
-Folder names may have a ``name=`` in front, as Spark writes them.
+``{"files": [{"key": ..., "size": ..., "MD5checksum": ...}]}``. A key is relative to the delivery's
+folder, or is the file's full key, so the files may lie elsewhere under the bucket's folder. Size
+and checksum are optional. Folder names may have a ``name=`` in front, as Spark writes them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from stratokeep.functions.text import json_object, non_empty, percent_decode
 from stratokeep.functions.times import DATE_PATTERN
-from stratokeep.storage import Folder, read_files
+from stratokeep.storage import Folder, literal_path, materialize, read_files
 
 # A path below the prefix up to its dated folder, and that folder's date and time.
 _DATED = rf"\A((?:[^/]+/)+?(?:\w+=)?({DATE_PATTERN}(?:T[0-9-]+Z)?))/"
 _DELIVERY = ["bucket_folder", "folder", "stamp"]
+_MANIFEST = "files array<struct<key string, size bigint, MD5checksum string>>"
 
 
 def inventory_files(spark: SparkSession, prefix: str) -> DataFrame:
@@ -35,7 +36,9 @@ def inventory_files(spark: SparkSession, prefix: str) -> DataFrame:
 def check_deliveries(files: DataFrame) -> DataFrame:
     """Check every delivery among ``inventory_files`` against its manifest, reading no report.
 
-    One row per delivery: bucketname, delivered_on, folder, problem, problem_file, paths and chosen.
+    One row per delivery, with bucketname, delivered_on, folder, problem, problem_file, paths and
+    chosen, and the checksums that are still ``unverified``.
+
     The ``problem`` is 'no_manifest', 'unreadable_manifest', 'missing_file', 'wrong_size', or null
     if the delivery is complete. A bucket's latest complete delivery is ``chosen``. An empty file
     counts as missing, unless the manifest says that it is empty.
@@ -47,30 +50,58 @@ def check_deliveries(files: DataFrame) -> DataFrame:
     size, found = F.col("named.size"), F.col("path").isNotNull()
     fault = F.when(F.col("named").isNotNull() & ~found & ~size.eqNullSafe(0), "missing_file")
     fault = fault.when(size != F.col("length"), "wrong_size").alias("problem")
+    md5 = F.lower(non_empty("named.MD5checksum"))
+    checksum = F.when(found & md5.isNotNull(), F.struct("path", "named.key", md5.alias("md5")))
     deliveries = evidence.groupBy(_DELIVERY).agg(
         F.max("readable").alias("readable"),
         F.min(F.when(fault.isNotNull(), F.struct(fault, "named.key"))).alias("fault"),
         F.sort_array(F.collect_set("path")).alias("paths"),
+        F.collect_set(checksum).alias("unverified"),
     )
     readable = F.col("readable")
     problem = F.when(readable.isNull(), "no_manifest").when(~readable, "unreadable_manifest")
     problem = problem.otherwise(F.col("fault.problem"))
-    age = F.when(problem.isNull(), F.struct("stamp", "folder"))
-    latest = F.max(age).over(Window.partitionBy("bucket_folder"))
-    return deliveries.select(
+    checked = deliveries.select(
         _bucket_name(),
         F.substring("stamp", 1, len("yyyy-MM-dd")).try_cast("date").alias("delivered_on"),
-        "folder",
+        *_DELIVERY,
         problem.alias("problem"),
         F.col("fault.key").alias("problem_file"),
         "paths",
-        F.coalesce(age == latest, F.lit(False)).alias("chosen"),
+        "unverified",
     )
+    return _with_choice(checked)
+
+
+def verify_chosen(deliveries: DataFrame) -> DataFrame:
+    """Stored ``check_deliveries``, of which those chosen also match their manifests' checksums.
+
+    A delivery with a damaged file gets the problem 'wrong_checksum', and the one before it is tried
+    in its place. So only the deliveries that are needed are read, however many weeks are kept. A
+    task holds one whole file to hash it, and files without a stated checksum are not opened.
+    """
+    while True:
+        stated = deliveries.where("chosen").select("folder", F.inline("unverified"))
+        paths = {literal_path(row.path) for row in stated.select("path").collect()}
+        if not paths:
+            return deliveries
+        files = read_files(deliveries.sparkSession, sorted(paths))
+        hashed = files.select("path", F.md5("content").alias("md5"))
+        damaged = stated.join(hashed, ["path", "md5"], "left_anti").groupBy("folder")
+        damaged = damaged.agg(F.min("key").alias("file"), F.lit("wrong_checksum").alias("fault"))
+        findings = {
+            "problem": F.coalesce("fault", "problem"),
+            "problem_file": F.coalesce("file", "problem_file"),
+            "unverified": F.when(~F.col("chosen"), F.col("unverified")),
+        }
+        judged = deliveries.join(damaged, "folder", "left").withColumns(findings)
+        deliveries = materialize(_with_choice(judged.select(deliveries.columns)), "deliveries")
 
 
 def incomplete_deliveries(deliveries: DataFrame) -> DataFrame:
     """The deliveries that cannot be trusted, with the reason."""
-    return deliveries.where(F.col("problem").isNotNull()).drop("paths", "chosen")
+    faulty = deliveries.where(F.col("problem").isNotNull())
+    return faulty.select("bucketname", "delivered_on", "folder", "problem", "problem_file")
 
 
 def buckets_without_delivery(files: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -79,6 +110,12 @@ def buckets_without_delivery(files: DataFrame, deliveries: DataFrame) -> DataFra
     return buckets.join(deliveries.where("chosen"), "bucketname", "left_anti")
 
 
+def _with_choice(deliveries: DataFrame) -> DataFrame:
+    age = F.when(F.col("problem").isNull(), F.struct("stamp", "folder"))
+    latest = F.max(age).over(Window.partitionBy("bucket_folder"))
+    return deliveries.withColumn("chosen", F.coalesce(age == latest, F.lit(False)))
+
+
 def _bucket_name() -> Column:
     return percent_decode(F.regexp_replace("bucket_folder", r"\A\w+=", "")).alias("bucketname")
 
@@ -87,9 +124,7 @@ def _named_files(dated: DataFrame, files: DataFrame) -> DataFrame:
     """A row per manifest and file ``named`` in it, with ``path`` and ``length`` if it exists."""
     name = F.substring_index("relative", "/", -1)
     in_dated_folder = F.col("relative") == F.concat_ws("/", "folder", name)
-    manifest = json_object(
-        F.col("content").cast("string"), "files array<struct<key string, size bigint>>"
-    )
+    manifest = json_object(F.col("content").cast("string"), _MANIFEST)
     named = (
         dated.where(F.col("_metadata.file_name").endswith(".json") & in_dated_folder)
         .select(*_DELIVERY, manifest["files"].alias("listed"))

@@ -1,7 +1,6 @@
 """Inventory reports: the version listing as headerless CSV under ``{prefix}/{bucket}/``."""
 
 import logging
-import re
 from dataclasses import dataclass
 from functools import reduce
 from typing import Self
@@ -17,9 +16,10 @@ from stratokeep.sources.deliveries import (
     check_deliveries,
     incomplete_deliveries,
     inventory_files,
+    verify_chosen,
 )
 from stratokeep.sources.schemas import SCHEMAS
-from stratokeep.storage import materialize
+from stratokeep.storage import literal_path, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -36,11 +36,11 @@ class Inventory:
 
     @classmethod
     def open(cls, spark: SparkSession, prefix: str) -> Self:
-        """List the prefix, and check any deliveries against their manifests."""
+        """List the prefix, and check any deliveries against their manifests and checksums."""
         files = inventory_files(spark, prefix)
-        dated = files.agg(F.count("folder")).first()[0]
-        deliveries = materialize(check_deliveries(files), "deliveries") if dated else None
-        return cls(prefix, files, deliveries)
+        if not files.agg(F.count("folder")).first()[0]:
+            return cls(prefix, files, None)
+        return cls(prefix, files, verify_chosen(materialize(check_deliveries(files), "deliveries")))
 
     def versions(self) -> DataFrame:
         """The listing, with the schema of ``object_versions``."""
@@ -91,7 +91,7 @@ def read_deliveries(deliveries: DataFrame) -> DataFrame:
     """
     paths_by_date = {None: []}
     for day, paths in deliveries.where("chosen").select("delivered_on", "paths").collect():
-        paths_by_date.setdefault(day, []).extend(map(_literal_path, paths))
+        paths_by_date.setdefault(day, []).extend(map(literal_path, paths))
     scans = [
         _scan(deliveries.sparkSession, paths).withColumn("delivered_on", F.lit(day).cast("date"))
         for day, paths in paths_by_date.items()
@@ -102,8 +102,3 @@ def read_deliveries(deliveries: DataFrame) -> DataFrame:
 def _scan(spark: SparkSession, paths: list[str], **options) -> DataFrame:
     with changed_settings(spark, listing_settings(spark)):
         return csv_reader(spark, SCHEMAS["object_versions"]).load(paths, **options)
-
-
-def _literal_path(path: str) -> str:
-    """A path with the characters escaped that a reader would take for a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

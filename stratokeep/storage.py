@@ -1,5 +1,6 @@
 """The cluster's shared folder, and the few file operations that DataFrame writers lack."""
 
+import re
 import tempfile
 import uuid
 from typing import Self
@@ -85,8 +86,13 @@ class Scratch:
             self._folder.system.delete(self._folder.path(self._names.pop(table)), True)
 
 
-def read_files(spark: SparkSession, location: str) -> DataFrame:
-    """The path, length and content of every file under a folder that is not empty or hidden."""
+def literal_path(path: str) -> str:
+    """A path with the characters escaped that a reader would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def read_files(spark: SparkSession, location: str | list[str]) -> DataFrame:
+    """The path, length and content of every file in some places that is not empty or hidden."""
     with changed_settings(spark, listing_settings(spark)):
         return spark.read.format("binaryFile").load(location, recursiveFileLookup=True)
 
@@ -125,6 +131,10 @@ class Folder:
         """Whether there is such a file or subfolder."""
         return self.system.exists(self.path(name))
 
+    def modified_millis(self, name: str) -> int:
+        """When a file was written, in milliseconds since 1970."""
+        return self.system.getFileStatus(self.path(name)).getModificationTime()
+
     def make(self, name: str) -> None:
         """Create a subfolder and its parents."""
         self.system.mkdirs(self.path(name))

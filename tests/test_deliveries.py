@@ -1,6 +1,7 @@
 """Weekly inventory deliveries: only a bucket's latest complete one is ever read."""
 
 import gzip
+import hashlib
 import json
 from datetime import date
 from pathlib import Path
@@ -80,6 +81,30 @@ def test_checking_deliveries_loads_no_report_whole(spark, prefix, deliver, setti
     assert read_inventory(spark, str(prefix)).count() == 100
 
 
+def test_a_delivery_with_a_wrong_checksum_gives_way_to_the_one_before(
+    spark, prefix, deliver, output, settings
+):
+    def deliver_signed(folder: str, content: bytes, signed: bytes | None = None) -> None:
+        checksum = hashlib.md5(signed or content).hexdigest().upper()
+        named = {"key": "[1] %41.csv", "size": len(content), "MD5checksum": checksum}
+        deliver(folder, {named["key"]: content}, [named])
+
+    # Hashing the oldest delivery, which is not needed, would pass this limit.
+    settings({"spark.sql.sources.binaryFile.maxLength": "1000"})
+    deliver_signed("a/2024-01-14", report("a", "v0") * 100)
+    deliver_signed("a/2024-01-21", report("a", "v1"))
+    deliver_signed("a/2024-01-28", report("a", "v9"), signed=report("a", "v2"))
+    deliver_signed("b/2024-01-28", report("b", "v9"), signed=report("b", "v2"))
+
+    listing = load_deliveries(spark, str(prefix), output)
+    assert rows(listing, "bucketname", "version_id") == bag(("a", "v1"))
+    incomplete = published_table(spark, output, "incomplete_deliveries")
+    assert rows(incomplete, "folder", "problem") == bag(
+        ("a/2024-01-28", "wrong_checksum"), ("b/2024-01-28", "wrong_checksum")
+    )
+    assert rows(published_table(spark, output, "buckets_without_delivery")) == bag(("b",))
+
+
 def test_of_two_weeks_in_the_services_own_layout_the_newer_is_read(spark, prefix, deliver):
     weeks = {"14": report("b", "old"), "21": report("b", "v1", latest="false") + report("b", "v2")}
     for day, content in weeks.items():
