@@ -21,6 +21,7 @@ from stratokeep.plans import (
     disks,
     dns,
     event_log,
+    follow_up,
     imports,
     inventory,
     items,
@@ -43,6 +44,8 @@ COMMANDS: dict[str, dict[str, Callable]] = {
         "from-inventory": recovery.recover_from_inventory,
         "repair-conflicts": recovery.repair_conflicts,
         "verify-requests": recovery.verify_requests,
+        "progress": follow_up.report_progress,
+        "retry": follow_up.retry_tasks,
         "readiness": recovery.check_readiness,
         "check": recovery.check_recovery,
         "compare-times": recovery.compare_snapshot_times,

@@ -33,7 +33,7 @@ _CONFLICT_SCHEMA = "bucketname string, key string, version string, sequencer str
 
 
 @dataclass(frozen=True)
-class _Output:
+class ManifestOutput:
     """Which actions get manifests, how they are laid out, and the batch jobs to request."""
 
     actions: tuple[str, ...] = ("copy", "delete")
@@ -124,7 +124,7 @@ def recover(
     check_horizon(spark, log_location, check_time(snapshot_time))
     jobs = BatchJobs(batch_role, delete_function, report_bucket, dry_run) if batch_role else None
     actions = ("copy",) if skip_delete else ("copy", "delete")
-    output = _Output(actions, rows_per_part, encode_keys, jobs)
+    output = ManifestOutput(actions, rows_per_part, encode_keys, jobs)
     events = with_loads(read_event_log(spark, log_location, log_format), name_list(loads))
     events = buckets.select_buckets(events, restore_buckets, skip_buckets)
     with ManifestRun(spark, output_dir, RECOVERY, dry_run=dry_run) as run:
@@ -187,7 +187,7 @@ def recover_from_inventory(
     """
     check_time(snapshot_time)
     jobs = BatchJobs(batch_role, delete_function, report_bucket, dry_run) if batch_role else None
-    output = _Output(rows_per_part=rows_per_part, encode_keys=encode_keys, jobs=jobs)
+    output = ManifestOutput(rows_per_part=rows_per_part, encode_keys=encode_keys, jobs=jobs)
     inventory = lake.inventory()
     listing = inventory.versions() if inventory else lake.table("object_versions")
     plan = versions.rollback_actions(listing, lake.table("storage_buckets"), snapshot_time)
@@ -221,7 +221,7 @@ def recover_by_tag(
     The other options are those of a recovery of all buckets.
     """
     jobs = BatchJobs(batch_role, delete_function, report_bucket, dry_run) if batch_role else None
-    output = _Output(rows_per_part=rows_per_part, encode_keys=encode_keys, jobs=jobs)
+    output = ManifestOutput(rows_per_part=rows_per_part, encode_keys=encode_keys, jobs=jobs)
     tagged = buckets.buckets_by_tag(lake.table("storage_buckets"), tag_key, tag_value)
     events = buckets.in_versioned_buckets(lake.log_back_to(snapshot_time), tagged)
     with ManifestRun(lake.spark, output_dir, RECOVERY, dry_run=dry_run) as run:
@@ -230,7 +230,7 @@ def recover_by_tag(
 
 
 def _write_recovery(
-    run: Run, events: DataFrame, snapshot_time: str, skip_conflicts: bool, output: _Output
+    run: Run, events: DataFrame, snapshot_time: str, skip_conflicts: bool, output: ManifestOutput
 ) -> Recovery:
     """Write a recovery's conflicts, decisions, manifests and job requests into a run."""
     claims = materialize(recovery.recovery_claims(events, snapshot_time), "claims")
@@ -274,7 +274,7 @@ def repair_conflicts(
     """
     spark, chosen = lake.spark, F.col("chosen_version")
     jobs = BatchJobs(batch_role, None, report_bucket, dry_run) if batch_role else None
-    output = _Output(("copy",), rows_per_part, encode_keys, jobs)
+    output = ManifestOutput(("copy",), rows_per_part, encode_keys, jobs)
     conflicts = _open_conflicts(lake, check_time(snapshot_time), output_dir)
     with ManifestRun(spark, output_dir, REPAIR, dry_run=dry_run) as run:
         _write_conflicts(run, conflicts, snapshot_time)

@@ -3,7 +3,9 @@
 - A *recovery* replaces the recovery before it.
 - A *repair* adds to the recovery, and replaces only the repair before it. It settles one list of
   conflicts, its ``basis``, and stays in force as long as the recovery has exactly these conflicts.
-- A *dry run* of either kind goes into a folder of its own, where it replaces only other dry runs.
+- A *retry* lists some of their tasks again. It replaces the retry before it, and stays in force as
+  long as all the runs do that it ``repeats``.
+- A *dry run* of any kind goes into a folder of its own, where it replaces only other dry runs.
 
 All of this follows from the published runs alone, so a job may stop at any point.
 """
@@ -19,7 +21,7 @@ from stratokeep.sinks.manifests import MANIFEST_FOLDER, read_manifests
 from stratokeep.sinks.runs import FinishedRun, Run, finished_runs
 from stratokeep.storage import Folder
 
-RECOVERY, REPAIR = "recovery", "repair"
+RECOVERY, REPAIR, RETRY = "recovery", "repair", "retry"
 
 POINTER = "CURRENT"
 # Spark and Hadoop readers pass over folders whose names begin with an underscore.
@@ -58,26 +60,35 @@ class ManifestRun(Run):
 
 
 def runs_in_force(spark: SparkSession, output_dir: str) -> dict[str, FinishedRun]:
-    """The recovery and the repair that are in force, by kind; either may be absent."""
-    candidates, latest, bases = _runs_with_manifests(Folder(spark, output_dir)), {}, {}
+    """The recovery, the repair and the retry that are in force, by kind; any may be absent."""
+    candidates, latest, notes = _runs_with_manifests(Folder(spark, output_dir)), {}, {}
     for run in finished_runs(spark, output_dir):
         if run.name in candidates:
             summary = run.summary(spark)
             kind = summary.get("kind", RECOVERY)
-            latest[kind], bases[kind] = run, summary.get("basis")
-    if len(set(bases.values())) > 1:
+            latest[kind], notes[kind] = run, summary
+    if len({notes[kind].get("basis") for kind in notes.keys() - {RETRY}}) > 1:
         del latest[REPAIR]
-    return {kind: latest[kind] for kind in (RECOVERY, REPAIR) if kind in latest}
+    repeated = notes.get(RETRY, {}).get("repeats") or []
+    if not {run.name for run in latest.values()}.issuperset(repeated):
+        del latest[RETRY]
+    return {kind: latest[kind] for kind in (RECOVERY, REPAIR, RETRY) if kind in latest}
+
+
+def planning_runs(spark: SparkSession, output_dir: str) -> dict[str, FinishedRun]:
+    """The runs in force that plan tasks of their own, which a retry does not. There must be one."""
+    runs = {kind: run for kind, run in runs_in_force(spark, output_dir).items() if kind != RETRY}
+    if not runs:
+        raise ValueError(f"no manifests are in force in {output_dir}")
+    return runs
 
 
 def rows_in_force(spark: SparkSession, output_dir: str) -> DataFrame:
-    """All that is to be carried out: the rows of the manifests, each with its run's ``kind``."""
+    """All that is to be carried out: every task once, with the ``kind`` of run that planned it."""
     parts = [
         read_manifests(spark, run.folder).withColumn("kind", F.lit(kind))
-        for kind, run in runs_in_force(spark, output_dir).items()
+        for kind, run in planning_runs(spark, output_dir).items()
     ]
-    if not parts:
-        raise ValueError(f"no manifests are in force in {output_dir}")
     return reduce(DataFrame.union, parts)
 
 
