@@ -23,15 +23,20 @@ def summarize_links(
     left, right, copies = places[left], places[right], copies[first]
     links = np.bincount(left, copies[right], len(nodes))
     links += np.bincount(right, copies[left], len(nodes))
-    roots = np.arange(len(nodes))
+    roots, linked = least_reachable(len(nodes), left, right), links > 0
+    return {"id": nodes[linked], "anchor": nodes[roots[linked]], "links": links[linked].astype(int)}
+
+
+def least_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``count`` places, the least place that the links between them reach."""
+    roots = np.arange(count)
     while len(left):
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(roots, roots[roots]):
             roots = roots[roots]
         apart = roots[left] != roots[right]
         left, right = roots[left[apart]], roots[right[apart]]
-    linked = links > 0
-    return {"id": nodes[linked], "anchor": nodes[roots[linked]], "links": links[linked].astype(int)}
+    return roots
 
 
 def merge_link_summaries(scratch: Scratch, summaries: DataFrame) -> DataFrame:

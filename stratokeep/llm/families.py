@@ -62,6 +62,11 @@ class Family:
             answers += self._change_matrix(shingles) @ other._change_matrix(shingles).T
         return answers.astype(np.int64)
 
+    def links(self, other: Self, percent: int) -> np.ndarray:
+        """Whether each of these sets has a similarity of ``percent`` with each of the others."""
+        common = self.overlaps(other)
+        return 100 * common >= percent * (self.sizes[:, None] + other.sizes - common)
+
     @cached_property
     def _signs(self) -> np.ndarray:
         return np.where(_contains(self.pivot, self.changed_shingles), -1.0, 1.0)

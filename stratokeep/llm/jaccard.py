@@ -10,6 +10,10 @@ It follows "Leveraging Set Relations in Exact Set Similarity Join" (Wang et al.,
 4. Where families meet, the pivot's overlaps are computed and each member's are derived from them.
 
 Pairs of sets exist only inside a task, which reduces them to a count and an anchor per set.
+
+Unless every link must be counted, a large group of near copies is joined up before step 3. Each
+*crowd*, a big family whose sets are all connected, meets a few others with a similar pivot. Crowds
+that link form a *clan*. A clan lies in one component, so its families need not meet again.
 """
 
 from collections.abc import Iterator
@@ -25,14 +29,23 @@ from pyspark.sql import functions as F
 
 from stratokeep.llm.arrays import from_lists, offsets_of, ranges, row_numbers, run_starts, to_lists
 from stratokeep.llm.batches import Batches, Columns, map_groups, map_partitions
-from stratokeep.llm.components import LINK_SUMMARY, merge_link_summaries, summarize_links
+from stratokeep.llm.components import (
+    LINK_SUMMARY,
+    component_roots,
+    least_reachable,
+    merge_link_summaries,
+    summarize_links,
+)
 from stratokeep.llm.families import FAMILY, Family, gather_relatives
 from stratokeep.llm.rows import documents, split_groups, with_tiles
 from stratokeep.llm.shingles import ordered_sets
 from stratokeep.storage import Scratch, materialize
 
 _FAMILY_FIELDS = [field.name for field in fields(Family)]
-_FAMILIES = f"family long, {FAMILY}, entries array<struct<shingle long, size long, position long>>"
+_FAMILIES = f"""family long, is_crowd boolean, {FAMILY},
+    entries array<struct<shingle long, size long, position long>>"""
+_PAIRS = "first long, second long"
+_MIN_HASHES_PER_CROWD = 8
 _SHINGLES_PER_FAMILY = 1 << 18
 _LINKS_PER_SUMMARY = 1 << 19
 
@@ -42,6 +55,7 @@ def jaccard_components(
     *,
     width: int = 5,
     percent: int = 80,
+    count_links: bool = True,
     parcel_bytes: int = 4 << 20,
     tile_size: int = 256,
 ) -> DataFrame:
@@ -53,6 +67,9 @@ def jaccard_components(
     awkward rows are treated as ``rows.documents`` says, and an empty table gives no rows. Other
     columns are ignored. A text of any length is compared whole; one worker holds all its shingles.
 
+    Counting a group's links takes time by the square of its different texts. Without
+    ``count_links`` there is no ``n_links``, and the same components take near-linear time.
+
     A task works on ``parcel_bytes`` of text, or on two tiles of ``tile_size`` sets or index
     entries, at a time. Neither changes the result; raise the first with the executors' memory.
     """
@@ -61,11 +78,16 @@ def jaccard_components(
     with Scratch(docs.sparkSession, "jaccard") as scratch:
         sets = ordered_sets(scratch, documents(docs), width, percent, parcel_bytes)
         classes = scratch.table(_distinct_sets(sets), "classes")
-        families = scratch.table(_families(scratch, classes, percent, tile_size), "families")
-        meetings = _meetings(families, _candidates(scratch, families, percent, tile_size))
+        crowd_size = None if count_links else max(tile_size // 8, 2)
+        families = _families(scratch, classes, percent, tile_size, crowd_size)
+        clans = None if count_links else _clans(scratch, families, percent)
+        candidates = _candidates(scratch, _index(families, clans), percent, tile_size)
+        meetings = _meetings(families, candidates).union(_home_meetings(families))
         summaries = map_partitions(meetings, partial(_verify, percent), LINK_SUMMARY)
-        links = merge_link_summaries(scratch, summaries)
-        return materialize(_per_document(sets, classes, links), "jaccard-components")
+        if clans is not None:
+            summaries = summaries.union(clans.withColumn("links", F.lit(0)))
+        result = _per_document(sets, classes, merge_link_summaries(scratch, summaries))
+        return materialize(result if count_links else result.drop("n_links"), "jaccard-components")
 
 
 def _distinct_sets(sets: DataFrame) -> DataFrame:
@@ -74,32 +96,89 @@ def _distinct_sets(sets: DataFrame) -> DataFrame:
     return linkable.agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), *alike)
 
 
-def _families(scratch: Scratch, classes: DataFrame, percent: int, tile_size: int) -> DataFrame:
+def _families(
+    scratch: Scratch, classes: DataFrame, percent: int, tile_size: int, crowd_size: int | None
+) -> DataFrame:
     # A min-hash of the middle half is swayed neither by a set's own edits nor by boilerplate.
     length = F.size("shingles")
     middle = F.slice("shingles", (length / 4).cast("int") + 1, (length / 2).cast("int") + 1)
     signed = classes.drop("fingerprint").withColumn("signature", F.array_min(middle))
     parts = F.ceil(F.greatest(F.count("*") / tile_size, F.sum("size") / _SHINGLES_PER_FAMILY))
     dealt = split_groups(scratch, signed, ["signature"], parts, F.xxhash64("id"))
-    return map_groups(dealt, ["signature", "part"], partial(_form_families, percent), _FAMILIES)
+    form = partial(_form_families, percent, crowd_size)
+    return scratch.table(map_groups(dealt, ["signature", "part"], form, _FAMILIES), "families")
 
 
-def _candidates(scratch: Scratch, families: DataFrame, percent: int, tile_size: int) -> DataFrame:
-    """The pairs of families, ``first`` and ``second``, between which a link is possible."""
-    entries = families.select("family", F.inline("entries"))
-    parts = F.when(F.min("family") < F.max("family"), F.ceil(F.count("*") / tile_size))
-    lists = with_tiles(split_groups(scratch, entries, ["shingle"], parts, F.xxhash64("family")))
+def _clans(scratch: Scratch, families: DataFrame, percent: int) -> DataFrame | None:
+    """Each ``family`` that joins another, with its ``clan``; None if no two crowds are alike.
+
+    For each min-hash of its pivot, a crowd meets the biggest crowd that has that hash too.
+    """
+    crowds = families.where("is_crowd")
+    min_hash = F.explode(F.slice("pivot", 1, _MIN_HASHES_PER_CROWD)).alias("min_hash")
+    signed = crowds.select(F.col("family").alias("second"), F.size("ids").alias("sets"), min_hash)
+    biggest = F.max_by("second", F.struct("sets", "second")).alias("first")
+    pairs = signed.join(signed.groupBy("min_hash").agg(biggest), "min_hash")
+    pairs = pairs.select("first", "second").where("first != second").distinct()
+    pairs = scratch.table(pairs, "similar-crowds")
+    if pairs.isEmpty():
+        return None
+    linked = map_partitions(_meetings(crowds, pairs), partial(_linked_families, percent), _PAIRS)
+    return component_roots(scratch, linked).toDF("family", "clan")
+
+
+def _index(families: DataFrame, clans: DataFrame | None) -> DataFrame:
+    """All index entries with their ``family`` and ``clan``. A family on its own is its own clan."""
+    family = F.col("family")
+    if clans is None:
+        return families.select(family, family.alias("clan"), F.inline("entries"))
+    clan = F.coalesce("clan", family).alias("clan")
+    return families.join(clans, "family", "left").select(family, clan, F.inline("entries"))
+
+
+def _candidates(scratch: Scratch, index: DataFrame, percent: int, tile_size: int) -> DataFrame:
+    """The pairs of families of different clans, ``first`` and ``second``, that may have a link."""
+    lists = with_tiles(_split_lists(scratch, index, tile_size))
     keys = ["shingle", "low_part", "high_part"]
-    pairs = map_groups(lists, keys, partial(_probe, percent), "first long, second long")
+    pairs = map_groups(lists, keys, partial(_probe, percent), _PAIRS)
     return scratch.table(pairs.distinct(), "candidates")
 
 
-def _meetings(families: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The sets of every candidate pair side by side, and of every family beside themselves."""
+def _split_lists(scratch: Scratch, index: DataFrame, tile_size: int) -> DataFrame:
+    """Give each entry its ``part`` of its list, and the number of leading ``parts`` that it meets.
+
+    A list of one clan is left out. If a list's biggest clan fills more than a part, it gets the
+    last parts to itself, and these meet only the others.
+    """
+    clans = index.groupBy("shingle", "clan").count().groupBy("shingle")
+    inside = F.when(F.max("count") > tile_size, F.max("count")).otherwise(0)
+    shapes = clans.agg(
+        F.count("*").alias("clans"),
+        F.when(inside > 0, F.max_by("clan", "count")).alias("biggest"),
+        F.ceil(inside / tile_size).alias("inner"),
+        F.ceil((F.sum("count") - inside) / tile_size).alias("outer"),
+    )
+    shapes = scratch.table(shapes.where("clans > 1").drop("clans"), "parts")
+    is_inner, spread = F.col("clan") == F.col("biggest"), F.xxhash64("family")
+    inner, outer = F.col("inner"), F.col("outer")
+    part = F.when(is_inner, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
+    parts = F.when(is_inner, outer).otherwise(outer + inner)
+    return index.join(shapes, "shingle").select(
+        *index.columns, part.cast("int").alias("part"), parts.cast("int").alias("parts")
+    )
+
+
+def _meetings(families: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The sets of every pair of families side by side, as ``left`` and ``right``."""
     sets = families.select("family", F.struct(*_FAMILY_FIELDS).alias("sets"))
-    with_first = candidates.join(sets.toDF("first", "left"), "first")
-    between = with_first.join(sets.toDF("second", "right"), "second").select("left", "right")
-    return between.union(sets.where(F.size("sets.ids") > 1).select("sets", "sets"))
+    with_first = pairs.join(sets.toDF("first", "left"), "first")
+    return with_first.join(sets.toDF("second", "right"), "second").select("left", "right")
+
+
+def _home_meetings(families: DataFrame) -> DataFrame:
+    """The sets of every family beside themselves."""
+    sets = F.struct(*_FAMILY_FIELDS)
+    return families.where(F.size("ids") > 1).select(sets.alias("left"), sets.alias("right"))
 
 
 def _per_document(sets: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -116,18 +195,36 @@ def _per_document(sets: DataFrame, classes: DataFrame, links: DataFrame) -> Data
     )
 
 
-def _form_families(percent: int, batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[Columns]:
+def _form_families(
+    percent: int, crowd_size: int | None, batch: pa.RecordBatch, groups: np.ndarray
+) -> Iterator[Columns]:
     ids, copies, sizes = (batch[name].to_numpy() for name in ("id", "copies", "size"))
     shingles, offsets = from_lists(batch["shingles"])
     sets = np.split(shingles, offsets[1:-1])
     # The best pivots have many copies, and few shingles that no other set has.
     order = np.lexsort((ids, sizes - np.diff(offsets), -copies, row_numbers(groups)))
     kin = [rows for at, end in pairwise(groups) for rows in gather_relatives(sets, order[at:end])]
-    families = [Family.of(ids[at], copies[at], sizes[at], [sets[n] for n in at]) for at in kin]
+
+    def family_at(rows: np.ndarray) -> Family:
+        return Family.of(ids[rows], copies[rows], sizes[rows], [sets[row] for row in rows])
+
+    def crowds_and_rest(rows: np.ndarray) -> Iterator[tuple[np.ndarray, bool]]:
+        if crowd_size and len(rows) >= crowd_size:
+            family = family_at(rows)
+            roots = least_reachable(len(rows), *np.nonzero(family.links(family, percent)))
+            crowded = np.bincount(roots) >= crowd_size
+            yield from ((rows[roots == root], True) for root in np.flatnonzero(crowded))
+            rows = rows[~crowded[roots]]
+        if len(rows):
+            yield rows, False
+
+    kin, is_crowd = zip(*(split for rows in kin for split in crowds_and_rest(rows)))
+    families = list(map(family_at, kin))
     family_of = np.empty(len(batch), np.int64)
     family_of[np.concatenate(kin)] = row_numbers(offsets_of([len(rows) for rows in kin]))
     yield {
         "family": [family.ids[0] for family in families],
+        "is_crowd": list(is_crowd),
         **{name: [getattr(family, name) for family in families] for name in _FAMILY_FIELDS},
         "entries": _index_entries(batch, family_of, percent),
     }
@@ -160,6 +257,7 @@ def _probe(percent: int, batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[
     family, size, position = (batch[name].to_numpy() for name in ("family", "size", "position"))
     order = np.lexsort((position, size, lists))
     family, size, position = family[order], size[order], position[order]
+    clan = batch["clan"].to_numpy()[order]
     starts = run_starts(lists, size)
     block_keys = lists[starts] << 32 | size[starts]
     entry_keys = row_numbers(np.append(starts, len(size))) << 32 | position
@@ -175,15 +273,21 @@ def _probe(percent: int, batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[
         which, entries = ranges(starts[blocks], skip_from)
         ends = family[probes[which]], family[entries]
         pairs = pd.DataFrame({"first": np.minimum(*ends), "second": np.maximum(*ends)})
-        yield dict(pairs[ends[0] != ends[1]].drop_duplicates().items())
+        yield dict(pairs[clan[probes[which]] != clan[entries]].drop_duplicates().items())
+
+
+def _linked_families(percent: int, batches: Batches) -> Iterator[Columns]:
+    for batch in batches:
+        met = zip(Family.read(batch["left"]), Family.read(batch["right"]))
+        linked = [(one.ids[0], two.ids[0]) for one, two in met if one.links(two, percent).any()]
+        yield {"first": [pair[0] for pair in linked], "second": [pair[1] for pair in linked]}
 
 
 def _verify(percent: int, batches: Batches) -> Iterator[Columns]:
     for batch in batches:
         found, seen, waiting = [], 0, 0
         for left, right in zip(Family.read(batch["left"]), Family.read(batch["right"])):
-            common = left.overlaps(right)
-            linked = 100 * common >= percent * (left.sizes[:, None] + right.sizes - common)
+            linked = left.links(right, percent)
             here, there = np.nonzero(np.triu(linked, 1) if left.ids[0] == right.ids[0] else linked)
             ids, copies = np.append(left.ids, right.ids), np.append(left.copies, right.copies)
             found.append((ids, copies, seen + here, seen + len(left.ids) + there))
