@@ -39,7 +39,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keep the one with the least id."""
-    return _without(docs, jaccard_components(docs).where(F.col("doc_id") != F.col("component_id")))
+    groups = jaccard_components(docs, count_links=False)
+    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
