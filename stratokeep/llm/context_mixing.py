@@ -9,13 +9,12 @@ depends on its window alone, equal windows are counted in training and costed on
 3. Scoring freezes the model, so a text's score depends on no other scored text.
 
 The contexts' counts and the windows' costs are Spark tables that grow with the corpus. Only a
-bounded, frequent part of each is broadcast; all other rows are fetched by a join.
+bounded, frequent part of each is broadcast; all other rows are fetched in a shuffle.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,11 +22,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratokeep.llm.arrays import from_lists, from_strings, is_in, mix, row_sums, to_lists
-from stratokeep.llm.batches import Batches, Columns, map_groups, map_partitions, text_chunks
+from stratokeep.llm.arrays import from_lists, from_strings, is_in, mix
+from stratokeep.llm.batches import Batches, Columns, map_groups
 from stratokeep.llm.bit_mixer import (
     CONTEXT_BYTES,
     ORDERS,
@@ -36,15 +35,16 @@ from stratokeep.llm.bit_mixer import (
     contexts_of,
     initial_parameters,
 )
-from stratokeep.llm.counting import count_items
+from stratokeep.llm.counting import commonest, count_items
 from stratokeep.llm.rows import documents
+from stratokeep.llm.window_costs import sum_costs
 from stratokeep.storage import Scratch, materialize
 
 # White space other than the space cannot occur between words, so it can mark a text's ends.
 _START, _END = "\t", "\n"
 _WINDOWS_AT_ONCE = 4096
 _WINDOWS_PER_SHARD = 100_000
-# Costs are added as integers, so that a sum does not depend on which terms came by the join.
+# Costs are added as integers, so that a sum does not depend on which terms were broadcast.
 _UNITS_PER_BIT = 1 << 24
 
 
@@ -76,7 +76,7 @@ def train_model(
     with Scratch(spark, "context-mixing") as scratch:
         windows = scratch.table(count_items(documents(training), _count_windows, "long"), "windows")
         counts = materialize(_count_contexts(windows), "context-counts")
-        common = _commonest(counts, common_counts, F.size("followers")).drop("count").toArrow()
+        common = commonest(counts, common_counts, F.size("followers")).drop("count").toArrow()
         model = MixingModel(counts, spark.sparkContext.broadcast(common), initial_parameters())
 
         schema = "place long, value double, usage double"
@@ -88,7 +88,11 @@ def train_model(
 
 
 def score_documents(
-    docs: DataFrame, model: MixingModel, *, common_windows: int = 1 << 20
+    docs: DataFrame,
+    model: MixingModel,
+    *,
+    common_windows: int = 1 << 20,
+    parcel_windows: int = 1 << 18,
 ) -> DataFrame:
     """Per document: doc_id, n_bytes, bits, bits_per_byte and score, the log10 probability.
 
@@ -96,8 +100,8 @@ def score_documents(
     has one byte. An empty table gives no rows, and other columns are ignored. A text of any length
     is scored whole; one worker holds it, with some tens of bytes for each of its bytes.
 
-    The costs of the ``common_windows`` commonest windows are broadcast, and all other windows get
-    theirs by a join. That bound has no effect on the scores.
+    The costs of the ``common_windows`` commonest windows are broadcast. Texts ask for all others in
+    parcels of ``parcel_windows``, as ``window_costs`` says. Neither bound affects the scores.
     """
     spark, texts = docs.sparkSession, documents(docs)
     with Scratch(spark, "context-scoring") as scratch:
@@ -105,16 +109,8 @@ def score_documents(
         schema = "item long, count long, cost long"
         costs = _map_shards(windows, model, _WINDOWS_PER_SHARD, _cost, schema)
         costs = scratch.table(costs, "costs")
-        common = _commonest(costs, common_windows, F.lit(1)).drop("count").toArrow()
-        add_common = partial(_add_common_costs, spark.sparkContext.broadcast(common))
-
-        schema = "doc_id long, n_bytes long, cost long, rare array<long>"
-        begun = scratch.table(map_partitions(texts, add_common, schema), "scores")
-        rare = begun.select("doc_id", F.explode("rare").alias("item")).join(costs, "item")
-        terms = begun.drop("rare").union(rare.select("doc_id", F.lit(0), "cost"))
-        coded = terms.groupBy("doc_id").agg(
-            F.sum("n_bytes").alias("n_bytes"), (F.sum("cost") / _UNITS_PER_BIT).alias("bits")
-        )
+        totals = sum_costs(scratch, texts, text_windows, costs, common_windows, parcel_windows)
+        coded = totals.select("doc_id", "n_bytes", (F.col("cost") / _UNITS_PER_BIT).alias("bits"))
         coded = materialize(coded, "mixing-scores")
     bits = F.col("bits")
     rates = {"bits_per_byte": bits / F.col("n_bytes"), "score": -bits * math.log10(2)}
@@ -146,14 +142,6 @@ def _count_contexts(windows: DataFrame) -> DataFrame:
     return seen.groupBy("context", "byte").agg(total).groupBy("context").agg(total, followers)
 
 
-def _commonest(rows: DataFrame, most: int, size: Column) -> DataFrame:
-    """The rows of the highest counts whose sizes add up to ``most`` at most, by a histogram."""
-    level = F.floor(4 * F.log2("count"))
-    histogram = sorted(rows.groupBy(level).agg(F.sum(size)).collect(), reverse=True)
-    fitting = np.searchsorted(np.cumsum([total for _, total in histogram]), most, "right")
-    return rows.where(level >= histogram[fitting - 1][0]) if fitting else rows.limit(0)
-
-
 def _map_shards(
     windows: DataFrame,
     model: MixingModel,
@@ -208,20 +196,3 @@ def _cost(mixer: BitMixer, windows: np.ndarray, uses: np.ndarray) -> Columns:
     pieces = np.array_split(windows[order], len(windows) // _WINDOWS_AT_ONCE + 1)
     costs = np.rint(np.concatenate([mixer.cost(piece) for piece in pieces]) * _UNITS_PER_BIT)
     return {"item": windows[order], "count": uses[order], "cost": costs.astype(np.int64)}
-
-
-def _add_common_costs(common: Broadcast, batches: Batches) -> Iterator[Columns]:
-    """Per text, the cost of its common windows, and the other windows."""
-    index = pd.Index(common.value["item"].to_numpy())
-    # A window that is not in the index gets the place -1, which is this last 0.
-    costs = np.append(common.value["cost"].to_numpy(), 0)
-    for chunk in text_chunks(batches, 1 << 19):
-        windows, offsets = text_windows(chunk["text"])
-        places = index.get_indexer(windows)
-        rare = np.flatnonzero(places < 0)
-        yield {
-            "doc_id": chunk["doc_id"],
-            "n_bytes": np.diff(offsets),
-            "cost": row_sums(costs.take(places), offsets, np.int64),
-            "rare": to_lists(windows[rare], np.searchsorted(rare, offsets)),
-        }

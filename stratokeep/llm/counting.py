@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratokeep.llm.batches import Batches, Columns, map_partitions, text_chunks
@@ -32,6 +33,17 @@ def count_items(
     return counts.groupBy("item").agg(F.sum("count").alias("count"))
 
 
+def commonest(rows: DataFrame, most: int, size: Column) -> DataFrame:
+    """The rows of the highest ``count`` whose sizes add up to ``most`` at most.
+
+    A histogram gives the least count, so nothing is sorted and equal counts stay together.
+    """
+    level = F.floor(4 * F.log2("count"))
+    histogram = sorted(rows.groupBy(level).agg(F.sum(size)).collect(), reverse=True)
+    fitting = np.searchsorted(np.cumsum([total for _, total in histogram]), most, "right")
+    return rows.where(level >= histogram[fitting - 1][0]) if fitting else rows.limit(0)
+
+
 def _add_up(tables: list[pa.Table]) -> Columns:
     groups = pa.concat_tables(tables).group_by("item", use_threads=False)
     totals = groups.aggregate([("count", "sum")])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stratokeep.llm.arrays import offsets_of, row_sums, to_lists
 from stratokeep.llm.batches import Columns, map_texts
-from stratokeep.llm.counting import count_items
+from stratokeep.llm.counting import commonest, count_items
 from stratokeep.llm.rows import documents
 from stratokeep.llm.words import lower_words
 from stratokeep.storage import Scratch, materialize
@@ -40,7 +40,7 @@ def unigram_scores(
         totals = counts.agg(F.sum("count"), F.count("*"), end_count).first()
         tokens, distinct, ends = (total or 0 for total in totals)
         short = counts.where(F.octet_length("item") <= _LONGEST_COMMON_WORD)
-        common = spark.sparkContext.broadcast(_commonest(short, common_words).toArrow())
+        common = spark.sparkContext.broadcast(commonest(short, common_words, F.lit(1)).toArrow())
 
         def score_common(chunk: pa.RecordBatch) -> Columns:
             words = lower_words(chunk["text"])
@@ -73,14 +73,6 @@ def unigram_scores(
         return materialize(scores, "unigram-scores")
 
 
-def _commonest(counts: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` rows, chosen by a histogram of the counts instead of a sort in one task."""
-    level = F.floor(4 * F.log2("count"))
-    histogram = sorted(counts.groupBy(level).count().collect(), reverse=True)
-    fitting = np.searchsorted(np.cumsum([words for _, words in histogram]), most, "right")
-    return counts.where(level >= histogram[fitting - 1][0]) if fitting else counts.limit(0)
-
-
 def _count_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     words = lower_words(texts)
     tokens = pa.concat_arrays([words.vocabulary, pa.array([_END], words.vocabulary.type)])

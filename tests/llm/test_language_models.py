@@ -13,6 +13,8 @@ from stratokeep.llm import queries, queries_sql
 from stratokeep.llm.bit_mixer import BitMixer, ContextCounts, initial_parameters
 from stratokeep.llm.context_mixing import score_documents, text_windows, train_model
 from stratokeep.llm.unigram import unigram_scores
+from stratokeep.llm.window_costs import sum_costs
+from stratokeep.storage import Scratch
 from tests.llm.corpus import AWKWARD_ROWS, AWKWARD_TEXTS, corpus_sql, prose
 from tests.support import rows
 
@@ -133,6 +135,20 @@ def test_joined_counts_and_costs_are_the_same_as_broadcast_ones(make_docs):
         assert rows(score_documents(docs, joined, common_windows=most)) == expected
 
 
+@pytest.mark.parametrize("common_windows", [0, 2000, 10**6])
+def test_parcels_get_their_own_costs_through_many_buckets_and_lanes(spark, common_windows):
+    # Random letters, made up for the test: every parcel asks for nearly all the same windows.
+    random = Random(7)
+    texts = ["".join(random.choices("abcd", k=size)) for size in [0, 1, 600_000, *[9000] * 20]]
+    items, counts = np.unique_counts(text_windows(pa.array(texts))[0])
+    costs = spark.createDataFrame(pa.table({"item": items, "count": counts, "cost": items % 9973}))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    with Scratch(spark, "test") as scratch:
+        found = rows(sum_costs(scratch, docs, text_windows, costs, common_windows, 100))
+    each = [text_windows(pa.array([text]))[0] for text in texts]
+    assert found == Counter((at, len(own), (own % 9973).sum()) for at, own in enumerate(each))
+
+
 def test_the_bytes_that_may_follow_have_a_total_probability_of_one(model):
     mixer = BitMixer(all_counts(model), model.parameters)
     for window in text_windows(pa.array(["the thing of ✓"]))[0]:
