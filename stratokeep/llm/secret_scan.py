@@ -11,13 +11,14 @@ token is reported, as kind ``owned``, only if the corpus shows it to be live.
 import hashlib
 import math
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratokeep.llm.batches import Columns, map_columns, map_texts, ship_package
@@ -39,7 +40,8 @@ KINDS = [*RULES, OWNED]
 # What stands in for a span, by its rating. No rule matches these.
 MASKS = {"live": "[SECRET]", "weak": "[SECRET]", "example": "[EXAMPLE]"}
 
-_LONG_TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+_TOKEN_CHARACTERS = string.ascii_letters + string.digits + "+/_-"
+_LONG_TOKEN = re.compile(f"[{_TOKEN_CHARACTERS}]{{20,}}")
 _PATTERNS = {kind: re.compile(pattern, re.ASCII) for kind, (pattern, _) in RULES.items()}
 _ANY_CANDIDATE = "|".join(pattern.pattern for pattern in [*_PATTERNS.values(), _LONG_TOKEN])
 _CANDIDATES = """doc_id long, owner string, repository string, kind string, start long, end long,
@@ -83,15 +85,23 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
     Overlapping spans get one mask. Texts without a span, null included, stay as they are. Where a
     text changes, a column ``n_chars`` follows it; all other columns pass through.
 
-    Only texts that match a pattern are shuffled to meet their spans. The others cannot have any, so
-    spans from another finder are not applied to them.
+    Only texts that match a pattern are shuffled to meet their spans, and reach Python. The others
+    cannot have any, so spans from another finder are not applied to them.
     """
     ship_package(docs.sparkSession)
     docs = one_row_per_id(docs)
-    suspect = map_columns(_matches_a_pattern, "boolean", whole_text())
+    suspect = _may_hold_a_secret(whole_text())
     return docs.where(~suspect).union(_masked_rows(docs.where(suspect), spans))
 
 
+def _may_hold_a_secret(text: Column) -> Column:
+    """Whether any pattern matches. Access keys and hexadecimal keys are long tokens too."""
+    assigns = (text.contains(":") | text.contains("=")) & text.rlike(RULES["assign"][0])
+    # Anchored at the character before it, a word is tried once and not from each of its letters.
+    starts_long_token = f"[^{_TOKEN_CHARACTERS}]{_LONG_TOKEN.pattern}"
+    return F.concat(F.lit(" "), text).rlike(starts_long_token) | assigns
+
+
 def _masked_rows(docs: DataFrame, spans: DataFrame) -> DataFrame:
     ordered = F.sort_array(F.collect_list(F.struct("start", "end", "rating")))
     per_document = spans.groupBy("doc_id").agg(ordered.alias("spans"))
@@ -102,8 +112,7 @@ def _masked_rows(docs: DataFrame, spans: DataFrame) -> DataFrame:
         length = F.length("masked").cast(docs.schema["n_chars"].dataType)
         changed = changed.withField("n_chars", length)
     row = F.when(F.col("masked").isNull(), F.col("row")).otherwise(changed)
-    # With a broadcast, one task would need two Python workers: one to match and one to mask.
-    joined = rows.join(per_document.hint("merge"), "doc_id", "left").withColumn("masked", masked)
+    joined = rows.join(per_document, "doc_id", "left").withColumn("masked", masked)
     return joined.select(row.alias("row")).select("row.*")
 
 
