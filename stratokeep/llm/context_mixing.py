@@ -22,7 +22,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratokeep.llm.arrays import from_lists, from_strings, is_in, mix
@@ -44,6 +44,9 @@ from stratokeep.storage import Scratch, materialize
 _START, _END = "\t", "\n"
 _WINDOWS_AT_ONCE = 4096
 _WINDOWS_PER_SHARD = 100_000
+_COMMON_COUNTS = 1 << 18
+_COMMON_WINDOWS = 1 << 20
+_PARCEL_WINDOWS = 1 << 18
 # Costs are added as integers, so that a sum does not depend on which terms were broadcast.
 _UNITS_PER_BIT = 1 << 24
 
@@ -64,7 +67,7 @@ class MixingModel:
 def train_model(
     training: DataFrame,
     *,
-    common_counts: int = 1 << 18,
+    common_counts: int = _COMMON_COUNTS,
     windows_per_shard: int = _WINDOWS_PER_SHARD,
 ) -> MixingModel:
     """Learn from all texts of ``training``; without any, every bit costs one bit.
@@ -72,27 +75,17 @@ def train_model(
     Every context has exact counts of its own. The commonest contexts are broadcast, with at most
     ``common_counts`` followers in all. That bound has no effect on what is learnt.
     """
-    spark = training.sparkSession
-    with Scratch(spark, "context-mixing") as scratch:
-        windows = scratch.table(count_items(documents(training), _count_windows, "long"), "windows")
-        counts = materialize(_count_contexts(windows), "context-counts")
-        common = commonest(counts, common_counts, F.size("followers")).drop("count").toArrow()
-        model = MixingModel(counts, spark.sparkContext.broadcast(common), initial_parameters())
-
-        schema = "place long, value double, usage double"
-        learnt = _map_shards(windows, model, windows_per_shard, _learn, schema)
-        mean = F.sum(F.col("value") * F.col("usage")) / F.sum("usage")
-        averaged = learnt.groupBy("place").agg(mean.alias("value")).toArrow()
-    model.parameters[averaged["place"].to_numpy()] = averaged["value"].to_numpy()
-    return model
+    with Scratch(training.sparkSession, "context-mixing") as scratch:
+        windows = scratch.table(_window_counts(documents(training)), "windows")
+        return _train(windows, common_counts, windows_per_shard)
 
 
 def score_documents(
     docs: DataFrame,
     model: MixingModel,
     *,
-    common_windows: int = 1 << 20,
-    parcel_windows: int = 1 << 18,
+    common_windows: int = _COMMON_WINDOWS,
+    parcel_windows: int = _PARCEL_WINDOWS,
 ) -> DataFrame:
     """Per document: doc_id, n_bytes, bits, bits_per_byte and score, the log10 probability.
 
@@ -103,18 +96,56 @@ def score_documents(
     The costs of the ``common_windows`` commonest windows are broadcast. Texts ask for all others in
     parcels of ``parcel_windows``, as ``window_costs`` says. Neither bound affects the scores.
     """
-    spark, texts = docs.sparkSession, documents(docs)
-    with Scratch(spark, "context-scoring") as scratch:
-        windows = scratch.table(count_items(texts, _count_windows, "long"), "windows")
-        schema = "item long, count long, cost long"
-        costs = _map_shards(windows, model, _WINDOWS_PER_SHARD, _cost, schema)
-        costs = scratch.table(costs, "costs")
-        totals = sum_costs(scratch, texts, text_windows, costs, common_windows, parcel_windows)
-        coded = totals.select("doc_id", "n_bytes", (F.col("cost") / _UNITS_PER_BIT).alias("bits"))
-        coded = materialize(coded, "mixing-scores")
+    texts = documents(docs)
+    with Scratch(docs.sparkSession, "context-scoring") as scratch:
+        windows = scratch.table(_window_counts(texts), "windows")
+        return _score(scratch, texts, windows, model, common_windows, parcel_windows)
+
+
+def train_and_score(docs: DataFrame, is_training: Column) -> DataFrame:
+    """``score_documents`` by a model of those that meet ``is_training``, where null does not.
+
+    The training texts' windows are counted once, and serve both steps.
+    """
+    marked = documents(docs, learnt=F.coalesce(is_training, F.lit(False)))
+    with Scratch(docs.sparkSession, "context-mixing") as scratch:
+        learnt = scratch.table(_window_counts(marked.where("learnt")), "training-windows")
+        model = _train(learnt, _COMMON_COUNTS, _WINDOWS_PER_SHARD)
+        windows = learnt.union(_window_counts(marked.where("NOT learnt"))).groupBy("item")
+        windows = scratch.table(windows.agg(F.sum("count").alias("count")), "windows")
+        texts = marked.drop("learnt")
+        return _score(scratch, texts, windows, model, _COMMON_WINDOWS, _PARCEL_WINDOWS)
+
+
+def _train(windows: DataFrame, common_counts: int, windows_per_shard: int) -> MixingModel:
+    counts = materialize(_count_contexts(windows), "context-counts")
+    common = commonest(counts, common_counts, F.size("followers")).drop("count").toArrow()
+    common = windows.sparkSession.sparkContext.broadcast(common)
+    model = MixingModel(counts, common, initial_parameters())
+
+    schema = "place long, value double, usage double"
+    learnt = _map_shards(windows, model, windows_per_shard, _learn, schema)
+    mean = F.sum(F.col("value") * F.col("usage")) / F.sum("usage")
+    averaged = learnt.groupBy("place").agg(mean.alias("value")).toArrow()
+    model.parameters[averaged["place"].to_numpy()] = averaged["value"].to_numpy()
+    return model
+
+
+def _score(
+    scratch: Scratch,
+    texts: DataFrame,
+    windows: DataFrame,
+    model: MixingModel,
+    common_windows: int,
+    parcel_windows: int,
+) -> DataFrame:
+    schema = "item long, count long, cost long"
+    costs = scratch.table(_map_shards(windows, model, _WINDOWS_PER_SHARD, _cost, schema), "costs")
+    totals = sum_costs(scratch, texts, text_windows, costs, common_windows, parcel_windows)
+    coded = totals.select("doc_id", "n_bytes", (F.col("cost") / _UNITS_PER_BIT).alias("bits"))
     bits = F.col("bits")
     rates = {"bits_per_byte": bits / F.col("n_bytes"), "score": -bits * math.log10(2)}
-    return coded.withColumns(rates)
+    return materialize(coded, "mixing-scores").withColumns(rates)
 
 
 def text_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -127,6 +158,10 @@ def text_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return windows.view(np.int64), offsets - 7 * np.arange(len(offsets))
 
 
+def _window_counts(texts: DataFrame) -> DataFrame:
+    return count_items(texts, _count_windows, "long")
+
+
 def _count_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.unique_counts(text_windows(texts)[0])
 

@@ -74,9 +74,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability by context mixing, beside that by word counts alone."""
     docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(LANGUAGE_MODEL_FOLDS)
-    training = docs.where(~held_out)
-    mixed = context_mixing.score_documents(docs, context_mixing.train_model(training))
-    scores = unigram_scores(docs, training).join(mixed.drop("bits"), "doc_id")
+    mixed = context_mixing.train_and_score(docs, ~held_out)
+    scores = unigram_scores(docs, docs.where(~held_out)).join(mixed.drop("bits"), "doc_id")
     return scores.select(
         "doc_id",
         held_out.alias("held_out"),

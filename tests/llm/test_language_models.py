@@ -8,10 +8,17 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from stratokeep.llm import queries, queries_sql
 from stratokeep.llm.bit_mixer import BitMixer, ContextCounts, initial_parameters
-from stratokeep.llm.context_mixing import score_documents, text_windows, train_model
+from stratokeep.llm.context_mixing import (
+    score_documents,
+    text_windows,
+    train_and_score,
+    train_model,
+)
+from stratokeep.llm.rows import one_row_per_id
 from stratokeep.llm.unigram import unigram_scores
 from stratokeep.llm.window_costs import sum_costs
 from stratokeep.storage import Scratch
@@ -135,6 +142,13 @@ def test_joined_counts_and_costs_are_the_same_as_broadcast_ones(make_docs):
         assert rows(score_documents(docs, joined, common_windows=most)) == expected
 
 
+def test_counting_once_gives_the_scores_of_training_and_scoring_apart(make_docs):
+    docs = make_docs([*AWKWARD_ROWS, (9, prose(Random(8), 300))], clashing=True)
+    is_training = F.col("text") > "m"
+    apart = score_documents(docs, train_model(one_row_per_id(docs).where(is_training)))
+    assert rows(train_and_score(docs, is_training)) == rows(apart)
+
+
 @pytest.mark.parametrize("common_windows", [0, 2000, 10**6])
 def test_parcels_get_their_own_costs_through_many_buckets_and_lanes(spark, common_windows):
     # Random letters, made up for the test: every parcel asks for nearly all the same windows.
