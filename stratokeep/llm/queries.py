@@ -112,13 +112,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets: counts by rule and by rating, and the spans as text."""
+    """Every document's secrets: counts by rule and by rating, and the whole matches as text."""
     docs = read_table(spark, data_dir, "documents")
     kind, rating = F.col("kind"), F.col("rating")
     span = F.struct(
-        "start",
+        "match_start",
         F.array_position(F.lit(secret_scan.KINDS), kind),
-        F.concat_ws(":", "kind", "start", "end").alias("label"),
+        F.concat_ws(":", "kind", "match_start", "end").alias("label"),
     )
 
     def listed(wanted: Column) -> Column:

@@ -45,7 +45,8 @@ _LONG_TOKEN = re.compile(f"[{_TOKEN_CHARACTERS}]{{20,}}")
 _PATTERNS = {kind: re.compile(pattern, re.ASCII) for kind, (pattern, _) in RULES.items()}
 _ANY_CANDIDATE = "|".join(pattern.pattern for pattern in [*_PATTERNS.values(), _LONG_TOKEN])
 _CANDIDATES = """doc_id long, owner string, repository string, kind string, start long, end long,
-    value_hash binary, looks_random boolean"""
+    match_start long, value_hash binary, looks_random boolean"""
+_SPAN = ["doc_id", "kind", "start", "end", "value_hash", "owners", "repositories", "rating"]
 
 
 def find_secrets(
@@ -58,6 +59,9 @@ def find_secrets(
 ) -> DataFrame:
     """One row per span: doc_id, kind, start, end, value_hash, owners, repositories, rating.
 
+    ``start`` and ``end`` enclose the secret itself. A last column, ``match_start``, is where the
+    whole match begins: at the name that an 'assign' gives a value, and otherwise at ``start``.
+
     ``owner`` and ``repository`` name columns. A value is an example once it is held by at least
     ``example_owners`` owners and ``example_repositories`` repositories. Places count code points
     from 0, the end excluded. Matches of one kind do not overlap; those of different kinds may.
@@ -75,7 +79,7 @@ def find_secrets(
         candidates.join(materialize(_ownership(candidates), "ownership"), "value_hash")
         .withColumn("rating", rating)
         .where((F.col("kind") != OWNED) | (F.col("rating") == "live"))
-        .select("doc_id", "kind", "start", "end", "value_hash", "owners", "repositories", "rating")
+        .select(*_SPAN, "match_start")
     )
 
 
@@ -132,33 +136,35 @@ def _matches_a_pattern(texts: pa.Array) -> pa.Array:
 def _scan(chunk: pa.RecordBatch) -> Columns:
     chunk = chunk.filter(_matches_a_pattern(chunk["text"]))
     found = [
-        (row, kind, start, end, text[start:end])
+        (row, kind, match_start, start, end, text[start:end])
         for row, text in enumerate(chunk["text"].to_pylist())
-        for kind, start, end in _candidates(text)
+        for kind, match_start, start, end in _candidates(text)
     ]
-    rows, kinds, starts, ends, values = ([span[field] for span in found] for field in range(5))
+    fields = ([span[field] for span in found] for field in range(6))
+    rows, kinds, match_starts, starts, ends, values = fields
     rows = pa.array(rows, pa.int64())
     return {
         **{name: chunk[name].take(rows) for name in ("doc_id", "owner", "repository")},
         "kind": kinds,
         "start": starts,
         "end": ends,
+        "match_start": match_starts,
         "value_hash": [hashlib.sha256(value.encode()).digest() for value in values],
         "looks_random": [_looks_random(value) for value in values],
     }
 
 
-def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
+def _candidates(text: str) -> Iterator[tuple[str, int, int, int]]:
     covered = bytearray(len(text))
     for kind, (_, least_length) in RULES.items():
         for match in _PATTERNS[kind].finditer(text):
             start, end = match.span(1)
             if end - start >= least_length:
                 covered[start:end] = b"\1" * (end - start)
-                yield kind, start, end
+                yield kind, match.start(), start, end
     for match in _LONG_TOKEN.finditer(text):
         if covered.find(1, *match.span()) < 0 and _is_jumbled(match[0]):
-            yield OWNED, *match.span()
+            yield OWNED, match.start(), *match.span()
 
 
 def _looks_random(value: str) -> bool:
