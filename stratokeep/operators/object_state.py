@@ -2,7 +2,7 @@
 
 Notifications arrive repeated and out of order, and one object may own a large share of the log.
 Everything here therefore rests on aggregates of fixed size, which tasks combine before the shuffle;
-no step sorts or gathers an object's events in one place.
+no step sorts or gathers an object's events in one place, unless its caller knows them to be few.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -115,26 +115,39 @@ def changed_histories(events: DataFrame, snapshot_time: str) -> DataFrame:
 
 
 def deciding_events(
-    events: DataFrame, snapshot_time: str, *, changed_only: bool = False
+    events: DataFrame,
+    snapshot_time: str,
+    *,
+    changed_only: bool = False,
+    gather: bool = False,
+    few_objects: bool = False,
 ) -> DataFrame:
     """The log rows of each object's last second up to the snapshot and of its last one after it.
 
     They are all that a recovery needs to know. ``changed_only`` leaves out the objects that have
     no event after the snapshot.
+
+    ``gather`` is for a log without hot objects. It brings each object's events to one task, so that
+    this one shuffle also serves all later aggregates per object, version or event. ``few_objects``
+    is for a log of only hot ones: their last seconds are broadcast, and their events stay in place.
     """
     time, before = F.col("eventtime"), up_to(snapshot_time)
     if changed_only and worth_narrowing(events):
         events = changed_histories(events, snapshot_time)
-    last_times = aggregate_by(
-        object_events(events),
-        OBJECT,
-        F.max(F.when(before, time)).alias("before"),
-        F.max(F.when(~before, time)).alias("after"),
-    )
+    ends = {"before": F.max(F.when(before, time)), "after": F.max(F.when(~before, time))}
+    if gather:
+        gathered = object_events(events).select(EVENT).dropna(subset=OBJECT).repartition(*OBJECT)
+        history = window_by(*OBJECT)
+        last_times = gathered.withColumns({side: end.over(history) for side, end in ends.items()})
+    else:
+        named = [end.alias(side) for side, end in ends.items()]
+        last_times = aggregate_by(object_events(events), OBJECT, *named)
     if changed_only:
         last_times = last_times.where("after IS NOT NULL")
+    if gather:
+        return last_times.where("eventtime IN (before, after)").select(EVENT)
     seconds = last_times.select(*OBJECT, F.explode(F.array("before", "after")).alias("eventtime"))
-    return events_at(events, seconds).select(EVENT)
+    return events_at(events, F.broadcast(seconds) if few_objects else seconds).select(EVENT)
 
 
 def latest_rows_with_ties(events: DataFrame, snapshot_time: str) -> DataFrame:

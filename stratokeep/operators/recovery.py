@@ -29,7 +29,8 @@ from stratokeep.operators.object_state import (
     object_events,
     up_to,
 )
-from stratokeep.storage import materialize, measured
+from stratokeep.operators.salting import HotKeys
+from stratokeep.storage import Scratch, materialize, measured
 
 # What a stored decision holds; see ``decide``.
 DECISION = [*VERSION, "conflict", "delete"]
@@ -93,6 +94,30 @@ def recovery_decisions(events: DataFrame, snapshot_time: str) -> DataFrame:
     return decide(recovery_claims(events, snapshot_time))
 
 
+def decisions_with_evidence(scratch: Scratch, events: DataFrame, snapshot_time: str) -> DataFrame:
+    """The distinct ``deciding_events``, and a row per object to copy, to delete or in conflict.
+
+    The latter hold a ``DECISION`` and no ``eventtime``. A first pass finds the hot objects, whose
+    events stay spread over the tasks. All other events are shuffled just once.
+    """
+
+    def evidence(part: DataFrame, **method: bool) -> DataFrame:
+        return deciding_events(part, snapshot_time, **method).distinct()
+
+    def decided(deciding: DataFrame) -> DataFrame:
+        decisions = decide(version_claims(deciding, snapshot_time)).select(DECISION)
+        decisions = decisions.where("version IS NOT NULL OR conflict OR `delete`")
+        return deciding.unionByName(decisions, allowMissingColumns=True)
+
+    events, name = object_events(events), F.struct(*OBJECT)
+    hot = HotKeys.find(events, name)
+    if not hot.salts:
+        return decided(evidence(events, gather=True))
+    gathered = evidence(events.where(~hot.holds(name)), gather=True)
+    spread = scratch.table(evidence(events.where(hot.holds(name)), few_objects=True), "deciding")
+    return decided(gathered).union(decided(spread))
+
+
 def outcome_counts() -> list[Column]:
     """Aggregates that count the copies, conflicts and deletes among decisions."""
     return [

@@ -41,6 +41,10 @@ class HotKeys:
         counted = sorted((count, key) for column in commonest for key, count in column)
         return cls({key: math.ceil(n / rows_per_salt) for n, key in counted if n > rows_per_salt})
 
+    def holds(self, key: Column | str) -> Column:
+        """Whether a row's ``key`` is one of the hot ones; never null."""
+        return F.xxhash64(key).isin(list(self.salts))
+
     def join(
         self,
         rows: DataFrame,

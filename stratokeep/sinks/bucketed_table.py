@@ -1,15 +1,17 @@
 """A Parquet table partitioned by a hash of its key, of which a batch rewrites what it touches."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stratokeep.operators.key_filter import worth_narrowing
 from stratokeep.operators.keyed import last_per_key
 from stratokeep.session import MANY_FILES_SETTINGS, changed_settings
 from stratokeep.sinks.runs import MARKER, Run, finished_runs
+from stratokeep.storage import Scratch
 
 KEY_BUCKET = "key_bucket"
 DEFAULT_KEY_BUCKETS = 16
@@ -89,6 +91,23 @@ class BucketedTable:
             run.summary.update(notes, batch=batch, homes=homes)
         return True
 
+    def revise(
+        self, arrivals: DataFrame, revised: Callable[[DataFrame], DataFrame], batch: int, **notes
+    ) -> bool:
+        """``upsert`` what ``revised`` makes of the present rows of the keys in ``arrivals``.
+
+        ``revised`` must treat each key on its own, and leave it at least one row. It gets the whole
+        table if the arrivals reach every bucket and are too many to broadcast: all is rewritten
+        then anyway, and telling their keys from the others would shuffle the table twice more.
+        """
+        count = len(self._homes())
+        large = worth_narrowing(arrivals)
+        if not count or (large and len(self._touched(arrivals, count)) == count):
+            return self.upsert(revised(self.read()), batch, anew=True, **notes)
+        with Scratch(self.spark, "revised") as scratch:
+            changes = scratch.table(revised(self.rows_of(arrivals)), "changes")
+            return self.upsert(changes, batch, **notes)
+
     def _homes(self) -> list[str | None]:
         """For each key bucket the name of the run that holds it, unless it is empty."""
         notes = self.last_notes()

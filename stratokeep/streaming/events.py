@@ -19,7 +19,7 @@ from stratokeep.storage import Scratch
 from stratokeep.streaming.arrivals import file_reader, start
 
 _EVENT_SCHEMA = ", ".join(f"{name} string" for name in EVENT)
-# An object has a row for its decision, and one for each event that this rests on.
+# An object has a row for each event that its decision rests on, and one for any action or conflict.
 _PLAN_SCHEMA = f"{_EVENT_SCHEMA}, conflict boolean, `delete` boolean"
 _HOURS_SCHEMA = """
     bucketname string, hour_start timestamp, creates bigint, deletes bigint, alert boolean"""
@@ -103,7 +103,8 @@ def track_recovery_plan(
     """Keep the plan of a recovery to ``snapshot_time`` current while events keep arriving.
 
     Beside each object's decision the job keeps the few events that it rests on. A batch decides
-    again for just the objects that it touches, which adds, changes or withdraws their actions.
+    again for the objects that it touches, which adds, changes or withdraws their actions. One so
+    large that it rewrites the whole table decides for all of them, which takes fewer shuffles.
     """
     check_time(snapshot_time)
     plan = _plan_table(spark, output_dir, key_buckets)
@@ -112,14 +113,12 @@ def track_recovery_plan(
         raise ValueError(f"{output_dir} holds a plan for {planned_for}; use another folder")
 
     def replan(batch: DataFrame, batch_id: int) -> None:
-        known = plan.rows_of(batch).where("eventtime IS NOT NULL").select(EVENT).union(batch)
+        def revised(stored: DataFrame) -> DataFrame:
+            known = stored.where("eventtime IS NOT NULL").select(EVENT).union(batch)
+            return recovery.decisions_with_evidence(scratch, known, snapshot_time)
+
         with Scratch(spark, "replan") as scratch:
-            deciding = object_state.deciding_events(known, snapshot_time).distinct()
-            deciding = scratch.table(deciding, "deciding")
-            decisions = recovery.decide(recovery.version_claims(deciding, snapshot_time))
-            decisions = decisions.select(recovery.DECISION)
-            changes = deciding.unionByName(decisions, allowMissingColumns=True)
-            plan.upsert(changes, batch_id, snapshot_time=snapshot_time)
+            plan.revise(batch, revised, batch_id, snapshot_time=snapshot_time)
 
     events = load_events(file_reader(spark, files_per_batch), landing_dir, log_format)
     return start(spark, events.select(EVENT).writeStream.foreachBatch(replan), output_dir, interval)

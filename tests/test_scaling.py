@@ -22,6 +22,7 @@ from stratokeep.operators.keyed import with_found_flag
 from stratokeep.operators.salting import HotKeys
 from stratokeep.plans.event_log import compact_log
 from stratokeep.plans.recovery import recover
+from stratokeep.sinks import runs
 from stratokeep.sinks.bucketed_table import BucketedTable
 from stratokeep.sources.csv_lists import list_records
 from stratokeep.sources.event_log import read_event_log
@@ -129,6 +130,14 @@ def test_no_task_gets_the_hot_rows(skewed_log, large_cluster, stored_steps, name
     assert largest_share(OPERATORS[name](skewed_log), *stored_steps) < 0.08
 
 
+def test_hot_objects_are_not_gathered_for_their_evidence(
+    spark, skewed_log, large_cluster, stored_steps
+):
+    with storage.Scratch(spark, "evidence") as scratch:
+        result = recovery.decisions_with_evidence(scratch, skewed_log, SNAPSHOT)
+        assert largest_share(result, *stored_steps) < 0.08
+
+
 def test_a_plain_window_over_the_object_would_get_them(skewed_log, large_cluster):
     successor = "lead(version) OVER (PARTITION BY bucketname, key ORDER BY eventtime)"
     assert largest_share(skewed_log.selectExpr(successor)) > 0.25
@@ -367,3 +376,29 @@ def test_small_stream_batches_read_and_rewrite_only_their_key_buckets(
     assert len(read) == 3
     assert max(read) < ROWS / 50
     assert rows(streams.tracked_plan(spark, output), "action", "version") == {("copy", "v1"): 3}
+
+
+def test_a_large_stream_batch_shuffles_a_row_once_to_decide_and_once_to_store(
+    spark, tmp_path, output, settings, monkeypatch
+):
+    landing, shuffled, write_table, objects = tmp_path / "landing", [], storage.write_table, 2000
+
+    def measured_write(frame: DataFrame, *place) -> DataFrame:
+        shuffled.append(shuffled_rows(executed_plan(frame)))
+        return write_table(frame, *place)
+
+    def arrive(time: str, version: str) -> None:
+        batch = [event(f"k{at}", time, version) for at in range(objects)]
+        write_rows(landing / f"{version}.parquet", "object_events", batch)
+        stream = streams.track_recovery_plan(spark, str(landing), output, snapshot_time=SNAPSHOT)
+        stream.awaitTermination()
+
+    settings(NO_BROADCASTS)
+    arrive(BEFORE, "v1")
+    for module in (storage, runs):
+        monkeypatch.setattr(module, "write_table", measured_write)
+    arrive(AFTER, "v2")
+    plan = rows(streams.tracked_plan(spark, output), "action", "version")
+    assert plan == {("copy", "v1"): objects}
+    # An object has two events, and one decision to store.
+    assert 0 < sum(shuffled) <= 5 * objects

@@ -133,6 +133,26 @@ def test_late_events_change_and_withdraw_planned_actions(spark, landing):
         landing.run(streams.track_recovery_plan, snapshot_time=BEFORE)
 
 
+def test_batches_too_large_to_broadcast_end_with_the_same_plan(spark, landing, settings):
+    job, options, read_table, in_one_batch = JOBS["plan"]
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    log = awkward_tables(6)["object_events"]
+    hot = [event("hot", time, f"v{at % 40}") for at in range(200) for time in (BEFORE, AFTER)]
+    withdrawn = [event("w", BEFORE, "v1"), event("w", AFTER, "v2"), event("w", LATE, "v1")]
+    for start, key_buckets in enumerate([2, None, 3]):
+        landing.land(log[start::3] + log[0::6] + hot[start::3] + [withdrawn[start]])
+        landing.run(job, key_buckets=key_buckets, **options)
+        assert rows(read_table(spark, landing.output)) == rows(in_one_batch(landing.everything()))
+
+
+@pytest.mark.parametrize("changed_only", [False, True])
+def test_gathering_finds_the_same_deciding_events(landing, changed_only):
+    landing.land(awkward_tables(9)["object_events"])
+    log, options = landing.everything(), {"changed_only": changed_only}
+    gathered = object_state.deciding_events(log, SNAPSHOT, gather=True, **options)
+    assert rows(gathered) == rows(object_state.deciding_events(log, SNAPSHOT, **options))
+
+
 def test_a_burst_alerts_and_late_creates_clear_it(spark, landing):
     hour = instant("2024-01-19T12:00:00")
     landing.land([event(f"k{number}", BEFORE, name=DELETED) for number in range(5)] * 2)
