recovery_time_sweep: decide each object in one task

Symptom: Comparing snapshot times shuffled 592 MB for a 45 MB event log.
Evidence: The plan had 10 exchanges: the whole log went into a join with its last seconds, and each later aggregate and window dealt about 700,000 rows anew by another key.
Fix: Keep each slot's last second with a rank limit that also applies before the shuffle, then bring an object's rows together once for all later steps. If a sketch finds a crowded second, the hot objects still take the join and stay spread.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 418 -> 264 s, shuffle 5.88 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1738 -> 925 s, shuffle 35.60 -> 9.49 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 3.13 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 369 -> 537 MB; with hot keys, at 1 GB of input CPU 401 -> 260 s, shuffle 5.28 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -20,6 +20,7 @@ from stratokeep.functions.events import (
 )
 from stratokeep.operators.key_filter import narrowed_to, worth_narrowing
 from stratokeep.operators.keyed import aggregate_by, join_on, window_by
+from stratokeep.operators.salting import HotKeys
 from stratokeep.storage import materialize
 
 
@@ -97,6 +98,15 @@ def events_at(events: DataFrame, seconds: DataFrame) -> DataFrame:
     return join_on(object_events(events), seconds, [*OBJECT, "eventtime"])
 
 
+def hot_objects(events: DataFrame) -> tuple[HotKeys, bool]:
+    """A log's hot objects, and whether one is crowded: hot even by the events of a single second.
+
+    Without a crowded object, every object's last seconds are few enough to meet in one task.
+    """
+    objects, seconds = HotKeys.find_each(events, F.struct(*OBJECT), F.struct(*OBJECT, "eventtime"))
+    return objects, bool(seconds.salts)
+
+
 def last_second_events(events: DataFrame) -> DataFrame:
     """All log rows of each object's last second."""
     last_times = aggregate_by(object_events(events), OBJECT, F.max("eventtime").alias("eventtime"))

@@ -8,13 +8,14 @@ object is deleted if it was absent at the snapshot and has been created since.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stratokeep.arguments import check_time
 from stratokeep.functions.aggregates import sole_text_at_max
 from stratokeep.functions.events import (
     DELETED,
+    EVENT,
     OBJECT,
     VERSION,
     newly_created,
@@ -25,6 +26,7 @@ from stratokeep.operators.keyed import aggregate_by, join_on, window_by
 from stratokeep.operators.object_state import (
     deciding_events,
     events_at,
+    hot_objects,
     latest_rows_with_ties,
     object_events,
     up_to,
@@ -203,22 +205,28 @@ def recovery_sweep(events: DataFrame, snapshot_times: Sequence[str]) -> DataFram
     """Per snapshot time and bucket, the copies, conflicts and deletes of a recovery to it.
 
     The log is not read once per time. The times cut it into slots, and the decision that follows
-    from an object's slot holds for all times until its next slot with events.
+    from an object's slot holds for all times until its next slot with events. An event's ``slot``
+    is the index of the first of the times that it is not after.
+
+    An object is decided in one task, from the last second of each of its slots. If a first pass
+    finds a second too crowded for that, the hot objects are set apart and stay spread.
     """
     times = sorted({check_time(time) for time in snapshot_times})
     if not times:
         raise ValueError("give at least one snapshot time")
-    history = window_by(*OBJECT).orderBy("slot")
-    whole_history = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    then, now = F.lag("top").over(history), F.last("top").over(whole_history)
-    spans = _slot_outcomes(events, times).select(
-        "bucketname",
-        F.lag("slot", default=0).over(history).alias("first_index"),
-        (F.col("slot") - 1).alias("last_index"),
-        F.lag("version").over(history).alias("version"),
-        F.lag("conflict").over(history).alias("conflict"),
-        newly_created(then, now).alias("delete"),
-    )
+    slot = F.when(up_to(times[0]), 0)
+    for index, time in enumerate(times[1:], start=1):
+        slot = slot.when(up_to(time), index)
+    events = object_events(events).select(EVENT).dropna(subset=[*OBJECT, "eventtime"])
+    slotted = events.withColumn("slot", slot.otherwise(len(times)))
+
+    hot, crowded = hot_objects(events)
+    apart = hot.holds(F.struct(*OBJECT)) & F.lit(crowded)
+    spread = slotted.where(apart)
+    if crowded:
+        spread = materialize(spread, "hot-objects")
+    spans = _gathered_spans(slotted.where(~apart))
+    spans = spans.union(_spans(_slot_outcomes(spread), window_by(*OBJECT)))
     counts = ["copies", "conflicts", "deletes"]
     return (
         spans.where("last_index >= 0")
@@ -231,31 +239,73 @@ def recovery_sweep(events: DataFrame, snapshot_times: Sequence[str]) -> DataFram
     )
 
 
-def _slot_outcomes(events: DataFrame, times: list[str]) -> DataFrame:
-    """Per object and slot, its ``top`` event and the ``version`` or ``conflict`` to restore.
+def _gathered_spans(slotted: DataFrame) -> DataFrame:
+    """The ``_spans`` of objects without a crowded second, in two shuffles."""
+    # The limit on the rank is applied before the shuffle too, so a task sends on little more than
+    # one second per object and slot, however hot the object is.
+    recency = F.rank().over(window_by(*OBJECT, "slot").orderBy(F.desc("eventtime")))
+    last_seconds = slotted.withColumn("recency", recency).where("recency = 1")
+    # All steps lead with the object's hash, so that they share their sorts.
+    same_object = Window.partitionBy("_hash", *OBJECT)
+    same_version = Window.partitionBy("_hash", *VERSION)
+    top = F.struct("sequencer", "version", "eventname")
+    claim = F.when(_restorable() & ~F.col("current"), F.col("sequencer"))
+    outcomes = (
+        last_seconds.repartition(*OBJECT)
+        .withColumn("_hash", F.xxhash64(*OBJECT))
+        .sortWithinPartitions("_hash", *VERSION)
+        .withColumn("last_seen", F.max("slot").over(same_version))
+        .withColumn("current", F.col("last_seen") == F.max("slot").over(same_object))
+        .withColumn("sequencer", sequencer_key(F.col("sequencer")))
+        .groupBy("_hash", *OBJECT, "slot")
+        .agg(*_slot_outcome(top, claim))
+    )
+    return _spans(outcomes, same_object)
 
-    An event's ``slot`` is the index of the first of ``times`` that it is not after.
+
+def _slot_outcomes(slotted: DataFrame) -> DataFrame:
+    """The ``_slot_outcome`` per hot object and slot, by steps that spread even a crowded second.
+
+    Hot objects are few in a log of any size, so their last seconds are broadcast.
     """
-    slot = F.when(up_to(times[0]), 0)
-    for index, time in enumerate(times[1:], start=1):
-        slot = slot.when(up_to(time), index)
-    slotted = object_events(events).withColumn("slot", slot.otherwise(len(times)))
     seconds = aggregate_by(slotted, [*OBJECT, "slot"], F.max("eventtime").alias("eventtime"))
     # Both windows hold one row per slot at most.
     is_last = F.col("slot") == F.max("slot").over(window_by(*OBJECT))
     sequencer = sequencer_key(F.col("sequencer"))
     versions = aggregate_by(
-        events_at(events, seconds.withColumn("is_last", is_last)),
+        events_at(slotted.drop("slot"), F.broadcast(seconds.withColumn("is_last", is_last))),
         [*VERSION, "slot", "is_last"],
         F.max(F.struct(sequencer, "version", "eventname")).alias("top"),
         F.max(F.when(_restorable(), sequencer)).alias("claim"),
     )
     current = F.bool_or("is_last").over(window_by(*VERSION))
-    version = sole_text_at_max("version", F.col("claim"))
     return aggregate_by(
         versions.withColumn("claim", F.when(~current, F.col("claim"))),
         [*OBJECT, "slot"],
-        F.struct(F.max("top").eventname.alias("eventname")).alias("top"),
+        *_slot_outcome(F.col("top"), F.col("claim")),
+    )
+
+
+def _slot_outcome(top: Column, claim: Column) -> list[Column]:
+    """Aggregates for a slot's ``top`` event and the ``version`` or ``conflict`` to restore."""
+    version = sole_text_at_max("version", claim)
+    return [
+        F.struct(F.max(top).eventname.alias("eventname")).alias("top"),
         version.alias("version"),
-        ((F.count("claim") > 0) & version.isNull()).alias("conflict"),
+        ((F.count(claim) > 0) & version.isNull()).alias("conflict"),
+    ]
+
+
+def _spans(outcomes: DataFrame, same_object: WindowSpec) -> DataFrame:
+    """Per object and slot, the decision for the times from its slot before up to this one."""
+    history = same_object.orderBy("slot")
+    whole_history = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    then, now = F.lag("top").over(history), F.last("top").over(whole_history)
+    return outcomes.select(
+        "bucketname",
+        F.lag("slot", default=0).over(history).alias("first_index"),
+        (F.col("slot") - 1).alias("last_index"),
+        F.lag("version").over(history).alias("version"),
+        F.lag("conflict").over(history).alias("conflict"),
+        newly_created(then, now).alias("delete"),
     )

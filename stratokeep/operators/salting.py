@@ -33,13 +33,22 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, *keys: Column | str) -> Self:
         """The hot values of these columns, from one pass with a sketch of fixed size per column."""
+        found = cls.find_each(rows, *keys)
+        salts = sorted((count, key) for hot in found for key, count in hot.salts.items())
+        return cls({key: count for count, key in salts if count > 1})
+
+    @classmethod
+    def find_each(cls, rows: DataFrame, *keys: Column | str) -> list[Self]:
+        """Per column, the values with more than a salt's share of the rows, all from one pass."""
         names = [f"key{place}" for place in range(len(keys))]
         hashes = rows.select(*map(F.xxhash64, keys)).toDF(*names)
         sketches = [f"approx_top_k({name}, {_MOST_HOT_KEYS}, {_SKETCH_ITEMS})" for name in names]
         total, *commonest = hashes.selectExpr("count(*)", *sketches).first()
-        rows_per_salt = max(1, total / (_SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)))
-        counted = sorted((count, key) for column in commonest for key, count in column)
-        return cls({key: math.ceil(n / rows_per_salt) for n, key in counted if n > rows_per_salt})
+        share = total / (_SALTS_PER_TASK * shuffle_partitions(rows.sparkSession))
+        return [
+            cls({key: math.ceil(n / max(1, share)) for key, n in column if n > share})
+            for column in commonest
+        ]
 
     def holds(self, key: Column | str) -> Column:
         """Whether a row's ``key`` is one of the hot ones; never null."""
