@@ -89,13 +89,13 @@ def last_event_times(events: DataFrame, snapshot_time: str) -> DataFrame:
     )
 
 
-def events_at(events: DataFrame, seconds: DataFrame) -> DataFrame:
+def events_at(events: DataFrame, seconds: DataFrame, how: str = "inner") -> DataFrame:
     """The log rows of the given objects' given seconds, with any other columns of ``seconds``.
 
     Log times are whole seconds, so several events may tie. Joining on object and second spreads a
-    hot object's rows over all tasks.
+    hot object's rows over all tasks. A 'left' join keeps the rows of all other seconds too.
     """
-    return join_on(object_events(events), seconds, [*OBJECT, "eventtime"])
+    return join_on(object_events(events), seconds, [*OBJECT, "eventtime"], how)
 
 
 def hot_objects(events: DataFrame) -> tuple[HotKeys, bool]:
@@ -160,6 +160,21 @@ def deciding_events(
     return events_at(events, F.broadcast(seconds) if few_objects else seconds).select(EVENT)
 
 
+def with_hot_objects_thinned(events: DataFrame, hot: HotKeys, snapshot_time: str) -> DataFrame:
+    """The log with only the ``deciding_events`` of its ``hot`` objects, and all of the others.
+
+    Hot objects are few, so their last seconds are broadcast and no event is shuffled.
+    """
+    is_hot = hot.holds(F.struct(*OBJECT))
+    seconds = aggregate_by(
+        events.where(is_hot).withColumn("before", up_to(snapshot_time)),
+        [*OBJECT, "before"],
+        F.max("eventtime").alias("eventtime"),
+    )
+    matched = events_at(events, F.broadcast(seconds), "left")
+    return matched.where(~is_hot | F.col("before").isNotNull()).select(EVENT)
+
+
 def latest_rows_with_ties(events: DataFrame, snapshot_time: str) -> DataFrame:
     """All distinct events of each object's last second, ``as_of`` 'snapshot' and 'now'."""
     views = "stack(2, 'snapshot', last_time_at_snapshot, 'now', last_time) AS (as_of, eventtime)"

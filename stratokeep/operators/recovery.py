@@ -30,8 +30,8 @@ from stratokeep.operators.object_state import (
     latest_rows_with_ties,
     object_events,
     up_to,
+    with_hot_objects_thinned,
 )
-from stratokeep.operators.salting import HotKeys
 from stratokeep.storage import Scratch, materialize, measured
 
 # What a stored decision holds; see ``decide``.
@@ -96,13 +96,20 @@ def recovery_decisions(events: DataFrame, snapshot_time: str) -> DataFrame:
     return decide(recovery_claims(events, snapshot_time))
 
 
-def decisions_with_evidence(scratch: Scratch, events: DataFrame, snapshot_time: str) -> DataFrame:
+def decisions_with_evidence(
+    scratch: Scratch, events: DataFrame, snapshot_time: str, earlier: DataFrame | None = None
+) -> DataFrame:
     """The distinct ``deciding_events``, and a row per object to copy, to delete or in conflict.
 
-    The latter hold a ``DECISION`` and no ``eventtime``. A first pass finds the hot objects, whose
-    events stay spread over the tasks. All other events are shuffled just once.
+    The latter hold a ``DECISION`` and no ``eventtime``. ``earlier`` holds the deciding events of
+    what came before ``events``. A first pass finds the hot objects. Once they are thinned to their
+    last seconds, one scan and one shuffle serve all objects. Only if a single second is too crowded
+    for that do the hot objects' events stay spread over the tasks.
     """
 
+    def with_earlier(new: DataFrame) -> DataFrame:
+        return object_events(new if earlier is None else earlier.unionByName(new.select(EVENT)))
+
     def evidence(part: DataFrame, **method: bool) -> DataFrame:
         return deciding_events(part, snapshot_time, **method).distinct()
 
@@ -111,12 +118,15 @@ def decisions_with_evidence(scratch: Scratch, events: DataFrame, snapshot_time:
         decisions = decisions.where("version IS NOT NULL OR conflict OR `delete`")
         return deciding.unionByName(decisions, allowMissingColumns=True)
 
-    events, name = object_events(events), F.struct(*OBJECT)
-    hot = HotKeys.find(events, name)
+    known, name = with_earlier(events), F.struct(*OBJECT)
+    hot, crowded = hot_objects(known)
     if not hot.salts:
-        return decided(evidence(events, gather=True))
-    gathered = evidence(events.where(~hot.holds(name)), gather=True)
-    spread = scratch.table(evidence(events.where(hot.holds(name)), few_objects=True), "deciding")
+        return decided(evidence(known, gather=True))
+    if not crowded:
+        thinned = with_hot_objects_thinned(events, hot, snapshot_time)
+        return decided(evidence(with_earlier(thinned), gather=True))
+    gathered = evidence(known.where(~hot.holds(name)), gather=True)
+    spread = scratch.table(evidence(known.where(hot.holds(name)), few_objects=True), "deciding")
     return decided(gathered).union(decided(spread))
 
 

@@ -13,6 +13,7 @@ from stratokeep.arguments import check_time
 from stratokeep.functions.events import EVENT, OBJECT
 from stratokeep.operators import activity, object_state, recovery
 from stratokeep.plans.event_log import state_table
+from stratokeep.session import changed_settings
 from stratokeep.sinks.bucketed_table import BucketedTable
 from stratokeep.sources.event_log import load_events
 from stratokeep.storage import Scratch
@@ -21,6 +22,8 @@ from stratokeep.streaming.arrivals import file_reader, start
 _EVENT_SCHEMA = ", ".join(f"{name} string" for name in EVENT)
 # An object has a row for each event that its decision rests on, and one for any action or conflict.
 _PLAN_SCHEMA = f"{_EVENT_SCHEMA}, conflict boolean, `delete` boolean"
+# Both kinds of row come from one shuffle, and Spark would have a single task sort for both.
+_REPLAN_SETTINGS = {"spark.sql.unionOutputPartitioning": "false"}
 _HOURS_SCHEMA = """
     bucketname string, hour_start timestamp, creates bigint, deletes bigint, alert boolean"""
 
@@ -114,10 +117,10 @@ def track_recovery_plan(
 
     def replan(batch: DataFrame, batch_id: int) -> None:
         def revised(stored: DataFrame) -> DataFrame:
-            known = stored.where("eventtime IS NOT NULL").select(EVENT).union(batch)
-            return recovery.decisions_with_evidence(scratch, known, snapshot_time)
+            earlier = stored.where("eventtime IS NOT NULL").select(EVENT)
+            return recovery.decisions_with_evidence(scratch, batch, snapshot_time, earlier)
 
-        with Scratch(spark, "replan") as scratch:
+        with Scratch(spark, "replan") as scratch, changed_settings(spark, _REPLAN_SETTINGS):
             plan.revise(batch, revised, batch_id, snapshot_time=snapshot_time)
 
     events = load_events(file_reader(spark, files_per_batch), landing_dir, log_format)

@@ -354,6 +354,17 @@ def test_the_log_is_scanned_twice_at_most(small_lake, stored_steps, name):
     assert len(log_scans(result, *stored_steps)) == 2
 
 
+def test_a_hot_object_costs_its_evidence_just_one_more_scan(spark, make_lake, stored_steps):
+    log = [event(f"k{at}", BEFORE, "v1") for at in range(500)]
+    log += [event("hot", f"{year}-01-01T00:00:00Z", str(year)) for year in range(1980, 2080)]
+    events = make_lake(object_events=log).table("object_events")
+    with storage.Scratch(spark, "evidence") as scratch:
+        result = recovery.decisions_with_evidence(scratch, events, SNAPSHOT)
+        scanned = [scanned_rows(executed_plan(step)) for step in (result, *stored_steps)]
+        assert sum(scanned) == 2 * len(log)
+        assert rows(result.where("eventtime IS NULL"), "key", "version") == bag(("hot", "2024"))
+
+
 def test_small_stream_batches_read_and_rewrite_only_their_key_buckets(
     spark, tmp_path, output, monkeypatch
 ):

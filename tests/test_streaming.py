@@ -145,6 +145,22 @@ def test_batches_too_large_to_broadcast_end_with_the_same_plan(spark, landing, s
         assert rows(read_table(spark, landing.output)) == rows(in_one_batch(landing.everything()))
 
 
+def test_thinning_hot_objects_keeps_the_plan_of_odd_rows(spark, landing, settings):
+    job, options, read_table, in_one_batch = JOBS["plan"]
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    log = awkward_tables(6)["object_events"] + [event(f"k{at}", EARLY) for at in range(900)]
+    times = [f"2024-01-{10 + at % 20}T00:00:{at // 20:02d}Z" for at in range(400)]
+    log += [event("hot", time, time, bucket=bucket) for bucket in ("b", None) for time in times]
+    odd = [event(key, None, "v1", received=LATE) for key in ("hot", "untimed")]
+    odd += [event(key, AFTER, "v1") for key in (None, "")]
+    for start in range(2):
+        landing.land(log[start::2] + log[0::6] + odd)
+        hot, crowded = object_state.hot_objects(landing.everything())
+        assert hot.salts and not crowded
+        landing.run(job, **options)
+        assert rows(read_table(spark, landing.output)) == rows(in_one_batch(landing.everything()))
+
+
 @pytest.mark.parametrize("changed_only", [False, True])
 def test_gathering_finds_the_same_deciding_events(landing, changed_only):
     landing.land(awkward_tables(9)["object_events"])
