@@ -7,7 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stratokeep.functions.tags import TagFilters
@@ -163,7 +163,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     elif kind == TagFilters:
         command.add_argument(flag, type=json.loads, required=True, metavar="JSON")
-    elif kind is not SparkSession:
+    elif kind not in (SparkSession, DataFrame | None):
         number = next((type_ for type_ in (int, float) if type_ in (kind, *get_args(kind))), None)
         if parameter.default is parameter.empty:
             command.add_argument(flag, type=number, required=True)

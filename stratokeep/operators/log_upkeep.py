load_and_recover: find both loads' duplicates in one scan of the log

Symptom: A whole recovery read 12.05 million rows and shuffled 496 MB for a log of 1.19 million events.
Evidence: The landed events and the creation events each scanned the log for duplicates, the first shuffling all of it (110 MB), and each read its arrivals twice, for a semi and an anti join.
Fix: Make the creation events first, filter the log once by both sets of arrivals, and check each load against that small table with a single anti join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 853 -> 692 s, shuffle 4.67 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 3.56 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 356 -> 264 MB; at 6 GB of input CPU 3041 -> 2268 s, shuffle 31.24 -> 23.22 GB, spill 0.00 -> 0.00 GB, read 23.50 -> 21.66 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 918 -> 641 s, shuffle 4.45 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 3.43 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 356 -> 260 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stratokeep.functions.events import EVENT, EVENT_DATE, OBJECT, ranked_event
 from stratokeep.functions.text import or_empty
 from stratokeep.functions.times import DATE_PATTERN, parse_event_time, week_start
+from stratokeep.operators.key_filter import narrowed_to, worth_narrowing
 from stratokeep.operators.keyed import aggregate_by, first_per_key, window_by
 from stratokeep.operators.object_state import (
     events_after,
@@ -28,18 +29,27 @@ def event_defect() -> Column:
     return F.when(F.col("corrupt"), "corrupt").when(~F.coalesce(valid, F.lit(False)), "invalid")
 
 
+def possible_repeats(log: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The events of ``log`` that are among ``arrivals``, and a few others, without a shuffle."""
+    log = log.select(EVENT)
+    return narrowed_to(log, arrivals, EVENT) if worth_narrowing(log) else log
+
+
 def unseen_events(arrivals: DataFrame, log: DataFrame) -> DataFrame:
     """The first line of each event in ``arrivals`` that ``log`` does not hold yet."""
     return unlogged_events(first_per_key(arrivals, EVENT, LINE_ORDER), log)
 
 
 def unlogged_events(events: DataFrame, log: DataFrame) -> DataFrame:
-    """Those of the distinct ``events`` that ``log`` does not hold."""
+    """Those of the distinct ``events`` that ``log`` does not hold.
+
+    All of ``log`` is shuffled, so a large one should be cut to its ``possible_repeats`` first.
+    """
     # Struct equality treats null fields as equal, as the identity of an event requires.
     identity = F.struct(*EVENT).alias("identity")
     events = events.select("*", identity)
-    # The log is narrowed to the arriving events first, and loses its repeats before the join.
-    logged = log.select(identity).join(events, "identity", "left_semi").distinct()
+    # The log loses its repeats before the join, so that no event is hot there.
+    logged = log.select(identity).distinct()
     return events.join(logged, "identity", "left_anti").drop("identity")
 
 

@@ -34,12 +34,13 @@ _STATE_SCHEMA = """
 _MERGE_OUTCOMES = ["inserted", "updated", "unchanged"]
 
 
-def load_event_files(lake: Lake, output_dir: str) -> DataFrame:
+def load_event_files(lake: Lake, output_dir: str, *, made: DataFrame | None = None) -> DataFrame:
     """Append the sound, new events of landed JSON-lines files to a log table.
 
     Corrupt and invalid lines go to quarantine. An event that the lake or an earlier load holds is
     a duplicate, and a load counts only once it has finished, so no rerun adds an event twice.
-    Returns each line's ``status``.
+    Distinct events without a sequencer that a calling job has ``made`` follow as a second load,
+    for which the log is not read again. Returns each line's ``status``.
     """
     spark, defect = lake.spark, F.col("defect")
     log = with_loaded_events(lake.table("object_events"), output_dir)
@@ -50,15 +51,26 @@ def load_event_files(lake: Lake, output_dir: str) -> DataFrame:
     lines, span = measured(lines, first=F.min(sound_time), last=F.max(sound_time))
     lines = materialize(lines, "event-lines")
 
-    # Only the part of the log from the arrivals' time span is read to look for duplicates.
+    # Only the part of the log from the lines' time span can hold their duplicates.
     first, last = span.get["first"], span.get["last"]
-    log = in_dates(log, first, last).where(F.col("eventtime").between(first, last)).drop(EVENT_DATE)
-    new_events = log_upkeep.unseen_events(lines.where(defect.isNull()), log)
-    new_events = _as_received(new_events)
+    in_span, unsequenced = F.col("eventtime").between(first, last), F.col("sequencer").isNull()
+    sound, columns = lines.where(defect.isNull()), log.drop(EVENT_DATE).columns
+    if made is None:
+        held = log_upkeep.possible_repeats(in_dates(log, first, last).where(in_span), sound)
+    else:
+        arrivals = sound.select(EVENT).union(made.select(EVENT))
+        held = log_upkeep.possible_repeats(log.where(in_span | unsequenced), arrivals)
+        held = materialize(held, "possible-repeats")
+    new_events = _as_received(log_upkeep.unseen_events(sound, held))
     quarantine = lines.where(defect.isNotNull()).select(*LINE_ORDER, "defect", "line")
     with Run(spark, output_dir) as run:
         run.report("quarantine", quarantine)
-        appended = run.table("events", new_events.select(*log.columns, *LINE_ORDER))
+        appended = run.table("events", new_events.select(*columns, *LINE_ORDER))
+    if made is not None:
+        held = with_loaded_events(held, output_dir).where(unsequenced)
+        new_events = log_upkeep.unlogged_events(made, held)
+        with Run(spark, output_dir) as run:
+            run.table("events", _as_received(new_events).select(columns))
 
     loaded = appended.select(*LINE_ORDER, F.lit("loaded").alias("loaded"))
     status = F.coalesce(defect, "loaded", F.lit("duplicate")).alias("status")
@@ -102,17 +114,13 @@ def complete_log(lake: Lake, output_dir: str, *, source_address: str) -> str:
 
     No rerun adds an event twice. Returns the folder of the loads, to be read with the lake's log.
     """
-    spark, loads = lake.spark, f"{output_dir}/loads"
-    load_event_files(lake, loads)
+    loads = f"{output_dir}/loads"
     listed = ingest_existing_objects(lake, f"{output_dir}/ingest", source_address=source_address)
     unlogged = bootstrap_log(lake, f"{output_dir}/bootstrap")
     made = listed.select(unlogged.columns).union(unlogged).distinct()
     missing = {"sequencer": no_text(), "sourceipaddress": F.lit(source_address)}
     made = materialize(made.withColumns(missing), "creation-events")
-    log = with_loaded_events(lake.table("object_events"), loads).drop(EVENT_DATE)
-    new_events = log_upkeep.unlogged_events(made, log.where(F.col("sequencer").isNull()))
-    with Run(spark, loads) as run:
-        run.table("events", _as_received(new_events).select(log.columns))
+    load_event_files(lake, loads, made=made)
     return loads
 
 

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from stratokeep import storage
 from stratokeep.functions.events import EVENT
 from stratokeep.operators import log_upkeep, object_state, recovery, versions
 from stratokeep.plans import event_log as jobs
@@ -17,12 +18,14 @@ from stratokeep.plans.recovery import recover
 from stratokeep.queries import event_log as queries
 from stratokeep.queries import recovery as recovery_queries
 from stratokeep.queries.recovery_sql import POINT_IN_TIME_RECOVERY
+from stratokeep.sinks import runs
 from stratokeep.sinks.bucketed_table import BucketedTable
 from stratokeep.sinks.runs import current_output
 from stratokeep.sources.event_log import loaded_events, read_event_log
 from stratokeep.sources.lake import Lake
 from stratokeep.storage import Folder
 from tests.awkward_lake import TIMES, awkward_tables
+from tests.plan_metrics import executed_plan, scanned_rows, shuffled_rows
 from tests.support import (
     AFTER,
     BEFORE,
@@ -101,6 +104,34 @@ def test_no_rerun_appends_an_event_twice(spark, landed, output, monkeypatch):
     assert loaded_events(spark, output).count() == 2
 
 
+def test_one_scan_of_the_log_finds_the_repeats_of_both_loads(
+    spark, make_lake, output, settings, monkeypatch
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    log = [event(f"k{at}", AFTER) for at in range(3000)] + [event(None, AFTER)]
+    log += [event("logged", EARLY, "v1")] * 2
+    lines = [notification("k1"), notification("both", eventTime=EARLY, version="v1")] * 2
+    lake = make_lake(
+        object_events=log,
+        object_versions=[version(key, "v1", EARLY) for key in ("logged", "both", "k2", "old")],
+        storage_buckets=[{"bucketname": "b", "versioning_status": "Enabled"}],
+        input_lines=file_lines("event_json", "a", lines)
+        + file_lines("object_list", "a", ["bucketName,key", "b,logged", "b,k2"]),
+    )
+    plans, write_table = [], storage.write_table
+
+    def measured_write(frame, location: str, *partition_by):
+        plans.append(executed_plan(frame))
+        return write_table(frame, location, *partition_by)
+
+    for module in (storage, runs):
+        monkeypatch.setattr(module, "write_table", measured_write)
+    loads = jobs.complete_log(lake, output, source_address=queries.IMPORT_ADDRESS)
+    assert rows(loaded_events(spark, loads), "key") == bag(("both",), ("k2",), ("old",))
+    assert len(log) <= sum(map(scanned_rows, plans)) < len(log) + 100
+    assert sum(map(shuffled_rows, plans)) < 100
+
+
 def listed_objects(data_dir: str) -> set[tuple]:
     files = defaultdict(list)
     for row in pq.read_table(f"{data_dir}/input_lines.parquet").sort_by("line_no").to_pylist():
